@@ -1,0 +1,74 @@
+"""Upserts by key on plain Parquet, for streams and refreshes.
+
+An upsert writes only its changed rows, to a numbered folder, so its cost follows the batch and not the
+table. A folder counts once Spark has committed it. Readers thus never see half an upsert, and repeating
+a version after a stop changes nothing. Now and then a snapshot is written, so that a read merges few folders.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mainstay.operators.frames import aggregate
+from mainstay.sources.storage import committed_numbers
+from mainstay.sources.tables import write_parquet
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key. It takes one writer at a time."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+    snapshot_every: int = 16
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
+        numbers = committed_numbers(self.spark, f"{self.folder}/{kind}-")
+        return [number for number in numbers if before is None or number < before]
+
+    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+        stored = f"{self.schema}, _version bigint, _removed boolean"
+        return self.spark.read.schema(stored).parquet(*(f"{self.folder}/{kind}-{number}" for number in numbers))
+
+    def versions(self, before: int | None = None) -> list[int]:
+        return self._numbers("changes", before)
+
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
+    def upsert(self, rows: DataFrame, version: int, remove_if: str = "false") -> None:
+        """Store rows with distinct keys as a version, unless it is there. Rows that meet `remove_if` delete their key."""
+        if version not in self.versions():
+            marked = rows.selectExpr(*self.columns, f"{version}L AS _version", f"{remove_if} AS _removed")
+            write_parquet(marked, f"{self.folder}/changes-{version}")
+        last_snapshot = max(self._numbers("snapshot"), default=0)
+        if version - last_snapshot >= self.snapshot_every:
+            write_parquet(self.read(before=version + 1), f"{self.folder}/snapshot-{version}")
+
+    def changes(self, since: int) -> DataFrame:
+        """Every row written from a version on, including those that later versions replace."""
+        return self._scan("changes", [number for number in self.versions() if number >= since]).select(self.columns)
+
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or the rows as they stood before a version.
+
+        `only` narrows the stored rows before they are merged. It may look only at columns that never
+        change for a key.
+        """
+        versions, snapshot = self.versions(before), self._numbers("snapshot", before)[-1:]
+        base = self._scan("snapshot", snapshot) if snapshot else self._scan("changes", versions[:1])
+        merged = only(base)
+        if later := [number for number in versions if number > (snapshot or versions)[0]]:
+            newest = aggregate(only(self._scan("changes", later)), self.keys, row="max_by(struct(*), _version)")
+            replaced = newest.select(F.col("row.*"))
+            merged = merged.join(replaced, list(self.keys), "anti").unionByName(replaced)
+        return merged.where("_removed IS NOT TRUE").select(self.columns)
