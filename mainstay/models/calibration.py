@@ -2,22 +2,21 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from mainstay.errors import InputError
 from mainstay.functions.probability import clip, logit, sigmoid
-from mainstay.functions.sql import literal
+from mainstay.functions.sql import literal, literals
+from mainstay.models.fitting import minimize
 from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.panel import horizon_outcomes
 from mainstay.schemas import HORIZON_MONTHS
 from mainstay.sources.storage import checkpoint
 
 RISK_CLIP = 1e-9
-MAX_PASSES = 100
-# Newton's method squares its error, so after a step this small the solution is exact to about 1e-12.
-FINAL_STEP = 1e-6
 
 
 @dataclass(frozen=True)
@@ -48,21 +47,27 @@ def with_calibrated_risks(raw: DataFrame, calibrators: dict[int, Calibrator]) ->
     return derive(risks, **{names[end]: f"greatest({', '.join(names[: end + 1])})" for end in range(1, len(names))})
 
 
-def _loss_sums(tallies: DataFrame, trials: dict[int, np.ndarray]) -> list:
-    """One pass for all horizons: the log loss at (intercept, slope), with its gradient and Hessian."""
-    entries = (f"{months}, array({literal(at[0])}, {literal(at[1])})" for months, at in trials.items())
-    placed = derive(tallies, at=f"try_element_at(map({', '.join(entries)}), horizon_months)")
-    fitted = derive(derive(placed.where("at IS NOT NULL"), z="at[0] + at[1] * x"), p=sigmoid("z"))
+def _objective(tallies: DataFrame, horizons: list[int], at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass for all horizons, whose intercepts and slopes alternate in `at`."""
+    slot = f"2 * int(array_position(array({literals(horizons)}), horizon_months) - 1)"
+    parameters = f"array({literals(at)})"
+    placed = tallies.selectExpr("*", f"{slot} AS slot", f"{parameters}[slot] + {parameters}[slot + 1] * x AS z")
     residual, curvature = "(n * p - positives)", "n * p * (1 - p)"
-    return aggregate(
-        fitted,
-        ["horizon_months"],
-        n="sum(n)",
-        positives="sum(positives)",
+    sums = aggregate(
+        derive(placed, p=sigmoid("z")),
+        ["slot"],
         loss="sum(n * (greatest(z, 0) + log1p(exp(-abs(z)))) - positives * z)",
         gradient=f"array(sum({residual}), sum({residual} * x))",
         hessian=f"array(sum({curvature}), sum({curvature} * x), sum({curvature} * x), sum({curvature} * x * x))",
-    ).collect()
+    )
+    penalty = np.tile([0.0, 1.0], len(horizons))
+    objective, gradient, hessian = penalty @ at**2 / 2, penalty * at, np.diag(penalty)
+    for horizon in sums.collect():
+        own = slice(horizon.slot, horizon.slot + 2)
+        objective += horizon.loss
+        gradient[own] += horizon.gradient
+        hessian[own, own] += np.reshape(horizon.hessian, (2, 2))
+    return objective, gradient, hessian
 
 
 def fit_calibrators(raw: DataFrame, cutoff: datetime, require_all: bool = True) -> dict[int, Calibrator]:
@@ -72,31 +77,15 @@ def fit_calibrators(raw: DataFrame, cutoff: datetime, require_all: bool = True)
     unless `require_all` is off, in which case it gets no calibrator.
     """
     known = horizon_outcomes(raw, cutoff, risk="raw_risk_{}m").where("known")
-    tallies = checkpoint(aggregate(known, ["horizon_months", f"{_log_odds('risk')} AS x"], n="count(*)", positives="sum(broke)"))
-    trials = {months: np.array([0.0, 1.0]) for months in HORIZON_MONTHS}
-    accepted, fitted = {}, {}
-    for _ in range(MAX_PASSES):
-        current, trials = trials, {}
-        for sums in _loss_sums(tallies, current):
-            months, at = sums.horizon_months, current[sums.horizon_months]
-            if not 0 < sums.positives < sums.n:
-                raise InputError(f"the {months}-month horizon lacks a class to calibrate on")
-            objective = sums.loss + at[1] ** 2 / 2
-            lowest, previous = accepted.get(months, (np.inf, at))
-            if objective > lowest * (1 + 1e-12):
-                trials[months] = previous + (at - previous) / 4
-                continue
-            accepted[months] = (objective, at)
-            step = np.linalg.solve(np.reshape(sums.hessian, (2, 2)) + np.diag([0, 1]), sums.gradient + at * [0, 1])
-            if np.abs(step).max() < FINAL_STEP:
-                intercept, slope = (at - step).tolist()
-                fitted[months] = Calibrator(slope, intercept, sums.n, sums.positives)
-            else:
-                trials[months] = at - step
-        if not trials:
-            break
-    else:
-        raise InputError(f"calibration did not converge for horizons {sorted(trials)}")
-    if require_all and (empty := sorted(set(HORIZON_MONTHS) - set(fitted))):
-        raise InputError(f"no complete window to calibrate on for horizons {empty}")
-    return dict(sorted(fitted.items()))
+    distinct_risks = ["horizon_months", f"{_log_odds('risk')} AS x"]
+    tallies = checkpoint(aggregate(known, distinct_risks, n="count(*)", positives="sum(broke)"))
+    totals = aggregate(tallies, ["horizon_months"], n="sum(n)", positives="sum(positives)").collect()
+    counts = {months: (n, positives) for months, n, positives in sorted(totals)}
+    horizons = [months for months, (n, positives) in counts.items() if 0 < positives < n]
+    if lacking := [months for months in (HORIZON_MONTHS if require_all else counts) if months not in horizons]:
+        raise InputError(f"these horizons lack a class to calibrate on: {lacking}")
+    if not horizons:
+        return {}
+    fitted = minimize(partial(_objective, tallies, horizons), np.tile([0.0, 1.0], len(horizons)))
+    pairs = zip(horizons, fitted.reshape(-1, 2).tolist())
+    return {months: Calibrator(slope, intercept, *counts[months]) for months, (intercept, slope) in pairs}

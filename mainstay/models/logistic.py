@@ -1,18 +1,18 @@
 """The logistic baseline. A fitted model is its encoded features, each carrying its `logit_weight`."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.functions.probability import sigmoid
 from mainstay.functions.sql import array, literal, total
 from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding, varying
+from mainstay.models.fitting import Batches, minimize, sum_vectors
 from mainstay.operators.frames import derive, literal_table
 from mainstay.schemas import MODEL_INPUTS, TARGET
 
@@ -26,37 +26,51 @@ class LogisticSettings:
 
     c: float = 1.0
     balanced: bool = False
-    max_iterations: int = 1_000
-    tolerance: float = 1e-8
 
     def __post_init__(self):
         if self.c <= 0:
             raise InputError(f"c must be positive, not {self.c}")
 
 
+def _loss_sums(
+    features: Sequence[Feature], coefficients: np.ndarray, class_weights: np.ndarray, batches: Batches
+) -> Iterator[np.ndarray]:
+    """Per batch, the weighted log loss followed by its gradient and its flattened Hessian."""
+    for batch in batches:
+        columns = (feature.encode(batch[feature.source_feature]) for feature in features)
+        design, label = np.stack([np.ones(batch.num_rows), *columns]), batch[TARGET].to_numpy()
+        log_odds, weight = coefficients @ design, class_weights[label]
+        log_sum = np.logaddexp(0, log_odds)
+        chance = np.exp(log_odds - log_sum)
+        gradient = design @ (weight * (chance - label))
+        design *= np.sqrt(weight * chance * (1 - chance))
+        yield np.concatenate([[weight @ (log_sum - label * log_odds)], gradient, (design @ design.T).ravel()])
+
+
 def fit_logistic(
     rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, settings: LogisticSettings = LogisticSettings()
 ) -> list[Feature]:
-    """Fit the encoding and the weights on stored or cached rows."""
+    """Fit the encoding and the weights on stored or cached rows.
+
+    A few pipes with thousands of breaks make the problem so ill-conditioned that MLlib's L-BFGS needs
+    hundreds of passes over the rows. With only a few dozen features, Newton's method needs about ten.
+    """
+    rows = rows.selectExpr(*inputs, TARGET)
     count, positives = rows.selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
     if not 0 < positives < count:
         raise InputError("a logistic model needs rows of both classes")
-    features = fit_encoding(rows, inputs).features
-    balanced = f"{count} / (2 * IF({TARGET} = 1, {positives}L, {count - positives}L))"
-    design = rows.select(
-        array_to_vector(F.expr(array(feature.sql for feature in features))).alias("features"),
-        F.col(TARGET).alias("label"),
-        F.expr(balanced if settings.balanced else "1D").alias("weight"),
-    )
-    # MLlib minimises the mean loss, and either weighting sums to the row count.
-    model = LogisticRegression(
-        regParam=1 / (settings.c * count),
-        standardization=False,
-        weightCol="weight",
-        maxIter=settings.max_iterations,
-        tol=settings.tolerance,
-    ).fit(design)
-    weights = [model.intercept, *model.coefficients.toArray().tolist()]
+    features, tasks = fit_encoding(rows, inputs).features, rows.rdd.getNumPartitions()
+    sizes = np.array([count - positives, positives])
+    class_weights = count / (2 * sizes) if settings.balanced else np.ones(2)
+    penalty = np.append(0, np.full(len(features), 1 / settings.c))
+
+    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = sum_vectors(rows, tasks, partial(_loss_sums, features, at, class_weights))
+        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(at)])
+        return loss + penalty @ at**2 / 2, gradient + penalty * at, hessian.reshape(len(at), -1) + np.diag(penalty)
+
+    base_log_odds = np.diff(np.log(class_weights * sizes))
+    weights = minimize(evaluate, np.append(base_log_odds, np.zeros(len(features)))).tolist()
     return [replace(feature, logit_weight=weight) for feature, weight in zip([INTERCEPT, *features], weights)]
 
 

@@ -16,6 +16,8 @@ from mainstay.schemas import RECORD_NUMBER
 from mainstay.sources.storage import checkpoint
 
 DEFAULT_LIMITS = {"smallInputBytes": 16 << 20, "broadcastBytes": 64 << 20, "rowsPerKey": 100_000}
+MIN_TASK_BYTES = 128 << 10
+SPLIT_BYTES = 32 << 20
 MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 10_000
 SAMPLED_ROWS_PER_SALT = 100
@@ -25,18 +27,22 @@ def _limit(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(f"spark.mainstay.{name}", str(DEFAULT_LIMITS[name])))
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether each table behind the rows is so small that skew cannot matter. Starts no job."""
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind the rows, as the file listing gives it. Starts no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _limit(rows, "smallInputBytes")
-    return all(int(str(leaves.apply(i).stats().sizeInBytes())) <= limit for i in range(leaves.size()))
+    return max(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by keys ahead of heavy work per row. Left alone, Spark would merge small inputs into one task."""
-    if has_small_input(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows.repartition(*keys)
+def spread(rows: DataFrame, *row_id: str) -> DataFrame:
+    """Share a modest input among the cores ahead of heavy work per row. A large one has splits enough.
+
+    An export often comes as one Parquet row group, which a single task would otherwise parse alone.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if tasks < 2 or size > cores * SPLIT_BYTES or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks, *row_id)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -75,7 +81,7 @@ def lookup(
     fits, so that the rows do not move at all, and else the rows of hot keys are salted by `row_id`.
     """
     keys = list(keys)
-    if has_small_input(rows):
+    if _input_bytes(rows) <= _limit(rows, "smallInputBytes"):
         return rows.join(table, keys, how)
     table = checkpoint(table)
     if fits_broadcast(table):
@@ -83,11 +89,11 @@ def lookup(
     return _salted_join(rows, table, keys, how, row_id)
 
 
-def with_key_count(rows: DataFrame, key: str, name: str) -> DataFrame:
+def with_key_count(rows: DataFrame, key: str, name: str, keys: DataFrame | None = None) -> DataFrame:
     """Add the number of records that share each record's key, null for a null key.
 
-    Only the repeated keys are joined back, and they are usually few.
+    The keys are counted in `keys` if given, else in the rows. Only the repeated ones are joined back.
     """
-    counts = aggregate(rows, [key], _copies=f"count({key})").where("_copies > 1")
+    counts = aggregate(rows if keys is None else keys, [key], _copies=f"count({key})").where("_copies > 1")
     counted = lookup(rows, counts, [key])
     return counted.selectExpr(*rows.columns, f"IF({key} IS NULL, NULL, coalesce(_copies, 1)) AS {name}")

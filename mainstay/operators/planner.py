@@ -15,6 +15,7 @@ from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.ordering import with_rank
 from mainstay.operators.priority import BANDS
 from mainstay.schemas import DRIVER_RANKS, HORIZON_MONTHS
+from mainstay.sources.storage import checkpoint
 
 # The planner's words for the model inputs.
 INPUT_LABELS = {
@@ -83,7 +84,8 @@ def work_list(
 ) -> WorkList:
     """The most urgent pipes that pass a filter. If they have no drivers yet, `explain` adds them to just these."""
     matching = wanted.apply(priority)
-    return WorkList(in_plain_words(explain(matching.orderBy("priority_rank").limit(limit))), matching.count())
+    shown = checkpoint(matching.orderBy("priority_rank").limit(limit))
+    return WorkList(in_plain_words(explain(shown)), matching.count())
 
 
 def headline_entries(explained: DataFrame) -> DataFrame:

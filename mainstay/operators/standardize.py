@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from mainstay.functions import cells
 from mainstay.functions.sql import literals
 from mainstay.operators.frames import derive
-from mainstay.operators.joins import with_key_count
-from mainstay.schemas import RAW_PREFIX, WATER_BREAKS, WATER_MAINS, Source
+from mainstay.operators.joins import spread, with_key_count
+from mainstay.schemas import RAW_PREFIX, RECORD_NUMBER, WATER_BREAKS, WATER_MAINS, Source
 
 # What the register writes where it does not know the material.
 PLACEHOLDER_MATERIALS = ("XXX", "UNKNOWN", "UNK", "N/A")
@@ -40,7 +40,7 @@ def parse_cells(raw: DataFrame, source: Source, keep_raw: bool = False) -> DataF
     """
     values = [f"{parsed_cell(source, name)} AS {name}" for name in raw.columns]
     kept = [name for name in raw.columns if keep_raw and name in source.text_columns]
-    return raw.selectExpr(*values, *(f"{name} AS {RAW_PREFIX}{name}" for name in kept))
+    return spread(raw, RECORD_NUMBER).selectExpr(*values, *(f"{name} AS {RAW_PREFIX}{name}" for name in kept))
 
 
 def null_sentinels(assets: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def null_sentinels(assets: DataFrame) -> DataFrame:
     return derive(assets, **nulled, invalid_pipe_size=f"({SENTINELS['pipe_size']}) IS TRUE")
 
 
-def flag_invalid_keys(rows: DataFrame, key: str) -> DataFrame:
+def flag_invalid_keys(rows: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """Mark null keys and every record of a repeated key. No record is chosen to survive."""
-    counted = with_key_count(rows, key, "_key_count")
+    counted = with_key_count(rows, key, "_key_count", keys)
     return derive(counted, invalid_primary_key="_key_count IS DISTINCT FROM 1").drop("_key_count")
 
 
@@ -61,11 +61,16 @@ def flag_eligible(assets: DataFrame) -> DataFrame:
     return derive(assets, model_asset_eligible="IF(invalid_primary_key, false, installation_date IS NOT NULL)")
 
 
+def _parsed_and_flagged(raw: DataFrame, source: Source, keep_raw: bool) -> DataFrame:
+    keys = raw.selectExpr(f"{cells.clean(source.key)} AS {source.key}")
+    return flag_invalid_keys(parse_cells(raw, source, keep_raw), source.key, keys)
+
+
 def standardize_assets(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """The typed register, with its sentinels nulled and its unusable records flagged."""
-    return flag_eligible(null_sentinels(flag_invalid_keys(parse_cells(raw, WATER_MAINS, keep_raw), WATER_MAINS.key)))
+    return flag_eligible(null_sentinels(_parsed_and_flagged(raw, WATER_MAINS, keep_raw)))
 
 
 def standardize_events(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """The typed break log. No unit is converted and no number is a sentinel."""
-    return flag_invalid_keys(parse_cells(raw, WATER_BREAKS, keep_raw), WATER_BREAKS.key)
+    return _parsed_and_flagged(raw, WATER_BREAKS, keep_raw)

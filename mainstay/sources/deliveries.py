@@ -21,9 +21,9 @@ from mainstay.sources.storage import qualified
 RECORDS_PER_BLOCK = 500
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_NEXT_CELL = literal(rf"\G({_CELL}),")
+# A quote opens a quoted stretch only at the start of a cell: after a comma, a line end or nothing.
+_RECORD = rf'(?!\z)((?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])"|\r(?!\n))*+)(?:\r?\n|\z)'
+_NEXT_CELL = literal(rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),')
 _NEXT_RECORD = literal(rf"\G{_RECORD}")
 _NEXT_BLOCK = literal(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+")
 _QUOTED_CELL = literal(rf'(?s)\A"({_QUOTED_TEXT})"(.*)')
@@ -78,7 +78,7 @@ def split_records(named: DataFrame, portal_headers: bool = False) -> DataFrame:
     `portal_headers`, a file may name its columns as the GIS portal does.
     """
     body = "IF(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)"
-    texts = named.where("source_table IS NOT NULL").selectExpr(
+    texts = spread(named.where("source_table IS NOT NULL"), "file_path").selectExpr(
         "file_path", "source_table", f"try_validate_utf8(CAST({body} AS STRING)) AS text"
     )
     cut = derive(texts, blocks=f"regexp_extract_all(text, {_NEXT_BLOCK}, 0)")
@@ -89,7 +89,7 @@ def split_records(named: DataFrame, portal_headers: bool = False) -> DataFrame:
     )
     expected = f"IF(array_contains(header, 'OBJECTID'), {_PORTAL_HEADERS}, {_COLUMNS})" if portal_headers else _COLUMNS
     placed = derive(
-        derive(spread(blocks, "file_path", "block_index"), expected=expected),
+        derive(blocks.repartition("file_path", "block_index"), expected=expected),
         width="array_size(header)",
         positions="transform(expected, name -> int(array_position(header, name)) - 1)",
     )
