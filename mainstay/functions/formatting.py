@@ -8,7 +8,7 @@ def display_number(value: str, digits: int = 6) -> str:
     pattern = literal(f"0.{'#' * (digits - 1)}E00")
     # Java finds an exact half in a large whole number only if it is given as a decimal.
     scientific = (
-        f"IF({value} = rint({value}) AND abs({value}) < 1e18D, "
+        f"IF({value} = rint({value}) AND abs({value}) < {2**63}D, "
         f"format_number(CAST(CAST({value} AS BIGINT) AS DECIMAL(19, 0)), {pattern}), "
         f"format_number({value}, {pattern}))"
     )

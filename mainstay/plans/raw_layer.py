@@ -5,47 +5,22 @@ tables, and the list of its files with their checksums is written last. Only lis
 stopped run leaves nothing visible, and the next run takes the same number and overwrites its remains.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from mainstay.errors import InputError
 from mainstay.operators.frames import aggregate, concurrently, union_all
 from mainstay.operators.joins import lookup
-from mainstay.schemas import SOURCES, Source
+from mainstay.schemas import SOURCES
 from mainstay.sources import deliveries
-from mainstay.sources.raw import as_columns
-from mainstay.sources.storage import checkpoint, committed_numbers
+from mainstay.sources.raw import RawLayer, as_columns
+from mainstay.sources.storage import checkpoint
 from mainstay.sources.tables import write_json_lines, write_parquet
 
 _REPORTED_PATHS = 10
 
 
-@dataclass(frozen=True)
-class RawLayer:
-    spark: SparkSession
-    folder: str
-
-    def loads(self) -> list[int]:
-        return committed_numbers(self.spark, f"{self.folder}/loaded_files/load=")
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/load={load}" for load in self.loads()))
-
-    def loaded_files(self) -> DataFrame:
-        return self._read("loaded_files", "file_path string, sha256 string")
-
-    def table(self, source: Source) -> DataFrame:
-        """The raw records of one source, all text, with the file and record number that each came from."""
-        text = ", ".join(f"{name} string" for name in source.columns)
-        return self._read(source.name, f"source_file string, source_row_number bigint, {text}")
-
-    def quarantine(self) -> DataFrame:
-        """Why each rejected or ambiguous file was kept out by the latest run."""
-        return self.spark.read.parquet(f"{self.folder}/quarantine/reasons")
-
-
 def _unloaded(named: DataFrame, layer: RawLayer) -> DataFrame:
     """The files that no load holds yet, once the others are known to be unchanged."""
     if not layer.loads():

@@ -8,12 +8,13 @@ blocks of whole records. The blocks are then spread over the cluster, so a large
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.functions import cells
 from mainstay.functions.sql import first_match, literal, literals
-from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.frames import aggregate, derive, literal_table
 from mainstay.operators.joins import lookup, spread
 from mainstay.schemas import SOURCES, WATER_BREAKS
 from mainstay.sources.storage import qualified
@@ -39,14 +40,17 @@ _COLUMNS = _per_table({source.name: source.columns for source in SOURCES})
 _PORTAL_HEADERS = _per_table({source.name: list(source.portal_headers) for source in SOURCES})
 
 
+def _as_scanned(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as a row. A file's delivery is its top folder, or '' if it lies in none."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = found.selectExpr(
-        f"substring(path, {len(qualified(spark, folder)) + 2}) AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
-        "content AS file_bytes",
-    )
+    # The scan passes over empty files, but they are in its listing and must be reported too.
+    listed = literal_table(spark, ((_as_scanned(uri), b"") for uri in found.inputFiles()), "path string, content binary")
+    contents = found.select("path", "content").unionByName(listed.join(found, "path", "anti"))
+    files = contents.selectExpr(f"substring(path, {len(qualified(spark, folder)) + 2}) AS file_path", "content AS file_bytes")
     return derive(files, delivery="regexp_extract(file_path, '^([^/]*)/', 1)")
 
 

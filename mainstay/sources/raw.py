@@ -1,4 +1,6 @@
-"""Opening a raw register or break log, from Parquet, from CSV or from the catalog."""
+"""Opening a raw register or break log, from Parquet, CSV, the raw layer or the catalog."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,13 +10,39 @@ from mainstay.operators.frames import derive
 from mainstay.operators.ordering import with_rank
 from mainstay.schemas import RAW_PREFIX, RECORD_NUMBER, Source
 from mainstay.sources.deliveries import data_records, split_records, structure_violations
-from mainstay.sources.storage import checkpoint
+from mainstay.sources.storage import checkpoint, committed_numbers
 
 # What a source read from CSV knows about each record's origin, beside its own columns.
 LINEAGE_COLUMNS = ("source_file", "source_row_number", RAW_PREFIX + RECORD_NUMBER)
 _REPORTED_VIOLATIONS = 10
 
 
+@dataclass(frozen=True)
+class RawLayer:
+    """The folder into which deliveries are loaded. A load counts once its list of files is written."""
+
+    spark: SparkSession
+    folder: str
+
+    def loads(self) -> list[int]:
+        return committed_numbers(self.spark, f"{self.folder}/loaded_files/load=")
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/load={load}" for load in self.loads()))
+
+    def loaded_files(self) -> DataFrame:
+        return self._read("loaded_files", "file_path string, sha256 string")
+
+    def table(self, source: Source) -> DataFrame:
+        """The raw records of one source, all text, with the file and record number that each came from."""
+        text = ", ".join(f"{name} string" for name in source.columns)
+        return self._read(source.name, f"source_file string, source_row_number bigint, {text}")
+
+    def quarantine(self) -> DataFrame:
+        """Why each rejected or ambiguous file was kept out by the latest run."""
+        return self.spark.read.parquet(f"{self.folder}/quarantine/reasons")
+
+
 def require_columns(raw: DataFrame, source: Source) -> DataFrame:
     """Refuse a source with missing or extra columns; return it with its columns in the standard order."""
     missing = [name for name in source.columns if name not in raw.columns]
@@ -51,9 +79,11 @@ def _read_csv(spark: SparkSession, location: str, source: Source) -> DataFrame:
 
 
 def read_source(spark: SparkSession, location: str, source: Source) -> DataFrame:
-    """Open `table:<catalog name>`, a CSV file or glob ending in .csv, or else a Parquet path."""
+    """Open `table:<catalog name>`, `raw:<raw layer>`, a CSV file or glob ending in .csv, or else a Parquet path."""
     if location.startswith("table:"):
         raw = spark.table(location.removeprefix("table:"))
+    elif location.startswith("raw:"):
+        raw = RawLayer(spark, location.removeprefix("raw:")).table(source)
     elif location.lower().endswith(".csv"):
         raw = _read_csv(spark, location, source)
     else:

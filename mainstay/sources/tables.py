@@ -60,6 +60,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export back. A header or a cell that does not fit the schema fails the read."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    """Read an export back, with every empty cell as null. A header or a cell that does not fit the schema fails the read."""
+    # Left at its default of NUL, the parser's second escape character would swallow NULs in quoted cells.
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, charToEscapeQuoteEscaping='"')
     return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
