@@ -80,3 +80,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             differing = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{name}: {len(differing)} rows differ, such as {differing[:3]}"
+
+
+def roc_auc(score, label) -> float | None:
+    """The share of (positive, negative) pairs in which the positive scores higher, ties counting half."""
+    score, label = np.asarray(score), np.asarray(label)
+    positives, negatives = score[label == 1], np.sort(score[label == 0])
+    if not len(positives) or not len(negatives):
+        return None
+    beaten = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
+    return beaten.mean() / 2 / len(negatives)
+
+
+def average_precision(score: np.ndarray, label: np.ndarray) -> float | None:
+    return np.mean([label[score >= own].mean() for own in score[label == 1]]) if label.any() else None
