@@ -1,18 +1,19 @@
 """The logistic baseline. A fitted model is its encoded features, each carrying its `logit_weight`."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.errors import InputError
 from mainstay.functions.probability import sigmoid
 from mainstay.functions.sql import array, literal, total
 from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding, varying
-from mainstay.models.fitting import Batches, minimize, sum_vectors
+from mainstay.models.fitting import Arrays, Blocks, minimize
 from mainstay.operators.frames import derive, literal_table
 from mainstay.schemas import MODEL_INPUTS, TARGET
 
@@ -32,19 +33,23 @@ class LogisticSettings:
             raise InputError(f"c must be positive, not {self.c}")
 
 
-def _loss_sums(
-    features: Sequence[Feature], coefficients: np.ndarray, class_weights: np.ndarray, batches: Batches
-) -> Iterator[np.ndarray]:
-    """Per batch, the weighted log loss followed by its gradient and its flattened Hessian."""
-    for batch in batches:
-        columns = (feature.encode(batch[feature.source_feature]) for feature in features)
-        design, label = np.stack([np.ones(batch.num_rows), *columns]), batch[TARGET].to_numpy()
-        log_odds, weight = coefficients @ design, class_weights[label]
-        log_sum = np.logaddexp(0, log_odds)
-        chance = np.exp(log_odds - log_sum)
-        gradient = design @ (weight * (chance - label))
-        design *= np.sqrt(weight * chance * (1 - chance))
-        yield np.concatenate([[weight @ (log_sum - label * log_odds)], gradient, (design @ design.T).ravel()])
+def _design(features: Sequence[Feature], batch: pa.RecordBatch) -> Arrays:
+    """The scaled features as doubles, the category indicators that follow them as bytes, and the labels."""
+    columns = np.stack([feature.encode(batch[feature.source_feature]) for feature in features])
+    scaled, indicators = np.split(columns, [sum(feature.feature_kind != "category" for feature in features)])
+    return scaled, indicators.astype(np.uint8), batch[TARGET].to_numpy().astype(np.uint8)
+
+
+def _loss_sums(coefficients: np.ndarray, class_weights: np.ndarray, *block: np.ndarray) -> np.ndarray:
+    """The weighted log loss, followed by its gradient and its flattened Hessian."""
+    *features, label = block
+    design = np.vstack([np.ones(len(label)), *features])
+    log_odds, weight = coefficients @ design, class_weights[label]
+    log_sum = np.logaddexp(0, log_odds)
+    chance = np.exp(log_odds - log_sum)
+    gradient = design @ (weight * (chance - label))
+    design *= np.sqrt(weight * chance * (1 - chance))
+    return np.concatenate([[weight @ (log_sum - label * log_odds)], gradient, (design @ design.T).ravel()])
 
 
 def fit_logistic(
@@ -59,18 +64,19 @@ def fit_logistic(
     count, positives = rows.selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
     if not 0 < positives < count:
         raise InputError("a logistic model needs rows of both classes")
-    features, tasks = fit_encoding(rows, inputs).features, rows.rdd.getNumPartitions()
+    features = fit_encoding(rows, inputs).features
     sizes = np.array([count - positives, positives])
     class_weights = count / (2 * sizes) if settings.balanced else np.ones(2)
     penalty = np.append(0, np.full(len(features), 1 / settings.c))
 
-    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        sums = sum_vectors(rows, tasks, partial(_loss_sums, features, at, class_weights))
+    def evaluate(blocks: Blocks, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = blocks.total(partial(_loss_sums, at, class_weights))
         (loss,), gradient, hessian = np.split(sums, [1, 1 + len(at)])
         return loss + penalty @ at**2 / 2, gradient + penalty * at, hessian.reshape(len(at), -1) + np.diag(penalty)
 
     base_log_odds = np.diff(np.log(class_weights * sizes))
-    weights = minimize(evaluate, np.append(base_log_odds, np.zeros(len(features)))).tolist()
+    with Blocks(rows, count, partial(_design, features)) as blocks:
+        weights = minimize(partial(evaluate, blocks), np.append(base_log_odds, np.zeros(len(features)))).tolist()
     return [replace(feature, logit_weight=weight) for feature, weight in zip([INTERCEPT, *features], weights)]
 
 

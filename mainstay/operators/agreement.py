@@ -12,6 +12,7 @@ from mainstay.operators.metrics import score_metrics
 from mainstay.operators.panel import LABEL_MONTHS, broke_within
 from mainstay.schemas import PANEL_KEY, TARGET
 
+MODEL_SCORES = {"baseline": "model_score", "survival": "risk_12m"}
 # Metric: how it follows from a model's score metrics, and whether a higher value is better.
 COMPARED_METRICS = {
     "pr_auc": ("pr_auc", True),
@@ -56,22 +57,26 @@ def require_aligned(paired: DataFrame) -> DataFrame:
     return paired.drop("baseline_rows", "survival_rows", "survival_label", "survival_cohort")
 
 
+def by_model(paired: DataFrame) -> DataFrame:
+    """Each pair as two rows, with a `model` and its `score`."""
+    scores = ({"model": literal(model), "score": score} for model, score in MODEL_SCORES.items())
+    return paired.selectExpr(*PANEL_KEY, TARGET, unfold(scores))
+
+
 def metric_comparison(paired: DataFrame) -> DataFrame:
     """Each metric for both models, with the survival model's improvement signed so that more is better."""
-    scores = {"baseline": "model_score", "survival": "risk_12m"}
-    stacked = paired.selectExpr(TARGET, unfold({"model": literal(name), "score": score} for name, score in scores.items()))
     metrics = (
         {
             "metric": literal(metric),
-            **{model: f"max(IF(model = {literal(model)}, {value}, NULL))" for model in scores},
+            **{model: f"max(IF(model = {literal(model)}, {value}, NULL))" for model in MODEL_SCORES},
             "higher_is_better": f"CAST({literal(higher_is_better)} AS BOOLEAN)",
         }
         for metric, (value, higher_is_better) in COMPARED_METRICS.items()
     )
-    table = score_metrics(stacked, "score", TARGET, ["model"]).selectExpr(unfold(metrics))
+    table = score_metrics(by_model(paired), "score", TARGET, ["model"]).selectExpr(unfold(metrics))
     return table.selectExpr(
         "metric",
-        *scores,
+        *MODEL_SCORES,
         "survival - baseline AS difference",
         "(2 * int(higher_is_better) - 1) * try_divide(survival - baseline, baseline) AS relative_improvement",
         "higher_is_better",

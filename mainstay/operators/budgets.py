@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.functions.sql import unfold
+from mainstay.functions.sql import literal, unfold
 from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.ordering import with_rank
+from mainstay.sources.storage import checkpoint
 
 BUDGET_PCTS = (1, 2, 5)
+SKETCH_ACCURACY = 1_000
 PERIODS = "explode(array('all', string(year(as_of_date))))"
 
 
@@ -24,9 +26,9 @@ def within_budget(rank: str, size: str, pct: float) -> str:
     return f"({rank} - 1) * 100 < {size} * {pct:g}"
 
 
-def rank_by_date(rows: DataFrame, score: str, rank: str = "annual_rank", by: Sequence[str] = ()) -> DataFrame:
+def rank_by_date(rows: DataFrame, score: str, rank: str = "annual_rank") -> DataFrame:
     """Rank each date's pipes by falling score, then by id as text, and add `annual_asset_count`."""
-    return with_rank(rows, [F.desc(score), "asset_id"], [*by, "as_of_date"], rank, "annual_asset_count")
+    return with_rank(rows, [F.desc(score), "asset_id"], ["as_of_date"], rank, "annual_asset_count")
 
 
 def prediction_table(scored: DataFrame, budget_pcts: Sequence[float] = BUDGET_PCTS) -> DataFrame:
@@ -40,18 +42,34 @@ def prediction_table(scored: DataFrame, budget_pcts: Sequence[float] = BUDGET_PC
     return derive(rank_by_date(scored, "model_score"), annual_risk_percentile=percentile, **flags)
 
 
+def _leaders(scored: DataFrame, score: str, label: str, cohort: list[str], pct: float) -> DataFrame:
+    """Exact ranks for at least each cohort's top `pct` percent, so that the rest need not be sorted.
+
+    A quantile sketch has a guaranteed rank error. Cutting lower by several times that error loses no leader.
+    """
+    level = max(0.0, 1 - pct / 100 - 4 / SKETCH_ACCURACY)
+    floor = f"percentile_approx({score}, {literal(level)}, {SKETCH_ACCURACY})"
+    cohorts = aggregate(scored, cohort, pipes="count(*)", positives=f"count_if({label} = 1)", _floor=floor)
+    leaders = scored.select(*cohort, "asset_id", score, label).join(F.broadcast(cohorts), cohort)
+    return with_rank(checkpoint(leaders.where(f"{score} >= _floor")), [F.desc(score), "asset_id"], cohort)
+
+
 def budget_yield(
-    ranked: DataFrame, label: str, by: Sequence[str], budget_pcts: Sequence[float] = BUDGET_PCTS
+    scored: DataFrame, score: str, label: str, by: Sequence[str], budget_pcts: Sequence[float] = BUDGET_PCTS
 ) -> DataFrame:
-    """What each budget finds in rows from `rank_by_date`, per year and with the years' selections pooled."""
+    """What each budget finds, per year and with the years' selections pooled, for a few rankings named by `by`.
+
+    The rows are read twice, so pass a stored or checkpointed table.
+    """
     require_budgets(budget_pcts)
-    counts, budgets = {"pipes": "count(*)", "positives": f"count_if({label} = 1)"}, []
+    counts, budgets = {}, []
     for index, pct in enumerate(budget_pcts):
-        chosen = within_budget("annual_rank", "annual_asset_count", pct)
+        chosen = within_budget("rank", "pipes", pct)
         counts[f"inspected_{index}"] = f"count_if({chosen})"
         counts[f"hits_{index}"] = f"count_if({chosen} AND {label} = 1)"
         budgets.append({"budget_pct": f"{pct:g}", "inspected": f"inspected_{index}", "hits": f"hits_{index}"})
-    yearly = aggregate(ranked, [*by, "as_of_date"], **counts).selectExpr("*", unfold(budgets))
+    leaders = _leaders(scored, score, label, [*by, "as_of_date"], max(budget_pcts))
+    yearly = aggregate(leaders, [*by, "as_of_date", "pipes", "positives"], **counts).selectExpr("*", unfold(budgets))
     sums = {name: f"sum({name})" for name in ("inspected", "hits", "positives", "pipes")}
     pooled = aggregate(derive(yearly, period=PERIODS), [*by, "period", "budget_pct"], **sums)
     return derive(

@@ -17,10 +17,9 @@ from mainstay.sources.storage import checkpoint
 
 def _slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    stored = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"))
     # As a struct, a group with null members joins like any other.
-    group = f"struct({', '.join(groups)})" if groups else "0"
-    marks = {"_slice": "spark_partition_id()", "_position": "monotonically_increasing_id()"}
-    return checkpoint(derive(ordered, _group=group, **marks))
+    return stored.selectExpr("*", f"struct({', '.join(groups) or 0}) AS _group")
 
 
 def _slice_totals(slices: DataFrame, amounts: dict[str, str]) -> DataFrame:

@@ -55,7 +55,8 @@ def _history_by_date(breaks: DataFrame, dates: Sequence[datetime]) -> DataFrame:
 def _installed_on(pipes: DataFrame, dates: Sequence[datetime]) -> DataFrame:
     """Each eligible pipe once for every date after its installation; `_at` is the date's position."""
     dated = pipes.where("model_asset_eligible").selectExpr("*", f"posexplode({_date_array(dates)}) AS (_at, as_of_date)")
-    return dated.where("installation_date < as_of_date")
+    # From a bare comparison, Spark would infer a null test and push it, with the parsing, into the scan.
+    return dated.where("(installation_date < as_of_date) IS TRUE")
 
 
 def _inputs_as_of(assets: DataFrame, breaks: DataFrame, dates: Sequence[datetime]) -> DataFrame:
@@ -101,7 +102,7 @@ def feature_panel(assets: DataFrame, breaks: DataFrame, timeline: Timeline = Tim
 
 def expected_keys(assets: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """The keys that a feature panel of these pipes must hold."""
-    return _installed_on(assets, timeline.landmarks).select(*PANEL_KEY)
+    return _installed_on(assets, timeline.landmarks).selectExpr(*PANEL_KEY)
 
 
 def survival_panel(assets: DataFrame, breaks: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:

@@ -47,7 +47,7 @@ def backtest_baseline(
     quality, budgets, *_ = concurrently(
         spark,
         lambda: collect_bounded(classifier_report(predictions), "the metrics"),
-        lambda: collect_bounded(budget_yield(predictions, TARGET, ["split"], budget_pcts), "the budgets"),
+        lambda: collect_bounded(budget_yield(predictions, "model_score", TARGET, ["split"], budget_pcts), "the budgets"),
         lambda: save_features(spark, output, models["test"]),
         lambda: out.csv("coefficients", coefficient_table(spark, models["test"]).coalesce(1)),
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.errors import InputError
-from mainstay.functions.sql import literal, unfold
 from mainstay.operators import agreement
 from mainstay.operators.budgets import budget_yield
 from mainstay.operators.frames import collect_bounded, concurrently
@@ -22,12 +21,6 @@ def _test_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return declared.where("split = 'test'")
 
 
-def _budget_yields(paired: DataFrame) -> DataFrame:
-    ranks = {"baseline": "annual_rank", "survival": "risk_rank"}
-    models = unfold({"model": literal(model), "annual_rank": rank} for model, rank in ranks.items())
-    return budget_yield(paired.selectExpr("as_of_date", "annual_asset_count", TARGET, models), TARGET, ["model"])
-
-
 def compare_models(spark: SparkSession, baseline: str, survival: str, output: str) -> Results:
     """Write `pairs`, `metrics`, `budget_overlap` and `summary.json` from two Parquet prediction tables."""
     both = _test_rows(spark, baseline, BASELINE_SCHEMA), _test_rows(spark, survival, SURVIVAL_SCHEMA)
@@ -38,7 +31,7 @@ def compare_models(spark: SparkSession, baseline: str, survival: str, output: st
         spark,
         lambda: collect_bounded(out.table("metrics", agreement.metric_comparison(paired)), "the metrics"),
         lambda: collect_bounded(out.table("budget_overlap", agreement.budget_overlap(paired)), "the overlap"),
-        lambda: collect_bounded(_budget_yields(paired), "the budgets"),
+        lambda: collect_bounded(budget_yield(agreement.by_model(paired), "score", TARGET, ["model"]), "the budgets"),
         lambda: collect_bounded(agreement.model_agreement(paired), "the agreement"),
     )
     out.json("summary", {"agreement": closeness, "metrics": metrics, "budgets": budgets, "budget_overlap": overlap})

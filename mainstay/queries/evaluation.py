@@ -50,9 +50,8 @@ def inspection_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     known = horizon_outcomes(stored, network.timeline.cutoff, risk="risk_{}m").where("known")
     models = unfold([{"model": "'baseline'", "score": "model_score"}, {"model": "'survival'", "score": "risk"}])
     rankings = known.selectExpr(*PANEL_KEY, "split", "horizon_months", "broke", models)
-    groups = ["model", "horizon_months", "split"]
-    ranked = budgets.rank_by_date(rankings.where("model = 'survival' OR horizon_months = 12"), "score", by=groups)
-    return budgets.budget_yield(ranked, "broke", groups)
+    compared = rankings.where("model = 'survival' OR horizon_months = 12")
+    return budgets.budget_yield(compared, "score", "broke", ["model", "horizon_months", "split"])
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -9,7 +9,7 @@ import pytest
 
 from mainstay.functions import cells
 from mainstay.functions.durations import add_months, days_between
-from mainstay.functions.formatting import display_number, export_number
+from mainstay.functions.formatting import display_number, export_number, scientific
 from mainstay.functions.probability import log_normal_tail, normal_cdf, tail_variable
 from mainstay.functions.sql import literal, total
 from mainstay.operators.frames import derive, literal_table
@@ -93,7 +93,8 @@ def test_far_tails_stay_finite(spark):
 
 def test_displayed_numbers_match_printf(spark):
     numbers = awkward_doubles()
-    assert evaluate(spark, display_number("v"), numbers, "double") == [f"{number:.6g}" for number in numbers]
+    shown = evaluate(spark, display_number("text"), numbers, "double", text=scientific("v"))
+    assert shown == [f"{number:.6g}" for number in numbers]
 
 
 def test_exported_numbers_have_twelve_digits_at_most(spark):

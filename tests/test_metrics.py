@@ -81,8 +81,8 @@ def test_budgets_are_chosen_per_year_and_then_pooled(spark):
         for year, top in ((2023, 0.5), (2024, 0.9), (2025, 0.2))
         for place in range(100)
     ]
-    ranked = budgets.prediction_table(literal_table(spark, rows, SCORED))
-    found = {row[:2]: row[2:] for row in budgets.budget_yield(ranked, "break_next_12m", [], [1, 7]).collect()}
+    yields = budgets.budget_yield(literal_table(spark, rows, SCORED), "model_score", "break_next_12m", [], [1, 7])
+    found = {row[:2]: row[2:] for row in yields.collect()}
     assert found["all", 1] == (3, 2, 2, 2 / 3, 1.0, pytest.approx(100))
     assert found["2023", 7] == (7, 0, 0, 0.0, 0.0, None)
 

@@ -94,11 +94,17 @@ def test_medians_are_exact(spark, size):
 
 def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
     monkeypatch.setattr(fitting, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 1)
+    with fitting.Blocks(spark.range(8), 11, lambda batch: [batch["id"].to_numpy()]) as blocks:
+        assert blocks.total(lambda ids: np.array([len(ids), ids.sum()])).tolist() == [8, 28]
 
-    def count_and_sum(batches):
-        return (np.array([batch.num_rows, batch["id"].to_numpy().sum()], float) for batch in batches)
 
-    assert fitting.sum_vectors(spark.range(8, numPartitions=11), 11, count_and_sum).tolist() == [8, 28]
+def test_rewritten_blocks_survive_the_loss_of_everything_cached(spark):
+    with fitting.Blocks(spark.range(8), 8, lambda batch: [batch["id"].to_numpy()]) as blocks:
+        for _ in range(3):
+            blocks.rewrite(lambda ids: [2 * ids])
+            spark.catalog.clearCache()
+        assert blocks.total(np.sum) == 8 * 28
 
 
 def test_collecting_refuses_rather_than_cuts(spark):
