@@ -1,54 +1,7 @@
-"""The normal distribution and the logistic link. Neither Spark SQL nor NumPy has an error function."""
-
-import math
-
-import numpy as np
-from numpy.polynomial import chebyshev, polynomial
+"""Probabilities and log-odds."""
 
 from mainstay.functions.sql import literal
 
-_TAIL_PIVOT = 4.0
-_TAIL_DEGREE = 22
-
-
-def _tail_coefficients() -> np.ndarray:
-    """Fit Q(x) exp(x^2 / 2), with Q the upper tail, as a polynomial in (x - pivot) / (x + pivot).
-
-    The scaled tail is smooth in that variable over all x >= 0, so a single polynomial has a relative
-    error near 1e-13 everywhere, and serves both Spark expressions and NumPy kernels.
-    """
-    variable = chebyshev.chebpts2(200) * 0.9 - 0.1
-    points = _TAIL_PIVOT * (1 + variable) / (1 - variable) / math.sqrt(2)
-    values = np.array([math.erfc(point) * math.exp(point * point) / 2 for point in points])
-    return chebyshev.cheb2poly(chebyshev.chebfit(variable, values, _TAIL_DEGREE, w=1 / values))
-
-
-_TAIL = _tail_coefficients()
-
-
-def tail_variable(z: str) -> str:
-    """The argument of the tail polynomial. Select it as a column first: `normal_cdf` uses it many times."""
-    return f"(abs({z}) - {literal(_TAIL_PIVOT)}) / (abs({z}) + {literal(_TAIL_PIVOT)})"
-
-
-def normal_cdf(z: str, variable: str) -> str:
-    """The standard normal distribution function at `z`, given a column that holds its `tail_variable`."""
-    scaled = literal(_TAIL[-1])
-    for coefficient in _TAIL[-2::-1]:
-        scaled = f"({scaled} * {variable} + {literal(coefficient)})"
-    return f"abs(IF({z} > 0, 1D, 0D) - exp(-0.5D * {z} * {z}) * {scaled})"
-
-
-def log_normal_density(z: np.ndarray) -> np.ndarray:
-    return -0.5 * z * z - 0.5 * math.log(2 * math.pi)
-
-
-def log_normal_tail(z: np.ndarray) -> np.ndarray:
-    """The logarithm of the upper tail, finite even where the tail itself would underflow."""
-    size = np.abs(z)
-    logs = np.log(polynomial.polyval((size - _TAIL_PIVOT) / (size + _TAIL_PIVOT), _TAIL)) - 0.5 * z * z
-    return np.where(z >= 0, logs, np.log1p(-np.exp(logs)))
-
 
 def clip(value: str, low: float, high: float) -> str:
     """The value held within bounds. A null becomes `low`, so fill nulls first."""

@@ -1,5 +1,6 @@
 """Python values written as Spark SQL."""
 
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
@@ -15,7 +16,7 @@ def literal(value: object) -> str:
     if isinstance(value, str):
         return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\U{ord(found.group()):08X}", value) + "'"
     if isinstance(value, float):
-        return f"({float(value)!r}D)"
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
     if isinstance(value, date):

@@ -5,9 +5,10 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mainstay.errors import InputError
 from mainstay.models.calibration import Calibrator, with_calibrated_risks
 from mainstay.models.encoding import Feature
-from mainstay.models.trees import Forest, Node, Tree, with_raw_risks
+from mainstay.models.trees import Forest, Node, Tree, gain_importance, with_raw_risks
 from mainstay.operators.frames import collect_bounded, concurrently, literal_table
 from mainstay.schemas import TABLE_SCHEMAS
 from mainstay.sources.tables import read_table, table_path, write_parquet
@@ -49,7 +50,11 @@ def _load_trees(spark: SparkSession, folder: str) -> list[Tree]:
 
 
 def load_forest(spark: SparkSession, folder: str) -> Forest:
-    return Forest(*concurrently(spark, lambda: load_features(spark, folder), lambda: _load_trees(spark, folder)))
+    features, trees = concurrently(spark, lambda: load_features(spark, folder), lambda: _load_trees(spark, folder))
+    split_on = {node.feature_name for tree in trees for node in tree.values() if not node.is_leaf}
+    if unknown := sorted(split_on - {feature.feature_name for feature in features}):
+        raise InputError(f"the trees in {folder} split on features that its encoding lacks: {unknown}")
+    return Forest(features, trees)
 
 
 def load_model(spark: SparkSession, folder: str) -> SurvivalModel:
@@ -59,6 +64,11 @@ def load_model(spark: SparkSession, folder: str) -> SurvivalModel:
     return SurvivalModel(forest, {row["horizon_months"]: Calibrator(row["slope"], row["intercept"]) for row in rows})
 
 
+def saved_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """The gain per model input of a saved forest."""
+    return gain_importance(read_table(spark, folder, "model_features"), read_table(spark, folder, "model_trees"))
+
+
 def save_features(spark: SparkSession, folder: str, features: Sequence[Feature]) -> None:
     _save(spark, folder, "model_features", [astuple(feature) for feature in features])
 
@@ -71,4 +81,5 @@ def save_forest(spark: SparkSession, folder: str, forest: Forest) -> None:
 
 def save_model(spark: SparkSession, folder: str, model: SurvivalModel) -> None:
     save_forest(spark, folder, model.forest)
-    _save(spark, folder, "model_calibrators", [(months, fit.slope, fit.intercept) for months, fit in model.calibrators.items()])
+    calibrators = [(months, fit.slope, fit.intercept) for months, fit in model.calibrators.items()]
+    _save(spark, folder, "model_calibrators", calibrators)

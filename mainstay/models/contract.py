@@ -51,7 +51,8 @@ class ModelContract:
 
     def require_columns(self, rows: DataFrame) -> None:
         """Refuse a table that lacks a column of the contract, or holds text where a number belongs."""
-        if absent := [name for name in (*self.identifiers, *self.inputs, self.target, "split") if name not in rows.columns]:
+        needed = (*self.identifiers, *self.inputs, self.target, "split")
+        if absent := [name for name in needed if name not in rows.columns]:
             raise ContractError(f"absent columns: {absent}")
         numeric = (name for name in self.inputs if name not in CATEGORICAL_INPUTS)
         if wrong := [name for name in numeric if not isinstance(rows.schema[name].dataType, NumericType)]:

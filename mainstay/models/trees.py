@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstay.functions.durations import DAYS_PER_MONTH, add_months, days_between
-from mainstay.functions.probability import clip, normal_cdf, tail_variable
+from mainstay.functions.durations import DAYS_PER_MONTH
+from mainstay.functions.probability import clip
 from mainstay.functions.sql import literal
 from mainstay.models.encoding import Feature
-from mainstay.operators.frames import aggregate, derive
+from mainstay.models.normal import normal_cdf
+from mainstay.operators.frames import aggregate
 from mainstay.schemas import HORIZON_MONTHS
 
 MAX_LOG_DAYS = 20.0
@@ -74,40 +75,33 @@ def _tree_values(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
     return np.array([tree[path].leaf_value for path in leaves]).take(reached)
 
 
-def with_margin(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add `margin`. As an expression, a forest would outgrow generated code, so it runs on Arrow batches."""
+def with_raw_risks(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Add the margin, the median time to a break and the raw risk per horizon, for a log-normal time of scale 1.
+
+    A horizon is measured in calendar days from `as_of_date`, so leap years count. As an expression, a
+    forest would outgrow generated code, so it runs on Arrow batches.
+    """
     features, inputs, trees = forest.used_features, forest.used_inputs, forest.trees
+    risks = [f"raw_risk_{months}m" for months in HORIZON_MONTHS]
 
-    @F.arrow_udf("double")
-    def margin(*columns: pa.Array) -> pa.Array:
+    @F.arrow_udf(", ".join(f"{name} double" for name in ("margin", *risks)))
+    def predict(*columns: pa.Array) -> pa.Array:
         values = encode_batch(features, dict(zip(inputs, columns)))
-        return pa.array(sum((_tree_values(tree, values) for tree in trees), np.zeros(len(columns[0]))))
-
-    return rows.withColumn("margin", margin(*inputs))
-
-
-def with_horizon_risks(margins: DataFrame) -> DataFrame:
-    """Add the median time to a break and the raw risk within each horizon, for a log-normal time of scale 1.
-
-    A horizon is measured in calendar days from `as_of_date`, so leap years count.
-    """
-    z = {months: f"_z{months}" for months in HORIZON_MONTHS}
-    days = {months: days_between("as_of_date", add_months("as_of_date", months)) for months in z}
-    standardized = derive(margins, **{name: f"ln({days[months]}) - margin" for months, name in z.items()})
-    prepared = derive(standardized, **{f"{name}_tail": tail_variable(name) for name in z.values()})
-    median_days = f"exp({clip('margin', -MAX_LOG_DAYS, MAX_LOG_DAYS)})"
-    return prepared.selectExpr(
-        *margins.columns,
+        margin = sum((_tree_values(tree, values) for tree in trees), np.zeros(len(columns[0])))
+        within = [normal_cdf(np.log(days.to_numpy()) - margin) for days in columns[len(inputs) :]]
+        return pa.StructArray.from_arrays([margin, *within], ["margin", *risks])
+
+    horizons = (F.expr(f"datediff(add_months(date(as_of_date), {n}), date(as_of_date))") for n in HORIZON_MONTHS)
+    median_days = f"exp({clip('_predicted.margin', -MAX_LOG_DAYS, MAX_LOG_DAYS)})"
+    return rows.withColumn("_predicted", predict(*inputs, *horizons)).selectExpr(
+        *rows.columns,
+        "_predicted.margin",
         f"{median_days} AS predicted_median_days",
         f"{median_days} / {literal(DAYS_PER_MONTH)} AS predicted_median_months",
-        *(f"{normal_cdf(name, f'{name}_tail')} AS raw_risk_{months}m" for months, name in z.items()),
+        *(f"_predicted.{name}" for name in risks),
     )
 
 
-def with_raw_risks(rows: DataFrame, forest: Forest) -> DataFrame:
-    return with_horizon_risks(with_margin(rows, forest))
-
-
 def gain_importance(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per model input, the mean split gain of each of its encoded features, summed and ranked."""
     splits = aggregate(nodes.where("NOT is_leaf"), ["feature_name"], mean_gain="avg(gain)", splits="count(*)")
@@ -117,5 +111,6 @@ def gain_importance(features: DataFrame, nodes: DataFrame) -> DataFrame:
         gain="sum(coalesce(mean_gain, 0))",
         split_count="sum(coalesce(splits, 0))",
     )
-    strongest = inputs.selectExpr("posexplode(sort_array(collect_list(struct(-gain, source_feature, gain, split_count))))")
+    by_gain = "sort_array(collect_list(struct(-gain, source_feature, gain, split_count)))"
+    strongest = inputs.selectExpr(f"posexplode({by_gain})")
     return strongest.selectExpr("col.source_feature", "col.gain", "col.split_count", "pos + 1 AS gain_rank")

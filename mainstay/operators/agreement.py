@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from mainstay.errors import InputError
 from mainstay.functions.sql import literal, unfold
 from mainstay.operators.budgets import BUDGET_PCTS, within_budget
-from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.frames import aggregate
 from mainstay.operators.metrics import score_metrics
 from mainstay.operators.panel import LABEL_MONTHS, broke_within
 from mainstay.schemas import PANEL_KEY, TARGET
@@ -34,7 +34,9 @@ def pair_predictions(baseline: DataFrame, survival: DataFrame) -> DataFrame:
 
     Grouping the two tables together, where a join would do, means that repeated keys cannot multiply.
     """
-    first = baseline.selectExpr(*PANEL_KEY, "true AS is_baseline", TARGET, "model_score", "annual_rank", "annual_asset_count")
+    first = baseline.selectExpr(
+        *PANEL_KEY, "true AS is_baseline", TARGET, "model_score", "annual_rank", "annual_asset_count"
+    )
     second = survival.selectExpr(
         *PANEL_KEY,
         "false AS is_baseline",

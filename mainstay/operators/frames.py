@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -75,3 +75,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Mapping) -> dict:
+    """Run an action on every value at once, and return the results under the same keys."""
+    return dict(zip(items, concurrently(spark, *(partial(action, value) for value in items.values()))))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mainstay.functions.sql import array, first_match, literal
+from mainstay.functions.sql import first_match, literal, unfold
 from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.joins import lookup
 
@@ -113,13 +113,17 @@ def with_same_day_counts(events: DataFrame) -> DataFrame:
 
 def same_day_groups(matched: DataFrame) -> DataFrame:
     """The pipe-days with several distinct incidents, among all, eligible and reliable breaks."""
-    scopes = array(["'all'", "IF(eligible_event, 'eligible', NULL)", "IF(reliable_event, 'reliable', NULL)"])
-    scoped = matched.selectExpr(
-        "related_asset_id", "CAST(incident_date AS DATE) AS incident_day", "event_id", f"explode({scopes}) AS scope"
-    ).where(f"scope IS NOT NULL AND {_HAS_PIPE_DAY}")
-    incidents = aggregate(scoped, ["scope", *_PIPE_DAY, "event_id"], records="count(*)")
+    scopes = {"all": "true", "eligible": "eligible_event", "reliable": "reliable_event"}
+    dated = derive(matched, incident_day="CAST(incident_date AS DATE)")
+    records = {f"_{scope}": f"count_if({_HAS_PIPE_DAY} AND {member})" for scope, member in scopes.items()}
+    incidents = aggregate(dated, [*_PIPE_DAY, "event_id"], **records).where("_all > 0")
+    # Lists are costly to build, so they are built only for the few days that have several incidents at all.
+    busy_days = aggregate(incidents, _PIPE_DAY, ids="count(event_id)").where("ids > 1")
+    scoped = lookup(incidents, busy_days, _PIPE_DAY, "semi", row_id="event_id").selectExpr(
+        "*", unfold({"scope": literal(scope), "records": f"_{scope}"} for scope in scopes)
+    )
     groups = aggregate(
-        incidents,
+        scoped.where("records > 0"),
         ["scope", *_PIPE_DAY],
         event_count="count(event_id)",
         record_count="sum(records)",

@@ -11,15 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.frames import aggregate
 from mainstay.sources.storage import checkpoint
 
 
 def _slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    stored = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"))
+    marks = ["spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"]
+    if not groups:
+        return checkpoint(ordered.selectExpr("*", *marks, "0 AS _group"))
     # As a struct, a group with null members joins like any other.
-    return stored.selectExpr("*", f"struct({', '.join(groups) or 0}) AS _group")
+    return checkpoint(ordered.selectExpr("*", *marks)).selectExpr("*", f"struct({', '.join(groups)}) AS _group")
 
 
 def _slice_totals(slices: DataFrame, amounts: dict[str, str]) -> DataFrame:

@@ -54,7 +54,8 @@ def _history_by_date(breaks: DataFrame, dates: Sequence[datetime]) -> DataFrame:
 
 def _installed_on(pipes: DataFrame, dates: Sequence[datetime]) -> DataFrame:
     """Each eligible pipe once for every date after its installation; `_at` is the date's position."""
-    dated = pipes.where("model_asset_eligible").selectExpr("*", f"posexplode({_date_array(dates)}) AS (_at, as_of_date)")
+    eligible = pipes.where("model_asset_eligible")
+    dated = eligible.selectExpr("*", f"posexplode({_date_array(dates)}) AS (_at, as_of_date)")
     # From a bare comparison, Spark would infer a null test and push it, with the parsing, into the scan.
     return dated.where("(installation_date < as_of_date) IS TRUE")
 

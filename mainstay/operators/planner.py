@@ -32,6 +32,12 @@ INPUT_LABELS = {
 # Histogram bin: the 12-month risk at which it starts.
 RISK_BINS = {"<0.1%": 0.0, "0.1%-1%": 0.001, "1%-5%": 0.01, "5%-10%": 0.05, "10%-25%": 0.10, ">=25%": 0.25}
 FACETS = ("material", "pressure_zone")
+# Every ranking is a pair of falling keys with nulls last, so that one sort serves all three.
+RANKINGS = {
+    "priority": {"major": "priority_score", "minor": "risk_12m"},
+    "risk": {"major": "risk_12m", "minor": "0D"},
+    "condition": {"major": "-condition_score", "minor": "0D"},
+}
 
 
 @dataclass(frozen=True)
@@ -161,9 +167,7 @@ def ranking_benchmark(
     scored: DataFrame, breaks: DataFrame, since: datetime, budget_pcts: Sequence[int] = (1, 2, 5, 10)
 ) -> DataFrame:
     """The new breaks that each budget finds by priority, by risk alone and by the register's `condition_score`."""
-    # Every ranking is a pair of falling keys with nulls last, so one sort serves all three.
-    keys = {"priority": ("priority_score", "risk_12m"), "risk": ("risk_12m", "0D"), "condition": ("-condition_score", "0D")}
-    orderings = unfold({"ranking": literal(name), "major": major, "minor": minor} for name, (major, minor) in keys.items())
+    orderings = unfold({"ranking": literal(name), **keys} for name, keys in RANKINGS.items())
     stacked = _with_outcome(scored, breaks, since).selectExpr("asset_id", "broken", orderings)
     ranked = with_rank(stacked, [F.desc("major"), F.desc("minor"), "asset_id"], ["ranking"])
 
@@ -177,5 +181,5 @@ def ranking_benchmark(
             "pipes_broken": f"count_if(ranking = {literal(name)} AND broken)",
         }
 
-    counts = ranked.selectExpr(unfold(found(name, pct) for name in keys for pct in budget_pcts))
+    counts = ranked.selectExpr(unfold(found(name, pct) for name in RANKINGS for pct in budget_pcts))
     return derive(counts, recall="hits / greatest(pipes_broken, 1)")

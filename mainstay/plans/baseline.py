@@ -11,7 +11,7 @@ from mainstay.models.contract import require_valid_panel
 from mainstay.models.logistic import LogisticSettings, coefficient_table, fit_logistic, with_model_score
 from mainstay.operators.budgets import BUDGET_PCTS, budget_yield, prediction_table, require_budgets
 from mainstay.operators.compare import fingerprint
-from mainstay.operators.frames import collect_bounded, concurrently, union_all
+from mainstay.operators.frames import collect_bounded, concurrently, map_concurrently, union_all
 from mainstay.operators.metrics import classifier_report
 from mainstay.plans.outputs import Output, Results
 from mainstay.schemas import FITTING_SPLITS, PANEL_KEY, TARGET
@@ -29,14 +29,11 @@ def backtest_baseline(
     """
     require_budgets(budget_pcts)
     spark, contract, panel = dataset.spark, dataset.contract, dataset.table("feature_panel")
-    split_rows, panel_print = concurrently(spark, lambda: require_valid_panel(panel, contract), lambda: fingerprint(panel))
+    split_rows = require_valid_panel(panel, contract)
     out = Output(spark, output, "baseline_backtest")
 
-    fits = (
-        partial(fit_logistic, panel.where(f"split IN ({literals(seen)})"), contract.inputs, settings)
-        for seen in FITTING_SPLITS.values()
-    )
-    models = dict(zip(FITTING_SPLITS, concurrently(spark, *fits)))
+    fitting_rows = {split: panel.where(f"split IN ({literals(seen)})") for split, seen in FITTING_SPLITS.items()}
+    models = map_concurrently(spark, partial(fit_logistic, inputs=contract.inputs, settings=settings), fitting_rows)
     scored = union_all(
         with_model_score(panel.where(f"split = {literal(split)}"), model).selectExpr(
             *PANEL_KEY, "split", TARGET, f"{literal('+'.join(FITTING_SPLITS[split]))} AS model_fitted_on", "model_score"
@@ -44,13 +41,15 @@ def backtest_baseline(
         for split, model in models.items()
     )
     predictions = out.table("predictions", prediction_table(scored, budget_pcts), ["split"])
-    quality, budgets, *_ = concurrently(
+    budgets = partial(budget_yield, predictions, "model_score", TARGET, ["split"], budget_pcts)
+    quality, yields, panel_print, *_ = concurrently(
         spark,
         lambda: collect_bounded(classifier_report(predictions), "the metrics"),
-        lambda: collect_bounded(budget_yield(predictions, "model_score", TARGET, ["split"], budget_pcts), "the budgets"),
+        lambda: collect_bounded(budgets(), "the budgets"),
+        lambda: fingerprint(panel),
         lambda: save_features(spark, output, models["test"]),
         lambda: out.csv("coefficients", coefficient_table(spark, models["test"]).coalesce(1)),
     )
-    out.json("metrics", {"quality": quality, "budgets": budgets})
+    out.json("metrics", {"quality": quality, "budgets": yields})
     inputs = {"feature_panel": panel_print, "model_contract": hashlib.sha256(repr(contract).encode()).hexdigest()}
     return out.finish(settings=asdict(settings), inputs=inputs, rows_per_split=split_rows)

@@ -38,7 +38,8 @@ def _changes(arrivals: DataFrame, assets: DataFrame, log: KeyedTable, version: i
     holders = fresh.select("event_id").unionByName(namesakes.select("event_id"))
     repeated = aggregate(holders, ["event_id"], _copies="count(event_id)").where("_copies > 1")
 
-    flagged = derive(lookup(fresh, repeated, ["event_id"]), invalid_primary_key="event_id IS NULL OR _copies IS NOT NULL")
+    counted = lookup(fresh, repeated, ["event_id"])
+    flagged = derive(counted, invalid_primary_key="event_id IS NULL OR _copies IS NOT NULL")
     pipes = among(arrived.select("related_asset_id"), "asset_id")(assets)
     classified = derive(match_events(flagged, pipes), withdrawn="false")
     revised = derive(

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from mainstay.models.contract import ModelContract
 from mainstay.operators import audit, ledger, profiling
 from mainstay.operators.compare import fingerprint
-from mainstay.operators.frames import collect_bounded, concurrently, count_where, literal_table, union_all
+from mainstay.operators.frames import (
+    collect_bounded,
+    concurrently,
+    count_where,
+    literal_table,
+    map_concurrently,
+    union_all,
+)
 from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.panel import annual_summary, feature_panel
 from mainstay.plans.network import Network
@@ -20,7 +27,8 @@ TABLES = ("pipes", "breaks", "issues", "feature_panel")
 
 
 def _checked(network: Network) -> Network:
-    raw_assets, raw_events = require_columns(network.raw_assets, WATER_MAINS), require_columns(network.raw_events, WATER_BREAKS)
+    raw_assets = require_columns(network.raw_assets, WATER_MAINS)
+    raw_events = require_columns(network.raw_events, WATER_BREAKS)
     return Network(raw_assets, raw_events, network.timeline)
 
 
@@ -41,7 +49,7 @@ def _reconcile(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 def _reports(tables: dict[str, DataFrame], timeline: Timeline) -> dict[str, DataFrame]:
     pipes, breaks = tables["pipes"], tables["breaks"]
-    completeness = [profiling.field_completeness(pipes, WATER_MAINS), profiling.field_completeness(breaks, WATER_BREAKS)]
+    completeness = map(profiling.field_completeness, (pipes, breaks), (WATER_MAINS, WATER_BREAKS))
     return {
         "issue_summary": ledger.issue_summary(tables["issues"]),
         "annual_summary": annual_summary(tables["feature_panel"], timeline).coalesce(1),
@@ -53,12 +61,13 @@ def _reports(tables: dict[str, DataFrame], timeline: Timeline) -> dict[str, Data
 
 def _document(out: Output, tables: dict[str, DataFrame]) -> None:
     """Write each table's checksum and column catalogue, both from one pass over it."""
-    passes = concurrently(out.spark, *(partial(fingerprint, rows, count_nulls=True) for rows in tables.values()))
-    summaries, catalogue = dict(zip(tables, passes)), {}
+    summaries = map_concurrently(out.spark, partial(fingerprint, count_nulls=True), tables)
+    catalogue = {}
     for table, rows in tables.items():
         nulls = summaries[table].pop("nulls")
+        role = partial(profiling.column_role, columns=rows.columns)
         catalogue[table] = [
-            {"column": name, "type": kind, "missing_count": nulls[name], "role": profiling.column_role(name, rows.columns)}
+            {"column": name, "type": kind, "missing_count": nulls[name], "role": role(name)}
             for name, kind in rows.dtypes
         ]
     out.json("checksums", summaries)
@@ -72,9 +81,7 @@ def build_dataset(network: Network, output: str) -> Results:
     """
     network, spark = _checked(network), network.raw_assets.sparkSession
     out = Output(spark, output, "dataset")
-    pipes, breaks = concurrently(
-        spark, lambda: out.table("pipes", network.audited_assets), lambda: out.table("breaks", network.audited_events)
-    )
+    pipes, breaks = out.tables(pipes=network.audited_assets, breaks=network.audited_events)
     found = ledger.asset_issues(pipes).unionByName(ledger.event_issues(breaks))
     issues, panel, *_ = concurrently(
         spark,
@@ -84,23 +91,23 @@ def build_dataset(network: Network, output: str) -> Results:
         lambda: out.csv("breaks", breaks),
     )
     tables = dict(zip(TABLES, (pipes, breaks, issues, panel)))
-    concurrently(
+    incidents, *_ = concurrently(
         spark,
+        breaks.selectExpr("min(incident_date) AS first", "max(incident_date) AS last").first,
         lambda: out.csv("issues", issues),
         lambda: out.csv("feature_panel", panel),
         lambda: _document(out, tables),
         lambda: out.json("reconciliation", _reconcile(tables)),
         *(partial(out.csv, f"reports/{name}", rows) for name, rows in _reports(tables, network.timeline).items()),
     )
-    return out.finish(timeline=network.timeline.to_json())
+    return out.finish(timeline=network.timeline.to_json(), incident_dates=incidents.asDict())
 
 
 def build_model_inputs(network: Network, output: str) -> Results:
     """Write only what the modelling jobs read: narrow `pipes` and `breaks`, the panel and the contract."""
     network, spark = _checked(network), network.raw_assets.sparkSession
     out = Output(spark, output, "model_inputs")
-    matched = network.matched()
-    pipes, breaks = concurrently(spark, lambda: out.table("pipes", network.assets), lambda: out.table("breaks", matched))
+    pipes, breaks = out.tables(pipes=network.assets, breaks=network.matched())
     _write_panel(out, pipes, breaks, network.timeline)
     return out.finish(timeline=network.timeline.to_json())
 
@@ -125,11 +132,11 @@ def extract_exceptions(network: Network, output: str) -> DataFrame:
     """Write each kind of exception as CSV with all raw and standardised columns; return which records they hold."""
     spark = network.raw_assets.sparkSession
     out = Output(spark, output, "exception_extracts")
-    pipes, breaks = concurrently(
-        spark,
-        lambda: out.table("pipes", network.audited_assets.where(" OR ".join(audit.ASSET_EXTRACTS.values()))),
-        lambda: out.table("breaks", network.audited_events.where(" OR ".join(audit.EVENT_EXTRACTS.values()))),
+    pipes, breaks = out.tables(
+        pipes=network.audited_assets.where(" OR ".join(audit.ASSET_EXTRACTS.values())),
+        breaks=network.audited_events.where(" OR ".join(audit.EVENT_EXTRACTS.values())),
     )
-    concurrently(spark, *(partial(out.csv, name, rows) for name, rows in audit.exception_records(pipes, breaks).items()))
+    extracts = audit.exception_records(pipes, breaks)
+    concurrently(spark, *(partial(out.csv, name, rows) for name, rows in extracts.items()))
     out.finish()
     return audit.exception_index(pipes, breaks)

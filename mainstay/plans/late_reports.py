@@ -22,14 +22,16 @@ class PanelStore:
     """
 
     def __init__(self, assets: DataFrame, folder: str, timeline: Timeline = Timeline()):
+        spark = assets.sparkSession
         self.assets, self.timeline = checkpoint(assets), timeline
-        self.log = open_break_log(assets.sparkSession, folder)
-        self.panel = KeyedTable(assets.sparkSession, f"{folder}/feature_panel", TABLE_SCHEMAS["feature_panel"], PANEL_KEY)
+        self.log = open_break_log(spark, folder)
+        self.panel = KeyedTable(spark, f"{folder}/feature_panel", TABLE_SCHEMAS["feature_panel"], PANEL_KEY)
 
     def initialize(self, raw_events: DataFrame) -> None:
         """Store the first log and panel, unless they are there."""
         take_in(raw_events, self.assets, self.log, version=0)
-        self.panel.upsert(feature_panel(self.assets, reliable_breaks(self.log.read(before=1)), self.timeline), version=0)
+        breaks = reliable_breaks(self.log.read(before=1))
+        self.panel.upsert(feature_panel(self.assets, breaks, self.timeline), version=0)
 
     def refresh(self, late_events: DataFrame) -> DataFrame:
         """Take in raw records and upsert the pipe-years that they change; return those, old and new."""

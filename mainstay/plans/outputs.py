@@ -6,6 +6,7 @@ A later stage therefore never reads a mixture of two runs, and a stopped job is
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 from mainstay import __version__
 from mainstay.errors import InputError
 from mainstay.models.contract import ModelContract
-from mainstay.sources.storage import read_json, write_json
+from mainstay.operators.frames import concurrently
+from mainstay.sources.storage import count_matches, exists, read_json, write_json
 from mainstay.sources.tables import table_path, write_csv, write_parquet
 from mainstay.timeline import Timeline
 
@@ -49,10 +51,26 @@ class Results:
         return ModelContract.from_json(self.json("model_contract"))
 
 
+def _require_own_folder(spark: SparkSession, folder: str, job: str) -> None:
+    """A job may write to an empty folder or to its own earlier output, and so never over its inputs."""
+    if not exists(spark, f"{folder}/manifest.json"):
+        if count_matches(spark, f"{folder}/*"):
+            raise InputError(f"{folder} is neither empty nor the output of an earlier run")
+        return
+    try:
+        owner = read_json(spark, f"{folder}/manifest.json").get("job")
+    except InputError:
+        # An earlier run stopped in the middle of writing its manifest.
+        return
+    if owner != job:
+        raise InputError(f"{folder} holds the output of another job: {owner}")
+
+
 class Output:
     """A folder that a job is writing. Everything written replaces what had that name."""
 
     def __init__(self, spark: SparkSession, folder: str, job: str):
+        _require_own_folder(spark, folder, job)
         self.spark, self.folder = spark, folder
         self._manifest = {"job": job, "version": __version__, "status": "running", "tables": {}}
         self.json("manifest", self._manifest)
@@ -62,6 +80,10 @@ class Output:
         self._manifest["tables"][name] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         return write_parquet(rows, table_path(self.folder, name), partition_by)
 
+    def tables(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write independent tables at the same time."""
+        return concurrently(self.spark, *(partial(self.table, name, rows) for name, rows in tables.items()))
+
     def csv(self, name: str, rows: DataFrame) -> None:
         write_csv(rows, f"{self.folder}/{name}.csv")
 

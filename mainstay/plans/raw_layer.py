@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from mainstay.errors import InputError
-from mainstay.operators.frames import aggregate, concurrently, union_all
+from mainstay.operators.frames import aggregate, concurrently, derive, union_all
 from mainstay.operators.joins import lookup
 from mainstay.schemas import SOURCES
 from mainstay.sources import deliveries
@@ -41,13 +41,15 @@ def _quarantine(layer: RawLayer, files: DataFrame, statuses: DataFrame, violatio
 
 
 def _append_load(layer: RawLayer, files: DataFrame, records: DataFrame, statuses: DataFrame) -> None:
-    sound = lookup(files, statuses.where("load_status = 'loaded'").select("file_path"), ["file_path"], "semi", "file_path")
+    accepted = statuses.where("load_status = 'loaded'").select("file_path")
+    sound = lookup(files, accepted, ["file_path"], "semi", row_id="file_path")
     if sound.isEmpty():
         return
     load, loadable = max(layer.loads(), default=0) + 1, deliveries.loadable_records(records, statuses)
     tables = {f"{layer.folder}/{source.name}/load={load}": as_columns(loadable, source) for source in SOURCES}
     concurrently(layer.spark, *(partial(write_parquet, rows, path) for path, rows in tables.items()))
-    write_parquet(sound.selectExpr("file_path", "sha2(file_bytes, 256) AS sha256"), f"{layer.folder}/loaded_files/load={load}")
+    checksums = sound.selectExpr("file_path", "sha2(file_bytes, 256) AS sha256")
+    write_parquet(checksums, f"{layer.folder}/loaded_files/load={load}")
 
 
 def load_raw_layer(files: DataFrame, output: str) -> DataFrame:
@@ -61,9 +63,7 @@ def load_raw_layer(files: DataFrame, output: str) -> DataFrame:
     records = deliveries.split_records(fresh)
     violations = checkpoint(deliveries.structure_violations(records))
     judged = deliveries.load_statuses(named, violations).join(layer.loaded_files(), "file_path", "left")
-    statuses = checkpoint(
-        judged.selectExpr("file_path", "source_table", "candidates", "IF(sha256 IS NULL, load_status, 'loaded') AS load_status")
-    )
+    statuses = checkpoint(derive(judged, load_status="IF(sha256 IS NULL, load_status, 'loaded')").drop("sha256"))
     concurrently(
         layer.spark,
         lambda: _append_load(layer, fresh, records, statuses),

@@ -60,7 +60,8 @@ def build_curated(warehouse: Warehouse, timeline: Timeline = Timeline()) -> Data
     fact = curated.fact_failure(warehouse.staging.table(WATER_BREAKS.name), dimension)
     dimension, fact = _replace_tables(layer, dim_asset=dimension, fact_failure=fact)
     panel = layer.replace_table("feature_panel", feature_panel(dimension, reliable_breaks(fact), timeline))
-    _replace_tables(layer, disposition_counts=disposition_counts(fact), annual_summary=annual_summary(panel, timeline).coalesce(1))
+    years = annual_summary(panel, timeline).coalesce(1)
+    _replace_tables(layer, disposition_counts=disposition_counts(fact), annual_summary=years)
     return panel
 
 

@@ -20,7 +20,8 @@ from mainstay.timeline import Timeline
 
 def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic baseline's ranking and probability quality, per split and per year."""
-    return metrics.classifier_report(with_model_score(Network.open(spark, data_dir).panel, load_features(spark, data_dir)))
+    scored = with_model_score(Network.open(spark, data_dir).panel, load_features(spark, data_dir))
+    return metrics.classifier_report(scored)
 
 
 def survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def inspection_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def _test_predictions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     network = Network.open(spark, data_dir, Timeline().only("test"))
     rows, model = concurrently(spark, lambda: checkpoint(network.survival_panel), lambda: load_model(spark, data_dir))
-    return concurrently(spark, lambda: ranked_baseline(rows, model.forest.features), lambda: ranked_survival(rows, model))
+    weights = model.forest.features
+    return concurrently(spark, lambda: ranked_baseline(rows, weights), lambda: ranked_survival(rows, model))
 
 
 def aligned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

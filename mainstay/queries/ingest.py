@@ -24,7 +24,8 @@ def csv_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every loadable file as untouched text, with their file and record number."""
     named = deliveries.name_files(read_table(spark, data_dir, "export_files"))
     records = deliveries.split_records(named)
-    return deliveries.loadable_records(records, deliveries.load_statuses(named, deliveries.structure_violations(records)))
+    statuses = deliveries.load_statuses(named, deliveries.structure_violations(records))
+    return deliveries.loadable_records(records, statuses)
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from mainstay.sources.storage import scratch_folder
 from mainstay.sources.tables import read_table
 
 
-def _of_both_sources(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame, Source], DataFrame]) -> DataFrame:
+def _of_both_sources(
+    spark: SparkSession, data_dir: str, profile: Callable[[DataFrame, Source], DataFrame]
+) -> DataFrame:
     return union_all(profile(read_table(spark, data_dir, source.name), source) for source in SOURCES)
 
 

@@ -1,6 +1,7 @@
 -- uses: score_and_prioritize, top_drivers, asset_break_history
 WITH drivers AS (
-    SELECT asset_id, list(feature ORDER BY driver_rank) AS names, list(risk_contribution ORDER BY driver_rank) AS effects
+    SELECT asset_id, list(feature ORDER BY driver_rank) AS names,
+           list(risk_contribution ORDER BY driver_rank) AS effects
     FROM top_drivers GROUP BY asset_id
 )
 SELECT asset_id, priority_rank, priority_band, recommended_action, risk_12m, risk_24m, risk_36m,

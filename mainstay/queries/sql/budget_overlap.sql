@@ -8,5 +8,6 @@ SELECT budget_pct, count(*) FILTER (b) AS inspected, count(*) FILTER (b AND hit)
        count(*) FILTER (s AND hit) AS survival_hits, survival_hits - baseline_hits AS hit_difference,
        count(*) FILTER (b AND s) AS overlap_count, count(*) FILTER (b OR s) AS union_count,
        overlap_count / nullif(union_count, 0) AS jaccard,
-       count(*) FILTER (hit AND b AND NOT s) AS baseline_only_hits, count(*) FILTER (hit AND s AND NOT b) AS survival_only_hits
+       count(*) FILTER (hit AND b AND NOT s) AS baseline_only_hits,
+       count(*) FILTER (hit AND s AND NOT b) AS survival_only_hits
 FROM chosen GROUP BY budget_pct

@@ -12,7 +12,8 @@ WITH inputs AS (
     SELECT asset_id, source_feature AS feature, 0 - sum(contribution) AS effect
     FROM tree_contributions JOIN model_features USING (feature_name) GROUP BY ALL
 )
-SELECT asset_id, (row_number() OVER (PARTITION BY asset_id ORDER BY abs(coalesce(effect, 0)) DESC, place))::INT AS driver_rank,
+SELECT asset_id,
+       (row_number() OVER (PARTITION BY asset_id ORDER BY abs(coalesce(effect, 0)) DESC, place))::INT AS driver_rank,
        feature, coalesce(shown, 'missing') AS feature_value, coalesce(effect, 0) AS risk_contribution,
        if(effect > 0, 'raises risk', 'reduces risk') AS direction, place
 FROM inputs LEFT JOIN effects USING (asset_id, feature)

@@ -41,5 +41,6 @@ SELECT printf('DQ%06d', row_number() OVER (ORDER BY table_name DESC, source_obje
        table_name, source_object_id, record_id, asset_id, field, issue_code,
        if(issue_code ~ '.*_failed|.*_primary_key|ambiguous_asset', 'error', 'warning') AS severity,
        coalesce(raw, '') AS raw_value
-FROM found JOIN records USING (table_name, source_object_id) JOIN source_cells USING (table_name, source_object_id, field)
+FROM found JOIN records USING (table_name, source_object_id)
+JOIN source_cells USING (table_name, source_object_id, field)
 WHERE issue_code IS NOT NULL

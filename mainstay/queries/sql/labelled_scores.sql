@@ -6,4 +6,5 @@ WITH scores AS (
     FROM baseline_predictions JOIN tree_risks USING (asset_id, as_of_date)
     JOIN horizon_outcomes USING (asset_id, as_of_date, horizon_months) WHERE known
 )
-SELECT *, unnest(['all', year(as_of_date)::VARCHAR]) AS period FROM scores WHERE variant <> 'baseline' OR horizon_months = 12
+SELECT *, unnest(['all', year(as_of_date)::VARCHAR]) AS period
+FROM scores WHERE variant <> 'baseline' OR horizon_months = 12

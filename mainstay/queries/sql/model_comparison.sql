@@ -5,7 +5,8 @@ WITH metrics AS (
           FROM score_quality WHERE split = 'test' AND period = 'all' AND horizon_months = 12)
     UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE variant)))
 )
-SELECT metric, max(value) FILTER (variant = 'baseline') AS baseline, max(value) FILTER (variant = 'calibrated') AS survival,
+SELECT metric, max(value) FILTER (variant = 'baseline') AS baseline,
+       max(value) FILTER (variant = 'calibrated') AS survival,
        survival - baseline AS difference,
        CASE WHEN metric LIKE '%auc' THEN 1 WHEN metric NOT LIKE 'mean%' THEN -1 END * difference / nullif(baseline, 0)
            AS relative_improvement,

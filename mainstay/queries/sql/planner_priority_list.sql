@@ -5,7 +5,8 @@ WITH texts AS (
                      'years_since_last_break': 'Years since last break', 'had_prior_break': 'Has broken before',
                      'age_years': 'Age (years)', 'material': 'Material', 'pipe_size': 'Diameter (mm)',
                      'length_m': 'Length (m)', 'pressure_zone': 'Pressure zone'})[feature],
-               coalesce(format('{:,}', TRY_CAST(round_even(TRY_CAST(feature_value AS DOUBLE), 0) AS BIGINT)), feature_value),
+               coalesce(format('{:,}', TRY_CAST(round_even(TRY_CAST(feature_value AS DOUBLE), 0) AS BIGINT)),
+                     feature_value),
                direction) ORDER BY driver_rank) AS drivers
     FROM top_drivers GROUP BY asset_id
 )

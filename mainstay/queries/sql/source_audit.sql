@@ -18,7 +18,8 @@ FROM (
            count(*) FILTER (eligible_event AND e.update_date < e.incident_date) AS update_before_incident,
            count(t.asset_size_reported) FILTER (eligible_event AND matched_asset) AS size_reported,
            count(*) FILTER (eligible_event AND e.asset_size_reported = p.pipe_size) AS size_agrees,
-           count(*) FILTER (reliable_event AND e.incident_date = date_trunc('year', e.incident_date)) AS new_year_midnight
+           count(*) FILTER (reliable_event AND e.incident_date = date_trunc('year', e.incident_date))
+                 AS new_year_midnight
     FROM standardize_events e JOIN breaks_text t USING (source_object_id) JOIN match_events USING (source_object_id)
     LEFT JOIN mains_parsed p ON p.asset_id = e.related_asset_id AND NOT p.invalid_primary_key
 ) UNPIVOT (n FOR finding IN (COLUMNS(*)))

@@ -15,7 +15,8 @@ WITH turns AS (
            1 << (row_number() OVER (PARTITION BY tree_id, leaf ORDER BY feature_name) - 1) AS flag
     FROM turns GROUP BY tree_id, leaf, leaf_value, feature_name
 ), worth AS (
-    SELECT tree_id, leaf, met, coalition, leaf_value * product(if(coalition & flag > 0, sign(met & flag), share)) AS value
+    SELECT tree_id, leaf, met, coalition,
+           leaf_value * product(if(coalition & flag > 0, sign(met & flag), share)) AS value
     FROM (SELECT *, unnest(range(16)) AS coalition FROM (SELECT *, unnest(range(16)) AS met FROM players))
     GROUP BY tree_id, leaf, leaf_value, met, coalition
 ), shapley AS MATERIALIZED (

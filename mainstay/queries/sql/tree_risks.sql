@@ -17,7 +17,8 @@ WITH RECURSIVE walk (asset_id, as_of_date, tree_id, node_path) AS (
     -- The normal distribution function: a power series in the middle and a continued fraction in the tails.
     SELECT z, exp(-z * z / 2) / sqrt(2 * pi()) AS density,
            CASE WHEN abs(z) < 2.5
-                THEN 0.5 + density * z * list_reduce(range(40, 0, -1)::DOUBLE[], lambda s, k: 1 + s * z * z / (2 * k + 1))
+                THEN 0.5 + density * z * list_reduce(range(40, 0, -1)::DOUBLE[], lambda s,
+                      k: 1 + s * z * z / (2 * k + 1))
                 ELSE abs((z > 0)::INT - density / list_reduce(range(80, 0, -1)::DOUBLE[], lambda s, k: abs(z) + k / s))
            END AS raw_risk
     FROM (SELECT DISTINCT z FROM standardized)

@@ -48,9 +48,11 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as a row. A file's delivery is its top folder, or '' if it lies in none."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     # The scan passes over empty files, but they are in its listing and must be reported too.
-    listed = literal_table(spark, ((_as_scanned(uri), b"") for uri in found.inputFiles()), "path string, content binary")
+    empty = [(_as_scanned(uri), b"") for uri in found.inputFiles()]
+    listed = literal_table(spark, empty, "path string, content binary")
     contents = found.select("path", "content").unionByName(listed.join(found, "path", "anti"))
-    files = contents.selectExpr(f"substring(path, {len(qualified(spark, folder)) + 2}) AS file_path", "content AS file_bytes")
+    relative_path = f"substring(path, {len(qualified(spark, folder)) + 2})"
+    files = contents.selectExpr(f"{relative_path} AS file_path", "content AS file_bytes")
     return derive(files, delivery="regexp_extract(file_path, '^([^/]*)/', 1)")
 
 
@@ -97,7 +99,8 @@ def split_records(named: DataFrame, portal_headers: bool = False) -> DataFrame:
         width="array_size(header)",
         positions="transform(expected, name -> int(array_position(header, name)) - 1)",
     )
-    records = placed.selectExpr("*", f"posexplode_outer(regexp_extract_all(block, {_NEXT_RECORD}, 1)) AS (index, record)")
+    in_block = f"regexp_extract_all(block, {_NEXT_RECORD}, 1)"
+    records = placed.selectExpr("*", f"posexplode_outer({in_block}) AS (index, record)")
     return records.selectExpr(
         "file_path",
         "source_table",
@@ -115,6 +118,7 @@ def _violations_sql() -> str:
     def each(violation: str, details: str) -> str:
         return f"transform({details}, detail -> struct({literal(violation)} AS violation, detail))"
 
+    unreadable = each("unreadable", "array('')")
     repeated = "array_distinct(filter(cells, (name, index) -> array_position(cells, name) <= index))"
     in_header = (
         each("repeated_column", repeated),
@@ -122,7 +126,7 @@ def _violations_sql() -> str:
         each("extra_column", "array_except(cells, expected)"),
     )
     return (
-        f"CASE WHEN cells IS NULL THEN {each('unreadable', f'array({literal(str())})')} "
+        f"CASE WHEN cells IS NULL THEN {unreadable} "
         f"WHEN record_number = 1 THEN concat({', '.join(in_header)}) "
         f"WHEN size(cells) <> width THEN {each('wrong_width', 'array(string(record_number))')} END"
     )
@@ -138,7 +142,8 @@ def load_statuses(named: DataFrame, violations: DataFrame) -> DataFrame:
     rejected = aggregate(violations, ["file_path"], violations="count(*)")
     reasons = {"ignored": "source_table IS NULL", "ambiguous": "candidates > 1", "rejected": "violations > 0"}
     judged = with_candidates(named).join(rejected, "file_path", "left")
-    return judged.selectExpr("file_path", "source_table", "candidates", f"{first_match(reasons, 'loaded')} AS load_status")
+    status = first_match(reasons, "loaded")
+    return judged.selectExpr("file_path", "source_table", "candidates", f"{status} AS load_status")
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -174,5 +179,7 @@ def source_manifest(files: DataFrame) -> DataFrame:
         event_date_min="IF(count_if(faulty) = 0, min(incident_date), NULL)",
         event_date_max="IF(count_if(faulty) = 0, max(incident_date), NULL)",
     )
-    digests = named.selectExpr("file_path", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS sha256")
+    digests = named.selectExpr(
+        "file_path", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS sha256"
+    )
     return with_candidates(named).join(digests, "file_path").join(contents, "file_path")

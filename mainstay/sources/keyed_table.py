@@ -3,6 +3,7 @@
 An upsert writes only its changed rows, to a numbered folder, so its cost follows the batch and not the
 table. A folder counts once Spark has committed it. Readers thus never see half an upsert, and repeating
 a version after a stop changes nothing. Now and then a snapshot is written, so that a read merges few folders.
+Nothing is deleted here. Folders numbered below the last snapshot but one may be expired by the storage.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from mainstay.operators.frames import aggregate
 from mainstay.sources.storage import committed_numbers
-from mainstay.sources.tables import write_parquet
+from mainstay.sources.tables import read_folders, write_parquet
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class KeyedTable:
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         stored = f"{self.schema}, _version bigint, _removed boolean"
-        return self.spark.read.schema(stored).parquet(*(f"{self.folder}/{kind}-{number}" for number in numbers))
+        return read_folders(self.spark, stored, [f"{self.folder}/{kind}-{number}" for number in numbers])
 
     def versions(self, before: int | None = None) -> list[int]:
         return self._numbers("changes", before)
@@ -46,7 +47,7 @@ class KeyedTable:
         return max(self.versions(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int, remove_if: str = "false") -> None:
-        """Store rows with distinct keys as a version, unless it is there. Rows that meet `remove_if` delete their key."""
+        """Store rows with distinct keys as a version, unless it is there. `remove_if` marks rows that delete."""
         if version not in self.versions():
             marked = rows.selectExpr(*self.columns, f"{version}L AS _version", f"{remove_if} AS _removed")
             write_parquet(marked, f"{self.folder}/changes-{version}")

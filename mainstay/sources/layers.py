@@ -1,12 +1,12 @@
 """Layers: catalog databases whose tables lie in one folder."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.functions.sql import identifier, literal
 from mainstay.sources.storage import qualified
+from mainstay.sources.tables import replacing
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,11 @@ class Layer:
     def qualify(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
 
-    def replace_table(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as written."""
-        writer = rows.write.format("parquet").mode("overwrite").option("path", f"{self.folder}/{table}")
-        writer.saveAsTable(self.qualify(table), partitionBy=list(partition_by) or None)
-        return self.spark.table(self.qualify(table)).select(rows.columns)
+        path = f"{self.folder}/{table}"
+        replacing(rows, path).saveAsTable(self.qualify(table), format="parquet", path=path)
+        return self.spark.table(self.qualify(table))
 
     def table(self, table: str) -> DataFrame:
         """Read a table from its folder, which also works where the catalog does not outlive a session."""

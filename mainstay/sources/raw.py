@@ -11,6 +11,7 @@ from mainstay.operators.ordering import with_rank
 from mainstay.schemas import RAW_PREFIX, RECORD_NUMBER, Source
 from mainstay.sources.deliveries import data_records, split_records, structure_violations
 from mainstay.sources.storage import checkpoint, committed_numbers
+from mainstay.sources.tables import read_folders
 
 # What a source read from CSV knows about each record's origin, beside its own columns.
 LINEAGE_COLUMNS = ("source_file", "source_row_number", RAW_PREFIX + RECORD_NUMBER)
@@ -28,7 +29,7 @@ class RawLayer:
         return committed_numbers(self.spark, f"{self.folder}/loaded_files/load=")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/load={load}" for load in self.loads()))
+        return read_folders(self.spark, schema, [f"{self.folder}/{table}/load={load}" for load in self.loads()])
 
     def loaded_files(self) -> DataFrame:
         return self._read("loaded_files", "file_path string, sha256 string")
@@ -55,12 +56,14 @@ def require_columns(raw: DataFrame, source: Source) -> DataFrame:
 def as_columns(records: DataFrame, source: Source) -> DataFrame:
     """One table's data records with a text column for each cell, after their file and record number."""
     own = records.where(f"source_table = {literal(source.name)}")
-    return own.selectExpr("source_file", "source_row_number", *(f"cells[{at}] AS {name}" for at, name in enumerate(source.columns)))
+    named_cells = (f"cells[{position}] AS {name}" for position, name in enumerate(source.columns))
+    return own.selectExpr("source_file", "source_row_number", *named_cells)
 
 
 def with_record_numbers(text: DataFrame) -> DataFrame:
     """Give all-text records a numeric record number: their own if it is sound, else their place in the files."""
-    typed = derive(text, **{RAW_PREFIX + RECORD_NUMBER: RECORD_NUMBER, RECORD_NUMBER: f"try_cast({RECORD_NUMBER} AS BIGINT)"})
+    numbers = {RAW_PREFIX + RECORD_NUMBER: RECORD_NUMBER, RECORD_NUMBER: f"try_cast({RECORD_NUMBER} AS BIGINT)"}
+    typed = derive(text, **numbers)
     if typed.selectExpr(f"count(DISTINCT {RECORD_NUMBER}) = count(*)").first()[0]:
         return typed
     placed = with_rank(typed, ["source_file", "source_row_number"])

@@ -59,6 +59,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark output, since overwriting would destroy it."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        written_by_spark = count_matches(spark, f"{path}/{{part-*,_*,.*,*=*}}")
+        if len(file_system.listStatus(location)) > written_by_spark:
+            raise InputError(f"{path} holds files that are not an earlier output")
+
+
 def committed_numbers(spark: SparkSession, prefix: str) -> list[int]:
     """The numbers N, ascending, for which Spark finished writing the folder `<prefix>N`."""
     file_system, pattern = _locate(spark, f"{prefix}*/_SUCCESS")

@@ -1,13 +1,14 @@
 """Parquet, CSV and JSON tables. Every write replaces what was there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from mainstay.functions.formatting import export_number
 from mainstay.functions.sql import identifier
 from mainstay.schemas import TABLE_SCHEMAS
+from mainstay.sources.storage import require_replaceable
 
 CSV_DIALECT = {
     "header": True,
@@ -31,36 +32,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """Parquet folders as one table, which is empty if there are none."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at the path, and marks the new one when it is complete."""
+    require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def _with_doubles(rows: DataFrame, change: Callable[[str], str]) -> DataFrame:
+    columns = ((identifier(name), kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(*(f"{change(name)} AS {name}" if kind == "double" else name for name, kind in columns))
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    """Write a table, and return it as written."""
+    # Under a session's dynamic overwrite mode, a partition that is now empty would keep its old rows.
+    replacing(rows, path).option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    return stored.selectExpr(*map(identifier, rows.columns)) if partition_by else stored
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write a report that grows with the data as one JSON object per row. NaN and infinity fail the write."""
-
-    def finite(column: str) -> str:
-        return f"IF(abs({column}) >= double('Infinity'), raise_error('not a finite number'), {column}) AS {column}"
-
-    checked = rows.selectExpr(*(finite(identifier(name)) if kind == "double" else identifier(name) for name, kind in rows.dtypes))
-    checked.write.mode("overwrite").json(path, ignoreNullFields=False)
+    finite = "IF(abs({0}) >= double('Infinity'), raise_error('not a finite number'), {0})".format
+    replacing(_with_doubles(rows, finite), path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export for spreadsheets: a header, ISO timestamps, 12 significant digits and empty cells for null."""
-    cells = [
-        f"{export_number(identifier(name))} AS {identifier(name)}" if kind == "double" else identifier(name)
-        for name, kind in rows.dtypes
-    ]
-    writer = rows.selectExpr(*cells).write.mode("overwrite").option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
-    writer.options(**CSV_DIALECT).csv(path)
+    writer = replacing(_with_doubles(rows, export_number), path)
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export back, with every empty cell as null. A header or a cell that does not fit the schema fails the read."""
+    """Read an export back, with every empty cell as null. A header or cell that does not fit fails the read."""
     # Left at its default of NUL, the parser's second escape character would swallow NULs in quoted cells.
     reader = spark.read.schema(schema).options(**CSV_DIALECT, charToEscapeQuoteEscaping='"')
     return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)

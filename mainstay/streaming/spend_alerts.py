@@ -13,7 +13,9 @@ def open_alerts(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/spend_alerts", schema, ["warehouse_name", "usage_date"])
 
 
-def watch_spend(spark: SparkSession, arrivals: Arrivals, output: str, limit: float = DAILY_CREDIT_LIMIT) -> StreamingQuery:
+def watch_spend(
+    spark: SparkSession, arrivals: Arrivals, output: str, limit: float = DAILY_CREDIT_LIMIT
+) -> StreamingQuery:
     """Keep one alert per warehouse and day above the limit. A refund that brings a day back under removes it.
 
     Rows come weeks late, so there is no watermark. The state is one sum per warehouse and day.

@@ -125,7 +125,8 @@ def test_only_a_sound_break_log_has_a_date_range(spark):
     reports = [report("a", "p", "2021-05-05"), report("b", "p", "2003-01-02"), report("c", "p", incident_date="?")]
     sound = csv_bytes(WATER_BREAKS, reports, WATER_BREAKS.columns[::-1])
     files = files_of(spark, {"a/water_breaks.csv": sound, "b/water_breaks.csv": sound + b"short\n"})
-    assert values(deliveries.source_manifest(files), "row_count", "event_date_min", "event_date_max", by="delivery") == [
+    manifest = deliveries.source_manifest(files)
+    assert values(manifest, "row_count", "event_date_min", "event_date_max", by="delivery") == [
         (3, datetime(2003, 1, 2), datetime(2021, 5, 5)),
         (4, None, None),
     ]

@@ -10,8 +10,8 @@ import pytest
 from mainstay.functions import cells
 from mainstay.functions.durations import add_months, days_between
 from mainstay.functions.formatting import display_number, export_number, scientific
-from mainstay.functions.probability import log_normal_tail, normal_cdf, tail_variable
 from mainstay.functions.sql import literal, total
+from mainstay.models.normal import log_normal_tail, normal_cdf
 from mainstay.operators.frames import derive, literal_table
 from tests.support import values
 
@@ -78,16 +78,15 @@ def test_durations_ignore_daylight_saving(spark):
     assert spans == [31.0]
 
 
-def test_normal_distribution_matches_the_error_function(spark):
+def test_normal_distribution_matches_the_error_function():
     points = np.linspace(-37, 37, 5_001)
     exact = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in points])
-    in_spark = evaluate(spark, normal_cdf("v", "tail"), points.tolist(), "double", tail=tail_variable("v"))
-    np.testing.assert_allclose(in_spark, exact, rtol=1e-12)
+    np.testing.assert_allclose(normal_cdf(points), exact, rtol=1e-12)
     np.testing.assert_allclose(np.exp(log_normal_tail(-points)), exact, rtol=1e-12)
 
 
-def test_far_tails_stay_finite(spark):
-    assert evaluate(spark, normal_cdf("v", "tail"), [-1e4, 1e4], "double", tail=tail_variable("v")) == [0.0, 1.0]
+def test_far_tails_stay_finite():
+    assert normal_cdf(np.array([-1e4, 1e4])).tolist() == [0.0, 1.0]
     assert log_normal_tail(np.array([100.0]))[0] == pytest.approx(-5_000 - math.log(100 * math.sqrt(2 * math.pi)))
 
 

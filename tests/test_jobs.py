@@ -17,7 +17,7 @@ from mainstay.plans.network import Network
 from mainstay.plans.outputs import Output, Results
 from mainstay.schemas import PANEL_KEY, RISK_COLUMNS, WATER_BREAKS
 from mainstay.sources.storage import checkpoint
-from mainstay.sources.tables import read_csv, table_path
+from mainstay.sources.tables import read_csv, table_path, write_csv, write_parquet
 from tests.support import assert_same_rows, data_dir, network_of, pipe, raw_table, report, roc_auc
 
 
@@ -69,6 +69,10 @@ def assert_beats_break_count(predictions, panel, score):
         assert roc_auc(split[score], split.break_next_12m) > roc_auc(split.past_break_count, split.break_next_12m)
 
 
+def assert_same_test_scores(first, second, *scores):
+    assert_same_rows(*(rows.where("split = 'test'").select(*PANEL_KEY, *scores) for rows in (first, second)))
+
+
 def test_the_dataset_is_written_twice_over_with_its_documents(spark, chain, stage):
     built = stage("dataset")
     for name in dataset.TABLES:
@@ -87,7 +91,7 @@ def test_the_survival_model_is_calibrated_useful_and_reloads_to_the_same_risks(s
     risk, rate = predictions.where("split = 'validation'").selectExpr("avg(risk_12m)", "avg(break_next_12m)").first()
     assert risk == pytest.approx(rate, rel=1e-9)
     rescored = load_model(spark, model.folder).score(panel)
-    assert_same_rows(*(rows.where("split = 'test'").select(*PANEL_KEY, *RISK_COLUMNS) for rows in (rescored, predictions)))
+    assert_same_test_scores(rescored, predictions, *RISK_COLUMNS)
     metrics = model.json("metrics")
     assert (len(metrics["quality"]), len(metrics["concordance"])) == (12, 2) and metrics["budgets"]
 
@@ -120,7 +124,7 @@ def test_the_baseline_is_useful_reloads_and_compares_with_the_survival_model(spa
     predictions = baseline.table("predictions")
     assert_beats_break_count(predictions, panel, "model_score")
     rescored = with_model_score(panel, load_features(spark, baseline.folder))
-    assert_same_rows(*(rows.where("split = 'test'").select(*PANEL_KEY, "model_score") for rows in (rescored, predictions)))
+    assert_same_test_scores(rescored, predictions, "model_score")
     assert {row["budget_pct"] for row in baseline.json("metrics")["budgets"]} == {2.5}
 
     tables = {"baseline": table_path(baseline.folder, "predictions"), "survival": chain / "model/predictions.parquet"}
@@ -156,10 +160,31 @@ def test_refusals_come_before_any_work(spark, tmp_path, capsys):
 
 
 def test_an_unfinished_folder_is_not_read(spark, tmp_path):
-    Output(spark, str(tmp_path), "first").finish()
-    Output(spark, str(tmp_path), "second")
+    Output(spark, str(tmp_path / "model"), "training").finish()
+    Output(spark, str(tmp_path / "model"), "training")
     with pytest.raises(InputError, match="not finished"):
-        Results.open(spark, str(tmp_path))
+        Results.open(spark, str(tmp_path / "model"))
+    assert run("score", **sources("sf0.001"), bundle=tmp_path / "model", output=tmp_path / "scores") == 2
+
+
+def test_nothing_but_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    Output(spark, str(tmp_path / "model"), "training")
+    for attempt in (
+        lambda: Output(spark, str(tmp_path), "dataset"),
+        lambda: Output(spark, str(tmp_path / "model"), "dataset"),
+        lambda: write_csv(spark.range(1), str(tmp_path)),
+        lambda: write_parquet(spark.range(1), str(tmp_path / "notes.txt")),
+    ):
+        with pytest.raises(InputError):
+            attempt()
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_replaced_table_keeps_no_stale_partition(spark, tmp_path, configure):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for size in (3, 1):
+        assert write_parquet(spark.range(size).selectExpr("id", "1"), str(tmp_path), ["id"]).count() == size
 
 
 def test_validation_passes_sound_sources_and_catches_each_kind_of_damage(spark, tmp_path):

@@ -18,7 +18,7 @@ from mainstay.models.contract import ModelContract, require_valid_panel, validat
 from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding
 from mainstay.models.explain import driver_rows, tree_contributions, with_drivers
 from mainstay.models.logistic import LogisticSettings, coefficient_table, fit_logistic, with_model_score
-from mainstay.models.trees import Forest, Node, with_horizon_risks, with_margin
+from mainstay.models.trees import Forest, Node, with_raw_risks
 from mainstay.operators.frames import derive, literal_table
 from mainstay.plans.network import Network
 from mainstay.queries import training
@@ -26,6 +26,7 @@ from mainstay.sources.storage import checkpoint
 from tests.support import data_dir, network_of, pipe, roc_auc, values
 
 INPUTS = ("age_years", "material", "pipe_size")
+AGE = Feature("age_years", "age_years", "number")
 SMALL_FIT = BoostingSettings(learning_rate=0.5, max_rounds=5, max_depth=2)
 
 
@@ -53,12 +54,17 @@ def rows(spark, sample):
     return checkpoint(spark.createDataFrame(pa.Table.from_pandas(sample)).coalesce(2))
 
 
+def age_stump(threshold, younger, older):
+    leaves = {"L": Node(True, leaf_value=younger), "R": Node(True, leaf_value=older)}
+    return {"": Node(False, AGE.feature_name, threshold), **leaves}
+
+
 def design_matrix(rows, features):
     return np.array(values(rows, *(feature.sql for feature in features), by="asset_id"))
 
 
 def mean_loss(rows, forest):
-    scored = with_margin(rows, forest).toPandas()
+    scored = with_raw_risks(rows, forest).toPandas()
     return survival_loss(np.log(scored.duration_days), scored.event_observed, scored.margin)[0].mean()
 
 
@@ -141,7 +147,7 @@ def test_boosting_learns_reports_true_losses_and_reloads(spark, rows, tmp_path):
 def test_the_seed_alone_decides_the_trees(rows):
     def margins(table, **changes):
         forest = fit_boosted(table, None, INPUTS, replace(SMALL_FIT, **changes)).forest
-        return values(with_margin(rows, forest), "margin", by="asset_id")
+        return values(with_raw_risks(rows, forest), "margin", by="asset_id")
 
     assert margins(rows.repartition(5, "pipe_size"), store_every=1) == margins(rows) != margins(rows, seed=1)
 
@@ -168,10 +174,11 @@ def test_contributions_are_the_shapley_values_of_the_definition(spark):
         return sum(worth(row, known, path + side) * tree[path + side].cover for side in "LR") / node.cover
 
     points = [(f"{a}{b}{c}", a, b, c, 0) for a in (1, 2, 5) for b in (4, 5) for c in (2, 3, 9)]
-    table = literal_table(spark, points, "asset_id string, a int, b int, c int, unused int")
+    undated = literal_table(spark, points, "asset_id string, a int, b int, c int, unused int")
+    table = derive(undated, as_of_date="TIMESTAMP_NTZ'2020-01-01'")
     forest = Forest(features, [{"": Node(True, leaf_value=8.0, cover=20)}, tree])
     found = {row[:2]: row.contribution for row in tree_contributions(table, forest).collect()}
-    for row in with_margin(table, forest).collect():
+    for row in with_raw_risks(table, forest).collect():
         for name in "abc":
             befores = (order[: order.index(name)] for order in permutations("abc"))
             shapley = np.mean([worth(row, {*before, name}) - worth(row, before) for before in befores])
@@ -192,8 +199,9 @@ def test_drivers_without_any_effect_fall_back_to_input_order(spark):
 
 
 def test_risks_use_calendar_days_and_never_fall_with_the_horizon(spark):
-    margins = [(datetime(2024, 1, 1), math.log(366)), (datetime(2025, 1, 1), 30.0)]
-    raw = with_horizon_risks(literal_table(spark, margins, "as_of_date timestamp_ntz, margin double"))
+    dates = [(datetime(2024, 1, 1), 0.0), (datetime(2025, 1, 1), 2.0)]
+    forest = Forest([AGE], [age_stump(1.0, math.log(366), 30.0)])
+    raw = with_raw_risks(literal_table(spark, dates, "as_of_date timestamp_ntz, age_years double"), forest)
     even, remote = with_calibrated_risks(raw, {12: Calibrator(1.0, 1.0), 24: Calibrator(1.0, -5.0)}).collect()
     assert even.raw_risk_12m == pytest.approx(0.5, abs=1e-13)
     assert even.risk_24m == even.risk_12m == pytest.approx(1 / (1 + math.exp(-1)))
@@ -205,9 +213,11 @@ def test_risks_use_calendar_days_and_never_fall_with_the_horizon(spark):
 @pytest.fixture
 def raw_risks(rows):
     """Risks from a model that is far too gloomy and far too sure of itself."""
-    dated = derive(rows, as_of_date="TIMESTAMP_NTZ'2020-01-01'", margin="9 - age_years / 6")
+    steps = [age_stump(float(age), 0.0, -1.0) for age in range(6, 60, 6)]
+    forest = Forest([AGE], [{"": Node(True, leaf_value=9.0)}, *steps])
     next_break = "IF(event_observed, as_of_date + make_dt_interval(int(duration_days)), NULL)"
-    return with_horizon_risks(derive(dated, next_break_date=next_break))
+    dated = derive(rows, as_of_date="TIMESTAMP_NTZ'2020-01-01'")
+    return with_raw_risks(derive(dated, next_break_date=next_break), forest)
 
 
 def test_calibrators_minimise_their_objective_from_a_poor_start(raw_risks, sample):

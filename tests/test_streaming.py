@@ -125,7 +125,8 @@ def test_a_repeated_id_takes_a_break_back_but_a_repeated_file_does_not(spark, in
 
 
 def test_a_stopped_or_repeated_refresh_ends_in_the_full_panel(spark, tmp_path, stop_once):
-    on_time, late = [report("a", "p", "2024-03-01"), report("b", "r")], [report("a", "q"), report("c", "q", "2025-05-01")]
+    on_time = [report("a", "p", "2024-03-01"), report("b", "r")]
+    late = [report("a", "q"), report("c", "q", "2025-05-01")]
     network = network_of(spark, map(pipe, "pqr"), on_time + late)
     late_events = network.raw_events.where("source_object_id > 2")
     store = PanelStore(network.assets, str(tmp_path))
