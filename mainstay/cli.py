@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.models.boosting import BoostingSettings
@@ -26,10 +27,12 @@ from mainstay.plans.network import Network
 from mainstay.plans.outputs import Results
 from mainstay.plans.repair_run import run_repair_priorities
 from mainstay.plans.scoring import publish_priorities
+from mainstay.queries.catalog import all_queries
 from mainstay.schemas import WATER_BREAKS, WATER_MAINS
 from mainstay.session import build_session
 from mainstay.sources.deliveries import read_drop_folder
 from mainstay.sources.raw import read_source
+from mainstay.sources.tables import write_csv, write_parquet
 from mainstay.streaming.breaks import watch_histories
 from mainstay.streaming.files import Arrivals
 from mainstay.streaming.spend_alerts import watch_spend
@@ -293,6 +296,36 @@ def _watch_breaks(spark: SparkSession, args: Args) -> None:
     watch_histories(register, _arrivals(args), args.output, args.scoring_date).awaitTermination()
 
 
+@_command(
+    "query",
+    {
+        "name": {"help": "the query; all are listed if left out"},
+        "data": {"default": ".", "help": "folder of the input tables"},
+        "output": {"help": "where to write the result, as CSV if this ends in .csv; it is shown if left out"},
+    },
+)
+def _query(spark: SparkSession, args: Args) -> None:
+    """Run one of the ready-made queries."""
+    known = all_queries()
+    if args.name is None:
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in sorted(known.items())))
+    elif args.name not in known:
+        raise InputError(f"there is no query named {args.name}")
+    elif args.output is None:
+        _show(known[args.name](spark, args.data))
+    else:
+        write = write_csv if args.output.endswith(".csv") else write_parquet
+        write(known[args.name](spark, args.data), args.output)
+
+
+@_command("export-csv", {"table": _required("a Parquet table that a job wrote")}, OUTPUT)
+def _export_csv(spark: SparkSession, args: Args) -> None:
+    """Export a table for spreadsheet users. Lists become JSON text."""
+    table = spark.read.parquet(args.table)
+    lists = {name: F.to_json(name) for name, kind in table.dtypes if kind.startswith("array")}
+    write_csv(table.withColumns(lists), args.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("mainstay", description="Break-risk analytics for water mains.")
     commands = parser.add_subparsers(required=True, metavar="command")

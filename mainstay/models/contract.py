@@ -2,12 +2,14 @@
 
 from dataclasses import asdict, dataclass, field, fields
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from mainstay.errors import ContractError
-from mainstay.operators.frames import aggregate, collect_bounded, derive, fill_groups, literal_table
+from mainstay.functions.sql import array, literal
+from mainstay.operators.frames import aggregate, collect_bounded, literal_table
 from mainstay.operators.panel import SURVIVAL_COLUMNS
 from mainstay.schemas import CATEGORICAL_INPUTS, MODEL_INPUTS, PANEL_KEY, SPLITS, TARGET
 from mainstay.timeline import Timeline
@@ -59,50 +61,78 @@ class ModelContract:
             raise ContractError(f"inputs that are not numeric: {wrong}")
 
 
-def validate_panel(panel: DataFrame, contract: ModelContract) -> DataFrame:
-    """One verdict per split on its years, keys and labels. Wrong columns and unknown splits are refused."""
-    contract.require_columns(panel)
-    spark, target = panel.sparkSession, contract.target
+class SplitVerdict(NamedTuple):
+    split: str
+    row_count: int
+    positive_count: int
+    observed_years: str
+    bad_keys: int
+    bad_labels: int
+    years_match: bool
+    both_classes: bool
+    passed: bool
+
+
+_VERDICT_SCHEMA = (
+    "split string, row_count bigint, positive_count bigint, observed_years string, bad_keys bigint, "
+    "bad_labels bigint, years_match boolean, both_classes boolean, passed boolean"
+)
+
+
+def _yearly_counts(panel: DataFrame, contract: ModelContract) -> list[dict]:
+    """Per year and known split, its rows, labels and rows with a bad key. One shuffle by key finds them all."""
+    counted = {"rows": "true", "positives": f"{contract.target} = 1", "negatives": f"{contract.target} = 0"}
     keys = aggregate(
         panel,
-        [*contract.identifiers, "split"],
-        n="count(*)",
-        positives=f"count_if({target} = 1)",
-        negatives=f"count_if({target} = 0)",
+        contract.identifiers,
+        copies="count(*)",
+        **{
+            f"{split}_{name}": f"count_if(split = {literal(split)} AND {test})"
+            for split in SPLITS
+            for name, test in counted.items()
+        },
     )
-    null_key = " OR ".join(f"{name} IS NULL" for name in contract.identifiers)
-    judged = derive(keys, bad=f"{null_key} OR sum(n) OVER (PARTITION BY {', '.join(contract.identifiers)}) > 1")
-    counted = aggregate(
-        judged,
-        ["split"],
-        row_count="sum(n)",
-        positive_count="sum(positives)",
-        observed_years="array_join(sort_array(collect_set(year(as_of_date))), ',')",
-        bad_keys="sum(IF(bad, n, 0))",
-        bad_labels="sum(n - positives - negatives)",
+    bad_key = " OR ".join(["copies > 1", *(f"{name} IS NULL" for name in contract.identifiers)])
+    per_split = array(
+        f"named_struct('split', {literal(split)}, 'bad_keys', sum(IF({bad_key}, {split}_rows, 0)), "
+        + ", ".join(f"{literal(name)}, sum({split}_{name})" for name in counted)
+        + ")"
+        for split in SPLITS
     )
-    splits = collect_bounded(counted, "the list of splits")
-    if unknown := [entry["split"] for entry in splits if entry["split"] not in SPLITS]:
-        raise ContractError(f"unknown splits: {unknown}")
-
-    years = [(split, ",".join(map(str, sorted(contract.split_years[split])))) for split in SPLITS]
-    report = fill_groups(
-        literal_table(spark, years, "split string, _years string"),
-        literal_table(spark, (entry.values() for entry in splits), counted.schema),
-        ["row_count", "positive_count", "bad_keys", "bad_labels"],
-    )
-    checked = derive(
-        report,
-        observed_years="coalesce(observed_years, '')",
-        years_match="observed_years <=> _years",
-        both_classes="positive_count > 0 AND positive_count + bad_labels < row_count",
+    years = collect_bounded(aggregate(keys, ["year(as_of_date) AS year"], n="sum(copies)", splits=per_split), "years")
+    counts = [{"year": year["year"], **split} for year in years for split in year["splits"] if split["rows"]]
+    if strays := sum(year["n"] for year in years) - sum(entry["rows"] for entry in counts):
+        raise ContractError(f"{strays} rows are in unknown splits")
+    return counts
+
+
+def _verdict(split: str, counts: list[dict], contract: ModelContract) -> SplitVerdict:
+    own = [entry for entry in counts if entry["split"] == split]
+    rows, positives, negatives, bad_keys = (
+        sum(entry[name] for entry in own) for name in ("rows", "positives", "negatives", "bad_keys")
     )
-    return derive(checked, passed="years_match AND both_classes AND bad_keys + bad_labels = 0").drop("_years")
+    years = sorted(entry["year"] for entry in own if entry["year"] is not None)
+    years_match, both_classes = set(years) == set(contract.split_years[split]), positives > 0 and negatives > 0
+    bad_labels = rows - positives - negatives
+    passed = years_match and both_classes and bad_keys == bad_labels == 0
+    observed = ",".join(map(str, years))
+    return SplitVerdict(split, rows, positives, observed, bad_keys, bad_labels, years_match, both_classes, passed)
+
+
+def _verdicts(panel: DataFrame, contract: ModelContract) -> list[SplitVerdict]:
+    contract.require_columns(panel)
+    counts = _yearly_counts(panel, contract)
+    return [_verdict(split, counts, contract) for split in SPLITS]
+
+
+def validate_panel(panel: DataFrame, contract: ModelContract) -> DataFrame:
+    """One verdict per split on its years, keys and labels. Wrong columns and unknown splits are refused."""
+    return literal_table(panel.sparkSession, _verdicts(panel, contract), _VERDICT_SCHEMA)
 
 
 def require_valid_panel(panel: DataFrame, contract: ModelContract) -> dict[str, int]:
     """Stop unless every split passes; return the number of rows in each."""
-    verdicts = collect_bounded(validate_panel(panel, contract), "the split report")
-    if failed := [verdict for verdict in verdicts if not verdict["passed"]]:
+    verdicts = _verdicts(panel, contract)
+    if failed := [verdict for verdict in verdicts if not verdict.passed]:
         raise ContractError(f"the panel breaks the model contract: {failed}")
-    return {verdict["split"]: verdict["row_count"] for verdict in verdicts}
+    return {verdict.split: verdict.row_count for verdict in verdicts}

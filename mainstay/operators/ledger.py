@@ -11,6 +11,7 @@ from mainstay.operators.frames import aggregate, derive, literal_table
 from mainstay.operators.ordering import with_rank
 from mainstay.operators.standardize import SENTINELS, parsed_cell
 from mainstay.schemas import RAW_PREFIX, WATER_BREAKS, WATER_MAINS, Source
+from mainstay.sources.storage import checkpoint
 
 _NULLED = "The value is null; the raw cell is kept"
 _NOT_MODELLED = "The record is kept but left out of the models"
@@ -115,7 +116,7 @@ def _described(issues: DataFrame) -> DataFrame:
 def issue_ledger(issues: DataFrame) -> DataFrame:
     """Number the issues without gaps, the register's first, and say what each one means."""
     order = [F.col("table_name") != WATER_MAINS.name, "source_object_id", "issue_code", "field"]
-    return _described(with_rank(issues, order)).selectExpr(
+    return _described(with_rank(checkpoint(issues), order)).selectExpr(
         "'DQ' || IF(rank < 1000000, lpad(string(rank), 6, '0'), string(rank)) AS issue_id",
         "table_name",
         "source_object_id",

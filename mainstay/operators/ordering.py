@@ -4,6 +4,7 @@ A window partitioned by year, or by nothing, sends a whole cohort to a single ta
 range-partitioned into slices on the full sort key instead, so that large groups and heavy ties are
 cut evenly. Each slice works alone and adds the totals of the slices before it. Range bounds come from
 a sample, so the slices are checkpointed: every later stage and every retry sees the same ones.
+Sampling reads the input a second time, so checkpoint an input that is costly to compute.
 """
 
 from collections.abc import Sequence

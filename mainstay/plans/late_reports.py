@@ -8,7 +8,7 @@ from mainstay.operators.panel import feature_panel
 from mainstay.plans.break_log import among, open_break_log, take_in
 from mainstay.schemas import PANEL_COLUMNS, PANEL_KEY, TABLE_SCHEMAS, TARGET
 from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import checkpoint
+from mainstay.sources.storage import checkpoint, pin_settings
 from mainstay.timeline import Timeline
 
 RESTATED_COLUMNS = ("past_break_count", "breaks_last_3y", "years_since_last_break", TARGET)
@@ -23,6 +23,7 @@ class PanelStore:
 
     def __init__(self, assets: DataFrame, folder: str, timeline: Timeline = Timeline()):
         spark = assets.sparkSession
+        pin_settings(spark, folder, timeline.to_json())
         self.assets, self.timeline = checkpoint(assets), timeline
         self.log = open_break_log(spark, folder)
         self.panel = KeyedTable(spark, f"{folder}/feature_panel", TABLE_SCHEMAS["feature_panel"], PANEL_KEY)

@@ -111,3 +111,12 @@ def read_json(spark: SparkSession, path: str) -> dict:
         raise InputError(f"{path} is not valid JSON: {error}") from error
     finally:
         stream.close()
+
+
+def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record the settings of a table that is kept up step by step, and refuse to continue it under others."""
+    path = f"{folder}/settings.json"
+    if not exists(spark, path):
+        write_json(spark, path, settings)
+    elif (pinned := read_json(spark, path)) != settings:
+        raise InputError(f"{folder} was started with {pinned}; use a new folder for {settings}")

@@ -18,7 +18,7 @@ from mainstay.operators.standardize import parse_cells
 from mainstay.plans.break_log import among, open_break_log, take_in
 from mainstay.schemas import WATER_BREAKS, WATER_MAINS
 from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import checkpoint
+from mainstay.sources.storage import checkpoint, pin_settings
 from mainstay.streaming.files import Arrivals
 
 HISTORY_SCHEMA = (
@@ -66,7 +66,7 @@ def _summarize(records: DataFrame, scoring_date: datetime) -> DataFrame:
 
 def _changed_histories(log: KeyedTable, histories: KeyedTable, batch: int, scoring_date: datetime) -> DataFrame:
     """New breaks are added to the stored totals. Only a pipe that lost a break is counted afresh."""
-    changes = log.changes(since=batch)
+    changes = log.changes(since=histories.next_version())
     gained = _summarize(changes.where("reliable_event"), scoring_date)
     stored = histories.read(before=batch, only=among(gained.select("asset_id"), "asset_id", row_id="asset_id"))
     totals = {name: f"{_EXTREMES.get(name, 'sum')}({name})" for name in histories.columns if name != "asset_id"}
@@ -81,6 +81,7 @@ def _changed_histories(log: KeyedTable, histories: KeyedTable, batch: int, scori
 def watch_histories(raw_assets: DataFrame, arrivals: Arrivals, output: str, scoring_date: datetime) -> StreamingQuery:
     """Keep the break log as `watch_breaks` does, and with it one row per pipe that has a reliable break."""
     spark, assets = raw_assets.sparkSession, _register(raw_assets)
+    pin_settings(spark, output, {"scoring_date": scoring_date.isoformat()})
     log, histories = open_break_log(spark, output), open_histories(spark, output)
 
     def apply_batch(reports: DataFrame, batch: int) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mainstay.operators.usage import CREDITS, DAILY_CREDIT_LIMIT, daily_spend
 from mainstay.sources.keyed_table import KeyedTable
+from mainstay.sources.storage import pin_settings
 from mainstay.streaming.files import Arrivals
 
 
@@ -20,6 +21,7 @@ def watch_spend(
 
     Rows come weeks late, so there is no watermark. The state is one sum per warehouse and day.
     """
+    pin_settings(spark, output, {"limit": limit})
     alerts = open_alerts(spark, output)
 
     def apply_batch(days: DataFrame, batch: int) -> None:

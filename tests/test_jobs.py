@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from mainstay.cli import main
@@ -225,3 +226,38 @@ def test_the_layer_commands_run_in_order_and_signal_failed_tests(spark, tmp_path
     assert run("test-layers", **sources("sf0.001"), **layers) == 1
     assert run("publish-usage-views", logs=data_dir("sf0.001"), **layers) == 0
     assert spark.table("commands_curated.rule_score_evaluation").count() == 11
+
+
+def test_queries_and_exports_run_from_the_command_line(spark, chain, tmp_path, capsys):
+    assert run("query") == 0 and "quota_status: When" in capsys.readouterr().out
+    assert run("query", name="no_such_query") == 2
+    assert run("query", name="annual_summary", data=data_dir("sf0.001"), output=tmp_path / "years.csv") == 0
+    assert spark.read.csv(str(tmp_path / "years.csv"), header=True).count() == 11
+    assert run("export-csv", table=chain / "priorities/priorities.parquet", output=tmp_path / "list") == 0
+    assert "driver_1_feature" in spark.read.csv(str(tmp_path / "list"), header=True).columns
+
+
+def test_the_incremental_commands_keep_to_their_first_settings(spark, tmp_path):
+    tables, metering = sources("sf0.001"), table_path(data_dir("sf0.001"), "warehouse_metering")
+    commands = {
+        "watch-spend": ({"input": metering}, {"limit": 6}),
+        "watch-breaks": ({"mains": tables["mains"], "input": tables["breaks"]}, {"scoring_date": "2025-01-01"}),
+        "refresh-panel": (tables, {"cutoff": "2025-01-01"}),
+    }
+    for name, (options, other_settings) in commands.items():
+        assert run(name, **options, output=tmp_path / name) == 0
+        assert run(name, **options, **other_settings, output=tmp_path / name) == 2
+
+
+def test_a_dataset_is_built_from_a_loaded_delivery(spark, tmp_path):
+    delivery = tmp_path / "drop" / "district"
+    delivery.mkdir(parents=True)
+    for path in sources("sf0.001").values():
+        pd.read_parquet(path).to_csv(delivery / Path(path).with_suffix(".csv").name, index=False)
+    assert run("load-raw", input=tmp_path / "drop", output=tmp_path / "raw") == 0
+    loaded = {"mains": f"raw:{tmp_path}/raw", "breaks": delivery / "water_breaks.csv"}
+    assert run("audit", **loaded, output=tmp_path / "audit") == 0
+    assert run("build-dataset", **loaded, output=tmp_path / "dataset") == 0
+    built = Results.open(spark, str(tmp_path / "dataset"))
+    assert_same_rows(built.table("feature_panel"), Network.open(spark, data_dir("sf0.001")).panel)
+    assert built.table("pipes").first().source_file == "district/water_mains.csv"

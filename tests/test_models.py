@@ -12,7 +12,7 @@ import pytest
 
 from mainstay.errors import ContractError, InputError
 from mainstay.models import bundle
-from mainstay.models.boosting import BoostingSettings, fit_boosted, survival_loss
+from mainstay.models.boosting import BoostingSettings, fit_and_refit, fit_boosted, survival_loss
 from mainstay.models.calibration import Calibrator, fit_calibrators, with_calibrated_risks
 from mainstay.models.contract import ModelContract, require_valid_panel, validate_panel
 from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding
@@ -152,10 +152,12 @@ def test_the_seed_alone_decides_the_trees(rows):
     assert margins(rows.repartition(5, "pipe_size"), store_every=1) == margins(rows) != margins(rows, seed=1)
 
 
-def test_boosting_stops_early_when_validation_disagrees(rows):
+def test_boosting_stops_early_when_validation_disagrees_and_so_does_the_refit(rows):
     contrary = derive(rows, age_years="60 - age_years", material="IF(material = 'CI', 'PVC', 'CI')")
-    fit = fit_boosted(rows, contrary, INPUTS, replace(SMALL_FIT, max_rounds=50, patience=2))
+    fit, refit = fit_and_refit(rows, contrary, contrary, INPUTS, replace(SMALL_FIT, max_rounds=50, patience=2))
     assert (fit.best_round, len(fit.validation_losses)) == (1, 3)
+    alone = fit_boosted(contrary, None, INPUTS, replace(SMALL_FIT, max_rounds=1))
+    assert mean_loss(contrary, refit.forest) == pytest.approx(alone.train_losses[0], rel=1e-12)
 
 
 def test_contributions_are_the_shapley_values_of_the_definition(spark):
