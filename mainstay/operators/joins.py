@@ -45,18 +45,20 @@ def spread(rows: DataFrame, *row_id: str) -> DataFrame:
     return rows.repartition(tasks, *row_id)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of scalar columns against the broadcast limit."""
     text = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *text])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _limit(table, "broadcastBytes")
 
 
-def _salts_per_key(rows: DataFrame, key_hash: str) -> str:
+def _salts_per_key(rows: DataFrame, key_hash: str, row_id: str) -> str:
     """How many tasks to spread each key over, as SQL. A sample finds the hot keys; a miss only costs time."""
     rows_per_key = _limit(rows, "rowsPerKey")
     share = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_key)
-    sample = rows.selectExpr(f"{key_hash} AS hash").sample(share, seed=0)
+    # Unlike DataFrame.sample, a draw by hash is pushed down to the scan, ahead of parsing and earlier joins.
+    drawn = f"xxhash64('draw', {row_id}) <= {int(share * 2**64) - 2**63 - 1}L"
+    sample = rows.where(drawn).selectExpr(f"{key_hash} AS hash")
     loads = aggregate(sample, ["hash"], tasks=f"count(*) / {share * rows_per_key}D").where("tasks > 1")
     hot = loads.orderBy(F.desc("tasks")).limit(MAX_SALTED_KEYS).collect()
     if not hot:
@@ -66,7 +68,7 @@ def _salts_per_key(rows: DataFrame, key_hash: str) -> str:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
-    salts = _salts_per_key(rows, f"xxhash64({', '.join(keys)})")
+    salts = _salts_per_key(rows, f"xxhash64({', '.join(keys)})", row_id)
     scattered = derive(rows, _salt=f"CAST(pmod(xxhash64({row_id}), {salts}) AS INT)")
     copies = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
     return scattered.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -84,7 +86,7 @@ def lookup(
     if _input_bytes(rows) <= _limit(rows, "smallInputBytes"):
         return rows.join(table, keys, how)
     table = checkpoint(table)
-    if fits_broadcast(table):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how, row_id)
 

@@ -14,6 +14,7 @@ from mainstay.operators.frames import aggregate, concurrently, derive, union_all
 from mainstay.operators.joins import lookup
 from mainstay.schemas import SOURCES
 from mainstay.sources import deliveries
+from mainstay.sources.csv_records import record_blocks
 from mainstay.sources.raw import RawLayer, as_columns
 from mainstay.sources.storage import checkpoint
 from mainstay.sources.tables import write_json_lines, write_parquet
@@ -60,7 +61,7 @@ def load_raw_layer(files: DataFrame, output: str) -> DataFrame:
     """
     layer, named = RawLayer(files.sparkSession, output), deliveries.name_files(files)
     fresh = _unloaded(named, layer)
-    records = deliveries.split_records(fresh)
+    records = deliveries.split_records(checkpoint(record_blocks(fresh)))
     violations = checkpoint(deliveries.structure_violations(records))
     judged = deliveries.load_statuses(named, violations).join(layer.loaded_files(), "file_path", "left")
     statuses = checkpoint(derive(judged, load_status="IF(sha256 IS NULL, load_status, 'loaded')").drop("sha256"))

@@ -15,5 +15,5 @@ QUICK_BOOSTING = BoostingSettings(learning_rate=0.5, max_rounds=12)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """Layers whose folders and database names no other run shares."""
+    """Layers that no other run shares. In a lasting metastore, their `scratch_*` databases can be dropped."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")

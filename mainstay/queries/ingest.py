@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mainstay.operators.standardize import standardize_events
 from mainstay.plans import raw_layer
 from mainstay.sources import deliveries
-from mainstay.sources.storage import scratch_folder
+from mainstay.sources.csv_records import record_blocks
+from mainstay.sources.storage import checkpoint, scratch_folder
 from mainstay.sources.tables import read_csv, read_table, write_csv
 
 
@@ -17,13 +18,13 @@ def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that makes a delivered file unsafe to load."""
     named = deliveries.name_files(read_table(spark, data_dir, "export_files"))
-    return deliveries.structure_violations(deliveries.split_records(named))
+    return deliveries.structure_violations(deliveries.split_records(record_blocks(named)))
 
 
 def csv_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every loadable file as untouched text, with their file and record number."""
     named = deliveries.name_files(read_table(spark, data_dir, "export_files"))
-    records = deliveries.split_records(named)
+    records = deliveries.split_records(checkpoint(record_blocks(named)))
     statuses = deliveries.load_statuses(named, deliveries.structure_violations(records))
     return deliveries.loadable_records(records, statuses)
 

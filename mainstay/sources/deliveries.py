@@ -1,11 +1,4 @@
-"""Delivered CSV files, read losslessly and checked for structure.
-
-The dialect is comma-separated UTF-8 with an optional BOM and LF or CRLF line ends. A cell that starts with
-a double quote may hold commas, line breaks and doubled quotes; any other quote is an ordinary character.
-Spark's CSV reader repairs what must be reported here (repeated headers, empty lines, unclosed quotes,
-invalid bytes), so records are matched by pattern instead. The task that reads a file only cuts it into
-blocks of whole records. The blocks are then spread over the cluster, so a large file does not hold up the rest.
-"""
+"""Delivered CSV files: which table each is for, whether it is safe to load, and what it holds."""
 
 from collections.abc import Mapping
 from urllib.parse import unquote
@@ -13,21 +6,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.functions import cells
-from mainstay.functions.sql import first_match, literal, literals
+from mainstay.functions.sql import array, first_match, literal, literals
 from mainstay.operators.frames import aggregate, derive, literal_table
-from mainstay.operators.joins import lookup, spread
+from mainstay.operators.joins import lookup
 from mainstay.schemas import SOURCES, WATER_BREAKS
+from mainstay.sources.csv_records import record_blocks, split_cells
 from mainstay.sources.storage import qualified
 
-RECORDS_PER_BLOCK = 500
-
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-# A quote opens a quoted stretch only at the start of a cell: after a comma, a line end or nothing.
-_RECORD = rf'(?!\z)((?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])"|\r(?!\n))*+)(?:\r?\n|\z)'
-_NEXT_CELL = literal(rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),')
-_NEXT_RECORD = literal(rf"\G{_RECORD}")
-_NEXT_BLOCK = literal(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+")
-_QUOTED_CELL = literal(rf'(?s)\A"({_QUOTED_TEXT})"(.*)')
 _FILE_NAME = literal(rf"(?i)(?:\A|/)(?:[0-9]+-)?({'|'.join(source.name for source in SOURCES)})\.csv\z")
 
 
@@ -69,43 +54,24 @@ def with_candidates(named: DataFrame) -> DataFrame:
     return counted.selectExpr(*names.columns, "coalesce(candidates, 1) AS candidates")
 
 
-def _split_cells(record: str) -> str:
-    inside, after = (f"regexp_extract(cell, {_QUOTED_CELL}, {group})" for group in (1, 2))
-    unquoted = f"""cell -> IF(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
-    quoted_split = f"transform(regexp_extract_all({record} || ',', {_NEXT_CELL}, 1), {unquoted})"
-    return f"""IF(contains({record}, '"'), {quoted_split}, split({record}, ','))"""
-
-
-def split_records(named: DataFrame, portal_headers: bool = False) -> DataFrame:
-    """Every record of every file that has a source table, numbered from 1 for the header.
+def split_records(blocks: DataFrame, portal_headers: bool = False) -> DataFrame:
+    """Every record of some `record_blocks`, numbered from 1 for the header.
 
     `cells` are in the file's own order, `width` is the header's, and `positions` tells where the header
     has each of the `expected` names. An unreadable file gives one row with null cells. With
     `portal_headers`, a file may name its columns as the GIS portal does.
     """
-    body = "IF(substring(file_bytes, 1, 3) = X'EFBBBF', substring(file_bytes, 4), file_bytes)"
-    texts = spread(named.where("source_table IS NOT NULL"), "file_path").selectExpr(
-        "file_path", "source_table", f"try_validate_utf8(CAST({body} AS STRING)) AS text"
-    )
-    cut = derive(texts, blocks=f"regexp_extract_all(text, {_NEXT_BLOCK}, 0)")
-    # Matching stops at an unclosed quote, and then the blocks do not add up to the text.
-    complete = "aggregate(blocks, 0, (size, block) -> size + octet_length(block)) = octet_length(text)"
-    blocks = derive(cut, header=_split_cells(f"regexp_extract(get(blocks, 0), {_NEXT_RECORD}, 1)")).selectExpr(
-        "file_path", "source_table", "header", f"posexplode_outer(IF({complete}, blocks, NULL)) AS (block_index, block)"
-    )
-    expected = f"IF(array_contains(header, 'OBJECTID'), {_PORTAL_HEADERS}, {_COLUMNS})" if portal_headers else _COLUMNS
+    expected = f"IF(array_contains(names, 'OBJECTID'), {_PORTAL_HEADERS}, {_COLUMNS})" if portal_headers else _COLUMNS
     placed = derive(
-        derive(blocks.repartition("file_path", "block_index"), expected=expected),
-        width="array_size(header)",
-        positions="transform(expected, name -> int(array_position(header, name)) - 1)",
+        derive(derive(blocks, names=split_cells("header")), expected=expected),
+        width="array_size(names)",
+        positions="transform(expected, name -> int(array_position(names, name)) - 1)",
     )
-    in_block = f"regexp_extract_all(block, {_NEXT_RECORD}, 1)"
-    records = placed.selectExpr("*", f"posexplode_outer({in_block}) AS (index, record)")
-    return records.selectExpr(
+    return placed.selectExpr("*", "posexplode_outer(records) AS (index, record)").selectExpr(
         "file_path",
         "source_table",
-        f"coalesce(block_index * {RECORDS_PER_BLOCK}L + index, 0) + 1 AS record_number",
-        f"{_split_cells('record')} AS cells",
+        "first_number + index AS record_number",
+        f"{split_cells('record')} AS cells",
         "width",
         "expected",
         "positions",
@@ -148,11 +114,14 @@ def load_statuses(named: DataFrame, violations: DataFrame) -> DataFrame:
 
 def data_records(records: DataFrame) -> DataFrame:
     """The records after the header with their cells in the table's column order. Only for sound files."""
+    # Were this a lambda over the positions, Spark would move the splitting into it and repeat it for each.
+    widest = max(len(source.columns) for source in SOURCES)
+    reordered = array(f"get(cells, get(positions, {column}))" for column in range(widest))
     return records.where("record_number > 1").selectExpr(
         "file_path AS source_file",
         "record_number AS source_row_number",
         "source_table",
-        "transform(positions, position -> get(cells, position)) AS cells",
+        f"slice({reordered}, 1, size(positions)) AS cells",
     )
 
 
@@ -167,7 +136,7 @@ def source_manifest(files: DataFrame) -> DataFrame:
     named = name_files(files).where("source_table IS NOT NULL")
     incident = f"get(cells, get(positions, {WATER_BREAKS.columns.index('incident_date')}))"
     records = derive(
-        split_records(named),
+        split_records(record_blocks(named)),
         faulty=f"array_size({_violations_sql()}) > 0",
         incident_date=cells.timestamp(f"IF(source_table = {literal(WATER_BREAKS.name)}, {incident}, NULL)"),
     )

@@ -9,6 +9,7 @@ from mainstay.functions.sql import literal
 from mainstay.operators.frames import derive
 from mainstay.operators.ordering import with_rank
 from mainstay.schemas import RAW_PREFIX, RECORD_NUMBER, Source
+from mainstay.sources.csv_records import record_blocks
 from mainstay.sources.deliveries import data_records, split_records, structure_violations
 from mainstay.sources.storage import checkpoint, committed_numbers
 from mainstay.sources.tables import read_folders
@@ -73,12 +74,12 @@ def with_record_numbers(text: DataFrame) -> DataFrame:
 def _read_csv(spark: SparkSession, location: str, source: Source) -> DataFrame:
     files = spark.read.format("binaryFile").load(location)
     named = files.selectExpr("path AS file_path", f"{literal(source.name)} AS source_table", "content AS file_bytes")
-    records = checkpoint(split_records(named, portal_headers=True))
+    records = split_records(checkpoint(record_blocks(named)), portal_headers=True)
     if faults := structure_violations(records).take(_REPORTED_VIOLATIONS):
         raise InputError(f"{location} is malformed, for instance: {[tuple(fault) for fault in faults]}")
     if records.isEmpty():
         raise InputError(f"{location} is empty")
-    return as_columns(data_records(records), source)
+    return checkpoint(as_columns(data_records(records), source))
 
 
 def read_source(spark: SparkSession, location: str, source: Source) -> DataFrame:

@@ -14,6 +14,7 @@ from mainstay.plans import raw_layer
 from mainstay.queries import ingest
 from mainstay.schemas import SOURCES, WATER_BREAKS, WATER_MAINS
 from mainstay.sources import deliveries
+from mainstay.sources.csv_records import RECORDS_PER_BLOCK, record_blocks
 from mainstay.sources.raw import RawLayer, read_source
 from mainstay.sources.storage import read_json, write_json
 from mainstay.sources.tables import read_csv, read_table, write_csv, write_json_lines
@@ -59,7 +60,8 @@ def files_of(spark, contents):
 def split(spark, contents):
     files = files_of(spark, {f"{index}/water_mains.csv": content for index, content in enumerate(contents)})
     found = [[] for _ in contents]
-    for row in deliveries.split_records(deliveries.name_files(files)).orderBy("record_number").collect():
+    blocks = record_blocks(deliveries.name_files(files))
+    for row in deliveries.split_records(blocks).orderBy("record_number").collect():
         records = found[int(row.file_path.split("/")[0])]
         records.append(row.cells)
         assert row.record_number == len(records)
@@ -79,7 +81,7 @@ def test_random_files_split_as_the_standard_library_splits_them(spark):
 
 
 def test_long_files_long_cells_and_lone_carriage_returns(spark):
-    many = b"".join(b'%d,"two\nlines"\r\n' % number for number in range(3 * deliveries.RECORDS_PER_BLOCK + 1))
+    many = b"".join(b'%d,"two\nlines"\r\n' % number for number in range(3 * RECORDS_PER_BLOCK + 1))
     long_cell = b'"' + b'say ""hi"",\n' * 9_000 + b'"'
     assert split(spark, [many, long_cell, b"a\rb,c\r"]) == [parse(many), parse(long_cell), [["a\rb", "c\r"]]]
 

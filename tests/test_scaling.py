@@ -35,8 +35,9 @@ def test_salted_lookup_equals_a_plain_join(skewed, as_if_huge, how):
     assert_same_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_salting_spreads_hot_and_null_keys(skewed, as_if_huge, configure):
-    configure({"spark.mainstay.rowsPerKey": "100"})
+@pytest.mark.parametrize("rows_per_key", ["100", "120"])
+def test_salting_spreads_hot_and_null_keys(skewed, as_if_huge, configure, rows_per_key):
+    configure({"spark.mainstay.rowsPerKey": rows_per_key})
     joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
     loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()]
     assert max(loads) < sum(loads) / 5
