@@ -20,7 +20,9 @@ MIN_TASK_BYTES = 128 << 10
 SPLIT_BYTES = 32 << 20
 MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 10_000
-SAMPLED_ROWS_PER_SALT = 100
+SAMPLED_ROWS_PER_TASK = 100
+# Salts reach partitions by hash. With several for each task's worth of rows, their collisions even out.
+SALTS_PER_TASK = 8
 
 
 def _limit(rows: DataFrame, name: str) -> int:
@@ -53,9 +55,9 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salts_per_key(rows: DataFrame, key_hash: str, row_id: str) -> str:
-    """How many tasks to spread each key over, as SQL. A sample finds the hot keys; a miss only costs time."""
+    """How many salts to spread each key over, as SQL. A sample finds the hot keys; a miss only costs time."""
     rows_per_key = _limit(rows, "rowsPerKey")
-    share = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_key)
+    share = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_key)
     # Unlike DataFrame.sample, a draw by hash is pushed down to the scan, ahead of parsing and earlier joins.
     drawn = f"xxhash64('draw', {row_id}) <= {int(share * 2**64) - 2**63 - 1}L"
     sample = rows.where(drawn).selectExpr(f"{key_hash} AS hash")
@@ -63,7 +65,7 @@ def _salts_per_key(rows: DataFrame, key_hash: str, row_id: str) -> str:
     hot = loads.orderBy(F.desc("tasks")).limit(MAX_SALTED_KEYS).collect()
     if not hot:
         return "1"
-    entries = ", ".join(f"{key.hash}L, {min(math.ceil(key.tasks), MAX_SALTS)}" for key in hot)
+    entries = ", ".join(f"{key.hash}L, {min(math.ceil(SALTS_PER_TASK * key.tasks), MAX_SALTS)}" for key in hot)
     return f"IF({key_hash} IN ({literals(key.hash for key in hot)}), map({entries})[{key_hash}], 1)"
 
 
