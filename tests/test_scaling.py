@@ -2,9 +2,11 @@
 
 import random
 import statistics
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
@@ -14,6 +16,7 @@ from mainstay.operators.joins import lookup
 from mainstay.operators.ordering import with_rank, with_running_sums
 from mainstay.operators.quantiles import exact_medians, histograms
 from mainstay.queries import costs, features
+from mainstay.sources.storage import scratch_folder, shared_folder
 from tests.support import assert_same_rows, data_dir
 
 
@@ -72,6 +75,28 @@ def test_running_sums_equal_a_window(skewed, as_if_huge):
     assert_same_rows(with_running_sums(rows, [F.desc("source_object_id")], ["hot"], ["score"]), expected)
 
 
+def test_ranks_and_fits_are_unchanged_when_tasks_die_halfway(skewed, as_if_huge):
+    def flaky(rows):
+        def die_once(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+                raise OSError("made-up failure of a task")
+
+        return rows.mapInArrow(die_once, rows.schema)
+
+    order = ["score", "source_object_id"]
+    assert_same_rows(flaky(with_rank(flaky(skewed), order)), with_rank(skewed, order))
+    with fitting.Blocks(flaky(skewed), 12_000, lambda batch: [batch["source_object_id"].to_numpy()]) as blocks:
+        assert blocks.total(np.sum) == sum(range(12_000))
+
+
+def test_scratch_space_lies_in_the_shared_folder_which_a_cluster_must_name(spark):
+    assert scratch_folder(spark, "trial").startswith(shared_folder(spark))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_ranking_nothing_gives_nothing(skewed):
     assert with_rank(skewed.where("false"), ["source_object_id"]).count() == 0
 
