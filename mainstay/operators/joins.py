@@ -54,23 +54,24 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _limit(table, "broadcastBytes")
 
 
-def _salts_per_key(rows: DataFrame, key_hash: str, row_id: str) -> str:
-    """How many salts to spread each key over, as SQL. A sample finds the hot keys; a miss only costs time."""
+def _hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> dict[int, int]:
+    """The hash of each hot key, and how many salts it needs. A sample finds them; a miss only costs time."""
     rows_per_key = _limit(rows, "rowsPerKey")
     share = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_key)
     # Unlike DataFrame.sample, a draw by hash is pushed down to the scan, ahead of parsing and earlier joins.
-    drawn = f"xxhash64('draw', {row_id}) <= {int(share * 2**64) - 2**63 - 1}L"
-    sample = rows.where(drawn).selectExpr(f"{key_hash} AS hash")
-    loads = aggregate(sample, ["hash"], tasks=f"count(*) / {share * rows_per_key}D").where("tasks > 1")
-    hot = loads.orderBy(F.desc("tasks")).limit(MAX_SALTED_KEYS).collect()
-    if not hot:
-        return "1"
-    entries = ", ".join(f"{key.hash}L, {min(math.ceil(SALTS_PER_TASK * key.tasks), MAX_SALTS)}" for key in hot)
-    return f"IF({key_hash} IN ({literals(key.hash for key in hot)}), map({entries})[{key_hash}], 1)"
+    sample = rows.where(f"xxhash64('draw', {row_id}) <= {int(share * 2**64) - 2**63 - 1}L")
+    loads = aggregate(sample, [f"{key_hash} AS hash"], tasks=f"count(*) / {share * rows_per_key}D")
+    hottest = loads.where("tasks > 1").orderBy(F.desc("tasks")).limit(MAX_SALTED_KEYS).collect()
+    return {key.hash: min(math.ceil(SALTS_PER_TASK * key.tasks), MAX_SALTS) for key in hottest}
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
-    salts = _salts_per_key(rows, f"xxhash64({', '.join(keys)})", row_id)
+def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = _hot_keys(rows, key_hash, row_id)
+    if not hot:
+        return rows.join(table.hint("merge"), keys, how)
+    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    salts = f"IF({key_hash} IN ({literals(hot)}), map({entries})[{key_hash}], 1)"
     scattered = derive(rows, _salt=f"CAST(pmod(xxhash64({row_id}), {salts}) AS INT)")
     copies = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
     return scattered.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -90,7 +91,7 @@ def lookup(
     table = checkpoint(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how, row_id)
+    return _shuffle_join(rows, table, keys, how, row_id)
 
 
 def with_key_count(rows: DataFrame, key: str, name: str, keys: DataFrame | None = None) -> DataFrame:

@@ -69,8 +69,8 @@ def match_events(events: DataFrame, assets: DataFrame, carry: Sequence[str] = ()
         *carried,
         "(incident_date < matched_installation_date) IS TRUE AS event_before_install",
     )
-    judged = derive(flagged, event_disposition=first_match(REJECTIONS, RELIABLE))
-    return derive(judged, reliable_event=f"event_disposition = {literal(RELIABLE)}")
+    assessed = derive(flagged, event_disposition=first_match(REJECTIONS, RELIABLE))
+    return derive(assessed, reliable_event=f"event_disposition = {literal(RELIABLE)}")
 
 
 def reliable_breaks(matched: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ LOG_SCHEMA = (
     "source_object_id bigint, event_id string, related_asset_id string, incident_date timestamp_ntz, "
     "event_disposition string, reliable_event boolean, withdrawn boolean"
 )
+# Dispositions that a repeated id cannot change: its own, and those that take precedence over it.
 _SETTLED = DISPOSITIONS[: DISPOSITIONS.index("invalid_event_id") + 1]
 
 
@@ -32,6 +33,7 @@ def among(values: DataFrame, column: str, row_id: str = RECORD_NUMBER) -> Callab
 
 
 def _changes(arrivals: DataFrame, assets: DataFrame, log: KeyedTable, version: int) -> DataFrame:
+    """The new records, classified, and the stored records whose incident id one of them repeats."""
     arrived = checkpoint(parse_cells(arrivals.selectExpr(*MATCH_FIELDS).distinct(), WATER_BREAKS))
     namesakes = checkpoint(log.read(before=version, only=among(arrived.select("event_id"), "event_id")))
     fresh = arrived.join(namesakes, RECORD_NUMBER, "anti")

@@ -63,8 +63,8 @@ def load_raw_layer(files: DataFrame, output: str) -> DataFrame:
     fresh = _unloaded(named, layer)
     records = deliveries.split_records(checkpoint(record_blocks(fresh)))
     violations = checkpoint(deliveries.structure_violations(records))
-    judged = deliveries.load_statuses(named, violations).join(layer.loaded_files(), "file_path", "left")
-    statuses = checkpoint(derive(judged, load_status="IF(sha256 IS NULL, load_status, 'loaded')").drop("sha256"))
+    assessed = deliveries.load_statuses(named, violations).join(layer.loaded_files(), "file_path", "left")
+    statuses = checkpoint(derive(assessed, load_status="IF(sha256 IS NULL, load_status, 'loaded')").drop("sha256"))
     concurrently(
         layer.spark,
         lambda: _append_load(layer, fresh, records, statuses),

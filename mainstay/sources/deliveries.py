@@ -107,9 +107,9 @@ def load_statuses(named: DataFrame, violations: DataFrame) -> DataFrame:
     """Each file as `ignored`, `ambiguous`, `rejected` or `loaded`."""
     rejected = aggregate(violations, ["file_path"], violations="count(*)")
     reasons = {"ignored": "source_table IS NULL", "ambiguous": "candidates > 1", "rejected": "violations > 0"}
-    judged = with_candidates(named).join(rejected, "file_path", "left")
+    assessed = with_candidates(named).join(rejected, "file_path", "left")
     status = first_match(reasons, "loaded")
-    return judged.selectExpr("file_path", "source_table", "candidates", f"{status} AS load_status")
+    return assessed.selectExpr("file_path", "source_table", "candidates", f"{status} AS load_status")
 
 
 def data_records(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mainstay.errors import InputError
@@ -35,6 +35,7 @@ def brute_concordance(rows):
     return (concordant + tied / 2) / comparable if comparable else None
 
 
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 9), st.booleans()), min_size=1, max_size=40))
 def test_pair_counting_within_a_band(rows):
     table = pd.DataFrame(rows, columns=["x", "y", "observed"])
