@@ -1,28 +1,4 @@
-"""Numbers as text, for planners and for CSV exports."""
-
-from mainstay.functions.sql import literal
-
-
-def scientific(value: str, digits: int = 6) -> str:
-    """A double as 3.38124E01, with exact halves rounded to even."""
-    pattern = literal(f"0.{'#' * (digits - 1)}E00")
-    # Java finds an exact half in a large whole number only if it is given as a decimal.
-    return (
-        f"IF({value} = rint({value}) AND abs({value}) < {2**63}D, "
-        f"format_number(CAST(CAST({value} AS BIGINT) AS DECIMAL(19, 0)), {pattern}), "
-        f"format_number({value}, {pattern}))"
-    )
-
-
-def display_number(text: str, digits: int = 6) -> str:
-    """A column of `scientific` text as C's %g prints the number: 150, 33.8124 or 1.5e-05."""
-    plain = f"string(CAST({text} AS DECIMAL({2 * digits + 3}, {digits + 3})))"
-    return (
-        f"CASE WHEN {text} = '0E00' THEN '0' "
-        f"WHEN int(substring_index({text}, 'E', -1)) BETWEEN -4 AND {digits - 1} "
-        f"THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {plain})) "
-        f"ELSE replace(replace({text}, 'E-', 'e-'), 'E', 'e+') END"
-    )
+"""Numbers as text, for CSV exports."""
 
 
 def export_number(value: str, digits: int = 12) -> str:

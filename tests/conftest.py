@@ -1,3 +1,5 @@
+import contextlib
+
 import pytest
 
 from mainstay.session import build_session
@@ -7,18 +9,16 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        # A task gets a second attempt, as it would on a cluster.
-        "local[*,2]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            # A zone with daylight saving, so that any accidental conversion of wall times shows.
-            "spark.sql.session.timeZone": "America/Toronto",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, so that any accidental conversion of wall times shows.
+        "spark.sql.session.timeZone": "America/Toronto",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # As on a cluster, a task gets a second attempt, and workers start where they cannot import the package.
+    with contextlib.chdir(tmp_path_factory.mktemp("executor")):
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

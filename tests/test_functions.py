@@ -9,16 +9,16 @@ import pytest
 
 from mainstay.functions import cells
 from mainstay.functions.durations import add_months, days_between
-from mainstay.functions.formatting import display_number, export_number, scientific
+from mainstay.functions.formatting import export_number
 from mainstay.functions.sql import literal, total
 from mainstay.models.normal import log_normal_tail, normal_cdf
-from mainstay.operators.frames import derive, literal_table
+from mainstay.operators.frames import literal_table
 from tests.support import values
 
 
-def evaluate(spark, expression, inputs, kind="string", **helpers):
+def evaluate(spark, expression, inputs, kind="string"):
     rows = literal_table(spark, enumerate(inputs), f"id int, v {kind}")
-    return values(derive(rows, **helpers) if helpers else rows, expression, by="id")
+    return values(rows, expression, by="id")
 
 
 def awkward_doubles():
@@ -90,12 +90,6 @@ def test_far_tails_stay_finite():
     assert log_normal_tail(np.array([100.0]))[0] == pytest.approx(-5_000 - math.log(100 * math.sqrt(2 * math.pi)))
 
 
-def test_displayed_numbers_match_printf(spark):
-    numbers = awkward_doubles()
-    shown = evaluate(spark, display_number("text"), numbers, "double", text=scientific("v"))
-    assert shown == [f"{number:.6g}" for number in numbers]
-
-
 def test_exported_numbers_have_twelve_digits_at_most(spark):
     numbers = awkward_doubles()
     texts = evaluate(spark, export_number("v"), numbers, "double")

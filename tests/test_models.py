@@ -200,6 +200,13 @@ def test_drivers_without_any_effect_fall_back_to_input_order(spark):
     ]
 
 
+def test_driver_values_have_six_digits_with_halves_to_even(spark):
+    sizes = {"100000.5": "100000", "1234575": "1.23458e+06", "0.000015": "1.5e-05", "33.81240": "33.8124"}
+    snapshot = network_of(spark, [pipe(size, pipe_size=size) for size in sizes]).snapshot()
+    explained = with_drivers(snapshot, Forest([INTERCEPT], []))
+    assert dict(explained.select("asset_id", "driver_3_value").collect()) == sizes
+
+
 def test_risks_use_calendar_days_and_never_fall_with_the_horizon(spark):
     dates = [(datetime(2024, 1, 1), 0.0), (datetime(2025, 1, 1), 2.0)]
     forest = Forest([AGE], [age_stump(1.0, math.log(366), 30.0)])
