@@ -1,6 +1,7 @@
 """Shared storage: checkpoints, scratch folders and small JSON documents, on any Hadoop file system."""
 
 import json
+import re
 import tempfile
 import uuid
 from datetime import date
@@ -76,8 +77,10 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 def committed_numbers(spark: SparkSession, prefix: str) -> list[int]:
     """The numbers N, ascending, for which Spark finished writing the folder `<prefix>N`."""
     file_system, pattern = _locate(spark, f"{prefix}*/_SUCCESS")
-    folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
-    return sorted(int(folder.removeprefix(prefix.rpartition("/")[2])) for folder in folders)
+    # A stream leaves thousands of folders, so their listing crosses from the JVM as one text.
+    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
+    return sorted(map(int, re.findall(r"(\d+)/_SUCCESS", listing)))
 
 
 def _plain(value: object) -> object:
