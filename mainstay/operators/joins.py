@@ -65,7 +65,8 @@ def _hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> dict[int, int]:
     return {key.hash: min(math.ceil(SALTS_PER_TASK * key.tasks), MAX_SALTS) for key in hottest}
 
 
-def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
+    """Join rows to a table of any size that has one row per key, dealing the rows of hot keys out by `row_id`."""
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = _hot_keys(rows, key_hash, row_id)
     if not hot:
@@ -91,7 +92,7 @@ def lookup(
     table = checkpoint(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return _shuffle_join(rows, table, keys, how, row_id)
+    return salted_join(rows, table, keys, how, row_id)
 
 
 def with_key_count(rows: DataFrame, key: str, name: str, keys: DataFrame | None = None) -> DataFrame:

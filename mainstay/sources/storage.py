@@ -20,7 +20,7 @@ def _locate(spark: SparkSession, path: str):
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which every executor reaches and which outlives any of them.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -29,6 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="mainstay-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -49,6 +51,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: compressed, of known size, and read back column by column."""
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with its file system's scheme, as Spark itself reports paths."""
     file_system, location = _locate(spark, path)
