@@ -1,0 +1,143 @@
+"""Finds and redacts credentials in texts, in DataFrame operations alone. No text is shuffled.
+
+Three patterns find assigned passwords, access keys and hex strings. Beyond them, every long run of key
+characters takes a battery of randomness tests. Short strings tell random from ordinary less sharply than long
+ones, so each encoding and class of length has its own cutoff, set from the whole corpus to hold a false discovery rate.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mainstay.errors import InputError
+from mainstay.llm.expressions import let, running_sums
+from mainstay.llm.randomness import encoding_of, randomness
+from mainstay.operators.frames import aggregate, collect_bounded, derive
+
+# Per kind: the pattern, its group that is the secret (which ends the match), and that group's least length.
+PATTERNS = {
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]{16,}", 0, 16),
+}
+KINDS = [*PATTERNS, "random"]
+CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+# A string's grade counts the halvings of its p-value: 0 above 1/2, 1 above 1/4, and so on. The worst grade
+# that can be reported is 5 (p above 1/64) under 32 characters, and two more for each doubling of the length.
+_LENGTH_CLASSES = 4
+_WORST_SHORT_GRADE = 5
+
+
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of the leftmost, non-overlapping matches, as `value` and exclusive `end` in code points."""
+
+    def located(values: Column) -> Column:
+        matched = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
+        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
+        steps = F.zip_with(gaps, matched, lambda gap, match: F.length(gap) + F.length(match))
+        ends = F.when(F.size(values) > 0, let(steps, running_sums)).otherwise(F.array())
+        return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), group), located)
+
+
+def _spans(matches: Column, kind: str, accept) -> Column:
+    def span(match: Column) -> Column:
+        start = match.end - F.length(match.value)
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match.end.alias("end"))
+
+    return F.transform(F.filter(matches, lambda match: accept(match.value)), span)
+
+
+def _pattern_spans(text: Column, kind: str) -> Column:
+    pattern, group, least = PATTERNS[kind]
+    return _spans(_matches(text, pattern, group), kind, lambda value: F.length(value) >= least)
+
+
+def _graded(token: Column) -> Column:
+    """A candidate's `stratum` of encoding and length, its `grade`, and the `worst` grade that its length allows."""
+    length_class = F.least(F.floor(F.log2((F.length(token) + 0.5) / 16)), F.lit(_LENGTH_CLASSES - 1))
+    return let(
+        encoding_of(token),
+        lambda encoding: F.struct(
+            F.concat_ws("/", encoding, length_class).alias("stratum"),
+            F.floor(F.abs(F.log2(F.greatest(randomness(token, encoding), F.lit(1e-9))))).alias("grade"),
+            (_WORST_SHORT_GRADE + 2 * length_class).alias("worst"),
+        ),
+    )
+
+
+def randomness_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[str, int]:
+    """Per stratum that needs one, the first grade that is not reported, from all distinct candidates of a corpus.
+
+    Half of all random strings have grade 0 and hardly any ordinary one does, which gives the number of random
+    strings, as in Storey's estimate. Whatever a cutoff admits beyond their expected share is false. The count
+    gets two standard errors of allowance, so that a handful of keys is not dismissed by chance.
+    """
+    if not 0 <= false_discovery_rate < 1:
+        raise InputError("the false discovery rate must be at least 0 and below 1")
+    tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("token"))
+    graded = tokens.dropna().distinct().select(F.inline(F.array(_graded(F.col("token")))))
+    counts = derive(
+        aggregate(graded.where("grade <= worst"), ["stratum", "grade"], n="count(*)"),
+        admitted="sum(n) OVER (PARTITION BY stratum ORDER BY grade)",
+        best="sum(IF(grade = 0, n, 0)) OVER (PARTITION BY stratum) + 1",
+    )
+    expected = "2 * (best + 2 * sqrt(best)) * (1 - pow(0.5, grade + 1))"
+    too_many = counts.where(f"1 - {expected} / admitted > {false_discovery_rate}")
+    cutoffs = collect_bounded(aggregate(too_many, ["stratum"], grade="min(grade)"), "the table of cutoffs")
+    return {row["stratum"]: row["grade"] for row in cutoffs}
+
+
+def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
+    """An array of `kind`, `start` and exclusive `end` in code points, by start and then in the order of `KINDS`."""
+    text = F.coalesce(text, F.lit(""))
+    refused_from = F.create_map(*(F.lit(part) for pair in cutoffs.items() for part in pair)).cast("map<string, long>")
+
+    def passes(graded: Column) -> Column:
+        return graded.grade < F.coalesce(F.try_element_at(refused_from, graded.stratum), graded.worst + 1)
+
+    random = _spans(_matches(text, CANDIDATE), "random", lambda token: let(_graded(token), passes))
+    return F.transform(
+        F.sort_array(F.concat(*(_pattern_spans(text, kind) for kind in PATTERNS), random)),
+        lambda span: F.struct(F.lit(KINDS)[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end")),
+    )
+
+
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Per row, its `doc_id` and the `spans` of its whole text. Spans of different kinds may overlap.
+
+    A null or empty text has no spans. Null ids and repeated rows are reported like any other, and copies do
+    not move the cutoffs. Other columns are ignored, and no rows give no rows.
+    """
+    spans = secret_spans(F.col("text"), randomness_cutoffs(docs, false_discovery_rate))
+    # A generator keeps later filters and projections from scanning the text again.
+    return docs.select("doc_id", F.explode(F.array(spans)).alias("spans"))
+
+
+def _redacted(text: Column, spans: Column, mark: str) -> Column:
+    """Each stretch that spans cover replaced by one mark, in time that is linear in the text."""
+
+    def edge(place: Column, step: int) -> Column:
+        return F.struct(place.alias("place"), F.lit(step).alias("step"))
+
+    def outermost(edges: Column) -> Column:
+        depths = let(edges.step, running_sums)
+        outer = let(depths, lambda at: F.filter(edges, lambda each, i: (at[i] == 0) | (at[i] == each.step)))
+        return F.concat(F.array(F.lit(0)), outer.place, F.array(F.length(text)))
+
+    def kept(cuts: Column, letters: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2))
+        return F.transform(firsts, lambda i: F.array_join(F.slice(letters, cuts[i] + 1, cuts[i + 1] - cuts[i]), ""))
+
+    # A start steps down and an end up, so that starts sort first and touching spans merge.
+    edges = F.sort_array(F.flatten(F.transform(spans, lambda span: F.array(edge(span.start, -1), edge(span.end, 1)))))
+    parts = let(let(edges, outermost), lambda cuts: let(F.split(text, ""), lambda letters: kept(cuts, letters)))
+    return F.when(F.size(spans) > 0, F.array_join(parts, mark)).otherwise(text)
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
+    """All rows and columns, with what `find_secrets` finds replaced in `text`. A null text stays null."""
+    spans = secret_spans(F.col("text"), randomness_cutoffs(docs, false_discovery_rate))
+    return docs.withColumn("text", let(spans, lambda found: _redacted(F.col("text"), found, mark)))
