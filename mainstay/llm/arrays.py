@@ -1,11 +1,13 @@
 """Moves between Arrow columns and flat NumPy arrays, for the work done inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Arrow = pa.Array | pa.ChunkedArray
 
@@ -62,18 +64,35 @@ def binary_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def row_cells(matrix: np.ndarray) -> pa.Array:
+    return binary_cells(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
 def list_cells(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the `text` of each stays near a size, which bounds the memory spent on it."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the text of each stays near a size, which bounds the memory spent on it."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        before = offsets_of(sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns))[:-1]
         for start, end in pairwise(run_offsets(before // max_bytes, np.arange(len(batch)) // max_rows)):
             yield batch.slice(start, end - start)
 
 
+def per_text(compute: Callable, kind: str, text: Column, max_bytes: int = 1 << 20, max_rows: int = 1 << 10) -> Column:
+    """The column, of SQL type `kind`, that `compute` makes from an Arrow array of texts, chunk by chunk."""
+
+    @F.arrow_udf(kind)
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})], max_bytes, max_rows)
+        return pa.concat_arrays([pa.array(compute(chunk["text"].cast(pa.string()))) for chunk in chunks])
+
+    return in_chunks(F.make_valid_utf8(text))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """Recut batches that are sorted by numeric keys, so that no group is split. Groups must be of bounded size."""
     open_group = []

@@ -4,9 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstay.llm.corpus import read_corpus_table, read_documents
+from mainstay.llm.embedding_dedup import embedding_components
+from mainstay.llm.jaccard import JoinSettings, jaccard_components
+from mainstay.llm.language import fit_languages
 from mainstay.llm.mixing import mixing_report
+from mainstay.llm.neighbours import build_index
 from mainstay.llm.packing import pack_documents
+from mainstay.llm.passages import repeated_passages
 from mainstay.llm.secrets import PATTERNS, find_secrets
+from mainstay.llm.toxicity import fit_toxicity
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def piece_checksums(pieces: DataFrame) -> DataFrame:
@@ -40,3 +51,41 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that share a label and are linked by cosines of 0.98 or more."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"), within="label")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw no label of the fifth of them that is held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a passage of 50 words or more that several documents hold, verbatim or nearly."""
+    return repeated_passages(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that did not see the quarter of them that is held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 4)
+    best = fit_languages(docs.where(~held_out)).predict(F.col("text"))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), best.alias("best"))
+    return predicted.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_components(docs, JoinSettings(shingle_words=3, threshold=0.9))

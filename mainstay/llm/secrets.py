@@ -138,6 +138,14 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
-    """All rows and columns, with what `find_secrets` finds replaced in `text`. A null text stays null."""
+    """All rows and columns, with what `find_secrets` finds replaced in `text`. A null text stays null.
+
+    If there is a column `n_chars`, a changed text gets its new length there.
+    """
     spans = secret_spans(F.col("text"), randomness_cutoffs(docs, false_discovery_rate))
-    return docs.withColumn("text", let(spans, lambda found: _redacted(F.col("text"), found, mark)))
+    clean = let(spans, lambda found: _redacted(F.col("text"), found, mark))
+    row = F.col("row").withField("text", F.col("clean"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.expr("IF(clean <=> row.text, row.n_chars, length(clean))"))
+    scanned = docs.select(F.struct("*").alias("row"), F.explode(F.array(clean)).alias("clean"))
+    return scanned.select(row.alias("row")).select("row.*")

@@ -67,6 +67,7 @@ class Words(NamedTuple):
 
 def split_words(texts: Arrow, in_word: Callable[[np.ndarray], np.ndarray] = not_white_space) -> Words:
     """Lower-case A to Z and find the runs of bytes that `in_word` accepts. A null text has no words."""
-    data, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts).cast("string"), "", " "))
+    data, offsets = bytes_of(pc.binary_join_element_wise(texts.cast("binary"), b"", b" "))
+    data = data | (data - np.uint8(ord("A")) < 26) * np.uint8(0x20)
     starts, ends = true_runs(in_word(data))
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
