@@ -7,6 +7,8 @@ import numpy as np
 _BATCH_ROWS = 256
 _STEPS = 1_500
 _LEARNING_RATE = 0.05
+# A G statistic that chance reaches for about one feature in two million.
+_CERTAIN_EVIDENCE = 25
 
 
 @dataclass(frozen=True)
@@ -31,30 +33,48 @@ class FactorizationMachine:
         return [error.sum(keepdims=True), by_weight, by_factor]
 
 
+def _marginal_weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What each feature says on its own for the positive class: its log odds ratio, if that is beyond doubt."""
+    cells = np.stack([counts, sizes[:, None] - counts])
+    expected = cells.sum(axis=1, keepdims=True) * sizes[:, None] / sizes.sum()
+    evidence = 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    negative, positive = np.log((cells[0] + 0.5) / (cells[1] + 0.5))
+    return np.where((evidence >= _CERTAIN_EVIDENCE) & (counts[1] > 4 * counts[0]), positive - negative, 0)
+
+
 def fit_machine(
     packed: np.ndarray, labels: np.ndarray, width: int, rank: int, penalty: float, seed: int
 ) -> FactorizationMachine:
-    """Fit on rows of `width` packed bits by Adam, with an L1 `penalty` against the summed log loss.
+    """Fit on rows of `width` packed bits by Adam, with an L1 `penalty` on standardised features.
 
+    Strong features tend to come several to a row, where half a weight each would do. So that one of them alone
+    is enough in a new row, their weights are pulled towards their marginal effect instead of zero.
     Without rows of both classes, the machine knows only the base rate, which is low if there are no rows.
     """
-    random, positives = np.random.default_rng(seed), labels.sum()
-    bias = np.log([(positives + 0.1) / (len(labels) - positives + 0.9)])
-    if not 0 < positives < len(labels):
+    random, sizes = np.random.default_rng(seed), np.bincount(labels, minlength=2)
+    bias = np.log([(sizes[1] + 0.1) / (sizes[0] + 0.9)])
+    if not sizes.all():
         return FactorizationMachine(bias, np.zeros(width), np.zeros((width, rank)))
-    parameters = [part.astype(np.float32) for part in (bias, np.zeros(width), random.normal(0, 0.01, (width, rank)))]
-    machine, pulls = FactorizationMachine(*parameters), np.array([0, 1, 4], np.float32) * penalty / len(labels)
+
+    def unpacked(rows: np.ndarray) -> np.ndarray:
+        return np.unpackbits(packed[rows], axis=1, count=width).astype(np.float32)
+
+    batches = np.array_split(np.arange(len(labels)), len(labels) // _BATCH_ROWS + 1)
+    counts = sum(np.stack([~labels[rows], labels[rows]]) @ unpacked(rows) for rows in batches)
+    pull = penalty * np.sqrt(counts.sum(axis=0) + 1) / len(labels)
+    anchors, pulls = (0, _marginal_weights(counts, sizes), 0), (0, pull, pull[:, None])
+    parameters = [part.astype(np.float32) for part in (bias, anchors[1], random.normal(0, 0.01, (width, rank)))]
+    machine = FactorizationMachine(*parameters)
     means, squares = ([np.zeros_like(part) for part in parameters] for _ in range(2))
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
-        present = np.unpackbits(packed[rows], axis=1, count=width).astype(np.float32)
-        gradients = machine.gradients(present, labels[rows].astype(np.float32))
+        gradients = machine.gradients(unpacked(rows), labels[rows].astype(np.float32))
         # The penalty sets in gradually: factors at zero have no gradient and would never leave it.
         rate, pressure = _LEARNING_RATE * min(1, 2 * (1 - step / (_STEPS + 1))), min(1, 4 * step / _STEPS)
-        for value, gradient, mean, square, pull in zip(parameters, gradients, means, squares, pulls):
+        for value, gradient, mean, square, anchor, pull in zip(parameters, gradients, means, squares, anchors, pulls):
             mean += 0.1 * (gradient - mean)
             square += max(0.001, 1 / step) * (gradient**2 - square)
             stride = rate / (np.sqrt(square) + 1e-6)
             value -= stride * mean
-            value -= np.clip(value, -stride * pull * pressure, stride * pull * pressure)
+            value -= np.clip(value - anchor, -stride * pull * pressure, stride * pull * pressure)
     return FactorizationMachine(*(part.astype(np.float64) for part in parameters))

@@ -1,8 +1,8 @@
 """Scores texts for toxicity with a factorization machine over hashed terms.
 
 Besides a weight per term, the machine learns what pairs of terms mean together, such as an insult next to the
-name of a group. Terms are words and their stems, and count once however long the text is, so a single slur in a
-book is not diluted. Spark counts terms over a bounded sample of labelled texts and scores every text where it lies.
+name of a group. Terms are words, stems and repeated stems. Only their presence counts, so a single slur in a book
+is not diluted. Spark counts terms over a bounded sample of labelled texts and scores every text where it lies.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,7 +41,7 @@ class ToxicitySettings:
     frequent_terms: int = 256
     min_evidence: float = 15.0
     rank: int = 8
-    penalty: float = 0.5
+    penalty: float = 0.1
     seed: int = 42
 
 
@@ -50,10 +50,13 @@ def _in_term(data: np.ndarray) -> np.ndarray:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a word or a stem: its hash, and the number of its text."""
+    """Every occurrence of a word, a stem, or a stem that came before: its hash, and the number of its text."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN\pS]", " "), _in_term)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(words.offsets))
-    return np.concatenate([words.hashes(), words.hashes(_STEM_BYTES)]) >> _ROW_BITS, np.tile(rows, 2)
+    whole, stems = (words.hashes(size) >> _ROW_BITS << _ROW_BITS | rows for size in (None, _STEM_BYTES))
+    stems.sort()
+    pairs = np.concatenate([whole, stems, stems[1:][stems[1:] == stems[:-1]] + np.uint64(1 << _ROW_BITS)])
+    return pairs >> _ROW_BITS, pairs.astype(np.uint16)
 
 
 @dataclass(frozen=True)
