@@ -82,8 +82,9 @@ def _serial_correlation(values: Column, n: Column) -> Column:
 
 
 def _fisher(p_values: list[Column]) -> Column:
-    surprise = sum(-F.log(F.greatest(p_value, F.lit(1e-100))) for p_value in p_values)
-    return let(surprise, lambda s: F.exp(-s) * sum(F.pow(s, k) / math.factorial(k) for k in range(len(p_values))))
+    """Fisher's method with Brown's correction: the tests overlap, so that the four are worth three independent ones."""
+    surprise = sum(-F.log(F.greatest(p_value, F.lit(1e-100))) for p_value in p_values) * 3 / len(p_values)
+    return let(surprise, lambda s: F.exp(-s) * (1 + s + s * s / 2))
 
 
 def randomness(token: Column, encoding: Column) -> Column:
