@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.errors import InputError
 from mainstay.models.calibration import Calibrator, with_calibrated_risks
-from mainstay.models.encoding import Feature
+from mainstay.models.encoding import MAX_MODEL_ROWS, Feature
 from mainstay.models.trees import Forest, Node, Tree, gain_importance, with_raw_risks
 from mainstay.operators.frames import collect_bounded, concurrently, literal_table
 from mainstay.schemas import TABLE_SCHEMAS
 from mainstay.sources.tables import read_table, table_path, write_parquet
 
-# Every task holds the whole model. This allows some 16,000 trees of depth 4.
-MAX_MODEL_ROWS = 500_000
-
 
 @dataclass(frozen=True)
 class SurvivalModel:

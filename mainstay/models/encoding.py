@@ -1,6 +1,7 @@
 """Turning model inputs into numbers: fills for gaps, scaling, and one feature per category."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from mainstay.errors import InputError
 from mainstay.functions.sql import array, literal, literals
 from mainstay.operators.frames import aggregate, collect_bounded, concurrently, literal_table
 from mainstay.operators.quantiles import exact_medians, histograms
 from mainstay.schemas import CATEGORICAL_INPUTS, MODEL_INPUTS
 
-# Each category becomes a model parameter. Beyond this many, a column holds ids or free text, not codes.
-MAX_CATEGORIES = 10_000
+# Every task holds the whole model. This many features or tree nodes take about a gigabyte.
+MAX_MODEL_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class Feature:
     spread: float = 1.0
     logit_weight: float = 0.0
 
+    def __post_init__(self):
+        if not all(map(math.isfinite, (self.fill_number, self.center, self.spread))):
+            raise InputError(f"the encoding of {self.feature_name} is not finite")
+
     def scaled(self, value):
         return (value - self.center) / self.spread
 
@@ -72,23 +78,34 @@ def varying(features: Sequence[Feature]) -> list[Feature]:
     return [feature for feature in features if feature.feature_kind != "constant"]
 
 
+def by_input(features: Iterable[Feature]) -> dict[str, list[Feature]]:
+    grouped = {}
+    for feature in features:
+        grouped.setdefault(feature.source_feature, []).append(feature)
+    return grouped
+
+
 @dataclass(frozen=True)
 class FittedEncoding:
-    """The features learnt from some rows, with the count of those rows and their numeric histograms."""
+    """The features learnt from some rows, with the count of those rows, their histograms and their categories."""
 
     features: list[Feature]
     row_count: int
     histograms: dict[str, pd.DataFrame]
+    categories: dict[str, dict[str, int]]
 
 
 def _number_feature(name: str, buckets: pd.DataFrame, median: float, row_count: int) -> Feature:
     """The filled rows are one more bucket, at the median, so no further pass is needed for the moments."""
     if buckets.low.min() == buckets.high.max():
         return Feature(name, name, "number", fill_number=median, center=median)
-    sizes, means = np.append(buckets.n, row_count - buckets.n.sum()), np.append(buckets.average, median)
+    # In units of the largest magnitude, rounded down to a power of two, no square overflows.
+    unit = np.ldexp(0.5, np.frexp(max(-buckets.low.min(), buckets.high.max()))[1])
+    sizes, means = np.append(buckets.n, row_count - buckets.n.sum()), np.append(buckets.average, median) / unit
     center = np.average(means, weights=sizes)
-    variance = np.average(np.append(buckets.variance, 0.0) + (means - center) ** 2, weights=sizes)
-    return Feature(name, name, "number", fill_number=median, center=float(center), spread=float(variance**0.5))
+    variance = np.average(np.append(buckets.deviation / unit, 0.0) ** 2 + (means - center) ** 2, weights=sizes)
+    spread = float(unit * variance**0.5) or 1.0
+    return Feature(name, name, "number", fill_number=median, center=float(unit * center), spread=spread)
 
 
 def _missing_feature(name: str, share: float) -> Feature:
@@ -105,7 +122,7 @@ def _count_categories(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dic
     stacked = rows.selectExpr(f"posexplode({array([literal(''), *columns])}) AS (slot, value)")
     counted = aggregate(stacked.where("value IS NOT NULL"), ["slot", "value"], n="count(*)")
     slots = [{} for _ in range(len(columns) + 1)]
-    for entry in collect_bounded(counted, "the list of categories", MAX_CATEGORIES):
+    for entry in collect_bounded(counted, "the list of categories", MAX_MODEL_ROWS):
         slots[entry["slot"]][entry["value"]] = entry["n"]
     return slots[0].get("", 0), dict(zip(columns, slots[1:]))
 
@@ -125,7 +142,7 @@ def fit_encoding(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Fitte
         *(_missing_feature(name, (row_count - n) / row_count) for name, n in known.items() if n < row_count),
         *(feature for name, counts in categories.items() for feature in _category_features(name, counts)),
     ]
-    return FittedEncoding(features, row_count, counted)
+    return FittedEncoding(features, row_count, counted, categories)
 
 
 def encoding_table(spark: SparkSession, fitted: dict[str, Sequence[Feature]]) -> DataFrame:

@@ -6,17 +6,21 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.functions.probability import sigmoid
 from mainstay.functions.sql import literal, total
-from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding, varying
-from mainstay.models.fitting import Arrays, Blocks, minimize
+from mainstay.models.design import Curvature, Design, LossSums
+from mainstay.models.encoding import INTERCEPT, Feature, by_input, fit_encoding, varying
+from mainstay.models.fitting import Blocks, minimize
 from mainstay.operators.frames import derive, literal_table
 from mainstay.schemas import MODEL_INPUTS, TARGET
 
+# An input with more categories is scored by a lookup, since its expression would outgrow generated code.
+MAX_INLINE_CATEGORIES = 100
+
 
 @dataclass(frozen=True)
 class LogisticSettings:
@@ -33,57 +37,64 @@ class LogisticSettings:
             raise InputError(f"c must be positive, not {self.c}")
 
 
-def _design(features: Sequence[Feature], batch: pa.RecordBatch) -> Arrays:
-    """The scaled features as doubles, the category indicators that follow them as bytes, and the labels."""
-    columns = np.stack([feature.encode(batch[feature.source_feature]) for feature in features])
-    scaled, indicators = np.split(columns, [sum(feature.feature_kind != "category" for feature in features)])
-    return scaled, indicators.astype(np.uint8), batch[TARGET].to_numpy().astype(np.uint8)
-
-
-def _loss_sums(coefficients: np.ndarray, class_weights: np.ndarray, *block: np.ndarray) -> np.ndarray:
-    """The weighted log loss, followed by its gradient and its flattened Hessian."""
-    *features, label = block
-    design = np.vstack([np.ones(len(label)), *features])
-    log_odds, weight = coefficients @ design, class_weights[label]
-    log_sum = np.logaddexp(0, log_odds)
-    chance = np.exp(log_odds - log_sum)
-    gradient = design @ (weight * (chance - label))
-    design *= np.sqrt(weight * chance * (1 - chance))
-    return np.concatenate([[weight @ (log_sum - label * log_odds)], gradient, (design @ design.T).ravel()])
-
-
 def fit_logistic(
     rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, settings: LogisticSettings = LogisticSettings()
 ) -> list[Feature]:
     """Fit the encoding and the weights on stored or cached rows.
 
     A few pipes with thousands of breaks make the problem so ill-conditioned that MLlib's L-BFGS needs
-    hundreds of passes over the rows. With only a few dozen features, Newton's method needs about ten.
+    hundreds of passes over the rows. Newton's method needs about ten.
     """
     rows = rows.selectExpr(*inputs, TARGET)
     count, positives = rows.selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
     if not 0 < positives < count:
         raise InputError("a logistic model needs rows of both classes")
-    features = fit_encoding(rows, inputs).features
-    sizes = np.array([count - positives, positives])
+    encoding = fit_encoding(rows, inputs)
+    design, sizes = Design(encoding), np.array([count - positives, positives])
     class_weights = count / (2 * sizes) if settings.balanced else np.ones(2)
-    penalty = np.append(0, np.full(len(features), 1 / settings.c))
-
-    def evaluate(blocks: Blocks, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        sums = blocks.total(partial(_loss_sums, at, class_weights))
-        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(at)])
-        return loss + penalty @ at**2 / 2, gradient + penalty * at, hessian.reshape(len(at), -1) + np.diag(penalty)
-
-    base_log_odds = np.diff(np.log(class_weights * sizes))
-    with Blocks(rows, count, partial(_design, features)) as blocks:
-        weights = minimize(partial(evaluate, blocks), np.append(base_log_odds, np.zeros(len(features)))).tolist()
-    return [replace(feature, logit_weight=weight) for feature, weight in zip([INTERCEPT, *features], weights)]
+    core, tail = design.core_size, design.tail_size
+    penalty = np.append(0, np.full(core + tail - 1, 1 / settings.c))
+
+    def evaluate(blocks: Blocks, at: np.ndarray) -> tuple[float, np.ndarray, Curvature]:
+        sums = LossSums(at, core, class_weights)
+        parts = np.split(blocks.total(sums, core * (core + tail)), np.cumsum([2, core + tail, core * core, tail]))
+        (loss, overlaps), gradient, of_core, diagonal, cross = parts
+        curvature = Curvature(
+            of_core.reshape(core, core) + np.diag(penalty[:core]),
+            cross.reshape(core, tail),
+            diagonal + penalty[core:],
+            (lambda direction: blocks.total(partial(sums.excess, direction), tail)) if overlaps else None,
+        )
+        return loss + penalty @ at**2 / 2, gradient + penalty * at, curvature
+
+    start = np.append(np.diff(np.log(class_weights * sizes)), np.zeros(core + tail - 1))
+    with Blocks(rows, count, design.arrays) as blocks:
+        weights = dict(zip(design.features, minimize(partial(evaluate, blocks), start, Curvature.solve).tolist()))
+    return [replace(feature, logit_weight=weights[feature]) for feature in (INTERCEPT, *encoding.features)]
+
+
+def _with_category_term(rows: DataFrame, levels: Sequence[Feature], column: str) -> tuple[DataFrame, str]:
+    """Look up what one input's category adds to the log-odds. The table is part of the model, and so bounded."""
+    effects = [(level.category, level.logit_weight * (level.scaled(1.0) - level.scaled(0.0))) for level in levels]
+    if_absent = sum(level.logit_weight * level.scaled(0.0) for level in levels)
+    if_null = math.fsum(effect for level, (category, effect) in zip(levels, effects) if category == level.fill_text)
+    name = levels[0].source_feature
+    table = F.broadcast(literal_table(rows.sparkSession, effects, f"{name} string, {column} double"))
+    term = f"({literal(if_absent)} + IF({name} IS NULL, {literal(if_null)}, coalesce({column}, 0)))"
+    return rows.join(table, name, "left"), term
 
 
 def with_model_score(rows: DataFrame, model: Sequence[Feature]) -> DataFrame:
     """Add the probability of a break within 12 months."""
-    log_odds = total([f"{literal(feature.logit_weight)} * {feature.sql}" for feature in model])
-    return derive(rows, model_score=sigmoid(log_odds))
+    categories = by_input(feature for feature in model if feature.feature_kind == "category")
+    looked_up = {name: levels for name, levels in categories.items() if len(levels) > MAX_INLINE_CATEGORIES}
+    in_tables = {level for levels in looked_up.values() for level in levels}
+    inline = (feature for feature in model if feature not in in_tables)
+    joined, terms = rows, [f"{literal(feature.logit_weight)} * {feature.sql}" for feature in inline]
+    for name, levels in looked_up.items():
+        joined, term = _with_category_term(joined, levels, f"_effect_of_{name}")
+        terms.append(term)
+    return derive(joined, model_score=sigmoid(total(terms))).select(*rows.drop("model_score").columns, "model_score")
 
 
 def coefficient_table(spark: SparkSession, model: Sequence[Feature]) -> DataFrame:

@@ -12,34 +12,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from mainstay.functions.sql import array, literal
-from mainstay.operators.frames import aggregate
+from mainstay.operators.frames import aggregate, derive
 
 # On a logarithmic scale at this resolution, all finite doubles fit into about 360,000 buckets.
 BUCKETS_PER_LOG_UNIT = 256
 REFINED_BUCKETS = 16_384
 
 
-def _count_buckets(rows: DataFrame, values: dict[str, str], bucket: str) -> dict[str, pd.DataFrame]:
+def _count_buckets(rows: DataFrame, values: dict[str, str], bucket: str, **more: str) -> dict[str, pd.DataFrame]:
     stacked = rows.selectExpr(f"posexplode({array(values.values())}) AS (slot, value)").where("value IS NOT NULL")
-    buckets = aggregate(
-        stacked,
-        ["slot", f"{bucket} AS bucket"],
-        n="count(*)",
-        low="min(value)",
-        high="max(value)",
-        average="avg(value)",
-        variance="var_pop(value)",
-    )
+    measures = {"n": "count(*)", "low": "min(value)", "high": "max(value)", **more}
+    buckets = aggregate(derive(stacked, bucket=bucket), ["slot", "bucket"], **measures)
     found = buckets.toArrow().to_pandas().sort_values("low")
     return {name: found[found.slot == slot].reset_index(drop=True) for slot, name in enumerate(values)}
 
 
 def histograms(rows: DataFrame, columns: Sequence[str]) -> dict[str, pd.DataFrame]:
-    """Per column, the ascending buckets of its non-null values with `n`, `low`, `high`, `average` and `variance`."""
+    """Per column, the ascending buckets of its non-null values with `n`, `low`, `high`, `average` and `deviation`."""
     if not columns:
         return {}
     bucket = f"floor(signum(value) * log1p(abs(value)) * {BUCKETS_PER_LOG_UNIT})"
-    return _count_buckets(rows, {name: f"CAST({name} AS DOUBLE)" for name in columns}, bucket)
+    # Moments are taken in a unit near the bucket's own size, so that no sum or square overflows.
+    unit = f"pow(2, least(floor(abs(bucket) / {BUCKETS_PER_LOG_UNIT} / ln(2)), 1023))"
+    moments = {"average": f"avg(value / {unit}) * {unit}", "deviation": f"stddev_pop(value / {unit}) * {unit}"}
+    return _count_buckets(rows, {name: f"CAST({name} AS DOUBLE)" for name in columns}, bucket, **moments)
 
 
 def _refine(rows: DataFrame, ranges: dict[str, tuple[float, float]]) -> dict[str, pd.DataFrame]:

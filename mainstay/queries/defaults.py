@@ -10,8 +10,8 @@ from mainstay.plans.warehouse import Warehouse
 from mainstay.sources.storage import scratch_folder
 
 REPORT_TIME = datetime(2026, 9, 30, 18)
-# A dozen large steps give a usable model while someone waits. The jobs default to 2,500 small ones.
-QUICK_BOOSTING = BoostingSettings(learning_rate=0.5, max_rounds=12)
+# Larger steps than the jobs' default reach the lowest validation loss in fewer rounds. The stopping rule is the same.
+QUERY_BOOSTING = BoostingSettings(learning_rate=0.5)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -98,6 +98,42 @@ def test_the_logistic_gradient_vanishes_at_the_fit(spark, rows, sample, settings
     assert intercept == abs(model[0].logit_weight) and strengths == sorted(strengths, reverse=True)
 
 
+def test_one_huge_cell_gives_the_true_spread_and_fits_that_finish(rows, sample):
+    huge = derive(rows, age_years="IF(asset_id = '0007', 1e200, age_years)")
+    age = next(feature for feature in fit_logistic(huge, INPUTS) if feature.feature_name == "age_years")
+    share = 1 / len(sample)
+    assert (age.center, age.spread) == pytest.approx((1e200 * share, 1e200 * math.sqrt(share * (1 - share))))
+    fit = fit_boosted(huge, None, INPUTS, SMALL_FIT)
+    assert fit.train_losses[-1] == pytest.approx(mean_loss(huge, fit.forest), rel=1e-12)
+
+
+@pytest.mark.parametrize("materials", [3, 400])
+def test_twenty_thousand_zones_are_fitted_and_scored(spark, materials):
+    rows = checkpoint(
+        spark.range(40_000).selectExpr(
+            "string(id) AS asset_id",
+            "TIMESTAMP_NTZ'2020-01-01' AS as_of_date",
+            "double(id % 61) AS age_years",
+            f"string(id % {materials}) AS material",
+            "IF(id % 100 = 1 AND id > 20000, NULL, string(IF(id < 36000, id % 20000, 7))) AS pressure_zone",
+            "int(pmod(hash(id), 200) < age_years + IF(id < 36000, 0, 100)) AS break_next_12m",
+            "break_next_12m = 1 AS event_observed",
+            "IF(event_observed, 100D, 365D) AS duration_days",
+        )
+    )
+    inputs = ("age_years", "material", "pressure_zone")
+    model = fit_logistic(rows, inputs)
+    scored = with_model_score(rows, model).toPandas().fillna({"pressure_zone": "7"})
+    assert len(model) == 20_002 + materials
+    for name in inputs[1:]:
+        weights = pd.Series({level.category: level.logit_weight for level in model if level.source_feature == name})
+        residuals = (scored.model_score - scored.break_next_12m).groupby(scored[name]).sum()
+        np.testing.assert_allclose(residuals + weights, 0, atol=1e-5)
+    fit = fit_boosted(rows, None, inputs, replace(SMALL_FIT, max_rounds=2, column_sample=1))
+    assert fit.forest.trees[1][""].feature_name == "pressure_zone=7"
+    assert fit.train_losses[-1] == pytest.approx(mean_loss(rows, fit.forest), rel=1e-12)
+
+
 def test_a_logistic_fit_needs_both_classes(rows):
     with pytest.raises(InputError, match="both classes"):
         fit_logistic(rows.where("break_next_12m = 0"), INPUTS)
@@ -250,7 +286,7 @@ def test_calibration_needs_complete_windows_and_both_classes(raw_risks):
 def test_the_fitting_queries_run_on_the_sample_network(spark):
     folder = data_dir("sf0.001")
     curve = training.boosted_survival_fit(spark, folder).toPandas()
-    assert curve.boosting_round.tolist() == list(range(1, 13))
+    assert curve.boosting_round.tolist() == list(range(1, curve.boosting_round[curve.is_best].item() + 101))
     assert curve.index[curve.is_best].tolist() == [curve.validation_loss.idxmin()]
     assert values(training.fit_calibrators(spark, folder), "slope > 0", by="horizon_months") == [True] * 3
     encoded = training.fit_preprocessor(spark, folder).where("fitted_on = 'train+validation'")
