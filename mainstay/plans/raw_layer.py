@@ -14,7 +14,8 @@ from mainstay.operators.frames import aggregate, concurrently, derive, union_all
 from mainstay.operators.joins import lookup
 from mainstay.schemas import SOURCES
 from mainstay.sources import deliveries
-from mainstay.sources.csv_records import record_blocks
+from mainstay.sources.csv_records import record_blocks, split_cells
+from mainstay.sources.file_pieces import file_digests, piece_id
 from mainstay.sources.raw import RawLayer, as_columns
 from mainstay.sources.storage import checkpoint
 from mainstay.sources.tables import write_json_lines, write_parquet
@@ -26,48 +27,51 @@ def _unloaded(named: DataFrame, layer: RawLayer) -> DataFrame:
     """The files that no load holds yet, once the others are known to be unchanged."""
     if not layer.loads():
         return named
-    recorded = lookup(named, layer.loaded_files(), ["file_path"], row_id="file_path")
-    if changed := recorded.where("sha256 <> sha2(file_bytes, 256)").select("file_path").take(_REPORTED_PATHS):
+    loaded = layer.loaded_files()
+    digests = file_digests(lookup(named, loaded, ["file_path"], "semi", piece_id(named)))
+    if changed := digests.join(loaded, ["file_path", "sha256"], "anti").take(_REPORTED_PATHS):
         raise InputError(f"loaded files have changed, for instance: {[row.file_path for row in changed]}")
-    return recorded.where("sha256 IS NULL").drop("sha256")
+    return lookup(named, loaded, ["file_path"], "anti", piece_id(named))
 
 
 def _quarantine(layer: RawLayer, files: DataFrame, statuses: DataFrame, violations: DataFrame) -> None:
-    doubled = statuses.where("load_status = 'ambiguous'").selectExpr(
+    doubled = statuses.where("source_table IS NOT NULL AND candidates > 1").selectExpr(
         "file_path", "'ambiguous' AS violation", "candidates || ' files for ' || source_table AS detail"
     )
     kept_out = statuses.where("load_status IN ('ambiguous', 'rejected')").select("file_path", "load_status")
     write_parquet(violations.unionByName(doubled), f"{layer.folder}/quarantine/reasons")
-    write_parquet(lookup(files, kept_out, ["file_path"], "inner", "file_path"), f"{layer.folder}/quarantine/files")
+    write_parquet(lookup(files, kept_out, ["file_path"], "inner", piece_id(files)), f"{layer.folder}/quarantine/files")
 
 
-def _append_load(layer: RawLayer, files: DataFrame, records: DataFrame, statuses: DataFrame) -> None:
+def _append_load(layer: RawLayer, files: DataFrame, blocks: DataFrame, statuses: DataFrame) -> None:
     accepted = statuses.where("load_status = 'loaded'").select("file_path")
-    sound = lookup(files, accepted, ["file_path"], "semi", row_id="file_path")
+    sound = lookup(files, accepted, ["file_path"], "semi", piece_id(files))
     if sound.isEmpty():
         return
-    load, loadable = max(layer.loads(), default=0) + 1, deliveries.loadable_records(records, statuses)
+    load = max(layer.loads(), default=0) + 1
+    loadable = deliveries.loadable_records(deliveries.split_records(blocks), statuses)
     tables = {f"{layer.folder}/{source.name}/load={load}": as_columns(loadable, source) for source in SOURCES}
     concurrently(layer.spark, *(partial(write_parquet, rows, path) for path, rows in tables.items()))
-    checksums = sound.selectExpr("file_path", "sha2(file_bytes, 256) AS sha256")
-    write_parquet(checksums, f"{layer.folder}/loaded_files/load={load}")
+    headers = blocks.where("first_number = 1").selectExpr("file_path", f"{split_cells('header')} AS header")
+    write_parquet(file_digests(sound).join(headers, "file_path"), f"{layer.folder}/loaded_files/load={load}")
 
 
 def load_raw_layer(files: DataFrame, output: str) -> DataFrame:
     """Load the sound files that are new, quarantine the others, and report on every file.
 
     The raw layer only grows. A loaded file stays loaded when a rival turns up in its delivery later; it
-    is the newcomer that is then ambiguous.
+    is the newcomer that is then ambiguous, and the quarantine's reasons name the conflict for both.
     """
     layer, named = RawLayer(files.sparkSession, output), deliveries.name_files(files)
     fresh = _unloaded(named, layer)
-    records = deliveries.split_records(checkpoint(record_blocks(fresh)))
-    violations = checkpoint(deliveries.structure_violations(records))
-    assessed = deliveries.load_statuses(named, violations).join(layer.loaded_files(), "file_path", "left")
+    blocks = checkpoint(record_blocks(fresh))
+    violations = checkpoint(deliveries.structure_violations(deliveries.split_records(blocks)))
+    checksums = layer.loaded_files().select("file_path", "sha256")
+    assessed = deliveries.load_statuses(named, violations).join(checksums, "file_path", "left")
     statuses = checkpoint(derive(assessed, load_status="IF(sha256 IS NULL, load_status, 'loaded')").drop("sha256"))
     concurrently(
         layer.spark,
-        lambda: _append_load(layer, fresh, records, statuses),
+        lambda: _append_load(layer, fresh, blocks, statuses),
         lambda: _quarantine(layer, fresh, statuses, violations),
     )
     written = union_all(layer.table(source).select("source_file") for source in SOURCES)

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 
 RECORD_NUMBER = "source_object_id"
+# The file and the place in it from which a record was read, where a source knows them.
+ORIGIN_COLUMNS = ("source_file", "source_row_number")
 RAW_PREFIX = "raw__"
 
 

@@ -1,14 +1,16 @@
-"""Whole CSV files, held as bytes, into numbered records and their cells.
+"""CSV files, held as bytes, into numbered records and their cells.
 
 The dialect is comma-separated UTF-8 with an optional BOM and LF or CRLF line ends. A cell that starts with
 a double quote may hold commas, line breaks and doubled quotes; any other quote is an ordinary character.
 Spark's CSV reader repairs what must be reported here (repeated headers, empty lines, unclosed quotes,
-invalid bytes), and parses a file with quoted line breaks in a single task. Here the task that reads a file
-only finds where its records end. They are then spread over the cluster in blocks, and parsed there.
+invalid bytes), and parses a file with quoted line breaks in a single task.
+
+Here the pieces of a file are cut into records independently. Each first says what it would hold if it began outside
+quotes and if it began inside, and a running sum over these summaries tells it which is true, and its first number.
 """
 
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mainstay.functions.sql import literal
-from mainstay.operators.joins import spread
+from mainstay.operators.frames import aggregate, derive, union_all
+from mainstay.operators.joins import lookup, spread
+from mainstay.sources.file_pieces import in_pieces
+from mainstay.sources.storage import checkpoint
 
 RECORDS_PER_BLOCK = 500
 BYTES_PER_BATCH = 8 << 20
 
-_QUOTE, _COMMA, _LINE_FEED = b'",\n'
+_QUOTE, _COMMA, _LINE_FEED, _RETURN = b'",\n\r'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _NEXT_CELL = literal(rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),')
 _QUOTED_CELL = literal(rf'(?s)\A"({_QUOTED_TEXT})"(.*)')
-_BLOCK_SCHEMA = pa.schema(
+_BLOCKS = pa.schema(
     {
         "file_path": pa.string(),
         "source_table": pa.string(),
         "header": pa.string(),
         "first_number": pa.int64(),
+        "part": pa.int64(),
         "records": pa.list_(pa.string()),
     }
 )
+_SUMMARIES = "file_path string, position long, valid boolean, ends_inside array<long>, finished array<long>"
 
 
-def _record_ends(text: np.ndarray) -> np.ndarray | None:
-    """The positions of the line feeds outside quotes, or None if the text ends inside them.
+def _record_ends(text: np.ndarray, starts_inside: int = 0) -> tuple[np.ndarray, int]:
+    """The positions of the line feeds outside quotes, and 1 if the text ends inside quotes, else 0.
 
     Only a run of an odd number of quotes changes anything. After a comma or a line feed it switches between
     inside and outside. Anywhere else it either closes a cell or is ordinary text, and so leads outside.
@@ -46,48 +53,127 @@ def _record_ends(text: np.ndarray) -> np.ndarray | None:
     run_starts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
     odd_runs = quotes[run_starts[np.diff(run_starts, append=len(quotes)) % 2 == 1]]
     switches = (odd_runs == 0) | (text[odd_runs - 1] == _COMMA) | (text[odd_runs - 1] == _LINE_FEED)
-    count = np.cumsum(switches)
-    inside = np.append(0, (count - np.maximum.accumulate(count * ~switches)) % 2)
+    count = starts_inside + np.cumsum(switches)
+    inside = np.append(starts_inside, (count - np.maximum.accumulate(count * ~switches)) % 2)
     line_feeds = np.flatnonzero(text == _LINE_FEED)
-    return None if inside[-1] else line_feeds[inside[np.searchsorted(odd_runs, line_feeds)] == 0]
+    return line_feeds[inside[np.searchsorted(odd_runs, line_feeds)] == 0], int(inside[-1])
 
 
-def _records(content: bytes) -> list[str]:
-    """A file's records without their line ends; none if it is unreadable."""
-    content = content.removeprefix(BOM_UTF8)
-    ends = _record_ends(np.frombuffer(content, np.uint8))
-    if ends is None:
-        return []
-    *starts, rest = np.append(0, ends + 1).tolist()
+def _records(text: np.ndarray, ends: np.ndarray) -> pa.Array | None:
+    """The text between the line ends, and after the last if there is any; None if it is not UTF-8."""
+    stops = ends - ((ends > 0) & (text[ends - 1] == _RETURN))
+    offsets = np.concatenate([[0], np.column_stack([stops, ends + 1]).ravel(), [len(text)]])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
+    with_line_ends = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    count = len(ends) + (offsets[-2] < len(text))
     try:
-        ended = [content[start:end].removesuffix(b"\r").decode() for start, end in zip(starts, ends.tolist())]
-        return ended + [content[rest:].decode()] if rest < len(content) else ended
-    except UnicodeDecodeError:
-        return []
-
-
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks, size = [], 0
-    for path, table, content in (file for batch in batches for file in zip(*batch.to_pydict().values())):
-        records = _records(content) or [None]
-        for first in range(0, len(records), RECORDS_PER_BLOCK):
-            block = records[first : first + RECORDS_PER_BLOCK]
-            blocks.append(dict(zip(_BLOCK_SCHEMA.names, (path, table, records[0], first + 1, block))))
-            size += len(content) * len(block) / len(records)
-            if size > BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
-                blocks, size = [], 0
-    yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
+        return with_line_ends.take(2 * np.arange(count)).cast(pa.string())
+    except pa.ArrowInvalid:
+        return None
+
+
+def _in_blocks(records: pa.Array, first_number: int) -> Iterator[dict]:
+    for first in range(0, len(records), RECORDS_PER_BLOCK):
+        yield {"first_number": first_number + first, "records": records[first : first + RECORDS_PER_BLOCK]}
+
+
+def _file_blocks(text: np.ndarray, file: dict) -> Iterator[dict]:
+    ends, ends_inside = _record_ends(text := text[len(BOM_UTF8) * (text[: len(BOM_UTF8)].tobytes() == BOM_UTF8) :])
+    records = (None if ends_inside else _records(text, ends)) or pa.nulls(1, pa.string())
+    return (block | {"header": records[0].as_py()} for block in _in_blocks(records, 1))
+
+
+def _piece_blocks(text: np.ndarray, piece: dict) -> Iterator[dict]:
+    """A piece's whole records, and as a `part` each what it holds of a record that lies in several pieces."""
+    ends, ends_inside = _record_ends(text, piece["starts_inside"])
+    records, first = _records(text, ends), piece["starts_inside"]
+    yield from _in_blocks(records[first : len(records) - ends_inside], piece["first_number"] + first)
+    for index in {*[0] * first, *[len(records) - 1] * ends_inside}:
+        part = records.slice(index, 1)
+        yield {"first_number": piece["first_number"] + index, "part": piece["position"], "records": part}
+
+
+def _contents(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, dict]]:
+    texts = (np.frombuffer(cell.as_buffer(), np.uint8) for cell in batch["file_bytes"])
+    return zip(texts, batch.drop_columns("file_bytes").to_pylist())
+
+
+def _cut(files: DataFrame, blocks_of: Callable[[np.ndarray, dict], Iterator[dict]]) -> DataFrame:
+    def as_batch(blocks: list[dict]) -> pa.RecordBatch:
+        records = [block.pop("records") for block in blocks]
+        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)]), pa.concat_arrays(records))
+        return pa.RecordBatch.from_pylist(blocks, _BLOCKS).set_column(len(_BLOCKS) - 1, "records", lists)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, size = [], 0
+        for text, row in (each for batch in batches for each in _contents(batch)):
+            own = [row | block for block in blocks_of(text, row)]
+            for block in own:
+                blocks.append(block)
+                if (size := size + len(text) / len(own)) > BYTES_PER_BATCH:
+                    yield as_batch(blocks)
+                    blocks, size = [], 0
+        if blocks:
+            yield as_batch(blocks)
+
+    return files.mapInArrow(cut, from_arrow_schema(_BLOCKS))
+
+
+def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summary(text: np.ndarray, piece: dict) -> dict:
+        readings, unended = [_record_ends(text, inside) for inside in (0, 1)], bool((text[-1:] != _LINE_FEED).any())
+        return piece | {
+            "valid": _records(text, np.empty(0, np.int64)) is not None,
+            "ends_inside": [inside for _, inside in readings],
+            "finished": [len(ends) + (unended and not inside) for ends, inside in readings],
+        }
+
+    return (pa.RecordBatch.from_pylist([summary(*each) for each in _contents(batch)]) for batch in batches)
+
+
+def _piece_states(pieces: DataFrame) -> DataFrame:
+    """Per piece, whether it `starts_inside` quotes, its `first_number`, and whether its file is `readable`."""
+    summaries = pieces.select("file_path", "position", "file_bytes").mapInArrow(_summarize, _SUMMARIES)
+    whole, so_far = "OVER (PARTITION BY file_path)", "OVER (PARTITION BY file_path ORDER BY position)"
+    # A piece keeps the state, switches it, or ends the same way from both. Only switches since the last such count.
+    counted = derive(summaries, switches=f"sum(ends_inside[0]) {so_far}")
+    forgotten = f"max(IF(ends_inside[0] = ends_inside[1], switches - ends_inside[0], 0)) {so_far}"
+    ended = derive(counted, after=f"(switches - {forgotten}) % 2")
+    states = derive(ended, starts_inside=f"int(lag(after, 1, 0) {so_far})")
+    return states.selectExpr(
+        "file_path",
+        "position",
+        "starts_inside",
+        f"1 + sum(finished[starts_inside]) {so_far} - finished[starts_inside] AS first_number",
+        f"bool_and(valid) {whole} AND max_by(after, position) {whole} = 0 AS readable",
+    )
+
+
+def _blocks_of_pieces(files: DataFrame) -> DataFrame:
+    pieces, file = files.where("position >= 0"), ["file_path", "source_table"]
+    placed = lookup(pieces, _piece_states(pieces).where("readable"), ["file_path", "position"], "inner", "position")
+    cut = checkpoint(_cut(placed, _piece_blocks).drop("header"))
+    stitched = "array(listagg(records[0]) WITHIN GROUP (ORDER BY part))"
+    spanning = aggregate(cut.where("part IS NOT NULL"), [*file, "first_number"], records=stitched)
+    blocks = cut.where("part IS NULL").drop("part").unionByName(spanning)
+    headers = checkpoint(blocks.where("first_number = 1").selectExpr("file_path", "records[0] AS header"))
+    unreadable = files.where("position < 0").join(headers, "file_path", "anti")
+    nothing = ("string(NULL) AS header", "1L AS first_number", "array(string(NULL)) AS records")
+    readable = lookup(blocks, headers, ["file_path"], "inner", "first_number")
+    return union_all([unreadable.selectExpr(*file, *nothing), readable])
 
 
 def record_blocks(named: DataFrame) -> DataFrame:
     """The files that have a `source_table`, as evenly spread blocks of `records` beside the file's `header`.
 
     `first_number` counts from 1 for the header itself. An unreadable file gives a single null record.
+    A file that is one cell of a table has to be read by one task, which only finds where its records end.
     """
-    files = named.where("source_table IS NOT NULL").select("file_path", "source_table", "file_bytes")
-    blocks = spread(files, "file_path").mapInArrow(_cut, from_arrow_schema(_BLOCK_SCHEMA))
-    return blocks.repartition("file_path", "first_number")
+    files = named.where("source_table IS NOT NULL")
+    if in_pieces(files):
+        return _blocks_of_pieces(files.select("file_path", "source_table", "position", "file_bytes"))
+    whole = spread(files.select("file_path", "source_table", "file_bytes"), "file_path")
+    return _cut(whole, _file_blocks).drop("part").repartition("file_path", "first_number")
 
 
 def split_cells(record: str) -> str:

@@ -1,16 +1,16 @@
 """Delivered CSV files: which table each is for, whether it is safe to load, and what it holds."""
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.functions import cells
 from mainstay.functions.sql import array, first_match, literal, literals
-from mainstay.operators.frames import aggregate, derive, literal_table
+from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.joins import lookup
 from mainstay.schemas import SOURCES, WATER_BREAKS
 from mainstay.sources.csv_records import record_blocks, split_cells
+from mainstay.sources.file_pieces import file_digests, one_row_per_file, read_pieces
 from mainstay.sources.storage import qualified
 
 _FILE_NAME = literal(rf"(?i)(?:\A|/)(?:[0-9]+-)?({'|'.join(source.name for source in SOURCES)})\.csv\z")
@@ -25,19 +25,10 @@ _COLUMNS = _per_table({source.name: source.columns for source in SOURCES})
 _PORTAL_HEADERS = _per_table({source.name: list(source.portal_headers) for source in SOURCES})
 
 
-def _as_scanned(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as a row. A file's delivery is its top folder, or '' if it lies in none."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # The scan passes over empty files, but they are in its listing and must be reported too.
-    empty = [(_as_scanned(uri), b"") for uri in found.inputFiles()]
-    listed = literal_table(spark, empty, "path string, content binary")
-    contents = found.select("path", "content").unionByName(listed.join(found, "path", "anti"))
-    relative_path = f"substring(path, {len(qualified(spark, folder)) + 2})"
-    files = contents.selectExpr(f"{relative_path} AS file_path", "content AS file_bytes")
+    """Every file below a folder, in pieces. A file's delivery is its top folder, or '' if it lies in none."""
+    found = read_pieces(spark, folder, "*.[cC][sS][vV]")
+    files = derive(found, file_path=f"substring(file_path, {len(qualified(spark, folder)) + 2})")
     return derive(files, delivery="regexp_extract(file_path, '^([^/]*)/', 1)")
 
 
@@ -48,7 +39,7 @@ def name_files(files: DataFrame) -> DataFrame:
 
 def with_candidates(named: DataFrame) -> DataFrame:
     """Each file's name columns, with the number of files that its delivery has for the same table."""
-    names = named.select("file_path", "delivery", "source_table")
+    names = one_row_per_file(named).select("file_path", "delivery", "source_table")
     rivals = aggregate(names, ["delivery", "source_table"], candidates="count(*)").where("candidates > 1")
     counted = lookup(names, rivals, ["delivery", "source_table"], row_id="file_path")
     return counted.selectExpr(*names.columns, "coalesce(candidates, 1) AS candidates")
@@ -148,7 +139,4 @@ def source_manifest(files: DataFrame) -> DataFrame:
         event_date_min="IF(count_if(faulty) = 0, min(incident_date), NULL)",
         event_date_max="IF(count_if(faulty) = 0, max(incident_date), NULL)",
     )
-    digests = named.selectExpr(
-        "file_path", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS sha256"
-    )
-    return with_candidates(named).join(digests, "file_path").join(contents, "file_path")
+    return with_candidates(named).join(file_digests(named), "file_path").join(contents, "file_path")

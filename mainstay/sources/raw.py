@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.errors import InputError
 from mainstay.functions.sql import literal
-from mainstay.operators.frames import derive
-from mainstay.operators.ordering import with_rank
-from mainstay.schemas import RAW_PREFIX, RECORD_NUMBER, Source
+from mainstay.operators.compare import row_hash
+from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.joins import lookup
+from mainstay.schemas import ORIGIN_COLUMNS, RAW_PREFIX, RECORD_NUMBER, Source
 from mainstay.sources.csv_records import record_blocks
 from mainstay.sources.deliveries import data_records, split_records, structure_violations
+from mainstay.sources.file_pieces import read_pieces
 from mainstay.sources.storage import checkpoint, committed_numbers
 from mainstay.sources.tables import read_folders
 
 # What a source read from CSV knows about each record's origin, beside its own columns.
-LINEAGE_COLUMNS = ("source_file", "source_row_number", RAW_PREFIX + RECORD_NUMBER)
+LINEAGE_COLUMNS = (*ORIGIN_COLUMNS, RAW_PREFIX + RECORD_NUMBER)
 _REPORTED_VIOLATIONS = 10
 
 
@@ -33,13 +35,18 @@ class RawLayer:
         return read_folders(self.spark, schema, [f"{self.folder}/{table}/load={load}" for load in self.loads()])
 
     def loaded_files(self) -> DataFrame:
-        return self._read("loaded_files", "file_path string, sha256 string")
+        return self._read("loaded_files", "file_path string, sha256 string, size_bytes bigint, header array<string>")
 
     def table(self, source: Source) -> DataFrame:
         """The raw records of one source, all text, with the file and record number that each came from."""
         text = ", ".join(f"{name} string" for name in source.columns)
         return self._read(source.name, f"source_file string, source_row_number bigint, {text}")
 
+    def numbered(self, source: Source) -> DataFrame:
+        """The same records with numeric record numbers. Of districts that use one number, the first loaded keeps it."""
+        load = "int(regexp_extract(_metadata.file_path, '/load=([0-9]+)/[^/]*$', 1))"
+        return with_record_numbers(self.table(source), load if self.loads() else "0")
+
     def quarantine(self) -> DataFrame:
         """Why each rejected or ambiguous file was kept out by the latest run."""
         return self.spark.read.parquet(f"{self.folder}/quarantine/reasons")
@@ -61,19 +68,23 @@ def as_columns(records: DataFrame, source: Source) -> DataFrame:
     return own.selectExpr("source_file", "source_row_number", *named_cells)
 
 
-def with_record_numbers(text: DataFrame) -> DataFrame:
-    """Give all-text records a numeric record number: their own if it is sound, else their place in the files."""
+def with_record_numbers(text: DataFrame, arrival: str = "0") -> DataFrame:
+    """Give all-text records a numeric record number that no other record has and no later delivery changes.
+
+    A record keeps its own number unless an earlier one, by the expression `arrival` and then by file and place,
+    has it too. Any other record gets a negative number, from a hash of its cells, file and place.
+    """
+    place = ", ".join([arrival, *(name for name in ORIGIN_COLUMNS if name in text.columns), row_hash(text.columns)])
     numbers = {RAW_PREFIX + RECORD_NUMBER: RECORD_NUMBER, RECORD_NUMBER: f"try_cast({RECORD_NUMBER} AS BIGINT)"}
-    typed = derive(text, **numbers)
-    if typed.selectExpr(f"count(DISTINCT {RECORD_NUMBER}) = count(*)").first()[0]:
-        return typed
-    placed = with_rank(typed, ["source_file", "source_row_number"])
-    return derive(placed, **{RECORD_NUMBER: "rank + 1"}).select(typed.columns)
+    typed = derive(text, **numbers, _place=f"struct({place})", _made=f"{row_hash(text.columns)} | shiftleft(1L, 63)")
+    holders = aggregate(typed, [RECORD_NUMBER], _n=f"count({RECORD_NUMBER})", _first="min_by(_made, _place)")
+    marked = lookup(typed, holders.where("_n > 1"), [RECORD_NUMBER], row_id="_made")
+    number = f"IF({RECORD_NUMBER} IS NULL OR _first <> _made, _made, {RECORD_NUMBER})"
+    return derive(marked, **{RECORD_NUMBER: number}).select(typed.drop("_place", "_made").columns)
 
 
 def _read_csv(spark: SparkSession, location: str, source: Source) -> DataFrame:
-    files = spark.read.format("binaryFile").load(location)
-    named = files.selectExpr("path AS file_path", f"{literal(source.name)} AS source_table", "content AS file_bytes")
+    named = derive(read_pieces(spark, location), source_table=literal(source.name))
     records = split_records(checkpoint(record_blocks(named)), portal_headers=True)
     if faults := structure_violations(records).take(_REPORTED_VIOLATIONS):
         raise InputError(f"{location} is malformed, for instance: {[tuple(fault) for fault in faults]}")
@@ -87,7 +98,7 @@ def read_source(spark: SparkSession, location: str, source: Source) -> DataFrame
     if location.startswith("table:"):
         raw = spark.table(location.removeprefix("table:"))
     elif location.startswith("raw:"):
-        raw = RawLayer(spark, location.removeprefix("raw:")).table(source)
+        return RawLayer(spark, location.removeprefix("raw:")).numbered(source)
     elif location.lower().endswith(".csv"):
         raw = _read_csv(spark, location, source)
     else:

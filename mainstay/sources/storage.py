@@ -4,6 +4,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 
@@ -83,13 +85,37 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise InputError(f"{path} holds files that are not an earlier output")
 
 
+def committed_folders(spark: SparkSession, prefix: str, marker: str = "_SUCCESS") -> list[str]:
+    """The names of the folders `<prefix>*` that hold a marker; by default, those that Spark finished writing."""
+    file_system, pattern = _locate(spark, f"{prefix}*/{marker}")
+    # A stream can leave thousands of folders, so their listing crosses from the JVM as one text.
+    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    return re.findall(f"([^/]+)/{marker}", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers))
+
+
 def committed_numbers(spark: SparkSession, prefix: str) -> list[int]:
     """The numbers N, ascending, for which Spark finished writing the folder `<prefix>N`."""
-    file_system, pattern = _locate(spark, f"{prefix}*/_SUCCESS")
-    # A stream leaves thousands of folders, so their listing crosses from the JVM as one text.
-    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
-    return sorted(map(int, re.findall(r"(\d+)/_SUCCESS", listing)))
+    return sorted(int(name.removeprefix(prefix.rpartition("/")[2])) for name in committed_folders(spark, prefix))
+
+
+class OwnFolders:
+    """Remembers the folders that were made through it, which are the only ones that it can remove."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+    @contextmanager
+    def making(self, spark: SparkSession, path: str) -> Iterator[str]:
+        is_new = not exists(spark, path)
+        yield path
+        if is_new:
+            self._made.add(path)
+
+    def remove_those_in(self, spark: SparkSession, needless: Iterable[str]) -> None:
+        for path in self._made.intersection(needless):
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
 
 
 def _plain(value: object) -> object:
