@@ -74,8 +74,8 @@ def match_events(events: DataFrame, assets: DataFrame, carry: Sequence[str] = ()
 
 
 def reliable_breaks(matched: DataFrame) -> DataFrame:
-    """The pipe and time of each reliable break: all that features and labels need."""
-    return matched.where("reliable_event").selectExpr("related_asset_id AS asset_id", "incident_date")
+    """The id, pipe and time of each reliable break: all that features and labels need."""
+    return matched.where("reliable_event").selectExpr("event_id", "related_asset_id AS asset_id", "incident_date")
 
 
 def disposition_counts(matched: DataFrame) -> DataFrame:

@@ -92,12 +92,29 @@ def window_complete(months: int, cutoff: datetime) -> str:
     return f"{add_months('as_of_date', months)} <= {literal(cutoff)}"
 
 
-def feature_panel(assets: DataFrame, breaks: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
+def _asserting_unique(rows: DataFrame, key: str, filled: Sequence[str], what: str) -> DataFrame:
+    """The same rows, in a plan that fails if their key is null or repeated or another of `filled` is null."""
+    others = {name: f"first({name})" for name in rows.columns if name != key}
+    sound = " AND ".join(["_copies = 1", *(f"{name} IS NOT NULL" for name in (key, *filled))])
+    complaint = f"{literal(f'{what} must be dated and have a unique {key}; see ')} || coalesce({key}, 'null')"
+    return aggregate(rows, [key], _copies="count(*)", **others).where(f"IF({sound}, true, raise_error({complaint}))")
+
+
+def feature_panel(
+    assets: DataFrame, breaks: DataFrame, timeline: Timeline = Timeline(), check_keys: bool = True
+) -> DataFrame:
     """One row per pipe and prediction date: the model inputs, the 12-month label and the split.
 
     `assets` is a standardised register or the pipe dimension; `breaks` are its reliable breaks. A
     break exactly on a date belongs to that date's label, not to its history.
+
+    The plan fails on an eligible pipe or a break that is undated or has a null or repeated id. Turn `check_keys`
+    off, and save a shuffle, only if the same plan has just flagged such records.
     """
+    if check_keys:
+        eligible = assets.where("model_asset_eligible")
+        assets = _asserting_unique(eligible, "asset_id", ["installation_date"], "eligible pipes")
+        breaks = _asserting_unique(breaks, "event_id", ["incident_date", "asset_id"], "reliable breaks")
     return _labelled(assets, breaks, timeline).drop("next_break_date")
 
 

@@ -1,17 +1,17 @@
 """A stored, classified break log that takes in new records without being rebuilt."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from mainstay.errors import InputError
 from mainstay.functions.sql import literals
-from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.compare import row_hash
+from mainstay.operators.frames import aggregate, concurrently, derive
 from mainstay.operators.joins import lookup
 from mainstay.operators.matching import DISPOSITIONS, MATCH_FIELDS, match_events
 from mainstay.operators.standardize import parse_cells
 from mainstay.schemas import RECORD_NUMBER, WATER_BREAKS
 from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import checkpoint
+from mainstay.sources.storage import checkpoint, scratch_folder
 
 # `withdrawn` marks a record that was reliable until its incident id turned up again.
 LOG_SCHEMA = (
@@ -20,29 +20,47 @@ LOG_SCHEMA = (
 )
 # Dispositions that a repeated id cannot change: its own, and those that take precedence over it.
 _SETTLED = DISPOSITIONS[: DISPOSITIONS.index("invalid_event_id") + 1]
+_REPORTED_NUMBERS = 10
 
 
 def open_break_log(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/break_log", LOG_SCHEMA, [RECORD_NUMBER])
+    lookups = [RECORD_NUMBER, "event_id", "related_asset_id"]
+    return KeyedTable(spark, f"{folder}/break_log", LOG_SCHEMA, [RECORD_NUMBER], lookups)
+
 
+def searchable_register(assets: DataFrame) -> KeyedTable:
+    """A scratch copy of a parsed register, in which a batch finds its pipes without a scan."""
+    spark, schema = assets.sparkSession, ", ".join(f"{name} {kind}" for name, kind in assets.dtypes)
+    register = KeyedTable(spark, scratch_folder(spark, "register"), schema, [RECORD_NUMBER], ["asset_id"])
+    register.upsert(assets, version=0)
+    return register
 
-def among(values: DataFrame, column: str, row_id: str = RECORD_NUMBER) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows of a large table whose `column` is in a one-column table of values."""
-    wanted = values.toDF(column).distinct()
-    return lambda rows: lookup(rows, wanted, [column], "semi", row_id)
 
+def _unseen(arrived: DataFrame, log: KeyedTable) -> DataFrame:
+    """The records that the log lacks, once no number is known to stand for two different records."""
+    stored = log.find(RECORD_NUMBER, arrived.select(RECORD_NUMBER))
+    facts = f"{row_hash(['event_id', 'related_asset_id', 'incident_date'])} AS facts"
+    claims = arrived.selectExpr(RECORD_NUMBER, facts, "1 AS new").union(stored.selectExpr(RECORD_NUMBER, facts, "0"))
+    numbers = aggregate(claims, [RECORD_NUMBER], clash="min(facts) <> max(facts) OR sum(new) > 1")
+    if clashes := numbers.where("clash").orderBy(RECORD_NUMBER).take(_REPORTED_NUMBERS):
+        raise InputError(f"record numbers stand for several records, for instance: {[row[0] for row in clashes]}")
+    return arrived.join(stored, RECORD_NUMBER, "anti")
 
-def _changes(arrivals: DataFrame, assets: DataFrame, log: KeyedTable, version: int) -> DataFrame:
+
+def _changes(arrivals: DataFrame, register: KeyedTable, log: KeyedTable) -> DataFrame:
     """The new records, classified, and the stored records whose incident id one of them repeats."""
-    arrived = checkpoint(parse_cells(arrivals.selectExpr(*MATCH_FIELDS).distinct(), WATER_BREAKS))
-    namesakes = checkpoint(log.read(before=version, only=among(arrived.select("event_id"), "event_id")))
-    fresh = arrived.join(namesakes, RECORD_NUMBER, "anti")
+    arrived = checkpoint(parse_cells(arrivals.selectExpr(*MATCH_FIELDS), WATER_BREAKS).distinct())
+    fresh, namesakes, pipes = concurrently(
+        log.spark,
+        lambda: _unseen(arrived, log),
+        lambda: checkpoint(log.find("event_id", arrived.select("event_id"))),
+        lambda: register.find("asset_id", arrived.select("related_asset_id")),
+    )
     holders = fresh.select("event_id").unionByName(namesakes.select("event_id"))
     repeated = aggregate(holders, ["event_id"], _copies="count(event_id)").where("_copies > 1")
 
     counted = lookup(fresh, repeated, ["event_id"])
     flagged = derive(counted, invalid_primary_key="event_id IS NULL OR _copies IS NOT NULL")
-    pipes = among(arrived.select("related_asset_id"), "asset_id")(assets)
     classified = derive(match_events(flagged, pipes), withdrawn="false")
     revised = derive(
         lookup(namesakes.where(f"event_disposition NOT IN ({literals(_SETTLED)})"), repeated, ["event_id"], "semi"),
@@ -53,10 +71,11 @@ def _changes(arrivals: DataFrame, assets: DataFrame, log: KeyedTable, version: i
     return classified.select(log.columns).unionByName(revised)
 
 
-def take_in(arrivals: DataFrame, assets: DataFrame, log: KeyedTable, version: int) -> None:
+def take_in(arrivals: DataFrame, register: KeyedTable, log: KeyedTable, version: int) -> None:
     """Store raw break records as one version of the log, revising earlier records whose id they repeat.
 
-    A record never changes once it has its number, so one that is delivered again changes nothing.
+    A record never changes once it has its number, so one that is delivered again changes nothing. If a number
+    comes with another incident, pipe or date than is stored under it, the batch is refused and nothing is written.
     """
-    if version not in log.versions():
-        log.upsert(_changes(arrivals, assets, log, version), version)
+    if version >= log.next_version():
+        log.upsert(_changes(arrivals, register, log), version)

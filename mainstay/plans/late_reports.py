@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from mainstay.operators.compare import keyed_differences
 from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.panel import feature_panel
-from mainstay.plans.break_log import among, open_break_log, take_in
+from mainstay.plans.break_log import open_break_log, searchable_register, take_in
 from mainstay.schemas import PANEL_COLUMNS, PANEL_KEY, TABLE_SCHEMAS, TARGET
 from mainstay.sources.keyed_table import KeyedTable
 from mainstay.sources.storage import checkpoint, pin_settings
 from mainstay.timeline import Timeline
 
 RESTATED_COLUMNS = ("past_break_count", "breaks_last_3y", "years_since_last_break", TARGET)
+_PANEL_SCHEMA = TABLE_SCHEMAS["feature_panel"]
 
 
 class PanelStore:
@@ -24,26 +25,26 @@ class PanelStore:
     def __init__(self, assets: DataFrame, folder: str, timeline: Timeline = Timeline()):
         spark = assets.sparkSession
         pin_settings(spark, folder, timeline.to_json())
-        self.assets, self.timeline = checkpoint(assets), timeline
+        self.register, self.timeline = searchable_register(assets), timeline
         self.log = open_break_log(spark, folder)
-        self.panel = KeyedTable(spark, f"{folder}/feature_panel", TABLE_SCHEMAS["feature_panel"], PANEL_KEY)
+        self.panel = KeyedTable(spark, f"{folder}/feature_panel", _PANEL_SCHEMA, PANEL_KEY, ["asset_id"])
 
     def initialize(self, raw_events: DataFrame) -> None:
         """Store the first log and panel, unless they are there."""
-        take_in(raw_events, self.assets, self.log, version=0)
+        take_in(raw_events, self.register, self.log, version=0)
         breaks = reliable_breaks(self.log.read(before=1))
-        self.panel.upsert(feature_panel(self.assets, breaks, self.timeline), version=0)
+        self.panel.upsert(feature_panel(self.register.read(), breaks, self.timeline, check_keys=False), version=0)
 
     def refresh(self, late_events: DataFrame) -> DataFrame:
         """Take in raw records and upsert the pipe-years that they change; return those, old and new."""
         version = self.log.next_version()
-        take_in(late_events, self.assets, self.log, version)
+        take_in(late_events, self.register, self.log, version)
         pending = self.log.changes(since=self.panel.next_version())
         touched = pending.where("reliable_event OR withdrawn").select("related_asset_id")
-        breaks = reliable_breaks(self.log.read(only=among(touched, "related_asset_id")))
+        breaks = reliable_breaks(self.log.find("related_asset_id", touched))
         sides = {
-            "old": self.panel.read(only=among(touched, "asset_id", row_id="as_of_date")),
-            "new": feature_panel(among(touched, "asset_id")(self.assets), breaks, self.timeline),
+            "old": self.panel.find("asset_id", touched),
+            "new": feature_panel(self.register.find("asset_id", touched), breaks, self.timeline, check_keys=False),
         }
         restated = checkpoint(keyed_differences(sides, PANEL_KEY, tolerance=0.0))
         current = (name if name in PANEL_KEY else f"new_{name} AS {name}" for name in PANEL_COLUMNS)

@@ -1,75 +1,136 @@
-"""Upserts by key on plain Parquet, for streams and refreshes.
+"""Upserts by key on plain Parquet, for streams and refreshes, at a cost that follows the batch and not the table.
 
-An upsert writes only its changed rows, to a numbered folder, so its cost follows the batch and not the
-table. A folder counts once Spark has committed it. Readers thus never see half an upsert, and repeating
-a version after a stop changes nothing. Now and then a snapshot is written, so that a read merges few folders.
-Nothing is deleted here. Folders numbered below the last snapshot but one may be expired by the storage.
+An upsert writes only its changed rows, to a numbered folder that counts once Spark has committed it. Readers thus
+never see half an upsert, and repeating a version after a stop changes nothing. Rows are stored sorted once per
+lookup column, so that Parquet's statistics lead a lookup to a few pages. Every `fan_in` folders of one size are
+merged into one of the next, so a read opens few folders and a row is rewritten only a few times in its life.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mainstay.functions.sql import array, literals
 from mainstay.operators.frames import aggregate
-from mainstay.sources.storage import committed_numbers
-from mainstay.sources.tables import read_folders, write_parquet
+from mainstay.operators.joins import lookup
+from mainstay.sources.storage import OwnFolders, committed_folders
+from mainstay.sources.tables import read_folders, replacing
+
+# A batch with more distinct values than this touches most pages anyway, and is joined to a scan instead.
+MAX_SOUGHT_VALUES = 2_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+
+
+class _Span(NamedTuple):
+    """A folder with the newest row of every key that the versions from `first` to `last` wrote."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. It takes one writer at a time."""
+    """A table with one row per key. It takes one writer at a time. A key's `lookups` columns never change."""
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    lookups: Sequence[str] = ()
+    fan_in: int = 8
+    _written: OwnFolders = field(default_factory=OwnFolders, compare=False)
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = committed_numbers(self.spark, f"{self.folder}/{kind}-")
-        return [number for number in numbers if before is None or number < before]
-
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        stored = f"{self.schema}, _version bigint, _removed boolean"
-        return read_folders(self.spark, stored, [f"{self.folder}/{kind}-{number}" for number in numbers])
-
-    def versions(self, before: int | None = None) -> list[int]:
-        return self._numbers("changes", before)
+    def _path(self, span: _Span) -> str:
+        return f"{self.folder}/versions-{span.first}-{span.last}"
+
+    def _stored(self) -> list[_Span]:
+        names = committed_folders(self.spark, f"{self.folder}/versions-")
+        return [_Span(*map(int, name.split("-")[1:])) for name in names]
+
+    def _cover(self, before: int | None = None) -> list[_Span]:
+        """The fewest folders that hold all versions, or all before one, oldest first."""
+        cover = []
+        for span in sorted(self._stored(), key=lambda span: (span.first, -span.last)):
+            if (before is None or span.last < before) and (not cover or span.first > cover[-1].last):
+                cover.append(span)
+        return cover
+
+    def _scan(self, spans: Sequence[_Span], order: int = 0) -> DataFrame:
+        stored = f"{self.schema}, _version bigint, _removed boolean, _order int, _hash bigint"
+        return read_folders(self.spark, stored, list(map(self._path, spans))).where(f"_order = {order}")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return aggregate(rows, self.keys, row="max_by(struct(*), _version)").select("row.*")
+
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        hashes = array(f"xxhash64({name})" for name in self.lookups or self.keys[:1])
+        copies = rows.selectExpr(*self.columns, "_version", "_removed", f"posexplode({hashes}) AS (_order, _hash)")
+        if self.lookups and (span.first == 0 or span.first < span.last):
+            # A large folder has many files. Dealt by range, only one of them can hold a value.
+            copies = copies.repartitionByRange("_order", "_hash")
+        with self._written.making(self.spark, self._path(span)) as path:
+            replacing(copies.sortWithinPartitions("_order", "_hash"), path).options(**_SMALL_PAGES).parquet(path)
+
+    def _merge_up_to(self, last: int) -> None:
+        """Merge the largest aligned block of versions that ends here. Version 0, the first load, stays as it is."""
+        size = 1
+        while last > 0 and last % (size * self.fan_in) == 0:
+            size *= self.fan_in
+        if len(spans := [span for span in self._cover(last + 1) if span.first > last - size]) > 1:
+            self._write(self._newest(self._scan(spans)), _Span(last - size + 1, last))
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that a merge has made needless. Those of earlier runs are left for the storage to expire."""
+        return sorted(map(self._path, set(self._stored()) - set(self._cover())))
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return max((span.last for span in self._stored()), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int, remove_if: str = "false") -> None:
-        """Store rows with distinct keys as a version, unless it is there. `remove_if` marks rows that delete."""
-        if version not in self.versions():
-            marked = rows.selectExpr(*self.columns, f"{version}L AS _version", f"{remove_if} AS _removed")
-            write_parquet(marked, f"{self.folder}/changes-{version}")
-        last_snapshot = max(self._numbers("snapshot"), default=0)
-        if version - last_snapshot >= self.snapshot_every:
-            write_parquet(self.read(before=version + 1), f"{self.folder}/snapshot-{version}")
+        """Store rows with distinct keys as a version, unless it is there. `remove_if` marks rows that delete.
+
+        Folders that this object wrote are removed one upsert after their merge, which gives readers time to finish.
+        """
+        if version >= self.next_version():
+            marked = rows.selectExpr("*", f"{version}L AS _version", f"{remove_if} AS _removed")
+            self._write(marked, _Span(version, version))
+            self._written.remove_those_in(self.spark, self.replaced_folders())
+            self._merge_up_to(version - 1)
 
     def changes(self, since: int) -> DataFrame:
-        """Every row written from a version on, including those that later versions replace."""
-        return self._scan("changes", [number for number in self.versions() if number >= since]).select(self.columns)
+        """The rows written from a version on. A key may come once per version, and its newest row always does."""
+        spans = [span for span in self._cover() if span.last >= since]
+        return self._scan(spans).where(f"_version >= {since}").select(self.columns)
+
+    def _current(self, spans: list[_Span], scan: Callable[[list[_Span]], DataFrame]) -> DataFrame:
+        merged = scan(spans[:1])
+        if len(spans) > 1:
+            later = self._newest(scan(spans[1:]))
+            merged = merged.join(later, list(self.keys), "anti").unionByName(later)
+        return merged.where("_removed IS NOT TRUE").select(self.columns)
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or the rows as they stood before a version.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the latest version or after the first."""
+        return self._current(self._cover(before), self._scan)
 
-        `only` narrows the stored rows before they are merged. It may look only at columns that never
-        change for a key.
-        """
-        versions, snapshot = self.versions(before), self._numbers("snapshot", before)[-1:]
-        base = self._scan("snapshot", snapshot) if snapshot else self._scan("changes", versions[:1])
-        merged = only(base)
-        if later := [number for number in versions if number > (snapshot or versions)[0]]:
-            newest = aggregate(only(self._scan("changes", later)), self.keys, row="max_by(struct(*), _version)")
-            replaced = newest.select(F.col("row.*"))
-            merged = merged.join(replaced, list(self.keys), "anti").unionByName(replaced)
-        return merged.where("_removed IS NOT TRUE").select(self.columns)
+    def find(self, column: str, values: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` whose lookup `column` is in a one-column table of values."""
+        spans, order, wanted = self._cover(before), self.lookups.index(column), values.toDF(column).dropna().distinct()
+        hashes = wanted.selectExpr(f"xxhash64({column})").limit(MAX_SOUGHT_VALUES + 1).collect() if spans else []
+        if not hashes:
+            return self._current([], self._scan)
+
+        def scan(some: list[_Span]) -> DataFrame:
+            if len(hashes) > MAX_SOUGHT_VALUES:
+                return lookup(self._scan(some, order), wanted, [column], "semi", self.keys[-1])
+            pages = self._scan(some, order).where(f"_hash IN ({literals(row[0] for row in hashes)})")
+            return pages.join(wanted.hint("broadcast"), column, "semi")
+
+        return self._current(spans, scan)

@@ -15,10 +15,10 @@ from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.matching import MATCH_FIELDS
 from mainstay.operators.panel import RECENT_MONTHS
 from mainstay.operators.standardize import parse_cells
-from mainstay.plans.break_log import among, open_break_log, take_in
+from mainstay.plans.break_log import open_break_log, searchable_register, take_in
 from mainstay.schemas import WATER_BREAKS, WATER_MAINS
 from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import checkpoint, pin_settings
+from mainstay.sources.storage import pin_settings
 from mainstay.streaming.files import Arrivals
 
 HISTORY_SCHEMA = (
@@ -29,11 +29,12 @@ _EXTREMES = {"first_break_date": "min", "last_break_date": "max"}
 
 
 def open_histories(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/break_histories", HISTORY_SCHEMA, ["asset_id"])
+    return KeyedTable(spark, f"{folder}/break_histories", HISTORY_SCHEMA, ["asset_id"], ["asset_id"])
 
 
-def _register(raw_assets: DataFrame) -> DataFrame:
-    return checkpoint(parse_cells(raw_assets.select("source_object_id", "asset_id", "installation_date"), WATER_MAINS))
+def _register(raw_assets: DataFrame) -> KeyedTable:
+    needed = raw_assets.select("source_object_id", "asset_id", "installation_date")
+    return searchable_register(parse_cells(needed, WATER_MAINS))
 
 
 def _reports(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
@@ -42,11 +43,11 @@ def _reports(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
 
 def watch_breaks(raw_assets: DataFrame, arrivals: Arrivals, output: str) -> StreamingQuery:
     """Keep the classified break log in `output` equal to a match of all reports so far."""
-    spark, assets = raw_assets.sparkSession, _register(raw_assets)
+    spark, register = raw_assets.sparkSession, _register(raw_assets)
     log = open_break_log(spark, output)
 
     def apply_batch(reports: DataFrame, batch: int) -> None:
-        take_in(reports, assets, log, batch)
+        take_in(reports, register, log, batch)
 
     return arrivals.start(_reports(spark, arrivals), output, apply_batch)
 
@@ -64,28 +65,29 @@ def _summarize(records: DataFrame, scoring_date: datetime) -> DataFrame:
     )
 
 
-def _changed_histories(log: KeyedTable, histories: KeyedTable, batch: int, scoring_date: datetime) -> DataFrame:
+def _changed_histories(log: KeyedTable, histories: KeyedTable, scoring_date: datetime) -> DataFrame:
     """New breaks are added to the stored totals. Only a pipe that lost a break is counted afresh."""
     changes = log.changes(since=histories.next_version())
     gained = _summarize(changes.where("reliable_event"), scoring_date)
-    stored = histories.read(before=batch, only=among(gained.select("asset_id"), "asset_id", row_id="asset_id"))
+    stored = histories.find("asset_id", gained.select("asset_id"))
     totals = {name: f"{_EXTREMES.get(name, 'sum')}({name})" for name in histories.columns if name != "asset_id"}
     grown = aggregate(stored.unionByName(gained), ["asset_id"], **totals)
     lost = changes.where("withdrawn").select("related_asset_id")
     if lost.isEmpty():
         return grown
-    recounted = _summarize(log.read(before=batch + 1, only=among(lost, "related_asset_id")), scoring_date)
+    recounted = _summarize(log.find("related_asset_id", lost), scoring_date)
     return grown.join(recounted, "asset_id", "anti").unionByName(recounted)
 
 
 def watch_histories(raw_assets: DataFrame, arrivals: Arrivals, output: str, scoring_date: datetime) -> StreamingQuery:
     """Keep the break log as `watch_breaks` does, and with it one row per pipe that has a reliable break."""
-    spark, assets = raw_assets.sparkSession, _register(raw_assets)
+    spark, register = raw_assets.sparkSession, _register(raw_assets)
     pin_settings(spark, output, {"scoring_date": scoring_date.isoformat()})
     log, histories = open_break_log(spark, output), open_histories(spark, output)
 
     def apply_batch(reports: DataFrame, batch: int) -> None:
-        take_in(reports, assets, log, batch)
-        histories.upsert(_changed_histories(log, histories, batch, scoring_date), batch, remove_if="break_count = 0")
+        take_in(reports, register, log, batch)
+        if batch >= histories.next_version():
+            histories.upsert(_changed_histories(log, histories, scoring_date), batch, remove_if="break_count = 0")
 
     return arrivals.start(_reports(spark, arrivals), output, apply_batch)

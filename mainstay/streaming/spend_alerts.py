@@ -8,6 +8,9 @@ from mainstay.sources.keyed_table import KeyedTable
 from mainstay.sources.storage import pin_settings
 from mainstay.streaming.files import Arrivals
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def open_alerts(spark: SparkSession, folder: str) -> KeyedTable:
     schema = f"warehouse_name string, usage_date date, credits_used {CREDITS}"
@@ -19,15 +22,21 @@ def watch_spend(
 ) -> StreamingQuery:
     """Keep one alert per warehouse and day above the limit. A refund that brings a day back under removes it.
 
-    Rows come weeks late, so there is no watermark. The state is one sum per warehouse and day.
+    Rows come weeks late, so there is no watermark. The state is one sum per warehouse and day, kept for
+    ever, and therefore in RocksDB and not on the heap. A stream that was started with another store keeps it.
     """
     pin_settings(spark, output, {"limit": limit})
     alerts = open_alerts(spark, output)
 
     def apply_batch(days: DataFrame, batch: int) -> None:
-        if batch in alerts.versions():
+        if batch < alerts.next_version():
             # A replayed batch is already stored, but Spark commits its state only as the rows are consumed.
             days.write.format("noop").mode("overwrite").save()
         alerts.upsert(days, batch, remove_if=f"credits_used <= {limit}")
 
-    return arrivals.start(daily_spend(arrivals.read(spark, "warehouse_metering")), output, apply_batch)
+    usual_store = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return arrivals.start(daily_spend(arrivals.read(spark, "warehouse_metering")), output, apply_batch)
+    finally:
+        spark.conf.set(_STATE_STORE, usual_store)
