@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.models.boosting import BoostingSettings
 from mainstay.models.contract import validate_panel
+from mainstay.models.forecast import PLANNING_MONTHS, break_forecast
 from mainstay.models.logistic import LogisticSettings
 from mainstay.operators import planner, usage
 from mainstay.operators.budgets import BUDGET_PCTS
@@ -25,13 +26,16 @@ from mainstay.plans.comparison import compare_models
 from mainstay.plans.late_reports import PanelStore
 from mainstay.plans.network import Network
 from mainstay.plans.outputs import Results
+from mainstay.plans.priority_history import PriorityHistory
+from mainstay.plans.regional import build_regional_dataset
 from mainstay.plans.repair_run import run_repair_priorities
-from mainstay.plans.scoring import publish_priorities
+from mainstay.plans.scoring import open_bundle, publish_priorities
 from mainstay.queries.catalog import all_queries
-from mainstay.schemas import WATER_BREAKS, WATER_MAINS
+from mainstay.schemas import DRIVER_RANKS, WATER_BREAKS, WATER_MAINS
 from mainstay.session import build_session
 from mainstay.sources.deliveries import read_drop_folder
 from mainstay.sources.raw import read_source
+from mainstay.sources.storage import read_json
 from mainstay.sources.tables import write_csv, write_parquet
 from mainstay.streaming.breaks import watch_histories
 from mainstay.streaming.files import Arrivals
@@ -44,6 +48,10 @@ Command = Callable[[SparkSession, Args], int | None]
 SHOWN_ROWS = 500
 _TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD"}
 _LOCATION = "a Parquet path, a .csv file or glob, raw:<raw layer folder> or table:<catalog name>"
+_TREE_SETTINGS = {
+    name: getattr(BoostingSettings, name)
+    for name in ("max_depth", "min_child_weight", "row_sample", "column_sample", "l2", "l1", "seed")
+}
 
 
 def _required(description: str) -> dict:
@@ -70,11 +78,16 @@ BOOSTING = {
     "rounds": {"type": int, "default": BoostingSettings.max_rounds, "help": "the most trees to grow"},
     "patience": {"type": int, "default": BoostingSettings.patience, "help": "trees without a gain before stopping"},
     "learning-rate": {"type": float, "default": BoostingSettings.learning_rate},
+    **{name.replace("_", "-"): {"type": type(value), "default": value} for name, value in _TREE_SETTINGS.items()},
 }
 SCORING = {
     "scoring-date": {**_TIME, "help": "the cutoff if left out"},
     "criticality-weight": {"type": float, "default": PriorityPolicy.criticality_weight},
 }
+BUNDLE = {"bundle": _required("folder of a saved survival model")}
+DRIVERS = {"drivers": {"type": int, "default": len(DRIVER_RANKS), "help": "reasons to give for each pipe's risk"}}
+REPORT = {"report": {"help": "where to write all rows, as CSV if this ends in .csv; only the first are shown"}}
+EXPECTED = "a JSON document that maps measures to their expected counts"
 PRIORITIES = {"priorities": _required("output folder of score")}
 ARRIVALS = {
     "input": _required("folder in which Parquet files arrive"),
@@ -107,7 +120,8 @@ def _warehouse(spark: SparkSession, args: Args) -> warehouse.Warehouse:
 
 
 def _boosting(args: Args) -> BoostingSettings:
-    return BoostingSettings(learning_rate=args.learning_rate, max_rounds=args.rounds, patience=args.patience)
+    trees = {name: getattr(args, name) for name in _TREE_SETTINGS}
+    return BoostingSettings(learning_rate=args.learning_rate, max_rounds=args.rounds, patience=args.patience, **trees)
 
 
 def _arrivals(args: Args) -> Arrivals:
@@ -119,6 +133,17 @@ def _show(report: DataFrame, failed_if: str | None = None) -> int:
     return int(bool(failed_if) and not report.where(failed_if).isEmpty())
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    (write_csv if path.endswith(".csv") else write_parquet)(rows, path)
+
+
+def _report(rows: DataFrame, args: Args) -> None:
+    """Show the head of a report that grows with the data, and write all of it on request."""
+    if args.report:
+        _write(rows, args.report)
+    _show(rows)
+
+
 @_command("load-raw", DROP_FOLDER, OUTPUT)
 def _load_raw(spark: SparkSession, args: Args) -> None:
     """Load delivered CSV files into the raw layer, and write their inventory."""
@@ -139,10 +164,17 @@ def _build_dataset(spark: SparkSession, args: Args) -> None:
     _show(dataset.reconciliation(dataset.build_dataset(_network(spark, args), args.output)))
 
 
-@_command("validate-dataset", NETWORK, OUTPUT)
+@_command("build-regional", DROP_FOLDER, OUTPUT, TIMELINE, REPORT)
+def _build_regional(spark: SparkSession, args: Args) -> None:
+    """Build one dataset from all districts' delivered CSV files."""
+    _report(build_regional_dataset(read_drop_folder(spark, args.input), args.output, _timeline(args)), args)
+
+
+@_command("validate-dataset", NETWORK, OUTPUT, {"expected": {"help": EXPECTED}})
 def _validate_dataset(spark: SparkSession, args: Args) -> int:
     """Build the dataset twice and prove it against the sources."""
-    return _show(validation.validate_dataset(_network(spark, args), args.output), "status = 'FAIL'")
+    expected = read_json(spark, args.expected) if args.expected else None
+    return _show(validation.validate_dataset(_network(spark, args), args.output, expected), "status = 'FAIL'")
 
 
 @_command("check-contract", DATASET)
@@ -174,6 +206,13 @@ def _test_layers(spark: SparkSession, args: Args) -> int:
     return _show(verdicts, "status = 'FAIL'")
 
 
+@_command("check-counts", WAREHOUSE, {"expected": _required(EXPECTED)}, OUTPUT)
+def _check_counts(spark: SparkSession, args: Args) -> int:
+    """Accept or reject the curated layer by its funnel, dispositions and feature totals."""
+    verdicts = warehouse.check_expected_counts(_warehouse(spark, args), read_json(spark, args.expected), args.output)
+    return _show(verdicts, "status = 'FAIL'")
+
+
 @_command("rule-score", WAREHOUSE)
 def _rule_score(spark: SparkSession, args: Args) -> None:
     """Publish the points score of the curated feature table, and its backtest."""
@@ -216,16 +255,40 @@ def _train_survival(spark: SparkSession, args: Args) -> None:
     survival.backtest_survival(Results.open(spark, args.data), args.output, _boosting(args), args.strict)
 
 
-@_command("score", NETWORK, {"bundle": _required("folder of a saved survival model")}, OUTPUT, SCORING)
+@_command("score", NETWORK, BUNDLE, OUTPUT, SCORING, DRIVERS)
 def _score(spark: SparkSession, args: Args) -> None:
     """Publish the ranked repair list of a saved model."""
     network, policy = _network(spark, args), PriorityPolicy(args.criticality_weight)
-    published = publish_priorities(
-        network.assets, network.breaks, args.bundle, args.output, network.timeline, args.scoring_date, policy
-    )
+    settings = (network.timeline, args.scoring_date, policy, args.drivers)
+    published = publish_priorities(network.assets, network.breaks, args.bundle, args.output, *settings)
     _show(planner.band_counts(published.table("priorities")))
 
 
+@_command("add-to-history", NETWORK, BUNDLE, {"history": _required("folder of the lists")}, SCORING, DRIVERS, REPORT)
+def _add_to_history(spark: SparkSession, args: Args) -> None:
+    """Store one date's repair list, and show how pipes moved since the list before."""
+    network = _network(spark, args)
+    history = PriorityHistory(network.assets, network.breaks, args.history, network.timeline)
+    moves = history.add(args.bundle, args.scoring_date, PriorityPolicy(args.criticality_weight), args.drivers)
+    _report(moves.orderBy("priority_rank"), args)
+
+
+@_command(
+    "forecast",
+    NETWORK,
+    BUNDLE,
+    REPORT,
+    {
+        "months": {"type": int, "nargs": "+", "default": PLANNING_MONTHS, "help": "the planning horizons"},
+        "scale": {"type": float, "default": 1.0, "help": "spread of the log time to a break"},
+    },
+)
+def _forecast(spark: SparkSession, args: Args) -> None:
+    """Forecast the breaking pipes of each pressure zone and material."""
+    snapshot, model = _network(spark, args).snapshot(), open_bundle(spark, args.bundle)
+    _report(break_forecast(snapshot, model, horizon_months=args.months, scale=args.scale), args)
+
+
 @_command("run", NETWORK, OUTPUT, BOOSTING, SCORING)
 def _run(spark: SparkSession, args: Args) -> None:
     """Go from the raw sources to a freshly trained repair list, continuing after the last finished stage."""
@@ -253,26 +316,28 @@ def _work_list(spark: SparkSession, args: Args) -> None:
     _show(work.entries)
 
 
-@_command("show-pipe", DATASET, {"asset-id": _required("the pipe"), "priorities": {"help": "output folder of score"}})
+@_command(
+    "show-pipe", DATASET, {"asset-id": _required("the pipe"), "priorities": {"help": "output folder of score"}}, REPORT
+)
 def _show_pipe(spark: SparkSession, args: Args) -> None:
     """Spot-check one pipe: its break records, its panel rows and its place on the repair list."""
     stored = Results.open(spark, args.dataset)
     breaks, panel = stored.table("breaks"), stored.table("feature_panel")
     own_breaks = breaks.where(breaks.related_asset_id == args.asset_id).orderBy(breaks.incident_date.desc())
-    _show(own_breaks.select("event_id", "incident_date", "event_disposition", "break_nature", "break_cause"))
+    _report(own_breaks.select("event_id", "incident_date", "event_disposition", "break_nature", "break_cause"), args)
     _show(panel.where(panel.asset_id == args.asset_id).orderBy("as_of_date"))
     if args.priorities:
         priorities = Results.open(spark, args.priorities).table("priorities")
         priorities.where(priorities.asset_id == args.asset_id).show(vertical=True, truncate=False)
 
 
-@_command("refresh-panel", NETWORK, OUTPUT)
+@_command("refresh-panel", NETWORK, OUTPUT, REPORT)
 def _refresh_panel(spark: SparkSession, args: Args) -> None:
     """Merge break records into a stored feature panel. The first run creates it."""
     network = _network(spark, args)
     store = PanelStore(network.assets, args.output, network.timeline)
-    if store.panel.versions():
-        _show(store.refresh(network.raw_events))
+    if store.panel.next_version():
+        _report(store.refresh(network.raw_events), args)
     else:
         store.initialize(network.raw_events)
 
@@ -314,8 +379,7 @@ def _query(spark: SparkSession, args: Args) -> None:
     elif args.output is None:
         _show(known[args.name](spark, args.data))
     else:
-        write = write_csv if args.output.endswith(".csv") else write_parquet
-        write(known[args.name](spark, args.data), args.output)
+        _write(known[args.name](spark, args.data), args.output)
 
 
 @_command("export-csv", {"table": _required("a Parquet table that a job wrote")}, OUTPUT)

@@ -1,5 +1,6 @@
 """Platt scaling: per horizon, a logistic map from the trees' raw risk to the rate really seen."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -33,7 +34,9 @@ def _log_odds(risk: str) -> str:
     return logit(clip(risk, RISK_CLIP, 1 - RISK_CLIP))
 
 
-def with_calibrated_risks(raw: DataFrame, calibrators: dict[int, Calibrator]) -> DataFrame:
+def with_calibrated_risks(
+    raw: DataFrame, calibrators: dict[int, Calibrator], horizon_months: Sequence[int] = HORIZON_MONTHS
+) -> DataFrame:
     """Add `risk_<n>m`, never below the risk of a shorter horizon. Without a calibrator, the raw risk stands."""
 
     def calibrated(months: int) -> str:
@@ -42,8 +45,8 @@ def with_calibrated_risks(raw: DataFrame, calibrators: dict[int, Calibrator]) ->
         fit = calibrators[months]
         return sigmoid(f"{literal(fit.intercept)} + {literal(fit.slope)} * {_log_odds(f'raw_risk_{months}m')}")
 
-    names = [f"risk_{months}m" for months in HORIZON_MONTHS]
-    risks = derive(raw, **dict(zip(names, map(calibrated, HORIZON_MONTHS))))
+    names = [f"risk_{months}m" for months in sorted(horizon_months)]
+    risks = derive(raw, **dict(zip(names, map(calibrated, sorted(horizon_months)))))
     return derive(risks, **{names[end]: f"greatest({', '.join(names[: end + 1])})" for end in range(1, len(names))})
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainstay.errors import InputError
 from mainstay.functions.durations import DAYS_PER_MONTH
 from mainstay.functions.probability import clip
 from mainstay.functions.sql import literal
@@ -75,23 +76,29 @@ def _tree_values(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
     return np.array([tree[path].leaf_value for path in leaves]).take(reached)
 
 
-def with_raw_risks(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add the margin, the median time to a break and the raw risk per horizon, for a log-normal time of scale 1.
+def with_raw_risks(
+    rows: DataFrame, forest: Forest, horizon_months: Sequence[int] = HORIZON_MONTHS, scale: float = 1.0
+) -> DataFrame:
+    """Add the margin, the median time to a break and the raw risk per horizon, for a log-normal time of some scale.
 
     A horizon is measured in calendar days from `as_of_date`, so leap years count. As an expression, a
     forest would outgrow generated code, so it runs on Arrow batches.
     """
+    if not 0 < scale < float("inf"):
+        raise InputError(f"the scale must be positive, not {scale}")
+    if min(horizon_months, default=0) < 1 or len(set(horizon_months)) < len(horizon_months):
+        raise InputError(f"horizons must be positive and distinct: {list(horizon_months)}")
     features, inputs, trees = forest.used_features, forest.used_inputs, forest.trees
-    risks = [f"raw_risk_{months}m" for months in HORIZON_MONTHS]
+    risks = [f"raw_risk_{months}m" for months in horizon_months]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in ("margin", *risks)))
     def predict(*columns: pa.Array) -> pa.Array:
         values = encode_batch(features, dict(zip(inputs, columns)))
         margin = sum((_tree_values(tree, values) for tree in trees), np.zeros(len(columns[0])))
-        within = [normal_cdf(np.log(days.to_numpy()) - margin) for days in columns[len(inputs) :]]
+        within = [normal_cdf((np.log(days.to_numpy()) - margin) / scale) for days in columns[len(inputs) :]]
         return pa.StructArray.from_arrays([margin, *within], ["margin", *risks])
 
-    horizons = (F.expr(f"datediff(add_months(date(as_of_date), {n}), date(as_of_date))") for n in HORIZON_MONTHS)
+    horizons = (F.expr(f"datediff(add_months(date(as_of_date), {n}), date(as_of_date))") for n in horizon_months)
     median_days = f"exp({clip('_predicted.margin', -MAX_LOG_DAYS, MAX_LOG_DAYS)})"
     return rows.withColumn("_predicted", predict(*inputs, *horizons)).selectExpr(
         *rows.columns,

@@ -96,7 +96,10 @@ def row_count_failures(raw_and_staged: dict[str, tuple[DataFrame, DataFrame]]) -
 
 
 def panel_failures(panel: DataFrame, dimension: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
-    """The panel keys that fail T10 to T13, or are a `missing_key` or an `extra_key`; `n` counts their rows."""
+    """The panel keys that fail T10 to T13, or are a `missing_key` or an `extra_key`.
+
+    `n` counts a key's rows, and `failures` those that break the rule, or 1 where the rule is about the key.
+    """
     inconsistent = (
         "breaks_last_3y > past_break_count OR had_prior_break <> IF(past_break_count > 0, 1, 0) "
         "OR (past_break_count = 0 AND years_since_last_break IS NOT NULL)"
@@ -112,22 +115,23 @@ def panel_failures(panel: DataFrame, dimension: DataFrame, timeline: Timeline =
         PANEL_KEY,
         n="count(present)",
         expected="bool_or(present IS NULL)",
-        inconsistent="bool_or(inconsistent)",
-        misfiled="bool_or(misfiled)",
+        inconsistent="count_if(inconsistent)",
+        misfiled="count_if(misfiled)",
     )
     # An expected key is after its installation by definition, so only suspect keys need the date.
-    suspects = keys.where("n <> 1 OR NOT expected OR inconsistent OR misfiled")
+    suspects = keys.where("n <> 1 OR NOT expected OR inconsistent + misfiled > 0")
     installed = aggregate(dimension, ["asset_id"], installed="max(installation_date)")
     failing = _failing(
         lookup(suspects, installed, ["asset_id"], row_id="as_of_date"),
         T10="n > 1",
         T11="installed >= as_of_date",
-        T12="inconsistent",
-        T13="misfiled",
+        T12="inconsistent > 0",
+        T13="misfiled > 0",
         missing_key="n = 0",
         extra_key="NOT expected",
     )
-    return failing.select("test_id", *PANEL_KEY, "n")
+    failures = "CASE test_id WHEN 'T11' THEN n WHEN 'T12' THEN inconsistent WHEN 'T13' THEN misfiled ELSE 1 END"
+    return failing.selectExpr("test_id", *PANEL_KEY, "n", f"{failures} AS failures")
 
 
 def fact_failures(fact: DataFrame) -> DataFrame:
@@ -136,9 +140,11 @@ def fact_failures(fact: DataFrame) -> DataFrame:
     return _identified(failing, "event_id", "related_asset_id")
 
 
-def verdicts(failures: DataFrame) -> DataFrame:
-    """A status for each of the tests, from the failing rows of all of them."""
+def verdicts(*found: DataFrame) -> DataFrame:
+    """A status for each of the tests, from what all of them found. A row is one failure unless it counts `failures`."""
+    counted = (rows if "failures" in rows.columns else derive(rows, failures="1L") for rows in found)
+    failures = union_all(rows.selectExpr("test_id", "failures AS n") for rows in counted)
     severities = [(test, severity) for test, (severity, _) in TESTS.items()]
     tests = literal_table(failures.sparkSession, severities, "test_id string, severity string")
-    counts = fill_groups(tests, aggregate(failures, ["test_id"], failing_rows="count(*)"), ["failing_rows"])
+    counts = fill_groups(tests, aggregate(failures, ["test_id"], failing_rows="sum(n)"), ["failing_rows"])
     return derive(counts, status=first_match({"PASS": "failing_rows = 0", "WARNING": "severity = 'warn'"}, "FAIL"))

@@ -1,10 +1,11 @@
 """Comparing tables without regard to row order or partitioning."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from mainstay.errors import InputError
 from mainstay.functions.sql import first_match, identifier, literal
 from mainstay.operators.frames import aggregate, derive
 
@@ -26,6 +27,17 @@ def fingerprint(rows: DataFrame, count_nulls: bool = False) -> dict:
     return summary | {"nulls": dict(zip(rows.columns, missing))} if count_nulls else summary
 
 
+def compare_counts(expected: Mapping[str, int], actual: Mapping[str, int]) -> list[dict]:
+    """A verdict on each expected count. To expect a measure that is not counted is an error."""
+    if unknown := sorted(expected.keys() - actual.keys()):
+        raise InputError(f"there are no measures named {unknown}; there are {list(actual)}")
+    counts = (
+        {"measure": name, "expected": n, "actual": actual[name], "difference": actual[name] - n}
+        for name, n in expected.items()
+    )
+    return [count | {"status": "FAIL" if count["difference"] else "PASS"} for count in counts]
+
+
 def unshared_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows that one table holds more often than the other, with `first_copies` and `second_copies`."""
     both = derive(first, _in_first="true").unionByName(derive(second, _in_first="false"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mainstay.functions.sql import unfold
 from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.joins import with_key_count
-from mainstay.operators.matching import match_events
+from mainstay.operators.matching import ELIGIBLE, match_events
 from mainstay.operators.ordering import with_rank
 from mainstay.operators.standardize import flag_eligible, flag_invalid_keys, null_sentinels
 
@@ -63,6 +63,18 @@ def fact_failure(staged_events: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def with_match_flags(fact: DataFrame) -> DataFrame:
+    """The fact with the flags of a matched break, which its own columns imply."""
+    return derive(
+        fact,
+        eligible_event=ELIGIBLE,
+        matched_asset="asset_id_unique IS TRUE",
+        ambiguous_asset="asset_id_unique IS FALSE",
+        unmatched_asset="matched_asset_id IS NULL",
+        event_before_install="(incident_date < matched_installation_date) IS TRUE",
+    )
+
+
 def break_history(fact: DataFrame) -> DataFrame:
     """Every pipe's reliable breaks, numbered from the newest. A long history is shared among tasks."""
     reliable = fact.where("reliable_event").selectExpr(

@@ -10,7 +10,7 @@ from mainstay.functions.sql import array, literal, literals
 from mainstay.operators.frames import aggregate, derive, literal_table
 from mainstay.operators.ordering import with_rank
 from mainstay.operators.standardize import SENTINELS, parsed_cell
-from mainstay.schemas import RAW_PREFIX, WATER_BREAKS, WATER_MAINS, Source
+from mainstay.schemas import ORIGIN_COLUMNS, RAW_PREFIX, WATER_BREAKS, WATER_MAINS, Source
 from mainstay.sources.storage import checkpoint
 
 _NULLED = "The value is null; the raw cell is kept"
@@ -81,12 +81,17 @@ EVENT_RULES = (
 )
 
 
+def _origin(rows: DataFrame) -> list[str]:
+    return [name for name in ORIGIN_COLUMNS if name in rows.columns]
+
+
 def _apply_rules(records: DataFrame, source: Source, rules: tuple[Rule, ...], asset_id: str) -> DataFrame:
     """Test all rules in one pass, giving one row per record and broken rule."""
     broken = array(f"IF({rule.condition}, {index}, NULL)" for index, rule in enumerate(rules))
     hits = records.selectExpr("*", f"explode({broken}) AS _rule").where("_rule IS NOT NULL")
     return hits.selectExpr(
         f"{literal(source.name)} AS table_name",
+        *_origin(records),
         "source_object_id",
         f"{source.key} AS record_id",
         f"{asset_id} AS asset_id",
@@ -113,12 +118,16 @@ def _described(issues: DataFrame) -> DataFrame:
     return issues.join(F.broadcast(literal_table(issues.sparkSession, types, schema)), "issue_code")
 
 
-def issue_ledger(issues: DataFrame) -> DataFrame:
-    """Number the issues without gaps, the register's first, and say what each one means."""
-    order = [F.col("table_name") != WATER_MAINS.name, "source_object_id", "issue_code", "field"]
-    return _described(with_rank(checkpoint(issues), order)).selectExpr(
+def issue_ledger(issues: DataFrame, numbers_taken: int = 0) -> DataFrame:
+    """Number the issues without gaps, the register's first, and say what each one means.
+
+    Where records know their file and their place in it, so do their issues, which then come in that order.
+    """
+    order = [F.col("table_name") != WATER_MAINS.name, *_origin(issues), "source_object_id", "issue_code", "field"]
+    return _described(derive(with_rank(checkpoint(issues), order), rank=f"rank + {numbers_taken}")).selectExpr(
         "'DQ' || IF(rank < 1000000, lpad(string(rank), 6, '0'), string(rank)) AS issue_id",
         "table_name",
+        *_origin(issues),
         "source_object_id",
         "record_id",
         "asset_id",

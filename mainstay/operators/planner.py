@@ -13,7 +13,7 @@ from mainstay.functions.sql import literal, literals, translate, unfold
 from mainstay.operators.budgets import within_budget
 from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.ordering import with_rank
-from mainstay.operators.priority import BANDS
+from mainstay.operators.priority import BANDS, prioritize_top
 from mainstay.schemas import DRIVER_RANKS, HORIZON_MONTHS
 from mainstay.sources.storage import checkpoint
 
@@ -70,13 +70,14 @@ def _driver_text(rank: int) -> str:
 
 def in_plain_words(explained: DataFrame) -> DataFrame:
     """Prioritised pipes and their drivers as work list entries, like 'Past breaks: 12 (raises risk)'."""
+    ranks = [rank for rank in DRIVER_RANKS if f"driver_{rank}_value" in explained.columns]
     return explained.selectExpr(
         "priority_rank",
         "asset_id",
         "priority_band",
         "bround(100 * risk_12m, 1) AS risk_12m_pct",
         "recommended_action",
-        *(f"{_driver_text(rank)} AS driver_{rank}" for rank in DRIVER_RANKS),
+        *(f"{_driver_text(rank)} AS driver_{rank}" for rank in ranks),
         "material",
         "string(int(rint(criticality_used))) || IF(criticality_was_imputed, ' (estimated)', '') AS criticality_shown",
     )
@@ -94,6 +95,15 @@ def work_list(
     return WorkList(in_plain_words(explain(shown)), matching.count())
 
 
+def urgent_work_list(
+    scored: DataFrame, explain: Callable[[DataFrame], DataFrame], bands: int = 2, limit: int = 500
+) -> WorkList:
+    """The `work_list` of the most urgent few bands, found without ranking the whole network."""
+    wanted = WorkFilter([band.name for band in BANDS[:bands]])
+    entries = in_plain_words(explain(wanted.apply(prioritize_top(scored, limit))))
+    return WorkList(entries, scored.count() * BANDS[bands - 1].top_pct // 100)
+
+
 def headline_entries(explained: DataFrame) -> DataFrame:
     """Prioritised pipes with the names of their drivers on one line."""
     drivers = ", ".join(f"driver_{rank}_feature" for rank in DRIVER_RANKS)
@@ -119,14 +129,29 @@ def band_counts(priority: DataFrame) -> DataFrame:
     return priority.selectExpr(unfold(summary(order, band.name) for order, band in enumerate(BANDS, 1)))
 
 
+def _risk_bin(risk: str) -> str:
+    return " + ".join(f"int(coalesce({risk}, 0) >= {literal(start)})" for start in RISK_BINS.values())
+
+
+def calibration_curve(scores: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    """Per group and bin of risk that has rows, the mean predicted risk beside the rate that was really seen."""
+    return aggregate(
+        derive(scores, bin_order=_risk_bin(score)),
+        [*by, "bin_order", f"{translate('bin_order', dict(enumerate(RISK_BINS, 1)))} AS risk_bin"],
+        sample_count="count(*)",
+        positive_count=f"count_if({label} = 1)",
+        mean_risk=f"avg({score})",
+        positive_rate=f"count_if({label} = 1) / count(*)",
+    )
+
+
 def risk_histogram(risks: DataFrame) -> DataFrame:
     """Pipes per bin of 12-month risk. A risk on an edge goes to the higher bin, and a missing one counts as 0."""
-    reached = " + ".join(f"int(coalesce(risk_12m, 0) >= {literal(start)})" for start in RISK_BINS.values())
     bins = (
         {"bin_order": str(order), "risk_bin": literal(label), "pipes": f"count_if(reached = {order})"}
         for order, label in enumerate(RISK_BINS, 1)
     )
-    return risks.selectExpr(f"{reached} AS reached").selectExpr(unfold(bins))
+    return risks.selectExpr(f"{_risk_bin('risk_12m')} AS reached").selectExpr(unfold(bins))
 
 
 def filter_facets(pipes: DataFrame) -> DataFrame:

@@ -37,16 +37,24 @@ def _write_panel(out: Output, pipes: DataFrame, breaks: DataFrame, timeline: Tim
     return out.table("feature_panel", feature_panel(pipes, reliable_breaks(breaks), timeline), ["split"])
 
 
-def _reconcile(tables: dict[str, DataFrame]) -> dict[str, int]:
+def record_counts(
+    pipes: DataFrame, breaks: DataFrame, panel: DataFrame, issues: DataFrame | None = None
+) -> dict[str, int]:
+    """The pipes, the funnel and dispositions of the matched breaks, the panel's rows and positives, and any issues."""
     measures = [
-        count_where(tables["pipes"], {"assets": "true"}, "measure"),
-        audit.event_funnel(tables["breaks"]),
-        count_where(tables["issues"], {"issue_rows": "true"}, "measure"),
-        count_where(tables["feature_panel"], {"feature_rows": "true", "feature_positives": f"{TARGET} = 1"}, "measure"),
+        count_where(pipes, {"assets": "true"}, "measure"),
+        audit.event_funnel(breaks),
+        count_where(panel, {"feature_rows": "true", "feature_positives": f"{TARGET} = 1"}, "measure"),
     ]
+    if issues is not None:
+        measures.append(count_where(issues, {"issue_rows": "true"}, "measure"))
     return {row["measure"]: row["n"] for row in collect_bounded(union_all(measures), "the reconciliation")}
 
 
+def _source_identity(raw: DataFrame) -> dict:
+    return fingerprint(raw) | {"columns": raw.columns}
+
+
 def _reports(tables: dict[str, DataFrame], timeline: Timeline) -> dict[str, DataFrame]:
     pipes, breaks = tables["pipes"], tables["breaks"]
     completeness = map(profiling.field_completeness, (pipes, breaks), (WATER_MAINS, WATER_BREAKS))
@@ -77,12 +85,13 @@ def _document(out: Output, tables: dict[str, DataFrame]) -> None:
 def build_dataset(network: Network, output: str) -> Results:
     """Write `pipes`, `breaks`, `issues` and `feature_panel` as Parquet and CSV, with reports and checksums.
 
-    Each source is parsed in full once. Everything after that reads the written tables.
+    Each source is parsed in full once. Everything after that reads the written tables, but for the
+    manifest, which names each source by its rows, its columns and a checksum of its contents.
     """
     network, spark = _checked(network), network.raw_assets.sparkSession
     out = Output(spark, output, "dataset")
     pipes, breaks = out.tables(pipes=network.audited_assets, breaks=network.audited_events)
-    found = ledger.asset_issues(pipes).unionByName(ledger.event_issues(breaks))
+    found = ledger.asset_issues(pipes).unionByName(ledger.event_issues(breaks), allowMissingColumns=True)
     issues, panel, *_ = concurrently(
         spark,
         lambda: out.table("issues", ledger.issue_ledger(found)),
@@ -91,16 +100,18 @@ def build_dataset(network: Network, output: str) -> Results:
         lambda: out.csv("breaks", breaks),
     )
     tables = dict(zip(TABLES, (pipes, breaks, issues, panel)))
-    incidents, *_ = concurrently(
+    raw = {WATER_MAINS.name: network.raw_assets, WATER_BREAKS.name: network.raw_events}
+    incidents, sources, *_ = concurrently(
         spark,
         breaks.selectExpr("min(incident_date) AS first", "max(incident_date) AS last").first,
+        lambda: map_concurrently(spark, _source_identity, raw),
         lambda: out.csv("issues", issues),
         lambda: out.csv("feature_panel", panel),
         lambda: _document(out, tables),
-        lambda: out.json("reconciliation", _reconcile(tables)),
+        lambda: out.json("reconciliation", record_counts(pipes, breaks, panel, issues)),
         *(partial(out.csv, f"reports/{name}", rows) for name, rows in _reports(tables, network.timeline).items()),
     )
-    return out.finish(timeline=network.timeline.to_json(), incident_dates=incidents.asDict())
+    return out.finish(timeline=network.timeline.to_json(), sources=sources, incident_dates=incidents.asDict())
 
 
 def build_model_inputs(network: Network, output: str) -> Results:

@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.operators import curated, panel, staging
+from mainstay.operators.compare import row_hash
 from mainstay.operators.matching import MATCH_FIELDS, match_events, reliable_breaks, with_same_day_counts
-from mainstay.operators.standardize import standardize_assets, standardize_events
-from mainstay.schemas import SOURCES
+from mainstay.operators.standardize import parse_cells, standardize_assets, standardize_events
+from mainstay.schemas import RECORD_NUMBER, SOURCES, WATER_BREAKS
 from mainstay.sources.raw import read_source
 from mainstay.sources.tables import read_table, table_path
 from mainstay.timeline import Timeline
@@ -58,7 +59,7 @@ class Network:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.feature_panel(self.assets, self.breaks, self.timeline)
+        return panel.feature_panel(self.assets, self.breaks, self.timeline, check_keys=False)
 
     @cached_property
     def survival_panel(self) -> DataFrame:
@@ -76,8 +77,15 @@ class Network:
 
     @cached_property
     def audited_events(self) -> DataFrame:
-        """The matched break log in full, with its raw cells and same-day counts."""
-        return with_same_day_counts(match_events(standardize_events(self.raw_events, keep_raw=True), self.assets))
+        """The matched break log in full, with its raw cells and same-day counts.
+
+        All flags follow from a few narrow columns. They are joined to the wide rows last, so those move at most once.
+        """
+        narrow = with_same_day_counts(self.matched())
+        flags = [name for name in narrow.columns if name not in MATCH_FIELDS]
+        record = f"struct({RECORD_NUMBER}, {row_hash(MATCH_FIELDS)} AS fields) AS _record"
+        wide = parse_cells(self.raw_events, WATER_BREAKS, keep_raw=True).selectExpr("*", record)
+        return wide.join(narrow.selectExpr(record, *flags).distinct(), "_record").drop("_record")
 
     @cached_property
     def staged_assets(self) -> DataFrame:
@@ -101,4 +109,4 @@ class Network:
 
     @cached_property
     def curated_panel(self) -> DataFrame:
-        return panel.feature_panel(self.dimension, self.curated_breaks, self.timeline)
+        return panel.feature_panel(self.dimension, self.curated_breaks, self.timeline, check_keys=False)

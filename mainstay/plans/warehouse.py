@@ -1,5 +1,6 @@
 """The catalog layers: staging, curated and monitoring. Each job replaces its tables, so any can be rerun."""
 
+from collections.abc import Mapping
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.functions.sql import identifier, literal
 from mainstay.operators import assertions, curated, staging, usage
-from mainstay.operators.frames import concurrently, derive, union_all
+from mainstay.operators.compare import compare_counts
+from mainstay.operators.frames import concurrently, derive, literal_table
 from mainstay.operators.matching import disposition_counts, reliable_breaks
 from mainstay.operators.panel import annual_summary, feature_panel
 from mainstay.operators.rule_score import PointScales, rule_score_backtest, rule_scores
+from mainstay.plans.dataset import record_counts
 from mainstay.plans.network import Network
+from mainstay.plans.outputs import Output
 from mainstay.schemas import WATER_BREAKS, WATER_MAINS
 from mainstay.sources.layers import Layer
 from mainstay.sources.storage import qualified
@@ -77,7 +81,18 @@ def run_assertions(network: Network, warehouse: Warehouse, now: datetime) -> Dat
         dq_panel_keys=assertions.panel_failures(panel, dimension, network.timeline),
         dq_fact_records=assertions.fact_failures(fact),
     )
-    return assertions.verdicts(union_all(rows.select("test_id") for rows in failures))
+    return assertions.verdicts(*failures)
+
+
+def check_expected_counts(warehouse: Warehouse, expected: Mapping[str, int], output: str) -> DataFrame:
+    """Hold the stored curated tables against expected counts. The verdicts also go to `expected_counts.json`."""
+    dimension, fact, panel = map(warehouse.curated.table, ("dim_asset", "fact_failure", "feature_panel"))
+    verdicts = compare_counts(expected, record_counts(dimension, curated.with_match_flags(fact), panel))
+    out = Output(warehouse.spark, output, "expected_counts")
+    out.json("expected_counts", verdicts)
+    out.finish()
+    schema = "measure string, expected bigint, actual bigint, difference bigint, status string"
+    return literal_table(warehouse.spark, [list(verdict.values()) for verdict in verdicts], schema)
 
 
 def publish_rule_scores(panel: DataFrame, warehouse: Warehouse, scales: PointScales = PointScales()) -> DataFrame:

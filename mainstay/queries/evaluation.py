@@ -6,11 +6,13 @@ from mainstay.functions.sql import unfold
 from mainstay.models.bundle import load_features, load_forest, load_model
 from mainstay.models.logistic import with_model_score
 from mainstay.models.trees import with_raw_risks
-from mainstay.operators import agreement, budgets, concordance, metrics, monitoring
-from mainstay.operators.frames import concurrently
+from mainstay.operators import agreement, budgets, concordance, metrics, monitoring, planner
+from mainstay.operators.frames import concurrently, derive
 from mainstay.operators.panel import horizon_outcomes
+from mainstay.operators.rule_score import rule_scores
 from mainstay.plans.comparison import compare_models
 from mainstay.plans.network import Network
+from mainstay.plans.ranking_contest import compare_rankings
 from mainstay.queries.predictions import ranked_baseline, ranked_survival
 from mainstay.schemas import MODEL_INPUTS, PANEL_KEY, RISK_COLUMNS
 from mainstay.sources.storage import checkpoint, scratch_folder
@@ -34,7 +36,7 @@ def survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, exactly how well predicted times order the real times to the next break."""
     predictions = with_raw_risks(Network.open(spark, data_dir).survival_panel, load_forest(spark, data_dir))
-    return concordance.concordance_index(predictions, "split")
+    return concordance.concordance_index(predictions, "split", count_type="BIGINT")
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +45,39 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.approx_ranking_metrics(predictions)
 
 
-def inspection_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many breaking pipes crews would find in each model's yearly top 1, 2 and 5%."""
+def _known_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's `score` for its horizons, beside whether the pipe `broke`, where that is known."""
     network, model = Network.open(spark, data_dir), load_model(spark, data_dir)
     scored = with_model_score(model.score(network.survival_panel), model.forest.features)
     stored = checkpoint(scored.selectExpr(*PANEL_KEY, "split", "next_break_date", "model_score", *RISK_COLUMNS))
     known = horizon_outcomes(stored, network.timeline.cutoff, risk="risk_{}m").where("known")
     models = unfold([{"model": "'baseline'", "score": "model_score"}, {"model": "'survival'", "score": "risk"}])
     rankings = known.selectExpr(*PANEL_KEY, "split", "horizon_months", "broke", models)
-    compared = rankings.where("model = 'survival' OR horizon_months = 12")
-    return budgets.budget_yield(compared, "score", "broke", ["model", "horizon_months", "split"])
+    return rankings.where("model = 'survival' OR horizon_months = 12")
+
+
+def inspection_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many breaking pipes crews would find in each model's yearly top 1, 2 and 5%."""
+    return budgets.budget_yield(_known_scores(spark, data_dir), "score", "broke", ["model", "horizon_months", "split"])
+
+
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's predicted against its observed break rate, at each level of risk."""
+    scores = _known_scores(spark, data_dir)
+    return planner.calibration_curve(scores, "score", "broke", ["model", "horizon_months", "split"])
+
+
+def ranking_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of the points score and of both models on the same held-out pipe-years, at 1, 2, 5 and 10%."""
+    network = Network.open(spark, data_dir, Timeline().only("validation", "test"))
+    rows, model = concurrently(spark, lambda: checkpoint(network.panel), lambda: load_model(spark, data_dir))
+    ranked = concurrently(
+        spark,
+        lambda: derive(rule_scores(rows), split=network.timeline.split_sql("as_of_date")),
+        lambda: ranked_baseline(rows, model.forest.features),
+        lambda: budgets.rank_by_date(checkpoint(model.score(rows).drop(*MODEL_INPUTS)), "risk_12m"),
+    )
+    return compare_rankings(dict(zip(("rule", "baseline", "survival"), ranked)), scratch_folder(spark, "rankings"))
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.operators.standardize import standardize_events
 from mainstay.plans import raw_layer
+from mainstay.plans.regional import build_regional_dataset
 from mainstay.sources import deliveries
 from mainstay.sources.csv_records import record_blocks
 from mainstay.sources.storage import checkpoint, scratch_folder
@@ -15,6 +16,11 @@ def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_layer.load_raw_layer(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "raw"))
 
 
+def regional_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one dataset from all districts' files, and report each file's fingerprint, usable records and issues."""
+    return build_regional_dataset(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "regional"))
+
+
 def csv_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that makes a delivered file unsafe to load."""
     named = deliveries.name_files(read_table(spark, data_dir, "export_files"))

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.models.bundle import load_model
 from mainstay.models.explain import with_drivers
+from mainstay.models.forecast import break_forecast
 from mainstay.operators import planner, priority
+from mainstay.operators.frames import concurrently
 from mainstay.plans.network import Network
+from mainstay.plans.priority_history import PriorityHistory
 from mainstay.plans.scoring import publish_priorities, score_pipes
 from mainstay.schemas import RISK_COLUMNS
-from mainstay.sources.storage import scratch_folder
+from mainstay.sources.storage import checkpoint, scratch_folder
 
 LOG = logging.getLogger(__name__)
 
@@ -35,10 +38,24 @@ def score_and_prioritize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def priority_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the repair lists of a year before the cutoff and of the cutoff, and return how each pipe moved."""
+    network = Network.open(spark, data_dir)
+    assets, breaks = concurrently(spark, lambda: checkpoint(network.assets), lambda: checkpoint(network.breaks))
+    history, cutoff = PriorityHistory(assets, breaks, scratch_folder(spark, "history")), network.timeline.cutoff
+    history.add(data_dir, cutoff.replace(year=cutoff.year - 1))
+    return history.add(data_dir, cutoff)
+
+
+def zone_break_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pipes of each pressure zone and material will break within half a year to five years."""
+    return break_forecast(Network.open(spark, data_dir).snapshot(), load_model(spark, data_dir))
+
+
 def planner_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most urgent pipes of the top two bands, with their reasons in plain words."""
     scored, model = score_pipes(Network.open(spark, data_dir).snapshot(), data_dir)
-    work = planner.work_list(priority.prioritize(scored), explain=partial(with_drivers, forest=model.forest))
+    work = planner.urgent_work_list(scored, partial(with_drivers, forest=model.forest))
     LOG.info("%d pipes match the filter", work.matching)
     return work.entries
 
