@@ -7,6 +7,7 @@ from datetime import datetime
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.operators.frames import literal_table
@@ -17,6 +18,8 @@ from mainstay.timeline import Timeline
 
 
 def data_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 

@@ -11,10 +11,13 @@ import pytest
 from mainstay.errors import InputError
 from mainstay.operators.frames import literal_table
 from mainstay.plans import raw_layer
+from mainstay.plans.outputs import Results
+from mainstay.plans.regional import build_regional_dataset
 from mainstay.queries import ingest
 from mainstay.schemas import SOURCES, WATER_BREAKS, WATER_MAINS
 from mainstay.sources import deliveries
 from mainstay.sources.csv_records import RECORDS_PER_BLOCK, record_blocks
+from mainstay.sources.file_pieces import file_digests
 from mainstay.sources.raw import RawLayer, read_source
 from mainstay.sources.storage import read_json, write_json
 from mainstay.sources.tables import read_csv, read_table, write_csv, write_json_lines
@@ -57,8 +60,13 @@ def files_of(spark, contents):
     return literal_table(spark, rows, "file_path string, delivery string, file_bytes binary")
 
 
-def split(spark, contents):
-    files = files_of(spark, {f"{index}/water_mains.csv": content for index, content in enumerate(contents)})
+def deliver(folder, path, content):
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    (folder / path).write_bytes(content)
+
+
+def split(spark, contents, files=None):
+    files = files or files_of(spark, {f"{index}/water_mains.csv": content for index, content in enumerate(contents)})
     found = [[] for _ in contents]
     blocks = record_blocks(deliveries.name_files(files))
     for row in deliveries.split_records(blocks).orderBy("record_number").collect():
@@ -86,6 +94,34 @@ def test_long_files_long_cells_and_lone_carriage_returns(spark):
     assert split(spark, [many, long_cell, b"a\rb,c\r"]) == [parse(many), parse(long_cell), [["a\rb", "c\r"]]]
 
 
+def test_files_read_in_tiny_splits_give_the_same_records_and_checksums(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "3", "spark.sql.files.maxPartitionNum": "8"})
+    draw = random.Random(4)
+    pieces = [b"a", "é😀".encode(), b",", b',"', b'"', b'""', b"\n", b"\n", b"\r\n"]
+    contents = [b"".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(150)]
+    contents += [b"", b"\n", b"a\n\xff\nb\n", b'"a\n\nb\r\n",c\r\nd', b"a\n\xef\xbb\xbfb"]
+    contents += [b"\xef\xbb\xbf" + content for content in contents[-25:]]
+    for index, content in enumerate(contents):
+        deliver(tmp_path / "a+b %41", f"{index}/water_mains.csv", content)
+    files = deliveries.read_drop_folder(spark, str(tmp_path / "a+b %41"))
+    assert files.count() > 5 * len(contents) and split(spark, contents, files) == list(map(parse, contents))
+    digests = {int(row.file_path.split("/")[0]): row[1:] for row in file_digests(files).collect()}
+    assert digests == {index: (len(each), hashlib.sha256(each).hexdigest()) for index, each in enumerate(contents)}
+
+
+def test_a_later_delivery_with_the_same_numbers_changes_no_stored_number(spark, tmp_path):
+    def numbers_after(path, **own):
+        records = [report(name, "p", source_object_id=number) for name, number in own.items()]
+        raw_layer.load_raw_layer(files_of(spark, {path: csv_bytes(WATER_BREAKS, records)}), str(tmp_path))
+        loaded = read_source(spark, f"raw:{tmp_path}", WATER_BREAKS)
+        return dict(loaded.select("event_id", "source_object_id").collect())
+
+    first = numbers_after("south/water_breaks.csv", a="1", b="2", c="x")
+    second = numbers_after("north/water_breaks.csv", d="2", e="3", f="3")
+    assert first.items() <= second.items() and len(set(second.values())) == 6
+    assert {name: number for name, number in second.items() if number > 0} == {"a": 1, "b": 2, "e": 3}
+
+
 def test_the_delivered_files_are_checked_scanned_and_loaded_consistently(spark):
     folder = data_dir("sf0.01")
     contents = {row.file_path: bytes(row.file_bytes) for row in read_table(spark, folder, "export_files").collect()}
@@ -137,16 +173,12 @@ def test_only_a_sound_break_log_has_a_date_range(spark):
 def test_the_raw_layer_grows_without_loading_anything_twice(spark, tmp_path):
     drop, output = tmp_path / "drop folder", str(tmp_path / "raw")
 
-    def deliver(path, content):
-        (drop / path).parent.mkdir(parents=True, exist_ok=True)
-        (drop / path).write_bytes(content)
-
     def load():
         return statuses(raw_layer.load_raw_layer(deliveries.read_drop_folder(spark, str(drop)), output))
 
-    deliver("north côte/water_mains.csv", csv_bytes(WATER_MAINS, [pipe(" a "), pipe("N/A")]))
-    deliver("south/water_mains.csv", b"asset_id\n1\n")
-    deliver("west/water_mains.csv", b"")
+    deliver(drop, "north côte/water_mains.csv", csv_bytes(WATER_MAINS, [pipe(" a "), pipe("N/A")]))
+    deliver(drop, "south/water_mains.csv", b"asset_id\n1\n")
+    deliver(drop, "west/water_mains.csv", b"")
     first = {
         "north côte/water_mains.csv": ("loaded", 2),
         "south/water_mains.csv": ("rejected", 0),
@@ -154,16 +186,17 @@ def test_the_raw_layer_grows_without_loading_anything_twice(spark, tmp_path):
     }
     assert load() == load() == first
 
-    deliver("south/water_mains.csv", csv_bytes(WATER_MAINS, [pipe("c")]))
-    deliver("north côte/02-water_mains.csv", csv_bytes(WATER_MAINS, [pipe("d")]))
+    deliver(drop, "south/water_mains.csv", csv_bytes(WATER_MAINS, [pipe("c")]))
+    deliver(drop, "north côte/02-water_mains.csv", csv_bytes(WATER_MAINS, [pipe("d")]))
     assert load() == first | {"south/water_mains.csv": ("loaded", 1), "north côte/02-water_mains.csv": ("ambiguous", 0)}
     layer = RawLayer(spark, output)
     stored = values(layer.table(WATER_MAINS), "asset_id", "lined", by="source_file source_row_number")
     assert stored == [(" a ", ""), ("N/A", ""), ("c", "")]
-    assert values(layer.quarantine(), "violation", by="file_path") == ["ambiguous", "unreadable"]
-    assert values(read_source(spark, f"raw:{output}", WATER_MAINS), "source_object_id") == [2, 3, 4]
+    assert values(layer.quarantine(), "violation", by="file_path") == ["ambiguous", "ambiguous", "unreadable"]
+    numbers = values(read_source(spark, f"raw:{output}", WATER_MAINS), "source_object_id")
+    assert len(set(numbers)) == 3 and max(numbers) < 0
 
-    deliver("south/water_mains.csv", csv_bytes(WATER_MAINS, [pipe("changed")]))
+    deliver(drop, "south/water_mains.csv", csv_bytes(WATER_MAINS, [pipe("changed")]))
     with pytest.raises(InputError, match="south/water_mains.csv"):
         load()
 
@@ -191,6 +224,29 @@ def test_a_portal_download_is_read_under_the_standard_names(spark, tmp_path):
     assert values(raw, *shown) == [(9, 3, "", "N/A"), (40, 2, "07", "")]
 
 
+def test_a_regional_dataset_pools_districts_and_traces_an_issue_to_its_record(spark, tmp_path):
+    def numbered_alike(source, *records):
+        return csv_bytes(source, [record | {"source_object_id": "1"} for record in records])
+
+    contents = {
+        "east/water_mains.csv": numbered_alike(WATER_MAINS, pipe("p"), pipe("twice")),
+        "west/water_mains.csv": numbered_alike(WATER_MAINS, pipe("twice")),
+        "west/water_breaks.csv": numbered_alike(WATER_BREAKS, report("a", "p"), report("b", "p", incident_date="x\ny")),
+        "east/water_breaks.csv": numbered_alike(WATER_BREAKS),
+        "north/water_mains.csv": b"asset_id\np\n",
+    }
+    per_file = build_regional_dataset(files_of(spark, contents), str(tmp_path))
+    counts = ("row_count", "usable_records", "issue_rows", "first_error_row", "feature_rows", "feature_positives")
+    expected = [(0, 0, 0, None, 0, 0), (2, 1, 1, 3, 11, 1), (2, 1, 2, 3, 0, 0), (1, 0, 1, 2, 0, 0)]
+    assert values(per_file, *counts, by="source_file") == expected
+    issue = Results.open(spark, f"{tmp_path}/dataset").table("issues").where("issue_code = 'date_parse_failed'").first()
+    listed = spark.read.json(f"{tmp_path}/sources.json").where(f"source_file = '{issue.source_file}'").first()
+    content = contents[issue.source_file]
+    assert listed.sha256 == hashlib.sha256(content).hexdigest()
+    assert parse(content)[issue.source_row_number - 1][listed.header.index(issue.field)] == issue.raw_value == "x\ny"
+    assert Results.open(spark, str(tmp_path)).table("kept_out").first().file_path == "north/water_mains.csv"
+
+
 def test_sources_with_wrong_columns_are_refused(spark, tmp_path):
     (tmp_path / "mains.csv").write_bytes(csv_bytes(WATER_MAINS, [], [*WATER_MAINS.columns, "colour"]))
     read_table(spark, data_dir("sf0.001"), "water_mains").drop("material").write.parquet(str(tmp_path / "mains"))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from mainstay.cli import main
+from mainstay import cli
 from mainstay.errors import InputError
 from mainstay.models.boosting import BoostingSettings
 from mainstay.models.bundle import load_features, load_model
@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, data_dir, network_of, pipe, raw_tabl
 
 def run(command, **options):
     flags = (part for name, value in options.items() for part in (f"--{name.replace('_', '-')}", str(value)))
-    return main([command, *flags])
+    return cli.main([command, *flags])
 
 
 def sources(size):
@@ -82,6 +82,8 @@ def test_the_dataset_is_written_twice_over_with_its_documents(spark, chain, stag
         assert built.json("checksums")[name] == fingerprint(table.repartition(3))
         assert [column["column"] for column in built.json("schema")[name]] == table.columns
     assert len(list((chain / "dataset" / "reports").glob("*.csv/_SUCCESS"))) == 8
+    raw = spark.read.parquet(sources("sf0.01")["breaks"])
+    assert built.manifest["sources"]["water_breaks"] == fingerprint(raw) | {"columns": raw.columns}
     assert document(chain / "manifest.json")["row_counts"]["breaks"] == built.table("breaks").count()
 
 
@@ -108,12 +110,15 @@ def test_a_new_policy_reruns_only_the_scoring_and_leaves_the_risks_alone(chain,
     assert published.table("drivers").count() == 3 * before.num_rows
 
 
-def test_a_saved_bundle_scores_an_earlier_date_for_the_planner(chain, spark, tmp_path, capsys):
+def test_a_saved_bundle_scores_an_earlier_date_for_the_planner(chain, spark, tmp_path, capsys, monkeypatch):
     assert run("score", **sources("sf0.01"), bundle=chain / "model", output=tmp_path, scoring_date="2024-07-01") == 0
     first = Results.open(spark, str(tmp_path)).table("priorities").where("priority_rank = 1").first()
     assert str(first.as_of_date.date()) == "2024-07-01"
     assert run("work-list", priorities=tmp_path, bands="IMMEDIATE") == 0
-    assert run("show-pipe", dataset=chain / "dataset", priorities=tmp_path, asset_id=first.asset_id) == 0
+    options = {"priorities": tmp_path, "asset_id": first.asset_id, "report": tmp_path / "history"}
+    monkeypatch.setattr(cli, "SHOWN_ROWS", 5)
+    assert run("show-pipe", dataset=chain / "dataset", **options) == 0
+    assert spark.read.parquet(f"{tmp_path}/history").count() >= first.past_break_count > 5
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("pipes match", "(raises risk)", "reliable_event"))
 
@@ -188,12 +193,17 @@ def test_a_replaced_table_keeps_no_stale_partition(spark, tmp_path, configure):
         assert write_parquet(spark.range(size).selectExpr("id", "1"), str(tmp_path), ["id"]).count() == size
 
 
-def test_validation_passes_sound_sources_and_catches_each_kind_of_damage(spark, tmp_path):
+def test_validation_passes_sound_sources_and_catches_each_kind_of_damage(spark, tmp_path, monkeypatch):
     network = network_of(spark, map(pipe, "pq"), [report("a", "p", asset_size_reported="15"), report("b", "q")])
     paths = {name: tmp_path / name for name in ("mains", "breaks", "output")}
     network.raw_assets.write.parquet(str(paths["mains"]))
     network.raw_events.write.parquet(str(paths["breaks"]))
-    assert run("validate-dataset", **paths) == 0
+    (tmp_path / "expected.json").write_text('{"assets": 2, "reliable_events": 5}')
+    assert run("validate-dataset", **paths, expected=tmp_path / "expected.json") == 1
+    results = document(paths["output"] / "validation/validation_results.json")
+    assert {check["check_name"]: check["violations"] for check in results if check["status"] == "FAIL"} == {
+        "expected:reliable_events": 3
+    }
     assert document(paths["output"] / "validation/rerun_comparison.json")["feature_panel"]["only_in_first"] == 0
 
     built, damaged = Results.open(spark, str(paths["output"])), Output(spark, str(tmp_path / "damaged"), "dataset")
@@ -211,6 +221,10 @@ def test_validation_passes_sound_sources_and_catches_each_kind_of_damage(spark,
     assert all(row.violations for row in verdicts[6:16])
     assert evidence.finish().table("mismatched_keys").count() == 4
 
+    monkeypatch.setattr(validation, "recompute_panel", lambda *sources: spark.table("absent"))
+    verdicts = validation.run_checks(evidence, validation.DatasetChecks(network, built, evidence).all()).collect()
+    assert [row.check_name for row in verdicts if row.status == "FAIL"] == ["panel_keys", "features_recomputed"]
+
 
 def test_fingerprints_ignore_order_but_not_copies_or_moved_nulls(spark):
     rows = checkpoint(spark.sql("VALUES ('x', NULL), ('y', 'z') AS cells(a, b)"))
@@ -224,6 +238,10 @@ def test_the_layer_commands_run_in_order_and_signal_failed_tests(spark, tmp_path
     assert run("build-staging", **sources("sf0.001"), **layers) == 0
     assert run("build-curated", **layers) == run("rule-score", **layers) == 0
     assert run("test-layers", **sources("sf0.001"), **layers) == 1
+    for assets, status in ((300, 0), (301, 1)):
+        (tmp_path / "expected.json").write_text(json.dumps({"assets": assets}))
+        assert run("check-counts", **layers, expected=tmp_path / "expected.json", output=tmp_path / "counts") == status
+    assert document(tmp_path / "counts/expected_counts.json")[0]["difference"] == -1
     assert run("publish-usage-views", logs=data_dir("sf0.001"), **layers) == 0
     assert spark.table("commands_curated.rule_score_evaluation").count() == 11
 

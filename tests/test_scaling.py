@@ -1,6 +1,7 @@
 """The building blocks that keep large and skewed data spread over many tasks."""
 
 import random
+import re
 import statistics
 from types import SimpleNamespace
 
@@ -10,11 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.models import fitting
+from mainstay.models import fitting, trees
 from mainstay.operators.frames import collect_bounded, literal_table
 from mainstay.operators.joins import lookup
 from mainstay.operators.ordering import with_rank, with_running_sums
 from mainstay.operators.quantiles import exact_medians, histograms
+from mainstay.plans.network import Network
+from mainstay.plans.scoring import publish_priorities
 from mainstay.queries import costs, features
 from mainstay.sources.storage import scratch_folder, shared_folder
 from tests.support import assert_same_rows, data_dir
@@ -144,6 +147,25 @@ def test_the_panel_reads_only_the_columns_it_needs_and_forms_no_pairs(spark, cap
     assert not any(text in plan for text in ("valves_closed", "condition_score", "Cartesian", "NestedLoop", "Window"))
 
 
+def test_the_wide_break_log_is_shuffled_at_most_once(spark, as_if_huge, capsys):
+    plan = plan_of(Network.open(spark, data_dir("sf0.001")).audited_events, capsys)
+    exchanges = re.findall(r"^\(\d+\) \w*Exchange\n(.*)", plan, re.MULTILINE)
+    assert len(exchanges) > 3 and sum("valves_closed" in columns for columns in exchanges) == 1
+
+
+def test_each_pipe_passes_through_the_trees_once(spark, as_if_huge, monkeypatch, tmp_path):
+    passed, encode = spark.sparkContext.accumulator(0), trees.encode_batch
+
+    def counting(features, inputs):
+        passed.add(len(next(iter(inputs.values()))))
+        return encode(features, inputs)
+
+    monkeypatch.setattr(trees, "encode_batch", counting)
+    network = Network.open(spark, data_dir("sf0.001"))
+    published = publish_priorities(network.assets, network.breaks, data_dir("sf0.001"), str(tmp_path))
+    assert passed.value == published.manifest["pipes"] > 0
+
+
 def test_usage_windows_reach_the_scan(spark, capsys):
     plan = plan_of(costs.credits_by_tag(spark, data_dir("sf0.001")), capsys)
     assert "GreaterThanOrEqual(start_time" in plan

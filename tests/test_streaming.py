@@ -1,16 +1,21 @@
 """Streams and refreshes end where a batch over all the rows would, whatever the order, batching or stops."""
 
 import os
+import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import takewhile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mainstay.operators.frames import literal_table
+from mainstay.cli import main
+from mainstay.operators.frames import derive, literal_table
 from mainstay.plans.break_log import open_break_log
 from mainstay.plans.late_reports import PanelStore
+from mainstay.plans.network import Network
 from mainstay.queries.plain_sql import statement
 from mainstay.schemas import TABLE_SCHEMAS, WATER_BREAKS
 from mainstay.sources.keyed_table import KeyedTable
@@ -18,6 +23,7 @@ from mainstay.sources.tables import read_table
 from mainstay.streaming.breaks import open_histories, watch_histories
 from mainstay.streaming.files import Arrivals
 from mainstay.streaming.spend_alerts import open_alerts, watch_spend
+from mainstay.timeline import Timeline
 from tests.support import assert_same_rows, data_dir, duckdb_over, network_of, pipe, raw_table, report, values
 
 SCORING_DATE = datetime(2026, 1, 1)
@@ -58,15 +64,66 @@ def stop_once(monkeypatch):
     return arm
 
 
-def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2)
+def test_a_keyed_table_follows_a_dictionary_in_bounded_storage(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], ["key"], fan_in=3)
+
+    draw, table, states = random.Random(0), opened(), [{}]
     assert table.read().count() == 0
-    states = [{}]
-    for version, changes in enumerate([{1: 1, 2: 2}, {2: 0, 3: 3}, {1: 5}, {2: 7, 4: 0}, {}, {3: 0}]):
-        table.upsert(literal_table(spark, changes.items(), table.schema), version, remove_if="value = 0")
+    for version in range(41):
+        changes = {draw.randrange(12): draw.randrange(3) for _ in range(version % 4 + 1)} if version != 5 else {}
+        writer = opened() if version < 2 else table
+        writer.upsert(literal_table(spark, changes.items(), table.schema), version, remove_if="value = 0")
         states.append({key: value for key, value in (states[-1] | changes).items() if value})
-    table.upsert(literal_table(spark, [(9, 9)], table.schema), version=5)
-    assert [dict(table.read(before=version).collect()) for version in range(7)] == states
+        assert len(os.listdir(tmp_path)) <= 12
+        if version % 8 == 4:
+            assert [dict(table.read(before).collect()) for before in (version, None)] == states[-2:]
+    table.upsert(literal_table(spark, [(99, 9)], table.schema), version=40)
+    assert dict(table.find("key", spark.range(100).selectExpr("int(id)")).collect()) == states[-1]
+    assert f"{tmp_path}/versions-1-1" in table.replaced_folders()
+
+
+def rows_read_by(spark, action) -> int:
+    """The rows that Spark's scans deliver while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (listed.apply(index) for index in range(listed.size()))
+
+    before = next(stages()).stageId()
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, stages()))
+
+
+def test_a_batch_of_one_row_reads_a_small_part_of_a_large_store(spark, tmp_path):
+    small = network_of(spark, [pipe("p")], [report("e", "p")])
+    many = spark.range(600_000, numPartitions=1)
+    pipes = derive(many.limit(100_000).join(small.raw_assets), source_object_id="id", asset_id="string(id)")
+    ids = {"source_object_id": "id", "event_id": "string(id)", "related_asset_id": "string(id % 100000)"}
+    network = Network(pipes, derive(many.join(small.raw_events), **ids), Timeline(years=(2024, 2025)))
+    store = PanelStore(network.assets, str(tmp_path), network.timeline)
+    store.initialize(network.raw_events)
+    late, restated = raw_table(spark, WATER_BREAKS, [report("new", "77", "2024-06-01")], first_number=10**6), []
+    assert 0 < rows_read_by(spark, lambda: restated.extend(store.refresh(late).collect())) < 30_000
+    assert sorted((row.asset_id, row.new_past_break_count) for row in restated) == [("77", 6), ("77", 7)]
+
+
+def test_a_refresh_from_csv_never_overwrites_a_stored_break(spark, tmp_path, capsys):
+    network_of(spark, [pipe("p")]).raw_assets.write.parquet(f"{tmp_path}/mains")
+
+    def refresh(**numbers):
+        records = [report(name, "p", source_object_id=number) for name, number in numbers.items()]
+        pd.DataFrame(records, columns=WATER_BREAKS.columns).to_csv(tmp_path / "breaks.csv", index=False)
+        paths = {"mains": "mains", "breaks": "breaks.csv", "output": "store", "report": "restated"}
+        return main(["refresh-panel", *(f"--{option}={tmp_path / name}" for option, name in paths.items())])
+
+    assert [refresh(a="1", b="2", c="3"), refresh(d="4", e=""), refresh(f="5", g="2")] == [0, 0, 2]
+    assert "several records, for instance: [2]" in capsys.readouterr().err
+    assert values(open_break_log(spark, f"{tmp_path}/store").read(), "event_id", by="event_id") == list("abcde")
+    assert values(spark.read.parquet(f"{tmp_path}/restated"), "new_past_break_count", by="as_of_date")[-1] == 5
 
 
 def test_spend_alerts_follow_refunds_late_files_and_a_replayed_batch(spark, inbox, stop_once):

@@ -44,6 +44,14 @@ def test_every_quality_test_passes_on_sound_layers_and_fails_on_damaged_ones(spa
     assert values(found.where("test_id LIKE '%key'"), "n", "count", by="test_id") == [(11, 1), (0, 11)]
 
 
+def test_the_suite_counts_rows_where_several_of_one_key_break_a_rule(spark):
+    network = network_of(spark, [pipe("p")])
+    early = derive(network.panel.limit(1), as_of_date="TIMESTAMP_NTZ'2010-01-01'", copy="explode(sequence(1, 4))")
+    damaged = derive(early, split="IF(copy < 4, 'test', 'train')", had_prior_break="int(copy < 3)")
+    found = assertions.verdicts(assertions.panel_failures(damaged, network.dimension)).where("failing_rows > 0")
+    assert values(found, "test_id", "failing_rows", by="test_id") == [("T10", 1), ("T11", 4), ("T12", 2), ("T13", 3)]
+
+
 def test_a_material_mismatch_counts_once_per_differing_register_record(spark):
     pipes = [pipe("p", material=material) for material in ("CI", "DI", "DI", None)]
     network = network_of(spark, pipes, [report("a", "p", asset_material="CI"), report("b", "p")])
