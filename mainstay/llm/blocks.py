@@ -29,7 +29,8 @@ class TextBlocks:
         size = rows.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}), 0)").first()[0]
         self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         dealt = derive(rows, block=f"pmod(xxhash64(doc_id, text), {self.count})").repartition("block")
-        self._rows = derive(aggregate(dealt, ["block", "doc_id", "text"], copies="count(*)"), text_hash="xxhash64(text)")
+        distinct = aggregate(dealt, ["block", "doc_id", "text"], copies="count(*)")
+        self._rows = derive(distinct, text_hash="xxhash64(text)")
 
     def consult(
         self,

@@ -91,9 +91,10 @@ def _segments(turns: DataFrame, settings: WindowSettings) -> DataFrame:
     closing = own.where(f"pmod(turn, {size}) >= {size - settings.history_turns} AND role <> 'system'")
     history = derive(closing, segment="segment + 1", borrowed="true")
     first = aggregate(own.where("role = 'system'"), ["conversation"], system="min(struct(segment, turn, role, text))")
-    later = own.select("conversation", "segment").distinct().join(first, "conversation").where("segment > system.segment")
-    systems = later.selectExpr("conversation", "segment", "system.turn", "system.role", "system.text", "true AS borrowed")
-    dealt = union_all([own, history, systems]).repartition("conversation", "segment")
+    segments = own.select("conversation", "segment").distinct()
+    later = segments.join(first, "conversation").where("segment > system.segment")
+    systems = later.select("conversation", "segment", "system.turn", "system.role", "system.text")
+    dealt = union_all([own, history, derive(systems, borrowed="true")]).repartition("conversation", "segment")
     ordered = dealt.sortWithinPartitions("conversation", "segment", ~dealt.borrowed, "turn", "role", "text")
     return ordered.selectExpr("conversation.id AS conv_id", "segment", "borrowed", "role", "text")
 
@@ -117,7 +118,8 @@ def _spans(turns: Iterable[_Turn], room: int, settings: WindowSettings) -> Itera
         if len(span) == repeated and not turn.borrowed:
             allowance = min(settings.history_tokens, room - turn.tokens - sum(each.tokens for each in system))
             after_system = next((place + 1 for place, each in enumerate(span) if system and each is system[0]), 0)
-            first = bisect_left(sums, sums[-1] - max(allowance, 0), max(len(span) - settings.history_turns, after_system))
+            earliest = max(len(span) - settings.history_turns, after_system)
+            first = bisect_left(sums, sums[-1] - max(allowance, 0), earliest)
             lead, span, sums, repeated = system, span[first:], sums[first:], len(span) - first
         span.append(turn)
         sums.append(sums[-1] + turn.tokens)
@@ -134,7 +136,8 @@ def _windows(encoder: TextEncoder, settings: WindowSettings, batches: Iterable[p
         for number, (repeated, new) in enumerate(_spans(turns, settings.budget - opening_tokens, settings)):
             context = BEGIN + "".join(turn.text for turn in repeated)
             starts = accumulate((len(turn.text) for turn in new), initial=len(context))
-            loss = [(at + turn.said_from, at + turn.said_to) for turn, at in zip(new, starts) if turn.role == "assistant"]
+            answers = ((turn, start) for turn, start in zip(new, starts) if turn.role == "assistant")
+            loss = [(start + turn.said_from, start + turn.said_to) for turn, start in answers]
             tokens = opening_tokens + sum(turn.tokens for turn in repeated + new)
             yield *key, number, context + "".join(turn.text for turn in new), tokens, len(repeated), loss
 
@@ -189,4 +192,5 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     The first digest is over role, newline, text, newline per turn. A digest is sequential by nature, so one task
     streams through each conversation, holding a batch of windows at a time.
     """
-    return _map_rows(windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window"), _digests, _DIGESTS)
+    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
+    return _map_rows(in_order, _digests, _DIGESTS)

@@ -24,7 +24,7 @@ def running_sums(values: Column) -> Column:
     """
 
     def scan(items: Column, start: Column) -> Column:
-        return F.aggregate(items, F.array(start), lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item))
+        return F.reduce(items, F.array(start), lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item))
 
     def across(blocks: Column) -> Column:
         starts = scan(F.transform(blocks, lambda block: total(block).cast("int")), F.lit(0))

@@ -139,7 +139,7 @@ def size_boundary(classes: DataFrame, settings: JoinSettings) -> int:
     """The largest size of a light set, chosen so that enumerating subsets saves the most over scanning lists."""
     eligible = classes.where(f"{_spare(settings)} + 2 <= {_LONGEST_LIGHT_PREFIX} AND size <= {_LARGEST_LIGHT_SET}")
     as_heavy, as_light = f"size(prefix) - 1 + {_SCAN_COST}D * list_entries", "size(prefix) * (size(prefix) - 1) / 2"
-    by_size = collect_bounded(aggregate(eligible, ["size"], saving=f"sum({as_heavy} - {as_light})"), "the size histogram")
+    by_size = collect_bounded(aggregate(eligible, ["size"], saving=f"sum({as_heavy} - {as_light})"), "the sizes")
     savings = np.zeros(_LARGEST_LIGHT_SET + 1)
     savings[[row["size"] for row in by_size]] = [row["saving"] for row in by_size]
     return int(np.argmax(np.cumsum(savings)))
@@ -167,9 +167,10 @@ def _led_entries(entries: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The stored pairs of `node` and `other` that link. Private shingles are in no intersection, so they stay behind."""
+    """Those of some stored pairs that link. Private shingles are in no intersection, so they stay behind."""
     involved = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
-    needed = lookup(sets.where("prefix IS NOT NULL").select("node", "size", "shared"), involved, ["node"], "semi", "node")
+    linkable = sets.where("prefix IS NOT NULL").select("node", "size", "shared")
+    needed = lookup(linkable, involved, ["node"], "semi", "node")
     one_side = pairs.join(needed.hint("merge"), "node")
     both = salted_join(one_side, needed.toDF("other", "other_size", "other_shared"), ["other"], "inner", "node")
     overlap, ratio = "size(array_intersect(shared, other_shared))", settings.ratio
@@ -215,7 +216,8 @@ def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = scratch_table(sets, "shingle-sets")
     own = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
     alike = {name: f"first({name})" for name in ("size", "private", "typicality", "list_entries", "prefix", "sketch")}
-    classes = aggregate(sets.where("prefix IS NOT NULL"), ["fingerprint"], node="min(node)", head=f"min({own})", **alike)
+    linkable = sets.where("prefix IS NOT NULL")
+    classes = aggregate(linkable, ["fingerprint"], node="min(node)", head=f"min({own})", **alike)
     classes = scratch_table(classes, "set-classes")
 
     led = _led_entries(_bucket_entries(classes, settings), settings)

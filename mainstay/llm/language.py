@@ -102,7 +102,8 @@ class LanguageModel:
         def classify(texts: pa.Array) -> pa.Array:
             scores, known = _projected(texts, steps) * unit, texts.is_valid()
             best = pc.if_else(known, names.take(scores.argmax(axis=1)), UNDETERMINED)
-            return pc.make_struct(best, pc.if_else(known, scores.max(axis=1).clip(0, 1), 0.0), field_names=["lang", "score"])
+            score = pc.if_else(known, scores.max(axis=1).clip(0, 1), 0.0)
+            return pa.StructArray.from_arrays([best, score], ["lang", "score"])
 
         return per_text(classify, "lang string, score double", F.when(_has_letter(text), text), **_CHUNK)
 

@@ -89,7 +89,8 @@ def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
     inside = lookup(derive(sized, range=_RANGE), last_range, ["origin", "range"], "inner", "draw")
     draws = aggregate(inside, ["origin", "wanted", "draw"], words="sum(size)")
     judged = derive(draws, taken="sum(words) OVER (PARTITION BY origin ORDER BY draw) - words / 2 <= wanted")
-    cutoffs = aggregate(judged, ["origin"], last_draw="coalesce(max(IF(taken, draw, NULL)), try_subtract(min(draw), 1))")
+    last_draw = "coalesce(max(IF(taken, draw, NULL)), try_subtract(min(draw), 1))"
+    cutoffs = aggregate(judged, ["origin"], last_draw=last_draw)
     return scratch_table(targets.join(cutoffs, "origin", "left"), "mixing-plan")
 
 

@@ -145,7 +145,8 @@ class BitIndex:
         tile = ("dimension", "block", "query_block")
         tiles = offered.groupBy(*tile).cogroup(asked.groupBy(*tile))
         search = partial(_search_block, self.settings, k)
-        found = tiles.applyInArrow(lambda stored, rows: search(stored, rows), "query_id long, vec_id long, score double")
+        schema = "query_id long, vec_id long, score double"
+        found = tiles.applyInArrow(lambda stored, rows: search(stored, rows), schema)
         ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
         return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 

@@ -88,7 +88,8 @@ class _Packer:
         penalties[doc_offsets] = 0
         natural = np.flatnonzero(penalties >= 0)
         extra = (np.diff(natural) - 1) // step
-        penalties[np.repeat(natural[:-1], extra) + step * ranges(np.ones_like(extra), extra)] = settings.hard_cut_penalty
+        inside_sentences = np.repeat(natural[:-1], extra) + step * ranges(np.ones_like(extra), extra)
+        penalties[inside_sentences] = settings.hard_cut_penalty
         places = np.flatnonzero(penalties >= 0)
         return places.tolist(), penalties[places].tolist()
 

@@ -43,7 +43,9 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     to_latin = {0x100 + place: byte for place, byte in enumerate(hidden)}
     added = {token["content"] for token in definition["added_tokens"]}
     ranks = {
-        token.translate(to_latin).encode("latin-1"): rank for token, rank in model["vocab"].items() if token not in added
+        token.translate(to_latin).encode("latin-1"): rank
+        for token, rank in model["vocab"].items()
+        if token not in added
     }
     return ranks if merged == sorted(set(merged)) and len(ranks) == 256 + len(merged) else None
 

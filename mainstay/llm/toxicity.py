@@ -135,7 +135,8 @@ def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> Vocabulary
     evidence = f"2 * ({fit('toxic', 'n')} + {fit(f'{toxic} - toxic', f'{size} - n')} - {fit(toxic, size)})"
     counts = scratch_table(derive(counts, evidence=evidence), "term-counts")
     telling = counts.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
-    chosen = telling.limit(settings.telling_terms).union(counts.orderBy(F.desc("n"), "term").limit(settings.frequent_terms))
+    frequent = counts.orderBy(F.desc("n"), "term")
+    chosen = telling.limit(settings.telling_terms).union(frequent.limit(settings.frequent_terms))
     return Vocabulary(np.unique(chosen.toArrow()["term"].to_numpy()).astype(np.uint64))
 
 

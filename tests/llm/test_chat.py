@@ -41,7 +41,7 @@ def test_any_role_and_text_read_back_and_forge_no_mark(turns):
 
 @pytest.mark.parametrize("segment_turns", [16, 1_024])
 def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, segment_turns):
-    said = [("system", "Be brief.")] + [(("assistant", "user")[turn % 2], prose(turn, 1 + turn % 5)) for turn in range(1, 200)]
+    said = [("system", "Be brief.")] + [(("assistant", "user")[n % 2], prose(n, 1 + n % 5)) for n in range(1, 200)]
     rows = table(spark, [(1, turn - 50, *pair) for turn, pair in enumerate(said)], SCHEMA)
     limits = WindowSettings(budget=160, history_turns=2, history_tokens=80, segment_turns=segment_turns)
     windows = format_conversations(rows, limits).orderBy("segment", "window").collect()
@@ -52,7 +52,8 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, segment
         assert window.n_tokens == len(tokenizer.encode(window.text).ids) <= 160 and not window.over_budget
         assert context == ([said[0], *said[max(done - 2, 1) : done]] if done else [])
         assert new == said[done : done + len(new)]
-        assert [window.text[start:end] for start, end in window.loss_spans] == [t for role, t in new if role == "assistant"]
+        answers = [text for role, text in new if role == "assistant"]
+        assert [window.text[start:end] for start, end in window.loss_spans] == answers
         done += len(new)
     assert done == len(said) and len(windows) < 80
 

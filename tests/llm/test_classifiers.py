@@ -64,7 +64,8 @@ def test_pairs_of_terms_are_learnt_where_weights_alone_cannot_do(spark):
 
 def test_one_insult_anywhere_in_a_long_text_drops_it_and_odd_rows_stay(spark):
     texts = [prose(number, 30) + " snark" * (number % 5 == 0) for number in range(300)]
-    labels = [(number, int(number % 5 == 0)) for number in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1), (300, 0)]
+    labels = [(number, int(number % 5 == 0)) for number in range(300)]
+    labels += [(0, 0), (1, None), (None, 1), (999, 1), (300, 0)]
     model = fit_toxicity(documents(spark, enumerate([*texts, None])), table(spark, labels, LABELS))
     staying = [(1, None), (2, ""), (None, "harmless"), (3, prose("long", 100_000)), (2, "")]
     docs = documents(spark, [*staying, (4, prose("long", 100_000) + " “SNARK!”"), (2, "you snarky one")])
@@ -94,14 +95,16 @@ def test_the_hashed_kernel_is_close_to_the_exact_one_and_ignores_neighbouring_te
     present = ngram_presence(pa.array(texts))
     for i, j in combinations(range(3), 2):
         exact = len(grams[i] & grams[j]) / np.sqrt(len(grams[i]) * len(grams[j]))
-        assert (present[i] & present[j]).sum() / np.sqrt(present[i].sum() * present[j].sum()) == pytest.approx(exact, abs=0.03)
+        hashed = (present[i] & present[j]).sum() / np.sqrt(present[i].sum() * present[j].sum())
+        assert hashed == pytest.approx(exact, abs=0.03)
     assert np.array_equal(ngram_presence(pa.array(texts[::-1])), present[::-1])
 
 
 def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark):
     rows = [(lang, babble(lang, seed)) for lang in SYLLABLES for seed in range(40)]
     rows += [("aa", babble("aa", 0))] * 500 + [(None, babble("bb", 1)), ("zz", None), ("zz", "12 34")]
-    model = fit_languages(table(spark, rows, "lang string, text string"), LanguageSettings(max_examples=60, landmarks=12))
+    few = LanguageSettings(max_examples=60, landmarks=12)
+    model = fit_languages(table(spark, rows, "lang string, text string"), few)
     expected = {babble(lang, 99).upper(): lang for lang in SYLLABLES} | {babble("bb", 98, 50_000): "bb"}
     expected |= dict.fromkeys([None, "", "12 + 😀"], "und")
     found = documents(spark, enumerate(expected)).select("text", model.predict(F.col("text"))).collect()

@@ -76,7 +76,8 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
         buckets = probe_buckets(units, np.zeros(2 * count, np.int64), usual.tables, usual.functions, probes, usual.seed)
         return np.mean(first_meeting(buckets, first, partner) != 0)
 
-    assert met(1, first + count) < 0.99 and met(usual.probes, first + count) > 0.999 and met(usual.probes, first + 1) == 0
+    assert met(1, first + count) < 0.99 and met(usual.probes, first + count) > 0.999
+    assert met(usual.probes, first + 1) == 0
 
 
 def test_links_and_components_are_those_of_all_pairs(spark, as_if_huge):

@@ -37,7 +37,8 @@ def test_components_are_exact_wherever_the_size_boundary_lies(spark, width, perc
 def test_the_threshold_itself_links_and_odd_rows_keep_their_meaning(spark, as_if_huge):
     ten, long = words("ten", 10), words("long", 60_000)
     rows = [(1, " ".join(ten)), (2, " ".join(ten[:9])), (3, " ".join(ten[2:])), (None, " ".join(ten))]
-    rows += [(4, " ".join(long)), (-4, " ".join(edited(long, 0, 50))), (5, "same"), (5, "same"), (5, "else"), (None, None)]
+    rows += [(4, " ".join(long)), (-4, " ".join(edited(long, 0, 50)))]
+    rows += [(5, "same"), (5, "same"), (5, "else"), (None, None)]
     found = jaccard_components(documents(spark, rows), JoinSettings(1, 0.9))
     expected = [(1, 1, True), (2, 1, False), (3, 3, True), (None, 1, False), (4, -4, False), (-4, -4, True)]
     expected += [(5, 5, True), (5, 5, False), (5, 5, True), (None, None, True)]
@@ -55,7 +56,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_long_inverted_lists_move_the_boundary_up(spark):
     def boundary(list_entries: float) -> int:
         rows = [(size, list(range(size // 5 + 2)), list_entries) for size in (4, 12, 30, 500)]
-        return size_boundary(literal_table(spark, rows, "size long, prefix array<long>, list_entries double"), JoinSettings())
+        classes = literal_table(spark, rows, "size long, prefix array<long>, list_entries double")
+        return size_boundary(classes, JoinSettings())
 
     assert [boundary(entries) for entries in (4.0, 500.0, 1e9)] == [4, 12, 30]
 

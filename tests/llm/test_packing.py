@@ -52,7 +52,8 @@ def test_odd_documents_read_back_from_their_sequences_in_order(spark, ids_of):
     named = [(number * 1000 - 5000, prose(number, 7 * number)) for number in range(40)]
     named += [(1, None), (2, ""), (3, prose("long", 30_000)), (4, "語😀" * 300), (5, "a <|endoftext|> b")]
     named += [(6, "Twice.")] * 2
-    pieces = pack_documents(documents(spark, [*named, (None, "No id.")]), SMALL).orderBy("sequence_id", "offset").collect()
+    docs = documents(spark, [*named, (None, "No id.")])
+    pieces = pack_documents(docs, SMALL).orderBy("sequence_id", "offset").collect()
     assert max(sequence_lengths(pieces)) <= 64
     read = defaultdict(list)
     for piece in pieces:

@@ -36,7 +36,8 @@ def reported_repeats(passages) -> set[tuple[int, int]]:
 def test_compact_windows_name_the_minimum_of_every_window_once(lengths, width, variety):
     offsets = offsets_of(np.array(lengths, np.int64))
     hashes = np.random.default_rng(0).integers(variety, size=offsets[-1], dtype=np.uint64) << 32
-    found = [(start, center) for first, end, center in zip(*compact_windows(hashes, offsets, width)) for start in range(first, end)]
+    nodes = zip(*compact_windows(hashes, offsets, width))
+    found = [(start, center) for first, end, center in nodes for start in range(first, end)]
     starts = [start for low, high in pairwise(offsets) for start in range(low, high - width + 1)]
     assert found == [(start, start + hashes[start : start + width].argmin()) for start in starts]
 
@@ -95,5 +96,6 @@ def test_the_corpus_loses_every_verbatim_repeat_and_no_text_of_its_own(spark):
         for shingle in shingles(parts, 5):
             holders[shingle].add(doc_id)
     for row in passages:
-        shared = [len(holders[shingle]) > 1 for shingle in shingles(texts[row.doc_id][row.start_word : row.end_word], 5)]
+        passage = texts[row.doc_id][row.start_word : row.end_word]
+        shared = [len(holders[shingle]) > 1 for shingle in shingles(passage, 5)]
         assert np.mean(shared) > 0.8

@@ -23,9 +23,10 @@ def through_stages(spark, docs, folder: str) -> dict[str, list]:
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     folder, original = data_dir("odd"), prose("original", 300)
-    texts = [prose(1, 40) + " you stupid worthless idiot", original, original + " again", "my token: abc123abc123abc123"]
+    texts = [prose(1, 40) + " you stupid idiot", original, original + " again", "my token: abc123abc123abc123"]
     stored = read_documents(spark, folder)
-    planted = literal_table(spark, [(5_000 + n, text, "en", "new", len(text)) for n, text in enumerate(texts)], stored.schema)
+    added = [(5_000 + number, text, "en", "new", len(text)) for number, text in enumerate(texts)]
+    planted = literal_table(spark, added, stored.schema)
     after = through_stages(spark, with_clashing_columns(stored.union(planted)), folder)
     ids = {name: [row.doc_id for row in rows] for name, rows in after.items()}
 
@@ -36,7 +37,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert ids["near_duplicates"] == sorted({ids["toxicity"][first] for _, first in groups}) == ids["secrets"]
     assert (after["secrets"][-1].text, after["secrets"][-1].n_chars) == ("my token: [SECRET]", 18)
     size = {name: sum(len((row.text or "").split()) for row in after[name]) for name in ("secrets", "mixing")}
-    assert size["mixing"] == pytest.approx(1.5 * size["secrets"], rel=0.02) and set(after["mixing"]) <= set(after["secrets"])
+    assert size["mixing"] == pytest.approx(1.5 * size["secrets"], rel=0.02)
+    assert set(after["mixing"]) <= set(after["secrets"])
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == Counter(ids["mixing"])
 
 
