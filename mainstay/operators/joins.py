@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from mainstay.functions.sql import identifier, literals
+from mainstay.functions.sql import identifier, literals, total
 from mainstay.operators.frames import aggregate, derive
 from mainstay.schemas import RECORD_NUMBER
 from mainstay.sources.storage import checkpoint
@@ -47,10 +48,20 @@ def spread(rows: DataFrame, *row_id: str) -> DataFrame:
     return rows.repartition(tasks, *row_id)
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return total(["16L", *(_bytes_of(f"{value}.{identifier(part.name)}", part.dataType) for part in kind)])
+    if isinstance(kind, StringType | BinaryType):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    if isinstance(kind, ArrayType | MapType):
+        return f"(24L + coalesce(8L * octet_length(to_json({value})), 0))"
+    return "8L"
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns against the broadcast limit."""
-    text = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *text])
+    """Measure a table against the broadcast limit."""
+    row_bytes = total(["8L", *(_bytes_of(identifier(column.name), column.dataType) for column in table.schema)])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _limit(table, "broadcastBytes")
 
 

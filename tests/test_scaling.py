@@ -53,7 +53,8 @@ def test_a_lookup_table_is_broadcast_only_if_its_bytes_fit(skewed, as_if_huge, c
     configure({"spark.mainstay.broadcastBytes": "100000"})
     keys = skewed.select("key").distinct()
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, keys, ["key"]), capsys)
-    assert "Broadcast" not in plan_of(lookup(skewed, keys.selectExpr("key", "repeat('x', 500)"), ["key"]), capsys)
+    for wide in ("repeat('x', 500)", "struct(repeat('x', 500))", "sequence(1, 50)"):
+        assert "Broadcast" not in plan_of(lookup(skewed, keys.selectExpr("key", wide), ["key"]), capsys)
 
 
 @pytest.mark.parametrize("groups, many_groups", [([], False), (["score"], False), (["key"], True)])
