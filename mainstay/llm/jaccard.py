@@ -6,9 +6,9 @@ It follows the size-aware join of Deng, Tao and Li (2018), on prefixes:
    shingle among their first few, and two among their first few plus one. Equal sets become one class.
 2. A light (small) set enumerates the two-element subsets of its prefix. A heavy set enters the inverted list of
    each shingle of its prefix. The size that parts them is the one of least estimated cost.
-3. Sets that meet on a subset or in a list are first verified against that bucket's most typical member, which
-   joins a crowd of near copies in linear time. Whoever stays apart from that member scans the whole bucket,
-   in slices, under exact bounds on the overlap. So no link that could change a component is missed.
+3. Sets that meet on a subset or in a list are first verified against that bucket's most central member, which
+   joins a crowd of near copies in linear time. Whoever stays outside the bucket's largest component scans the whole
+   bucket, in slices, under exact bounds on the overlap. So no link that could change a component is missed.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -50,7 +50,6 @@ _SETS = pa.schema(
         "size": pa.int64(),
         "private": pa.int64(),
         "fingerprint": pa.string(),
-        "typicality": pa.float64(),
         "list_entries": pa.float64(),
         "prefix": pa.list_(pa.int64()),
         "sketch": pa.list_(pa.int64()),
@@ -81,6 +80,11 @@ class JoinSettings:
         """SQL for part / whole >= threshold, in whole numbers."""
         return f"{self.ratio.denominator}L * ({part}) >= {self.ratio.numerator}L * ({whole})"
 
+    def slack(self, sizes: str, unshared: str) -> str:
+        """SQL for a whole number that is negative if two sets, with these totals, are too different to link."""
+        most, least = self.ratio.denominator, self.ratio.numerator
+        return f"({most - least}L * ({sizes}) - {most + least}L * ({unshared}))"
+
 
 def _distinct_shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     shingles, offsets = split_words(block["text"]).shingles(width)
@@ -121,7 +125,6 @@ def _describe_sets(settings: JoinSettings, block: pa.Table, levels: np.ndarray)
             parities = np.bincount(shared % (64 * _SKETCH_WORDS), minlength=64 * _SKETCH_WORDS) & 1
             row |= {
                 "fingerprint": xxhash.xxh3_128_hexdigest(shingles[start:end]),
-                "typicality": levels[start:end].mean(),
                 "list_entries": np.ldexp(1.0, levels[rarest_first[: spare + 1]]).sum(),
                 "prefix": shared[: spare + 2],
                 "sketch": np.packbits(parities).view(np.int64),
@@ -146,24 +149,41 @@ def size_boundary(classes: DataFrame, settings: JoinSettings) -> int:
 
 
 def _bucket_entries(classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each set's subsets and list entries. `reach` bounds its overlap with a set that it first meets there."""
+    """Each set's subsets and list entries. A set that it first meets there lacks the shingles that it has `passed`."""
     boundary = size_boundary(classes, settings) if settings.largest_light_set is None else settings.largest_light_set
     subsets = """flatten(transform(prefix, (second, place) -> transform(slice(prefix, 1, place),
-        first -> named_struct('bucket', xxhash64(first, second), 'reach', size - private - place + 1))))"""
+        first -> named_struct('bucket', xxhash64(first, second), 'passed', private + place - 1))))"""
     lists = f"""transform(slice(prefix, 1, CAST({_spare(settings)} - private + 1 AS INT)),
-        (shingle, place) -> named_struct('bucket', shingle, 'reach', size - private - place))"""
+        (shingle, place) -> named_struct('bucket', shingle, 'passed', private + place))"""
     # A light set is listed too if a heavy set can link with it, or if a single common shingle can make a link.
     listed = f"{settings.reached('size', str(boundary + 1))} OR {settings.reached('1', 'size')}"
     entries = f"inline(concat(IF(size <= {boundary}, {subsets}, array()), IF({listed}, {lists}, array())))"
-    return classes.selectExpr("node", "typicality", entries)
+    return classes.selectExpr("node", "size", entries)
+
+
+def _viable_entries(entries: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The entries that could link with the most promising one of their bucket, with its number of `slices`.
+
+    An entry is `off_centre` by the rarer shingles that it has, and by how far its size is from the usual one.
+    """
+    slack = settings.slack("size", "passed")
+    buckets = aggregate(entries, ["bucket"], members="count(*)", best=f"max({slack})", usual="exp(avg(ln(size)))")
+    buckets = scratch_table(buckets.where("members > 1 AND best >= 0"), "buckets")
+    viable = lookup(entries, buckets, ["bucket"], "inner", "node").where(f"{slack} + best >= 0")
+    described = viable.selectExpr(
+        "bucket",
+        "node",
+        "passed",
+        "2 * passed + abs(size - bigint(round(usual))) AS off_centre",
+        f"int(ceil(members / {settings.slice_entries})) AS slices",
+    )
+    return scratch_table(described, "bucket-entries")
 
 
-def _led_entries(entries: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The entries of buckets with several members, each with its bucket's `leader` and number of `slices`."""
-    buckets = aggregate(entries, ["bucket"], members="count(*)", leader="max_by(node, typicality)").where("members > 1")
-    sliced = buckets.selectExpr("bucket", "leader", f"CAST(ceil(members / {settings.slice_entries}) AS INT) AS slices")
-    led = lookup(entries.drop("typicality"), scratch_table(sliced, "buckets"), ["bucket"], "inner", "node")
-    return scratch_table(led, "bucket-entries")
+def _pairs_with_centres(entries: DataFrame) -> DataFrame:
+    centres = scratch_table(aggregate(entries, ["bucket"], other="min(struct(off_centre, node)).node"), "centres")
+    paired = lookup(entries, centres, ["bucket"], "inner", "node")
+    return paired.where("node <> other").select("node", "other").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -173,33 +193,31 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> Data
     needed = lookup(linkable, involved, ["node"], "semi", "node")
     one_side = pairs.join(needed.hint("merge"), "node")
     both = salted_join(one_side, needed.toDF("other", "other_size", "other_shared"), ["other"], "inner", "node")
-    overlap, ratio = "size(array_intersect(shared, other_shared))", settings.ratio
-    linked = f"{ratio.denominator + ratio.numerator}L * {overlap} >= {ratio.numerator} * (size + other_size)"
-    return both.where(linked).select("node", "other")
+    unshared = "size + other_size - 2 * size(array_intersect(shared, other_shared))"
+    return both.where(f"{settings.slack('size + other_size', unshared)} >= 0").select("node", "other")
 
 
 def _unsettled_pairs(
-    led: DataFrame, to_leaders: DataFrame, classes: DataFrame, components: DataFrame, settings: JoinSettings
+    entries: DataFrame, classes: DataFrame, components: DataFrame, settings: JoinSettings
 ) -> DataFrame:
     """The pairs in one bucket but in different components that no bound rules out.
 
-    At least one of such a pair is apart from the leader. These strays visit every slice of their bucket.
+    At least one of such a pair is outside the bucket's largest component. These visit every slice of the bucket.
     """
-    ends = derive(to_leaders, own="node", led_by="other")
-    apart = relabel(relabel(ends, "own", components, "node"), "led_by", components, "node").where("own <> led_by")
-    strays = scratch_table(led.join(apart.selectExpr("node", "other AS leader"), ["node", "leader"], "semi"), "strays")
-    members = lookup(led, strays.select("bucket").distinct(), ["bucket"], "semi", "node")
-    profiles = classes.selectExpr("node", "node AS component", "size", "private", "sketch")
-    profiles = relabel(profiles, "component", components, "node")
-    visitors = derive(strays.join(profiles, "node"), slice="explode(sequence(0, slices - 1))")
-    residents = derive(members.join(profiles, "node"), slice="CAST(pmod(xxhash64(node), slices) AS INT)")
+    placed = relabel(derive(entries, component="node"), "component", components, "node")
+    shares = aggregate(placed, ["bucket", "component"], n="count(*)")
+    divided = aggregate(shares, ["bucket"], parts="count(*)", largest="max_by(component, n)").where("parts > 1")
+    members = lookup(placed, scratch_table(divided, "divided-buckets"), ["bucket"], "inner", "node")
+    members = scratch_table(members.join(classes.select("node", "size", "private", "sketch"), "node"), "members")
+    visitors = derive(members.where("component <> largest"), slice="explode(sequence(0, slices - 1))")
+    residents = derive(members, slice="int(pmod(xxhash64(node), slices))")
 
     # Sketches hold the parity of a set's shingles per bit, so they differ in no more bits than the sets in shingles.
     flipped = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS))
-    most, least = settings.ratio.denominator, settings.ratio.numerator
+    overlap = "least(a.size - a.passed, b.size - b.passed)"
     possible = f"""a.bucket = b.bucket AND a.slice = b.slice AND a.component <> b.component
-        AND {most + least} * least(a.reach, b.reach) >= {least} * (a.size + b.size)
-        AND {most + least} * (a.private + b.private + {flipped}) <= {most - least} * (a.size + b.size)"""
+        AND {settings.slack("a.size + b.size", f"a.size + b.size - 2 * {overlap}")} >= 0
+        AND {settings.slack("a.size + b.size", f"a.private + b.private + {flipped}")} >= 0"""
     met = visitors.alias("a").join(residents.hint("merge").alias("b"), F.expr(possible))
     return met.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other").distinct()
 
@@ -215,15 +233,14 @@ def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     sets = scratch_table(sets, "shingle-sets")
     own = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
-    alike = {name: f"first({name})" for name in ("size", "private", "typicality", "list_entries", "prefix", "sketch")}
+    alike = {name: f"first({name})" for name in ("size", "private", "list_entries", "prefix", "sketch")}
     linkable = sets.where("prefix IS NOT NULL")
     classes = aggregate(linkable, ["fingerprint"], node="min(node)", head=f"min({own})", **alike)
     classes = scratch_table(classes, "set-classes")
 
-    led = _led_entries(_bucket_entries(classes, settings), settings)
-    to_leaders = scratch_table(led.where("node <> leader").selectExpr("node", "leader AS other").distinct(), "pairs")
-    components = connected_components(_verified(to_leaders, sets, settings))
-    unsettled = scratch_table(_unsettled_pairs(led, to_leaders, classes, components, settings), "pairs")
+    entries = _viable_entries(_bucket_entries(classes, settings), settings)
+    components = connected_components(_verified(scratch_table(_pairs_with_centres(entries), "pairs"), sets, settings))
+    unsettled = scratch_table(_unsettled_pairs(entries, classes, components, settings), "pairs")
     if not unsettled.isEmpty():
         components = connected_components(_verified(unsettled, sets, settings).union(components))
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from mainstay.llm import jaccard
 from mainstay.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_components, size_boundary
 from mainstay.llm.queries import near_duplicate_groups
 from mainstay.operators.frames import literal_table
@@ -45,6 +46,23 @@ def test_the_threshold_itself_links_and_odd_rows_keep_their_meaning(spark, as_if
     assert tuples(found, "doc_id", "component_id", "kept") == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("edits", [range(0, 6), range(3, 6)], ids=["near copies", "almost near copies"])
+def test_a_crowd_is_settled_by_a_few_verifications_per_member(spark, monkeypatch, edits):
+    base, boilerplate = words("base", 200), words("boilerplate", 100)
+    texts = [base + boilerplate, *(edited(base, number, edits[number % len(edits)]) for number in range(500))]
+    texts = [" ".join(parts) for parts in texts + [boilerplate + words(-number, 40) for number in range(1, 600)]]
+    verified, verify = [], jaccard._verified
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    found = jaccard_components(documents(spark, enumerate(texts)), JoinSettings(3, 0.9)).orderBy("doc_id").collect()
+    assert [(row.n_shingles, row.component_id) for row in found] == jaccard_groups(texts, 3, 90)
+    assert sum(verified) < 1_500
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     staying = [(1, text), (3, prose(2, 200)), (3, prose(3, 200)), (4, None), (5, None), (None, prose(4, 9))]
