@@ -16,7 +16,7 @@ from mainstay.operators.frames import aggregate, derive
 from mainstay.schemas import RECORD_NUMBER
 from mainstay.sources.storage import checkpoint
 
-DEFAULT_LIMITS = {"smallInputBytes": 16 << 20, "broadcastBytes": 64 << 20, "rowsPerKey": 100_000}
+DEFAULT_LIMITS = {"smallInputBytes": 16 << 20, "broadcastBytes": 16 << 20, "rowsPerKey": 100_000}
 MIN_TASK_BYTES = 128 << 10
 SPLIT_BYTES = 32 << 20
 MAX_SALTED_KEYS = 1_000
