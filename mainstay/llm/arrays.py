@@ -64,6 +64,11 @@ def binary_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def sliced_cells(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Slices of a flat array, which may overlap, as binary cells."""
+    return pa.array((values[start:end].tobytes() for start, end in zip(starts, ends)), pa.binary(), size=len(starts))
+
+
 def row_cells(matrix: np.ndarray) -> pa.Array:
     return binary_cells(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
 

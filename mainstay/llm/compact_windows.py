@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from mainstay.llm.arrays import ranges, scramble
+from mainstay.llm.arrays import offsets_of, ranges, scramble
 
 # Trees are built over this many window starts at a time, which bounds their depth on repetitive text.
 _STARTS_PER_TREE = 256
@@ -23,6 +23,14 @@ class Intervals(NamedTuple):
     center: np.ndarray
 
 
+def _range_minima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The least value in each of some ascending ranges: in one sweep, or by gathering them if they cover little."""
+    lengths = bounds[:, 1] - bounds[:, 0]
+    if 16 * lengths.sum() > len(values):
+        return np.minimum.reduceat(values, bounds.ravel())[::2]
+    return np.minimum.reduceat(values[ranges(bounds[:, 0], lengths)], offsets_of(lengths)[:-1])
+
+
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Intervals:
     """The nodes whose subtrees hold a window, in text order, for the texts between the offsets.
 
@@ -32,17 +40,15 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Inte
     trees = np.maximum(np.diff(offsets) - width + _STARTS_PER_TREE, 0) // _STARTS_PER_TREE
     left = np.repeat(offsets[:-1], trees) + _STARTS_PER_TREE * ranges(np.zeros_like(trees), trees)
     right = np.minimum(left + _STARTS_PER_TREE + width - 1, np.repeat(offsets[1:], trees))
-    # From right to left, `reduceat` spends nothing on the gaps between subtrees.
-    subtrees = np.stack([left, right], axis=1)[::-1]
-    nodes = [np.empty((3, 0), np.int64)]
+    subtrees, nodes = np.stack([left, right], axis=1), [np.empty((3, 0), np.int64)]
     while len(subtrees):
         left, right = subtrees.T
-        center = (np.minimum.reduceat(keyed, subtrees.ravel())[::2] & np.uint64(0xFFFFFFFF)).view(np.int64)
+        center = (_range_minima(keyed, subtrees) & np.uint64(0xFFFFFFFF)).view(np.int64)
         nodes.append(np.stack([np.maximum(left, center - width + 1), np.minimum(center, right - width) + 1, center]))
-        children = np.stack([center + 1, right, left, center], axis=1).reshape(-1, 2)
+        children = np.stack([left, center, center + 1, right], axis=1).reshape(-1, 2)
         subtrees = children[children[:, 1] - children[:, 0] >= width]
     found = np.hstack(nodes)
-    return Intervals(*found[:, np.argsort(found[0])])
+    return Intervals(*found[:, np.argsort(found[0], kind="stable")])
 
 
 def band_signatures(tokens: np.ndarray, offsets: np.ndarray, width: int, bands: int) -> tuple[np.ndarray, Intervals]:

@@ -5,8 +5,8 @@ each signature with its first occurrence, so a passage in a million documents ma
 trillion. Intervals of windows that point to the same document at the same shift are joined into stretches, and
 each window of a stretch is verified by its exact Jaccard similarity.
 
-A window can resemble that first occurrence too little and still be repeated elsewhere. Such windows are
-matched with each other by exact fingerprint, so no verbatim repeat is ever missed. A lone window at similarity
+A window can resemble the first occurrence in every band too little, and still be repeated elsewhere. Such windows
+are matched with each other by exact fingerprint, so no verbatim repeat is ever missed. A lone window at similarity
 0.8 shares a signature with probability 0.98 under four bands, and a longer passage has many chances.
 """
 
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.llm.arrays import (
-    binary_cells,
+    bytes_of,
     list_cells,
     offsets_of,
     ranges,
     run_offsets,
     scramble,
+    sliced_cells,
     text_chunks,
     true_runs,
 )
@@ -42,7 +43,7 @@ from mainstay.sources.storage import scratch_table
 # Where a signature occurs. Places count from 1, so that an answer of zeros can say "the one you sent".
 _OCCURRENCE = np.dtype([("doc_id", "<i8"), ("place", "<i4")])
 _EXCERPTS = (
-    "doc_id long, text_hash long, source_id long, start_word long, text binary, "
+    "doc_id long, text_hash long, source_id long, start_word long, text binary, contested binary, "
     "stretches array<struct<first: long, windows: long, source_first: long>>"
 )
 _MATCHES = (
@@ -110,9 +111,14 @@ class _SignedBlock:
         self.own = _occurrences(block["doc_id"].to_numpy()[self.row], center + 1)
         self.signatures, self.firsts, self.signature_of = _firsts(signatures, self.own)
 
-    def _stretches(self, answers: np.ndarray) -> np.ndarray:
+    def _contested(self, follows: np.ndarray) -> np.ndarray:
+        """Per word, whether the window that starts there has an earlier occurrence in every band."""
+        size, base = len(self.words.starts) + 1, self.words.offsets[self.row[follows]]
+        opened, closed = (np.bincount(base + places[follows], minlength=size) for places in (self.first, self.end))
+        return np.cumsum(opened - closed) == self.settings.bands
+
+    def _stretches(self, leader: np.ndarray) -> np.ndarray:
         """Row, source, shift, first and end of each run of windows whose signatures first occur along one diagonal."""
-        leader = np.where(answers["place"] > 0, answers, self.firsts)[self.signature_of]
         shift = (leader["place"] - self.own["place"]) * (leader["doc_id"] != self.own["doc_id"])
         found = np.stack([self.row, leader["doc_id"], shift, self.first, self.end])[:, leader != self.own]
         found = found[:, np.lexsort(found[3::-1])]
@@ -121,21 +127,23 @@ class _SignedBlock:
 
     def excerpts(self, answers: np.ndarray) -> pa.Table:
         """The candidates. Stretches from one source that overlap share a row, which holds their text once."""
-        stretches = self._stretches(answers)
+        leader = np.where(answers["place"] > 0, answers, self.firsts)[self.signature_of]
+        stretches = self._stretches(leader)
         row, source, shift, first, end = stretches[:, np.lexsort(stretches[[3, 1, 0]])]
         offsets, end_word = _merged(first, end + self.settings.min_words - 1, _group_numbers(row, source))
         row, source, start_word = row[offsets[:-1]], source[offsets[:-1]], first[offsets[:-1]]
-        start = self.words.starts[self.words.offsets[row] + start_word]
-        size = self.words.ends[self.words.offsets[row] + end_word - 1] - start
-        fields = {"first": first - np.repeat(start_word, np.diff(offsets)), "windows": end - first}
+        begin, stop = self.words.offsets[row] + start_word, self.words.offsets[row] + end_word
+        in_excerpt, contested = first - np.repeat(start_word, np.diff(offsets)), self._contested(leader != self.own)
+        fields = {"first": in_excerpt, "windows": end - first, "source_first": first + shift}
         return pa.table(
             {
                 "doc_id": self.block["doc_id"].take(row),
                 "text_hash": self.block["text_hash"].take(row),
                 "source_id": source,
                 "start_word": start_word,
-                "text": binary_cells(self.words.data[ranges(start, size)], offsets_of(size)),
-                "stretches": list_cells(pa.record_batch(fields | {"source_first": first + shift}).to_struct_array(), offsets),
+                "text": sliced_cells(self.words.data, self.words.starts[begin], self.words.ends[stop - 1]),
+                "contested": sliced_cells(contested, begin, stop - self.settings.shingle_words + 1),
+                "stretches": list_cells(pa.record_batch(fields).to_struct_array(), offsets),
             }
         )
 
@@ -188,7 +196,9 @@ class _Verification:
         starts = ranges(offsets_of(windows + width - 1)[:-1], windows)
         matches = np.zeros(len(own), bool)
         matches[starts] = similarity[starts] >= self.settings.similarity
-        self.unresolved[here[matches]] = False
+        # A window whose own ends differ may be cut back below, so it stays open to a verbatim match elsewhere.
+        same = own == theirs
+        self.unresolved[here[matches & same & np.roll(same, 1 - width)]] = False
 
         def steps_to_shared(window: np.ndarray) -> np.ndarray:
             return (own[window][:, :, None] == theirs[window][:, None, :]).any(axis=2).argmax(axis=1)
@@ -202,7 +212,7 @@ class _Verification:
         return self._rows(here[begin], n_words, there[begin], lowest, pa.nulls(len(begin), pa.int64()))
 
     def _fingerprinted(self) -> pa.RecordBatch:
-        settings, starts = self.settings, np.flatnonzero(self.unresolved)
+        settings, starts = self.settings, np.flatnonzero(self.unresolved & bytes_of(self.excerpts["contested"])[0])
         fingerprint = np.zeros(len(starts), np.uint64)
         for step in [*range(0, settings.width, settings.shingle_words), settings.width - 1]:
             fingerprint = scramble(fingerprint + self.tokens[starts + step])
@@ -210,7 +220,7 @@ class _Verification:
         return self._rows(starts, settings.min_words * ones, 0 * ones, 1.0 * ones, fingerprint.view(np.int64))
 
     def results(self) -> Iterator[pa.RecordBatch]:
-        """The verified passages, and then a row with a fingerprint for every window that did not match."""
+        """The verified passages, and then a row with a fingerprint for every contested window that did not match."""
         stretches = self.excerpts["stretches"]
         row = np.repeat(np.arange(len(stretches)), stretches.value_lengths())
         first, windows, source_first = (field.to_numpy() for field in stretches.flatten().flatten())
@@ -271,7 +281,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
         """stack(2, doc_id, text_hash, true, start_word, source_id, source_hash, false, source_start_word)
            AS (doc_id, text_hash, is_repeat, start_word)""",
     )
-    text, summary = ["doc_id", "text_hash", "is_repeat"], {"source_id": "min(source_id)", "similarity": "min(similarity)"}
+    text = ["doc_id", "text_hash", "is_repeat"]
+    summary = {"source_id": "min(source_id)", "similarity": "min(similarity)"}
     spans = aggregate(sides, [*text, "start_word"], end_word="max(start_word + n_words)", **summary)
     in_order = f"PARTITION BY {', '.join(text)} ORDER BY start_word"
     reached = f"max(end_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
