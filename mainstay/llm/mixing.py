@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.operators.frames import aggregate, derive, literal_table
+from mainstay.functions.sql import literal, unfold
+from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.joins import lookup
 from mainstay.operators.ordering import with_rank, with_running_sums
 from mainstay.sources.storage import scratch_table
@@ -53,8 +54,11 @@ def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _weighted(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
-        records = [({"source": source}, float(weight)) for source, weight in weights.items()]
-        given = literal_table(sources.sparkSession, records, "origin struct<source: string>, weight double")
+        records = (
+            {"origin": f"struct(string({literal(source)}) AS source)", "weight": literal(float(weight))}
+            for source, weight in weights.items()
+        )
+        given = sources.sparkSession.range(1).selectExpr(unfold(records))
         return sources.join(F.broadcast(given), "origin", "left").fillna(0.0, ["weight"])
     ranked = with_rank(sources, [F.col("origin.source").asc_nulls_last()])
     weight = F.lit([float(weight) for weight in weights])[((F.col("rank") - 1) % len(weights)).cast("int")]

@@ -11,7 +11,7 @@ from mainstay.llm.mixing import mixing_report
 from mainstay.llm.neighbours import build_index
 from mainstay.llm.packing import pack_documents
 from mainstay.llm.passages import repeated_passages
-from mainstay.llm.secrets import PATTERNS, find_secrets
+from mainstay.llm.secret_scan import PATTERNS, find_secrets
 from mainstay.llm.toxicity import fit_toxicity
 
 

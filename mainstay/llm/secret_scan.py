@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.llm.expressions import let, running_sums
 from mainstay.llm.randomness import encoding_of, randomness
-from mainstay.operators.frames import aggregate, collect_bounded, derive
+from mainstay.operators.frames import aggregate, derive
 
 # Per kind: the pattern, its group that is the secret (which ends the match), and that group's least length.
 PATTERNS = {
@@ -86,8 +86,8 @@ def randomness_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.05) -> d
     )
     expected = "2 * (best + 2 * sqrt(best)) * (1 - pow(0.5, grade + 1))"
     too_many = counts.where(f"1 - {expected} / admitted > {false_discovery_rate}")
-    cutoffs = collect_bounded(aggregate(too_many, ["stratum"], grade="min(grade)"), "the table of cutoffs")
-    return {row["stratum"]: row["grade"] for row in cutoffs}
+    # There is at most one row for each encoding and class of length.
+    return dict(aggregate(too_many, ["stratum"], grade="min(grade)").collect())
 
 
 def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:

@@ -19,8 +19,10 @@ from mainstay.llm.arrays import Arrow, binary_cells, bytes_of, offsets_of, range
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How a byte-level tokenizer splits a text before it merges bytes.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# UTF-8 bytes with which no white space character begins.
-_STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# The UTF-8 bytes with which a white space character can begin.
+_WHITE_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+# `tiktoken` can take quadratic time or run out of stack on a word that is much longer.
+_LONG_WORD_BYTES = 2_000
 
 
 def default_tokenizer_path() -> str:
@@ -35,13 +37,14 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     if model.get("type") != "BPE" or split.get("type") != "ByteLevel" or not split.get("use_regex", True):
         return None
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-    if any([*options, split["add_prefix_space"], definition["normalizer"]]):
+    added = {token["content"]: token for token in definition["added_tokens"]}
+    spanning = (" " in text or token["lstrip"] or token["rstrip"] for text, token in added.items())
+    if any([*options, *spanning, split["add_prefix_space"], definition["normalizer"]]):
         return None
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     # Such a vocabulary writes visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     to_latin = {0x100 + place: byte for place, byte in enumerate(hidden)}
-    added = {token["content"] for token in definition["added_tokens"]}
     ranks = {
         token.translate(to_latin).encode("latin-1"): rank
         for token, rank in model["vocab"].items()
@@ -60,7 +63,7 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         source = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
         definition = json.loads(source)
-        self._added = "|".join(re.escape(token["content"]) for token in definition["added_tokens"])
+        self._added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
         self._source = spark.sparkContext.broadcast(source)
         self._ranks = spark.sparkContext.broadcast(_merge_ranks(definition))
 
@@ -76,9 +79,11 @@ class TextEncoder:
 
     @cached_property
     def _merger(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The merger, and the number of bytes that each id stands for."""
         ranks = self._ranks.value
-        widths = np.zeros(max(ranks.values()) + 1, np.int64)
-        widths[list(ranks.values())] = list(map(len, ranks))
+        tokens = ranks | self._added
+        widths = np.zeros(max(tokens.values()) + 1, np.int64)
+        widths[list(tokens.values())] = list(map(len, tokens))
         return tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}), widths
 
     def token_texts(self) -> list[str]:
@@ -87,32 +92,48 @@ class TextEncoder:
 
     def encode(self, texts: Arrow) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts. A null text has no ids."""
-        texts = texts.fill_null("")
-        if self._ranks.value and not (self._added and pc.any(pc.match_substring_regex(texts, self._added)).as_py()):
+        if self._ranks.value:
             return self._encode_by_word(texts)
-        found = [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return self._encode_plainly(texts.fill_null("").to_pylist())
+
+    def _encode_plainly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), offsets_of(list(map(len, found)))
 
+    def _encode_distinct(self, words: Arrow, openers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge words as running text, which starts anew at each word that opened a text and so may lack a space.
+
+        A word that is very long or holds a special token goes to the tokenizer itself.
+        """
+        (data, offsets), (merger, widths) = bytes_of(words), self._merger
+        unusual = np.diff(offsets) > _LONG_WORD_BYTES
+        if self._added:
+            special = "|".join(re.escape(token.decode()) for token in self._added)
+            unusual |= pc.match_substring_regex(words.cast("string"), special).to_numpy(zero_copy_only=False)
+        restarts = np.union1d([*openers, len(words)], np.flatnonzero(unusual)[:, None] + [0, 1])
+        runs = []
+        for first, end in pairwise(restarts):
+            run = data[offsets[first] : offsets[end]].tobytes().decode()
+            if unusual[first]:
+                runs.append(self._encode_plainly([run])[0])
+            else:
+                runs.append(merger.encode_to_numpy(run, disallowed_special=()))
+        ids = np.concatenate(runs)
+        return ids, np.searchsorted(offsets_of(widths[ids]), offsets)
+
     def _encode_by_word(self, texts: Arrow) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
         if not len(data):
             return np.empty(0, np.uint32), text_offsets
         spaces = np.flatnonzero(data[:-1] == 0x20)
         begins = np.zeros(len(data) + 1, bool)
-        begins[spaces] = _STARTS_VISIBLE[data[spaces + 1]]
+        begins[spaces] = ~np.isin(data[spaces + 1], [*_WHITE_SPACE_STARTS, *(token[0] for token in self._added)])
         begins[text_offsets - 1] = False
         begins[text_offsets] = True
         word_offsets = np.flatnonzero(begins)
         first_words = np.searchsorted(word_offsets, text_offsets)
         words = binary_cells(data, word_offsets).dictionary_encode()
         codes = words.indices.to_numpy().astype(np.intp)
-
-        # The distinct words are merged as running text, which starts anew at each word that opened a text.
-        distinct, offsets = bytes_of(words.dictionary)
-        restarts = np.append(offsets[np.unique(codes[first_words[first_words < len(codes)]])], len(distinct))
-        merger, widths = self._merger
-        runs = (distinct[start:end].tobytes().decode() for start, end in pairwise(restarts))
-        ids = np.concatenate([merger.encode_to_numpy(run, disallowed_special=()) for run in runs])
-        id_offsets = np.searchsorted(offsets_of(widths[ids]), offsets)
+        ids, id_offsets = self._encode_distinct(words.dictionary, codes[first_words[first_words < len(codes)]])
         counts = np.diff(id_offsets)[codes]
         return ids[ranges(id_offsets[codes], counts)], offsets_of(counts)[first_words]
