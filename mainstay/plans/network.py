@@ -12,6 +12,7 @@ from mainstay.operators.matching import MATCH_FIELDS, match_events, reliable_bre
 from mainstay.operators.standardize import parse_cells, standardize_assets, standardize_events
 from mainstay.schemas import RECORD_NUMBER, SOURCES, WATER_BREAKS
 from mainstay.sources.raw import read_source
+from mainstay.sources.storage import checkpoint
 from mainstay.sources.tables import read_table, table_path
 from mainstay.timeline import Timeline
 
@@ -70,6 +71,17 @@ class Network:
         date = self.timeline.scoring_date(scoring_date)
         return panel.scoring_snapshot(self.assets, self.breaks, date, ("criticality", *fields))
 
+    def snapshot_and_outcomes(self, *fields: str) -> tuple[DataFrame, DataFrame]:
+        """`snapshot` and `curated_breaks` from one stored match of the log.
+
+        The curated layer differs only in that it trusts a break from earlier on the day of installation.
+        """
+        on_that_day = "event_disposition = 'event_before_install' AND incident_date >= date(matched_installation_date)"
+        trusted = self.matched().where(f"reliable_event OR ({on_that_day})")
+        stored = checkpoint(trusted.selectExpr("related_asset_id AS asset_id", "incident_date", "reliable_event"))
+        history, carry = stored.where("reliable_event"), ("criticality", *fields)
+        return panel.scoring_snapshot(self.assets, history, self.timeline.cutoff, carry), stored
+
     @cached_property
     def audited_assets(self) -> DataFrame:
         """The standardised register in full, with its raw cells."""

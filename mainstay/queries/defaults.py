@@ -10,8 +10,8 @@ from mainstay.plans.warehouse import Warehouse
 from mainstay.sources.storage import scratch_folder
 
 REPORT_TIME = datetime(2026, 9, 30, 18)
-# Larger steps than the jobs' default reach the lowest validation loss in fewer rounds. The stopping rule is the same.
-QUERY_BOOSTING = BoostingSettings(learning_rate=0.5)
+# Full steps reach the lowest validation loss in far fewer rounds than the jobs' default. The stopping rule is the same.
+QUERY_BOOSTING = BoostingSettings(learning_rate=1.0)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -96,20 +96,22 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored pipe's detail card."""
-    network = Network.open(spark, data_dir)
-    scored, model = score_pipes(network.snapshot(), data_dir)
-    return planner.risk_profiles(with_drivers(priority.prioritize(scored), model.forest), network.curated_breaks)
+    snapshot, breaks = Network.open(spark, data_dir).snapshot_and_outcomes()
+    scored, model = score_pipes(snapshot, data_dir)
+    return planner.risk_profiles(with_drivers(priority.prioritize(scored), model.forest), breaks)
 
 
 def forward_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the pipes that broke since the scoring date were near the top of the list."""
     network = Network.open(spark, data_dir)
-    scored, _ = score_pipes(network.snapshot(), data_dir)
-    return planner.forward_capture(priority.prioritize(scored), network.curated_breaks, network.timeline.cutoff)
+    snapshot, breaks = network.snapshot_and_outcomes()
+    scored, _ = score_pipes(snapshot, data_dir)
+    return planner.forward_capture(priority.prioritize(scored), breaks, network.timeline.cutoff)
 
 
 def condition_score_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model finds the pipes that broke next better than the register's own condition rating."""
     network = Network.open(spark, data_dir)
-    scored, _ = score_pipes(network.snapshot("condition_score"), data_dir)
-    return planner.ranking_benchmark(scored, network.curated_breaks, network.timeline.cutoff)
+    snapshot, breaks = network.snapshot_and_outcomes("condition_score")
+    scored, _ = score_pipes(snapshot, data_dir)
+    return planner.ranking_benchmark(scored, breaks, network.timeline.cutoff)

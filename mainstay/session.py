@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The results do not depend on any of them."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,12 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column operation doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Saves about 50 ms per Python task. On a cluster, enable it together with a short `...socket.dir`.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("mainstay").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local[") else {}
+    builder = SparkSession.builder.appName("mainstay").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

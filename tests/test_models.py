@@ -19,7 +19,7 @@ from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding
 from mainstay.models.explain import driver_rows, tree_contributions, with_drivers
 from mainstay.models.logistic import LogisticSettings, coefficient_table, fit_logistic, with_model_score
 from mainstay.models.trees import Forest, Node, with_raw_risks
-from mainstay.operators.frames import derive, literal_table
+from mainstay.operators.frames import concurrently, derive, literal_table
 from mainstay.plans.network import Network
 from mainstay.queries import training
 from mainstay.sources.storage import checkpoint
@@ -294,6 +294,22 @@ def test_the_fitting_queries_run_on_the_sample_network(spark):
     assert names == sorted(["intercept", *values(encoded, "feature_name", by="feature_name")])
 
 
+def test_the_strict_backtest_and_the_repair_run_rank_better_than_the_break_count(spark):
+    # Only the largest network has breaks enough to tell two rankings apart.
+    network = Network.open(spark, folder := data_dir("sf0.1"))
+    counts = network.panel.select("asset_id", "as_of_date", "past_break_count")
+    broken = network.breaks.where("year(incident_date) >= 2026").selectExpr("asset_id", "1 AS break_next_12m")
+    outcomes = network.snapshot().join(broken.distinct(), "asset_id", "left").fillna(0)
+    for rows in concurrently(
+        spark,
+        lambda: training.survival_backtest_strict(spark, folder).join(counts, ["asset_id", "as_of_date"]).toPandas(),
+        lambda: training.repair_priority_run(spark, folder).join(outcomes, "asset_id").toPandas(),
+    ):
+        assert rows.break_next_12m.sum() >= 500
+        assert roc_auc(rows.risk_12m, rows.break_next_12m) > roc_auc(rows.past_break_count, rows.break_next_12m)
+        assert rows.eval("0 <= risk_12m <= risk_24m <= risk_36m <= 1").all()
+
+
 @pytest.mark.parametrize(
     "changes",
     [

@@ -131,6 +131,8 @@ def test_codes_are_counted_as_spelled_and_years_only_for_reliable_breaks(network
 
 def test_curated_histories_and_patterns_count_a_break_on_the_day_of_installation(network):
     assert values(curated.break_history(network.fact), "event_id", by="recency_rank") == ["c", "b", "a", "early"]
+    snapshot, outcomes = network.snapshot_and_outcomes()
+    assert (values(snapshot, "past_break_count", by="asset_id"), outcomes.count()) == ([3, 0], 4)
     rates = sorted(curated.material_break_rates(network.dimension, network.curated_breaks).collect())
     assert rates == [("CAST IRON", 1, 4, 1, 1, 1, 1), ("PVC", 1, 0, 0, 0, 0, None)]
     months = sorted(curated.seasonal_break_counts(network.curated_breaks).collect())
