@@ -24,6 +24,8 @@ from mainstay.llm.arrays import text_chunks
 from mainstay.llm.chat_template import BEGIN, read_turns, render_turn, unescape
 from mainstay.llm.tokens import TextEncoder
 from mainstay.operators.frames import aggregate, derive, union_all
+from mainstay.operators.joins import lookup
+from mainstay.sources.storage import scratch_table
 
 _WINDOWS = pa.schema(
     {
@@ -186,11 +188,21 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, n_windows
 
 
+def _digests_per_partition(windows: DataFrame) -> DataFrame:
+    return _map_rows(windows.sortWithinPartitions("conv_id", "segment", "window"), _digests, _DIGESTS)
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read windows back, to audit them: per conversation, SHA-256 of its turns and of the text under the loss.
 
-    The first digest is over role, newline, text, newline per turn. A digest is sequential by nature, so one task
-    streams through each conversation, holding a batch of windows at a time.
+    The first digest is over role, newline, text, newline per turn. Windows are read where they lie. A digest is
+    sequential by nature, so those of a conversation that spans partitions are brought to one task, which streams them.
     """
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    return _map_rows(in_order, _digests, _DIGESTS)
+    keyed = partial(derive, conversation="struct(conv_id)")
+    local = keyed(scratch_table(_digests_per_partition(windows), "digests"))
+    spanning = aggregate(local, ["conversation"], parts="count(*)").where("parts > 1")
+    if spanning.isEmpty():
+        return local.drop("conversation")
+    gathered = lookup(keyed(windows), spanning, ["conversation"], "semi", "segment").repartition("conv_id")
+    complete = local.join(spanning, "conversation", "anti").drop("conversation")
+    return complete.unionByName(_digests_per_partition(gathered))
