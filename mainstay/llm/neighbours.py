@@ -46,10 +46,11 @@ class IndexSettings:
         return (basis * np.sign(np.diag(triangle))).T
 
 
-def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+def _in_blocks(vectors: DataFrame, block_values: int, min_blocks: int = 1) -> tuple[DataFrame, int]:
     """One usable vector per id, with its `dimension` and `block`, and the number of blocks."""
     usable = vectors.where(f"vec_id IS NOT NULL AND {USABLE}")
-    blocks = max(1, math.ceil(usable.selectExpr("coalesce(sum(size(embedding)), 0)").first()[0] / block_values))
+    values = usable.selectExpr("coalesce(sum(size(embedding)), 0)").first()[0]
+    blocks = max(min_blocks, math.ceil(values / block_values))
     named = aggregate(usable, ["CAST(vec_id AS BIGINT) AS vec_id"], embedding="min(embedding)")
     return derive(named, dimension="size(embedding)", block=f"int(pmod(xxhash64(vec_id), {blocks}))"), blocks
 
@@ -131,7 +132,7 @@ class BitIndex:
     block_count: int
     settings: IndexSettings
 
-    def search(self, queries: DataFrame, k: int = 20, query_block_values: int = 1 << 16) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, query_block_values: int = 1 << 20) -> DataFrame:
         """For each `vec_id` and `embedding`, the k other ids of largest inner product, or all if there are fewer.
 
         `score` is exact, in double precision; `rank` counts from 1, and ties go to the smaller id. Queries are
@@ -139,7 +140,9 @@ class BitIndex:
         """
         if k < 1:
             raise InputError("k must be positive")
-        asked, query_blocks = _in_blocks(queries, query_block_values)
+        # The index travels once per block of queries, so these are as few as fit and keep the cores busy.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        asked, query_blocks = _in_blocks(queries, query_block_values, max(1, cores // self.block_count))
         asked = derive(asked, query_block="block", block=f"explode(sequence(0, {self.block_count - 1}))")
         offered = derive(self.blocks, query_block=f"explode(sequence(0, {query_blocks - 1}))")
         tile = ("dimension", "block", "query_block")
