@@ -294,6 +294,7 @@ def test_the_fitting_queries_run_on_the_sample_network(spark):
     assert names == sorted(["intercept", *values(encoded, "feature_name", by="feature_name")])
 
 
+@pytest.mark.slow
 def test_the_strict_backtest_and_the_repair_run_rank_better_than_the_break_count(spark):
     # Only the largest network has breaks enough to tell two rankings apart.
     network = Network.open(spark, folder := data_dir("sf0.1"))
