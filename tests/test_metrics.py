@@ -57,7 +57,8 @@ def test_concordance_is_exact_however_finely_it_is_split(spark, points_per_task)
     rows.loc[size] = ("unbroken", 5.0, 5.0, False)
     found = concordance_index(spark.createDataFrame(rows), "split", points_per_task=points_per_task)
     expected = [brute_pairs(*(part[name].to_numpy() for name in rows.columns[1:])) for _, part in rows.groupby("split")]
-    assert values(found, "comparable_pairs", "concordant_pairs", "tied_pairs", by="split") == expected
+    counts = values(found, "comparable_pairs", "concordant_pairs", "tied_pairs", by="split")
+    assert counts == [tuple(map(int, each)) for each in expected]
     assert values(found, "c_index", by="split")[2] is None
 
 
@@ -179,3 +180,10 @@ def test_the_input_profile_keeps_its_error_bounds(spark):
             slack = 0.001 * len(known) + 1
             assert (known < value).sum() + 1 - slack <= share * len(known) <= (known <= value).sum() + slack
             assert (known == value).any()
+
+
+def test_pair_counts_that_outgrow_their_type_fail_and_never_turn_null(spark):
+    times = ("id AS duration_days", "id AS predicted_median_days", "true AS event_observed")
+    rows = spark.range(20).selectExpr("'test' AS split", *times)
+    with pytest.raises(Exception, match="pairs do not fit TINYINT"):
+        concordance_index(rows, "split", count_type="TINYINT").collect()
