@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mainstay.errors import InputError
 from mainstay.functions.sql import array, literals
 from mainstay.operators.frames import aggregate
 from mainstay.operators.joins import lookup
@@ -91,7 +92,9 @@ class KeyedTable:
         return sorted(map(self._path, set(self._stored()) - set(self._cover())))
 
     def next_version(self) -> int:
-        return max((span.last for span in self._stored()), default=-1) + 1
+        if not (stored := self._stored()) and committed_folders(self.spark, f"{self.folder}/changes-"):
+            raise InputError(f"{self.folder} has the layout of version 0.1; build it anew in another folder")
+        return max((span.last for span in stored), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int, remove_if: str = "false") -> None:
         """Store rows with distinct keys as a version, unless it is there. `remove_if` marks rows that delete.

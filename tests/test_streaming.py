@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mainstay.cli import main
+from mainstay.errors import InputError
 from mainstay.operators.frames import derive, literal_table
 from mainstay.plans.break_log import open_break_log
 from mainstay.plans.late_reports import PanelStore
@@ -83,6 +84,12 @@ def test_a_keyed_table_follows_a_dictionary_in_bounded_storage(spark, tmp_path):
     assert f"{tmp_path}/versions-1-1" in table.replaced_folders()
 
 
+def test_a_table_in_the_older_layout_is_refused_and_not_taken_for_empty(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/changes-0")
+    with pytest.raises(InputError, match="build it anew"):
+        KeyedTable(spark, str(tmp_path), "id long", ["id"]).upsert(spark.range(1), version=1)
+
+
 def rows_read_by(spark, action) -> int:
     """The rows that Spark's scans deliver while an action runs."""
     context = spark.sparkContext._jsc.sc()
