@@ -24,7 +24,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions `start, start + 1, ...` of many ranges, one range after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    positions = np.repeat(starts - offsets[:-1], lengths)
+    positions += np.arange(offsets[-1], dtype=np.min_scalar_type(-offsets[-1] - 1))
+    return positions
 
 
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
@@ -77,6 +79,11 @@ def list_cells(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks. Without this, Arrow's pool would keep its peak beside that of the next operator."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int, columns: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
@@ -85,6 +92,7 @@ def text_chunks(
         before = offsets_of(sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns))[:-1]
         for start, end in pairwise(run_offsets(before // max_bytes, np.arange(len(batch)) // max_rows)):
             yield batch.slice(start, end - start)
+        release_memory()
 
 
 def per_text(compute: Callable, kind: str, text: Column, max_bytes: int = 1 << 20, max_rows: int = 1 << 10) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.llm.arrays import binary_cells, ranges
+from mainstay.llm.arrays import binary_cells, ranges, release_memory
 from mainstay.llm.tokens import TextEncoder
 from mainstay.operators.frames import aggregate
 from mainstay.operators.ordering import with_running_sums
@@ -96,6 +96,7 @@ class _Packer:
     def pieces(self, run: pa.Table) -> pa.Table:
         run = run.sort_by("doc_index")
         ids, offsets = self.encoder.encode(run["text"])
+        release_memory()
         ids = np.insert(ids, offsets[1:], self.settings.end_id).astype("<u4", copy=False)
         doc_offsets = offsets + np.arange(len(offsets))
         cuts = np.array(cheapest_cuts(*self._allowed_cuts(ids, doc_offsets), self.settings.length))

@@ -112,7 +112,7 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, max_bytes=8 << 20, max_rows=1 << _ROW_BITS):
+    for chunk in text_chunks(batches, max_bytes=2 << 20, max_rows=1 << _ROW_BITS):
         terms, rows = _terms(chunk["text"])
         pairs = np.sort(terms << _ROW_BITS | rows)
         pairs = pairs[run_offsets(pairs)[:-1]]
