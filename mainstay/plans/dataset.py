@@ -32,9 +32,9 @@ def _checked(network: Network) -> Network:
     return Network(raw_assets, raw_events, network.timeline)
 
 
-def _write_panel(out: Output, pipes: DataFrame, breaks: DataFrame, timeline: Timeline) -> DataFrame:
+def _write_panel(out: Output, pipes: DataFrame, breaks: DataFrame, timeline: Timeline, check_keys: bool) -> DataFrame:
     out.json("model_contract", ModelContract(split_years=timeline.split_years).to_json())
-    return out.table("feature_panel", feature_panel(pipes, reliable_breaks(breaks), timeline), ["split"])
+    return out.table("feature_panel", feature_panel(pipes, reliable_breaks(breaks), timeline, check_keys), ["split"])
 
 
 def record_counts(
@@ -95,7 +95,7 @@ def build_dataset(network: Network, output: str) -> Results:
     issues, panel, *_ = concurrently(
         spark,
         lambda: out.table("issues", ledger.issue_ledger(found)),
-        lambda: _write_panel(out, pipes, breaks, network.timeline),
+        lambda: _write_panel(out, pipes, breaks, network.timeline, check_keys=True),
         lambda: out.csv("pipes", pipes),
         lambda: out.csv("breaks", breaks),
     )
@@ -119,7 +119,7 @@ def build_model_inputs(network: Network, output: str) -> Results:
     network, spark = _checked(network), network.raw_assets.sparkSession
     out = Output(spark, output, "model_inputs")
     pipes, breaks = out.tables(pipes=network.assets, breaks=network.matched())
-    _write_panel(out, pipes, breaks, network.timeline)
+    _write_panel(out, pipes, breaks, network.timeline, check_keys=False)
     return out.finish(timeline=network.timeline.to_json())
 
 
