@@ -4,10 +4,15 @@ Exploding a corpus to a row per hash, grouping and joining back moves some forty
 are dealt into blocks instead. A block pre-aggregates its hashes and sends them packed, one cell per range of
 hash values; a range combines what all blocks sent and answers each cell. A hash that a third of all documents
 hold thus reaches its range once per block, and copies of a text lie in different blocks.
+
+With very many blocks, cells would shrink to single hashes and a common hash would flood its range. Beyond
+`spark.mainstay.directBlocks` blocks, cells therefore pass through relays that aggregate them once more. Of n blocks,
+no task then sends or receives more than about √n cells: 5,000 for 100 TB of text.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,72 @@ from mainstay.llm.arrays import binary_cells, bytes_of, run_offsets
 from mainstay.operators.frames import aggregate, derive
 
 BLOCK_BYTES = 4 << 20
+# 64 GB of text, at which a cell still holds a few dozen hashes.
+DIRECT_BLOCKS = 1 << 14
 _ROW_BYTES = 32
+_QUESTIONS = "asker long, range long, keys binary, values binary"
+_ANSWERS = "asker long, range long, values binary"
+
+
+def _questions(asker: pa.Scalar, hashes: np.ndarray, values: np.ndarray, ranges: int, key_type: type) -> pa.Table:
+    """Ascending hashes and their values, as a cell for each of so many equal ranges that holds any."""
+    hash_range = ((hashes >> 32) * np.uint64(ranges) >> 32).astype(np.int64)
+    offsets = run_offsets(hash_range)
+    return pa.table(
+        {
+            "asker": np.full(len(offsets) - 1, asker.as_py()),
+            "range": hash_range[offsets[:-1]],
+            "keys": binary_cells(hashes.astype(key_type), offsets),
+            "values": binary_cells(values, offsets),
+        }
+    )
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """Turns cells of questions into cells of answers."""
+
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    value_type: np.dtype
+
+    def values_of(self, cells: pa.Table) -> np.ndarray:
+        return bytes_of(cells["values"])[0].view(self.value_type)
+
+    def _replies(self, cells: pa.Table, answers: np.ndarray) -> pa.Table:
+        offsets = bytes_of(cells["values"])[1] // self.value_type.itemsize
+        return cells.select(["asker", "range"]).append_column("values", binary_cells(answers, offsets))
+
+    def _spelled_out(self, answers: np.ndarray, sent: np.ndarray) -> np.ndarray:
+        return np.where(answers == np.zeros((), self.value_type), sent, answers)
+
+    def _pooled(self, cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes in some cells, the combined value of each, and every key's place among them."""
+        keys, values = bytes_of(cells["keys"])[0].view(np.uint64), self.values_of(cells)
+        hashes, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
+        return hashes, self._spelled_out(self.combine(keys, values), values)[firsts], places
+
+    def directly(self, asked: DataFrame) -> DataFrame:
+        """Answer cells of 32-bit keys, a range per task."""
+
+        def answers(cells: pa.Table) -> pa.Table:
+            return self._replies(cells, self.combine(bytes_of(cells["keys"])[0].view(np.uint32), self.values_of(cells)))
+
+        return asked.groupBy("range").applyInArrow(answers, _ANSWERS)
+
+    def by_relay(self, asked: DataFrame, width: int) -> DataFrame:
+        """Answer cells of whole hashes in `width` ranges. A relay asks on behalf of `width` blocks in one range."""
+
+        def questions(cells: pa.Table) -> pa.Table:
+            hashes, values, _ = self._pooled(cells)
+            return _questions(cells["relay"][0], hashes, values, width * width, np.uint32)
+
+        def answers(cells: pa.Table, replies: pa.Table) -> pa.Table:
+            _, values, places = self._pooled(cells)
+            return self._replies(cells, self._spelled_out(self.values_of(replies.sort_by("range")), values)[places])
+
+        by_relay = derive(asked, relay=f"asker DIV {width} * {width} + range").groupBy("relay")
+        answered = self.directly(by_relay.applyInArrow(questions, _QUESTIONS))
+        return by_relay.cogroup(answered.groupBy("asker")).applyInArrow(answers, _ANSWERS)
 
 
 class TextBlocks:
@@ -28,6 +98,7 @@ class TextBlocks:
         rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
         size = rows.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}), 0)").first()[0]
         self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        self.relayed = self.count > int(docs.sparkSession.conf.get("spark.mainstay.directBlocks", str(DIRECT_BLOCKS)))
         dealt = derive(rows, block=f"pmod(xxhash64(doc_id, text), {self.count})").repartition("block")
         distinct = aggregate(dealt, ["block", "doc_id", "text"], copies="count(*)")
         self._rows = derive(distinct, text_hash="xxhash64(text)")
@@ -43,33 +114,20 @@ class TextBlocks:
         """The rows that `conclude` makes of each block and the answers to its hashes.
 
         `ask` gives a block's distinct 64-bit hashes, ascending, and a value for each. `combine` gets the keys
-        and values of one range from all blocks, and returns one answer per value. A key is only the hash's
-        low 32 bits, so a few hashes in ten thousand are confused: an answer may guide a search but not decide it.
+        and values of one range from many blocks, and returns one answer per value. An answer must be fit to be
+        combined again, and one of zeros stands for the value that was sent. A key may be only the hash's low 32
+        bits, so a few hashes in ten thousand are confused: an answer may guide a search but not decide it.
         """
-        count = self.count
+        tally = _Tally(combine, value_type)
+        ranges, key_type = (math.ceil(math.sqrt(self.count)), np.uint64) if self.relayed else (self.count, np.uint32)
 
         def questions(block: pa.Table) -> pa.Table:
-            hashes, values = ask(block)
-            hash_range = ((hashes >> 32) * np.uint64(count) >> 32).astype(np.int64)
-            offsets = run_offsets(hash_range)
-            return pa.table(
-                {
-                    "asker": np.full(len(offsets) - 1, block["block"][0].as_py()),
-                    "range": hash_range[offsets[:-1]],
-                    "keys": binary_cells(hashes.astype(np.uint32), offsets),
-                    "values": binary_cells(values, offsets),
-                }
-            )
-
-        def answers(cells: pa.Table) -> pa.Table:
-            keys, offsets = bytes_of(cells["keys"])
-            combined = combine(keys.view(np.uint32), bytes_of(cells["values"])[0].view(value_type))
-            return cells.select(["asker", "range"]).append_column("values", binary_cells(combined, offsets // 4))
+            return _questions(block["block"][0], *ask(block), ranges, key_type)
 
         def conclusions(block: pa.Table, cells: pa.Table) -> pa.Table:
-            return conclude(block, bytes_of(cells.sort_by("range")["values"])[0].view(value_type))
+            return conclude(block, tally.values_of(cells.sort_by("range")))
 
         by_block = self._rows.groupBy("block")
-        asked = by_block.applyInArrow(questions, "asker long, range long, keys binary, values binary")
-        answered = asked.groupBy("range").applyInArrow(answers, "asker long, range long, values binary")
+        asked = by_block.applyInArrow(questions, _QUESTIONS)
+        answered = tally.by_relay(asked, ranges) if self.relayed else tally.directly(asked)
         return by_block.cogroup(answered.groupBy("asker")).applyInArrow(conclusions, schema)
