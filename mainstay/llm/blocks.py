@@ -23,8 +23,8 @@ from mainstay.llm.arrays import binary_cells, bytes_of, run_offsets
 from mainstay.operators.frames import aggregate, derive
 
 BLOCK_BYTES = 4 << 20
-# 64 GB of text, at which a cell still holds a few dozen hashes.
-DIRECT_BLOCKS = 1 << 14
+# 512 GB of text. A cell then holds some five hashes, and its row costs about as much as relaying them would.
+DIRECT_BLOCKS = 1 << 17
 _ROW_BYTES = 32
 _QUESTIONS = "asker long, range long, keys binary, values binary"
 _ANSWERS = "asker long, range long, values binary"
