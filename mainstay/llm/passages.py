@@ -267,8 +267,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """One row per occurrence of a repeated passage: words `start_word` up to before `end_word`, counted from 0.
 
     An occurrence `is_repeat` if a document with a smaller id has it too; `source_id` is the least such id
-    found. What was copied from is listed as well, as its own source. Occurrences of one kind that touch are merged,
-    and `similarity` is that of their least similar window. A document that shares nothing has no row.
+    found. What was copied from is listed as well, as its own source, unless it lies inside a repeat. Occurrences
+    of one kind that touch are merged, and `similarity` is that of their least similar window. A document that shares
+    nothing has no row.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. Null texts, texts shorter than
     a window and rows without an id take no part. A document never repeats itself, and rows that share an id are
@@ -288,7 +289,9 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     reached = f"max(end_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     numbered = derive(derive(spans, opens=f"start_word > {reached}"), passage=f"count_if(opens) OVER ({in_order})")
     merged = aggregate(numbered, [*text, "passage"], start_word="min(start_word)", end_word="max(end_word)", **summary)
-    return merged.select("doc_id", "start_word", "end_word", "is_repeat", "source_id", "similarity", "text_hash")
+    repeated_to = "max(IF(is_repeat, end_word, 0)) OVER (PARTITION BY doc_id, text_hash ORDER BY start_word)"
+    listed = derive(merged, repeated_to=repeated_to).where("is_repeat OR end_word > repeated_to")
+    return listed.select("doc_id", "start_word", "end_word", "is_repeat", "source_id", "similarity", "text_hash")
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:

@@ -68,8 +68,9 @@ def test_near_copies_are_grouped_through_relays(spark, configure):
     assert {row.doc_id: row.component_id for row in rows} == {number: number % 20 for number in range(50)} | {50: 50}
 
 
-def test_a_passage_is_traced_to_its_first_document_through_relays(spark, configure):
-    configure(RELAYED)
+@pytest.mark.parametrize("relayed", [False, True])
+def test_a_passage_is_traced_to_its_first_document_alone(spark, configure, relayed):
+    configure(RELAYED if relayed else {})
     passage, holders = words("passage", 60), range(2, 40, 3)
     texts = [" ".join(words(number, 70 + number) + passage * (number in holders)) for number in range(40)]
     rows = repeated_passages(as_documents(spark, texts), PassageSettings(block_bytes=2_000)).collect()
