@@ -10,7 +10,7 @@ It follows the size-aware join of Deng, Tao and Li (2018), on prefixes:
    joins a crowd of near copies in linear time. Whoever stays outside the bucket's largest component scans the whole
    bucket, in slices, under exact bounds on the overlap. So no link that could change a component is missed.
 
-Shingles are compared as 64-bit hashes.
+`jaccard_join` lists every link, so there all members scan their bucket. Shingles are compared as 64-bit hashes.
 """
 
 import math
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ _SCAN_COST = 0.01
 _LONGEST_LIGHT_PREFIX = 8
 _LARGEST_LIGHT_SET = 1_000
 _SKETCH_WORDS = 16
+# Orders texts by id, those without one last.
+_IDENTITY = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
 _SETS = pa.schema(
     {
         "node": pa.int64(),
@@ -186,44 +189,61 @@ def _pairs_with_centres(entries: DataFrame) -> DataFrame:
     return paired.where("node <> other").select("node", "other").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _similarities(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Those of some stored pairs that link. Private shingles are in no intersection, so they stay behind."""
     involved = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
     linkable = sets.where("prefix IS NOT NULL").select("node", "size", "shared")
     needed = lookup(linkable, involved, ["node"], "semi", "node")
     one_side = pairs.join(needed.hint("merge"), "node")
     both = salted_join(one_side, needed.toDF("other", "other_size", "other_shared"), ["other"], "inner", "node")
-    unshared = "size + other_size - 2 * size(array_intersect(shared, other_shared))"
-    return both.where(f"{settings.slack('size + other_size', unshared)} >= 0").select("node", "other")
+    # A generator keeps the filter from intersecting the sets a second time.
+    common = "explode(array(size(array_intersect(shared, other_shared)))) AS common"
+    measured = both.selectExpr("node", "other", "size + other_size AS sizes", common)
+    linked = measured.where(settings.reached("common", "sizes - common"))
+    return linked.selectExpr("node", "other", "common / (sizes - common) AS similarity")
 
 
-def _unsettled_pairs(
-    entries: DataFrame, classes: DataFrame, components: DataFrame, settings: JoinSettings
+def _verified(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    return _similarities(pairs, sets, settings).select("node", "other")
+
+
+def _scanned_pairs(
+    entries: DataFrame, classes: DataFrame, visits: str, apart: str, settings: JoinSettings
 ) -> DataFrame:
-    """The pairs in one bucket but in different components that no bound rules out.
+    """The pairs in one bucket that no bound rules out.
 
-    At least one of such a pair is outside the bucket's largest component. These visit every slice of the bucket.
+    An entry `a` for which `visits` holds goes to every slice of its bucket, and meets the entries `b` that are `apart`.
     """
-    placed = relabel(derive(entries, component="node"), "component", components, "node")
-    shares = aggregate(placed, ["bucket", "component"], n="count(*)")
-    divided = aggregate(shares, ["bucket"], parts="count(*)", largest="max_by(component, n)").where("parts > 1")
-    members = lookup(placed, scratch_table(divided, "divided-buckets"), ["bucket"], "inner", "node")
-    members = scratch_table(members.join(classes.select("node", "size", "private", "sketch"), "node"), "members")
-    visitors = derive(members.where("component <> largest"), slice="explode(sequence(0, slices - 1))")
+    members = scratch_table(entries.join(classes.select("node", "size", "private", "sketch"), "node"), "members")
+    visitors = derive(members.where(visits), slice="explode(sequence(0, slices - 1))")
     residents = derive(members, slice="int(pmod(xxhash64(node), slices))")
 
     # Sketches hold the parity of a set's shingles per bit, so they differ in no more bits than the sets in shingles.
     flipped = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS))
     overlap = "least(a.size - a.passed, b.size - b.passed)"
-    possible = f"""a.bucket = b.bucket AND a.slice = b.slice AND a.component <> b.component
+    possible = f"""a.bucket = b.bucket AND a.slice = b.slice AND {apart}
         AND {settings.slack("a.size + b.size", f"a.size + b.size - 2 * {overlap}")} >= 0
         AND {settings.slack("a.size + b.size", f"a.private + b.private + {flipped}")} >= 0"""
     met = visitors.alias("a").join(residents.hint("merge").alias("b"), F.expr(possible))
     return met.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other").distinct()
 
 
-def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per distinct id and text, with the id and text hash that come first in its component."""
+def _unsettled_pairs(
+    entries: DataFrame, classes: DataFrame, components: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The pairs in one bucket but in different components that no bound rules out.
+
+    At least one of such a pair is outside the bucket's largest component. These visit every slice of the bucket.
+    """
+    placed = relabel(derive(entries, component="node"), "component", components, "node")
+    shares = aggregate(placed, ["bucket", "component"], n="count(*)")
+    divided = aggregate(shares, ["bucket"], parts="count(*)", largest="max_by(component, n)").where("parts > 1")
+    members = lookup(placed, scratch_table(divided, "divided-buckets"), ["bucket"], "inner", "node")
+    return _scanned_pairs(members, classes, "component <> largest", "a.component <> b.component", settings)
+
+
+def _sets_and_classes(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """A row per distinct id and text, and one per distinct set that may link, with its first text and `n_docs`."""
     sets = TextBlocks(docs, settings.block_bytes).consult(
         partial(_count_in_block, settings.shingle_words),
         _count_in_corpus,
@@ -232,12 +252,15 @@ def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         from_arrow_schema(_SETS),
     )
     sets = scratch_table(sets, "shingle-sets")
-    own = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
     alike = {name: f"first({name})" for name in ("size", "private", "list_entries", "prefix", "sketch")}
-    linkable = sets.where("prefix IS NOT NULL")
-    classes = aggregate(linkable, ["fingerprint"], node="min(node)", head=f"min({own})", **alike)
-    classes = scratch_table(classes, "set-classes")
+    members = {"node": "min(node)", "head": f"min({_IDENTITY})", "n_docs": "sum(copies)"}
+    classes = aggregate(sets.where("prefix IS NOT NULL"), ["fingerprint"], **members, **alike)
+    return sets, scratch_table(classes, "set-classes")
 
+
+def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One row per distinct id and text, with the id and text hash that come first in its component."""
+    sets, classes = _sets_and_classes(docs, settings)
     entries = _viable_entries(_bucket_entries(classes, settings), settings)
     components = connected_components(_verified(scratch_table(_pairs_with_centres(entries), "pairs"), sets, settings))
     unsettled = scratch_table(_unsettled_pairs(entries, classes, components, settings), "pairs")
@@ -252,7 +275,7 @@ def _grouped_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         "copies",
         "size AS n_shingles",
         "coalesce(head.doc_id, doc_id) AS component_id",
-        f"head IS NULL OR head = {own} AS is_head",
+        f"head IS NULL OR head = {_IDENTITY} AS is_head",
     )
 
 
@@ -268,6 +291,44 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     return rows.selectExpr("doc_id", "n_shingles", "component_id", "is_head AND copy = 1 AS kept")
 
 
+class JaccardJoin(NamedTuple):
+    """Documents with equal sets form a class, which is named by the id and the text hash of its first document.
+
+    `members` has, per document, `n_shingles`, `class_id`, `class_hash` and its `n_links` to other documents.
+    `links` has each linked pair of classes once: the earlier one, `other_id`, `other_hash` and their `similarity`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JaccardJoin:
+    """Every link between documents, with copies folded into classes. Rows are read as by `jaccard_components`.
+
+    A repeated row links with its repeats, unless its set is empty. A crowd of n different near copies has up to
+    n²/2 links, which are found slice by slice; if only the groups matter, `jaccard_components` is linear there.
+    """
+    sets, classes = _sets_and_classes(docs, settings)
+    entries = _viable_entries(_bucket_entries(classes, settings), settings)
+    candidates = scratch_table(_scanned_pairs(entries, classes, "true", "a.node > b.node", settings), "pairs")
+    named = classes.select("node", "head", "n_docs")
+    links = lookup(scratch_table(_similarities(candidates, sets, settings), "links"), named, ["node"], "inner", "other")
+    links = lookup(links, named.toDF("other", "other_head", "other_docs"), ["other"], "inner", "node")
+
+    ends = links.selectExpr("stack(2, node, other_docs, other, n_docs) AS (node, partners)")
+    counted = classes.join(aggregate(ends, ["node"], partners="sum(partners)"), "node", "left")
+    counted = counted.selectExpr("fingerprint", "head", "n_docs - 1 + coalesce(partners, 0) AS n_links")
+    texts = sets.select("node", "fingerprint", "doc_id", "text_hash", "copies", "size")
+    placed = derive(lookup(texts, counted, ["fingerprint"], "left", "node"), head=f"coalesce(head, {_IDENTITY})")
+    class_name = ["head.doc_id AS class_id", "head.text_hash AS class_hash"]
+    members = derive(placed, copy="explode(sequence(1, copies))").selectExpr(
+        "doc_id", "size AS n_shingles", *class_name, "coalesce(n_links, IF(size > 0, copies - 1, 0)) AS n_links"
+    )
+    ordered = links.selectExpr("least(head, other_head) AS head", "greatest(head, other_head) AS other", "similarity")
+    other_name = ["other.doc_id AS other_id", "other.text_hash AS other_hash"]
+    return JaccardJoin(members, ordered.selectExpr(*class_name, *other_name, "similarity"))
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows that `jaccard_components` keeps, one per component, with all their columns."""
     keys = ["xxhash64(doc_id) AS id_hash", "text_hash"]

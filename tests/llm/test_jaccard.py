@@ -1,14 +1,16 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from mainstay.llm import jaccard
-from mainstay.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_components, size_boundary
+from mainstay.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_components, jaccard_join, size_boundary
 from mainstay.llm.queries import near_duplicate_groups
 from mainstay.operators.frames import literal_table
-from tests.llm.support import documents, edited, jaccard_groups, prose, tuples, words
+from tests.llm.support import documents, edited, jaccard_groups, prose, shingles, split, tuples, words
 from tests.support import data_dir
 
 
@@ -35,6 +37,33 @@ def test_components_are_exact_wherever_the_size_boundary_lies(spark, width, perc
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+@pytest.mark.parametrize(("width", "percent", "largest_light_set"), [(5, 80, None), (1, 75, 6)])
+def test_the_join_lists_and_counts_every_link(spark, width, percent, largest_light_set):
+    texts = tangled_texts()
+    sets = [frozenset(shingles(split(text), width)) for text in texts]
+    linked = {
+        (i, j): len(one & other) / len(one | other)
+        for (i, one), (j, other) in combinations(enumerate(sets), 2)
+        if one and 100 * len(one & other) >= percent * len(one | other)
+    }
+    classes = [sets.index(each) if each else number for number, each in enumerate(sets)]
+    degrees = Counter(number for pair in linked for number in pair)
+    settings = JoinSettings(width, percent / 100, largest_light_set, slice_entries=16, block_bytes=10_000)
+    members, links = jaccard_join(documents(spark, enumerate(texts)), settings)
+    expected = [(number, first, degrees[number]) for number, first in enumerate(classes)]
+    assert tuples(members, "doc_id", "class_id", "n_links") == sorted(expected, key=repr)
+    between = [(i, j, similarity) for (i, j), similarity in linked.items() if (classes[i], classes[j]) == (i, j)]
+    assert tuples(links, "class_id", "other_id", "similarity") == sorted(between, key=repr)
+
+
+def test_the_join_counts_repeated_and_unnamed_rows_but_no_empty_ones(spark, as_if_huge):
+    rows = [(1, "a b c d e"), (None, "a b c d e"), (1, "a b c d"), (2, "x"), (2, "x"), (3, None), (3, None), (4, "")]
+    members, links = jaccard_join(documents(spark, rows), JoinSettings(1, 0.8))
+    expected = [(1, 1, 2), (None, 1, 2), (1, 1, 2), (2, 2, 1), (2, 2, 1), (3, 3, 0), (3, 3, 0), (4, 4, 0)]
+    assert tuples(members, "doc_id", "class_id", "n_links") == sorted(expected, key=repr)
+    assert tuples(links.where("class_hash <> other_hash"), "class_id", "other_id", "similarity") == [(1, 1, 0.8)]
+
+
 def test_the_threshold_itself_links_and_odd_rows_keep_their_meaning(spark, as_if_huge):
     ten, long = words("ten", 10), words("long", 60_000)
     rows = [(1, " ".join(ten)), (2, " ".join(ten[:9])), (3, " ".join(ten[2:])), (None, " ".join(ten))]
@@ -82,6 +111,7 @@ def test_long_inverted_lists_move_the_boundary_up(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+    assert [rows.count() for rows in jaccard_join(documents(spark, []))] == [0, 0]
 
 
 def test_the_corpus_is_grouped_as_by_all_pairs(spark):
