@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainstay.llm.arrays import bytes_of, per_text, row_cells
@@ -107,6 +107,18 @@ class LanguageModel:
 
         return per_text(classify, "lang string, score double", F.when(_has_letter(text), text), **_CHUNK)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows to store: per language, a weight for each hashed n-gram."""
+        return literal_table(spark, zip(self.languages, self.weights.T), "lang string, weights array<double>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LanguageModel":
+        rows = table.select("lang", "weights").limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
+        weights = pc.list_flatten(rows["weights"]).to_numpy()
+        if len(rows) > MAX_LANGUAGES or len(weights) != len(rows) << _HASH_BITS:
+            raise InputError(f"a language model has at most {MAX_LANGUAGES:,} rows of {1 << _HASH_BITS:,} weights")
+        return cls(rows["lang"].to_pylist(), weights.reshape(len(rows), 1 << _HASH_BITS).T.copy())
+
 
 def _examples(labelled: DataFrame, counts: dict[str, int], settings: LanguageSettings) -> DataFrame:
     """A seeded sample of distinct texts per language, numbered from 1 in each."""

@@ -9,12 +9,13 @@ vectors are, and returns k rows per query.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.llm.arrays import ranges, run_offsets
@@ -132,6 +133,19 @@ class BitIndex:
     block_count: int
     settings: IndexSettings
 
+    def to_table(self) -> DataFrame:
+        """The blocks as rows to store, each with what a later search must know to rotate and deal its queries."""
+        settings = F.struct(*(F.lit(value).alias(name) for name, value in asdict(self.settings).items()))
+        return self.blocks.withColumns({"block_count": F.lit(self.block_count), "settings": settings})
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "BitIndex":
+        builds = table.select("block_count", "settings").distinct().take(2)
+        if len(builds) > 1:
+            raise InputError("the table holds blocks of different indexes")
+        count, settings = (builds[0].block_count, builds[0].settings.asDict()) if builds else (1, {})
+        return cls(table.drop("block_count", "settings"), count, IndexSettings(**settings))
+
     def search(self, queries: DataFrame, k: int = 20, query_block_values: int = 1 << 20) -> DataFrame:
         """For each `vec_id` and `embedding`, the k other ids of largest inner product, or all if there are fewer.
 

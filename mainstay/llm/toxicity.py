@@ -12,13 +12,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mainstay.errors import InputError
 from mainstay.llm.arrays import bytes_of, per_text, row_cells, run_offsets, text_chunks
 from mainstay.llm.factorization import FactorizationMachine, fit_machine
 from mainstay.llm.words import split_words
-from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.frames import aggregate, collect_bounded, derive, literal_table
 from mainstay.sources.storage import scratch_table
 
 _STEM_BYTES = 5
@@ -94,6 +95,22 @@ class ToxicityModel:
         """The probability that a whole text is toxic. A null or empty text has no terms, and so the bias alone."""
         return per_text(lambda texts: self.machine.probabilities(self.vocabulary.presence(texts) * 1.0), "double", text)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows to store: a weight and factors per term, and the bias as the weight of the null term."""
+        terms = zip(*(part.tolist() for part in (self.vocabulary.terms, self.machine.weights, self.machine.factors)))
+        bias = (None, self.machine.bias.item(), [0.0] * self.machine.factors.shape[1])
+        return literal_table(spark, [bias, *terms], "term long, weight double, factors array<double>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "ToxicityModel":
+        rows = collect_bounded(table.select("term", "weight", "factors"), "the toxicity model")
+        if sum(row["term"] is None for row in rows) != 1:
+            raise InputError("a toxicity model has exactly one row without a term")
+        rows.sort(key=lambda row: -1 if row["term"] is None else row["term"])
+        terms, weights, factors = zip(*(row.values() for row in rows))
+        machine = FactorizationMachine(np.array(weights[:1]), np.array(weights[1:]), np.array(factors)[1:])
+        return cls(Vocabulary(np.array(terms[1:], np.uint64)), machine)
+
 
 def _least_shingle(texts: pa.Array) -> np.ndarray:
     shingles, offsets = split_words(texts).shingles(5)
