@@ -1,4 +1,4 @@
-"""One command for each corpus operator. Inputs and outputs are Parquet tables.
+"""Commands for the corpus operators. Inputs and outputs are Parquet tables, and so are models and indexes.
 
 Every number among an operator's settings is an option. The exit status is 2 if the input was refused.
 """
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.llm.chat import WindowSettings, format_conversations
 from mainstay.llm.embedding_dedup import EmbeddingDedupSettings, embedding_components
-from mainstay.llm.jaccard import JoinSettings, drop_near_duplicates
-from mainstay.llm.language import LanguageSettings, fit_languages
+from mainstay.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
+from mainstay.llm.language import LanguageModel, LanguageSettings, fit_languages
 from mainstay.llm.mixing import Mixture, mix_documents
-from mainstay.llm.neighbours import IndexSettings, build_index
+from mainstay.llm.neighbours import BitIndex, IndexSettings, build_index
 from mainstay.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from mainstay.llm.passages import PassageSettings, remove_repeated_passages
 from mainstay.llm.secret_scan import redact_secrets
-from mainstay.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity
+from mainstay.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit_toxicity
 from mainstay.session import build_session
 from mainstay.sources.storage import exists
 
@@ -29,6 +29,8 @@ Args = argparse.Namespace
 Command = Callable[[DataFrame, Args], DataFrame]
 
 TOKENIZER = {"help": "a tokenizers file; by default the byte-level BPE in TOKENIZER_DIR"}
+LABELS = {"help": "a table of doc_id and toxic"}
+MODEL = {"help": "a model that was learnt before; by default one is learnt from the input"}
 _COMMANDS: dict[str, tuple[Command, dict]] = {}
 
 
@@ -51,17 +53,39 @@ def _weight(option: str) -> tuple[str, float]:
     return source, float(weight)
 
 
-@_command("drop-toxic", ToxicitySettings, labels={"required": True, "help": "a table of doc_id and toxic"})
-def _drop_toxic(docs: DataFrame, args: Args) -> DataFrame:
-    """Learn toxicity from the labelled documents, and keep those that are not toxic."""
+@_command("learn-toxicity", ToxicitySettings, labels={**LABELS, "required": True})
+def _learn_toxicity(docs: DataFrame, args: Args) -> DataFrame:
+    """Learn toxicity from the labelled documents, and write the model."""
     labels = docs.sparkSession.read.parquet(args.labels)
-    return drop_toxic(docs, fit_toxicity(docs, labels, _settings(ToxicitySettings, args)))
+    return fit_toxicity(docs, labels, _settings(ToxicitySettings, args)).to_table(docs.sparkSession)
+
+
+@_command("drop-toxic", ToxicitySettings, labels=LABELS, model=MODEL, threshold={"type": float, "default": 0.5})
+def _drop_toxic(docs: DataFrame, args: Args) -> DataFrame:
+    """Keep the documents that are not toxic."""
+    if bool(args.labels) == bool(args.model):
+        raise InputError("give either --labels or --model")
+    model = docs.sparkSession.read.parquet(args.model) if args.model else _learn_toxicity(docs, args)
+    return drop_toxic(docs, ToxicityModel.from_table(model), args.threshold)
+
+
+@_command("learn-languages", LanguageSettings)
+def _learn_languages(docs: DataFrame, args: Args) -> DataFrame:
+    """Learn from the documents that have a lang, and write the model."""
+    return fit_languages(docs, _settings(LanguageSettings, args)).to_table(docs.sparkSession)
 
 
-@_command("tag-languages", LanguageSettings)
+@_command("tag-languages", LanguageSettings, model=MODEL)
 def _tag_languages(docs: DataFrame, args: Args) -> DataFrame:
-    """Learn from the documents that have a lang, and add a predicted language to all."""
-    return docs.withColumn("predicted", fit_languages(docs, _settings(LanguageSettings, args)).predict(F.col("text")))
+    """Add a predicted language to every document."""
+    model = docs.sparkSession.read.parquet(args.model) if args.model else _learn_languages(docs, args)
+    return docs.withColumn("predicted", LanguageModel.from_table(model).predict(F.col("text")))
+
+
+@_command("join-similar", JoinSettings, result={"choices": ["members", "links"], "default": "members"})
+def _join_similar(docs: DataFrame, args: Args) -> DataFrame:
+    """List each document's class of copies and number of links, or the links between classes."""
+    return getattr(jaccard_join(docs, _settings(JoinSettings, args)), args.result)
 
 
 @_command("drop-near-duplicates", JoinSettings)
@@ -107,6 +131,18 @@ def _search(vectors: DataFrame, args: Args) -> DataFrame:
     return build_index(vectors, _settings(IndexSettings, args)).search(queries, args.k)
 
 
+@_command("build-index", IndexSettings)
+def _build_index(vectors: DataFrame, args: Args) -> DataFrame:
+    """Write an index of embeddings, for any number of later searches."""
+    return build_index(vectors, _settings(IndexSettings, args)).to_table()
+
+
+@_command("search-index", queries={"required": True}, k={"type": int, "default": 20})
+def _search_index(index: DataFrame, args: Args) -> DataFrame:
+    """Find each query's nearest embeddings in an index that was built before."""
+    return BitIndex.from_table(index).search(index.sparkSession.read.parquet(args.queries), args.k)
+
+
 @_command("group-embeddings", EmbeddingDedupSettings, within={"help": "a column in which linked rows must agree"})
 def _group_embeddings(vectors: DataFrame, args: Args) -> DataFrame:
     """Group embeddings that point the same way."""

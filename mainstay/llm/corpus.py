@@ -1,6 +1,7 @@
 """The tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainstay.operators.joins import spread
 from mainstay.sources.tables import table_path
@@ -14,3 +15,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, shared among the cores if they come as one modest file."""
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
+def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The documents in the struct column `row` with another text. Where it differs, `n_chars` follows it."""
+    row = F.col("row").withField("text", F.col("new_text"))
+    if "n_chars" in rows.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.expr("IF(new_text <=> row.text, row.n_chars, length(new_text))"))
+    # A generator keeps each use of the text from computing it again.
+    return rows.select("row", F.explode(F.array(text)).alias("new_text")).select(row.alias("row")).select("row.*")

@@ -34,6 +34,7 @@ from mainstay.llm.arrays import (
 )
 from mainstay.llm.blocks import BLOCK_BYTES, TextBlocks
 from mainstay.llm.compact_windows import band_signatures, window_jaccard
+from mainstay.llm.corpus import with_new_text
 from mainstay.llm.expressions import let
 from mainstay.llm.words import split_words
 from mainstay.operators.frames import aggregate, derive
@@ -295,11 +296,14 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """All rows and columns, with the words of every repeat cut from `text`. First occurrences stay."""
+    """All rows and columns, with the words of every repeat cut from `text`. First occurrences stay.
+
+    Rows are read as by `repeated_passages`. If there is a column `n_chars`, a cut text gets its new length there.
+    """
     repeats = repeated_passages(docs, settings).where("is_repeat")
     borders = "sort_array(flatten(collect_list(array(int(start_word), int(end_word)))))"
     cuts = aggregate(repeats, ["doc_id", "text_hash"], cuts=borders)
-    rows = docs.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_hash")
+    rows = docs.selectExpr("struct(*) AS row", "CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(text) AS text_hash")
 
     def between_cuts(words):
         starts, ends = F.array_prepend("cuts", 0), F.array_append("cuts", F.size(words))
@@ -308,5 +312,4 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 
     shortened = let(F.regexp_extract_all("row.text", F.lit(r"\s*\S+\s*"), 0), between_cuts)
     text = F.when(F.isnull("cuts"), F.col("row.text")).otherwise(shortened)
-    joined = rows.join(cuts, ["doc_id", "text_hash"], "left")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return with_new_text(lookup(rows, cuts, ["doc_id", "text_hash"], "left", "text_hash"), text)

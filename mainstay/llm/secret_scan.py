@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
+from mainstay.llm.corpus import with_new_text
 from mainstay.llm.expressions import let, running_sums
 from mainstay.llm.randomness import encoding_of, randomness
 from mainstay.operators.frames import aggregate, derive
@@ -144,8 +145,4 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate
     """
     spans = secret_spans(F.col("text"), randomness_cutoffs(docs, false_discovery_rate))
     clean = let(spans, lambda found: _redacted(F.col("text"), found, mark))
-    row = F.col("row").withField("text", F.col("clean"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("IF(clean <=> row.text, row.n_chars, length(clean))"))
-    scanned = docs.select(F.struct("*").alias("row"), F.explode(F.array(clean)).alias("clean"))
-    return scanned.select(row.alias("row")).select("row.*")
+    return with_new_text(docs.select(F.struct("*").alias("row"), "text"), clean)

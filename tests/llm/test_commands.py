@@ -3,17 +3,35 @@
 import pytest
 
 from mainstay.llm.cli import main
+from mainstay.llm.language import fit_languages
+from mainstay.llm.neighbours import IndexSettings, build_index
+from mainstay.llm.toxicity import drop_toxic, fit_toxicity
 from mainstay.sources.tables import table_path
+from tests.llm.support import tuples
 from tests.support import data_dir
 
 
+def without_toxic(known, docs):
+    labels = known.sparkSession.read.parquet(table_path(data_dir("sf0.001"), "labels"))
+    return drop_toxic(docs, fit_toxicity(known, labels))
+
+
+def with_languages(known, docs):
+    return docs.withColumn("predicted", fit_languages(known).predict(docs.text))
+
+
+def neighbours(known, queries):
+    return build_index(known, IndexSettings(seed=7)).search(queries)
+
+
 @pytest.mark.parametrize(
     ("command", "table", "holds"),
     [
         ("drop-toxic --labels {data}/labels.parquet", "documents", "count(*) BETWEEN 160 AND 195"),
         ("tag-languages --landmarks 40", "documents", "avg(int(predicted.lang = lang)) > 0.97"),
         ("drop-near-duplicates --threshold 0.7", "documents", "count(*) = count(DISTINCT text) AND count(*) > 150"),
-        ("cut-repeats --min-words 30", "documents", "count(*) = 200 AND sum(length(text)) < sum(n_chars)"),
+        ("join-similar", "documents", "count(*) = 200 AND sum(n_links) > 0 AND sum(n_links) % 2 = 0"),
+        ("cut-repeats --min-words 30", "documents", "count_if(length(text) = n_chars) = 200 AND sum(n_chars) < {size}"),
         ("redact --mark <gone>", "documents", "count(*) = 200 AND bool_or(contains(text, '<gone>'))"),
         ("mix --weights src1=1 src2=3 --max-epochs 3", "documents", "count(*) = 60 AND count(DISTINCT source) = 2"),
         ("pack --length 500", "documents", "median(length(ids)) = 2000 AND max(n_tokens) = 500"),
@@ -26,4 +44,24 @@ def test_a_command_writes_its_result_and_never_replaces_one(spark, tmp_path, com
     data, output = data_dir("sf0.001"), str(tmp_path / "result")
     arguments = [*command.format(data=data).split(), "--input", table_path(data, table), "--output", output]
     assert [main(arguments), main(arguments)] == [0, 2]
-    assert spark.read.parquet(output).selectExpr(holds).first()[0]
+    size = spark.read.parquet(table_path(data, "documents")).selectExpr("sum(n_chars)").first()[0]
+    assert spark.read.parquet(output).selectExpr(holds.format(size=size)).first()[0]
+
+
+@pytest.mark.parametrize("rows_read", [0, 1_000], ids=["no rows", "all rows"])
+@pytest.mark.parametrize(
+    ("table", "store", "reuse", "direct"),
+    [
+        ("documents", "learn-toxicity --labels {labels}", "drop-toxic --input {table} --model {stored}", without_toxic),
+        ("documents", "learn-languages", "tag-languages --input {table} --model {stored}", with_languages),
+        ("embeddings", "build-index --seed 7", "search-index --input {stored} --queries {table}", neighbours),
+    ],
+)
+def test_a_stored_model_or_index_answers_like_a_fresh_one(spark, tmp_path, rows_read, table, store, reuse, direct):
+    paths = {name: str(tmp_path / name) for name in ("known", "stored", "result")}
+    paths |= {"table": table_path(data_dir("sf0.001"), table), "labels": table_path(data_dir("sf0.001"), "labels")}
+    rows = spark.read.parquet(paths["table"])
+    rows.limit(rows_read).write.parquet(paths["known"])
+    for command in (store + " --input {known} --output {stored}", reuse + " --output {result}"):
+        assert main([word.format(**paths) for word in command.split()]) == 0
+    assert tuples(spark.read.parquet(paths["result"])) == tuples(direct(spark.read.parquet(paths["known"]), rows))
