@@ -11,7 +11,7 @@ no task then sends or receives more than about √n cells: 5,000 for 100 TB of t
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,15 +92,18 @@ class _Tally:
 
 
 class TextBlocks:
-    """The distinct (`doc_id`, `text`) rows with `text_hash` and their number of `copies`, in blocks of even size."""
+    """The distinct (`doc_id`, `text`) rows with `text_hash` and their number of `copies`, in blocks of even size.
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    Columns that are `carried` stay with their rows, and tell them apart too.
+    """
+
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, carried: Sequence[str] = ()):
+        rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", *carried)
         size = rows.selectExpr(f"coalesce(sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}), 0)").first()[0]
         self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         self.relayed = self.count > int(docs.sparkSession.conf.get("spark.mainstay.directBlocks", str(DIRECT_BLOCKS)))
         dealt = derive(rows, block=f"pmod(xxhash64(doc_id, text), {self.count})").repartition("block")
-        distinct = aggregate(dealt, ["block", "doc_id", "text"], copies="count(*)")
+        distinct = aggregate(dealt, ["block", "doc_id", "text", *carried], copies="count(*)")
         self._rows = derive(distinct, text_hash="xxhash64(text)")
 
     def consult(

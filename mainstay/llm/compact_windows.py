@@ -69,7 +69,7 @@ def band_signatures(tokens: np.ndarray, offsets: np.ndarray, width: int, bands:
     return np.concatenate(signatures), Intervals(*np.hstack(intervals))
 
 
-def _distinct_per_window(sequences: np.ndarray, width: int) -> np.ndarray:
+def distinct_per_window(sequences: np.ndarray, width: int) -> np.ndarray:
     """For each start, the distinct tokens in that window of one or more sequences that lie side by side."""
     tokens, length = sequences.ravel(), len(sequences)
     order = np.argsort(tokens, kind="stable")
@@ -84,5 +84,5 @@ def _distinct_per_window(sequences: np.ndarray, width: int) -> np.ndarray:
 def window_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
     """The exact Jaccard similarity of the windows of two equally long sequences, start by start."""
     both = np.stack([one, other], axis=1)
-    union = _distinct_per_window(both, width)
-    return (_distinct_per_window(both[:, :1], width) + _distinct_per_window(both[:, 1:], width) - union) / union
+    union = distinct_per_window(both, width)
+    return (distinct_per_window(both[:, :1], width) + distinct_per_window(both[:, 1:], width) - union) / union

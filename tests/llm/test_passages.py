@@ -2,16 +2,19 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mainstay.llm.arrays import offsets_of
-from mainstay.llm.compact_windows import compact_windows, window_jaccard
+from mainstay.llm.compact_windows import band_signatures, compact_windows, window_jaccard
 from mainstay.llm.passages import PassageSettings, remove_repeated_passages, repeated_passages
 from mainstay.llm.queries import shared_passages
+from mainstay.llm.words import split_words
 from tests.llm.support import documents, prose, shingles, split, tuples, words
 from tests.support import data_dir
 
@@ -27,6 +30,27 @@ def repeats(docs: list[tuple[int, str]], width: int, seen_as=tuple) -> set[tuple
     return repeated
 
 
+def signatures(window: list[str]) -> set[int]:
+    return set(band_signatures(*split_words(pa.array([" ".join(window)])).shingles(5), 46, 4)[0])
+
+
+def near_repeats(texts: list[list[str]]) -> tuple[set[tuple[int, int]], set[tuple[int, int]]]:
+    """The words that a window shares with a similar one in its place in an earlier text: any, and one of its bucket."""
+    repeated, signed = set(), set()
+    for start in range(len(texts[0]) - 49):
+        windows = [[tuple(text[at : at + 5]) for at in range(start, start + 46)] for text in texts]
+        sets, signs = list(map(set, windows)), [signatures(text[start : start + 50]) for text in texts]
+        for source_id, doc_id in combinations(range(len(texts)), 2):
+            own, other = sets[doc_id], sets[source_id]
+            if len(own & other) / len(own | other) >= 0.8:
+                shared = [start + at for at, shingle in enumerate(windows[doc_id]) if shingle in other]
+                span = {(doc_id, place) for place in range(shared[0], shared[-1] + 5)}
+                repeated |= span
+                if signs[doc_id] & signs[source_id]:
+                    signed |= span
+    return repeated, signed
+
+
 def reported_repeats(passages) -> set[tuple[int, int]]:
     return {(row.doc_id, place) for row in passages if row.is_repeat for place in range(row.start_word, row.end_word)}
 
@@ -73,6 +97,34 @@ def test_no_verbatim_repeat_is_missed_among_many_lookalikes(spark, as_if_huge):
     assert set() < repeats(docs, 14) <= found <= repeats(docs, 14, lambda window: frozenset(shingles(window, 5)))
 
 
+def test_a_copy_of_an_edited_copy_is_found_though_it_is_unlike_the_original(spark):
+    texts = []
+    for chain in range(30):
+        original = words(f"chain{chain}", 50)
+        edited = [*original[:15], "one", *original[16:]]
+        texts += [original, edited, [*edited[:35], "two", *edited[36:]]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).where("is_repeat AND doc_id % 3 = 2")
+    found = tuples(found, "doc_id", "start_word", "end_word", "source_id")
+    # Two in a hundred lone windows at this similarity share no signature.
+    assert set(found) <= {(doc_id, 0, 50, doc_id - 1) for doc_id in range(2, 90, 3)} and len(found) >= 28
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_chains_of_edited_copies_are_found_as_by_comparing_all_pairs(spark, request, sliced):
+    draw, texts = random.Random(0), []
+    for chain in range(6):
+        text = words(f"chain{chain}", 70)
+        for step in range(30):
+            texts.append(text := text.copy())
+            text[draw.randrange(70)] = f"edit{step}"
+    if sliced:
+        request.getfixturevalue("as_if_huge")
+    limits = PassageSettings(slice_pieces=2) if sliced else PassageSettings()
+    found = reported_repeats(repeated_passages(documents(spark, enumerate(map(" ".join, texts))), limits).collect())
+    repeated, signed = near_repeats(texts)
+    assert signed <= found <= repeated and len(signed) > 0.98 * len(repeated)
+
+
 def test_repeats_are_cut_and_everything_else_stays(spark):
     passage, chant = prose("passage", 60), "la " * 20_000
     untouched = [(1, f"First {passage}"), (3, None), (4, ""), (None, passage), (5, f"{prose(5, 70)} " * 2), (6, chant)]
