@@ -2,7 +2,7 @@
 
 Windows begin and end with whole turns. Each repeats the system turn and a little history for context, and the
 loss covers every assistant text exactly once: in the window where it is new. A conversation is dealt to tasks in
-segments of turn numbers, and a task holds one window at a time, so its length does not matter.
+segments of so many turns, and a task holds one window at a time, so its length does not matter.
 """
 
 import hashlib
@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mainstay.errors import InputError
@@ -79,26 +80,51 @@ class _Turn(NamedTuple):
     tokens: int
 
 
+def _positioned(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's `position` in its conversation: its rank in a range of numbers, plus the turns before that."""
+    ranged = derive(turns, turn_range=f"coalesce(turn DIV {size}, {2**63 - 1})")
+    keys = ["conversation", "turn_range"]
+    before = "sum(n) OVER (PARTITION BY conversation ORDER BY turn_range) - n"
+    offsets = derive(aggregate(ranged, keys, n="count(*)"), before=before)
+    rank = "row_number() OVER (PARTITION BY conversation, turn_range ORDER BY turn, role, text)"
+    return ranged.join(offsets.hint("merge"), keys).selectExpr(*turns.columns, f"before + {rank} - 1 AS position")
+
+
 def _segments(turns: DataFrame, settings: WindowSettings) -> DataFrame:
     """The turns, sorted by segment. Each segment borrows the system turn and the last turns of the one before."""
     size = settings.segment_turns
-    own = turns.selectExpr(
+    rows = turns.selectExpr(
         "named_struct('id', CAST(conv_id AS BIGINT)) AS conversation",
-        f"coalesce(turn DIV {size} - IF(turn % {size} < 0, 1, 0), {2**63 - 1}) AS segment",
         "turn",
         "make_valid_utf8(coalesce(role, '')) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
         "false AS borrowed",
     )
-    closing = own.where(f"pmod(turn, {size}) >= {size - settings.history_turns} AND role <> 'system'")
+    lengths = aggregate(rows, ["conversation"], n="count(*)")
+    long = scratch_table(lengths.where(f"n > {size}").select("conversation"), "long-conversations")
+    if long.isEmpty():
+        segmented = derive(rows, segment="0L")
+    else:
+        short, to_cut = (lookup(rows, long, ["conversation"], how, "turn") for how in ("anti", "semi"))
+        segmented = derive(short, segment="0L").unionByName(_cut(to_cut, settings))
+    order = ["conversation", "segment", F.desc("borrowed"), F.asc_nulls_last("turn"), "role", "text"]
+    ordered = segmented.repartition("conversation", "segment").sortWithinPartitions(order)
+    return ordered.selectExpr("conversation.id AS conv_id", "segment", "borrowed", "role", "text")
+
+
+def _cut(turns: DataFrame, settings: WindowSettings) -> DataFrame:
+    """The own and the borrowed turns of each segment. Cuts go by position, since turn numbers may have gaps."""
+    size = settings.segment_turns
+    own = derive(_positioned(turns, size), segment=f"position DIV {size}")
+    systems = own.where("role = 'system'")
+    first = aggregate(systems, ["conversation"], system="min(struct(position, segment, turn, role, text))")
+    closing = own.where(f"position % {size} >= {size - settings.history_turns}").join(first, "conversation", "left")
+    closing = closing.where("position IS DISTINCT FROM system.position").drop("system")
     history = derive(closing, segment="segment + 1", borrowed="true")
-    first = aggregate(own.where("role = 'system'"), ["conversation"], system="min(struct(segment, turn, role, text))")
-    segments = own.select("conversation", "segment").distinct()
+    segments = own.where(f"position % {size} = 0").select("conversation", "segment")
     later = segments.join(first, "conversation").where("segment > system.segment")
-    systems = later.select("conversation", "segment", "system.turn", "system.role", "system.text")
-    dealt = union_all([own, history, derive(systems, borrowed="true")]).repartition("conversation", "segment")
-    ordered = dealt.sortWithinPartitions("conversation", "segment", ~dealt.borrowed, "turn", "role", "text")
-    return ordered.selectExpr("conversation.id AS conv_id", "segment", "borrowed", "role", "text")
+    leads = later.select("conversation", "segment", "system.position", "system.turn", "system.role", "system.text")
+    return union_all([own, history, derive(leads, borrowed="true")]).drop("position")
 
 
 def _rendered(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[_Turn]:

@@ -58,6 +58,23 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, segment
     assert done == len(said) and len(windows) < 80
 
 
+@pytest.mark.parametrize("segment_turns", [8, 1_024])
+def test_history_does_not_depend_on_how_turns_are_numbered(spark, segment_turns):
+    # The turns are made up for the test. A second system turn closes a segment of eight.
+    said = [("system", "Be brief.")] + [(("assistant", "user")[n % 2], prose(n, 3)) for n in range(1, 41)]
+    said[15] = ("system", "Be kind.")
+    numberings = [range(41), range(-205, 9_000, 50), range(10**12, 2 * 10**12, 60_000), [*range(1_000, 1_040), None]]
+    rows = [(conv_id, turn, *pair) for conv_id, numbers in enumerate(numberings) for turn, pair in zip(numbers, said)]
+    limits = WindowSettings(budget=160, history_turns=2, history_tokens=80, segment_turns=segment_turns)
+    done = [0] * len(numberings)
+    for window in format_conversations(table(spark, rows, SCHEMA), limits).orderBy("segment", "window").collect():
+        turns, at = list(read_turns(window.text)), done[window.conv_id]
+        context, new = turns[: window.repeated_turns], turns[window.repeated_turns :]
+        assert context == ([said[0], *said[max(at - 2, 1) : at]] if at else []) and new == said[at : at + len(new)]
+        done[window.conv_id] += len(new)
+    assert done == [len(said)] * len(numberings)
+
+
 def test_odd_rows_read_back_and_only_an_oversized_turn_breaks_the_budget(spark):
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s>😀</s>"), (1, 1, "assistant", "tie")]
     rows += [(2, None, "assistant", None), (2, 5, None, ""), (2, 5, "tool[SAYS]", "x"), (2, 2**62, "system", "late")]
