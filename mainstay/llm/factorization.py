@@ -43,9 +43,9 @@ def _marginal_weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    packed: np.ndarray, labels: np.ndarray, width: int, rank: int, penalty: float, seed: int
+    packed: np.ndarray, labels: np.ndarray, width: int, rank: int, penalty: float | np.ndarray, seed: int
 ) -> FactorizationMachine:
-    """Fit on rows of `width` packed bits by Adam, with an L1 `penalty` on standardised features.
+    """Fit on rows of `width` packed bits by Adam, with an L1 `penalty` on standardised features, or one for each.
 
     Strong features tend to come several to a row, where half a weight each would do. So that one of them alone
     is enough in a new row, their weights are pulled towards their marginal effect instead of zero.

@@ -26,6 +26,9 @@ _STEM_BYTES = 5
 # A term is the high 48 bits of its hash, which leaves room to sort it together with a row number.
 _ROW_BITS = 16
 _FILTER_BITS = 20
+_FIRST_SHARED = 1 << (64 - _ROW_BITS)
+# Random batches leave useless features near zero, not at it. An effect on the log-odds below this is such noise.
+_NOISE = 0.1
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,10 @@ class ToxicitySettings:
     """The machine is fitted on at most `max_examples` labelled texts.
 
     Its terms are the `telling_terms` most associated with the label, if their G statistic reaches `min_evidence`,
-    and the `frequent_terms` commonest, which may matter only in pairs. The submitting machine receives one bit
-    per example and term: 15 MB with these settings.
+    and the `frequent_terms` commonest. Any other term may still matter in a pair, so a first fit sees them all,
+    hashed into `shared_features` under the stricter `shared_penalty`. The terms behind the shared features that it
+    uses are then tried one by one, so that no text is scored for a word that merely hashes like a slur.
+    The submitting machine receives one bit per example and feature: up to 46 MB in the first fit with these settings.
     """
 
     max_examples: int = 30_000
@@ -44,6 +49,8 @@ class ToxicitySettings:
     rank: int = 8
     penalty: float = 0.1
     seed: int = 42
+    shared_features: int = 8_192
+    shared_penalty: float = 1.0
 
 
 def _in_term(data: np.ndarray) -> np.ndarray:
@@ -62,9 +69,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the terms that a model knows, ascending."""
+    """The hashes of the terms that a model knows, ascending.
+
+    With `shared_features`, every other term counts as one of so many, which are numbered from above the last hash.
+    """
 
     terms: np.ndarray
+    shared_features: int = 0
 
     @cached_property
     def _may_be_known(self) -> np.ndarray:
@@ -72,14 +83,22 @@ class Vocabulary:
         flags[self.terms % len(flags)] = True
         return flags
 
-    def presence(self, texts: pa.Array) -> np.ndarray:
-        """Which text holds which term."""
-        terms, rows = _terms(texts)
+    def _find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known ones among some terms, and their columns."""
         likely = np.flatnonzero(self._may_be_known[terms.view(np.int64) & ((1 << _FILTER_BITS) - 1)])
         columns = np.searchsorted(self.terms[:-1], terms[likely])
         known = self.terms[columns] == terms[likely]
+        return likely[known], columns[known]
+
+    def presence(self, texts: pa.Array) -> np.ndarray:
+        """Which text holds which term."""
+        terms, rows = _terms(texts)
+        known, columns = self._find(terms)
         present = np.zeros((len(texts), len(self.terms)), bool)
-        present[rows[likely[known]], columns[known]] = True
+        present[rows[known], columns] = True
+        if self.shared_features:
+            shared, columns = self._find(_FIRST_SHARED + np.delete(terms, known) % self.shared_features)
+            present[np.delete(rows, known)[shared], columns] = True
         return present
 
     def packed_presence(self, texts: pa.Array) -> pa.Array:
@@ -139,7 +158,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([(pairs[offsets[:-1]] >> _ROW_BITS).view(np.int64), *counts], ["term", "n", "toxic"])
 
 
-def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> Vocabulary:
+def _term_counts(examples: DataFrame) -> DataFrame:
     size, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
     counted = examples.mapInArrow(_count_terms, "term long, n long, toxic long")
     counts = aggregate(counted, ["term"], n="sum(n)", toxic="sum(toxic)").where("n > 1")
@@ -150,32 +169,78 @@ def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> Vocabulary
         return "(" + " + ".join(f"IF({part} > 0, {part} * ln({part} / ({rows})), 0)" for part in parts) + ")"
 
     evidence = f"2 * ({fit('toxic', 'n')} + {fit(f'{toxic} - toxic', f'{size} - n')} - {fit(toxic, size)})"
-    counts = scratch_table(derive(counts, evidence=evidence), "term-counts")
+    return scratch_table(derive(counts, evidence=evidence), "term-counts")
+
+
+def _term_array(rows: DataFrame) -> np.ndarray:
+    return np.unique(rows.select("term").toArrow()["term"].to_numpy()).astype(np.uint64)
+
+
+def _choose_terms(counts: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     telling = counts.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
     frequent = counts.orderBy(F.desc("n"), "term")
-    chosen = telling.limit(settings.telling_terms).union(frequent.limit(settings.frequent_terms))
-    return Vocabulary(np.unique(chosen.toArrow()["term"].to_numpy()).astype(np.uint64))
+    return _term_array(telling.limit(settings.telling_terms).union(frequent.limit(settings.frequent_terms)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-    """Learn from the texts that `labels` marks with `toxic` 1 or 0. Nothing but the text is an input.
-
-    Null ids and null labels teach nothing, and a document with conflicting labels is toxic. Without examples of
-    both classes every text gets the base rate, and 0.1 without any. Other columns are ignored.
-    """
-    examples = _examples(docs, labels, settings)
-    vocabulary = _choose_terms(examples, settings)
+def _fit(examples: DataFrame, vocabulary: Vocabulary, chosen: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+    """A model of the features that the machine has use for. Those not `chosen` bear the stricter penalty."""
     bits = per_text(vocabulary.packed_presence, "binary", F.col("text")).alias("bits")
     encoded = scratch_table(examples.select("least", "toxic", bits), "toxicity-features")
     rows = encoded.orderBy("least", "toxic").limit(settings.max_examples).toArrow()
     width = len(vocabulary.terms)
     packed = bytes_of(rows["bits"])[0].reshape(len(rows), (width + 7) // 8)
-    machine = fit_machine(packed, rows["toxic"].to_numpy(), width, settings.rank, settings.penalty, settings.seed)
+    penalty = np.where(np.isin(vocabulary.terms, chosen), settings.penalty, settings.shared_penalty)
+    machine = fit_machine(packed, rows["toxic"].to_numpy(), width, settings.rank, penalty, settings.seed)
     used = (machine.weights != 0) | machine.factors.any(axis=1)
     pruned = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
     return ToxicityModel(Vocabulary(vocabulary.terms[used]), pruned)
 
 
+def _effective(model: ToxicityModel) -> np.ndarray:
+    """The features that can move the log-odds by more than noise, with the strongest partner."""
+    lengths = np.linalg.norm(model.machine.factors, axis=1)
+    return model.vocabulary.terms[np.abs(model.machine.weights) + lengths * lengths.max(initial=0) > _NOISE]
+
+
+def _further_terms(
+    examples: DataFrame, counts: DataFrame, chosen: np.ndarray, settings: ToxicitySettings
+) -> np.ndarray:
+    """The terms outside `chosen` that the machine has use for: first in shared features, and then by themselves."""
+
+    def listed(terms: np.ndarray, name: str) -> DataFrame:
+        return F.broadcast(literal_table(counts.sparkSession, zip(terms.tolist()), f"{name} long"))
+
+    others = counts.join(listed(chosen, "term"), "term", "anti")
+    others = derive(others, feature=f"{_FIRST_SHARED} + term % {settings.shared_features}")
+    features = _term_array(others.selectExpr("feature AS term").distinct())
+    if not len(features):
+        return features
+    first = _fit(examples, Vocabulary(np.append(chosen, features), settings.shared_features), chosen, settings)
+    suspects = _term_array(others.join(listed(_effective(first), "feature"), "feature", "semi"))
+    # Suspects are tried in turns, which bounds the matrix. Those that wait stay hashed, so no pair is parted.
+    confirmed = np.empty(0, np.uint64)
+    for start in range(0, len(suspects), settings.shared_features):
+        tried = suspects[start : start + settings.shared_features]
+        waiting = _FIRST_SHARED + np.setdiff1d(suspects, tried) % settings.shared_features
+        vocabulary = Vocabulary(np.unique(np.concatenate([chosen, tried, waiting])), settings.shared_features)
+        useful = _effective(_fit(examples, vocabulary, chosen, settings))
+        confirmed = np.append(confirmed, np.intersect1d(tried, useful))
+    return confirmed
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    """Learn from the texts that `labels` marks with `toxic` 1 or 0. Nothing but the text is an input.
+
+    Null ids and null labels teach nothing, and a document with conflicting labels is toxic. Without examples of
+    both classes every text gets the base rate, and 0.1 without any. Other columns are ignored.
+    """
+    examples = _examples(docs, labels, settings)
+    counts = _term_counts(examples)
+    chosen = _choose_terms(counts, settings)
+    terms = np.union1d(chosen, _further_terms(examples, counts, chosen, settings))
+    return _fit(examples, Vocabulary(terms), chosen, settings)
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Each row is judged by its own text."""
     return docs.where(model.score(F.col("text")) < threshold)

@@ -62,6 +62,20 @@ def test_pairs_of_terms_are_learnt_where_weights_alone_cannot_do(spark):
     assert accuracy(8) > 0.97 and accuracy(0) < 0.8
 
 
+def test_pairs_of_uncommon_terms_are_learnt_among_thousands_of_commoner_ones(spark):
+    draw, filler, texts, toxic = random.Random(0), words("filler", 3_000), [], []
+    # The slurs and groups are made up for the test. Each is in 2% of the examples, and each filler word in 3%.
+    for number in range(6_000):
+        a, b = draw.randrange(2), draw.randrange(2)
+        paired = number % 25 == 0 or number >= 5_700
+        said = [("snark", "grum")[a], ("elves", "orcs")[b]] if paired else ["blarg"] * (a == b)
+        texts.append(" ".join(said + draw.sample(filler, 90)))
+        toxic.append(int(a == b))
+    model = fit_toxicity(documents(spark, enumerate(texts)), table(spark, enumerate(toxic[:5_700]), LABELS))
+    *unseen, long_and_harmless = scored(spark, model, [*texts[5_700:], prose("long", 100_000)]) >= 0.5
+    assert np.mean(np.equal(unseen, toxic[5_700:])) > 0.97 and not long_and_harmless
+
+
 def test_one_insult_anywhere_in_a_long_text_drops_it_and_odd_rows_stay(spark):
     texts = [prose(number, 30) + " snark" * (number % 5 == 0) for number in range(300)]
     labels = [(number, int(number % 5 == 0)) for number in range(300)]
