@@ -1,80 +1,191 @@
-"""A second-order factorization machine (Rendle, 2010) on binary features."""
+"""A second-order factorization machine (Rendle, 2010) on sparse rows.
 
+Scoring a row and learning from it take time in proportion to the features that the row holds, however many the
+machine has.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 
-_BATCH_ROWS = 256
-_STEPS = 1_500
+from mainstay.llm.arrays import offsets_of, ranges
+
+_BATCH_ROWS = 128
+_STEPS = 500
 _LEARNING_RATE = 0.05
-# A G statistic that chance reaches for about one feature in two million.
-_CERTAIN_EVIDENCE = 25
+_FORGETTING = 0.01
+_SMOOTHING = 0.1
+_START_SPREAD = 0.01
+# The pairs of a row grow with the square of its features. Beyond this many, its factors take that much shorter steps.
+_CROWDED_ROW = 200
+
+
+class SparseRows(NamedTuple):
+    """Row i holds `values` in the distinct `columns` from `offsets[i]` to `offsets[i + 1]`."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_ones(cls, offsets: np.ndarray, columns: np.ndarray) -> "SparseRows":
+        return cls(offsets, columns, np.ones(len(columns), np.uint8))
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        sizes = self.sizes[rows]
+        entries = ranges(self.offsets[rows], sizes)
+        return SparseRows(offsets_of(sizes), self.columns[entries], self.values[entries])
+
+    def only(self, kept: np.ndarray) -> "SparseRows":
+        """The rows with just the columns that `kept` flags, numbered anew."""
+        entries = np.flatnonzero(kept[self.columns])
+        numbers = np.cumsum(kept, dtype=np.int32) - 1
+        return SparseRows(np.searchsorted(entries, self.offsets), numbers[self.columns[entries]], self.values[entries])
+
+    def sums(self, per_entry: np.ndarray) -> np.ndarray:
+        """Numbers per entry, along the last axis, added up per row."""
+        filled = np.flatnonzero(self.sizes)
+        sums = np.zeros((*per_entry.shape[:-1], len(self.offsets) - 1), per_entry.dtype)
+        sums[..., filled] = np.add.reduceat(per_entry, self.offsets[filled], axis=-1)
+        return sums
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log-odds are the bias, a weight per feature, and the dot product of the factors of every pair of features."""
+    """Log-odds are the bias, a weight per feature, and the dot product of the factors of every pair of features.
+
+    `parameters` has a column per feature: its weight, and below that its factors.
+    """
+
+    bias: float
+    parameters: np.ndarray
 
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
+    @property
+    def weights(self) -> np.ndarray:
+        return self.parameters[0]
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
+    @property
+    def factors(self) -> np.ndarray:
+        return self.parameters[1:].T
+
+    def only(self, kept: np.ndarray) -> "FactorizationMachine":
+        return FactorizationMachine(self.bias, self.parameters.compress(kept, axis=1))
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """All pairs cost no more than the features: their sum is half of (sum of factors)² less the squares."""
-        linear = present @ (self.weights - (self.factors**2).sum(axis=1) / 2)
-        log_odds = self.bias + linear + ((present @ self.factors) ** 2).sum(axis=1) / 2
-        return np.exp(-np.logaddexp(0, -log_odds))
+        terms = self.parameters.take(rows.columns, axis=1)
+        terms *= rows.values
+        terms[0] -= np.einsum("ke,ke->e", terms[1:], terms[1:]) / 2
+        sums = rows.sums(terms)
+        return self.bias + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2, sums[1:]
+
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        return _sigmoid(self._forward(rows)[0])
+
+    def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """Of the summed log loss, for the bias and for the parameters."""
+        log_odds, factor_sums = self._forward(rows)
+        errors, sizes, columns = _sigmoid(log_odds) - labels, rows.sizes, rows.columns.astype(np.intp)
+        values, width = rows.values.astype(np.float64), self.parameters.shape[1]
+
+        def per_column(per_row: np.ndarray, per_entry: np.ndarray) -> np.ndarray:
+            return np.bincount(columns, np.repeat(per_row.astype(np.float64), sizes) * per_entry, width)
+
+        gradient = np.array([per_column(line, values) for line in (errors, *(errors * factor_sums))], np.float64)
+        gradient[1:] -= self.parameters[1:] * per_column(errors, values * values)
+        return float(errors.sum()), gradient.astype(self.parameters.dtype)
+
 
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean log loss, in the order of the fields."""
-        error = (self.probabilities(present) - labels) / len(labels)
-        by_weight = error @ present
-        by_factor = present.T @ (error[:, None] * (present @ self.factors)) - self.factors * by_weight[:, None]
-        return [error.sum(keepdims=True), by_weight, by_factor]
+class _Batch(NamedTuple):
+    """Some rows, whose columns are places in the list of `features` that they hold."""
 
+    features: np.ndarray
+    rows: SparseRows
+    labels: np.ndarray
+    damping: np.ndarray
 
-def _marginal_weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """What each feature says on its own for the positive class: its log odds ratio, if that is beyond doubt."""
-    cells = np.stack([counts, sizes[:, None] - counts])
-    expected = cells.sum(axis=1, keepdims=True) * sizes[:, None] / sizes.sum()
-    evidence = 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    negative, positive = np.log((cells[0] + 0.5) / (cells[1] + 0.5))
-    return np.where((evidence >= _CERTAIN_EVIDENCE) & (counts[1] > 4 * counts[0]), positive - negative, 0)
+
+def _batches(rows: SparseRows, labels: np.ndarray, random: np.random.Generator) -> list[_Batch]:
+    batches = []
+    for members in np.array_split(random.permutation(len(labels)), -(-len(labels) // _BATCH_ROWS)):
+        part = rows.take(members)
+        features, places = np.unique(part.columns, return_inverse=True)
+        company = np.bincount(places, np.repeat(part.sizes, part.sizes)) / np.bincount(places)
+        damping = np.minimum(1, _CROWDED_ROW / company).astype(np.float32) ** 2
+        narrow = part._replace(columns=places.astype(np.min_scalar_type(len(features))))
+        batches.append(_Batch(features, narrow, labels[members], damping))
+    return batches
+
+
+def _descend(
+    start: FactorizationMachine,
+    batches: list[_Batch],
+    penalties: np.ndarray,
+    anchors: np.ndarray,
+    schedule: Iterable[tuple[float, float]],
+) -> FactorizationMachine:
+    """Proximal RMSProp, in place, with one step for each learning rate and share of the penalty in `schedule`.
+
+    A step touches only the features of its batch, so a feature's penalty is divided among the batches that hold it.
+    """
+    bias, parameters, bias_square, squares = start.bias, start.parameters, 0.0, np.zeros_like(start.parameters)
+    holders, visits = np.zeros((2, len(anchors)), np.float32)
+    for batch in batches:
+        holders[batch.features] += 1
+    for step, ((rate, pressure), (features, rows, labels, damping)) in enumerate(zip(schedule, cycle(batches)), 1):
+        own, square = parameters.take(features, axis=1), squares.take(features, axis=1)
+        by_bias, gradient = FactorizationMachine(bias, own).gradients(rows, labels)
+        bias_square += max(_FORGETTING, 1 / step) * (by_bias**2 - bias_square)
+        bias -= rate * by_bias / (bias_square**0.5 + _SMOOTHING)
+        visits[features] += 1
+        square += np.maximum(_FORGETTING, 1 / visits[features]) * (gradient**2 - square)
+        stride = rate / (np.sqrt(square) + _SMOOTHING)
+        stride[1:] *= damping
+        own -= stride * gradient
+        stride *= pressure * penalties[features] / holders[features]
+        own[0] -= anchors[features]
+        own -= np.clip(own, -stride, stride)
+        own[0] += anchors[features]
+        for line in range(len(own)):
+            parameters[line][features], squares[line][features] = own[line], square[line]
+    return FactorizationMachine(bias, parameters)
 
 
 def fit_machine(
-    packed: np.ndarray, labels: np.ndarray, width: int, rank: int, penalty: float | np.ndarray, seed: int
+    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, rank: int, seed: int, anchors: np.ndarray | float = 0.0
 ) -> FactorizationMachine:
-    """Fit on rows of `width` packed bits by Adam, with an L1 `penalty` on standardised features, or one for each.
+    """Minimise the summed log loss plus an L1 penalty per feature, which pulls its weight towards its anchor.
 
-    Strong features tend to come several to a row, where half a weight each would do. So that one of them alone
-    is enough in a new row, their weights are pulled towards their marginal effect instead of zero.
+    There are always two descents of equal length. The first sees every feature, and lets the penalty set in gradually,
+    since factors at zero have no gradient and would never leave it. The second settles the features that are left.
     Without rows of both classes, the machine knows only the base rate, which is low if there are no rows.
     """
     random, sizes = np.random.default_rng(seed), np.bincount(labels, minlength=2)
-    bias = np.log([(sizes[1] + 0.1) / (sizes[0] + 0.9)])
+    parameters = np.zeros((1 + rank, len(penalties)), np.float32)
+    machine = FactorizationMachine(float(np.log((sizes[1] + 0.1) / (sizes[0] + 0.9))), parameters)
     if not sizes.all():
-        return FactorizationMachine(bias, np.zeros(width), np.zeros((width, rank)))
-
-    def unpacked(rows: np.ndarray) -> np.ndarray:
-        return np.unpackbits(packed[rows], axis=1, count=width).astype(np.float32)
-
-    batches = np.array_split(np.arange(len(labels)), len(labels) // _BATCH_ROWS + 1)
-    counts = sum(np.stack([~labels[rows], labels[rows]]) @ unpacked(rows) for rows in batches)
-    pull = penalty * np.sqrt(counts.sum(axis=0) + 1) / len(labels)
-    anchors, pulls = (0, _marginal_weights(counts, sizes), 0), (0, pull, pull[:, None])
-    parameters = [part.astype(np.float32) for part in (bias, anchors[1], random.normal(0, 0.01, (width, rank)))]
-    machine = FactorizationMachine(*parameters)
-    means, squares = ([np.zeros_like(part) for part in parameters] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        gradients = machine.gradients(unpacked(rows), labels[rows].astype(np.float32))
-        # The penalty sets in gradually: factors at zero have no gradient and would never leave it.
-        rate, pressure = _LEARNING_RATE * min(1, 2 * (1 - step / (_STEPS + 1))), min(1, 4 * step / _STEPS)
-        for value, gradient, mean, square, anchor, pull in zip(parameters, gradients, means, squares, anchors, pulls):
-            mean += 0.1 * (gradient - mean)
-            square += max(0.001, 1 / step) * (gradient**2 - square)
-            stride = rate / (np.sqrt(square) + 1e-6)
-            value -= stride * mean
-            value -= np.clip(value - anchor, -stride * pull * pressure, stride * pull * pressure)
-    return FactorizationMachine(*(part.astype(np.float64) for part in parameters))
+        return machine
+    parameters[0] = anchors
+    parameters[1:] = _START_SPREAD * random.standard_normal((rank, len(penalties)), np.float32)
+    anchors, penalties = parameters[0].copy(), penalties.astype(np.float32)
+    progress = [step / _STEPS for step in range(1, _STEPS + 1)]
+
+    exploring = ((_LEARNING_RATE, min(1, 2 * done)) for done in progress)
+    machine = _descend(machine, _batches(rows, labels, random), penalties, anchors, exploring)
+    left = parameters.any(axis=0)
+    settling = ((_LEARNING_RATE * ahead, 1) for ahead in reversed(progress))
+    batches = _batches(rows.only(left), labels, random)
+    settled = _descend(machine.only(left), batches, penalties[left], anchors[left], settling)
+    parameters[:, left] = settled.parameters
+    return FactorizationMachine(settled.bias, parameters)

@@ -1,13 +1,12 @@
 """Scores texts for toxicity with a factorization machine over hashed terms.
 
 Besides a weight per term, the machine learns what pairs of terms mean together, such as an insult next to the
-name of a group. Terms are words, stems and repeated stems. Only their presence counts, so a single slur in a book
-is not diluted. Spark counts terms over a bounded sample of labelled texts and scores every text where it lies.
+name of a group. Terms are words, stems, repeated stems and runs of punctuation, which shout or mask a slur. Only their
+presence counts, so a single slur in a book is not diluted. The hashed space has 2**48 places, so that even a book holds
+no word that merely hashes like a slur. Every term of the labelled sample takes part in the fit.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,230 +14,140 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstay.errors import InputError
-from mainstay.llm.arrays import bytes_of, per_text, row_cells, run_offsets, text_chunks
-from mainstay.llm.factorization import FactorizationMachine, fit_machine
-from mainstay.llm.words import split_words
-from mainstay.operators.frames import aggregate, collect_bounded, derive, literal_table
-from mainstay.sources.storage import scratch_table
+from mainstay.llm.arrays import binary_cells, per_text, release_memory, run_offsets
+from mainstay.llm.classifiers import HashedMachine, SampleSettings, labelled_sample, numbered_features
+from mainstay.llm.factorization import SparseRows, fit_machine
+from mainstay.llm.words import Words, is_alphanumeric, is_punctuation, split_words
 
 _STEM_BYTES = 5
-# A term is the high 48 bits of its hash, which leaves room to sort it together with a row number.
-_ROW_BITS = 16
-_FILTER_BITS = 20
-_FIRST_SHARED = 1 << (64 - _ROW_BITS)
-# Random batches leave useless features near zero, not at it. An effect on the log-odds below this is such noise.
-_NOISE = 0.1
+# A term is 48 bits of its hash, which leaves room to sort it together with the number of its text.
+_TERM_BITS = 48
+_NEAR_COPY = 0.8
+# A G statistic that chance reaches for about one term in two million.
+_CERTAIN_EVIDENCE = 25
 
 
 @dataclass(frozen=True)
-class ToxicitySettings:
-    """The machine is fitted on at most `max_examples` labelled texts.
-
-    Its terms are the `telling_terms` most associated with the label, if their G statistic reaches `min_evidence`,
-    and the `frequent_terms` commonest. Any other term may still matter in a pair, so a first fit sees them all,
-    hashed into `shared_features` under the stricter `shared_penalty`. The terms behind the shared features that it
-    uses are then tried one by one, so that no text is scored for a word that merely hashes like a slur.
-    The submitting machine receives one bit per example and feature: up to 46 MB in the first fit with these settings.
+class ToxicitySettings(SampleSettings):
+    """Terms bear an L1 penalty for each standard deviation of their presence.
+
+    It is `penalty` for the `frequent_terms` commonest and for those whose G statistic with the label reaches
+    `min_evidence`. All others can only matter in pairs, and bear `strict_penalty`.
     """
 
-    max_examples: int = 30_000
-    telling_terms: int = 3_840
+    rank: int = 8
     frequent_terms: int = 256
     min_evidence: float = 15.0
-    rank: int = 8
     penalty: float = 0.1
-    seed: int = 42
-    shared_features: int = 8_192
-    shared_penalty: float = 1.0
+    strict_penalty: float = 1.0
 
 
-def _in_term(data: np.ndarray) -> np.ndarray:
-    return (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+def _with_text_number(words: Words, leading_bytes: int | None = None) -> np.ndarray:
+    numbers = np.arange(len(words.offsets) - 1, dtype=np.uint64) << _TERM_BITS
+    return np.repeat(numbers, np.diff(words.offsets)) | words.hashes(leading_bytes) >> (64 - _TERM_BITS)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a word, a stem, or a stem that came before: its hash, and the number of its text."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN\pS]", " "), _in_term)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(words.offsets))
-    whole, stems = (words.hashes(size) >> _ROW_BITS << _ROW_BITS | rows for size in (None, _STEM_BYTES))
-    stems.sort()
-    pairs = np.concatenate([whole, stems, stems[1:][stems[1:] == stems[:-1]] + np.uint64(1 << _ROW_BITS)])
-    return pairs >> _ROW_BITS, pairs.astype(np.uint16)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the terms that a model knows, ascending.
-
-    With `shared_features`, every other term counts as one of so many, which are numbered from above the last hash.
-    """
-
-    terms: np.ndarray
-    shared_features: int = 0
-
-    @cached_property
-    def _may_be_known(self) -> np.ndarray:
-        flags = np.zeros(1 << _FILTER_BITS, bool)
-        flags[self.terms % len(flags)] = True
-        return flags
-
-    def _find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the known ones among some terms, and their columns."""
-        likely = np.flatnonzero(self._may_be_known[terms.view(np.int64) & ((1 << _FILTER_BITS) - 1)])
-        columns = np.searchsorted(self.terms[:-1], terms[likely])
-        known = self.terms[columns] == terms[likely]
-        return likely[known], columns[known]
-
-    def presence(self, texts: pa.Array) -> np.ndarray:
-        """Which text holds which term."""
-        terms, rows = _terms(texts)
-        known, columns = self._find(terms)
-        present = np.zeros((len(texts), len(self.terms)), bool)
-        present[rows[known], columns] = True
-        if self.shared_features:
-            shared, columns = self._find(_FIRST_SHARED + np.delete(terms, known) % self.shared_features)
-            present[np.delete(rows, known)[shared], columns] = True
-        return present
-
-    def packed_presence(self, texts: pa.Array) -> pa.Array:
-        return row_cells(np.packbits(self.presence(texts), axis=1))
+def hashed_terms(texts: pa.Array) -> SparseRows:
+    """The distinct terms of each of at most 65,536 texts, ascending."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN\pS]", " ")
+    words = split_words(plain, is_alphanumeric)
+    stems = np.sort(_with_text_number(words, _STEM_BYTES))
+    repeated_stems = stems[1:][stems[1:] == stems[:-1]] ^ np.uint64(1)
+    marks = _with_text_number(split_words(plain, is_punctuation))
+    found = np.sort(np.concatenate([_with_text_number(words), stems, repeated_stems, marks]))
+    found = found[run_offsets(found)[:-1]]
+    offsets = np.searchsorted(found >> _TERM_BITS, np.arange(len(texts) + 1, dtype=np.uint64))
+    return SparseRows.of_ones(offsets, found & np.uint64((1 << _TERM_BITS) - 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: Vocabulary
-    machine: FactorizationMachine
+    terms: HashedMachine
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic. A null or empty text has no terms, and so the bias alone."""
-        return per_text(lambda texts: self.machine.probabilities(self.vocabulary.presence(texts) * 1.0), "double", text)
+        return per_text(lambda texts: self.terms.probabilities(hashed_terms(texts)), "double", text)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as rows to store: a weight and factors per term, and the bias as the weight of the null term."""
-        terms = zip(*(part.tolist() for part in (self.vocabulary.terms, self.machine.weights, self.machine.factors)))
-        bias = (None, self.machine.bias.item(), [0.0] * self.machine.factors.shape[1])
-        return literal_table(spark, [bias, *terms], "term long, weight double, factors array<double>")
+        return self.terms.to_table(spark)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "ToxicityModel":
-        rows = collect_bounded(table.select("term", "weight", "factors"), "the toxicity model")
-        if sum(row["term"] is None for row in rows) != 1:
-            raise InputError("a toxicity model has exactly one row without a term")
-        rows.sort(key=lambda row: -1 if row["term"] is None else row["term"])
-        terms, weights, factors = zip(*(row.values() for row in rows))
-        machine = FactorizationMachine(np.array(weights[:1]), np.array(weights[1:]), np.array(factors)[1:])
-        return cls(Vocabulary(np.array(terms[1:], np.uint64)), machine)
-
-
-def _least_shingle(texts: pa.Array) -> np.ndarray:
-    shingles, offsets = split_words(texts).shingles(5)
-    least = np.minimum.reduceat(np.append(shingles, np.uint64(2**64 - 1)), offsets[:-1])
-    return (least * (np.diff(offsets) > 0)).view(np.int64)
-
-
-def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """A seeded sample of labelled texts. Near copies mostly share a min-hash, by which they count only once."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    drawn = aggregate(known, ["doc_id"], toxic="max(CAST(toxic AS INT) = 1)")
-    drawn = drawn.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.max_examples)
-    texts = docs.selectExpr("doc_id", "make_valid_utf8(coalesce(text, '')) AS text").join(F.broadcast(drawn), "doc_id")
-    hashed = texts.withColumn("least", per_text(_least_shingle, "long", F.col("text")))
-    return scratch_table(aggregate(hashed, ["least", "toxic"], text="min(text)"), "toxicity-examples")
-
-
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, max_bytes=2 << 20, max_rows=1 << _ROW_BITS):
-        terms, rows = _terms(chunk["text"])
-        pairs = np.sort(terms << _ROW_BITS | rows)
-        pairs = pairs[run_offsets(pairs)[:-1]]
-        offsets = run_offsets(pairs >> _ROW_BITS)
-        toxic = chunk["toxic"].cast("int64").to_numpy()[pairs.astype(np.uint16)]
-        counts = [np.diff(offsets), np.add.reduceat(toxic, offsets[:-1])]
-        yield pa.record_batch([(pairs[offsets[:-1]] >> _ROW_BITS).view(np.int64), *counts], ["term", "n", "toxic"])
-
-
-def _term_counts(examples: DataFrame) -> DataFrame:
-    size, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    counted = examples.mapInArrow(_count_terms, "term long, n long, toxic long")
-    counts = aggregate(counted, ["term"], n="sum(n)", toxic="sum(toxic)").where("n > 1")
-
-    def fit(positives: object, rows: object) -> str:
-        """The log likelihood of some labels under their own rate."""
-        parts = (f"({positives})", f"(({rows}) - ({positives}))")
-        return "(" + " + ".join(f"IF({part} > 0, {part} * ln({part} / ({rows})), 0)" for part in parts) + ")"
-
-    evidence = f"2 * ({fit('toxic', 'n')} + {fit(f'{toxic} - toxic', f'{size} - n')} - {fit(toxic, size)})"
-    return scratch_table(derive(counts, evidence=evidence), "term-counts")
-
-
-def _term_array(rows: DataFrame) -> np.ndarray:
-    return np.unique(rows.select("term").toArrow()["term"].to_numpy()).astype(np.uint64)
-
-
-def _choose_terms(counts: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    telling = counts.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
-    frequent = counts.orderBy(F.desc("n"), "term")
-    return _term_array(telling.limit(settings.telling_terms).union(frequent.limit(settings.frequent_terms)))
-
-
-def _fit(examples: DataFrame, vocabulary: Vocabulary, chosen: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """A model of the features that the machine has use for. Those not `chosen` bear the stricter penalty."""
-    bits = per_text(vocabulary.packed_presence, "binary", F.col("text")).alias("bits")
-    encoded = scratch_table(examples.select("least", "toxic", bits), "toxicity-features")
-    rows = encoded.orderBy("least", "toxic").limit(settings.max_examples).toArrow()
-    width = len(vocabulary.terms)
-    packed = bytes_of(rows["bits"])[0].reshape(len(rows), (width + 7) // 8)
-    penalty = np.where(np.isin(vocabulary.terms, chosen), settings.penalty, settings.shared_penalty)
-    machine = fit_machine(packed, rows["toxic"].to_numpy(), width, settings.rank, penalty, settings.seed)
-    used = (machine.weights != 0) | machine.factors.any(axis=1)
-    pruned = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
-    return ToxicityModel(Vocabulary(vocabulary.terms[used]), pruned)
-
-
-def _effective(model: ToxicityModel) -> np.ndarray:
-    """The features that can move the log-odds by more than noise, with the strongest partner."""
-    lengths = np.linalg.norm(model.machine.factors, axis=1)
-    return model.vocabulary.terms[np.abs(model.machine.weights) + lengths * lengths.max(initial=0) > _NOISE]
-
-
-def _further_terms(
-    examples: DataFrame, counts: DataFrame, chosen: np.ndarray, settings: ToxicitySettings
-) -> np.ndarray:
-    """The terms outside `chosen` that the machine has use for: first in shared features, and then by themselves."""
-
-    def listed(terms: np.ndarray, name: str) -> DataFrame:
-        return F.broadcast(literal_table(counts.sparkSession, zip(terms.tolist()), f"{name} long"))
-
-    others = counts.join(listed(chosen, "term"), "term", "anti")
-    others = derive(others, feature=f"{_FIRST_SHARED} + term % {settings.shared_features}")
-    features = _term_array(others.selectExpr("feature AS term").distinct())
-    if not len(features):
-        return features
-    first = _fit(examples, Vocabulary(np.append(chosen, features), settings.shared_features), chosen, settings)
-    suspects = _term_array(others.join(listed(_effective(first), "feature"), "feature", "semi"))
-    # Suspects are tried in turns, which bounds the matrix. Those that wait stay hashed, so no pair is parted.
-    confirmed = np.empty(0, np.uint64)
-    for start in range(0, len(suspects), settings.shared_features):
-        tried = suspects[start : start + settings.shared_features]
-        waiting = _FIRST_SHARED + np.setdiff1d(suspects, tried) % settings.shared_features
-        vocabulary = Vocabulary(np.unique(np.concatenate([chosen, tried, waiting])), settings.shared_features)
-        useful = _effective(_fit(examples, vocabulary, chosen, settings))
-        confirmed = np.append(confirmed, np.intersect1d(tried, useful))
-    return confirmed
+        return cls(HashedMachine.from_table(table))
+
+
+def _encode_examples(texts: pa.Array) -> pa.Array:
+    """Each text's terms, and the min-hash of its five-word shingles, which near copies mostly share."""
+    (shingles, offsets), terms = split_words(texts).shingles(5), hashed_terms(texts)
+    least = np.minimum.reduceat(np.append(shingles, np.uint64(2**64 - 1)), offsets[:-1]) * (np.diff(offsets) > 0)
+    fields = {"terms": binary_cells(terms.columns, terms.offsets), "least": pa.array(least.view(np.int64))}
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def toxicity_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> pa.Table:
+    """The rows that `fit_toxicity` learns from: one for every distinct text and label in the sample."""
+
+    def encode(inputs: Column) -> Column:
+        return per_text(_encode_examples, "terms binary, least long", inputs["text"])
+
+    return labelled_sample(docs, labels, "toxic", ["text"], encode, settings)
+
+
+def _is_original(rows: SparseRows, toxic: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """False for a row that is verified to be a near copy of the first with its min-hash and label."""
+    terms, firsts, original = np.split(rows.columns, rows.offsets[1:-1]), {}, np.ones(len(toxic), bool)
+    for row, key in enumerate(zip(least.tolist(), toxic.tolist())):
+        if (first := firsts.setdefault(key, row)) != row:
+            shared = len(np.intersect1d(terms[row], terms[first], assume_unique=True))
+            original[row] = shared < _NEAR_COPY * (len(terms[row]) + len(terms[first]) - shared)
+    return original
+
+
+def _log_likelihood(harmless: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Of some labels under their own rate."""
+    return sum(part * np.log(np.maximum(part, 1) / np.maximum(harmless + toxic, 1)) for part in (harmless, toxic))
+
+
+def _priors(
+    rows: SparseRows, toxic: np.ndarray, original: np.ndarray, width: int, settings: ToxicitySettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's penalty and anchor. A crowd of near copies is a single witness for its terms.
+
+    Slurs tend to come several to a text, where half a weight each would do. So that one alone is enough in a new text,
+    a term that is toxic beyond doubt is pulled towards its own log odds ratio instead of zero.
+    """
+
+    def holders(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(rows.columns[np.repeat(chosen, rows.sizes)], minlength=width)
+
+    sizes = np.bincount(toxic[original], minlength=2)
+    with_term = np.stack([holders(original & ~toxic), holders(original & toxic)])
+    without_term = sizes[:, None] - with_term
+    evidence = 2 * (_log_likelihood(*with_term) + _log_likelihood(*without_term) - _log_likelihood(*sizes))
+    harmless_odds, toxic_odds = np.log((with_term + 0.5) / (without_term + 0.5))
+    certain = (evidence >= _CERTAIN_EVIDENCE) & (with_term[1] > 4 * with_term[0])
+    favoured, witnesses = evidence >= settings.min_evidence, with_term.sum(axis=0)
+    favoured[np.argsort(-witnesses, kind="stable")[: settings.frequent_terms]] = True
+    spread = np.sqrt(witnesses + holders(~original) + 1)
+    penalties = np.where(favoured, settings.penalty, settings.strict_penalty) * spread
+    return penalties, certain * (toxic_odds - harmless_odds)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-    """Learn from the texts that `labels` marks with `toxic` 1 or 0. Nothing but the text is an input.
+    """Learn from the whole texts, however long, that `labels` marks with `toxic` 1 or 0. Nothing else is an input.
 
-    Null ids and null labels teach nothing, and a document with conflicting labels is toxic. Without examples of
-    both classes every text gets the base rate, and 0.1 without any. Other columns are ignored.
+    Null ids and null labels teach nothing, and a document with conflicting labels is toxic. Repeated rows and exact
+    copies count once; every other text is an example of its own. Without examples of both classes every text gets the
+    base rate, and 0.1 without any. Other columns are ignored.
     """
-    examples = _examples(docs, labels, settings)
-    counts = _term_counts(examples)
-    chosen = _choose_terms(counts, settings)
-    terms = np.union1d(chosen, _further_terms(examples, counts, chosen, settings))
-    return _fit(examples, Vocabulary(terms), chosen, settings)
+    examples = toxicity_examples(docs, labels, settings)
+    toxic, least = (examples[name].to_numpy().copy() for name in ("label", "least"))
+    terms, rows = numbered_features(examples["terms"], np.uint64)
+    del examples
+    release_memory()
+    penalties, anchors = _priors(rows, toxic, _is_original(rows, toxic, least), len(terms), settings)
+    machine = fit_machine(rows, toxic, penalties, settings.rank, settings.seed, anchors)
+    return ToxicityModel(HashedMachine.without_zeros(terms, machine))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

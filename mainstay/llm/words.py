@@ -20,6 +20,16 @@ def not_white_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Digits, small letters and everything beyond ASCII."""
+    return (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+
+
+def is_punctuation(data: np.ndarray) -> np.ndarray:
+    """In lower-cased text, what is neither alphanumeric nor white space."""
+    return not_white_space(data) & ~is_alphanumeric(data)
+
+
 class Words(NamedTuple):
     """Word i is `data[starts[i]:ends[i]]`, and text j has the words from `offsets[j]` to `offsets[j + 1]`."""
 

@@ -1,5 +1,6 @@
 """Made-up corpora, and plain versions of what the operators compute."""
 
+import math
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -8,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mainstay.llm.factorization import FactorizationMachine
 from mainstay.operators.frames import literal_table
 
 # Names that the operators use for their own working columns, and one that needs quoting.
@@ -82,5 +84,12 @@ def jaccard_groups(texts: Sequence[str | None], width: int, percent: int) -> lis
     return list(zip(map(len, sets), components(len(sets), links)))
 
 
+def pair_by_pair(machine: FactorizationMachine, values: dict[int, float]) -> float:
+    """A machine's probability for one row of values by column, from every pair of them."""
+    alone = sum(machine.weights[column] * value for column, value in values.items())
+    pairs = sum(machine.factors[i] @ machine.factors[j] * values[i] * values[j] for i, j in combinations(values, 2))
+    return 1 / (1 + math.exp(-machine.bias - alone - pairs))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,9 @@
 """Toxicity and language ID on rows that their models never saw. The insults and groups are made up for the test."""
 
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,11 +11,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mainstay.llm.factorization import FactorizationMachine
-from mainstay.llm.language import LanguageSettings, fit_languages, ngram_presence
+from mainstay.errors import InputError
+from mainstay.llm.arrays import offsets_of
+from mainstay.llm.classifiers import HashedMachine
+from mainstay.llm.factorization import FactorizationMachine, SparseRows
+from mainstay.llm.language import LanguageModel, LanguageSettings, fit_languages, ngram_presence
 from mainstay.llm.queries import language_predictions, toxicity_scores
-from mainstay.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity
-from tests.llm.support import documents, prose, table, tuples, words
+from mainstay.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit_toxicity, toxicity_examples
+from mainstay.llm.words import split_words
+from tests.llm.support import documents, pair_by_pair, prose, table, tuples, words
 from tests.support import data_dir, roc_auc
 
 LABELS = "doc_id long, toxic int"
@@ -32,19 +38,53 @@ def babble(lang: str, seed: int, count: int = 12) -> str:
 
 def test_the_machine_sums_over_all_pairs_and_knows_its_gradients():
     draw = np.random.default_rng(0)
-    machine = FactorizationMachine(draw.normal(size=1), draw.normal(size=5), draw.normal(size=(5, 2)))
-    present, labels = draw.integers(2, size=(9, 5)) * 1.0, draw.integers(2, size=9)
-    for row, found in zip(present, machine.probabilities(present)):
-        pairs = sum(machine.factors[i] @ machine.factors[j] for i, j in combinations(np.flatnonzero(row), 2))
-        assert np.log(found / (1 - found)) == pytest.approx(machine.bias[0] + row @ machine.weights + pairs)
-
-    def loss() -> float:
-        return -np.log(np.abs(1 - labels - machine.probabilities(present))).mean()
-
-    for part, gradient in zip(vars(machine).values(), machine.gradients(present, labels)):
-        before = loss()
-        part.flat[-1] += 1e-7
-        assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[-1], abs=1e-5)
+    machine, labels = FactorizationMachine(0.3, draw.normal(size=(3, 5))), draw.integers(2, size=9)
+    dense = draw.integers(2, size=(9, 5)) * draw.random((9, 5)) * (np.arange(9) % 4 > 0)[:, None]
+    rows = SparseRows(offsets_of(np.count_nonzero(dense, axis=1)), np.nonzero(dense)[1], dense[dense > 0])
+    assert machine.probabilities(rows) == pytest.approx([pair_by_pair(machine, dict(enumerate(row))) for row in dense])
+
+    def slope(bias_step: float, steps: np.ndarray | float) -> float:
+        moved = FactorizationMachine(machine.bias + 1e-7 * bias_step, machine.parameters + 1e-7 * steps)
+        before, after = (-np.log(np.abs(1 - labels - each.probabilities(rows))).sum() for each in (machine, moved))
+        return (after - before) / 1e-7
+
+    by_bias, gradient = machine.gradients(rows, labels)
+    assert slope(1, 0) == pytest.approx(by_bias, abs=1e-5)
+    assert [slope(0, step) for step in np.eye(15).reshape(15, 3, 5)] == pytest.approx(gradient.ravel(), abs=1e-5)
+
+
+def test_toxicity_scores_are_those_of_a_plain_scorer(spark):
+    def plain_terms(text: str | None) -> set[int]:
+        lowered = (text or "").lower().encode()
+        found, marks = re.findall(rb"[a-z0-9\x80-\xff]+", lowered), re.findall(rb"[^a-z0-9\x80-\xff\s]+", lowered)
+        spelled = (found + marks, [word[:5] for word in found])
+        whole, stems = (split_words(pa.array(part, "binary")).hashes() >> 16 for part in spelled)
+        return {*whole.tolist(), *stems.tolist(), *(stem ^ 1 for stem, n in Counter(stems.tolist()).items() if n > 1)}
+
+    texts = [None, "", "Snarky SNARKS, snark!!", "g**m élves " + prose(1, 30), prose(1, 20) + " unknown"]
+    known = sorted(set().union(*map(plain_terms, texts[:-1])))
+    machine = FactorizationMachine(-1.0, np.random.default_rng(1).normal(0, 0.1, (4, len(known))))
+    rows = ({known.index(term): 1 for term in plain_terms(text) if term in known} for text in texts)
+    model = ToxicityModel(HashedMachine(np.array(known, np.uint64), machine))
+    assert scored(spark, model, texts) == pytest.approx([pair_by_pair(machine, row) for row in rows])
+
+
+def test_texts_that_share_a_footer_are_all_examples_and_exact_copies_count_once(spark):
+    texts = [prose(number, 5) + " snark " * (number % 5 == 0) + " " + prose("footer", 200) for number in range(1_100)]
+    docs = documents(spark, [*enumerate(texts[:1_000] + texts[:500]), (0, texts[0])])
+    labels = table(spark, [(number, int(number % 5 == 0)) for number in range(1_500)], LABELS)
+    assert len(toxicity_examples(docs, labels)) == 1_000
+    assert list(scored(spark, fit_toxicity(docs, labels), texts[1_000:]) >= 0.5) == [True, *[False] * 4] * 20
+
+
+def test_the_sample_keeps_to_both_bounds_whatever_the_partitioning(spark):
+    docs = documents(spark, ((number, prose(number, 50)) for number in range(200)))
+    labels = table(spark, [(number, number % 2) for number in range(200)], LABELS)
+    assert len(toxicity_examples(docs, labels, ToxicitySettings(max_examples=30))) == 30
+    small = ToxicitySettings(max_sample_bytes=9_000)
+    first, second = (toxicity_examples(rows, labels, small) for rows in (docs, docs.repartition(7)))
+    sizes = list(map(len, first["terms"].to_pylist()))
+    assert first.equals(second) and sum(sizes[:-1]) < 9_000 <= sum(sizes)
 
 
 def test_pairs_of_terms_are_learnt_where_weights_alone_cannot_do(spark):
@@ -126,6 +166,27 @@ def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark):
     assert all(best.score == 0 if best.lang == "und" else 0.5 < best.score <= 1 for _, best in found)
 
 
+def test_with_every_example_as_a_landmark_the_scores_are_those_of_exact_kernel_ridge_regression(spark):
+    known = [(lang, babble(lang, seed)) for lang in SYLLABLES for seed in range(6)]
+    unseen, settings = [babble(lang, 50) for lang in SYLLABLES], LanguageSettings(landmarks=len(known))
+    model = fit_languages(table(spark, known, "lang string, text string"), settings)
+    present = ngram_presence(pa.array([text for _, text in known] + unseen)) * 1.0
+    units = present / np.linalg.norm(present, axis=1, keepdims=True)
+    kernel, targets = units @ units[: len(known)].T, np.equal.outer([lang for lang, _ in known], model.languages)
+    exact = kernel[len(known) :] @ np.linalg.solve(kernel[: len(known)] + settings.ridge * np.eye(len(known)), targets)
+    found = documents(spark, enumerate(unseen)).select("doc_id", model.predict(F.col("text"))).collect()
+    assert [best.score for _, best in sorted(found)] == pytest.approx(exact.max(axis=1).clip(0, 1), abs=1e-3)
+
+
+def test_equal_languages_go_to_the_first_and_malformed_models_are_refused(spark):
+    tied = LanguageModel(["aa", "bb"], np.ones((1 << 15, 2)))
+    assert documents(spark, [(1, "text")]).select(tied.predict(F.col("text"))).first()[0].lang == "aa"
+    with pytest.raises(InputError, match="weights"):
+        LanguageModel.from_table(table(spark, [("aa", [1.0])], "lang string, weights array<double>"))
+    with pytest.raises(InputError, match="without a term"):
+        ToxicityModel.from_table(table(spark, [(1, 1.0, [])], "term long, weight double, factors array<double>"))
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = fit_languages(table(spark, [], "lang string, text string"))
     assert tuple(documents(spark, [(1, "text")]).select(model.predict(F.col("text"))).first()[0]) == ("und", 0)
