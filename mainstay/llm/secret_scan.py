@@ -6,6 +6,7 @@ ones, so each encoding and class of length has its own cutoff, set from the whol
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,40 +24,64 @@ PATTERNS = {
     "hex": ("[0-9a-f]{16,}", 0, 16),
 }
 KINDS = [*PATTERNS, "random"]
-CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
-# A string's grade counts the halvings of its p-value: 0 above 1/2, 1 above 1/4, and so on. The worst grade
-# that can be reported is 5 (p above 1/64) under 32 characters, and two more for each doubling of the length.
 _LENGTH_CLASSES = 4
-_WORST_SHORT_GRADE = 5
+_SHORTEST_TESTABLE = 8
+
+
+@dataclass(frozen=True)
+class ScanSettings:
+    """Runs of at least `min_length` key characters are tested, and graded by the halvings of their p-value.
+
+    Grade 0 lies above 1/2, grade 1 above 1/4, and so on. A corpus with few candidates cannot estimate a rate, so no
+    grade beyond `worst_grade` is reported under 32 characters, and two more for each doubling of the length. That
+    misses one random key in 2 ** (`worst_grade` + 1). From 30 on, the `false_discovery_rate` alone decides.
+    """
+
+    false_discovery_rate: float = 0.05
+    min_length: int = 20
+    worst_grade: int = 5
+
+    def __post_init__(self):
+        if not 0 <= self.false_discovery_rate < 1:
+            raise InputError("the false discovery rate must be at least 0 and below 1")
+        if self.min_length < _SHORTEST_TESTABLE:
+            raise InputError(f"strings under {_SHORTEST_TESTABLE} characters cannot be tested for randomness")
+
+    @property
+    def candidate(self) -> str:
+        return f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{self.min_length},}}"
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """A group of the leftmost, non-overlapping matches, as `value` and exclusive `end` in code points."""
+    """A group of the leftmost, non-overlapping matches, as `value`, with the match's `start` and exclusive `end`."""
+
+    def described(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct(value.alias("value"), (end - F.length(match)).alias("start"), end.alias("end"))
 
-    def located(values: Column) -> Column:
-        matched = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        steps = F.zip_with(gaps, matched, lambda gap, match: F.length(gap) + F.length(match))
-        ends = F.when(F.size(values) > 0, let(steps, running_sums)).otherwise(F.array())
-        return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+    def located(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = F.when(F.size(matches) > 0, let(steps, running_sums)).otherwise(F.array().cast("array<int>"))
+        return F.zip_with(matches, ends, described)
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), group), located)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _spans(matches: Column, kind: str, accept) -> Column:
+def _spans(matches: Column, kind: str, accept, values_only: bool = False) -> Column:
     def span(match: Column) -> Column:
-        start = match.end - F.length(match.value)
+        start = match.end - F.length(match.value) if values_only else match.start
         return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match.end.alias("end"))
 
     return F.transform(F.filter(matches, lambda match: accept(match.value)), span)
 
 
-def _pattern_spans(text: Column, kind: str) -> Column:
+def _pattern_spans(text: Column, kind: str, values_only: bool) -> Column:
     pattern, group, least = PATTERNS[kind]
-    return _spans(_matches(text, pattern, group), kind, lambda value: F.length(value) >= least)
+    return _spans(_matches(text, pattern, group), kind, lambda value: F.length(value) >= least, values_only)
 
 
-def _graded(token: Column) -> Column:
+def _graded(token: Column, settings: ScanSettings) -> Column:
     """A candidate's `stratum` of encoding and length, its `grade`, and the `worst` grade that its length allows."""
     length_class = F.least(F.floor(F.log2((F.length(token) + 0.5) / 16)), F.lit(_LENGTH_CLASSES - 1))
     return let(
@@ -64,55 +89,56 @@ def _graded(token: Column) -> Column:
         lambda encoding: F.struct(
             F.concat_ws("/", encoding, length_class).alias("stratum"),
             F.floor(F.abs(F.log2(F.greatest(randomness(token, encoding), F.lit(1e-9))))).alias("grade"),
-            (_WORST_SHORT_GRADE + 2 * length_class).alias("worst"),
+            (settings.worst_grade + 2 * length_class).alias("worst"),
         ),
     )
 
 
-def randomness_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[str, int]:
+def randomness_cutoffs(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> dict[str, int]:
     """Per stratum that needs one, the first grade that is not reported, from all distinct candidates of a corpus.
 
     Half of all random strings have grade 0 and hardly any ordinary one does, which gives the number of random
     strings, as in Storey's estimate. Whatever a cutoff admits beyond their expected share is false. The count
     gets two standard errors of allowance, so that a handful of keys is not dismissed by chance.
     """
-    if not 0 <= false_discovery_rate < 1:
-        raise InputError("the false discovery rate must be at least 0 and below 1")
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("token"))
-    graded = tokens.dropna().distinct().select(F.inline(F.array(_graded(F.col("token")))))
+    tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(settings.candidate), 0)).alias("token"))
+    graded = tokens.dropna().distinct().select(F.inline(F.array(_graded(F.col("token"), settings))))
     counts = derive(
         aggregate(graded.where("grade <= worst"), ["stratum", "grade"], n="count(*)"),
         admitted="sum(n) OVER (PARTITION BY stratum ORDER BY grade)",
         best="sum(IF(grade = 0, n, 0)) OVER (PARTITION BY stratum) + 1",
     )
     expected = "2 * (best + 2 * sqrt(best)) * (1 - pow(0.5, grade + 1))"
-    too_many = counts.where(f"1 - {expected} / admitted > {false_discovery_rate}")
+    too_many = counts.where(f"1 - {expected} / admitted > {settings.false_discovery_rate}")
     # There is at most one row for each encoding and class of length.
     return dict(aggregate(too_many, ["stratum"], grade="min(grade)").collect())
 
 
-def secret_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
-    """An array of `kind`, `start` and exclusive `end` in code points, by start and then in the order of `KINDS`."""
+def secret_spans(text: Column, cutoffs: Mapping[str, int], settings: ScanSettings, values_only: bool = False) -> Column:
+    """An array of `kind`, `start` and exclusive `end` in code points, by start and then in the order of `KINDS`.
+
+    The span of an assignment starts at its keyword, or with `values_only` at the assigned value.
+    """
     text = F.coalesce(text, F.lit(""))
     refused_from = F.create_map(*(F.lit(part) for pair in cutoffs.items() for part in pair)).cast("map<string, long>")
 
     def passes(graded: Column) -> Column:
         return graded.grade < F.coalesce(F.try_element_at(refused_from, graded.stratum), graded.worst + 1)
 
-    random = _spans(_matches(text, CANDIDATE), "random", lambda token: let(_graded(token), passes))
+    random = _spans(_matches(text, settings.candidate), "random", lambda token: let(_graded(token, settings), passes))
     return F.transform(
-        F.sort_array(F.concat(*(_pattern_spans(text, kind) for kind in PATTERNS), random)),
+        F.sort_array(F.concat(*(_pattern_spans(text, kind, values_only) for kind in PATTERNS), random)),
         lambda span: F.struct(F.lit(KINDS)[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
     """Per row, its `doc_id` and the `spans` of its whole text. Spans of different kinds may overlap.
 
     A null or empty text has no spans. Null ids and repeated rows are reported like any other, and copies do
     not move the cutoffs. Other columns are ignored, and no rows give no rows.
     """
-    spans = secret_spans(F.col("text"), randomness_cutoffs(docs, false_discovery_rate))
+    spans = secret_spans(F.col("text"), randomness_cutoffs(docs, settings), settings)
     # A generator keeps later filters and projections from scanning the text again.
     return docs.select("doc_id", F.explode(F.array(spans)).alias("spans"))
 
@@ -138,11 +164,11 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
     return F.when(F.size(spans) > 0, F.array_join(parts, mark)).otherwise(text)
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", settings: ScanSettings = ScanSettings()) -> DataFrame:
     """All rows and columns, with what `find_secrets` finds replaced in `text`. A null text stays null.
 
-    If there is a column `n_chars`, a changed text gets its new length there.
+    An assignment keeps its keyword. If there is a column `n_chars`, a changed text gets its new length there.
     """
-    spans = secret_spans(F.col("text"), randomness_cutoffs(docs, false_discovery_rate))
+    spans = secret_spans(F.col("text"), randomness_cutoffs(docs, settings), settings, values_only=True)
     clean = let(spans, lambda found: _redacted(F.col("text"), found, mark))
     return with_new_text(docs.select(F.struct("*").alias("row"), "text"), clean)
