@@ -20,7 +20,10 @@ from mainstay.llm.mixing import Mixture, mix_documents
 from mainstay.llm.neighbours import BitIndex, IndexSettings, build_index
 from mainstay.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from mainstay.llm.passages import PassageSettings, remove_repeated_passages
-from mainstay.llm.secret_scan import redact_secrets
+from mainstay.llm.quality import QualityModel, QualitySettings, drop_poor, fit_quality
+from mainstay.llm.quantization import Codebooks, QuantizerSettings, encode_vectors, fit_codebooks
+from mainstay.llm.resampling import ResamplingSettings, fit_importance, resample_documents
+from mainstay.llm.secret_scan import ScanSettings, redact_secrets
 from mainstay.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit_toxicity
 from mainstay.session import build_session
 from mainstay.sources.storage import exists
@@ -29,7 +32,10 @@ Args = argparse.Namespace
 Command = Callable[[DataFrame, Args], DataFrame]
 
 TOKENIZER = {"help": "a tokenizers file; by default the byte-level BPE in TOKENIZER_DIR"}
-LABELS = {"help": "a table of doc_id and toxic"}
+LABELS = {"help": "a table of doc_id and a label of 0 or 1, named toxic or quality"}
+METADATA = {"nargs": "*", "default": (), "help": "columns that are inputs beside the text"}
+THRESHOLD = {"type": float, "default": 0.5}
+CODEBOOKS = {"required": True, "help": "the output of learn-codebooks"}
 MODEL = {"help": "a model that was learnt before; by default one is learnt from the input"}
 _COMMANDS: dict[str, tuple[Command, dict]] = {}
 
@@ -48,6 +54,12 @@ def _settings[Settings](kind: type[Settings], args: Args, **others: object) -> S
     return kind(**{each.name: getattr(args, each.name) for each in fields(kind) if each.name in args} | others)
 
 
+def _stored_or_learnt(learn: Command, docs: DataFrame, args: Args) -> DataFrame:
+    if bool(args.labels) == bool(args.model):
+        raise InputError("give either --labels or --model")
+    return docs.sparkSession.read.parquet(args.model) if args.model else learn(docs, args)
+
+
 def _weight(option: str) -> tuple[str, float]:
     source, _, weight = option.rpartition("=")
     return source, float(weight)
@@ -60,13 +72,30 @@ def _learn_toxicity(docs: DataFrame, args: Args) -> DataFrame:
     return fit_toxicity(docs, labels, _settings(ToxicitySettings, args)).to_table(docs.sparkSession)
 
 
-@_command("drop-toxic", ToxicitySettings, labels=LABELS, model=MODEL, threshold={"type": float, "default": 0.5})
+@_command("drop-toxic", ToxicitySettings, labels=LABELS, model=MODEL, threshold=THRESHOLD)
 def _drop_toxic(docs: DataFrame, args: Args) -> DataFrame:
     """Keep the documents that are not toxic."""
-    if bool(args.labels) == bool(args.model):
-        raise InputError("give either --labels or --model")
-    model = docs.sparkSession.read.parquet(args.model) if args.model else _learn_toxicity(docs, args)
-    return drop_toxic(docs, ToxicityModel.from_table(model), args.threshold)
+    return drop_toxic(docs, ToxicityModel.from_table(_stored_or_learnt(_learn_toxicity, docs, args)), args.threshold)
+
+
+@_command("learn-quality", QualitySettings, labels={**LABELS, "required": True}, metadata=METADATA)
+def _learn_quality(docs: DataFrame, args: Args) -> DataFrame:
+    """Learn quality from the labelled documents, and write the model."""
+    labels = docs.sparkSession.read.parquet(args.labels)
+    return fit_quality(docs, labels, _settings(QualitySettings, args)).to_table(docs.sparkSession)
+
+
+@_command("drop-poor", QualitySettings, labels=LABELS, metadata=METADATA, model=MODEL, threshold=THRESHOLD)
+def _drop_poor(docs: DataFrame, args: Args) -> DataFrame:
+    """Keep the documents of good quality."""
+    return drop_poor(docs, QualityModel.from_table(_stored_or_learnt(_learn_quality, docs, args)), args.threshold)
+
+
+@_command("resample", ResamplingSettings, target={"required": True, "help": "a table of texts to resemble"})
+def _resample(docs: DataFrame, args: Args) -> DataFrame:
+    """Draw the documents that resemble a target corpus."""
+    target = docs.sparkSession.read.parquet(args.target)
+    return resample_documents(docs, fit_importance(docs, target, _settings(ResamplingSettings, args)))
 
 
 @_command("learn-languages", LanguageSettings)
@@ -100,10 +129,10 @@ def _cut_repeats(docs: DataFrame, args: Args) -> DataFrame:
     return remove_repeated_passages(docs, _settings(PassageSettings, args))
 
 
-@_command("redact", mark={"default": "[SECRET]"}, false_discovery_rate={"type": float, "default": 0.05})
+@_command("redact", ScanSettings, mark={"default": "[SECRET]"})
 def _redact(docs: DataFrame, args: Args) -> DataFrame:
     """Replace credentials by a mark."""
-    return redact_secrets(docs, args.mark, args.false_discovery_rate)
+    return redact_secrets(docs, args.mark, _settings(ScanSettings, args))
 
 
 @_command("mix", Mixture, weights={"type": _weight, "nargs": "+", "required": True, "metavar": "SOURCE=WEIGHT"})
@@ -112,7 +141,7 @@ def _mix(docs: DataFrame, args: Args) -> DataFrame:
     return mix_documents(docs, _settings(Mixture, args, weights=dict(args.weights)))
 
 
-@_command("pack", PackingSettings, tokenizer=TOKENIZER)
+@_command("pack", PackingSettings, tokenizer=TOKENIZER, shuffle_seed={"type": int, "help": "pack in shuffled epochs"})
 def _pack(docs: DataFrame, args: Args) -> DataFrame:
     """Tokenise documents and pack them into padded sequences."""
     return assemble_sequences(pack_documents(docs, _settings(PackingSettings, args), args.tokenizer), args.length)
@@ -149,6 +178,25 @@ def _group_embeddings(vectors: DataFrame, args: Args) -> DataFrame:
     return embedding_components(vectors, args.within, _settings(EmbeddingDedupSettings, args))
 
 
+@_command("learn-codebooks", QuantizerSettings)
+def _learn_codebooks(vectors: DataFrame, args: Args) -> DataFrame:
+    """Learn from all embeddings the codebooks that compress them."""
+    return fit_codebooks(vectors, _settings(QuantizerSettings, args)).to_table(vectors.sparkSession)
+
+
+@_command("compress", codebooks=CODEBOOKS, group={"help": "a column by which to sum the errors"})
+def _compress(vectors: DataFrame, args: Args) -> DataFrame:
+    """Replace every embedding by one byte per part."""
+    return encode_vectors(vectors, Codebooks.from_table(vectors.sparkSession.read.parquet(args.codebooks)), args.group)
+
+
+@_command("decompress", codebooks=CODEBOOKS)
+def _decompress(codes: DataFrame, args: Args) -> DataFrame:
+    """Turn codes back into approximate embeddings."""
+    books = Codebooks.from_table(codes.sparkSession.read.parquet(args.codebooks))
+    return codes.select("vec_id", books.decode(F.col("code")).alias("embedding"))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser("mainstay.llm", description="Prepare text corpora for training language models.")
     commands = parser.add_subparsers(required=True, metavar="command")

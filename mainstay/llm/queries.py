@@ -11,6 +11,9 @@ from mainstay.llm.mixing import mixing_report
 from mainstay.llm.neighbours import build_index
 from mainstay.llm.packing import pack_documents
 from mainstay.llm.passages import repeated_passages
+from mainstay.llm.quality import QualitySettings, fit_quality
+from mainstay.llm.quantization import compress_vectors
+from mainstay.llm.resampling import ResamplingSettings, fit_importance, importance_ranks
 from mainstay.llm.secret_scan import PATTERNS, find_secrets
 from mainstay.llm.toxicity import fit_toxicity
 
@@ -20,6 +23,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def piece_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a CRC-32 in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -68,8 +76,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that saw no label of the fifth of them that is held out."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
     model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return _predictions(docs, held_out, model.score(F.col("text")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that saw no label of the third of them that is held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return _predictions(docs, held_out, fit_quality(docs, labels, QualitySettings(metadata=["n_chars"])).score(docs))
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +103,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard_components(docs, JoinSettings(shingle_words=3, threshold=0.9))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes in hex, with its squared error, that of its label, and the codebooks' digest."""
+    codes, books = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), group="label")
+    digest = f"'{books.sha256}' AS codebooks_sha256"
+    return codes.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "group_error AS label_error", digest)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the rank of the tenth that is drawn for it."""
+    docs, benchmark = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    return importance_ranks(docs, fit_importance(docs, benchmark, ResamplingSettings(longest_run=1)))

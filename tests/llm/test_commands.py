@@ -1,10 +1,12 @@
 """Every command writes its operator's output from Parquet to Parquet."""
 
+import numpy as np
 import pytest
 
 from mainstay.llm.cli import main
 from mainstay.llm.language import fit_languages
 from mainstay.llm.neighbours import IndexSettings, build_index
+from mainstay.llm.quality import QualitySettings, drop_poor, fit_quality
 from mainstay.llm.toxicity import drop_toxic, fit_toxicity
 from mainstay.sources.tables import table_path
 from tests.llm.support import tuples
@@ -16,6 +18,11 @@ def without_toxic(known, docs):
     return drop_toxic(docs, fit_toxicity(known, labels))
 
 
+def without_poor(known, docs):
+    labels = known.sparkSession.read.parquet(table_path(data_dir("sf0.001"), "labels"))
+    return drop_poor(docs, fit_quality(known, labels, QualitySettings(metadata=["lang"])))
+
+
 def with_languages(known, docs):
     return docs.withColumn("predicted", fit_languages(known).predict(docs.text))
 
@@ -28,6 +35,7 @@ def neighbours(known, queries):
     ("command", "table", "holds"),
     [
         ("drop-toxic --labels {data}/labels.parquet", "documents", "count(*) BETWEEN 160 AND 195"),
+        ("resample --target {data}/benchmark.parquet --min-words 0 --percent 25", "documents", "count(text) = 50"),
         ("tag-languages --landmarks 40", "documents", "avg(int(predicted.lang = lang)) > 0.97"),
         ("drop-near-duplicates --threshold 0.7", "documents", "count(*) = count(DISTINCT text) AND count(*) > 150"),
         ("join-similar", "documents", "count(*) = 200 AND sum(n_links) > 0 AND sum(n_links) % 2 = 0"),
@@ -53,6 +61,12 @@ def test_a_command_writes_its_result_and_never_replaces_one(spark, tmp_path, com
     ("table", "store", "reuse", "direct"),
     [
         ("documents", "learn-toxicity --labels {labels}", "drop-toxic --input {table} --model {stored}", without_toxic),
+        (
+            "documents",
+            "learn-quality --labels {labels} --metadata lang",
+            "drop-poor --input {table} --model {stored}",
+            without_poor,
+        ),
         ("documents", "learn-languages", "tag-languages --input {table} --model {stored}", with_languages),
         ("embeddings", "build-index --seed 7", "search-index --input {stored} --queries {table}", neighbours),
     ],
@@ -65,3 +79,16 @@ def test_a_stored_model_or_index_answers_like_a_fresh_one(spark, tmp_path, rows_
     for command in (store + " --input {known} --output {stored}", reuse + " --output {result}"):
         assert main([word.format(**paths) for word in command.split()]) == 0
     assert tuples(spark.read.parquet(paths["result"])) == tuples(direct(spark.read.parquet(paths["known"]), rows))
+
+
+def test_embeddings_are_compressed_and_restored_under_stored_codebooks(spark, tmp_path):
+    source, books = table_path(data_dir("sf0.001"), "embeddings"), f"{tmp_path}/books"
+    for command in (
+        f"learn-codebooks --input {source} --output {books} --parts 16 --rounds 1",
+        f"compress --input {source} --codebooks {books} --output {tmp_path}/codes",
+        f"decompress --input {tmp_path}/codes --codebooks {books} --output {tmp_path}/restored",
+    ):
+        assert main(command.split()) == 0
+    tables = (spark.read.parquet(path).orderBy("vec_id").collect() for path in (source, f"{tmp_path}/restored"))
+    original, restored = (np.array([row.embedding for row in rows]) for rows in tables)
+    assert np.sum((original - restored) ** 2) < 0.1 * np.sum(original**2)
