@@ -1,6 +1,6 @@
-"""Packs documents, in the order of their ids, into training sequences of a fixed length.
+"""Packs documents, in the order of their ids or in shuffled epochs, into training sequences of a fixed length.
 
-The corpus is cut into shards of a few megabytes by a running sum over the ids, so the result does not depend
+The corpus is cut into shards of a few megabytes by a running sum in that order, so the result does not depend
 on how the input is partitioned. Texts are shuffled once, to their shard. There, dynamic programming
 chooses the cuts that minimise padding plus a penalty for every document that is cut.
 """
@@ -25,13 +25,18 @@ PIECES = (
 # Only the first id of each shard is collected and broadcast: 8 MB at most. Beyond that, shards grow instead.
 MAX_SHARDS = 1 << 20
 _SHARD_SHIFT = 42
+_EPOCH_SHIFT = 44
 _SENTENCE_MARKS = (".", "!", "?", "…")
 _UNSPACED_MARKS = ("\n", "。", "！", "？")
 
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """Penalties are in tokens of padding. A sentence may be cut after every `hard_cut_step` of its tokens."""
+    """Penalties are in tokens of padding. A sentence may be cut after every `hard_cut_step` of its tokens.
+
+    With a `shuffle_seed`, the n-th copy of a document belongs to the n-th epoch, and each epoch is packed in a random
+    order of its own. That keeps the repeats of a mix out of each other's sequences.
+    """
 
     length: int = 1024
     end_id: int = 0
@@ -39,6 +44,7 @@ class PackingSettings:
     hard_cut_penalty: int = 48
     hard_cut_step: int = 32
     shard_bytes: int = 4 << 20
+    shuffle_seed: int | None = None
 
     def __post_init__(self):
         if min(self.length, self.hard_cut_step, self.shard_bytes) < 1:
@@ -133,6 +139,15 @@ def _shard_of(placed: DataFrame, shard_bytes: int) -> Column:
     return shard("place", F.xxhash64("text"))
 
 
+def _place(shuffle_seed: int | None) -> str:
+    """SQL for the number by which documents are ordered."""
+    if shuffle_seed is None:
+        return "coalesce(doc_id, xxhash64(text))"
+    epoch = "bigint(row_number() OVER (PARTITION BY identity ORDER BY identity))"
+    draw = f"xxhash64({shuffle_seed}L, {epoch}, identity)"
+    return f"shiftleft({epoch}, {_EPOCH_SHIFT}) | shiftrightunsigned({draw}, {64 - _EPOCH_SHIFT})"
+
+
 def pack_documents(
     docs: DataFrame, settings: PackingSettings = PackingSettings(), tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -140,16 +155,16 @@ def pack_documents(
 
     A document is its token ids and then `end_id`; every id lies in exactly one piece. `start` counts the
     document's ids before the piece, and `offset` the sequence's. `sequence_id` and `doc_index` ascend
-    with `doc_id` but have gaps.
+    in the order of packing but have gaps.
 
     A null or empty text is `end_id` alone, and a long one spans many sequences. Rows that share an id are
-    each packed, one after the other, and `doc_index` tells them apart. A row without an id is placed by a
+    each packed, and `doc_index` tells them apart. A row without an id is placed by a
     hash of its text. Other columns are ignored, and no rows give no pieces.
     """
-    placed = docs.selectExpr(
+    placed = docs.selectExpr("doc_id", "text", "xxhash64(doc_id, text) AS identity").selectExpr(
         "CAST(doc_id AS BIGINT) AS doc_id",
         "make_valid_utf8(text) AS text",
-        "coalesce(doc_id, xxhash64(text)) AS place",
+        f"{_place(settings.shuffle_seed)} AS place",
         "coalesce(octet_length(text), 0) + 1L AS bytes",
     )
     so_far = Window.partitionBy("shard").orderBy("place", "text").rowsBetween(Window.unboundedPreceding, 0)

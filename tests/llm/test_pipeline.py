@@ -40,6 +40,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert size["mixing"] == pytest.approx(1.5 * size["secrets"], rel=0.02)
     assert set(after["mixing"]) <= set(after["secrets"])
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == Counter(ids["mixing"])
+    assert max(Counter((row.sequence_id, row.doc_id) for row in after["packing"]).values()) == 1
+
+
+def test_repeated_rows_ties_and_a_very_long_text_pass_through(spark):
+    folder, book, twin = data_dir("sf0.001"), prose("book", 60_000), prose("twin", 50)
+    rows = [(1, book), (1, book), (3, twin), (2, twin), (4, None), (5, "")]
+    docs = literal_table(spark, [(*row, None, None, None) for row in rows], read_documents(spark, folder).schema)
+    after = through_stages(spark, docs, folder)
+    assert [(row.doc_id, row.text) for row in after["secrets"]] == [(1, book), (2, twin), (4, None), (5, "")]
+    pieces = [row for row in after["packing"] if row.doc_id == 1]
+    assert sum(row.length for row in pieces) == pieces[0].doc_tokens * sum(row.doc_id == 1 for row in after["mixing"])
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
