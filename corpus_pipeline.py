@@ -1,7 +1,8 @@
 """Turns a folder's raw documents into packed training sequences.
 
 Each stage takes what the one before it kept, and its result is written as Parquet to the shared folder before the
-next one reads it. So the loss of an executor costs at most the stage in progress.
+next one reads it. So the loss of an executor costs at most the stage in progress. All stages but the last carry any
+further columns along, whatever their names, and each turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from mainstay.llm.corpus import read_corpus_table, read_documents
 from mainstay.llm.jaccard import drop_near_duplicates
 from mainstay.llm.mixing import mix_documents
-from mainstay.llm.packing import pack_documents
+from mainstay.llm.packing import PackingSettings, pack_documents
 from mainstay.llm.secret_scan import redact_secrets
 from mainstay.llm.toxicity import drop_toxic, fit_toxicity
 from mainstay.sources.storage import scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    A text is judged whole, however long, and repeated rows share one verdict. Null and empty texts have no terms.
+    """
     return drop_toxic(docs, fit_toxicity(read_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that a similarity of 0.8 on five-word shingles links."""
+    """Keep the first document of each group that a similarity of 0.8 on five-word shingles links.
+
+    The first has the smallest id, and of repeated rows one stays. A text without words is linked to nothing and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a mark in place of each credential."""
+    """Keep every row, with a mark in place of each credential in its whole text. A null text stays null."""
     return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share. Repeats keep their id."""
+    """Leave out or repeat whole documents until every source has its share. Repeats keep their id.
+
+    The null source is a source, a null or empty text weighs nothing, and equal rows are taken equally often.
+    """
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and place every piece of every document in a sequence of 1,024 tokens."""
-    return pack_documents(docs)
+    """Tokenise, and place every piece of every document in a sequence of 1,024 tokens.
+
+    Repeated rows go to different shuffled epochs. A null or empty text is one end token; a long one spans sequences.
+    """
+    return pack_documents(docs, PackingSettings(shuffle_seed=42))
 
 
 STAGES = [
