@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mainstay.functions.sql import unfold
 from mainstay.operators.frames import aggregate, derive
-from mainstay.operators.joins import with_key_count
+from mainstay.operators.joins import HotKeys, with_key_count
 from mainstay.operators.matching import ELIGIBLE, match_events
 from mainstay.operators.ordering import with_rank
 from mainstay.operators.standardize import flag_eligible, flag_invalid_keys, null_sentinels
@@ -50,8 +50,9 @@ def dim_asset(staged_assets: DataFrame) -> DataFrame:
 
 def fact_failure(staged_events: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every staged break exactly once, linked to the dimension and given its disposition."""
-    counted = with_key_count(staged_events.selectExpr(*_FACT_ATTRIBUTES), "event_id", "event_id_count")
-    matched = match_events(derive(counted, invalid_primary_key="event_id_count IS DISTINCT FROM 1"), dimension)
+    hot = HotKeys(staged_events, [["event_id"], ["related_asset_id"]])
+    counted = with_key_count(staged_events.selectExpr(*_FACT_ATTRIBUTES), "event_id", "event_id_count", hot)
+    matched = match_events(derive(counted, invalid_primary_key="event_id_count IS DISTINCT FROM 1"), dimension, hot=hot)
     return matched.selectExpr(
         *_FACT_ATTRIBUTES,
         "event_id_count",

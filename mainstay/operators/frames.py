@@ -18,12 +18,12 @@ from mainstay.functions.sql import identifier, literal, unfold
 MAX_REPORT_ROWS = 100_000
 
 
-def derive(rows: DataFrame, **expressions: str) -> DataFrame:
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns given as Spark SQL. Every expression sees the columns as they were before."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def aggregate(rows: DataFrame, by: Sequence[str] = (), **expressions: str) -> DataFrame:
+def aggregate(rows: DataFrame, /, by: Sequence[str] = (), **expressions: str) -> DataFrame:
     """Group by columns or aliased expressions, and name the aggregates given as Spark SQL."""
     measures = [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]
     return rows.groupBy(*map(F.expr, by)).agg(*measures)

@@ -6,12 +6,14 @@ and `spark.mainstay.rowsPerKey`. They choose between plans and never change a re
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from mainstay.functions.sql import identifier, literals, total
+from mainstay.functions.sql import array, identifier, literals, total
 from mainstay.operators.frames import aggregate, derive
 from mainstay.schemas import RECORD_NUMBER
 from mainstay.sources.storage import checkpoint
@@ -24,6 +26,10 @@ MAX_SALTS = 10_000
 SAMPLED_ROWS_PER_TASK = 100
 # Salts reach partitions by hash. With several for each task's worth of rows, their collisions even out.
 SALTS_PER_TASK = 8
+# A Bloom filter has at most this many words of 64 bits, or 12 MB as a table. That serves about four million keys.
+BLOOM_WORDS = 1 << 19
+# More values than this are in most pages of a table anyway, and are joined to a scan instead of sought.
+MAX_SOUGHT_VALUES = 2_000
 
 
 def _limit(rows: DataFrame, name: str) -> int:
@@ -65,52 +71,111 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _limit(table, "broadcastBytes")
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> dict[int, int]:
-    """The hash of each hot key, and how many salts it needs. A sample finds them; a miss only costs time."""
-    rows_per_key = _limit(rows, "rowsPerKey")
-    share = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_key)
-    # Unlike DataFrame.sample, a draw by hash is pushed down to the scan, ahead of parsing and earlier joins.
-    sample = rows.where(f"xxhash64('draw', {row_id}) <= {int(share * 2**64) - 2**63 - 1}L")
-    loads = aggregate(sample, [f"{key_hash} AS hash"], tasks=f"count(*) / {share * rows_per_key}D")
-    hottest = loads.where("tasks > 1").orderBy(F.desc("tasks")).limit(MAX_SALTED_KEYS).collect()
-    return {key.hash: min(math.ceil(SALTS_PER_TASK * key.tasks), MAX_SALTS) for key in hottest}
+def _is_small(rows: DataFrame) -> bool:
+    return _input_bytes(rows) <= _limit(rows, "smallInputBytes")
+
+
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A sketch of a source's heavy hitters, which all lookups on its rows share. Each of `keys` is a list of SQL.
+
+    It is drawn on first use, from one sample for all keys. A hot key that it misses only costs time.
+    """
+
+    source: DataFrame
+    keys: Sequence[Sequence[str]]
+    row_id: str = RECORD_NUMBER
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """The hash of each hot key, and how many salts it needs."""
+        rows_per_key = _limit(self.source, "rowsPerKey")
+        share = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_key)
+        # Unlike DataFrame.sample, a draw by hash is pushed down to the scan, ahead of parsing and earlier joins.
+        sample = self.source.where(f"xxhash64('draw', {self.row_id}) <= {int(share * 2**64) - 2**63 - 1}L")
+        hashes = sample.selectExpr(f"explode({array(map(_key_hash, self.keys))}) AS hash")
+        loads = aggregate(hashes, ["hash"], tasks=f"count(*) / {share * rows_per_key}D")
+        hottest = loads.where("tasks > 1").orderBy(F.desc("tasks")).limit(MAX_SALTED_KEYS).collect()
+        return {key.hash: min(math.ceil(SALTS_PER_TASK * key.tasks), MAX_SALTS) for key in hottest}
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join rows of the source to a table of any size that has one row per key, dealing out the rows of hot keys."""
+        if not self.salts:
+            return rows.join(table.hint("merge"), list(keys), how)
+        key_hash, entries = _key_hash(keys), ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
+        salts = f"IF({key_hash} IN ({literals(self.salts)}), map({entries})[{key_hash}], 1)"
+        scattered = derive(rows, _salt=f"CAST(pmod(xxhash64({self.row_id}), {salts}) AS INT)")
+        copies = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
+        return scattered.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
-    """Join rows to a table of any size that has one row per key, dealing the rows of hot keys out by `row_id`."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _hot_keys(rows, key_hash, row_id)
-    if not hot:
-        return rows.join(table.hint("merge"), keys, how)
-    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    salts = f"IF({key_hash} IN ({literals(hot)}), map({entries})[{key_hash}], 1)"
-    scattered = derive(rows, _salt=f"CAST(pmod(xxhash64({row_id}), {salts}) AS INT)")
-    copies = derive(table, _salt=f"explode(sequence(0, {salts} - 1))")
-    return scattered.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    """`HotKeys.join` for rows whose source has no sketch yet."""
+    return HotKeys(rows, [keys], row_id).join(rows, table, keys, how)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_id: str = RECORD_NUMBER
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_id: str = RECORD_NUMBER,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key; `how` is left, inner, semi or anti.
 
-    Small inputs are left to the optimizer. Otherwise the table is measured: it is broadcast if it
-    fits, so that the rows do not move at all, and else the rows of hot keys are salted by `row_id`.
+    Small inputs are left to the optimizer. Given the `hot` keys of their source, large ones are salted, and the lookup
+    starts no job of its own. Otherwise the table is measured: it is broadcast if it fits, so that the rows do not move
+    at all, and else the rows are sampled and those of hot keys salted by `row_id`.
     """
     keys = list(keys)
-    if _input_bytes(rows) <= _limit(rows, "smallInputBytes"):
+    if _is_small(rows):
         return rows.join(table, keys, how)
+    if hot:
+        return hot.join(rows, table, keys, how)
     table = checkpoint(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, row_id)
 
 
-def with_key_count(rows: DataFrame, key: str, name: str, keys: DataFrame | None = None) -> DataFrame:
-    """Add the number of records that share each record's key, null for a null key.
+def rare_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """A left `lookup` in a table that few of the rows match. Only the rows that may match are shuffled.
 
-    The keys are counted in `keys` if given, else in the rows. Only the repeated ones are joined back.
+    A Bloom filter of the table's keys tells which. The running query builds it, as a table of its non-empty words, and
+    its size is bounded however large the table is. The rows are scanned once for either answer.
+    """
+    if _is_small(rows):
+        return rows.join(table, list(keys), "left")
+    table, key_hash = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), _key_hash(keys)
+    word = f"pmod({key_hash}, {BLOOM_WORDS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (40, 46, 52, 58))
+    bloom = aggregate(table, [f"{word} AS _word"], _bits=f"bit_or({mask})")
+    probed = rows.join(F.broadcast(bloom), F.expr(f"{word} <=> _word"), "left")
+    possible, impossible = (
+        probed.where(f"(~_bits & ({mask}) = 0) IS {answer}").drop("_word", "_bits") for answer in ("TRUE", "NOT TRUE")
+    )
+    return hot.join(possible, table, keys, "left").unionByName(impossible, allowMissingColumns=True)
+
+
+def rows_with(table: DataFrame, column: str, values: DataFrame, row_id: str = RECORD_NUMBER) -> DataFrame:
+    """The rows whose `column` is in a one-column table. A few values are pushed down to the scan as a filter."""
+    wanted = values.toDF(column).dropna().distinct()
+    if len(some := wanted.limit(MAX_SOUGHT_VALUES + 1).collect()) > MAX_SOUGHT_VALUES:
+        return lookup(table, wanted, [column], "semi", row_id).select(table.columns)
+    return table.where(f"{column} IN ({literals(row[0] for row in some) or 'NULL'})")
+
+
+def with_key_count(rows: DataFrame, key: str, name: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add the number of records that share each record's `key`, which is SQL; null for a null key.
+
+    Only the repeated keys are joined back. `hot` is a sketch of the rows' source that covers the key.
     """
-    counts = aggregate(rows if keys is None else keys, [key], _copies=f"count({key})").where("_copies > 1")
-    counted = lookup(rows, counts, [key])
-    return counted.selectExpr(*rows.columns, f"IF({key} IS NULL, NULL, coalesce(_copies, 1)) AS {name}")
+    keyed = derive(rows, _key=key)
+    repeated = aggregate(keyed, ["_key"], _copies="count(_key)").where("_copies > 1")
+    counted = rare_lookup(keyed, repeated, ["_key"], hot or HotKeys(rows, [[key]]))
+    return counted.selectExpr(*rows.columns, f"IF(_key IS NULL, NULL, coalesce(_copies, 1)) AS {name}")

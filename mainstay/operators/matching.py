@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from mainstay.functions.sql import first_match, literal, unfold
 from mainstay.operators.frames import aggregate, derive
-from mainstay.operators.joins import lookup
+from mainstay.operators.joins import HotKeys, lookup
 
 PLACEHOLDER_ASSET_ID = "0"
 NOT_MAIN = "asset_type IS DISTINCT FROM 'MAIN'"
@@ -51,15 +51,18 @@ _PIPE_DAY = ("related_asset_id", "incident_day")
 _HAS_PIPE_DAY = "related_asset_id IS NOT NULL AND incident_day IS NOT NULL"
 
 
-def match_events(events: DataFrame, assets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def match_events(
+    events: DataFrame, assets: DataFrame, carry: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
     """Add the match flags and one exclusive disposition to every standardised break.
 
     The register is first reduced to one row per id, so a repeated pipe never multiplies its breaks.
     A single match brings along its installation date and the `carry` columns, as `matched_<column>`.
+    `hot` is a sketch of the log that covers its pipe ids.
     """
     carried = {f"matched_{name}": f"IF(count(*) = 1, max({name}), NULL)" for name in ("installation_date", *carry)}
     register = aggregate(assets, ["asset_id AS related_asset_id"], _records="count(*)", **carried)
-    flagged = lookup(events, register, ["related_asset_id"]).selectExpr(
+    flagged = lookup(events, register, ["related_asset_id"], hot=hot).selectExpr(
         *events.columns,
         f"{ELIGIBLE} AS eligible_event",
         "_records <=> 1 AS matched_asset",
@@ -83,7 +86,7 @@ def disposition_counts(matched: DataFrame) -> DataFrame:
     return aggregate(matched, ["event_disposition"], n="count(*)")
 
 
-def with_same_day_counts(events: DataFrame) -> DataFrame:
+def with_same_day_counts(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Count the distinct incidents on each record's pipe and day, among all and among eligible records."""
     dated = derive(events, incident_day="CAST(incident_date AS DATE)", _eligible=ELIGIBLE)
     incidents = aggregate(dated, [*_PIPE_DAY, "event_id"], records="count(*)", eligible="bool_or(_eligible)")
@@ -97,7 +100,7 @@ def with_same_day_counts(events: DataFrame) -> DataFrame:
     # A record alone on its pipe and day knows its own count, so only shared days are looked up.
     alone = "IF(event_id IS NULL, 0, 1)"
     counted = derive(
-        lookup(dated, days.where("_records > 1"), _PIPE_DAY),
+        lookup(dated, days.where("_records > 1"), _PIPE_DAY, hot=hot),
         same_pipe_day_event_count=f"IF({_HAS_PIPE_DAY}, coalesce(_all_ids, {alone}), 0)",
         eligible_same_pipe_day_event_count=(
             f"IF({_HAS_PIPE_DAY} AND _eligible, coalesce(_eligible_ids, {alone}), 0)"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from mainstay.functions import cells
 from mainstay.functions.sql import literals
 from mainstay.operators.frames import derive
-from mainstay.operators.joins import spread, with_key_count
+from mainstay.operators.joins import HotKeys, spread, with_key_count
 from mainstay.schemas import RAW_PREFIX, RECORD_NUMBER, WATER_BREAKS, WATER_MAINS, Source
 
 # What the register writes where it does not know the material.
@@ -33,14 +33,18 @@ def parsed_cell(source: Source, column: str, cell: str | None = None) -> str:
     return cells.clean(cell) if column in source.text_columns else cell
 
 
+def _parsed(raw: DataFrame, source: Source, keep_raw: bool) -> list[str]:
+    values = [f"{parsed_cell(source, name)} AS {name}" for name in raw.columns]
+    kept = [name for name in raw.columns if keep_raw and name in source.text_columns]
+    return [*values, *(f"{name} AS {RAW_PREFIX}{name}" for name in kept)]
+
+
 def parse_cells(raw: DataFrame, source: Source, keep_raw: bool = False) -> DataFrame:
     """Type whichever of the source's columns are present; any others pass through.
 
     With `keep_raw`, each untouched cell stays beside its value as `raw__<column>`.
     """
-    values = [f"{parsed_cell(source, name)} AS {name}" for name in raw.columns]
-    kept = [name for name in raw.columns if keep_raw and name in source.text_columns]
-    return spread(raw, RECORD_NUMBER).selectExpr(*values, *(f"{name} AS {RAW_PREFIX}{name}" for name in kept))
+    return spread(raw, RECORD_NUMBER).selectExpr(*_parsed(raw, source, keep_raw))
 
 
 def null_sentinels(assets: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def null_sentinels(assets: DataFrame) -> DataFrame:
     return derive(assets, **nulled, invalid_pipe_size=f"({SENTINELS['pipe_size']}) IS TRUE")
 
 
-def flag_invalid_keys(rows: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+def flag_invalid_keys(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Mark null keys and every record of a repeated key. No record is chosen to survive."""
-    counted = with_key_count(rows, key, "_key_count", keys)
+    counted = with_key_count(rows, key, "_key_count", hot)
     return derive(counted, invalid_primary_key="_key_count IS DISTINCT FROM 1").drop("_key_count")
 
 
@@ -61,16 +65,17 @@ def flag_eligible(assets: DataFrame) -> DataFrame:
     return derive(assets, model_asset_eligible="IF(invalid_primary_key, false, installation_date IS NOT NULL)")
 
 
-def _parsed_and_flagged(raw: DataFrame, source: Source, keep_raw: bool) -> DataFrame:
-    keys = raw.selectExpr(f"{cells.clean(source.key)} AS {source.key}")
-    return flag_invalid_keys(parse_cells(raw, source, keep_raw), source.key, keys)
+def _parsed_and_flagged(raw: DataFrame, source: Source, keep_raw: bool, hot: HotKeys | None) -> DataFrame:
+    """Keys are flagged first, since that scans the records twice and need not parse them."""
+    flagged = flag_invalid_keys(spread(raw, RECORD_NUMBER), cells.clean(source.key), hot)
+    return flagged.selectExpr(*_parsed(raw, source, keep_raw), "invalid_primary_key")
 
 
-def standardize_assets(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def standardize_assets(raw: DataFrame, keep_raw: bool = False, hot: HotKeys | None = None) -> DataFrame:
     """The typed register, with its sentinels nulled and its unusable records flagged."""
-    return flag_eligible(null_sentinels(_parsed_and_flagged(raw, WATER_MAINS, keep_raw)))
+    return flag_eligible(null_sentinels(_parsed_and_flagged(raw, WATER_MAINS, keep_raw, hot)))
 
 
-def standardize_events(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def standardize_events(raw: DataFrame, keep_raw: bool = False, hot: HotKeys | None = None) -> DataFrame:
     """The typed break log. No unit is converted and no number is a sentinel."""
-    return _parsed_and_flagged(raw, WATER_BREAKS, keep_raw)
+    return _parsed_and_flagged(raw, WATER_BREAKS, keep_raw, hot)

@@ -6,55 +6,54 @@ from mainstay.errors import InputError
 from mainstay.functions.sql import literals
 from mainstay.operators.compare import row_hash
 from mainstay.operators.frames import aggregate, concurrently, derive
-from mainstay.operators.joins import lookup
+from mainstay.operators.joins import lookup, rows_with
 from mainstay.operators.matching import DISPOSITIONS, MATCH_FIELDS, match_events
 from mainstay.operators.standardize import parse_cells
 from mainstay.schemas import RECORD_NUMBER, WATER_BREAKS
-from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import checkpoint, scratch_folder
+from mainstay.sources.buckets import DEFAULT_BUCKETS, BucketedTable
+from mainstay.sources.storage import checkpoint
 
-# `withdrawn` marks a record that was reliable until its incident id turned up again.
 LOG_SCHEMA = (
     "source_object_id bigint, event_id string, related_asset_id string, incident_date timestamp_ntz, "
-    "event_disposition string, reliable_event boolean, withdrawn boolean"
+    "event_disposition string, reliable_event boolean, withdrawn boolean, facts bigint, revision bigint"
 )
+# `withdrawn` marks a record that was reliable until its incident id turned up again. `facts` is a hash of all that
+# matching read of the record, and `revision` the batch that last wrote it.
+BOOKKEEPING = ("withdrawn", "facts", "revision")
+# Records are numbered as they are entered. Runs of numbers share a bucket, so that a batch touches few.
+_RUN_OF_NUMBERS = f"{RECORD_NUMBER} DIV 4096"
 # Dispositions that a repeated id cannot change: its own, and those that take precedence over it.
 _SETTLED = DISPOSITIONS[: DISPOSITIONS.index("invalid_event_id") + 1]
 _REPORTED_NUMBERS = 10
 
 
-def open_break_log(spark: SparkSession, folder: str) -> KeyedTable:
-    lookups = [RECORD_NUMBER, "event_id", "related_asset_id"]
-    return KeyedTable(spark, f"{folder}/break_log", LOG_SCHEMA, [RECORD_NUMBER], lookups)
+def open_break_log(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    findable = ["related_asset_id", "event_id"]
+    return BucketedTable(spark, f"{folder}/break_log", LOG_SCHEMA, [RECORD_NUMBER], _RUN_OF_NUMBERS, buckets, findable)
 
 
-def searchable_register(assets: DataFrame) -> KeyedTable:
-    """A scratch copy of a parsed register, in which a batch finds its pipes without a scan."""
-    spark, schema = assets.sparkSession, ", ".join(f"{name} {kind}" for name, kind in assets.dtypes)
-    register = KeyedTable(spark, scratch_folder(spark, "register"), schema, [RECORD_NUMBER], ["asset_id"])
-    register.upsert(assets, version=0)
-    return register
-
-
-def _unseen(arrived: DataFrame, log: KeyedTable) -> DataFrame:
-    """The records that the log lacks, once no number is known to stand for two different records."""
-    stored = log.find(RECORD_NUMBER, arrived.select(RECORD_NUMBER))
-    facts = f"{row_hash(['event_id', 'related_asset_id', 'incident_date'])} AS facts"
-    claims = arrived.selectExpr(RECORD_NUMBER, facts, "1 AS new").union(stored.selectExpr(RECORD_NUMBER, facts, "0"))
-    numbers = aggregate(claims, [RECORD_NUMBER], clash="min(facts) <> max(facts) OR sum(new) > 1")
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that are not among the stored ones, once no number is known to stand for two different records."""
+    claims = arrived.select(RECORD_NUMBER, "facts").union(stored.select(RECORD_NUMBER, "facts"))
+    numbers = aggregate(claims, [RECORD_NUMBER], clash="min(facts) <> max(facts)")
     if clashes := numbers.where("clash").orderBy(RECORD_NUMBER).take(_REPORTED_NUMBERS):
         raise InputError(f"record numbers stand for several records, for instance: {[row[0] for row in clashes]}")
     return arrived.join(stored, RECORD_NUMBER, "anti")
 
 
-def _changes(arrivals: DataFrame, register: KeyedTable, log: KeyedTable) -> DataFrame:
+def _changes(arrivals: DataFrame, register: DataFrame, log: BucketedTable) -> DataFrame:
     """The new records, classified, and the stored records whose incident id one of them repeats."""
-    arrived = checkpoint(parse_cells(arrivals.selectExpr(*MATCH_FIELDS), WATER_BREAKS).distinct())
+    parsed = parse_cells(arrivals.selectExpr(*MATCH_FIELDS), WATER_BREAKS)
+    arrived = checkpoint(derive(parsed.distinct(), facts=row_hash(MATCH_FIELDS)))
+
+    def stored_with(column: str) -> DataFrame:
+        return checkpoint(rows_with(log.read(), column, arrived.select(column))) if log.is_loaded else log.read()
+
     fresh, namesakes, pipes = concurrently(
         log.spark,
-        lambda: _unseen(arrived, log),
-        lambda: checkpoint(log.find("event_id", arrived.select("event_id"))),
-        lambda: register.find("asset_id", arrived.select("related_asset_id")),
+        lambda: _unseen(arrived, stored_with(RECORD_NUMBER)),
+        lambda: stored_with("event_id").drop("revision"),
+        lambda: rows_with(register, "asset_id", arrived.select("related_asset_id")),
     )
     holders = fresh.select("event_id").unionByName(namesakes.select("event_id"))
     repeated = aggregate(holders, ["event_id"], _copies="count(event_id)").where("_copies > 1")
@@ -68,14 +67,13 @@ def _changes(arrivals: DataFrame, register: KeyedTable, log: KeyedTable) -> Data
         reliable_event="false",
         withdrawn="reliable_event",
     )
-    return classified.select(log.columns).unionByName(revised)
+    return classified.select(revised.columns).union(revised)
 
 
-def take_in(arrivals: DataFrame, register: KeyedTable, log: KeyedTable, version: int) -> None:
-    """Store raw break records as one version of the log, revising earlier records whose id they repeat.
+def take_in(arrivals: DataFrame, register: DataFrame, log: BucketedTable, revision: int) -> None:
+    """Match raw break records against a parsed register and store them, revising earlier ones whose id they repeat.
 
-    A record never changes once it has its number, so one that is delivered again changes nothing. If a number
-    comes with another incident, pipe or date than is stored under it, the batch is refused and nothing is written.
+    A record never changes once it has its number, so one that is delivered again changes nothing. If a number comes
+    with another incident, pipe, date, type or status than before, the batch is refused and nothing is written.
     """
-    if version >= log.next_version():
-        log.upsert(_changes(arrivals, register, log), version)
+    log.upsert(derive(_changes(arrivals, register, log), revision=f"{revision}L"))

@@ -1,52 +1,76 @@
 """A stored feature panel that late break reports restate, pipe by pipe."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from mainstay.functions import cells
+from mainstay.functions.sql import literal
 from mainstay.operators.compare import keyed_differences
+from mainstay.operators.frames import concurrently
+from mainstay.operators.joins import rows_with
 from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.panel import feature_panel
-from mainstay.plans.break_log import open_break_log, searchable_register, take_in
-from mainstay.schemas import PANEL_COLUMNS, PANEL_KEY, TABLE_SCHEMAS, TARGET
-from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import checkpoint, pin_settings
+from mainstay.plans.break_log import open_break_log, take_in
+from mainstay.schemas import PANEL_COLUMNS, PANEL_KEY, RECORD_NUMBER, TABLE_SCHEMAS, TARGET
+from mainstay.sources.buckets import DEFAULT_BUCKETS, BucketedTable
+from mainstay.sources.storage import checkpoint, pin_settings, read_note, write_json
 from mainstay.timeline import Timeline
 
 RESTATED_COLUMNS = ("past_break_count", "breaks_last_3y", "years_since_last_break", TARGET)
-_PANEL_SCHEMA = TABLE_SCHEMAS["feature_panel"]
+
+
+def entered_since(moment: datetime) -> str:
+    """Whether a raw break record got its status at or after a moment. One without that date did not."""
+    return f"(({cells.timestamp('status_updated_date')} >= {literal(moment)}) IS TRUE)"
 
 
 class PanelStore:
-    """The panel of one fixed, standardised register, beside the break log that it was built from.
+    """The panel of one fixed register, beside that register and the break log that it was built from.
 
-    The log is always written first, and a version of the panel reflects the log up to that version. After
-    a stop between the two, the next refresh finds the panel behind and catches up.
+    The log is always written first, and the panel notes which revision of it it reflects. After a stop between the two,
+    the next refresh finds the panel behind and catches up.
     """
 
-    def __init__(self, assets: DataFrame, folder: str, timeline: Timeline = Timeline()):
-        spark = assets.sparkSession
-        pin_settings(spark, folder, timeline.to_json())
-        self.register, self.timeline = searchable_register(assets), timeline
-        self.log = open_break_log(spark, folder)
-        self.panel = KeyedTable(spark, f"{folder}/feature_panel", _PANEL_SCHEMA, PANEL_KEY, ["asset_id"])
+    def __init__(self, assets: DataFrame, folder: str, timeline: Timeline = Timeline(), buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.assets, self.timeline = assets.sparkSession, assets, timeline
+        self._note = f"{folder}/panel.json"
+        pin_settings(self.spark, folder, timeline.to_json() | {"buckets": buckets})
+
+        def by_pipe(name: str, schema: str, keys: Sequence[str]) -> BucketedTable:
+            return BucketedTable(self.spark, f"{folder}/{name}", schema, keys, "asset_id", buckets, ["asset_id"])
+
+        self.register = by_pipe("register", ", ".join(map(" ".join, assets.dtypes)), [RECORD_NUMBER])
+        self.panel = by_pipe("feature_panel", TABLE_SCHEMAS["feature_panel"], PANEL_KEY)
+        self.log = open_break_log(self.spark, folder, buckets)
 
     def initialize(self, raw_events: DataFrame) -> None:
-        """Store the first log and panel, unless they are there."""
-        take_in(raw_events, self.register, self.log, version=0)
-        breaks = reliable_breaks(self.log.read(before=1))
-        self.panel.upsert(feature_panel(self.register.read(), breaks, self.timeline, check_keys=False), version=0)
+        """Store the standardised register and the first log and panel, unless they are there."""
+        if self.panel.is_loaded:
+            return
+        if not self.register.is_loaded:
+            self.register.upsert(self.assets)
+        take_in(raw_events, self.register.read(), self.log, revision=0)
+        breaks = reliable_breaks(self.log.read())
+        self.panel.upsert(feature_panel(self.register.read(), breaks, self.timeline, check_keys=False))
 
     def refresh(self, late_events: DataFrame) -> DataFrame:
         """Take in raw records and upsert the pipe-years that they change; return those, old and new."""
-        version = self.log.next_version()
-        take_in(late_events, self.register, self.log, version)
-        pending = self.log.changes(since=self.panel.next_version())
-        touched = pending.where("reliable_event OR withdrawn").select("related_asset_id")
-        breaks = reliable_breaks(self.log.find("related_asset_id", touched))
-        sides = {
-            "old": self.panel.find("asset_id", touched),
-            "new": feature_panel(self.register.find("asset_id", touched), breaks, self.timeline, check_keys=False),
-        }
+        revision, register = read_note(self.spark, self._note).get("revision", 0) + 1, self.register.read()
+        take_in(late_events, register, self.log, revision)
+        log = self.log.read()
+        news = log.where(f"revision >= {revision} AND (reliable_event OR withdrawn)")
+        touched = checkpoint(news.select("related_asset_id").distinct())
+        pipes, records, old = concurrently(
+            self.spark,
+            lambda: rows_with(register, "asset_id", touched),
+            lambda: rows_with(log, "related_asset_id", touched),
+            lambda: rows_with(self.panel.read(), "asset_id", touched, "as_of_date"),
+        )
+        sides = {"old": old, "new": feature_panel(pipes, reliable_breaks(records), self.timeline, check_keys=False)}
         restated = checkpoint(keyed_differences(sides, PANEL_KEY, tolerance=0.0))
         current = (name if name in PANEL_KEY else f"new_{name} AS {name}" for name in PANEL_COLUMNS)
-        self.panel.upsert(restated.selectExpr(*current), version)
+        self.panel.upsert(restated.selectExpr(*current))
+        write_json(self.spark, self._note, {"revision": revision})
         return restated.select(*PANEL_KEY, *(f"{side}_{name}" for name in RESTATED_COLUMNS for side in sides))

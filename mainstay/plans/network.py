@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainstay.operators import curated, panel, staging
+from mainstay.operators import curated, ledger, panel, staging
 from mainstay.operators.compare import row_hash
+from mainstay.operators.joins import HotKeys
 from mainstay.operators.matching import MATCH_FIELDS, match_events, reliable_breaks, with_same_day_counts
-from mainstay.operators.standardize import parse_cells, standardize_assets, standardize_events
-from mainstay.schemas import RECORD_NUMBER, SOURCES, WATER_BREAKS
+from mainstay.operators.standardize import parse_cells, parsed_cell, standardize_assets, standardize_events
+from mainstay.schemas import RECORD_NUMBER, SOURCES, WATER_BREAKS, WATER_MAINS
 from mainstay.sources.raw import read_source
 from mainstay.sources.storage import checkpoint
 from mainstay.sources.tables import read_table, table_path
@@ -45,14 +46,26 @@ class Network:
             return cls(*(read_source(spark, table_path(data_dir, source.name), source) for source in SOURCES), timeline)
         return cls(*(read_table(spark, data_dir, source.name) for source in SOURCES), timeline)
 
+    @cached_property
+    def _hot_in_register(self) -> HotKeys:
+        return HotKeys(self.raw_assets, [[parsed_cell(WATER_MAINS, "asset_id")]])
+
+    @cached_property
+    def _hot_in_log(self) -> HotKeys:
+        """One sketch for every key by which the log is looked up: the incident, the pipe, and the pipe and day."""
+        event, pipe, time = map(partial(parsed_cell, WATER_BREAKS), ("event_id", "related_asset_id", "incident_date"))
+        return HotKeys(self.raw_events, [[event], [pipe], [pipe, f"date({time})"]])
+
     @cached_property
     def assets(self) -> DataFrame:
         """The standardised register, narrowed to what the models need."""
-        return standardize_assets(self.raw_assets.selectExpr(*MODEL_FIELDS))
+        return standardize_assets(self.raw_assets.selectExpr(*MODEL_FIELDS), hot=self._hot_in_register)
 
-    def matched(self, *fields: str) -> DataFrame:
+    def matched(self, *fields: str, keep_raw: bool = False) -> DataFrame:
         """The matched break log, narrowed to what matching needs and any further `fields`."""
-        return match_events(standardize_events(self.raw_events.selectExpr(*MATCH_FIELDS, *fields)), self.assets)
+        events = standardize_events(self.raw_events.selectExpr(*MATCH_FIELDS, *fields), keep_raw, self._hot_in_log)
+        register = parse_cells(self.raw_assets.select(RECORD_NUMBER, "asset_id", "installation_date"), WATER_MAINS)
+        return match_events(events, register, hot=self._hot_in_log)
 
     @cached_property
     def breaks(self) -> DataFrame:
@@ -85,7 +98,7 @@ class Network:
     @cached_property
     def audited_assets(self) -> DataFrame:
         """The standardised register in full, with its raw cells."""
-        return standardize_assets(self.raw_assets, keep_raw=True)
+        return standardize_assets(self.raw_assets, keep_raw=True, hot=self._hot_in_register)
 
     @cached_property
     def audited_events(self) -> DataFrame:
@@ -93,12 +106,18 @@ class Network:
 
         All flags follow from a few narrow columns. They are joined to the wide rows last, so those move at most once.
         """
-        narrow = with_same_day_counts(self.matched())
+        narrow = with_same_day_counts(self.matched(), self._hot_in_log)
         flags = [name for name in narrow.columns if name not in MATCH_FIELDS]
         record = f"struct({RECORD_NUMBER}, {row_hash(MATCH_FIELDS)} AS fields) AS _record"
         wide = parse_cells(self.raw_events, WATER_BREAKS, keep_raw=True).selectExpr("*", record)
         return wide.join(narrow.selectExpr(record, *flags).distinct(), "_record").drop("_record")
 
+    @cached_property
+    def event_issues(self) -> DataFrame:
+        """The issues of the break log. Their rules read few columns, so these go through the match itself."""
+        fields = sorted({rule.field for rule in ledger.EVENT_RULES}.difference(MATCH_FIELDS))
+        return ledger.event_issues(with_same_day_counts(self.matched(*fields, keep_raw=True), self._hot_in_log))
+
     @cached_property
     def staged_assets(self) -> DataFrame:
         return staging.stage_assets(self.raw_assets)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainstay.plans.break_log import open_break_log
+from mainstay.plans.break_log import BOOKKEEPING, open_break_log
 from mainstay.sources.storage import scratch_folder
 from mainstay.sources.tables import read_table, table_path
-from mainstay.streaming.breaks import open_histories, watch_breaks, watch_histories
+from mainstay.streaming.breaks import read_histories, watch_breaks, watch_histories
 from mainstay.streaming.files import Arrivals
-from mainstay.streaming.spend_alerts import open_alerts, watch_spend
+from mainstay.streaming.spend_alerts import read_alerts, watch_spend
 from mainstay.timeline import Timeline
 
 
@@ -15,18 +15,18 @@ def daily_spend_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after streaming the metering log: warehouse-days above the daily limit."""
     output = scratch_folder(spark, "spend")
     watch_spend(spark, Arrivals(table_path(data_dir, "warehouse_metering")), output).awaitTermination()
-    return open_alerts(spark, output).read()
+    return read_alerts(spark, output)
 
 
 def break_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified break log after streaming all reports."""
     output, arrivals = scratch_folder(spark, "intake"), Arrivals(table_path(data_dir, "water_breaks"))
     watch_breaks(read_table(spark, data_dir, "water_mains"), arrivals, output).awaitTermination()
-    return open_break_log(spark, output).read().drop("withdrawn")
+    return open_break_log(spark, output).read().drop(*BOOKKEEPING)
 
 
 def asset_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broken pipe's history after streaming all reports."""
     output, arrivals = scratch_folder(spark, "histories"), Arrivals(table_path(data_dir, "water_breaks"))
     watch_histories(read_table(spark, data_dir, "water_mains"), arrivals, output, Timeline().cutoff).awaitTermination()
-    return open_histories(spark, output).read()
+    return read_histories(spark, output)

@@ -4,8 +4,6 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 
@@ -98,26 +96,6 @@ def committed_numbers(spark: SparkSession, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix.rpartition("/")[2])) for name in committed_folders(spark, prefix))
 
 
-class OwnFolders:
-    """Remembers the folders that were made through it, which are the only ones that it can remove."""
-
-    def __init__(self):
-        self._made: set[str] = set()
-
-    @contextmanager
-    def making(self, spark: SparkSession, path: str) -> Iterator[str]:
-        is_new = not exists(spark, path)
-        yield path
-        if is_new:
-            self._made.add(path)
-
-    def remove_those_in(self, spark: SparkSession, needless: Iterable[str]) -> None:
-        for path in self._made.intersection(needless):
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
-            self._made.remove(path)
-
-
 def _plain(value: object) -> object:
     if isinstance(value, date):
         return value.isoformat()
@@ -151,10 +129,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> dict:
+    """A job's note to its next run. It is empty if it was never written, or if a stop cut it off."""
+    try:
+        return read_json(spark, path)
+    except InputError:
+        return {}
+
+
 def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
     """Record the settings of a table that is kept up step by step, and refuse to continue it under others."""
     path = f"{folder}/settings.json"
     if not exists(spark, path):
+        if count_matches(spark, f"{folder}/*"):
+            raise InputError(f"{folder} is not empty and names no settings; build it anew in another folder")
         write_json(spark, path, settings)
     elif (pinned := read_json(spark, path)) != settings:
         raise InputError(f"{folder} was started with {pinned}; use a new folder for {settings}")

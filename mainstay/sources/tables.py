@@ -21,6 +21,7 @@ CSV_DIALECT = {
 }
 # A CSV file with quoted line breaks is read by one task, and a spreadsheet holds about a million rows.
 CSV_RECORDS_PER_FILE = 1_000_000
+_LOOKUP_OPTIONS = {"parquet.page.row.count.limit": 1_000, "parquet.bloom.filter.adaptive.enabled": True}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -50,10 +51,24 @@ def _with_doubles(rows: DataFrame, change: Callable[[str], str]) -> DataFrame:
     return rows.selectExpr(*(f"{change(name)} AS {name}" if kind == "double" else name for name, kind in columns))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table, and return it as written."""
-    # Under a session's dynamic overwrite mode, a partition that is now empty would keep its old rows.
-    replacing(rows, path).option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by or None)
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    findable: Sequence[str] = (),
+    keep_other_partitions: bool = False,
+) -> DataFrame:
+    """Write a table, and return it as written.
+
+    A reader who filters on a `findable` column skips row groups by its Bloom filter. Each file is also sorted by the
+    first of them, which narrows the rest to single pages. Neither needs a shuffle.
+    """
+    # The mode is always named: under a session's dynamic one, a partition that is now empty would keep its old rows.
+    options = {"partitionOverwriteMode": "dynamic" if keep_other_partitions else "static"}
+    if findable:
+        options |= _LOOKUP_OPTIONS | {f"parquet.bloom.filter.enabled#{name}": True for name in findable}
+        rows = rows.sortWithinPartitions(*map(identifier, [*partition_by, findable[0]]))
+    replacing(rows, path).options(**options).parquet(path, partitionBy=partition_by or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(identifier, rows.columns)) if partition_by else stored
 

@@ -12,39 +12,48 @@ from pyspark.sql.streaming import StreamingQuery
 from mainstay.functions.durations import add_months
 from mainstay.functions.sql import literal
 from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.joins import rows_with
 from mainstay.operators.matching import MATCH_FIELDS
 from mainstay.operators.panel import RECENT_MONTHS
 from mainstay.operators.standardize import parse_cells
-from mainstay.plans.break_log import open_break_log, searchable_register, take_in
+from mainstay.plans.break_log import open_break_log, take_in
 from mainstay.schemas import WATER_BREAKS, WATER_MAINS
-from mainstay.sources.keyed_table import KeyedTable
-from mainstay.sources.storage import pin_settings
+from mainstay.sources.buckets import DEFAULT_BUCKETS, BucketedTable
+from mainstay.sources.storage import checkpoint, pin_settings
 from mainstay.streaming.files import Arrivals
 
 HISTORY_SCHEMA = (
     "asset_id string, break_count bigint, first_break_date timestamp_ntz, last_break_date timestamp_ntz, "
-    "past_break_count bigint, breaks_last_3y bigint, breaks_since_scoring bigint"
+    "past_break_count bigint, breaks_last_3y bigint, breaks_since_scoring bigint, revision bigint"
 )
 _EXTREMES = {"first_break_date": "min", "last_break_date": "max"}
 
 
-def open_histories(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/break_histories", HISTORY_SCHEMA, ["asset_id"], ["asset_id"])
+def _open_histories(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    key = ["asset_id"]
+    return BucketedTable(spark, f"{folder}/break_histories", HISTORY_SCHEMA, key, "asset_id", buckets, findable=key)
 
 
-def _register(raw_assets: DataFrame) -> KeyedTable:
-    needed = raw_assets.select("source_object_id", "asset_id", "installation_date")
-    return searchable_register(parse_cells(needed, WATER_MAINS))
+def read_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every pipe that has a reliable break, as `watch_histories` keeps it in a folder."""
+    return _open_histories(spark, folder).read().where("break_count > 0").drop("revision")
+
+
+def _register(raw_assets: DataFrame) -> DataFrame:
+    return parse_cells(raw_assets.select("source_object_id", "asset_id", "installation_date"), WATER_MAINS)
 
 
 def _reports(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
     return arrivals.read(spark, WATER_BREAKS.name).select(*MATCH_FIELDS)
 
 
-def watch_breaks(raw_assets: DataFrame, arrivals: Arrivals, output: str) -> StreamingQuery:
+def watch_breaks(
+    raw_assets: DataFrame, arrivals: Arrivals, output: str, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep the classified break log in `output` equal to a match of all reports so far."""
     spark, register = raw_assets.sparkSession, _register(raw_assets)
-    log = open_break_log(spark, output)
+    pin_settings(spark, output, {"buckets": buckets})
+    log = open_break_log(spark, output, buckets)
 
     def apply_batch(reports: DataFrame, batch: int) -> None:
         take_in(reports, register, log, batch)
@@ -65,29 +74,33 @@ def _summarize(records: DataFrame, scoring_date: datetime) -> DataFrame:
     )
 
 
-def _changed_histories(log: KeyedTable, histories: KeyedTable, scoring_date: datetime) -> DataFrame:
-    """New breaks are added to the stored totals. Only a pipe that lost a break is counted afresh."""
-    changes = log.changes(since=histories.next_version())
-    gained = _summarize(changes.where("reliable_event"), scoring_date)
-    stored = histories.find("asset_id", gained.select("asset_id"))
-    totals = {name: f"{_EXTREMES.get(name, 'sum')}({name})" for name in histories.columns if name != "asset_id"}
+def _changed_histories(log: DataFrame, histories: DataFrame, scoring_date: datetime, batch: int) -> DataFrame:
+    """A batch's breaks are added to the stored totals. Only a pipe that lost a break is counted afresh."""
+    changes = log.where(f"revision = {batch}")
+    gained = checkpoint(_summarize(changes.where("reliable_event"), scoring_date))
+    stored = rows_with(histories.select(gained.columns), "asset_id", gained.select("asset_id"), "asset_id")
+    totals = {name: f"{_EXTREMES.get(name, 'sum')}({name})" for name in gained.columns if name != "asset_id"}
     grown = aggregate(stored.unionByName(gained), ["asset_id"], **totals)
     lost = changes.where("withdrawn").select("related_asset_id")
     if lost.isEmpty():
         return grown
-    recounted = _summarize(log.find("related_asset_id", lost), scoring_date)
+    recounted = _summarize(rows_with(log, "related_asset_id", lost), scoring_date)
     return grown.join(recounted, "asset_id", "anti").unionByName(recounted)
 
 
-def watch_histories(raw_assets: DataFrame, arrivals: Arrivals, output: str, scoring_date: datetime) -> StreamingQuery:
-    """Keep the break log as `watch_breaks` does, and with it one row per pipe that has a reliable break."""
+def watch_histories(
+    raw_assets: DataFrame, arrivals: Arrivals, output: str, scoring_date: datetime, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
+    """Keep the break log as `watch_breaks` does, and with it the totals of every pipe that has had a reliable break."""
     spark, register = raw_assets.sparkSession, _register(raw_assets)
-    pin_settings(spark, output, {"scoring_date": scoring_date.isoformat()})
-    log, histories = open_break_log(spark, output), open_histories(spark, output)
+    pin_settings(spark, output, {"scoring_date": scoring_date.isoformat(), "buckets": buckets})
+    log, histories = open_break_log(spark, output, buckets), _open_histories(spark, output, buckets)
 
     def apply_batch(reports: DataFrame, batch: int) -> None:
         take_in(reports, register, log, batch)
-        if batch >= histories.next_version():
-            histories.upsert(_changed_histories(log, histories, scoring_date), batch, remove_if="break_count = 0")
+        # A batch that is replayed after a stop may already be in the totals.
+        if histories.read().where(f"revision = {batch}").isEmpty():
+            changed = _changed_histories(log.read(), histories.read(), scoring_date, batch)
+            histories.upsert(derive(changed, revision=f"{batch}L"))
 
     return arrivals.start(_reports(spark, arrivals), output, apply_batch)

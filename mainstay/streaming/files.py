@@ -30,7 +30,7 @@ class Arrivals:
         return reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
 
     def start(self, stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Run a stream. Its progress is kept beside its tables, because their versions are its batch numbers."""
+        """Run a stream. Its progress is kept beside its tables, because their revisions are its batch numbers."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
         return writer.foreachBatch(apply_batch).trigger(**trigger).start()

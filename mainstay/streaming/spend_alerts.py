@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mainstay.operators.usage import CREDITS, DAILY_CREDIT_LIMIT, daily_spend
-from mainstay.sources.keyed_table import KeyedTable
+from mainstay.sources.buckets import DEFAULT_BUCKETS, BucketedTable
 from mainstay.sources.storage import pin_settings
 from mainstay.streaming.files import Arrivals
 
@@ -12,27 +12,35 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def open_alerts(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = f"warehouse_name string, usage_date date, credits_used {CREDITS}"
-    return KeyedTable(spark, f"{folder}/spend_alerts", schema, ["warehouse_name", "usage_date"])
+def _open_totals(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """A batch is mostly about the last few days, so days choose the bucket."""
+    schema = f"warehouse_name string, usage_date date, credits_used {CREDITS}, is_alert boolean"
+    keys = ["warehouse_name", "usage_date"]
+    return BucketedTable(spark, f"{folder}/spend_alerts", schema, keys, "usage_date", buckets)
+
+
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse-days that are above the limit, as `watch_spend` keeps them in a folder."""
+    return _open_totals(spark, folder).read().where("is_alert").drop("is_alert")
 
 
 def watch_spend(
-    spark: SparkSession, arrivals: Arrivals, output: str, limit: float = DAILY_CREDIT_LIMIT
+    spark: SparkSession,
+    arrivals: Arrivals,
+    output: str,
+    limit: float = DAILY_CREDIT_LIMIT,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Keep one alert per warehouse and day above the limit. A refund that brings a day back under removes it.
+    """Keep one alert per warehouse and day above the limit. A refund that brings a day back under lifts it.
 
-    Rows come weeks late, so there is no watermark. The state is one sum per warehouse and day, kept for
-    ever, and therefore in RocksDB and not on the heap. A stream that was started with another store keeps it.
+    Rows come weeks late, so there is no watermark. The state is one sum per warehouse and day, kept for ever, and
+    therefore in RocksDB and not on the heap. A batch upserts the sums that it changed, so replaying it does no harm.
     """
-    pin_settings(spark, output, {"limit": limit})
-    alerts = open_alerts(spark, output)
+    pin_settings(spark, output, {"limit": limit, "buckets": buckets})
+    totals = _open_totals(spark, output, buckets)
 
     def apply_batch(days: DataFrame, batch: int) -> None:
-        if batch < alerts.next_version():
-            # A replayed batch is already stored, but Spark commits its state only as the rows are consumed.
-            days.write.format("noop").mode("overwrite").save()
-        alerts.upsert(days, batch, remove_if=f"credits_used <= {limit}")
+        totals.upsert(days.selectExpr("*", f"credits_used > {limit} AS is_alert"))
 
     usual_store = spark.conf.get(_STATE_STORE)
     spark.conf.set(_STATE_STORE, _ROCKSDB)

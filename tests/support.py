@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable
 from datetime import datetime
+from itertools import takewhile
 
 import duckdb
 import numpy as np
@@ -55,6 +56,28 @@ def values(rows: DataFrame, *columns: str, by: str = "source_object_id") -> list
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def rows_read_by(spark, action) -> int:
+    """The rows that Spark's scans deliver while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (listed.apply(index) for index in range(listed.size()))
+
+    before = next(stages()).stageId()
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, stages()))
+
+
+def jobs_started_by(spark, action) -> int:
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:

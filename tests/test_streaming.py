@@ -4,7 +4,7 @@ import os
 import random
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import takewhile
+from functools import partial
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -14,18 +14,28 @@ from pyspark.errors import StreamingQueryException
 from mainstay.cli import main
 from mainstay.errors import InputError
 from mainstay.operators.frames import derive, literal_table
-from mainstay.plans.break_log import open_break_log
+from mainstay.plans.break_log import BOOKKEEPING, open_break_log
 from mainstay.plans.late_reports import PanelStore
 from mainstay.plans.network import Network
 from mainstay.queries.plain_sql import statement
 from mainstay.schemas import TABLE_SCHEMAS, WATER_BREAKS
-from mainstay.sources.keyed_table import KeyedTable
+from mainstay.sources.buckets import BucketedTable
 from mainstay.sources.tables import read_table
-from mainstay.streaming.breaks import open_histories, watch_histories
+from mainstay.streaming.breaks import read_histories, watch_histories
 from mainstay.streaming.files import Arrivals
-from mainstay.streaming.spend_alerts import open_alerts, watch_spend
+from mainstay.streaming.spend_alerts import read_alerts, watch_spend
 from mainstay.timeline import Timeline
-from tests.support import assert_same_rows, data_dir, duckdb_over, network_of, pipe, raw_table, report, values
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    duckdb_over,
+    network_of,
+    pipe,
+    raw_table,
+    report,
+    rows_read_by,
+    values,
+)
 
 SCORING_DATE = datetime(2026, 1, 1)
 
@@ -50,59 +60,69 @@ def inbox(tmp_path):
 @pytest.fixture
 def stop_once(monkeypatch):
     """Make the next upsert into a table fail, either before or just after it is stored."""
-    upsert = KeyedTable.upsert
+    upsert = BucketedTable.upsert
 
     def arm(table_name, after_storing):
         def failing(table, *args, **options):
             if after_storing or not table.folder.endswith(table_name):
                 upsert(table, *args, **options)
             if table.folder.endswith(table_name):
-                monkeypatch.setattr(KeyedTable, "upsert", upsert)
+                monkeypatch.setattr(BucketedTable, "upsert", upsert)
                 raise InterruptedError
 
-        monkeypatch.setattr(KeyedTable, "upsert", failing)
+        monkeypatch.setattr(BucketedTable, "upsert", failing)
 
     return arm
 
 
-def test_a_keyed_table_follows_a_dictionary_in_bounded_storage(spark, tmp_path):
-    def opened():
-        return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], ["key"], fan_in=3)
+def numbers_table(spark, folder) -> BucketedTable:
+    return BucketedTable(spark, str(folder), "key int, value int", ["key"], "key", buckets=4)
 
-    draw, table, states = random.Random(0), opened(), [{}]
-    assert table.read().count() == 0
-    for version in range(41):
-        changes = {draw.randrange(12): draw.randrange(3) for _ in range(version % 4 + 1)} if version != 5 else {}
-        writer = opened() if version < 2 else table
-        writer.upsert(literal_table(spark, changes.items(), table.schema), version, remove_if="value = 0")
-        states.append({key: value for key, value in (states[-1] | changes).items() if value})
-        assert len(os.listdir(tmp_path)) <= 12
-        if version % 8 == 4:
-            assert [dict(table.read(before).collect()) for before in (version, None)] == states[-2:]
-    table.upsert(literal_table(spark, [(99, 9)], table.schema), version=40)
-    assert dict(table.find("key", spark.range(100).selectExpr("int(id)")).collect()) == states[-1]
-    assert f"{tmp_path}/versions-1-1" in table.replaced_folders()
 
+def test_a_bucketed_table_follows_a_dictionary_in_bounded_storage_and_rewrites_only_touched_buckets(spark, tmp_path):
+    draw, expected = random.Random(0), {}
+    assert numbers_table(spark, tmp_path).read().count() == 0
+    for size in (0, 12, 1, 3, 0, 1, 8, 2, 1):
+        table, before = numbers_table(spark, tmp_path), set(tmp_path.glob("rows/*/*.parquet"))
+        changes = {draw.randrange(12): draw.randrange(100) for _ in range(size)}
+        table.upsert(literal_table(spark, changes.items(), table.schema))
+        expected |= changes
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert len(set(tmp_path.glob("rows/*/*.parquet")) - before) <= len(changes)
+        assert len(list(tmp_path.rglob("*.parquet"))) <= 8
+    assert dict(spark.read.parquet(f"{tmp_path}/rows").select("key", "value").collect()) == expected
 
-def test_a_table_in_the_older_layout_is_refused_and_not_taken_for_empty(spark, tmp_path):
-    spark.range(1).write.parquet(f"{tmp_path}/changes-0")
-    with pytest.raises(InputError, match="build it anew"):
-        KeyedTable(spark, str(tmp_path), "id long", ["id"]).upsert(spark.range(1), version=1)
+
+@pytest.mark.parametrize("stopped_at, value", [("staged", 0), ("rows", 1)])
+def test_an_upsert_that_stops_halfway_counts_wholly_or_not_at_all(spark, tmp_path, monkeypatch, stopped_at, value):
+    table, write = numbers_table(spark, tmp_path), BucketedTable._write
+
+    def stop_halfway(table, rows, name, **options):
+        write(table, rows.where("key % 2 = 0") if name == stopped_at else rows, name, **options)
+        if name == stopped_at:
+            raise InterruptedError
+
+    table.upsert(spark.range(20).selectExpr("int(id) AS key", "0 AS value"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BucketedTable, "_write", stop_halfway)
+        table.upsert(spark.range(10).selectExpr("int(id) AS key", "1 AS value"))
+    assert values(table.read(), "value", by="key") == [value] * 10 + [0] * 10
+    table.upsert(literal_table(spark, [(20, 2)], table.schema))
+    assert values(spark.read.parquet(f"{tmp_path}/rows"), "value", by="key") == [value] * 10 + [0] * 10 + [2]
 
 
-def rows_read_by(spark, action) -> int:
-    """The rows that Spark's scans deliver while an action runs."""
-    context = spark.sparkContext._jsc.sc()
+def test_a_store_in_an_older_layout_is_refused_and_not_taken_for_empty(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/break_log/versions-0-0")
+    with pytest.raises(InputError, match="build it anew"):
+        PanelStore(network_of(spark, []).assets, str(tmp_path))
 
-    def stages():
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
-        return (listed.apply(index) for index in range(listed.size()))
 
-    before = next(stages()).stageId()
-    action()
-    return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > before, stages()))
+def test_a_record_that_comes_again_with_another_status_is_refused(spark, tmp_path):
+    network = network_of(spark, [pipe("p")], [report("a", "p", break_status="ASSIGNED")])
+    store = PanelStore(network.assets, str(tmp_path))
+    store.initialize(network.raw_events)
+    with pytest.raises(InputError, match="several records"):
+        store.refresh(raw_table(spark, WATER_BREAKS, [report("a", "p")]))
 
 
 def test_a_batch_of_one_row_reads_a_small_part_of_a_large_store(spark, tmp_path):
@@ -111,10 +131,10 @@ def test_a_batch_of_one_row_reads_a_small_part_of_a_large_store(spark, tmp_path)
     pipes = derive(many.limit(100_000).join(small.raw_assets), source_object_id="id", asset_id="string(id)")
     ids = {"source_object_id": "id", "event_id": "string(id)", "related_asset_id": "string(id % 100000)"}
     network = Network(pipes, derive(many.join(small.raw_events), **ids), Timeline(years=(2024, 2025)))
-    store = PanelStore(network.assets, str(tmp_path), network.timeline)
-    store.initialize(network.raw_events)
+    opened = partial(PanelStore, network.assets, str(tmp_path), network.timeline, buckets=128)
+    opened().initialize(network.raw_events)
     late, restated = raw_table(spark, WATER_BREAKS, [report("new", "77", "2024-06-01")], first_number=10**6), []
-    assert 0 < rows_read_by(spark, lambda: restated.extend(store.refresh(late).collect())) < 30_000
+    assert 0 < rows_read_by(spark, lambda: restated.extend(opened().refresh(late).collect())) < 30_000
     assert sorted((row.asset_id, row.new_past_break_count) for row in restated) == [("77", 6), ("77", 7)]
 
 
@@ -140,7 +160,7 @@ def test_spend_alerts_follow_refunds_late_files_and_a_replayed_batch(spark, inbo
 
     def alerts():
         watch_spend(spark, inbox.arrivals, inbox.output).awaitTermination()
-        return sorted(open_alerts(spark, inbox.output).read().collect())
+        return sorted(read_alerts(spark, inbox.output).collect())
 
     deliver((7, "A", "5"), (9, "B", "3"), (9, "B", "3"), (9, None, "9"))
     assert alerts() == [("B", date(2026, 9, 1), 6)]
@@ -166,8 +186,8 @@ def test_streamed_breaks_end_as_the_batch_does_after_a_stop(spark, inbox, stop_o
 
     log, connection = open_break_log(spark, inbox.output).read(), duckdb_over(folder)
     assert log.where("withdrawn").count() > 0
-    assert_same_rows(log.drop("withdrawn"), connection.sql(statement("break_intake_stream")).to_arrow_table())
-    histories = open_histories(spark, inbox.output).read()
+    assert_same_rows(log.drop(*BOOKKEEPING), connection.sql(statement("break_intake_stream")).to_arrow_table())
+    histories = read_histories(spark, inbox.output)
     assert_same_rows(histories, connection.sql(statement("asset_history_stream")).to_arrow_table())
 
 
@@ -177,7 +197,7 @@ def test_a_repeated_id_takes_a_break_back_but_a_repeated_file_does_not(spark, in
 
     def histories():
         watch_histories(network.raw_assets, inbox.arrivals, inbox.output, SCORING_DATE).awaitTermination()
-        stored = open_histories(spark, inbox.output).read()
+        stored = read_histories(spark, inbox.output)
         return values(stored, "asset_id", "break_count", "year(last_break_date)", by="asset_id")
 
     inbox.deliver(network.raw_events)
