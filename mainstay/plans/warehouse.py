@@ -1,6 +1,5 @@
-"""The catalog layers: staging, curated and monitoring. Each job replaces its tables, so any can be rerun."""
+"""The catalog layers: staging, curated and monitoring. Each job replaces its tables whole, so any can be rerun."""
 
-from collections.abc import Mapping
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -46,36 +45,37 @@ class Warehouse:
         return Layer.open(self.spark, self.root, "monitoring", self.prefix)
 
 
-def _replace_tables(layer: Layer, **tables: DataFrame) -> list[DataFrame]:
-    return concurrently(layer.spark, *(partial(layer.replace_table, name, rows) for name, rows in tables.items()))
-
-
 def build_staging(network: Network, warehouse: Warehouse) -> DataFrame:
     """Replace both staging tables, and return their data-quality summary."""
     staged = {WATER_MAINS.name: network.staged_assets, WATER_BREAKS.name: network.staged_events}
     traced = {name: derive(rows, source_table=literal(name)) for name, rows in staged.items()}
-    return staging.staging_summary(*_replace_tables(warehouse.staging, **traced))
+    return staging.staging_summary(*warehouse.staging.replace_tables(**traced))
 
 
 def build_curated(warehouse: Warehouse, timeline: Timeline = Timeline()) -> DataFrame:
     """From the staging tables, replace the dimension, the fact, the feature table and their two summaries."""
     layer = warehouse.curated
-    dimension = curated.dim_asset(warehouse.staging.table(WATER_MAINS.name))
-    fact = curated.fact_failure(warehouse.staging.table(WATER_BREAKS.name), dimension)
-    dimension, fact = _replace_tables(layer, dim_asset=dimension, fact_failure=fact)
+    assets, events = (warehouse.staging.table(source.name) for source in (WATER_MAINS, WATER_BREAKS))
+    dimension = layer.replace_table("dim_asset", curated.dim_asset(assets))
+    fact = layer.replace_table("fact_failure", curated.fact_failure(events, dimension))
     panel = layer.replace_table("feature_panel", feature_panel(dimension, reliable_breaks(fact), timeline))
     years = annual_summary(panel, timeline).coalesce(1)
-    _replace_tables(layer, disposition_counts=disposition_counts(fact), annual_summary=years)
+    layer.replace_tables(disposition_counts=disposition_counts(fact), annual_summary=years)
     return panel
 
 
+def refresh_layers(network: Network, warehouse: Warehouse) -> None:
+    """Rebuild staging and then curated. A failure is raised, and leaves each table at its last complete version."""
+    build_staging(network, warehouse)
+    build_curated(warehouse, network.timeline)
+
+
 def run_assertions(network: Network, warehouse: Warehouse, now: datetime) -> DataFrame:
     """Test the stored layers and return the verdicts. The failing rows go to `dq_*` tables in monitoring."""
     assets, events = (warehouse.staging.table(source.name) for source in (WATER_MAINS, WATER_BREAKS))
     dimension, fact, panel = map(warehouse.curated.table, ("dim_asset", "fact_failure", "feature_panel"))
     counted = {WATER_MAINS.name: (network.raw_assets, assets), WATER_BREAKS.name: (network.raw_events, events)}
-    failures = _replace_tables(
-        warehouse.monitoring,
+    failures = warehouse.monitoring.replace_tables(
         dq_staged_records=assertions.staging_failures(assets, events, now),
         dq_row_counts=assertions.row_count_failures(counted),
         dq_panel_keys=assertions.panel_failures(panel, dimension, network.timeline),

@@ -1,16 +1,28 @@
-"""Layers: catalog databases whose tables lie in one folder."""
+"""Layers: catalog databases whose tables are replaced whole or not at all.
+
+A table has two folders that take turns. A rebuild writes to the one that is not in use, and only when that is complete
+does the table's name, a view in the catalog, move over to it. A failed rebuild thus leaves readers the last complete
+version and needs no clean-up, and a query that began before a rebuild finishes on the rows that it began with.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mainstay.errors import InputError
 from mainstay.functions.sql import identifier, literal
-from mainstay.sources.storage import qualified
-from mainstay.sources.tables import replacing
+from mainstay.operators.frames import concurrently
+from mainstay.sources.storage import qualified, read_note, write_json
+from mainstay.sources.tables import write_parquet
+
+_SIDES = ("blue", "green")
 
 
 @dataclass(frozen=True)
 class Layer:
+    """A table takes one rebuild at a time."""
+
     spark: SparkSession
     name: str
     folder: str
@@ -25,15 +37,44 @@ class Layer:
     def qualify(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
 
+    def _build_number(self, path: str) -> int:
+        """A published folder is numbered too, for catalogs that do not outlive a session. Any other counts as 0."""
+        return read_note(self.spark, f"{path}/_build.json").get("number", 0)
+
+    def _sides(self, table: str) -> list[tuple[int, str]]:
+        """The build number and path of the spare folder, and then of the one in use."""
+        return sorted((self._build_number(path), path) for path in (f"{self.folder}/{table}/{side}" for side in _SIDES))
+
+    def _point_at(self, table: str, path: str) -> None:
+        self.replace_view(table, f"SELECT * FROM parquet.{identifier(path)}")
+
+    def _write_spare(self, table: str, rows: DataFrame) -> tuple[int, str, DataFrame]:
+        (_, spare), (number, in_use) = self._sides(table)
+        if number:
+            # After a stop in the middle of publishing, the catalog may still name the folder that is now spare.
+            self._point_at(table, in_use)
+        return number + 1, spare, write_parquet(rows, spare)
+
+    def replace_tables(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write tables side by side, then publish them in order and return them. If a write fails, none is replaced."""
+        builds = concurrently(self.spark, *(partial(self._write_spare, *entry) for entry in tables.items()))
+        for table, (number, path, _) in zip(tables, builds):
+            write_json(self.spark, f"{path}/_build.json", {"number": number})
+            self._point_at(table, path)
+        return [written for *_, written in builds]
+
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return it as written."""
-        path = f"{self.folder}/{table}"
-        replacing(rows, path).saveAsTable(self.qualify(table), format="parquet", path=path)
-        return self.spark.table(self.qualify(table))
+        """Create or replace a table, and return it as written. The rows may be drawn from the table itself."""
+        return self.replace_tables(**{table: rows})[0]
 
     def table(self, table: str) -> DataFrame:
-        """Read a table from its folder, which also works where the catalog does not outlive a session."""
-        return self.spark.read.parquet(f"{self.folder}/{table}")
+        """The last published version of a table, which any later session finds too."""
+        number, path = self._sides(table)[-1]
+        if not number:
+            raise InputError(f"{self.name}.{table} has not been built yet")
+        return self.spark.read.parquet(path)
 
     def replace_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(view)} AS {query}")
+        """Altering a view is one step in the catalog, whereas replacing it would first drop it."""
+        verb = "ALTER" if self.spark.catalog.tableExists(self.qualify(view)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualify(view)} AS {query}")

@@ -3,10 +3,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
+from mainstay.errors import InputError
 from mainstay.operators import assertions, usage
 from mainstay.operators.frames import derive, literal_table
 from mainstay.plans import warehouse
 from mainstay.schemas import TABLE_SCHEMAS
+from mainstay.sources.layers import Layer
 from tests.support import data_dir, network_of, pipe, report, values
 
 NOW = datetime(2026, 9, 30, 18)
@@ -44,6 +48,51 @@ def test_every_quality_test_passes_on_sound_layers_and_fails_on_damaged_ones(spa
     assert values(found.where("test_id LIKE '%key'"), "n", "count", by="test_id") == [(11, 1), (0, 11)]
 
 
+def failing_at(rows, condition):
+    return rows.where(f"IF({condition}, raise_error('made-up failure'), true)")
+
+
+def test_a_rebuild_that_fails_halfway_leaves_readers_the_old_table(spark, tmp_path):
+    layer, failing = Layer.open(spark, str(tmp_path), "safe"), failing_at(spark.range(0, 9_000, 1, 3), "id = 8000")
+
+    def seen():
+        """By name in the catalog, and by a reader whose catalog has never heard of the table."""
+        return spark.table("safe.numbers").count(), Layer(spark, "unknown", layer.folder).table("numbers").count()
+
+    with pytest.raises(Exception, match="made-up failure"):
+        layer.replace_table("numbers", failing)
+    with pytest.raises(InputError, match="not been built"):
+        layer.table("numbers")
+    assert not spark.catalog.tableExists("safe.numbers")
+    for size in (5, 6, 0):
+        layer.replace_table("numbers", spark.range(size))
+        with pytest.raises(Exception, match="made-up failure"):
+            layer.replace_table("numbers", failing)
+        assert seen() == (size, size)
+    with pytest.raises(Exception, match="made-up failure"):
+        layer.replace_tables(numbers=spark.range(7), others=failing)
+    assert seen() == (0, 0) and len(list((tmp_path / "safe" / "numbers").iterdir())) == 2
+
+
+def test_a_table_is_rebuilt_from_itself_with_other_columns_while_a_query_reads_it(spark, tmp_path):
+    layer = Layer.open(spark, str(tmp_path), "evolving")
+    layer.replace_table("numbers", spark.range(3))
+    running = spark.table("evolving.numbers")
+    layer.replace_table("numbers", running.selectExpr("string(id) AS name"))
+    assert values(running, "id", by="id") == [0, 1, 2]
+    assert values(spark.table("evolving.numbers"), "name", by="name") == ["0", "1", "2"]
+
+
+def test_a_stop_in_the_middle_of_publishing_never_exposes_a_partial_table(spark, tmp_path):
+    layer = Layer.open(spark, str(tmp_path), "stopped")
+    layer.replace_table("numbers", spark.range(1))
+    # Publishing under another name numbers the new folder but leaves this name on the old one, as such a stop would.
+    Layer.open(spark, str(tmp_path), "stopped", "other_").replace_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="made-up failure"):
+        layer.replace_table("numbers", failing_at(spark.range(9), "id = 8"))
+    assert spark.table("stopped.numbers").count() == 2
+
+
 def test_the_suite_counts_rows_where_several_of_one_key_break_a_rule(spark):
     network = network_of(spark, [pipe("p")])
     early = derive(network.panel.limit(1), as_of_date="TIMESTAMP_NTZ'2010-01-01'", copy="explode(sequence(1, 4))")
