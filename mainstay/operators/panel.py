@@ -2,6 +2,7 @@
 
 Breaks are never joined to pipe-years. One aggregation reduces a pipe's whole history to a few numbers
 per date, before the shuffle, so a pipe with a third of all breaks costs no more than any other.
+Where every row has a date of its own, an as-of join does the same by sorting.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame
 
 from mainstay.errors import InputError
 from mainstay.functions.durations import add_months, days_between, years_between
-from mainstay.functions.sql import array, literal, literals, unfold
+from mainstay.functions.sql import array, identifier, literal, literals, unfold
+from mainstay.operators.asof import asof_join
 from mainstay.operators.frames import aggregate, derive, fill_groups, literal_table
+from mainstay.operators.joins import lookup
 from mainstay.schemas import HORIZON_MONTHS, MODEL_INPUTS, PANEL_COLUMNS, PANEL_KEY
+from mainstay.sources.storage import checkpoint
 from mainstay.timeline import Timeline
 
 RECENT_MONTHS = 36
@@ -60,19 +64,25 @@ def _installed_on(pipes: DataFrame, dates: Sequence[datetime]) -> DataFrame:
     return dated.where("(installation_date < as_of_date) IS TRUE")
 
 
-def _inputs_as_of(assets: DataFrame, breaks: DataFrame, dates: Sequence[datetime]) -> DataFrame:
-    """The model inputs and the next break of each eligible pipe, on each date after its installation."""
+def _with_inputs(rows: DataFrame, past: str, distant: str, last: str, upcoming: str) -> DataFrame:
+    """Add the inputs that depend on the date. `distant` counts the breaks from before the recent window."""
     return derive(
-        _installed_on(assets.join(_history_by_date(breaks, dates), "asset_id", "left"), dates),
+        rows,
         age_years=years_between("installation_date", "as_of_date"),
-        past_break_count="coalesce(_past[_at], 0)",
-        breaks_last_3y="coalesce(_past[_at] - _distant[_at], 0)",
-        years_since_last_break=years_between("_last[_at]", "as_of_date"),
-        had_prior_break="IF(_past[_at] > 0, 1, 0)",
-        next_break_date="_next[_at]",
+        past_break_count=f"coalesce({past}, 0)",
+        breaks_last_3y=f"coalesce({past} - {distant}, 0)",
+        years_since_last_break=years_between(last, "as_of_date"),
+        had_prior_break=f"IF({past} > 0, 1, 0)",
+        next_break_date=upcoming,
     )
 
 
+def _inputs_as_of(assets: DataFrame, breaks: DataFrame, dates: Sequence[datetime]) -> DataFrame:
+    """The model inputs and the next break of each eligible pipe, on each date after its installation."""
+    dated = _installed_on(assets.join(_history_by_date(breaks, dates), "asset_id", "left"), dates)
+    return _with_inputs(dated, "_past[_at]", "_distant[_at]", "_last[_at]", "_next[_at]")
+
+
 def _labelled(assets: DataFrame, breaks: DataFrame, timeline: Timeline) -> DataFrame:
     labelled = derive(
         _inputs_as_of(assets, breaks, timeline.landmarks),
@@ -135,12 +145,45 @@ def scoring_snapshot(
     return _inputs_as_of(assets, breaks, [scoring_date]).selectExpr(*PANEL_KEY, *MODEL_INPUTS, *carry)
 
 
+def survival_rows_at(instants: DataFrame, assets: DataFrame, breaks: DataFrame, cutoff: datetime) -> DataFrame:
+    """The model inputs and survival labels for any pairs of `asset_id` and `as_of_date`, by the rules of the panel.
+
+    No row depends on the other instants. As in the panel, a pipe that is not eligible or not yet installed has no row.
+    """
+    history = checkpoint(breaks.select("asset_id", "incident_date"))
+    window_start = add_months("as_of_date", -RECENT_MONTHS)
+    distant = asof_join(instants.select(*PANEL_KEY), history, "asset_id", window_start, "incident_date")
+    counted = distant.selectExpr(*PANEL_KEY, "events_before AS _distant")
+    placed = asof_join(counted, history, "asset_id", "as_of_date", "incident_date")
+    attributes = (name for name in MODEL_INPUTS if name in assets.columns)
+    pipes = assets.where("model_asset_eligible").select("asset_id", "installation_date", *attributes)
+    known = lookup(placed, pipes, ["asset_id"], "inner", ", ".join(PANEL_KEY)).where("installation_date < as_of_date")
+    rows = _with_inputs(known, "events_before", "_distant", "previous_event.incident_date", "next_event.incident_date")
+    return censor_at(rows, cutoff).select(*PANEL_KEY, *MODEL_INPUTS, *SURVIVAL_COLUMNS)
+
+
+def repair_sign_offs(matched: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each pipe and instant at which a reliable break was signed off, between installation and the cutoff."""
+    in_time = f"status_updated_date > matched_installation_date AND status_updated_date < {literal(cutoff)}"
+    signed_off = matched.where(f"IF(reliable_event, {in_time}, false)")
+    return signed_off.selectExpr("related_asset_id AS asset_id", "status_updated_date AS as_of_date").distinct()
+
+
 def with_survival_labels(panel: DataFrame, breaks: DataFrame, timeline: Timeline) -> DataFrame:
-    """Attach the censored time to the next break to a panel that was built on the same timeline."""
-    upcoming = _history_by_date(breaks, timeline.landmarks).select("asset_id", "_next")
-    at = f"CAST(array_position({_date_array(timeline.landmarks)}, as_of_date) AS INT)"
-    joined = derive(panel.join(upcoming, "asset_id", "left"), next_break_date=f"element_at(_next, {at})")
-    return censor_at(joined.drop("_next"), timeline.cutoff)
+    """Attach the censored time to the next break to stored rows of any dates.
+
+    If all are prediction dates of the timeline, one aggregate of the breaks serves them, and nothing is sorted.
+    """
+    position = f"array_position({_date_array(timeline.landmarks)}, as_of_date)"
+    if panel.where(f"{position} = 0").isEmpty():
+        upcoming = _history_by_date(breaks, timeline.landmarks).select("asset_id", "_next")
+        joined, next_break = panel.join(upcoming, "asset_id", "left"), f"_next[{position} - 1]"
+    else:
+        history = breaks.select("asset_id", "incident_date")
+        joined = asof_join(panel, history, "asset_id", "as_of_date", "incident_date")
+        next_break = "next_event.incident_date"
+    kept = map(identifier, panel.drop("next_break_date").columns)
+    return censor_at(joined.selectExpr(*kept, f"{next_break} AS next_break_date"), timeline.cutoff)
 
 
 def censor_at(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -163,13 +206,12 @@ def with_label_bounds(survival: DataFrame) -> DataFrame:
     return derive(survival, label_lower_bound="duration_days", label_upper_bound=upper)
 
 
-def require_labelable(panel: DataFrame, timeline: Timeline) -> None:
-    """Refuse a panel whose keys are null or repeated, or whose dates the timeline cannot label."""
+def require_labelable(panel: DataFrame, cutoff: datetime) -> None:
+    """Refuse a panel whose keys are null or repeated, or whose dates leave no time to follow a pipe."""
     faults = {
         "null keys": "asset_id IS NULL OR as_of_date IS NULL",
         "repeated keys": "n > 1",
-        "dates not before the cutoff": f"as_of_date >= {literal(timeline.cutoff)}",
-        "dates outside the timeline": f"NOT array_contains({_date_array(timeline.landmarks)}, as_of_date)",
+        "dates not before the cutoff": f"as_of_date >= {literal(cutoff)}",
     }
     keys = aggregate(panel, PANEL_KEY, n="count(*)")
     counts = aggregate(keys, **{fault: f"count_if({test})" for fault, test in faults.items()}).first()

@@ -97,12 +97,11 @@ def test_an_early_break_does_not_make_an_open_window_known(spark):
         ({"asset_id": "string(NULL)"}, "null keys"),
         ({"as_of_date": "TIMESTAMP_NTZ'2020-01-01'"}, "repeated keys"),
         ({"as_of_date": "as_of_date + INTERVAL 1 YEAR"}, "not before the cutoff"),
-        ({"as_of_date": "as_of_date + INTERVAL 1 DAY"}, "outside the timeline"),
     ],
 )
 def test_a_damaged_panel_gets_no_survival_labels(spark, damage, complaint):
     with pytest.raises(InputError, match=complaint):
-        panel.require_labelable(derive(one_pipe(spark).panel, **damage), Timeline())
+        panel.require_labelable(derive(one_pipe(spark).panel, **damage), Timeline.cutoff)
 
 
 def test_both_derivations_agree_on_an_irregular_timeline(spark):
