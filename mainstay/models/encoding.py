@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.errors import InputError
-from mainstay.functions.sql import array, literal, literals
+from mainstay.functions.sql import array, identifier, literal
 from mainstay.operators.frames import aggregate, collect_bounded, concurrently, literal_table
 from mainstay.operators.quantiles import exact_medians, histograms
-from mainstay.schemas import CATEGORICAL_INPUTS, MODEL_INPUTS
+from mainstay.schemas import MODEL_INPUTS
 
 # Every task holds the whole model. This many features or tree nodes take about a gigabyte.
 MAX_MODEL_ROWS = 2_000_000
@@ -50,14 +50,14 @@ class Feature:
     @property
     def sql(self) -> str:
         """The feature's value as a Spark expression."""
-        source, on, off = self.source_feature, literal(self.scaled(1.0)), literal(self.scaled(0.0))
+        source, on, off = identifier(self.source_feature), literal(self.scaled(1.0)), literal(self.scaled(0.0))
         if self.feature_kind == "number":
             filled = f"coalesce(double({source}), {literal(self.fill_number)})"
             return f"(({filled} - {literal(self.center)}) / {literal(self.spread)})"
         if self.feature_kind == "missing":
             return f"IF({source} IS NULL, {on}, {off})"
         if self.feature_kind == "category":
-            return f"IF(coalesce({source}, {literal(self.fill_text)}) = {literal(self.category)}, {on}, {off})"
+            return f"IF(coalesce(string({source}), {literal(self.fill_text)}) = {literal(self.category)}, {on}, {off})"
         return on
 
     def encode(self, source: pa.Array) -> np.ndarray:
@@ -119,7 +119,7 @@ def _category_features(name: str, counts: dict[str, int]) -> list[Feature]:
 
 def _count_categories(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, dict[str, int]]]:
     """The number of rows, and the frequency of each non-null value of each column."""
-    stacked = rows.selectExpr(f"posexplode({array([literal(''), *columns])}) AS (slot, value)")
+    stacked = rows.selectExpr(f"posexplode({array([literal(''), *map(identifier, columns)])}) AS (slot, value)")
     counted = aggregate(stacked.where("value IS NOT NULL"), ["slot", "value"], n="count(*)")
     slots = [{} for _ in range(len(columns) + 1)]
     for entry in collect_bounded(counted, "the list of categories", MAX_MODEL_ROWS):
@@ -128,8 +128,8 @@ def _count_categories(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dic
 
 
 def fit_encoding(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> FittedEncoding:
-    """Learn exact medians, moments and category lists. The rows are read a few times, so store or cache them."""
-    categorical = [name for name in inputs if name in CATEGORICAL_INPUTS]
+    """Learn exact medians and moments, and the categories of text inputs. Store or cache the rows: they are reread."""
+    categorical = [name for name in inputs if (name, "string") in rows.dtypes]
     (row_count, categories), counted = concurrently(
         rows.sparkSession,
         lambda: _count_categories(rows, categorical),
@@ -166,15 +166,3 @@ def encoding_table(spark: SparkSession, fitted: dict[str, Sequence[Feature]]) ->
         "fill_number double, fill_text string, center double, spread double"
     )
     return literal_table(spark, rows, schema)
-
-
-def encode_features(pipes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """One row per pipe and non-constant feature, zeros included."""
-    listed = varying(features)
-    values = pipes.selectExpr("asset_id", f"posexplode({array(feature.sql for feature in listed)})")
-    return values.selectExpr(
-        "asset_id",
-        f"array({literals(feature.feature_name for feature in listed)})[pos] AS feature_name",
-        f"array({literals(feature.source_feature for feature in listed)})[pos] AS source_feature",
-        "col AS encoded_value",
-    )

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from mainstay.functions.sql import array, literal
+from mainstay.functions.sql import array, identifier, literal
 from mainstay.operators.frames import aggregate, derive
 
 # On a logarithmic scale at this resolution, all finite doubles fit into about 360,000 buckets.
@@ -19,6 +19,10 @@ BUCKETS_PER_LOG_UNIT = 256
 REFINED_BUCKETS = 16_384
 
 
+def _number(column: str) -> str:
+    return f"double({identifier(column)})"
+
+
 def _count_buckets(rows: DataFrame, values: dict[str, str], bucket: str, **more: str) -> dict[str, pd.DataFrame]:
     stacked = rows.selectExpr(f"posexplode({array(values.values())}) AS (slot, value)").where("value IS NOT NULL")
     measures = {"n": "count(*)", "low": "min(value)", "high": "max(value)", **more}
@@ -35,12 +39,12 @@ def histograms(rows: DataFrame, columns: Sequence[str]) -> dict[str, pd.DataFram
     # Moments are taken in a unit near the bucket's own size, so that no sum or square overflows.
     unit = f"pow(2, least(floor(abs(bucket) / {BUCKETS_PER_LOG_UNIT} / ln(2)), 1023))"
     moments = {"average": f"avg(value / {unit}) * {unit}", "deviation": f"stddev_pop(value / {unit}) * {unit}"}
-    return _count_buckets(rows, {name: f"CAST({name} AS DOUBLE)" for name in columns}, bucket, **moments)
+    return _count_buckets(rows, {name: _number(name) for name in columns}, bucket, **moments)
 
 
 def _refine(rows: DataFrame, ranges: dict[str, tuple[float, float]]) -> dict[str, pd.DataFrame]:
     inside = {
-        name: f"IF({name} >= {literal(low)} AND {name} <= {literal(high)}, CAST({name} AS DOUBLE), NULL)"
+        name: f"IF({_number(name)} BETWEEN {literal(low)} AND {literal(high)}, {_number(name)}, NULL)"
         for name, (low, high) in ranges.items()
     }
     low, high = (f"{array(map(literal, ends))}[slot]" for ends in zip(*ranges.values()))
