@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from mainstay.errors import InputError
-from mainstay.functions.sql import first_match, identifier, literal
+from mainstay.functions.sql import array, first_match, identifier, literal
 from mainstay.operators.frames import aggregate, derive
 
 DOUBLE_TOLERANCE = 1e-11
@@ -17,14 +17,24 @@ def row_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(identifier, columns))})"
 
 
-def fingerprint(rows: DataFrame, count_nulls: bool = False) -> dict:
-    """A table's row count and a checksum of its schema and contents; on request also its nulls per column."""
-    nulls = [f"count(*) - count({identifier(name)})" for name in rows.columns if count_nulls]
-    hashes = f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(38, 0)))"
-    count, total, *missing = rows.selectExpr("count(*)", hashes, *nulls).first()
-    checksum = hashlib.sha256(f"{rows.dtypes} {count} {total}".encode()).hexdigest()
-    summary = {"rows": count, "fingerprint": checksum}
-    return summary | {"nulls": dict(zip(rows.columns, missing))} if count_nulls else summary
+def summary_measures(rows: DataFrame, count_nulls: bool = False) -> dict[str, str]:
+    """The aggregates from which `table_summary` is made, for a scan or for the write of the table."""
+    measures = {"rows": "count(*)", "hashes": f"sum(CAST({row_hash(rows.columns)} AS DECIMAL(38, 0)))"}
+    filled = array(f"count({identifier(name)})" for name in rows.columns)
+    return measures | {"filled": filled} if count_nulls else measures
+
+
+def table_summary(rows: DataFrame, measured: Mapping) -> dict:
+    checksum = hashlib.sha256(f"{rows.dtypes} {measured['rows']} {measured['hashes']}".encode()).hexdigest()
+    summary = {"rows": measured["rows"], "fingerprint": checksum}
+    if "filled" in measured:
+        summary["nulls"] = {name: measured["rows"] - n for name, n in zip(rows.columns, measured["filled"])}
+    return summary
+
+
+def fingerprint(rows: DataFrame) -> dict:
+    """A table's row count and a checksum of its schema and contents."""
+    return table_summary(rows, aggregate(rows, **summary_measures(rows)).first().asDict())
 
 
 def compare_counts(expected: Mapping[str, int], actual: Mapping[str, int]) -> list[dict]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from mainstay.models.contract import ModelContract
 from mainstay.operators import audit, ledger, profiling
-from mainstay.operators.compare import fingerprint
+from mainstay.operators.compare import fingerprint, summary_measures, table_summary
 from mainstay.operators.frames import (
     collect_bounded,
     concurrently,
@@ -23,7 +23,9 @@ from mainstay.schemas import TARGET, WATER_BREAKS, WATER_MAINS
 from mainstay.sources.raw import require_columns
 from mainstay.timeline import Timeline
 
-TABLES = ("pipes", "breaks", "issues", "feature_panel")
+# The tables, and the column by which one pipe is found in each.
+_PIPE_COLUMNS = {"pipes": ["asset_id"], "breaks": ["related_asset_id"], "issues": [], "feature_panel": ["asset_id"]}
+TABLES = tuple(_PIPE_COLUMNS)
 
 
 def _checked(network: Network) -> Network:
@@ -32,9 +34,13 @@ def _checked(network: Network) -> Network:
     return Network(raw_assets, raw_events, network.timeline)
 
 
-def _write_panel(out: Output, pipes: DataFrame, breaks: DataFrame, timeline: Timeline, check_keys: bool) -> DataFrame:
+def _write_summarized(out: Output, name: str, rows: DataFrame, *partition_by: str, **more: str) -> DataFrame:
+    """Write one of the dataset's tables, taking its checksum, its null counts and `more` measures on the way."""
+    return out.table(name, rows, partition_by, _PIPE_COLUMNS[name], summary_measures(rows, count_nulls=True) | more)
+
+
+def _write_contract(out: Output, timeline: Timeline) -> None:
     out.json("model_contract", ModelContract(split_years=timeline.split_years).to_json())
-    return out.table("feature_panel", feature_panel(pipes, reliable_breaks(breaks), timeline, check_keys), ["split"])
 
 
 def record_counts(
@@ -68,8 +74,8 @@ def _reports(tables: dict[str, DataFrame], timeline: Timeline) -> dict[str, Data
 
 
 def _document(out: Output, tables: dict[str, DataFrame]) -> None:
-    """Write each table's checksum and column catalogue, both from one pass over it."""
-    summaries = map_concurrently(out.spark, partial(fingerprint, count_nulls=True), tables)
+    """Write each table's checksum and column catalogue, from what was measured while it was written."""
+    summaries = {name: table_summary(rows, out.measured[name]) for name, rows in tables.items()}
     catalogue = {}
     for table, rows in tables.items():
         nulls = summaries[table].pop("nulls")
@@ -90,28 +96,35 @@ def build_dataset(network: Network, output: str) -> Results:
     """
     network, spark = _checked(network), network.raw_assets.sparkSession
     out = Output(spark, output, "dataset")
-    pipes, breaks = out.tables(pipes=network.audited_assets, breaks=network.audited_events)
+    _write_contract(out, network.timeline)
+    span = {"first": "min(incident_date)", "last": "max(incident_date)"}
+    pipes, breaks = concurrently(
+        spark,
+        lambda: _write_summarized(out, "pipes", network.audited_assets),
+        lambda: _write_summarized(out, "breaks", network.audited_events, **span),
+    )
+    features = feature_panel(pipes, reliable_breaks(breaks), network.timeline)
     found = ledger.asset_issues(pipes).unionByName(ledger.event_issues(breaks), allowMissingColumns=True)
     issues, panel, *_ = concurrently(
         spark,
-        lambda: out.table("issues", ledger.issue_ledger(found)),
-        lambda: _write_panel(out, pipes, breaks, network.timeline, check_keys=True),
+        lambda: _write_summarized(out, "issues", ledger.issue_ledger(found)),
+        lambda: _write_summarized(out, "feature_panel", features, "split"),
         lambda: out.csv("pipes", pipes),
         lambda: out.csv("breaks", breaks),
     )
     tables = dict(zip(TABLES, (pipes, breaks, issues, panel)))
     raw = {WATER_MAINS.name: network.raw_assets, WATER_BREAKS.name: network.raw_events}
-    incidents, sources, *_ = concurrently(
+    _document(out, tables)
+    sources, *_ = concurrently(
         spark,
-        breaks.selectExpr("min(incident_date) AS first", "max(incident_date) AS last").first,
         lambda: map_concurrently(spark, _source_identity, raw),
         lambda: out.csv("issues", issues),
         lambda: out.csv("feature_panel", panel),
-        lambda: _document(out, tables),
         lambda: out.json("reconciliation", record_counts(pipes, breaks, panel, issues)),
         *(partial(out.csv, f"reports/{name}", rows) for name, rows in _reports(tables, network.timeline).items()),
     )
-    return out.finish(timeline=network.timeline.to_json(), sources=sources, incident_dates=incidents.asDict())
+    incidents = {end: out.measured["breaks"][end] for end in span}
+    return out.finish(timeline=network.timeline.to_json(), sources=sources, incident_dates=incidents)
 
 
 def build_model_inputs(network: Network, output: str) -> Results:
@@ -119,7 +132,9 @@ def build_model_inputs(network: Network, output: str) -> Results:
     network, spark = _checked(network), network.raw_assets.sparkSession
     out = Output(spark, output, "model_inputs")
     pipes, breaks = out.tables(pipes=network.assets, breaks=network.matched())
-    _write_panel(out, pipes, breaks, network.timeline, check_keys=False)
+    features = feature_panel(pipes, reliable_breaks(breaks), network.timeline, check_keys=False)
+    out.table("feature_panel", features, ["split"])
+    _write_contract(out, network.timeline)
     return out.finish(timeline=network.timeline.to_json())
 
 

@@ -4,15 +4,17 @@ Its manifest is marked as running before anything else is written and as complet
 A later stage therefore never reads a mixture of two runs, and a stopped job is simply run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mainstay import __version__
 from mainstay.errors import InputError
+from mainstay.functions.sql import identifier
 from mainstay.models.contract import ModelContract
 from mainstay.operators.frames import concurrently
 from mainstay.sources.storage import count_matches, exists, read_json, write_json
@@ -37,7 +39,8 @@ class Results:
 
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromDDL(self.manifest["tables"][name])
-        return self.spark.read.schema(schema).parquet(table_path(self.folder, name)).selectExpr(*schema.names)
+        stored = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        return stored.selectExpr(*map(identifier, schema.names))
 
     def json(self, name: str) -> dict:
         return read_json(self.spark, f"{self.folder}/{name}.json")
@@ -73,12 +76,29 @@ class Output:
         _require_own_folder(spark, folder, job)
         self.spark, self.folder = spark, folder
         self._manifest = {"job": job, "version": __version__, "status": "running", "tables": {}}
+        self.measured: dict[str, dict] = {}
         self.json("manifest", self._manifest)
 
-    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table, and return it as written."""
-        self._manifest["tables"][name] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return write_parquet(rows, table_path(self.folder, name), partition_by)
+    def table(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        findable: Sequence[str] = (),
+        measures: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Write a Parquet table, and return it as written.
+
+        `measures` are SQL aggregates that the writing tasks take as the rows pass. They end up in `measured[name]`.
+        """
+        self._manifest["tables"][name] = ", ".join(f"{identifier(column)} {kind}" for column, kind in rows.dtypes)
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *(F.expr(sql).alias(measure) for measure, sql in measures.items()))
+        written = write_parquet(rows, table_path(self.folder, name), partition_by, findable)
+        if measures:
+            self.measured[name] = observation.get
+        return written
 
     def tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write independent tables at the same time."""
