@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.models.boosting import BoostingSettings
-from mainstay.models.contract import validate_panel
+from mainstay.models.contract import ModelContract, validate_panel
 from mainstay.models.forecast import PLANNING_MONTHS, break_forecast
+from mainstay.models.growing import BoostingSettings
 from mainstay.models.logistic import LogisticSettings
+from mainstay.models.losses import DISTRIBUTIONS, SurvivalLoss
 from mainstay.operators import planner, usage
 from mainstay.operators.budgets import BUDGET_PCTS
+from mainstay.operators.panel import repair_sign_offs
 from mainstay.operators.priority import PriorityPolicy
 from mainstay.plans import dataset, raw_layer, survival, validation, warehouse
-from mainstay.plans.baseline import backtest_baseline
+from mainstay.plans.baseline import backtest_baseline, backtest_stored_table
 from mainstay.plans.comparison import compare_models
 from mainstay.plans.late_reports import PanelStore
+from mainstay.plans.loss_selection import CANDIDATE_LOSSES, select_loss
 from mainstay.plans.network import Network
 from mainstay.plans.outputs import Results
+from mainstay.plans.pipe_records import pipe_breaks, pipe_profile, pipe_years
 from mainstay.plans.priority_history import PriorityHistory
 from mainstay.plans.regional import build_regional_dataset
 from mainstay.plans.repair_run import run_repair_priorities
@@ -33,6 +37,7 @@ from mainstay.plans.scoring import open_bundle, publish_priorities
 from mainstay.queries.catalog import all_queries
 from mainstay.schemas import DRIVER_RANKS, WATER_BREAKS, WATER_MAINS
 from mainstay.session import build_session
+from mainstay.sources.buckets import DEFAULT_BUCKETS
 from mainstay.sources.deliveries import read_drop_folder
 from mainstay.sources.raw import read_source
 from mainstay.sources.storage import read_json
@@ -50,7 +55,7 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD"}
 _LOCATION = "a Parquet path, a .csv file or glob, raw:<raw layer folder> or table:<catalog name>"
 _TREE_SETTINGS = {
     name: getattr(BoostingSettings, name)
-    for name in ("max_depth", "min_child_weight", "row_sample", "column_sample", "l2", "l1", "seed")
+    for name in ("max_depth", "min_child_weight", "row_sample", "column_sample", "l2", "l1", "seed", "passes_per_tree")
 }
 
 
@@ -80,6 +85,14 @@ BOOSTING = {
     "learning-rate": {"type": float, "default": BoostingSettings.learning_rate},
     **{name.replace("_", "-"): {"type": type(value), "default": value} for name, value in _TREE_SETTINGS.items()},
 }
+LOSS = {
+    "distribution": {"choices": list(DISTRIBUTIONS), "default": SurvivalLoss.distribution},
+    "scale": {"type": float, "default": SurvivalLoss.scale, "help": "spread of the log time to a break"},
+}
+SURVIVAL_DATA = {
+    "data": _required("output folder of label-survival"),
+    "contract": {"help": "a JSON model contract to use in place of the folder's own"},
+}
 SCORING = {
     "scoring-date": {**_TIME, "help": "the cutoff if left out"},
     "criticality-weight": {"type": float, "default": PriorityPolicy.criticality_weight},
@@ -89,6 +102,7 @@ DRIVERS = {"drivers": {"type": int, "default": len(DRIVER_RANKS), "help": "reaso
 REPORT = {"report": {"help": "where to write all rows, as CSV if this ends in .csv; only the first are shown"}}
 EXPECTED = "a JSON document that maps measures to their expected counts"
 PRIORITIES = {"priorities": _required("output folder of score")}
+BUCKETS = {"buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "parts of a stored table, of about 1 GB each"}}
 ARRIVALS = {
     "input": _required("folder in which Parquet files arrive"),
     "files-per-batch": {"type": int},
@@ -119,8 +133,20 @@ def _warehouse(spark: SparkSession, args: Args) -> warehouse.Warehouse:
     return warehouse.Warehouse(spark, args.warehouse, args.prefix)
 
 
+def _loss(option: str) -> SurvivalLoss:
+    distribution, _, scale = option.partition(":")
+    return SurvivalLoss(distribution, float(scale or SurvivalLoss.scale))
+
+
+def _survival_data(spark: SparkSession, args: Args) -> survival.SurvivalData:
+    contract = ModelContract.from_json(read_json(spark, args.contract)) if args.contract else None
+    return survival.SurvivalData.of(Results.open(spark, args.data), contract)
+
+
 def _boosting(args: Args) -> BoostingSettings:
     trees = {name: getattr(args, name) for name in _TREE_SETTINGS}
+    if "distribution" in args:
+        trees["loss"] = SurvivalLoss(args.distribution, args.scale)
     return BoostingSettings(learning_rate=args.learning_rate, max_rounds=args.rounds, patience=args.patience, **trees)
 
 
@@ -199,6 +225,12 @@ def _build_curated(spark: SparkSession, args: Args) -> None:
     _show(layers.curated.table("annual_summary"))
 
 
+@_command("refresh-layers", NETWORK, WAREHOUSE)
+def _refresh_layers(spark: SparkSession, args: Args) -> None:
+    """Rebuild the staging and curated layers. If that fails, readers keep the last complete version of each table."""
+    warehouse.refresh_layers(_network(spark, args), _warehouse(spark, args))
+
+
 @_command("test-layers", NETWORK, WAREHOUSE, NOW)
 def _test_layers(spark: SparkSession, args: Args) -> int:
     """Run the data-quality tests on the staging and curated layers."""
@@ -223,18 +255,26 @@ def _rule_score(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "train-baseline",
-    DATASET,
     OUTPUT,
     {
+        "dataset": {"help": "output folder of build-dataset"},
+        "features": {"help": "or any feature table: a Parquet path, a .csv file or table:<catalog name>"},
+        "contract": {"help": "the JSON model contract of that table"},
         "c": {"type": float, "default": LogisticSettings.c, "help": "inverse strength of the L2 penalty"},
         "balanced": {"action": "store_true", "help": "give both classes the same total weight"},
         "budget-pcts": {"type": float, "nargs": "+", "default": BUDGET_PCTS, "help": "percent of pipes to inspect"},
     },
 )
 def _train_baseline(spark: SparkSession, args: Args) -> None:
-    """Train and backtest the logistic baseline."""
-    settings = LogisticSettings(args.c, args.balanced)
-    backtest_baseline(Results.open(spark, args.dataset), args.output, settings, args.budget_pcts)
+    """Train and backtest the logistic baseline, on a built dataset or on your own feature table."""
+    options = (args.output, LogisticSettings(args.c, args.balanced), args.budget_pcts)
+    if args.features and args.contract and not args.dataset:
+        backtest_stored_table(spark, args.features, args.contract, *options)
+    elif args.dataset and not args.features and not args.contract:
+        stored = Results.open(spark, args.dataset)
+        backtest_baseline(stored.table("feature_panel"), stored.contract, *options)
+    else:
+        raise InputError("give either --dataset, or both --features and --contract")
 
 
 @_command("label-survival", DATASET, OUTPUT)
@@ -243,16 +283,46 @@ def _label_survival(spark: SparkSession, args: Args) -> None:
     survival.build_survival_data(Results.open(spark, args.dataset), args.output)
 
 
+@_command(
+    "label-instants",
+    NETWORK,
+    OUTPUT,
+    {"instants": {"help": "a Parquet table of asset_id and as_of_date; the repairs' sign-offs if left out"}},
+)
+def _label_instants(spark: SparkSession, args: Args) -> None:
+    """Build survival training rows for any pipes and prediction instants."""
+    network = _network(spark, args)
+    if args.instants:
+        instants = spark.read.parquet(args.instants)
+    else:
+        instants = repair_sign_offs(network.matched("status_updated_date"), args.cutoff)
+    survival.build_survival_rows(instants, network.assets, network.breaks, args.cutoff, args.output)
+
+
+@_command(
+    "select-loss",
+    SURVIVAL_DATA,
+    OUTPUT,
+    BOOSTING,
+    {"candidates": {"type": _loss, "nargs": "+", "default": CANDIDATE_LOSSES, "metavar": "DISTRIBUTION:SCALE"}},
+)
+def _select_loss(spark: SparkSession, args: Args) -> None:
+    """Choose the survival model's error distribution and scale, and train the bundle `model` under them."""
+    selection = select_loss(_survival_data(spark, args), args.output, args.candidates, _boosting(args))
+    print(*selection.json("candidates"), sep="\n")
+
+
 @_command(
     "train-survival",
-    {"data": _required("output folder of label-survival")},
+    SURVIVAL_DATA,
     OUTPUT,
     BOOSTING,
+    LOSS,
     {"strict": {"action": "store_true", "help": "let no label come from the period being scored"}},
 )
 def _train_survival(spark: SparkSession, args: Args) -> None:
-    """Train, calibrate and backtest the survival model, and save it as a bundle."""
-    survival.backtest_survival(Results.open(spark, args.data), args.output, _boosting(args), args.strict)
+    """Train, calibrate and backtest the survival model, and save it as a bundle. A stopped fit goes on."""
+    survival.backtest_survival(_survival_data(spark, args), args.output, _boosting(args), args.strict)
 
 
 @_command("score", NETWORK, BUNDLE, OUTPUT, SCORING, DRIVERS)
@@ -280,7 +350,7 @@ def _add_to_history(spark: SparkSession, args: Args) -> None:
     REPORT,
     {
         "months": {"type": int, "nargs": "+", "default": PLANNING_MONTHS, "help": "the planning horizons"},
-        "scale": {"type": float, "default": 1.0, "help": "spread of the log time to a break"},
+        "scale": {"type": float, "help": "spread of the log time to a break; the bundle's own if left out"},
     },
 )
 def _forecast(spark: SparkSession, args: Args) -> None:
@@ -289,7 +359,7 @@ def _forecast(spark: SparkSession, args: Args) -> None:
     _report(break_forecast(snapshot, model, horizon_months=args.months, scale=args.scale), args)
 
 
-@_command("run", NETWORK, OUTPUT, BOOSTING, SCORING)
+@_command("run", NETWORK, OUTPUT, BOOSTING, LOSS, SCORING)
 def _run(spark: SparkSession, args: Args) -> None:
     """Go from the raw sources to a freshly trained repair list, continuing after the last finished stage."""
     policy = PriorityPolicy(args.criticality_weight)
@@ -322,21 +392,19 @@ def _work_list(spark: SparkSession, args: Args) -> None:
 def _show_pipe(spark: SparkSession, args: Args) -> None:
     """Spot-check one pipe: its break records, its panel rows and its place on the repair list."""
     stored = Results.open(spark, args.dataset)
-    breaks, panel = stored.table("breaks"), stored.table("feature_panel")
-    own_breaks = breaks.where(breaks.related_asset_id == args.asset_id).orderBy(breaks.incident_date.desc())
-    _report(own_breaks.select("event_id", "incident_date", "event_disposition", "break_nature", "break_cause"), args)
-    _show(panel.where(panel.asset_id == args.asset_id).orderBy("as_of_date"))
+    shown = ("event_id", "incident_date", "event_disposition", "break_nature", "break_cause")
+    _report(pipe_breaks(stored, args.asset_id).select(*shown), args)
+    _show(pipe_years(stored, args.asset_id))
     if args.priorities:
-        priorities = Results.open(spark, args.priorities).table("priorities")
-        priorities.where(priorities.asset_id == args.asset_id).show(vertical=True, truncate=False)
+        pipe_profile(Results.open(spark, args.priorities), args.asset_id).show(vertical=True, truncate=False)
 
 
-@_command("refresh-panel", NETWORK, OUTPUT, REPORT)
+@_command("refresh-panel", NETWORK, OUTPUT, BUCKETS, REPORT)
 def _refresh_panel(spark: SparkSession, args: Args) -> None:
     """Merge break records into a stored feature panel. The first run creates it."""
     network = _network(spark, args)
-    store = PanelStore(network.assets, args.output, network.timeline)
-    if store.panel.next_version():
+    store = PanelStore(network.assets, args.output, network.timeline, args.buckets)
+    if store.panel.is_loaded:
         _report(store.refresh(network.raw_events), args)
     else:
         store.initialize(network.raw_events)
@@ -348,17 +416,17 @@ def _publish_usage_views(spark: SparkSession, args: Args) -> None:
     _show(warehouse.refresh_monitoring(_warehouse(spark, args), warehouse.usage_logs_in(spark, args.logs), args.now))
 
 
-@_command("watch-spend", ARRIVALS, OUTPUT, {"limit": {"type": float, "default": usage.DAILY_CREDIT_LIMIT}})
+@_command("watch-spend", ARRIVALS, OUTPUT, BUCKETS, {"limit": {"type": float, "default": usage.DAILY_CREDIT_LIMIT}})
 def _watch_spend(spark: SparkSession, args: Args) -> None:
     """Keep the daily spend alerts current as metering files arrive."""
-    watch_spend(spark, _arrivals(args), args.output, args.limit).awaitTermination()
+    watch_spend(spark, _arrivals(args), args.output, args.limit, args.buckets).awaitTermination()
 
 
-@_command("watch-breaks", REGISTER, ARRIVALS, OUTPUT, {"scoring-date": {**_TIME, "default": Timeline.cutoff}})
+@_command("watch-breaks", REGISTER, ARRIVALS, OUTPUT, BUCKETS, {"scoring-date": {**_TIME, "default": Timeline.cutoff}})
 def _watch_breaks(spark: SparkSession, args: Args) -> None:
     """Keep the classified break log and the pipes' histories current as reports arrive."""
     register = read_source(spark, args.mains, WATER_MAINS)
-    watch_histories(register, _arrivals(args), args.output, args.scoring_date).awaitTermination()
+    watch_histories(register, _arrivals(args), args.output, args.scoring_date, args.buckets).awaitTermination()
 
 
 @_command(

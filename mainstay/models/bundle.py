@@ -1,4 +1,4 @@
-"""Saved models. A bundle is a folder of three small tables: the encoding, the trees and the calibrators."""
+"""Saved models. A bundle is a folder of small tables: the encoding, the trees, their loss and the calibrators."""
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from mainstay.errors import InputError
 from mainstay.models.calibration import Calibrator, with_calibrated_risks
 from mainstay.models.encoding import MAX_MODEL_ROWS, Feature
+from mainstay.models.losses import SurvivalLoss
 from mainstay.models.trees import Forest, Node, Tree, gain_importance, with_raw_risks
 from mainstay.operators.frames import collect_bounded, concurrently, literal_table
 from mainstay.schemas import TABLE_SCHEMAS
+from mainstay.sources.storage import exists
 from mainstay.sources.tables import read_table, table_path, write_parquet
 
 
@@ -46,12 +48,21 @@ def _load_trees(spark: SparkSession, folder: str) -> list[Tree]:
     return list(trees.values())
 
 
+def _load_loss(spark: SparkSession, folder: str) -> SurvivalLoss:
+    """A bundle that names no loss was fitted under the standard normal one."""
+    if not exists(spark, table_path(folder, "model_loss")):
+        return SurvivalLoss()
+    if len(rows := _load(spark, folder, "model_loss")) != 1:
+        raise InputError(f"the bundle in {folder} must name exactly one loss")
+    return SurvivalLoss(**rows[0])
+
+
 def load_forest(spark: SparkSession, folder: str) -> Forest:
     features, trees = concurrently(spark, lambda: load_features(spark, folder), lambda: _load_trees(spark, folder))
     split_on = {node.feature_name for tree in trees for node in tree.values() if not node.is_leaf}
     if unknown := sorted(split_on - {feature.feature_name for feature in features}):
         raise InputError(f"the trees in {folder} split on features that its encoding lacks: {unknown}")
-    return Forest(features, trees)
+    return Forest(features, trees, _load_loss(spark, folder))
 
 
 def load_model(spark: SparkSession, folder: str) -> SurvivalModel:
@@ -72,8 +83,12 @@ def save_features(spark: SparkSession, folder: str, features: Sequence[Feature])
 
 def save_forest(spark: SparkSession, folder: str, forest: Forest) -> None:
     nodes = [(index, path, *astuple(node)) for index, tree in enumerate(forest.trees) for path, node in tree.items()]
-    save_features(spark, folder, forest.features)
-    _save(spark, folder, "model_trees", nodes)
+    concurrently(
+        spark,
+        lambda: save_features(spark, folder, forest.features),
+        lambda: _save(spark, folder, "model_trees", nodes),
+        lambda: _save(spark, folder, "model_loss", [astuple(forest.loss)]),
+    )
 
 
 def save_model(spark: SparkSession, folder: str, model: SurvivalModel) -> None:

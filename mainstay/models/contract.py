@@ -1,5 +1,7 @@
 """The model contract: which columns a model may see, what it predicts, and which years are in each split."""
 
+import hashlib
+import json
 from dataclasses import asdict, dataclass, field, fields
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from mainstay.errors import ContractError
-from mainstay.functions.sql import array, literal
+from mainstay.functions.sql import array, identifier, literal
 from mainstay.operators.frames import aggregate, collect_bounded, literal_table
 from mainstay.operators.panel import SURVIVAL_COLUMNS
 from mainstay.schemas import CATEGORICAL_INPUTS, MODEL_INPUTS, PANEL_KEY, SPLITS, TARGET
@@ -16,25 +18,37 @@ from mainstay.timeline import Timeline
 
 # These describe a pipe as it is today, so as inputs for past years they would leak the outcome.
 PRESENT_DAY_COLUMNS = ("condition_score", "cleaned")
+_NEVER_INPUTS = (*PRESENT_DAY_COLUMNS, *SURVIVAL_COLUMNS, "label_lower_bound", "label_upper_bound")
+_REQUIRED_ENTRIES = ("identifiers", "inputs", "target", "split_years")
 
 
 @dataclass(frozen=True)
 class ModelContract:
-    """An unsound contract cannot be constructed."""
+    """An unsound contract cannot be constructed.
+
+    The identifiers are `as_of_date`, the pipe's id under any name, and any others after that. `split` names the column
+    that says train, validation or test. Inputs are numbers unless they are among the `categorical_inputs`.
+    """
 
     identifiers: tuple[str, ...] = PANEL_KEY
     inputs: tuple[str, ...] = MODEL_INPUTS
     target: str = TARGET
     split_years: dict[str, list[int]] = field(default_factory=lambda: Timeline().split_years)
     prohibited_inputs: tuple[str, ...] = PRESENT_DAY_COLUMNS
+    split: str = "split"
+    categorical_inputs: tuple[str, ...] = CATEGORICAL_INPUTS
 
     def __post_init__(self):
-        if "as_of_date" not in self.identifiers:
-            raise ContractError("as_of_date must be one of the identifiers")
-        if not self.inputs or len(set(self.inputs)) < len(self.inputs):
+        # Spark resolves names in any case, so they are compared that way.
+        roles, inputs = (*self.identifiers, self.target, self.split), {name.lower() for name in self.inputs}
+        if "as_of_date" not in self.identifiers or len(self.identifiers) < 2:
+            raise ContractError("the identifiers must hold as_of_date and the pipe's id")
+        if len({name.lower() for name in roles}) < len(roles):
+            raise ContractError(f"identifiers, target and split must be different columns: {list(roles)}")
+        if not inputs or len(inputs) < len(self.inputs):
             raise ContractError(f"inputs are repeated or there are none: {list(self.inputs)}")
-        barred = {*self.identifiers, self.target, "split", *self.prohibited_inputs}
-        if prohibited := sorted(barred.union(PRESENT_DAY_COLUMNS, SURVIVAL_COLUMNS).intersection(self.inputs)):
+        barred = (*roles, *self.standard_names.values(), *self.prohibited_inputs, *_NEVER_INPUTS)
+        if prohibited := sorted(inputs.intersection(map(str.lower, barred))):
             raise ContractError(f"prohibited inputs: {prohibited}")
         if set(self.split_years) != set(SPLITS) or not all(self.split_years.values()):
             raise ContractError(f"the splits must be {list(SPLITS)}, each with years: {self.split_years}")
@@ -46,19 +60,44 @@ class ModelContract:
 
     @classmethod
     def from_json(cls, saved: dict) -> "ModelContract":
-        names = [entry.name for entry in fields(cls)]
-        if missing := [name for name in names if name not in saved]:
+        """Read a contract. Entries that only describe it are ignored."""
+        if missing := [name for name in _REQUIRED_ENTRIES if name not in saved]:
             raise ContractError(f"the contract lacks entries: {missing}")
+        names = [entry.name for entry in fields(cls) if entry.name in saved]
         return cls(**{name: tuple(saved[name]) if isinstance(saved[name], list) else saved[name] for name in names})
 
+    @property
+    def fingerprint(self) -> str:
+        return hashlib.sha256(json.dumps(self.to_json(), sort_keys=True).encode()).hexdigest()
+
+    @property
+    def standard_names(self) -> dict[str, str]:
+        """The names by which the operators know the pipe's id, the target and the split."""
+        pipe_id = next(name for name in self.identifiers if name != "as_of_date")
+        return {pipe_id: "asset_id", self.target: TARGET, self.split: "split"}
+
+    @property
+    def numeric_columns(self) -> list[str]:
+        return [*(name for name in self.inputs if name not in self.categorical_inputs), self.target]
+
     def require_columns(self, rows: DataFrame) -> None:
         """Refuse a table that lacks a column of the contract, or holds text where a number belongs."""
-        needed = (*self.identifiers, *self.inputs, self.target, "split")
+        needed = (*self.identifiers, *self.inputs, self.target, self.split)
         if absent := [name for name in needed if name not in rows.columns]:
             raise ContractError(f"absent columns: {absent}")
-        numeric = (name for name in self.inputs if name not in CATEGORICAL_INPUTS)
-        if wrong := [name for name in numeric if not isinstance(rows.schema[name].dataType, NumericType)]:
-            raise ContractError(f"inputs that are not numeric: {wrong}")
+        if wrong := [name for name in self.numeric_columns if not isinstance(rows.schema[name].dataType, NumericType)]:
+            raise ContractError(f"columns that are not numeric: {wrong}")
+
+    def standardize(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The contract's columns and some `others`, with standard names, categories as text, and null for NaN."""
+        self.require_columns(rows)
+        roles = (*self.identifiers, self.split, self.target)
+        forms = ("string({})" if name in self.categorical_inputs else "nanvl(double({}), NULL)" for name in self.inputs)
+        return rows.selectExpr(
+            *(f"{identifier(name)} AS {identifier(self.standard_names.get(name, name))}" for name in roles),
+            *(f"{form.format(name)} AS {name}" for form, name in zip(forms, map(identifier, self.inputs))),
+            *others,
+        )
 
 
 class SplitVerdict(NamedTuple):
@@ -81,18 +120,19 @@ _VERDICT_SCHEMA = (
 
 def _yearly_counts(panel: DataFrame, contract: ModelContract) -> list[dict]:
     """Per year and known split, its rows, labels and rows with a bad key. One shuffle by key finds them all."""
-    counted = {"rows": "true", "positives": f"{contract.target} = 1", "negatives": f"{contract.target} = 0"}
+    target = identifier(contract.target)
+    counted = {"rows": "true", "positives": f"{target} = 1", "negatives": f"{target} = 0"}
     keys = aggregate(
         panel,
-        contract.identifiers,
+        list(map(identifier, contract.identifiers)),
         copies="count(*)",
         **{
-            f"{split}_{name}": f"count_if(split = {literal(split)} AND {test})"
+            f"{split}_{name}": f"count_if(string({identifier(contract.split)}) = {literal(split)} AND {test})"
             for split in SPLITS
             for name, test in counted.items()
         },
     )
-    bad_key = " OR ".join(["copies > 1", *(f"{name} IS NULL" for name in contract.identifiers)])
+    bad_key = " OR ".join(["copies > 1", *(f"{identifier(name)} IS NULL" for name in contract.identifiers)])
     per_split = array(
         f"named_struct('split', {literal(split)}, 'bad_keys', sum(IF({bad_key}, {split}_rows, 0)), "
         + ", ".join(f"{literal(name)}, sum({split}_{name})" for name in counted)

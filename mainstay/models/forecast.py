@@ -18,11 +18,12 @@ def break_forecast(
     model: SurvivalModel,
     by: Sequence[str] = ("pressure_zone", "material"),
     horizon_months: Sequence[int] = PLANNING_MONTHS,
-    scale: float = 1.0,
+    scale: float | None = None,
 ) -> DataFrame:
     """Per group and horizon, how many pipes are expected to break at least once: the sum of their risks.
 
     Null is a group value like any other. The calibrated sum is null for a horizon that the model has no calibrator for.
+    Without a `scale`, the model's own applies.
     """
     raw = with_raw_risks(snapshot, model.forest, sorted({*horizon_months, *model.calibrators}), scale)
     horizons = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.functions.probability import sigmoid
-from mainstay.functions.sql import literal, total
+from mainstay.functions.sql import identifier, literal, total
 from mainstay.models.design import Curvature, Design, LossSums
 from mainstay.models.encoding import INTERCEPT, Feature, by_input, fit_encoding, varying
 from mainstay.models.fitting import Blocks, minimize
@@ -45,7 +45,7 @@ def fit_logistic(
     A few pipes with thousands of breaks make the problem so ill-conditioned that MLlib's L-BFGS needs
     hundreds of passes over the rows. Newton's method needs about ten.
     """
-    rows = rows.selectExpr(*inputs, TARGET)
+    rows = rows.selectExpr(*map(identifier, inputs), TARGET)
     count, positives = rows.selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
     if not 0 < positives < count:
         raise InputError("a logistic model needs rows of both classes")
@@ -79,22 +79,23 @@ def _with_category_term(rows: DataFrame, levels: Sequence[Feature], column: str)
     if_absent = sum(level.logit_weight * level.scaled(0.0) for level in levels)
     if_null = math.fsum(effect for level, (category, effect) in zip(levels, effects) if category == level.fill_text)
     name = levels[0].source_feature
-    table = F.broadcast(literal_table(rows.sparkSession, effects, f"{name} string, {column} double"))
+    table = F.broadcast(literal_table(rows.sparkSession, effects, f"{identifier(name)} string, {column} double"))
     term = f"({literal(if_absent)} + IF({name} IS NULL, {literal(if_null)}, coalesce({column}, 0)))"
     return rows.join(table, name, "left"), term
 
 
 def with_model_score(rows: DataFrame, model: Sequence[Feature]) -> DataFrame:
-    """Add the probability of a break within 12 months."""
+    """Add the probability that the model's target is 1."""
     categories = by_input(feature for feature in model if feature.feature_kind == "category")
     looked_up = {name: levels for name, levels in categories.items() if len(levels) > MAX_INLINE_CATEGORIES}
     in_tables = {level for levels in looked_up.values() for level in levels}
     inline = (feature for feature in model if feature not in in_tables)
     joined, terms = rows, [f"{literal(feature.logit_weight)} * {feature.sql}" for feature in inline]
-    for name, levels in looked_up.items():
-        joined, term = _with_category_term(joined, levels, f"_effect_of_{name}")
+    for number, levels in enumerate(looked_up.values()):
+        joined, term = _with_category_term(joined, levels, f"_effect_{number}")
         terms.append(term)
-    return derive(joined, model_score=sigmoid(total(terms))).select(*rows.drop("model_score").columns, "model_score")
+    kept = map(identifier, rows.drop("model_score").columns)
+    return derive(joined, model_score=sigmoid(total(terms))).select(*kept, "model_score")
 
 
 def coefficient_table(spark: SparkSession, model: Sequence[Feature]) -> DataFrame:

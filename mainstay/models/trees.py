@@ -1,7 +1,7 @@
-"""Scoring with survival trees. Their leaves add up to the margin: the log of the median days to a break."""
+"""Scoring with survival trees. Their leaves add up to the margin: the predicted log of the days to a break."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.functions.durations import DAYS_PER_MONTH
 from mainstay.functions.probability import clip
-from mainstay.functions.sql import literal
+from mainstay.functions.sql import identifier, literal
 from mainstay.models.encoding import Feature
-from mainstay.models.normal import normal_cdf
+from mainstay.models.losses import SurvivalLoss
 from mainstay.operators.frames import aggregate
 from mainstay.schemas import HORIZON_MONTHS
 
@@ -38,10 +38,11 @@ Tree = dict[str, Node]
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees, and the encoding whose features they split on."""
+    """Trees, the encoding whose features they split on, and the loss under which they were fitted."""
 
     features: list[Feature]
     trees: list[Tree]
+    loss: SurvivalLoss = SurvivalLoss()
 
     @property
     def used_features(self) -> list[Feature]:
@@ -77,15 +78,14 @@ def _tree_values(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def with_raw_risks(
-    rows: DataFrame, forest: Forest, horizon_months: Sequence[int] = HORIZON_MONTHS, scale: float = 1.0
+    rows: DataFrame, forest: Forest, horizon_months: Sequence[int] = HORIZON_MONTHS, scale: float | None = None
 ) -> DataFrame:
-    """Add the margin, the median time to a break and the raw risk per horizon, for a log-normal time of some scale.
+    """Add the margin, the median time to a break and the raw risk per horizon, under the forest's own loss.
 
-    A horizon is measured in calendar days from `as_of_date`, so leap years count. As an expression, a
-    forest would outgrow generated code, so it runs on Arrow batches.
+    A `scale` replaces the fitted one, to ask what if. A horizon is measured in calendar days from `as_of_date`, so leap
+    years count. As an expression, a forest would outgrow generated code, so it runs on Arrow batches.
     """
-    if not 0 < scale < float("inf"):
-        raise InputError(f"the scale must be positive, not {scale}")
+    loss = forest.loss if scale is None else replace(forest.loss, scale=scale)
     if min(horizon_months, default=0) < 1 or len(set(horizon_months)) < len(horizon_months):
         raise InputError(f"horizons must be positive and distinct: {list(horizon_months)}")
     features, inputs, trees = forest.used_features, forest.used_inputs, forest.trees
@@ -95,13 +95,13 @@ def with_raw_risks(
     def predict(*columns: pa.Array) -> pa.Array:
         values = encode_batch(features, dict(zip(inputs, columns)))
         margin = sum((_tree_values(tree, values) for tree in trees), np.zeros(len(columns[0])))
-        within = [normal_cdf((np.log(days.to_numpy()) - margin) / scale) for days in columns[len(inputs) :]]
+        within = [loss.risk(np.log(days.to_numpy()), margin) for days in columns[len(inputs) :]]
         return pa.StructArray.from_arrays([margin, *within], ["margin", *risks])
 
     horizons = (F.expr(f"datediff(add_months(date(as_of_date), {n}), date(as_of_date))") for n in horizon_months)
-    median_days = f"exp({clip('_predicted.margin', -MAX_LOG_DAYS, MAX_LOG_DAYS)})"
+    median_days = f"exp({clip(f'_predicted.margin + {literal(loss.median_error)}', -MAX_LOG_DAYS, MAX_LOG_DAYS)})"
     return rows.withColumn("_predicted", predict(*inputs, *horizons)).selectExpr(
-        *rows.columns,
+        *map(identifier, rows.columns),
         "_predicted.margin",
         f"{median_days} AS predicted_median_days",
         f"{median_days} / {literal(DAYS_PER_MONTH)} AS predicted_median_months",
@@ -109,6 +109,16 @@ def with_raw_risks(
     )
 
 
+def with_row_losses(scored: DataFrame, loss: SurvivalLoss) -> DataFrame:
+    """Add the `loss` of each survival row's `margin`."""
+
+    @F.arrow_udf("double")
+    def row_losses(*columns: pa.Array) -> pa.Array:
+        return pa.array(loss(*(column.to_numpy(zero_copy_only=False) for column in columns))[0])
+
+    return scored.withColumn("loss", row_losses(F.ln("duration_days"), "event_observed", "margin"))
+
+
 def gain_importance(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per model input, the mean split gain of each of its encoded features, summed and ranked."""
     splits = aggregate(nodes.where("NOT is_leaf"), ["feature_name"], mean_gain="avg(gain)", splits="count(*)")

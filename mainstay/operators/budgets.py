@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
@@ -26,9 +26,13 @@ def within_budget(rank: str, size: str, pct: float) -> str:
     return f"({rank} - 1) * 100 < {size} * {pct:g}"
 
 
+def _riskiest_first(score: str) -> list[Column]:
+    return [F.desc(score), F.col("asset_id").cast("string")]
+
+
 def rank_by_date(rows: DataFrame, score: str, rank: str = "annual_rank") -> DataFrame:
     """Rank each date's pipes by falling score, then by id as text, and add `annual_asset_count`."""
-    return with_rank(rows, [F.desc(score), "asset_id"], ["as_of_date"], rank, "annual_asset_count")
+    return with_rank(rows, _riskiest_first(score), ["as_of_date"], rank, "annual_asset_count")
 
 
 def prediction_table(scored: DataFrame, budget_pcts: Sequence[float] = BUDGET_PCTS) -> DataFrame:
@@ -51,7 +55,7 @@ def _leaders(scored: DataFrame, score: str, label: str, cohort: list[str], pct:
     floor = f"percentile_approx({score}, {literal(level)}, {SKETCH_ACCURACY})"
     cohorts = aggregate(scored, cohort, pipes="count(*)", positives=f"count_if({label} = 1)", _floor=floor)
     leaders = scored.select(*cohort, "asset_id", score, label).join(F.broadcast(cohorts), cohort)
-    return with_rank(checkpoint(leaders.where(f"{score} >= _floor")), [F.desc(score), "asset_id"], cohort)
+    return with_rank(checkpoint(leaders.where(f"{score} >= _floor")), _riskiest_first(score), cohort)
 
 
 def budget_yield(

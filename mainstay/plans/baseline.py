@@ -1,55 +1,92 @@
-"""Train the logistic baseline on past years and backtest it on later ones."""
+"""Train the logistic baseline on past years and backtest it on later ones, on any table that has a model contract."""
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
-from mainstay.functions.sql import literal, literals
+from pyspark.sql import DataFrame, SparkSession
+
+from mainstay.errors import InputError
+from mainstay.functions.sql import identifier, literal, literals
 from mainstay.models.bundle import save_features
-from mainstay.models.contract import require_valid_panel
+from mainstay.models.contract import ModelContract, require_valid_panel
 from mainstay.models.logistic import LogisticSettings, coefficient_table, fit_logistic, with_model_score
 from mainstay.operators.budgets import BUDGET_PCTS, budget_yield, prediction_table, require_budgets
 from mainstay.operators.compare import fingerprint
-from mainstay.operators.frames import collect_bounded, concurrently, map_concurrently, union_all
+from mainstay.operators.frames import collect_bounded, concurrently, derive, map_concurrently, union_all
 from mainstay.operators.metrics import classifier_report
 from mainstay.plans.outputs import Output, Results
-from mainstay.schemas import FITTING_SPLITS, PANEL_KEY, TARGET
+from mainstay.schemas import FITTING_SPLITS, TARGET
+from mainstay.sources.storage import count_matches, read_json, scratch_table
 
 
 def backtest_baseline(
-    dataset: Results,
+    features: DataFrame,
+    contract: ModelContract,
     output: str,
     settings: LogisticSettings = LogisticSettings(),
     budget_pcts: Sequence[float] = BUDGET_PCTS,
 ) -> Results:
     """Score validation and test, each with a model fitted only on the splits before it.
 
-    Writes `predictions`, `metrics.json`, `coefficients.csv` and the final model, which `load_features` reads.
+    The table is held against the contract first, and no column outside the contract reaches a fit. Writes `predictions`
+    under the contract's names, `metrics.json`, `coefficients.csv` and the final model, which `load_features` reads.
     """
     require_budgets(budget_pcts)
-    spark, contract, panel = dataset.spark, dataset.contract, dataset.table("feature_panel")
-    split_rows = require_valid_panel(panel, contract)
-    out = Output(spark, output, "baseline_backtest")
+    spark, split_rows = features.sparkSession, require_valid_panel(features, contract)
+    out, panel = Output(spark, output, "baseline_backtest"), contract.standardize(features)
 
     fitting_rows = {split: panel.where(f"split IN ({literals(seen)})") for split, seen in FITTING_SPLITS.items()}
     models = map_concurrently(spark, partial(fit_logistic, inputs=contract.inputs, settings=settings), fitting_rows)
-    scored = union_all(
-        with_model_score(panel.where(f"split = {literal(split)}"), model).selectExpr(
-            *PANEL_KEY, "split", TARGET, f"{literal('+'.join(FITTING_SPLITS[split]))} AS model_fitted_on", "model_score"
-        )
-        for split, model in models.items()
-    )
-    predictions = out.table("predictions", prediction_table(scored, budget_pcts), ["split"])
+
+    def scored(split: str) -> DataFrame:
+        rows, fitted_on = panel.where(f"split = {literal(split)}"), literal("+".join(FITTING_SPLITS[split]))
+        return with_model_score(derive(rows, model_fitted_on=fitted_on), models[split]).drop(*contract.inputs)
+
+    ranked = prediction_table(union_all(map(scored, models)), budget_pcts)
+    own_names = {standard: own for own, standard in contract.standard_names.items()}
+    renamed = ranked.toDF(*(own_names.get(name, name) for name in ranked.columns))
+    predictions = out.table("predictions", renamed, [contract.split]).toDF(*ranked.columns)
     budgets = partial(budget_yield, predictions, "model_score", TARGET, ["split"], budget_pcts)
-    quality, yields, panel_print, *_ = concurrently(
+    quality, yields, table_print, *_ = concurrently(
         spark,
         lambda: collect_bounded(classifier_report(predictions), "the metrics"),
         lambda: collect_bounded(budgets(), "the budgets"),
-        lambda: fingerprint(panel),
+        lambda: fingerprint(features),
         lambda: save_features(spark, output, models["test"]),
         lambda: out.csv("coefficients", coefficient_table(spark, models["test"]).coalesce(1)),
     )
     out.json("metrics", {"quality": quality, "budgets": yields})
-    inputs = {"feature_panel": panel_print, "model_contract": hashlib.sha256(repr(contract).encode()).hexdigest()}
+    out.json("model_contract", contract.to_json())
+    inputs = {"feature_panel": table_print, "model_contract": contract.fingerprint}
     return out.finish(settings=asdict(settings), inputs=inputs, rows_per_split=split_rows)
+
+
+def read_feature_table(spark: SparkSession, location: str, contract: ModelContract) -> DataFrame:
+    """Open `table:<catalog name>`, a Parquet path, or CSV with a header and ISO dates, which the contract types.
+
+    Ids in CSV stay text, and a cell that is not of its type fails the read.
+    """
+    if location.startswith("table:"):
+        return spark.table(location.removeprefix("table:"))
+    if not count_matches(spark, location):
+        raise InputError(f"{location} does not exist")
+    if not location.lower().endswith(".csv"):
+        return spark.read.parquet(location)
+    text = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    kinds = {"as_of_date": "TIMESTAMP_NTZ", **dict.fromkeys(contract.numeric_columns, "DOUBLE")}
+    typed = {name: f"CAST({identifier(name)} AS {kind})" for name, kind in kinds.items() if name in text.columns}
+    return scratch_table(derive(text, **typed), "features")
+
+
+def backtest_stored_table(
+    spark: SparkSession,
+    features: str,
+    contract: str,
+    output: str,
+    settings: LogisticSettings = LogisticSettings(),
+    budget_pcts: Sequence[float] = BUDGET_PCTS,
+) -> Results:
+    """`backtest_baseline` from the location of a feature table and the path of its JSON contract."""
+    terms = ModelContract.from_json(read_json(spark, contract))
+    return backtest_baseline(read_feature_table(spark, features, terms), terms, output, settings, budget_pcts)

@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from mainstay.models.boosting import BoostingSettings
+from mainstay.models.growing import BoostingSettings
 from mainstay.plans.warehouse import Warehouse
 from mainstay.sources.storage import scratch_folder
 
 REPORT_TIME = datetime(2026, 9, 30, 18)
-# Full steps reach the lowest validation loss in far fewer rounds than the jobs' default. The stopping rule is the same.
-QUERY_BOOSTING = BoostingSettings(learning_rate=1.0)
+# Long steps give up about 1% of validation loss against the jobs' default, for a twentieth of the rounds.
+QUERY_BOOSTING = BoostingSettings(learning_rate=0.7)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -165,6 +165,7 @@ TABLE_SCHEMAS = {
         "leaf_value double, cover double, gain double"
     ),
     "model_calibrators": "horizon_months bigint, slope double, intercept double",
+    "model_loss": "distribution string, scale double",
     "warehouse_metering": (
         "start_time timestamp_ntz, warehouse_name string, credits_used_compute decimal(18,9), "
         "credits_used_cloud_services decimal(18,9), credits_used decimal(18,9)"

@@ -3,14 +3,17 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from mainstay import cli
 from mainstay.errors import InputError
-from mainstay.models.boosting import BoostingSettings
 from mainstay.models.bundle import load_features, load_model
+from mainstay.models.growing import BoostingSettings
 from mainstay.models.logistic import with_model_score
+from mainstay.models.losses import SurvivalLoss
 from mainstay.operators.compare import fingerprint
 from mainstay.operators.frames import derive
 from mainstay.plans import dataset, repair_run, survival, validation
@@ -19,7 +22,7 @@ from mainstay.plans.outputs import Output, Results
 from mainstay.schemas import PANEL_KEY, RISK_COLUMNS, WATER_BREAKS
 from mainstay.sources.storage import checkpoint
 from mainstay.sources.tables import read_csv, table_path, write_csv, write_parquet
-from tests.support import assert_same_rows, data_dir, network_of, pipe, raw_table, report, roc_auc
+from tests.support import assert_same_rows, data_dir, jobs_started_by, network_of, pipe, raw_table, report, roc_auc
 
 
 def run(command, **options):
@@ -81,6 +84,8 @@ def test_the_dataset_is_written_twice_over_with_its_documents(spark, chain, stag
         assert_same_rows(read_csv(spark, f"{built.folder}/{name}.csv", table.schema), table.replace("", None))
         assert built.json("checksums")[name] == fingerprint(table.repartition(3))
         assert [column["column"] for column in built.json("schema")[name]] == table.columns
+        nulls = [column.null_count for column in table.toArrow().columns]
+        assert [column["missing_count"] for column in built.json("schema")[name]] == nulls
     assert len(list((chain / "dataset" / "reports").glob("*.csv/_SUCCESS"))) == 8
     raw = spark.read.parquet(sources("sf0.01")["breaks"])
     assert built.manifest["sources"]["water_breaks"] == fingerprint(raw) | {"columns": raw.columns}
@@ -139,10 +144,30 @@ def test_the_baseline_is_useful_reloads_and_compares_with_the_survival_model(spa
     assert summary["agreement"]["sample_count"] == baseline.manifest["rows_per_split"]["test"]
 
 
+def test_the_best_loss_is_chosen_and_reaches_the_risks_of_the_bundle(spark, chain, tmp_path):
+    options = [f"--data={chain}/survival_data", f"--output={tmp_path}", "--rounds=8", "--learning-rate=0.5"]
+    assert cli.main(["select-loss", *options, "--candidates", "normal:0.5", "logistic:0.9", "extreme:4"]) == 0
+    selection = Results.open(spark, str(tmp_path))
+    scores, results = selection.table("validation_scores").toPandas(), selection.json("candidates")
+    assert list(scores.groupby("candidate").loss.mean()) == pytest.approx([each["validation_loss"] for each in results])
+    assert [each["is_selected"] for each in results] == [False, True, False]
+    assert (scores.is_selected == (scores.distribution == "logistic")).all() and scores.notna().all(axis=None)
+    chosen = scores[scores.is_selected]
+    below = 1 / (1 + np.exp((chosen.margin - np.log(chosen.duration_days)) / 0.9))
+    likelihood = (1 - below) * np.where(chosen.event_observed, below / 0.9 / chosen.duration_days, 1)
+    np.testing.assert_allclose(chosen.loss, -np.log(likelihood))
+
+    model = load_model(spark, f"{tmp_path}/model")
+    assert model.forest.loss == SurvivalLoss("logistic", 0.9)
+    assert len(model.forest.trees) == results[1]["best_round"] + 1
+    risks = model.score(Network.open(spark, data_dir("sf0.001")).snapshot()).toPandas()
+    np.testing.assert_allclose(risks.raw_risk_12m, 1 / (1 + np.exp((risks.margin - np.log(365)) / 0.9)))
+
+
 def test_a_strict_backtest_is_blind_to_breaks_in_the_test_years(spark, tmp_path):
     def first_test_year(network, name):
         inputs = dataset.build_model_inputs(network, str(tmp_path / name / "inputs"))
-        data = survival.build_survival_data(inputs, str(tmp_path / name / "data"))
+        data = survival.SurvivalData.of(survival.build_survival_data(inputs, str(tmp_path / name / "data")))
         settings = BoostingSettings(learning_rate=0.5, max_rounds=3, max_depth=2)
         trained = survival.backtest_survival(data, str(tmp_path / name / "model"), settings, strict=True)
         return trained.table("predictions").where("year(as_of_date) = 2024")
@@ -221,11 +246,28 @@ def test_validation_passes_sound_sources_and_catches_each_kind_of_damage(spark,
     assert all(row.violations for row in verdicts[6:16])
     assert evidence.finish().table("mismatched_keys").count() == 4
 
+    checks = validation.DatasetChecks(network, built, evidence)
+    by_row = {check for rules in checks.rules.values() for check in rules}
+    one_aggregate = jobs_started_by(spark, built.table("pipes").count)
+    assert jobs_started_by(spark, lambda: list(map(checks.offending_rows, by_row))) == 4 * one_aggregate
+
     monkeypatch.setattr(validation, "recompute_panel", lambda *sources: spark.table("absent"))
     verdicts = validation.run_checks(evidence, validation.DatasetChecks(network, built, evidence).all()).collect()
     assert [row.check_name for row in verdicts if row.status == "FAIL"] == ["panel_keys", "features_recomputed"]
 
 
+@pytest.mark.parametrize("size", [0, 100])
+def test_measures_are_taken_during_the_write_and_count_a_retried_task_once(spark, tmp_path, size):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure of a task")
+
+    out, rows = Output(spark, str(tmp_path), "trial"), spark.range(0, size, 1, 2).mapInArrow(die_once, "id long")
+    assert jobs_started_by(spark, lambda: out.table("numbers", rows, measures={"rows": "count(*)"})) == 1
+    assert out.measured == {"numbers": {"rows": size}}
+
+
 def test_fingerprints_ignore_order_but_not_copies_or_moved_nulls(spark):
     rows = checkpoint(spark.sql("VALUES ('x', NULL), ('y', 'z') AS cells(a, b)"))
     moved = derive(rows, a="IF(b IS NULL, b, a)", b="coalesce(b, a)")
@@ -237,6 +279,7 @@ def test_the_layer_commands_run_in_order_and_signal_failed_tests(spark, tmp_path
     layers = {"warehouse": tmp_path, "prefix": "commands_"}
     assert run("build-staging", **sources("sf0.001"), **layers) == 0
     assert run("build-curated", **layers) == run("rule-score", **layers) == 0
+    assert run("refresh-layers", **sources("sf0.001"), **layers) == 0
     assert run("test-layers", **sources("sf0.001"), **layers) == 1
     for assets, status in ((300, 0), (301, 1)):
         (tmp_path / "expected.json").write_text(json.dumps({"assets": assets}))

@@ -3,7 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import datetime
-from itertools import permutations
+from itertools import count, permutations
 
 import numpy as np
 import pandas as pd
@@ -11,19 +11,23 @@ import pyarrow as pa
 import pytest
 
 from mainstay.errors import ContractError, InputError
-from mainstay.models import bundle
-from mainstay.models.boosting import BoostingSettings, fit_and_refit, fit_boosted, survival_loss
+from mainstay.models import bundle, fitting
+from mainstay.models.boosting import fit_and_refit, fit_boosted
 from mainstay.models.calibration import Calibrator, fit_calibrators, with_calibrated_risks
 from mainstay.models.contract import ModelContract, require_valid_panel, validate_panel
 from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding
 from mainstay.models.explain import driver_rows, tree_contributions, with_drivers
+from mainstay.models.fitting import Blocks
+from mainstay.models.growing import BoostingSettings, Grower
 from mainstay.models.logistic import LogisticSettings, coefficient_table, fit_logistic, with_model_score
+from mainstay.models.losses import DISTRIBUTIONS, SurvivalLoss
 from mainstay.models.trees import Forest, Node, with_raw_risks
+from mainstay.models.vectors import encode_features, with_feature_vector
 from mainstay.operators.frames import concurrently, derive, literal_table
 from mainstay.plans.network import Network
 from mainstay.queries import training
 from mainstay.sources.storage import checkpoint
-from tests.support import data_dir, network_of, pipe, roc_auc, values
+from tests.support import assert_same_rows, data_dir, jobs_started_by, network_of, pipe, roc_auc, values
 
 INPUTS = ("age_years", "material", "pipe_size")
 AGE = Feature("age_years", "age_years", "number")
@@ -65,7 +69,7 @@ def design_matrix(rows, features):
 
 def mean_loss(rows, forest):
     scored = with_raw_risks(rows, forest).toPandas()
-    return survival_loss(np.log(scored.duration_days), scored.event_observed, scored.margin)[0].mean()
+    return forest.loss(np.log(scored.duration_days), scored.event_observed, scored.margin)[0].mean()
 
 
 def test_encoding_handles_ties_constants_and_empty_inputs(spark):
@@ -140,18 +144,35 @@ def test_a_logistic_fit_needs_both_classes(rows):
 
 
 @pytest.mark.parametrize("observed", [True, False])
-def test_survival_derivatives_match_finite_differences(observed):
+@pytest.mark.parametrize("loss", [SurvivalLoss(), SurvivalLoss("logistic", 0.7), SurvivalLoss("extreme", 4)], ids=str)
+def test_survival_derivatives_match_finite_differences(loss, observed):
     margin, step = np.linspace(-30, 30, 601), 1e-4
-    below, at, above = (survival_loss(3.0, observed, margin + shift) for shift in (-step, 0, step))
+    below, at, above = (loss(3.0, observed, margin + shift) for shift in (-step, 0, step))
     np.testing.assert_allclose(at[1], (above[0] - below[0]) / (2 * step), atol=1e-6)
     np.testing.assert_allclose(at[2], (above[1] - below[1]) / (2 * step), atol=1e-6)
 
 
+@pytest.mark.parametrize("distribution", DISTRIBUTIONS)
+def test_a_loss_is_the_likelihood_of_its_own_risks(distribution):
+    loss, days = SurvivalLoss(distribution, 1.5), np.geomspace(1, 3_000, 30)
+    risk, later = (loss.risk(np.log(time), 6.0) for time in (days, days * (1 + 1e-7)))
+    np.testing.assert_allclose(np.exp(-loss(np.log(days), False, 6.0)[0]), 1 - risk)
+    np.testing.assert_allclose(np.exp(-loss(np.log(days), True, 6.0)[0]), (later - risk) / (days * 1e-7), rtol=1e-4)
+    assert loss.risk(6 + loss.median_error, 6.0) == pytest.approx(0.5)
+    assert np.isfinite(loss(3.0, np.repeat([True, False], 2), np.tile([-1e4, 1e4], 2))).all()
+
+
+@pytest.mark.parametrize("terms", [("gamma", 1), ("normal", 0), ("logistic", -1), ("normal", math.nan)])
+def test_unknown_distributions_and_unsound_scales_are_refused(terms):
+    with pytest.raises(InputError):
+        SurvivalLoss(*terms)
+
+
 def test_the_first_split_is_the_best_of_all(rows, sample):
     settings = replace(SMALL_FIT, max_rounds=1, max_depth=1, row_sample=1, column_sample=1)
     forest = fit_boosted(rows, None, INPUTS, settings).forest
     base, stump = forest.trees
-    _, gradient, hessian = survival_loss(np.log(sample.duration_days), sample.event_observed, base[""].leaf_value)
+    _, gradient, hessian = forest.loss(np.log(sample.duration_days), sample.event_observed, base[""].leaf_value)
 
     def score(chosen):
         return max(abs(gradient[chosen].sum()) - settings.l1, 0) ** 2 / (hessian[chosen].sum() + settings.l2)
@@ -196,6 +217,101 @@ def test_boosting_stops_early_when_validation_disagrees_and_so_does_the_refit(ro
     assert mean_loss(contrary, refit.forest) == pytest.approx(alone.train_losses[0], rel=1e-12)
 
 
+@pytest.mark.parametrize("loss", [SurvivalLoss("logistic", 0.6), SurvivalLoss("extreme", 1.2)], ids=str)
+def test_every_tree_is_a_newton_step_under_a_loss_that_the_bundle_keeps(spark, rows, sample, tmp_path, loss):
+    settings = replace(SMALL_FIT, max_rounds=8, max_depth=4, row_sample=1, min_child_weight=60, loss=loss)
+    fit = fit_boosted(rows, None, INPUTS, settings)
+    columns = dict(zip((each.feature_name for each in fit.forest.features), design_matrix(rows, fit.forest.features).T))
+    margin = np.full(len(sample), fit.forest.trees[0][""].leaf_value)
+    for tree in fit.forest.trees[1:]:
+        _, gradient, hessian = loss(np.log(sample.duration_days), sample.event_observed, margin)
+        reached = {"": np.ones(len(sample), bool)}
+        for path, node in tree.items():
+            own, pull = reached[path], gradient[reached[path]].sum()
+            assert 60 <= node.cover == pytest.approx(hessian[own].sum(), rel=1e-4)
+            if node.is_leaf:
+                step = -np.sign(pull) * max(abs(pull) - settings.l1, 0) / (node.cover + settings.l2)
+                assert node.leaf_value == pytest.approx(settings.learning_rate * step, abs=1e-4)
+                margin[own] += node.leaf_value
+            else:
+                left = columns[node.feature_name] < node.threshold
+                reached |= {path + "L": own & left, path + "R": own & ~left}
+    assert fit.train_losses == sorted(fit.train_losses, reverse=True)
+
+    bundle.save_model(spark, str(tmp_path), bundle.SurvivalModel(fit.forest, {}))
+    risks = values(bundle.load_model(spark, str(tmp_path)).score(rows), "risk_12m", by="asset_id")
+    np.testing.assert_allclose(risks, loss.risk(math.log(366), margin))
+
+
+def test_a_tree_costs_about_one_job_and_learns_as_much_as_one_grown_alone(spark, rows):
+    fits, settings = [], BoostingSettings(learning_rate=0.2, max_rounds=20)
+
+    def jobs(**changes):
+        chosen = replace(settings, **changes)
+        return jobs_started_by(spark, lambda: fits.append(fit_boosted(rows, None, INPUTS, chosen)))
+
+    fixed_cost = jobs(max_rounds=1)
+    assert (jobs() - fixed_cost, jobs(passes_per_tree=4) - fixed_cost) == (19, 4 * 19)
+    assert fits[1].train_losses[-1] == pytest.approx(fits[2].train_losses[-1], rel=2e-3)
+
+
+def test_a_stopped_or_extended_fit_ends_in_the_same_trees(rows, tmp_path, monkeypatch):
+    settings, total = replace(SMALL_FIT, max_rounds=20, max_depth=3, store_every=2, save_every=5), Blocks.total
+
+    def fit(passes_allowed, table=rows, **changes):
+        passes = count(1)
+
+        def limited(blocks, *arguments):
+            if next(passes) > passes_allowed:
+                raise InterruptedError
+            return total(blocks, *arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Blocks, "total", limited)
+            return fit_boosted(table, None, INPUTS, replace(settings, **changes), str(tmp_path))
+
+    unbroken = fit_boosted(rows, None, INPUTS, replace(settings, max_rounds=24))
+    with pytest.raises(InterruptedError):
+        fit(passes_allowed=19)
+    # As if the stop had come in the middle of the last save.
+    next(tmp_path.glob("*/from-tree-10.json")).write_text("")
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 1_500)
+    assert fit(passes_allowed=12).forest.trees == unbroken.forest.trees[:21]
+    assert fit(passes_allowed=0, max_rounds=7).forest.trees == unbroken.forest.trees[:8]
+    longer = fit(passes_allowed=4, max_rounds=24)
+    assert longer.forest == unbroken.forest and longer.train_losses == pytest.approx(unbroken.train_losses)
+    for others in ({"table": rows.where("asset_id > '0000'")}, {"seed": 1}):
+        with pytest.raises(InterruptedError):
+            fit(passes_allowed=0, **others)
+
+
+def test_the_refit_grows_no_tree_for_the_rounds_of_patience(rows, monkeypatch):
+    finished, finish = [], Grower.finish
+    monkeypatch.setattr(Grower, "finish", lambda grower, tree: finished.append(tree.number) or finish(grower, tree))
+    contrary = derive(rows, age_years="60 - age_years", material="IF(material = 'CI', 'PVC', 'CI')")
+    fit, _ = fit_and_refit(rows, contrary, rows, INPUTS, replace(SMALL_FIT, max_rounds=50, patience=10))
+    # The pass that measures the loss after a tree also finishes the next.
+    assert sorted(finished) == [1, 1, 2, *range(2, 13)] and fit.best_round == 1
+
+
+def test_twenty_thousand_zones_are_encoded_by_a_plan_of_constant_size(spark):
+    def encoding(zones):
+        levels = (Feature(f"zone={n}", "zone", "category", str(n), "7", spread=0.5) for n in range(zones))
+        return [INTERCEPT, Feature("centred", "zone", "category", "3", "7", center=0.25), *levels, AGE]
+
+    def plan_size(zones):
+        return len(encode_features(pipes, encoding(zones))._jdf.queryExecution().analyzed().toString())
+
+    records = [("a", "19999", 4.0), ("b", None, 0.0), ("c", "unseen", None), ("d", "3", 1.0)]
+    pipes = literal_table(spark, records, "asset_id string, zone string, age_years double")
+    expected = [{0: -0.25, 20_000: 2, 20_001: 4}, {0: -0.25, 8: 2}, {0: -0.25}, {0: 0.75, 4: 2, 20_001: 1}]
+    vectors = values(with_feature_vector(pipes, encoding(20_000)), "features", by="asset_id")
+    assert [dict(zip(vector.indices, vector.values)) for vector in vectors] == expected and vectors[0].size == 20_002
+    long_form = encode_features(pipes, encoding(20_000))
+    assert long_form.count() == 4 * 20_002 and plan_size(20_000) < 1.1 * plan_size(10)
+    assert_same_rows(long_form.where("encoded_value <> 0"), encode_features(pipes, encoding(20_000), zeros=False))
+
+
 def test_contributions_are_the_shapley_values_of_the_definition(spark):
     features = [INTERCEPT, *(Feature(name, name, "number") for name in ("a", "b", "c", "unused"))]
     splits = {"": ("a", 5, 20), "L": ("b", 5, 12), "LL": ("a", 2, 7), "LLR": ("c", 5, 4), "R": ("c", 3, 8)}
@@ -294,7 +410,6 @@ def test_the_fitting_queries_run_on_the_sample_network(spark):
     assert names == sorted(["intercept", *values(encoded, "feature_name", by="feature_name")])
 
 
-@pytest.mark.slow
 def test_the_strict_backtest_and_the_repair_run_rank_better_than_the_break_count(spark):
     # Only the largest network has breaks enough to tell two rankings apart.
     network = Network.open(spark, folder := data_dir("sf0.1"))

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.models import fitting, trees
-from mainstay.operators.frames import collect_bounded, literal_table
-from mainstay.operators.joins import lookup
+from mainstay.operators import joins
+from mainstay.operators.frames import collect_bounded, derive, literal_table
+from mainstay.operators.joins import HotKeys, lookup, rare_lookup, rows_with
+from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.ordering import with_rank, with_running_sums
 from mainstay.operators.quantiles import exact_medians, histograms
+from mainstay.plans.dataset import build_dataset
 from mainstay.plans.network import Network
+from mainstay.plans.pipe_records import pipe_breaks, pipe_profile, pipe_years
 from mainstay.plans.scoring import publish_priorities
 from mainstay.queries import costs, features
 from mainstay.sources.storage import scratch_folder, shared_folder
-from tests.support import assert_same_rows, data_dir
+from mainstay.timeline import Timeline
+from tests.support import assert_same_rows, data_dir, jobs_started_by, network_of, pipe, report, rows_read_by
 
 
 def plan_of(rows, capsys):
@@ -57,6 +62,43 @@ def test_a_lookup_table_is_broadcast_only_if_its_bytes_fit(skewed, as_if_huge, c
         assert "Broadcast" not in plan_of(lookup(skewed, keys.selectExpr("key", wide), ["key"]), capsys)
 
 
+@pytest.mark.parametrize("words", [1, joins.BLOOM_WORDS], ids=["saturated", "roomy"])
+def test_a_bloom_filter_loses_no_match_and_spares_most_rows_the_shuffle(skewed, as_if_huge, monkeypatch, words):
+    shuffled, join = [], HotKeys.join
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    monkeypatch.setattr(HotKeys, "join", lambda hot, rows, *others: shuffled.append(rows) or join(hot, rows, *others))
+    table = skewed.where("key LIKE '%5' OR key = 'hot' OR key IS NULL").groupBy("key").count()
+    expected = skewed.join(table, "key", "left")
+    assert_same_rows(rare_lookup(skewed, table, ["key"], HotKeys(skewed, [["key"]])), expected)
+    assert (shuffled[0].count() == expected.dropna().count()) == (words > 1)
+
+
+def test_planning_the_panel_of_a_huge_network_takes_one_sketch_per_source(spark, as_if_huge):
+    network = Network.open(spark, data_dir("sf0.001"))
+    assert 0 < jobs_started_by(spark, lambda: network.panel) <= 4
+    assert jobs_started_by(spark, lambda: (network.audited_assets, network.audited_events)) == 0
+
+
+@pytest.mark.parametrize("sought", [0, 3, 2_500])
+def test_rows_are_found_by_few_or_many_values(spark, skewed, as_if_huge, sought):
+    found = rows_with(skewed, "source_object_id", spark.range(2 * sought).selectExpr("id DIV 2"))
+    assert_same_rows(found, skewed.where(f"source_object_id < {sought}"))
+
+
+def test_one_pipes_records_are_a_small_read_of_a_large_dataset(spark, tmp_path):
+    small, many = network_of(spark, [pipe("p")], [report("e", "p")]), spark.range(60_000)
+    pipes = derive(many.join(small.raw_assets), source_object_id="id", asset_id="string(id)").drop("id")
+    ids = {"source_object_id": "id", "event_id": "string(id)", "related_asset_id": "string(id % 30000)"}
+    network = Network(pipes, derive(many.join(small.raw_events), **ids).drop("id"), Timeline(years=(2021, 2023, 2025)))
+    dataset = build_dataset(network, f"{tmp_path}/dataset")
+    stored = dataset.table("pipes"), reliable_breaks(dataset.table("breaks"))
+    published = publish_priorities(*stored, data_dir("sf0.001"), f"{tmp_path}/list")
+    for find, folder, rows in ((pipe_breaks, dataset, 2), (pipe_years, dataset, 3), (pipe_profile, published, 1)):
+        assert len(find(folder, "777").collect()) == rows
+        assert 0 < rows_read_by(spark, find(folder, "777").count) <= 1_000 * rows
+        assert rows_read_by(spark, find(folder, "777x").count) <= 1_000
+
+
 @pytest.mark.parametrize("groups, many_groups", [([], False), (["score"], False), (["key"], True)])
 def test_ranks_equal_a_window_across_slices_and_ties(skewed, as_if_huge, groups, many_groups):
     partition = f"PARTITION BY {', '.join(groups) or 'true'}"
@@ -137,6 +179,15 @@ def test_rewritten_blocks_survive_the_loss_of_everything_cached(spark):
         assert blocks.total(np.sum) == 8 * 28
 
 
+def test_updated_blocks_are_rebuilt_from_their_lineage(spark):
+    with fitting.Blocks(spark.range(8), 8, lambda batch: [batch["id"].to_numpy()]) as blocks:
+        for updates in (1, 2, 3):
+            blocks.update(lambda ids: [2 * ids])
+            assert blocks.total(np.sum) == 28 << updates
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+
+
 def test_collecting_refuses_rather_than_cuts(spark):
     assert len(collect_bounded(spark.range(5), "numbers", limit=5)) == 5
     with pytest.raises(InputError, match="more than 4"):
