@@ -55,6 +55,18 @@ def unshared_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     return aggregate(both, list(map(identifier, first.columns)), **copies).where("first_copies <> second_copies")
 
 
+def change_counts(before: DataFrame, now: DataFrame) -> DataFrame:
+    """One row with the sizes of two versions of a table, and how many rows are gone and new. A changed row is both.
+
+    Copies count one by one. Only a hash of each row is shuffled, however wide the table is.
+    """
+    old, new = (rows.selectExpr(f"{row_hash(rows.columns)} AS row") for rows in (before, now))
+    both = derive(old, is_new="false").unionByName(derive(new, is_new="true"))
+    copies = aggregate(both, ["row"], had="count_if(NOT is_new)", has="count_if(is_new)")
+    amounts = {"before": "had", "now": "has", "gone": "greatest(had - has, 0)", "new": "greatest(has - had, 0)"}
+    return aggregate(copies, **{f"rows_{name}": f"coalesce(sum({amount}), 0)" for name, amount in amounts.items()})
+
+
 def keyed_differences(
     sides: dict[str, DataFrame], keys: Sequence[str], tolerance: float = DOUBLE_TOLERANCE
 ) -> DataFrame:

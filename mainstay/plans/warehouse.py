@@ -1,16 +1,17 @@
 """The catalog layers: staging, curated and monitoring. Each job replaces its tables whole, so any can be rerun."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mainstay.errors import InputError
 from mainstay.functions.sql import identifier, literal
 from mainstay.operators import assertions, curated, staging, usage
-from mainstay.operators.compare import compare_counts
-from mainstay.operators.frames import concurrently, derive, literal_table
+from mainstay.operators.compare import change_counts, compare_counts
+from mainstay.operators.frames import concurrently, derive, literal_table, union_all
 from mainstay.operators.matching import disposition_counts, reliable_breaks
 from mainstay.operators.panel import annual_summary, feature_panel
 from mainstay.operators.rule_score import PointScales, rule_score_backtest, rule_scores
@@ -23,6 +24,16 @@ from mainstay.sources.storage import qualified
 from mainstay.sources.tables import table_path
 from mainstay.timeline import Timeline
 
+REFRESHED_TABLES = (
+    "staging.water_mains",
+    "staging.water_breaks",
+    "curated.dim_asset",
+    "curated.fact_failure",
+    "curated.feature_panel",
+    "curated.disposition_counts",
+    "curated.annual_summary",
+)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -31,19 +42,27 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    max_shrink: float = Layer.max_shrink
 
     @cached_property
     def staging(self) -> Layer:
-        return Layer.open(self.spark, self.root, "staging", self.prefix)
+        return Layer.open(self.spark, self.root, "staging", self.prefix, self.max_shrink)
 
     @cached_property
     def curated(self) -> Layer:
-        return Layer.open(self.spark, self.root, "curated", self.prefix)
+        return Layer.open(self.spark, self.root, "curated", self.prefix, self.max_shrink)
 
     @cached_property
     def monitoring(self) -> Layer:
         return Layer.open(self.spark, self.root, "monitoring", self.prefix)
 
+    def locate(self, name: str) -> tuple[Layer, str]:
+        """The layer and the table in a name like `curated.fact_failure`."""
+        layer, _, table = name.partition(".")
+        if layer not in ("staging", "curated", "monitoring") or not table:
+            raise InputError(f"{name} is no table of the staging, curated or monitoring layer")
+        return getattr(self, layer), table
+
 
 def build_staging(network: Network, warehouse: Warehouse) -> DataFrame:
     """Replace both staging tables, and return their data-quality summary."""
@@ -60,7 +79,8 @@ def build_curated(warehouse: Warehouse, timeline: Timeline = Timeline()) -> Data
     fact = layer.replace_table("fact_failure", curated.fact_failure(events, dimension))
     panel = layer.replace_table("feature_panel", feature_panel(dimension, reliable_breaks(fact), timeline))
     years = annual_summary(panel, timeline).coalesce(1)
-    layer.replace_tables(disposition_counts=disposition_counts(fact), annual_summary=years)
+    # A summary has few rows, and loses one whenever a kind of fault dies out.
+    replace(layer, max_shrink=1.0).replace_tables(disposition_counts=disposition_counts(fact), annual_summary=years)
     return panel
 
 
@@ -70,6 +90,26 @@ def refresh_layers(network: Network, warehouse: Warehouse) -> None:
     build_curated(warehouse, network.timeline)
 
 
+def layer_changes(warehouse: Warehouse, names: Sequence[str] = REFRESHED_TABLES) -> DataFrame:
+    """What the last rebuild did to each table: its rows before and now, and how many are gone and new."""
+
+    def changes(name: str) -> DataFrame:
+        layer, table = warehouse.locate(name)
+        counts = change_counts(layer.previous(table), layer.table(table))
+        return counts.selectExpr(f"{literal(name)} AS table_name", "*")
+
+    return union_all(map(changes, names))
+
+
+def roll_back_layers(warehouse: Warehouse, names: Sequence[str] = REFRESHED_TABLES) -> None:
+    """Undo the last rebuild of some tables, by default a whole refresh. If one has no previous version, none moves."""
+    located = list(map(warehouse.locate, dict.fromkeys(names)))
+    for layer, table in located:
+        layer.previous(table)
+    for layer, table in reversed(located):
+        layer.roll_back(table)
+
+
 def run_assertions(network: Network, warehouse: Warehouse, now: datetime) -> DataFrame:
     """Test the stored layers and return the verdicts. The failing rows go to `dq_*` tables in monitoring."""
     assets, events = (warehouse.staging.table(source.name) for source in (WATER_MAINS, WATER_BREAKS))

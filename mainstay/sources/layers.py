@@ -3,6 +3,7 @@
 A table has two folders that take turns. A rebuild writes to the one that is not in use, and only when that is complete
 does the table's name, a view in the catalog, move over to it. A failed rebuild thus leaves readers the last complete
 version and needs no clean-up, and a query that began before a rebuild finishes on the rows that it began with.
+Until the next rebuild begins, the other folder holds the previous version, to compare with or to go back to.
 """
 
 from dataclasses import dataclass
@@ -21,16 +22,25 @@ _SIDES = ("blue", "green")
 
 @dataclass(frozen=True)
 class Layer:
-    """A table takes one rebuild at a time."""
+    """A table takes one rebuild at a time.
+
+    An export that was cut off builds without an error. So a rebuild that loses more than the share `max_shrink` of a
+    table's rows is refused like one that failed.
+    """
 
     spark: SparkSession
     name: str
     folder: str
+    max_shrink: float = 1.0
+
+    def __post_init__(self):
+        if not 0 <= self.max_shrink <= 1:
+            raise InputError(f"max_shrink must lie between 0 and 1, not {self.max_shrink}")
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, layer: str, prefix: str = "") -> "Layer":
+    def open(cls, spark: SparkSession, root: str, layer: str, prefix: str = "", max_shrink: float = 1.0) -> "Layer":
         """The database `<prefix><layer>` in the folder `<root>/<layer>`, created if it is new."""
-        opened = cls(spark, prefix + layer, qualified(spark, f"{root}/{layer}"))
+        opened = cls(spark, prefix + layer, qualified(spark, f"{root}/{layer}"), max_shrink)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(opened.name)} LOCATION {literal(opened.folder)}")
         return opened
 
@@ -48,19 +58,27 @@ class Layer:
     def _point_at(self, table: str, path: str) -> None:
         self.replace_view(table, f"SELECT * FROM parquet.{identifier(path)}")
 
+    def _publish(self, table: str, number: int, path: str) -> None:
+        write_json(self.spark, f"{path}/_build.json", {"number": number})
+        self._point_at(table, path)
+
     def _write_spare(self, table: str, rows: DataFrame) -> tuple[int, str, DataFrame]:
         (_, spare), (number, in_use) = self._sides(table)
         if number:
             # After a stop in the middle of publishing, the catalog may still name the folder that is now spare.
             self._point_at(table, in_use)
-        return number + 1, spare, write_parquet(rows, spare)
+        written = write_parquet(rows, spare)
+        if number and self.max_shrink < 1:
+            before, after = self.table(table).count(), written.count()
+            if before - after > self.max_shrink * before:
+                raise InputError(f"{self.name}.{table} would shrink from {before:,} to {after:,} rows")
+        return number + 1, spare, written
 
     def replace_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write tables side by side, then publish them in order and return them. If a write fails, none is replaced."""
         builds = concurrently(self.spark, *(partial(self._write_spare, *entry) for entry in tables.items()))
         for table, (number, path, _) in zip(tables, builds):
-            write_json(self.spark, f"{path}/_build.json", {"number": number})
-            self._point_at(table, path)
+            self._publish(table, number, path)
         return [written for *_, written in builds]
 
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
@@ -74,6 +92,22 @@ class Layer:
             raise InputError(f"{self.name}.{table} has not been built yet")
         return self.spark.read.parquet(path)
 
+    def _previous_side(self, table: str) -> tuple[int, str]:
+        """The number of the table's next build, and the path of its previous one."""
+        (complete, spare), (number, _) = self._sides(table)
+        if not complete:
+            raise InputError(f"{self.name}.{table} has no previous version")
+        return number + 1, spare
+
+    def previous(self, table: str) -> DataFrame:
+        """The version that was published before the one in use."""
+        return self.spark.read.parquet(self._previous_side(table)[1])
+
+    def roll_back(self, *tables: str) -> None:
+        """Publish the previous versions again, or none if one has none. No row moves, and a second call undoes it."""
+        for table, side in {table: self._previous_side(table) for table in tables}.items():
+            self._publish(table, *side)
+
     def replace_view(self, view: str, query: str) -> None:
         """Altering a view is one step in the catalog, whereas replacing it would first drop it."""
         verb = "ALTER" if self.spark.catalog.tableExists(self.qualify(view)) else "CREATE"
