@@ -71,7 +71,7 @@ def encode_batch(features: Sequence[Feature], inputs: dict[str, pa.Array]) -> di
     return {feature.feature_name: feature.encode(inputs[feature.source_feature]) for feature in features}
 
 
-def _tree_values(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
+def tree_values(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
     leaves = leaf_paths(tree)
     reached = route(leaves, lambda path: values[tree[path].feature_name] < tree[path].threshold)
     return np.array([tree[path].leaf_value for path in leaves]).take(reached)
@@ -94,13 +94,13 @@ def with_raw_risks(
     @F.arrow_udf(", ".join(f"{name} double" for name in ("margin", *risks)))
     def predict(*columns: pa.Array) -> pa.Array:
         values = encode_batch(features, dict(zip(inputs, columns)))
-        margin = sum((_tree_values(tree, values) for tree in trees), np.zeros(len(columns[0])))
+        margin = sum((tree_values(tree, values) for tree in trees), np.zeros(len(columns[0])))
         within = [loss.risk(np.log(days.to_numpy()), margin) for days in columns[len(inputs) :]]
         return pa.StructArray.from_arrays([margin, *within], ["margin", *risks])
 
     horizons = (F.expr(f"datediff(add_months(date(as_of_date), {n}), date(as_of_date))") for n in horizon_months)
     median_days = f"exp({clip(f'_predicted.margin + {literal(loss.median_error)}', -MAX_LOG_DAYS, MAX_LOG_DAYS)})"
-    return rows.withColumn("_predicted", predict(*inputs, *horizons)).selectExpr(
+    return rows.withColumn("_predicted", predict(*map(identifier, inputs), *horizons)).selectExpr(
         *map(identifier, rows.columns),
         "_predicted.margin",
         f"{median_days} AS predicted_median_days",

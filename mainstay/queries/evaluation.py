@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mainstay.functions.sql import unfold
 from mainstay.models.bundle import load_features, load_forest, load_model
 from mainstay.models.logistic import with_model_score
+from mainstay.models.stages import losses_by_tree
 from mainstay.models.trees import with_raw_risks
 from mainstay.operators import agreement, budgets, concordance, metrics, monitoring, planner
 from mainstay.operators.frames import concurrently, derive
@@ -39,6 +40,11 @@ def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return concordance.concordance_index(predictions, "split", count_type="BIGINT")
 
 
+def loss_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved survival trees' loss per split after each tree, which shows how many of them help on this network."""
+    return losses_by_tree(Network.open(spark, data_dir).survival_panel, load_forest(spark, data_dir))
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the survival model's ranking quality within 0.005, from sketches."""
     predictions = load_model(spark, data_dir).score(Network.open(spark, data_dir).survival_panel)

@@ -1,15 +1,7 @@
 -- The saved trees' margin and their raw and calibrated risk, per pipe-year and horizon.
--- uses: encoded_pipe_years
-WITH RECURSIVE walk (asset_id, as_of_date, tree_id, node_path) AS (
-    SELECT asset_id, as_of_date, unnest((SELECT list(DISTINCT tree_id) FROM model_trees)), ''
-    FROM encoded_pipe_years WHERE source_feature = ''
-    UNION ALL
-    SELECT asset_id, as_of_date, tree_id, node_path || if(encoded_value < threshold, 'L', 'R')
-    FROM walk JOIN model_trees USING (tree_id, node_path)
-    JOIN encoded_pipe_years USING (asset_id, as_of_date, feature_name) WHERE NOT is_leaf
-), margins AS (
-    SELECT asset_id, as_of_date, sum(leaf_value) AS margin
-    FROM walk JOIN model_trees USING (tree_id, node_path) WHERE is_leaf GROUP BY ALL
+-- uses: reached_leaves
+WITH margins AS (
+    SELECT asset_id, as_of_date, sum(leaf_value) AS margin FROM reached_leaves GROUP BY ALL
 ), standardized AS (
     SELECT *, ln(date_diff('day', as_of_date, as_of_date + to_months(horizon_months))) - margin AS z
     FROM (SELECT *, unnest([12, 24, 36]) AS horizon_months FROM margins)
