@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
+from mainstay.functions.sql import identifier
 from mainstay.models.contract import ModelContract, validate_panel
 from mainstay.models.forecast import PLANNING_MONTHS, break_forecast
 from mainstay.models.growing import BoostingSettings
 from mainstay.models.logistic import LogisticSettings
 from mainstay.models.losses import DISTRIBUTIONS, SurvivalLoss
+from mainstay.models.stages import losses_by_tree
 from mainstay.operators import planner, usage
 from mainstay.operators.budgets import BUDGET_PCTS
+from mainstay.operators.curves import CURVE_DAYS, break_curves
 from mainstay.operators.panel import repair_sign_offs
 from mainstay.operators.priority import PriorityPolicy
 from mainstay.plans import dataset, raw_layer, survival, validation, warehouse
-from mainstay.plans.baseline import backtest_baseline, backtest_stored_table
+from mainstay.plans.baseline import backtest_baseline, backtest_stored_table, read_feature_table, score_feature_table
 from mainstay.plans.comparison import compare_models
 from mainstay.plans.late_reports import PanelStore
 from mainstay.plans.loss_selection import CANDIDATE_LOSSES, select_loss
@@ -35,7 +38,7 @@ from mainstay.plans.regional import build_regional_dataset
 from mainstay.plans.repair_run import run_repair_priorities
 from mainstay.plans.scoring import open_bundle, publish_priorities
 from mainstay.queries.catalog import all_queries
-from mainstay.schemas import DRIVER_RANKS, WATER_BREAKS, WATER_MAINS
+from mainstay.schemas import DRIVER_RANKS, SPLITS, WATER_BREAKS, WATER_MAINS
 from mainstay.session import build_session
 from mainstay.sources.buckets import DEFAULT_BUCKETS
 from mainstay.sources.deliveries import read_drop_folder
@@ -53,6 +56,7 @@ Command = Callable[[SparkSession, Args], int | None]
 SHOWN_ROWS = 500
 _TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD"}
 _LOCATION = "a Parquet path, a .csv file or glob, raw:<raw layer folder> or table:<catalog name>"
+_FEATURE_TABLE = "a Parquet path, a .csv file or table:<catalog name>"
 _TREE_SETTINGS = {
     name: getattr(BoostingSettings, name)
     for name in ("max_depth", "min_child_weight", "row_sample", "column_sample", "l2", "l1", "seed", "passes_per_tree")
@@ -73,11 +77,15 @@ TIMELINE = {
 }
 NETWORK = {**REGISTER, "breaks": _required(f"the break log: {_LOCATION}"), **TIMELINE}
 DATASET = {"dataset": _required("output folder of build-dataset")}
+FEATURES = {"features": _required(f"your own feature table: {_FEATURE_TABLE}")}
+BUDGETS = {"budget-pcts": {"type": float, "nargs": "+", "default": BUDGET_PCTS, "help": "percent of pipes to inspect"}}
 DROP_FOLDER = {"input": _required("folder with one subfolder for each delivery")}
 WAREHOUSE = {
     "warehouse": _required("root folder of the staging, curated and monitoring layers"),
     "prefix": {"default": "", "help": "prefix of the layers' database names"},
 }
+MAX_SHRINK = {"max-shrink": {"type": float, "default": 1.0, "help": "refuse a table that loses more of its rows"}}
+LAYER_TABLES = {"tables": {"nargs": "+", "default": warehouse.REFRESHED_TABLES, "metavar": "LAYER.TABLE"}}
 NOW = {"now": {**_TIME, "help": "report time; the clock if left out"}}
 BOOSTING = {
     "rounds": {"type": int, "default": BoostingSettings.max_rounds, "help": "the most trees to grow"},
@@ -90,7 +98,7 @@ LOSS = {
     "scale": {"type": float, "default": SurvivalLoss.scale, "help": "spread of the log time to a break"},
 }
 SURVIVAL_DATA = {
-    "data": _required("output folder of label-survival"),
+    "data": _required("output folder of label-survival or label-table"),
     "contract": {"help": "a JSON model contract to use in place of the folder's own"},
 }
 SCORING = {
@@ -130,7 +138,7 @@ def _network(spark: SparkSession, args: Args) -> Network:
 
 
 def _warehouse(spark: SparkSession, args: Args) -> warehouse.Warehouse:
-    return warehouse.Warehouse(spark, args.warehouse, args.prefix)
+    return warehouse.Warehouse(spark, args.warehouse, args.prefix, getattr(args, "max_shrink", 1.0))
 
 
 def _loss(option: str) -> SurvivalLoss:
@@ -210,13 +218,13 @@ def _check_contract(spark: SparkSession, args: Args) -> int:
     return _show(validate_panel(stored.table("feature_panel"), stored.contract), "NOT passed")
 
 
-@_command("build-staging", NETWORK, WAREHOUSE)
+@_command("build-staging", NETWORK, WAREHOUSE, MAX_SHRINK)
 def _build_staging(spark: SparkSession, args: Args) -> None:
     """Rebuild the staging layer."""
     _show(warehouse.build_staging(_network(spark, args), _warehouse(spark, args)))
 
 
-@_command("build-curated", WAREHOUSE, TIMELINE)
+@_command("build-curated", WAREHOUSE, TIMELINE, MAX_SHRINK)
 def _build_curated(spark: SparkSession, args: Args) -> None:
     """Rebuild the curated layer from the staging layer."""
     layers = _warehouse(spark, args)
@@ -225,12 +233,24 @@ def _build_curated(spark: SparkSession, args: Args) -> None:
     _show(layers.curated.table("annual_summary"))
 
 
-@_command("refresh-layers", NETWORK, WAREHOUSE)
+@_command("refresh-layers", NETWORK, WAREHOUSE, MAX_SHRINK)
 def _refresh_layers(spark: SparkSession, args: Args) -> None:
     """Rebuild the staging and curated layers. If that fails, readers keep the last complete version of each table."""
     warehouse.refresh_layers(_network(spark, args), _warehouse(spark, args))
 
 
+@_command("show-changes", WAREHOUSE, LAYER_TABLES)
+def _show_changes(spark: SparkSession, args: Args) -> None:
+    """Count the rows that the last rebuild took from and added to each table."""
+    _show(warehouse.layer_changes(_warehouse(spark, args), args.tables))
+
+
+@_command("roll-back", WAREHOUSE, LAYER_TABLES)
+def _roll_back(spark: SparkSession, args: Args) -> None:
+    """Give readers the previous version of the layers' tables again."""
+    warehouse.roll_back_layers(_warehouse(spark, args), args.tables)
+
+
 @_command("test-layers", NETWORK, WAREHOUSE, NOW)
 def _test_layers(spark: SparkSession, args: Args) -> int:
     """Run the data-quality tests on the staging and curated layers."""
@@ -258,12 +278,12 @@ def _rule_score(spark: SparkSession, args: Args) -> None:
     OUTPUT,
     {
         "dataset": {"help": "output folder of build-dataset"},
-        "features": {"help": "or any feature table: a Parquet path, a .csv file or table:<catalog name>"},
+        "features": {"help": f"or any feature table: {_FEATURE_TABLE}"},
         "contract": {"help": "the JSON model contract of that table"},
         "c": {"type": float, "default": LogisticSettings.c, "help": "inverse strength of the L2 penalty"},
         "balanced": {"action": "store_true", "help": "give both classes the same total weight"},
-        "budget-pcts": {"type": float, "nargs": "+", "default": BUDGET_PCTS, "help": "percent of pipes to inspect"},
     },
+    BUDGETS,
 )
 def _train_baseline(spark: SparkSession, args: Args) -> None:
     """Train and backtest the logistic baseline, on a built dataset or on your own feature table."""
@@ -277,6 +297,22 @@ def _train_baseline(spark: SparkSession, args: Args) -> None:
         raise InputError("give either --dataset, or both --features and --contract")
 
 
+@_command("score-table", FEATURES, {"model": _required("output folder of train-baseline")}, OUTPUT, BUDGETS)
+def _score_table(spark: SparkSession, args: Args) -> None:
+    """Score and rank unlabelled rows with a trained logistic model."""
+    trained = Results.open(spark, args.model)
+    features = read_feature_table(spark, args.features, trained.contract)
+    score_feature_table(features, trained, args.output, args.budget_pcts)
+
+
+@_command("label-table", FEATURES, {"contract": _required("the JSON model contract of that table")}, NETWORK, OUTPUT)
+def _label_table(spark: SparkSession, args: Args) -> None:
+    """Attach survival labels to your own feature table, whatever its prediction dates."""
+    contract = ModelContract.from_json(read_json(spark, args.contract))
+    features = read_feature_table(spark, args.features, contract)
+    survival.label_feature_table(features, contract, _network(spark, args).breaks, args.cutoff, args.output)
+
+
 @_command("label-survival", DATASET, OUTPUT)
 def _label_survival(spark: SparkSession, args: Args) -> None:
     """Build the survival training data."""
@@ -299,6 +335,21 @@ def _label_instants(spark: SparkSession, args: Args) -> None:
     survival.build_survival_rows(instants, network.assets, network.breaks, args.cutoff, args.output)
 
 
+@_command(
+    "break-curves",
+    REPORT,
+    {
+        "data": _required("output folder of label-survival, label-instants or label-table"),
+        "by": {"nargs": "*", "default": [], "help": "columns with few values, such as material"},
+        "days": {"type": int, "nargs": "+", "default": CURVE_DAYS},
+    },
+)
+def _break_curves(spark: SparkSession, args: Args) -> None:
+    """Estimate without a model how likely a break is within some days, allowing for censoring."""
+    curves = break_curves(Results.open(spark, args.data).table("survival_data"), args.by, args.days)
+    _report(curves.orderBy(*map(identifier, args.by), "days"), args)
+
+
 @_command(
     "select-loss",
     SURVIVAL_DATA,
@@ -325,6 +376,13 @@ def _train_survival(spark: SparkSession, args: Args) -> None:
     survival.backtest_survival(_survival_data(spark, args), args.output, _boosting(args), args.strict)
 
 
+@_command("trace-losses", SURVIVAL_DATA, BUNDLE, REPORT)
+def _trace_losses(spark: SparkSession, args: Args) -> None:
+    """Show a saved model's loss per split after each of its trees, each split's best first."""
+    losses = losses_by_tree(_survival_data(spark, args).split(*SPLITS), open_bundle(spark, args.bundle).forest)
+    _report(losses.orderBy(F.desc("is_best"), "split", "tree_count"), args)
+
+
 @_command("score", NETWORK, BUNDLE, OUTPUT, SCORING, DRIVERS)
 def _score(spark: SparkSession, args: Args) -> None:
     """Publish the ranked repair list of a saved model."""

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from dataclasses import asdict, dataclass, field, fields
+from datetime import datetime
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -99,6 +100,15 @@ class ModelContract:
             *others,
         )
 
+    def with_own_names(self, rows: DataFrame) -> DataFrame:
+        """Give the columns that `standardize` renamed their names back."""
+        own_names = {standard: own for own, standard in self.standard_names.items()}
+        return rows.toDF(*(own_names.get(name, name) for name in rows.columns))
+
+    def timeline(self, cutoff: datetime) -> Timeline:
+        years = tuple(sorted({year for own in self.split_years.values() for year in own}))
+        return Timeline(years, cutoff, max(self.split_years["train"]), max(self.split_years["validation"]))
+
 
 class SplitVerdict(NamedTuple):
     split: str

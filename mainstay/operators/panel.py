@@ -206,19 +206,20 @@ def with_label_bounds(survival: DataFrame) -> DataFrame:
     return derive(survival, label_lower_bound="duration_days", label_upper_bound=upper)
 
 
-def require_labelable(panel: DataFrame, cutoff: datetime) -> None:
-    """Refuse a panel whose keys are null or repeated, or whose dates leave no time to follow a pipe."""
-    faults = {
-        "null keys": "asset_id IS NULL OR as_of_date IS NULL",
-        "repeated keys": "n > 1",
-        "dates not before the cutoff": f"as_of_date >= {literal(cutoff)}",
-    }
+def require_sound_keys(panel: DataFrame, **further_faults: str) -> None:
+    """Refuse a panel whose keys are null or repeated, or meet any further condition."""
+    faults = {"null keys": "asset_id IS NULL OR as_of_date IS NULL", "repeated keys": "n > 1", **further_faults}
     keys = aggregate(panel, PANEL_KEY, n="count(*)")
     counts = aggregate(keys, **{fault: f"count_if({test})" for fault, test in faults.items()}).first()
     if found := [f"{count} {fault}" for fault, count in counts.asDict().items() if count]:
         raise InputError(f"the panel has {', '.join(found)}")
 
 
+def require_labelable(panel: DataFrame, cutoff: datetime) -> None:
+    """Refuse a panel whose keys are null or repeated, or whose dates leave no time to follow a pipe."""
+    require_sound_keys(panel, **{"dates not before the cutoff": f"as_of_date >= {literal(cutoff)}"})
+
+
 def horizon_outcomes(survival: DataFrame, cutoff: datetime, **per_horizon: str) -> DataFrame:
     """One row per horizon, saying whether the pipe `broke` in that window and whether that is `known`.
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainstay.errors import InputError
 from mainstay.functions.sql import identifier, literal, literals
-from mainstay.models.bundle import save_features
+from mainstay.models.bundle import load_features, save_features
 from mainstay.models.contract import ModelContract, require_valid_panel
 from mainstay.models.logistic import LogisticSettings, coefficient_table, fit_logistic, with_model_score
 from mainstay.operators.budgets import BUDGET_PCTS, budget_yield, prediction_table, require_budgets
 from mainstay.operators.compare import fingerprint
 from mainstay.operators.frames import collect_bounded, concurrently, derive, map_concurrently, union_all
 from mainstay.operators.metrics import classifier_report
+from mainstay.operators.panel import require_sound_keys
 from mainstay.plans.outputs import Output, Results
 from mainstay.schemas import FITTING_SPLITS, TARGET
 from mainstay.sources.storage import count_matches, read_json, scratch_table
@@ -44,9 +45,7 @@ def backtest_baseline(
         return with_model_score(derive(rows, model_fitted_on=fitted_on), models[split]).drop(*contract.inputs)
 
     ranked = prediction_table(union_all(map(scored, models)), budget_pcts)
-    own_names = {standard: own for own, standard in contract.standard_names.items()}
-    renamed = ranked.toDF(*(own_names.get(name, name) for name in ranked.columns))
-    predictions = out.table("predictions", renamed, [contract.split]).toDF(*ranked.columns)
+    predictions = out.table("predictions", contract.with_own_names(ranked), [contract.split]).toDF(*ranked.columns)
     budgets = partial(budget_yield, predictions, "model_score", TARGET, ["split"], budget_pcts)
     quality, yields, table_print, *_ = concurrently(
         spark,
@@ -62,6 +61,26 @@ def backtest_baseline(
     return out.finish(settings=asdict(settings), inputs=inputs, rows_per_split=split_rows)
 
 
+def score_feature_table(
+    features: DataFrame, trained: Results, output: str, budget_pcts: Sequence[float] = BUDGET_PCTS
+) -> Results:
+    """Write `predictions` for new rows, ranked within their date, by the final model of a backtest. Nothing is fitted.
+
+    The rows need only the identifiers and inputs of that model's contract. Null or repeated keys are refused.
+    """
+    require_budgets(budget_pcts)
+    if trained.manifest["job"] != "baseline_backtest":
+        raise InputError(f"{trained.folder} holds no logistic model")
+    spark, contract = features.sparkSession, trained.contract
+    unlabelled = derive(features, **{contract.target: "int(NULL)", contract.split: "string(NULL)"})
+    panel = contract.standardize(unlabelled)
+    require_sound_keys(panel)
+    scored = with_model_score(panel, load_features(spark, trained.folder)).drop(*contract.inputs)
+    out = Output(spark, output, "baseline_scores")
+    out.table("predictions", contract.with_own_names(prediction_table(scored, budget_pcts).drop(TARGET, "split")))
+    return out.finish(model=trained.folder, inputs={"model_contract": contract.fingerprint})
+
+
 def read_feature_table(spark: SparkSession, location: str, contract: ModelContract) -> DataFrame:
     """Open `table:<catalog name>`, a Parquet path, or CSV with a header and ISO dates, which the contract types.
 

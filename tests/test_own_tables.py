@@ -1,4 +1,4 @@
-"""Training the logistic model on a made-up feature table with names, inputs, target and years of its own."""
+"""Training both models on a made-up feature table with names, inputs, target and years of its own."""
 
 import json
 from datetime import date
@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from mainstay import cli
-from mainstay.models.bundle import load_features
+from mainstay.models.bundle import load_features, load_model
 from mainstay.models.logistic import with_model_score
 from mainstay.plans.baseline import read_feature_table
 from mainstay.plans.outputs import Results
-from tests.support import roc_auc, values
+from mainstay.plans.survival import SurvivalData
+from tests.support import network_of, pipe, report, roc_auc, values
 
 FOLDS = {2001: "train", 2002: "train", 2005: "validation", 2007: "test"}
 CONTRACT = {
@@ -37,11 +38,14 @@ def features() -> pd.DataFrame:
     return pd.DataFrame({**keys, "wall.mm": wall, "soil class": soil, "leak next year": leak, **others})
 
 
+def run(command: str, folder, *options: str, **paths: str) -> int:
+    return cli.main([command, *options, *(f"--{option}={folder / name}" for option, name in paths.items())])
+
+
 def train(folder, features: pd.DataFrame, kind: str = "parquet", **changes) -> int:
     getattr(features, f"to_{kind}")(folder / f"features.{kind}", index=False)
     (folder / "contract.json").write_text(json.dumps(CONTRACT | changes))
-    paths = {"features": f"features.{kind}", "contract": "contract.json", "output": "model"}
-    return cli.main(["train-baseline", *(f"--{option}={folder / name}" for option, name in paths.items())])
+    return run("train-baseline", folder, features=f"features.{kind}", contract="contract.json", output="model")
 
 
 @pytest.mark.parametrize("kind", ["parquet", "csv"])
@@ -66,6 +70,45 @@ def test_a_model_is_trained_written_and_reloaded_under_the_contracts_names(spark
     assert trained.manifest["inputs"]["model_contract"] == trained.contract.fingerprint
 
 
+def test_unlabelled_rows_get_the_scores_and_ranks_of_the_backtest(spark, tmp_path, features):
+    assert train(tmp_path, features) == 0
+    fresh = features[features.fold == "test"].drop(columns=["fold", "leak next year"])
+    fresh.to_parquet(tmp_path / "fresh.parquet", index=False)
+    fresh.assign(**{"Pipe No": 1}).to_parquet(tmp_path / "repeated.parquet", index=False)
+    assert run("score-table", tmp_path, features="repeated.parquet", model="model", output="scores") == 2
+    assert run("score-table", tmp_path, features="fresh.parquet", model="model", output="scores") == 0
+    scored, tested = (Results.open(spark, f"{tmp_path}/{name}").table("predictions") for name in ("scores", "model"))
+    shown = ("`Pipe No`", "round(model_score, 12)", "annual_rank")
+    assert values(scored, *shown, by="annual_rank") == values(tested.where("fold = 'test'"), *shown, by="annual_rank")
+    assert not {"fold", "leak next year"} & set(scored.columns)
+
+
+def test_a_survival_model_is_trained_on_labels_for_the_tables_own_dates(spark, tmp_path, features):
+    leaks = features.loc[features["leak next year"] == 1, ["Pipe No", "as_of_date"]]
+    breaks = [(str(number), f"{day.year}-09-0{1 + number % 9}") for number, day in leaks.to_numpy()]
+    reports = [report(str(event), *own) for event, own in enumerate(breaks)]
+    network = network_of(spark, [pipe(str(number), "1990-01-01") for number in range(400)], reports)
+    network.raw_assets.write.parquet(f"{tmp_path}/mains")
+    network.raw_events.write.parquet(f"{tmp_path}/breaks")
+    features.to_parquet(tmp_path / "features", index=False)
+    (tmp_path / "contract").write_text(json.dumps(CONTRACT))
+    sources = {name: name for name in ("features", "contract", "mains", "breaks")}
+    assert run("label-table", tmp_path, "--cutoff=2007-07-01", **sources, output="labels") == 2
+    assert run("label-table", tmp_path, "--cutoff=2011-01-01", **sources, output="labels") == 0
+
+    data = SurvivalData.of(Results.open(spark, f"{tmp_path}/labels"))
+    labels = data.rows.selectExpr("`Pipe No`", "string(date(as_of_date))", "string(date(next_break_date))").collect()
+    assert len(labels) == len(features) and "hindsight" not in data.rows.columns
+    for number, day, found in labels:
+        assert found == min((when for which, when in breaks if which == number and when >= day), default=None)
+
+    assert run("train-survival", tmp_path, "--rounds=6", "--learning-rate=0.5", data="labels", output="model") == 0
+    tested = load_model(spark, f"{tmp_path}/model").score(data.split("test")).select("risk_12m", "break_next_12m")
+    assert roc_auc(*zip(*tested.collect())) > 0.8
+    assert run("trace-losses", tmp_path, data="labels", bundle="model") == 0
+    assert run("break-curves", tmp_path, "--by=soil class", data="labels") == 0
+
+
 @pytest.mark.parametrize(
     "changes, damage, complaint",
     [

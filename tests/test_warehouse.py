@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from mainstay import cli
 from mainstay.errors import InputError
 from mainstay.operators import assertions, usage
 from mainstay.operators.frames import derive, literal_table
@@ -74,6 +75,37 @@ def test_a_rebuild_that_fails_halfway_leaves_readers_the_old_table(spark, tmp_pa
     assert seen() == (0, 0) and len(list((tmp_path / "safe" / "numbers").iterdir())) == 2
 
 
+def test_a_rebuild_that_loses_too_many_rows_is_not_published(spark, tmp_path):
+    layer = Layer.open(spark, str(tmp_path), "guarded", max_shrink=0.25)
+    layer.replace_tables(numbers=spark.range(8), others=spark.range(1))
+    with pytest.raises(InputError, match="would shrink from 8 to 5"):
+        layer.replace_tables(others=spark.range(2), numbers=spark.range(5))
+    assert (spark.table("guarded.numbers").count(), spark.table("guarded.others").count()) == (8, 1)
+    with pytest.raises(InputError, match="no previous version"):
+        layer.roll_back("numbers")
+    assert layer.replace_table("numbers", spark.range(6)).count() == spark.table("guarded.numbers").count() == 6
+
+
+def test_a_rebuild_is_compared_with_its_predecessor_and_rolled_back(spark, tmp_path):
+    layers, names = warehouse.Warehouse(spark, str(tmp_path), "undone_"), ["staging.cells"]
+    old, new = [("a", None)] * 3 + [(None, "a"), ("b", "b")], [("a", None), ("b", "b"), ("b", "b")]
+    for rows in (old, new):
+        layers.staging.replace_table("cells", literal_table(spark, rows, "one string, other string"))
+    layers.curated.replace_table("built_once", spark.range(1))
+    assert tuple(warehouse.layer_changes(layers, names).first()) == ("staging.cells", 5, 3, 3, 1)
+
+    def run(command: str, *tables: str) -> tuple[int, int]:
+        status = cli.main([command, f"--warehouse={tmp_path}", "--prefix=undone_", "--tables", *tables])
+        return status, spark.table("undone_staging.cells").count()
+
+    assert run("show-changes", *names) == (0, 3)
+    assert run("roll-back", "curated.built_once", *names) == run("roll-back", "raw.cells") == (2, 3)
+    assert run("roll-back", *names) == (0, 5) and layers.staging.table("cells").count() == 5
+    with pytest.raises(Exception, match="made-up failure"):
+        layers.staging.replace_table("cells", failing_at(spark.range(9), "id = 8"))
+    assert run("roll-back", *names) == (2, 5)
+
+
 def test_a_table_is_rebuilt_from_itself_with_other_columns_while_a_query_reads_it(spark, tmp_path):
     layer = Layer.open(spark, str(tmp_path), "evolving")
     layer.replace_table("numbers", spark.range(3))
