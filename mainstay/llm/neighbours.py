@@ -4,13 +4,16 @@ A vector's offset from its block's centre is rotated at random and reduced to it
 inner product with that code into an unbiased estimate and bound the estimate's error. Only vectors whose upper bound
 reaches a query's k-th best exact score are reranked on their original values.
 
-The index is dealt into blocks by id, and so are the queries. A task holds one block of each, however alike the
-vectors are, and returns k rows per query.
+The index is dealt into blocks by id, and so are the queries, however alike the vectors are. Where two blocks meet there
+are only packed codes and their scalars. A first scan picks each query's best estimates, whose exact scores set its
+floor, and a second flags the codes that may reach it. Original vectors are never copied: the flags come to them.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.llm.arrays import ranges, run_offsets
+from mainstay.llm.arrays import bytes_of, ranges, row_cells, run_offsets
 from mainstay.llm.vectors import USABLE, directions, matrix_of
 from mainstay.operators.frames import aggregate, derive
 from mainstay.sources.storage import checkpoint
 
+_BLOCK_KEY = ("dimension", "block")
 _BLOCK_PARTS = ("ids", "centre", "codes", "scales", "errors", "vectors")
+_ASKER = "dimension int, block int, query_id long"
 _QUERIES_AT_ONCE = 64
+_CODES_AT_ONCE = 1_024
 _VALUES_RERANKED_AT_ONCE = 1 << 18
+_SIGNS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+
+# Makes from a stored block the function that answers a batch of its queries.
+Opener = Callable[[dict], Callable[[pa.RecordBatch], pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -74,55 +84,94 @@ def _encode_block(settings: IndexSettings, rows: pa.Table) -> pa.Table:
 
 
 class CodedBlock:
-    """One stored block of the index, unpacked for searching."""
+    """The codes and scalars of one block. The codes stay packed."""
 
     def __init__(self, settings: IndexSettings, stored: dict):
         self.ids = np.frombuffer(stored["ids"], np.int64)
         self.centre, self.scales, errors = (np.frombuffer(stored[name]) for name in ("centre", "scales", "errors"))
         self.margins = settings.confidence * errors
-        value_bytes = len(stored["vectors"]) // (len(self.ids) * len(self.centre))
-        self.vectors = np.frombuffer(stored["vectors"], f"f{value_bytes}").reshape(len(self.ids), -1)
-        codes = np.frombuffer(stored["codes"], np.uint8).reshape(len(self.ids), -1)
-        self.signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
+        self.codes = np.frombuffer(stored["codes"], np.uint8).reshape(len(self.ids), -1)
         self.rotation = settings.rotation(len(self.centre))
 
+    def _along_codes(self, rotated: np.ndarray) -> np.ndarray:
+        """Inner products with all codes. For each byte of a code, a table holds what its 256 values add to a query."""
+        tables = _SIGNS_OF_BYTE @ rotated.T.astype(np.float32, order="C").reshape(-1, 8, len(rotated))
+        sums = np.zeros((len(self.codes), len(rotated)), np.float32)
+        for start in range(0, len(sums), _CODES_AT_ONCE):
+            own = sums[start : start + _CODES_AT_ONCE]
+            for table, column in zip(tables, self.codes[start : start + _CODES_AT_ONCE].T):
+                own += table.take(column, axis=0)
+        return np.ascontiguousarray(sums.T)
+
     def estimates(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every query's estimated inner product with every vector, and its upper bound."""
         units, lengths = directions(queries)
-        along_codes = (units @ self.rotation).astype(np.float32) @ self.signs.T
+        along_codes = self._along_codes(units @ self.rotation)
         estimates = lengths[:, None] * (along_codes * self.scales + (units @ self.centre)[:, None])
         return estimates, estimates + np.outer(lengths, self.margins)
 
-    def _exact(self, queries: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        steps = max(1, len(query) * queries.shape[1] // _VALUES_RERANKED_AT_ONCE)
-        pairs = zip(np.array_split(query, steps), np.array_split(vector, steps))
-        return np.concatenate([(queries[these] * self.vectors[those]).sum(axis=1) for these, those in pairs])
-
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        estimates, bounds = self.estimates(queries)
-        allowed = query_ids[:, None] != self.ids
-        chosen = allowed.copy()
-        if len(self.ids) > 2 * k:
-            # The best estimates give k exact scores. Whatever cannot reach the least of them is never read.
-            seeds = np.argpartition(np.where(allowed, estimates, -np.inf), -2 * k, axis=1)[:, -2 * k :]
-            exact = self._exact(queries, np.repeat(np.arange(len(queries)), 2 * k), seeds.ravel())
-            chosen = ~(bounds < np.sort(exact.reshape(seeds.shape), axis=1)[:, [-k]])
-            np.put_along_axis(chosen, seeds, True, axis=1)
-        query, vector = np.nonzero(chosen & allowed)
-        scores = self._exact(queries, query, vector)
-        offsets = run_offsets(query)
-        best = np.lexsort((-scores, query))[ranges(offsets[:-1], np.minimum(np.diff(offsets), k))]
-        return pa.table({"query_id": query_ids[query[best]], "vec_id": self.ids[vector[best]], "score": scores[best]})
-
-
-def _search_block(settings: IndexSettings, k: int, stored: pa.Table, queries: pa.Table) -> pa.Table:
-    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if len(stored) and len(queries):
-        block = CodedBlock(settings, stored.to_pylist()[0])
-        ids, vectors = queries["vec_id"].to_numpy(), matrix_of(queries["embedding"]).astype(np.float64)
-        some = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(ids), _QUERIES_AT_ONCE))
-        found += [block.nearest(ids[these], vectors[these], k) for these in some]
-    return pa.concat_tables(found)
+    def _others(self, queries: pa.RecordBatch) -> np.ndarray:
+        return queries["query_id"].to_numpy()[:, None] != self.ids
+
+    def best_estimates(self, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        """Per query, the places in the block of its highest estimates."""
+        others, count = self._others(queries), min(count, len(self.ids))
+        estimates = np.where(others, self.estimates(matrix_of(queries["embedding"]))[0], -np.inf)
+        row, place = np.repeat(np.arange(len(queries)), count), np.argpartition(estimates, -count)[:, -count:].ravel()
+        row, place = row[others[row, place]], place[others[row, place]]
+        askers = queries.select([*_BLOCK_KEY, "query_id"]).take(row)
+        return askers.append_column("place", pa.array(place)).append_column("estimate", pa.array(estimates[row, place]))
+
+    def survivors(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """Per query, a bit for each vector whose upper bound reaches its `floor`. If none does, it has no row."""
+        bounds = self.estimates(matrix_of(queries["embedding"]))[1]
+        reaching = ~(bounds < queries["floor"].to_numpy()[:, None]) & self._others(queries)
+        rows = np.flatnonzero(reaching.any(axis=1))
+        askers = queries.select([*_BLOCK_KEY, "query_id", "embedding"]).take(rows)
+        return askers.append_column("flags", row_cells(np.packbits(reaching[rows], axis=1)))
+
+
+def _rerank(k: int, stored: dict, requests: pa.RecordBatch) -> pa.RecordBatch:
+    """The k best exact scores of each request, whose `flags` stand for the block's vectors from `place` on."""
+    ids, queries = np.frombuffer(stored["ids"], np.int64), matrix_of(requests["embedding"]).astype(np.float64)
+    value_bytes = len(stored["vectors"]) // (len(ids) * stored["dimension"])
+    vectors = np.frombuffer(stored["vectors"], f"f{value_bytes}").reshape(len(ids), -1)
+    flags, starts = bytes_of(requests["flags"])
+    bits = np.flatnonzero(np.unpackbits(flags))
+    row = np.searchsorted(8 * starts, bits, "right") - 1
+    place = requests["place"].to_numpy()[row] + bits - 8 * starts[row]
+    steps = max(1, len(row) * queries.shape[1] // _VALUES_RERANKED_AT_ONCE)
+    pairs = zip(np.array_split(row, steps), np.array_split(place, steps))
+    scores = np.concatenate([(queries[these] * vectors[those]).sum(axis=1) for these, those in pairs])
+    offsets = run_offsets(row)
+    best = np.lexsort((-scores, row))[ranges(offsets[:-1], np.minimum(np.diff(offsets), k))]
+    query_ids = requests["query_id"].to_numpy()[row[best]]
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids[place[best]], "score": scores[best]})
+
+
+def _visit(blocks: DataFrame, queries: DataFrame, opener: Opener, schema: str) -> DataFrame:
+    """Bring queries to the block whose key columns they share. They stream past it, so a task holds only the block."""
+    keys = [name for name in blocks.columns if name in queries.columns]
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = answer = None
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in keys]
+            for start, end in pairwise(run_offsets(*columns).tolist()):
+                key = [column[start] for column in columns]
+                if batch["ids"][start].is_valid:
+                    opened, answer, start = key, opener(batch.slice(start, 1).to_pylist()[0]), start + 1
+                if key == opened:
+                    for first in range(start, end, _QUERIES_AT_ONCE):
+                        yield answer(batch.slice(first, min(_QUERIES_AT_ONCE, end - first)))
+
+    together = blocks.unionByName(queries, allowMissingColumns=True).repartition(*keys)
+    return together.sortWithinPartitions(*keys, F.asc_nulls_first("query_id")).mapInArrow(stream, schema)
+
+
+def _best(rows: DataFrame, count: int, order: str) -> DataFrame:
+    """The first distinct rows of each query, with their `rank`."""
+    return derive(rows, rank=f"dense_rank() OVER (PARTITION BY query_id ORDER BY {order})").where(f"rank <= {count}")
 
 
 @dataclass(frozen=True)
@@ -146,6 +195,18 @@ class BitIndex:
         count, settings = (builds[0].block_count, builds[0].settings.asDict()) if builds else (1, {})
         return cls(table.drop("block_count", "settings"), count, IndexSettings(**settings))
 
+    def _scan(self, asked: DataFrame, query_blocks: int, answer: Callable, schema: str) -> DataFrame:
+        """What `answer` makes of every `CodedBlock` and every batch of queries."""
+        settings = self.settings
+        codes = derive(self.blocks.drop("vectors"), query_block=f"explode(sequence(0, {query_blocks - 1}))")
+        dealt = derive(asked, query_block="block", block=f"explode(sequence(0, {self.block_count - 1}))")
+        return _visit(codes, dealt, lambda stored: partial(answer, CodedBlock(settings, stored)), f"{_ASKER}, {schema}")
+
+    def _exact(self, requests: DataFrame, k: int) -> DataFrame:
+        originals = self.blocks.select(*_BLOCK_KEY, "ids", "vectors")
+        schema = "query_id long, vec_id long, score double"
+        return _visit(originals, requests, lambda stored: partial(_rerank, k, stored), schema)
+
     def search(self, queries: DataFrame, k: int = 20, query_block_values: int = 1 << 20) -> DataFrame:
         """For each `vec_id` and `embedding`, the k other ids of largest inner product, or all if there are fewer.
 
@@ -154,18 +215,24 @@ class BitIndex:
         """
         if k < 1:
             raise InputError("k must be positive")
-        # The index travels once per block of queries, so these are as few as fit and keep the cores busy.
+        # The codes travel once per scan and block of queries, so these are as few as fit and keep the cores busy.
         cores = queries.sparkSession.sparkContext.defaultParallelism
         asked, query_blocks = _in_blocks(queries, query_block_values, max(1, cores // self.block_count))
-        asked = derive(asked, query_block="block", block=f"explode(sequence(0, {self.block_count - 1}))")
-        offered = derive(self.blocks, query_block=f"explode(sequence(0, {query_blocks - 1}))")
-        tile = ("dimension", "block", "query_block")
-        tiles = offered.groupBy(*tile).cogroup(asked.groupBy(*tile))
-        search = partial(_search_block, self.settings, k)
-        schema = "query_id long, vec_id long, score double"
-        found = tiles.applyInArrow(lambda stored, rows: search(stored, rows), schema)
-        ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
+        asked = checkpoint(asked.withColumnRenamed("vec_id", "query_id"))
+
+        guess = partial(CodedBlock.best_estimates, count=2 * k)
+        guesses = self._scan(asked, query_blocks, guess, "place long, estimate double")
+        picked = _best(guesses, 2 * k, "estimate DESC, block, place").select("query_id", "block", "place")
+        requests = derive(picked.join(asked.drop("block").hint("merge"), "query_id"), flags="X'80'")
+        seeds = checkpoint(_best(self._exact(requests, k), k, "score DESC, vec_id"))
+
+        floors = seeds.where(f"rank = {k}").select("query_id", "score")
+        floored = asked.join(floors.hint("merge"), "query_id", "left")
+        floored = floored.selectExpr(*asked.columns, "coalesce(score, double('-Infinity')) AS floor")
+        flagged = f"embedding {dict(asked.dtypes)['embedding']}, flags binary"
+        survivors = derive(self._scan(floored, query_blocks, CodedBlock.survivors, flagged), place="0L")
+        found = self._exact(survivors, k).unionByName(seeds.drop("rank"))
+        return _best(found, k, "score DESC, vec_id").select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> BitIndex:

@@ -51,6 +51,15 @@ def test_estimates_are_unbiased_and_their_bounds_rule_out_most_vectors(spark):
     assert np.mean(bounds >= np.sort(exact, axis=1)[:, [-21]]) < 0.1
 
 
+def test_byte_tables_give_the_inner_products_of_the_unpacked_signs_without_the_originals(spark):
+    vectors = np.random.default_rng(4).normal(size=(1_500, 20))
+    index = build_index(embeddings(spark, vectors))
+    block = CodedBlock(index.settings, index.blocks.drop("vectors").first().asDict())
+    decoded = (np.unpackbits(block.codes, axis=1) * 2.0 - 1) @ block.rotation.T * block.scales[:, None] + block.centre
+    np.testing.assert_allclose(block.estimates(vectors[:7])[0], vectors[:7] @ decoded.T, atol=1e-4)
+    assert block.codes.nbytes == len(vectors) * index.settings.min_code_bits // 8
+
+
 def test_ties_few_candidates_and_odd_vectors(spark):
     vectors = [[1.0, 0.0], [2.0, 5.0], [2.0, -5.0], [-3.0, 0.0], [1.0, 1.0, 1.0], *UNUSABLE]
     listed = [(number, vector, 0) for number, vector in enumerate(vectors)]
@@ -58,6 +67,7 @@ def test_ties_few_candidates_and_odd_vectors(spark):
     found = build_index(rows).search(rows.where("vec_id NOT IN (1, 2, 3)"))
     assert tuples(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -3.0)]
     equal = embeddings(spark, np.ones((200, 4)))
+    assert build_index(equal).search(rows).count() == 0
     assert tuples(build_index(equal).search(equal.where("vec_id = 1"), 3), "vec_id") == [(0,), (2,), (3,)]
 
 
@@ -94,6 +104,16 @@ def test_links_and_components_are_those_of_all_pairs(spark, as_if_huge):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_the_report_finds_the_links_of_all_pairs_with_the_usual_settings(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(150, 64)), 4, axis=0) + draw.normal(0, 0.13, (600, 64))
+    embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    units = directions(vectors)[0]
+    links = ((units @ units.T >= 0.98) & ~np.eye(len(units), dtype=bool)).sum(axis=1)
+    found = np.array([row.n_links for row in embedding_duplicates(spark, str(tmp_path)).orderBy("vec_id").collect()])
+    assert links.sum() > 500 and all(found <= links) and found.sum() >= 0.995 * links.sum()
+
+
 def test_odd_vectors_and_null_labels_link_with_nothing(spark):
     alone = [(10 + number, vector, 0) for number, vector in enumerate(UNUSABLE * 2)]
     alone += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0], 1), (33, [1.0, 2.0, 0.0], 0)]
