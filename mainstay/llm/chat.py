@@ -223,6 +223,7 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     The first digest is over role, newline, text, newline per turn. Windows are read where they lie. A digest is
     sequential by nature, so those of a conversation that spans partitions are brought to one task, which streams them.
+    No windows give no rows.
     """
     keyed = partial(derive, conversation="struct(conv_id)")
     local = keyed(scratch_table(_digests_per_partition(windows), "digests"))

@@ -285,7 +285,8 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text shorter than a shingle
     is one shingle. A null or wordless text has an empty set and links with nothing, not even with its like.
     Each row is judged by its own text, also where ids repeat; of rows equal in id and text, at most one is kept.
-    A null id comes after all others. Other columns are ignored, and no rows give no rows.
+    A very long text is compared whole, and a null id comes after all others. Other columns are ignored, and no rows
+    give no rows.
     """
     rows = derive(_grouped_texts(docs, settings), copy="explode(sequence(1, copies))")
     return rows.selectExpr("doc_id", "n_shingles", "component_id", "is_head AND copy = 1 AS kept")

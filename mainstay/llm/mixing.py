@@ -109,7 +109,7 @@ def mixing_report(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Documents are taken whole, so a source misses its target by at most half a document. Rows equal in id
     and text share one draw and count as one document in that bound. A null text has size 0, the null source
     is a source, and a null id is kept. If all caps together are below the budget, every source is at its cap.
-    Other columns are ignored, and no rows give no rows.
+    A very long text counts in full. Other columns are ignored, and no rows give no rows.
     """
     sized = _sized(docs, mixture)
     return _with_copies(sized, _plan(sized, mixture)).selectExpr(

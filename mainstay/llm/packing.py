@@ -184,7 +184,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: `n_tokens`, where its pieces start, and `ids`, padded unless it is a power of two long."""
+    """One row per sequence: `n_tokens`, where its pieces start, and `ids`, padded unless it is a power of two long.
+
+    A task holds one sequence at a time, however long its documents are. Other columns are ignored, and no pieces give
+    no sequences.
+    """
     joined = aggregate(
         pieces,
         ["sequence_id"],

@@ -125,6 +125,27 @@ def test_chains_of_edited_copies_are_found_as_by_comparing_all_pairs(spark, requ
     assert signed <= found <= repeated and len(signed) > 0.98 * len(repeated)
 
 
+def test_copies_with_insertions_and_deletions_are_found_as_by_comparing_all_shifts(spark):
+    draw, texts, repeated = random.Random(1), [], set()
+    for chain in range(8):
+        text, earlier = words(f"chain{chain}", 150), []
+        for step in range(5):
+            runs = [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
+            windows = [set(runs[start : start + 46]) for start in range(len(text) - 49)]
+            for start, own in enumerate(windows):
+                for other in earlier:
+                    if 9 * len(own & other) >= 4 * (len(own) + len(other)):
+                        shared = [at for at in range(start, start + 46) if runs[at] in other]
+                        repeated.update((len(texts), place) for place in range(shared[0], shared[-1] + 5))
+            texts.append(" ".join(text))
+            earlier += windows
+            for edit in range(3):
+                at = draw.randrange(len(text))
+                text[at : at + 1] = draw.choice([[], [text[at], f"new{step}x{edit}"]])
+    found = reported_repeats(repeated_passages(documents(spark, enumerate(texts))).collect())
+    assert found <= repeated and len(found) >= 0.99 * len(repeated)
+
+
 def test_repeats_are_cut_and_everything_else_stays(spark):
     passage, chant = prose("passage", 60), "la " * 20_000
     untouched = [(1, f"First {passage}"), (3, None), (4, ""), (None, passage), (5, f"{prose(5, 70)} " * 2), (6, chant)]
