@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
@@ -54,6 +55,30 @@ class Forest:
         """The columns that a kernel needs. Trees without a split still need one, to tell the batch size."""
         return sorted({feature.source_feature for feature in self.used_features}) or ["asset_id"]
 
+    def followed_by(self, later: "Forest") -> "Forest":
+        """One forest whose margin is the sum of both, under the later one's loss.
+
+        Every tree keeps the encoding that it was grown on. A later feature that computes the same as an earlier one
+        is shared, and one that only has its name is numbered, as in `age_years#2`.
+        """
+
+        def formula(feature: Feature) -> Feature:
+            return replace(feature, feature_name="", logit_weight=0.0)
+
+        known = {formula(feature): feature.feature_name for feature in self.features}
+        features, names = {feature.feature_name: feature for feature in self.features}, {"": ""}
+        for feature in later.used_features:
+            if (name := known.get(formula(feature))) is None:
+                numbered = (feature.feature_name + (f"#{number}" if number > 1 else "") for number in count(1))
+                name = next(free for free in numbered if free not in features)
+                features[name] = replace(formula(feature), feature_name=name)
+            names[feature.feature_name] = name
+        renamed = [
+            {path: replace(node, feature_name=names[node.feature_name]) for path, node in tree.items()}
+            for tree in later.trees
+        ]
+        return Forest(list(features.values()), self.trees + renamed, later.loss)
+
 
 def leaf_paths(tree: Tree) -> list[str]:
     return [path for path, node in tree.items() if node.is_leaf]
@@ -77,6 +102,22 @@ def tree_values(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
     return np.array([tree[path].leaf_value for path in leaves]).take(reached)
 
 
+def _margins(trees: Sequence[Tree], features: Sequence[Feature], inputs: dict[str, pa.Array]) -> np.ndarray:
+    values, size = encode_batch(features, inputs), len(next(iter(inputs.values())))
+    return sum((tree_values(tree, values) for tree in trees), np.zeros(size))
+
+
+def margin_of(forest: Forest) -> Column:
+    """The sum of the leaves that each row reaches."""
+    features, inputs, trees = forest.used_features, forest.used_inputs, forest.trees
+
+    @F.arrow_udf("double")
+    def margin(*columns: pa.Array) -> pa.Array:
+        return pa.array(_margins(trees, features, dict(zip(inputs, columns))))
+
+    return margin(*map(identifier, inputs))
+
+
 def with_raw_risks(
     rows: DataFrame, forest: Forest, horizon_months: Sequence[int] = HORIZON_MONTHS, scale: float | None = None
 ) -> DataFrame:
@@ -93,8 +134,7 @@ def with_raw_risks(
 
     @F.arrow_udf(", ".join(f"{name} double" for name in ("margin", *risks)))
     def predict(*columns: pa.Array) -> pa.Array:
-        values = encode_batch(features, dict(zip(inputs, columns)))
-        margin = sum((tree_values(tree, values) for tree in trees), np.zeros(len(columns[0])))
+        margin = _margins(trees, features, dict(zip(inputs, columns)))
         within = [loss.risk(np.log(days.to_numpy()), margin) for days in columns[len(inputs) :]]
         return pa.StructArray.from_arrays([margin, *within], ["margin", *risks])
 
