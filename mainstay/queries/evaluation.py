@@ -9,8 +9,9 @@ from mainstay.models.stages import losses_by_tree
 from mainstay.models.trees import with_raw_risks
 from mainstay.operators import agreement, budgets, concordance, metrics, monitoring, planner
 from mainstay.operators.frames import concurrently, derive
-from mainstay.operators.panel import horizon_outcomes
+from mainstay.operators.panel import horizon_outcomes, survival_panel
 from mainstay.operators.rule_score import rule_scores
+from mainstay.operators.warning_times import warning_times
 from mainstay.plans.comparison import compare_models
 from mainstay.plans.network import Network
 from mainstay.plans.ranking_contest import compare_rankings
@@ -114,3 +115,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = f"{folder}/baseline", f"{folder}/survival"
     concurrently(spark, lambda: write_parquet(baseline, paths[0]), lambda: write_parquet(survival, paths[1]))
     return compare_models(spark, *paths, f"{folder}/comparison").table("metrics")
+
+
+def break_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reliable break, its pipe's rank at the time and for how many days that had been in the top 5%."""
+    network = Network.open(spark, data_dir)
+    breaks = checkpoint(network.breaks)
+    panel = survival_panel(network.assets, breaks, network.timeline)
+    return warning_times(breaks, ranked_survival(panel, load_model(spark, data_dir)))
