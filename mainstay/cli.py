@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.functions.sql import identifier
 from mainstay.models.contract import ModelContract, validate_panel
+from mainstay.models.explain import risk_changes
 from mainstay.models.forecast import PLANNING_MONTHS, break_forecast
 from mainstay.models.growing import BoostingSettings
 from mainstay.models.logistic import LogisticSettings
@@ -23,13 +24,16 @@ from mainstay.models.stages import losses_by_tree
 from mainstay.operators import planner, usage
 from mainstay.operators.budgets import BUDGET_PCTS
 from mainstay.operators.curves import CURVE_DAYS, break_curves
+from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.panel import repair_sign_offs
 from mainstay.operators.priority import PriorityPolicy
+from mainstay.operators.warning_times import warning_times
 from mainstay.plans import dataset, raw_layer, survival, validation, warehouse
 from mainstay.plans.baseline import backtest_baseline, backtest_stored_table, read_feature_table, score_feature_table
 from mainstay.plans.comparison import compare_models
 from mainstay.plans.late_reports import PanelStore
 from mainstay.plans.loss_selection import CANDIDATE_LOSSES, select_loss
+from mainstay.plans.model_update import MIN_STANDARD_ERRORS, replay_years, update_model
 from mainstay.plans.network import Network
 from mainstay.plans.outputs import Results
 from mainstay.plans.pipe_records import pipe_breaks, pipe_profile, pipe_years
@@ -38,7 +42,7 @@ from mainstay.plans.regional import build_regional_dataset
 from mainstay.plans.repair_run import run_repair_priorities
 from mainstay.plans.scoring import open_bundle, publish_priorities
 from mainstay.queries.catalog import all_queries
-from mainstay.schemas import DRIVER_RANKS, SPLITS, WATER_BREAKS, WATER_MAINS
+from mainstay.schemas import DRIVER_RANKS, PANEL_KEY, SPLITS, WATER_BREAKS, WATER_MAINS
 from mainstay.session import build_session
 from mainstay.sources.buckets import DEFAULT_BUCKETS
 from mainstay.sources.deliveries import read_drop_folder
@@ -376,6 +380,59 @@ def _train_survival(spark: SparkSession, args: Args) -> None:
     survival.backtest_survival(_survival_data(spark, args), args.output, _boosting(args), args.strict)
 
 
+@_command(
+    "update-survival",
+    SURVIVAL_DATA,
+    BUNDLE,
+    OUTPUT,
+    BOOSTING,
+    {"min-standard-errors": {"type": float, "default": MIN_STANDARD_ERRORS, "help": "the gain that the trial needs"}},
+)
+def _update_survival(spark: SparkSession, args: Args) -> int:
+    """Add trees to a saved model and save it as the bundle `model`, if a trial on the test years shows a gain."""
+    data = _survival_data(spark, args)
+    manifest = update_model(data, args.bundle, args.output, _boosting(args), args.min_standard_errors).manifest
+    print(manifest["trial"], f"use the model in {manifest['bundle']}", sep="\n")
+    return int(not manifest["accepted"])
+
+
+@_command(
+    "replay-years",
+    SURVIVAL_DATA,
+    OUTPUT,
+    BOOSTING,
+    LOSS,
+    {"years": {"type": int, "nargs": "+", "help": "the years to predict; all after training if left out"}},
+)
+def _replay_years(spark: SparkSession, args: Args) -> None:
+    """Backtest a survival model that is updated on every 1 January with the breaks known by then."""
+    replay = replay_years(_survival_data(spark, args), args.output, args.years, _boosting(args))
+    print(*replay.json("metrics"), sep="\n")
+
+
+@_command(
+    "warning-times",
+    DATASET,
+    REPORT,
+    {
+        "rankings": _required("output folder of train-survival or replay-years"),
+        "budget-pct": {"type": float, "default": max(BUDGET_PCTS), "help": "percent of pipes that count as flagged"},
+    },
+)
+def _warning_times(spark: SparkSession, args: Args) -> None:
+    """Show for each reliable break how long its pipe had been flagged, longest first."""
+    breaks = reliable_breaks(Results.open(spark, args.dataset).table("breaks"))
+    notice = warning_times(breaks, Results.open(spark, args.rankings).table("predictions"), args.budget_pct)
+    _report(notice.orderBy(F.desc("warning_days"), "event_id"), args)
+
+
+@_command("explain-changes", DATASET, BUNDLE, REPORT)
+def _explain_changes(spark: SparkSession, args: Args) -> None:
+    """Show why pipes' risks moved from one year to the next, steepest rise first."""
+    panel, forest = Results.open(spark, args.dataset).table("feature_panel"), open_bundle(spark, args.bundle).forest
+    _report(risk_changes(panel, forest).drop("input_changes").orderBy(F.desc("risk_change"), *PANEL_KEY), args)
+
+
 @_command("trace-losses", SURVIVAL_DATA, BUNDLE, REPORT)
 def _trace_losses(spark: SparkSession, args: Args) -> None:
     """Show a saved model's loss per split after each of its trees, each split's best first."""

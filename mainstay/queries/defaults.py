@@ -12,6 +12,8 @@ from mainstay.sources.storage import scratch_folder
 REPORT_TIME = datetime(2026, 9, 30, 18)
 # Long steps give up about 1% of validation loss against the jobs' default, for a twentieth of the rounds.
 QUERY_BOOSTING = BoostingSettings(learning_rate=0.7)
+# An update starts near its optimum, so it takes shorter steps and finds its best round early.
+UPDATE_BOOSTING = BoostingSettings(learning_rate=0.4, patience=15)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
