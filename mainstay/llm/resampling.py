@@ -5,30 +5,34 @@ makes it, and adding Gumbel noise turns the highest scores into a sample without
 thousandths, so no sum depends on the order of its terms.
 
 The texts are read twice and never shuffled: each task first returns one histogram, and then a narrow row per text.
+Of those rows, only the ones near or above the last drawn score are sorted.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.llm.arrays import binary_cells, bytes_of, offsets_of, per_text, ranges, text_chunks
 from mainstay.llm.crc import crc32_of_cells
 from mainstay.llm.words import Words, is_alphanumeric, split_words
-from mainstay.operators.frames import aggregate, derive
+from mainstay.operators.frames import aggregate, collect_bounded, derive, literal_table
 from mainstay.operators.ordering import with_rank
 from mainstay.sources.storage import scratch_table
 
 # Every task holds one number per bucket: 32 MB at most.
 MAX_BUCKETS = 1 << 22
 _UNITS_PER_LOG = 1_000
+# Scores are tallied in bands about 1% wide, so all 64-bit scores fit into some 8,000 of them.
+_BANDS_PER_DOUBLING = 64
+_STORED = "shortest_run int, longest_run int, gains array<long>"
 
 
 @dataclass(frozen=True)
@@ -104,6 +108,20 @@ class ImportanceModel:
         rows = docs.select("doc_id", weighed.alias("weighed"), *carried).selectExpr("* EXCEPT (weighed)", "weighed.*")
         return derive(rows, score=f"weight + floor(-{_UNITS_PER_LOG}D * ln(-ln({uniform})))")
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row to store. With it, any further draw reads the corpus once less and the target not at all."""
+        row = (self.settings.shortest_run, self.settings.longest_run, self.gains.tolist())
+        return literal_table(spark, [row], _STORED)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, settings: ResamplingSettings = ResamplingSettings()) -> "ImportanceModel":
+        """The stored features and gains, for a draw by the `min_words`, `percent` and `seed` of the settings."""
+        rows = collect_bounded(table.select("shortest_run", "longest_run", "gains"), "an importance model", 1)
+        if not rows or None in rows[0].values() or None in rows[0]["gains"]:
+            raise InputError("an importance model is one row without nulls")
+        gains = np.array(rows[0].pop("gains"), np.int64)
+        return cls(gains, replace(settings, buckets=len(gains), **rows[0]))
+
 
 def fit_importance(
     docs: DataFrame, target: DataFrame, settings: ResamplingSettings = ResamplingSettings()
@@ -114,6 +132,18 @@ def fit_importance(
     return ImportanceModel(np.array([math.floor(_UNITS_PER_LOG * math.log(ratio)) for ratio in ratios]), settings)
 
 
+def _size_of_draw(candidates: DataFrame, percent: float) -> tuple[int, Column]:
+    """How many candidates are drawn, and a test of the score that they and few others pass."""
+    band = f"signum(score) * floor({_BANDS_PER_DOUBLING} * log2(1 + abs(double(score))))"
+    tallies = aggregate(candidates, [band], lowest="min(score)", n="count(*)")
+    bands = tallies.toArrow().sort_by([("lowest", "descending")])
+    through = offsets_of(bands["n"].to_numpy())
+    drawn = int(through[-1]) * Fraction(str(percent)) // 100
+    if not drawn:
+        return 0, F.lit(False)
+    return drawn, F.col("score") >= bands["lowest"][np.searchsorted(through, drawn) - 1].as_py()
+
+
 def importance_ranks(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """Every row's `doc_id`, `n_features`, `weight`, `score`, its `rank` if it is drawn, and `n_words`.
 
@@ -124,9 +154,9 @@ def importance_ranks(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """
     scored, settings = scratch_table(model.scored(docs), "importance-scores"), model.settings
     is_long = F.col("n_words") >= settings.min_words
-    drawn = scored.where(is_long).count() * Fraction(str(settings.percent)) // 100
-    order = [F.desc("score"), F.asc_nulls_last("doc_id"), "n_features"]
-    ranked = with_rank(scored.where(is_long), order).unionByName(scored.where(~is_long), allowMissingColumns=True)
+    drawn, is_high = _size_of_draw(scored.where(is_long), settings.percent)
+    order, contends = [F.desc("score"), F.asc_nulls_last("doc_id"), "n_features"], is_long & is_high
+    ranked = with_rank(scored.where(contends), order).unionByName(scored.where(~contends), allowMissingColumns=True)
     rank = f"IF(rank <= {drawn}, rank, NULL) AS rank"
     return ranked.selectExpr("doc_id", "n_features", "weight", "score", rank, "n_words")
 

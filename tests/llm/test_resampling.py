@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -16,7 +17,13 @@ from mainstay.errors import InputError
 from mainstay.llm.arrays import bytes_of
 from mainstay.llm.crc import crc32_of_cells
 from mainstay.llm.queries import benchmark_like_documents
-from mainstay.llm.resampling import ResamplingSettings, fit_importance, importance_ranks, resample_documents
+from mainstay.llm.resampling import (
+    ImportanceModel,
+    ResamplingSettings,
+    fit_importance,
+    importance_ranks,
+    resample_documents,
+)
 from tests.llm.support import documents, plan_of, prose, table, tuples, words
 from tests.support import data_dir
 
@@ -93,6 +100,22 @@ def test_the_draw_favours_documents_like_the_target(spark):
     assert [row.doc_id % 5 for row in drawn.collect()] == [0] * 50
 
 
+@pytest.mark.parametrize("percent", [0, 0.5, 37, 100])
+def test_a_stored_model_serves_draws_of_any_size_and_seed(spark, percent):
+    draw, vocabulary, learnt = random.Random(3), words("stored", 40), ResamplingSettings(2, 3, buckets=61)
+    rows = [(number, " ".join(draw.choices(vocabulary, k=draw.randrange(200)))) for number in range(300)]
+    target, wanted = [text for _, text in rows[:5]], {"percent": percent, "seed": 7, "min_words": 10}
+    docs, model = fitted(spark, rows, target, learnt)
+    stored = ImportanceModel.from_table(model.to_table(spark), ResamplingSettings(**wanted))
+    assert tuples(importance_ranks(docs, stored)) == plain_draw(rows, target, replace(learnt, **wanted))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1, [])], [(1, 1, [None])], [(None, 1, [0])], [(1, 1, [0])] * 2])
+def test_a_malformed_model_is_refused(spark, rows):
+    with pytest.raises(InputError):
+        ImportanceModel.from_table(table(spark, rows, "shortest_run int, longest_run int, gains array<long>"))
+
+
 def test_no_documents_give_no_rows(spark):
     docs, model = fitted(spark, [], ["text"], ResamplingSettings())
     assert importance_ranks(docs, model).count() == resample_documents(docs, model).count() == 0
