@@ -161,15 +161,40 @@ def _codes(prepared: DataFrame, books: Codebooks) -> DataFrame:
     return lookup(codes, totals, ["group"], "inner", "vec_id").select("vec_id", "code", "error", "group_error")
 
 
-def _learn(embeddings: DataFrame, settings: QuantizerSettings, group: str | None) -> tuple[DataFrame, Codebooks]:
-    kept = _kept(embeddings, group)
-    books = _first_codebooks(kept, settings)
+def _after_rounds(kept: DataFrame, books: Codebooks, rounds: int) -> tuple[DataFrame, Codebooks]:
+    """The prepared vectors and the improved codebooks. Once a round moves no entry, no later one could."""
     prepared = scratch_table(_prepared(kept, books), "prepared-vectors")
-    for _ in range(settings.rounds):
-        books = _improved(books, prepared)
+    for _ in range(rounds):
+        before, books = books, _improved(books, prepared)
+        if np.array_equal(before.entries, books.entries):
+            break
     return prepared, books
 
 
+def _learn(embeddings: DataFrame, settings: QuantizerSettings, group: str | None) -> tuple[DataFrame, Codebooks]:
+    kept = _kept(embeddings, group)
+    return _after_rounds(kept, _first_codebooks(kept, settings), settings.rounds)
+
+
+def _fitting(embeddings: DataFrame, books: Codebooks, group: str | None) -> DataFrame:
+    """The kept vectors, refused if they are longer than those of the codebooks."""
+    kept, (parts, entries, width) = _kept(embeddings, group), books.entries.shape
+    if not entries or _dimensions(kept, books.scale) > parts * width:
+        raise InputError(f"these codebooks have {entries} entries for vectors of at most {parts * width} components")
+    return kept
+
+
+def refine_codebooks(embeddings: DataFrame, books: Codebooks, rounds: int) -> Codebooks:
+    """Give stored codebooks more rounds: on the same vectors to go on with a long fit, or on new ones to follow drift.
+
+    Going on ends in the entries of one fit with all the rounds. Rows are read as by `compress_vectors`, and no rows
+    leave the entries as they are. Codes made before do not fit the result.
+    """
+    if rounds < 0:
+        raise InputError(f"the number of rounds cannot be {rounds}")
+    return _after_rounds(_fitting(embeddings, books, None), books, rounds)[1]
+
+
 def fit_codebooks(embeddings: DataFrame, settings: QuantizerSettings = QuantizerSettings()) -> Codebooks:
     """The codebooks of `compress_vectors`, without the codes."""
     return _learn(embeddings, settings, None)[1]
@@ -194,7 +219,4 @@ def compress_vectors(
 
 def encode_vectors(embeddings: DataFrame, books: Codebooks, group: str | None = None) -> DataFrame:
     """The rows of `compress_vectors` under codebooks learnt before. Longer vectors than theirs are refused."""
-    kept, (parts, entries, width) = _kept(embeddings, group), books.entries.shape
-    if not entries or _dimensions(kept, books.scale) > parts * width:
-        raise InputError(f"these codebooks have {entries} entries for vectors of at most {parts * width} components")
-    return _codes(_prepared(kept, books), books)
+    return _codes(_prepared(_fitting(embeddings, books, group), books), books)
