@@ -92,15 +92,25 @@ class HashedMachine:
         flags[self.features % len(flags)] = True
         return flags
 
-    def probabilities(self, rows: SparseRows) -> np.ndarray:
-        """Score rows whose columns are hashes."""
+    def _known(self, rows: SparseRows) -> tuple[np.ndarray, SparseRows]:
+        """The entries whose hashes the machine has, and the rows of just those in its own columns."""
         hashes = rows.columns.astype(np.uint64, copy=False)
         likely = np.flatnonzero(self._may_be_known[hashes.view(np.int64) & ((1 << _FILTER_BITS) - 1)])
         columns = np.searchsorted(self.features[:-1], hashes[likely])
         known = self.features[columns] == hashes[likely]
         entries = likely[known]
         offsets = np.searchsorted(entries, rows.offsets)
-        return self.machine.probabilities(SparseRows(offsets, columns[known], rows.values[entries]))
+        return entries, SparseRows(offsets, columns[known], rows.values[entries])
+
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """Score rows whose columns are hashes."""
+        return self.machine.probabilities(self._known(rows)[1])
+
+    def contributions(self, rows: SparseRows) -> np.ndarray:
+        """What each entry of such rows adds to the log-odds."""
+        (entries, known), found = self._known(rows), np.zeros(len(rows.columns))
+        found[entries] = self.machine.contributions(known)
+        return found
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Rows to store: a weight and factors per hashed `term`, and the bias as the weight of the null term."""

@@ -21,8 +21,8 @@ from mainstay.llm.neighbours import BitIndex, IndexSettings, build_index
 from mainstay.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from mainstay.llm.passages import PassageSettings, remove_repeated_passages
 from mainstay.llm.quality import QualityModel, QualitySettings, drop_poor, fit_quality
-from mainstay.llm.quantization import Codebooks, QuantizerSettings, encode_vectors, fit_codebooks
-from mainstay.llm.resampling import ResamplingSettings, fit_importance, resample_documents
+from mainstay.llm.quantization import Codebooks, QuantizerSettings, encode_vectors, fit_codebooks, refine_codebooks
+from mainstay.llm.resampling import ImportanceModel, ResamplingSettings, fit_importance, resample_documents
 from mainstay.llm.secret_scan import ScanSettings, redact_secrets
 from mainstay.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit_toxicity
 from mainstay.session import build_session
@@ -36,6 +36,7 @@ LABELS = {"help": "a table of doc_id and a label of 0 or 1, named toxic or quali
 METADATA = {"nargs": "*", "default": (), "help": "columns that are inputs beside the text"}
 THRESHOLD = {"type": float, "default": 0.5}
 CODEBOOKS = {"required": True, "help": "the output of learn-codebooks"}
+TARGET = {"help": "a table of texts to resemble"}
 MODEL = {"help": "a model that was learnt before; by default one is learnt from the input"}
 _COMMANDS: dict[str, tuple[Command, dict]] = {}
 
@@ -54,9 +55,9 @@ def _settings[Settings](kind: type[Settings], args: Args, **others: object) -> S
     return kind(**{each.name: getattr(args, each.name) for each in fields(kind) if each.name in args} | others)
 
 
-def _stored_or_learnt(learn: Command, docs: DataFrame, args: Args) -> DataFrame:
-    if bool(args.labels) == bool(args.model):
-        raise InputError("give either --labels or --model")
+def _stored_or_learnt(learn: Command, docs: DataFrame, args: Args, examples: str = "labels") -> DataFrame:
+    if bool(getattr(args, examples)) == bool(args.model):
+        raise InputError(f"give either --{examples} or --model")
     return docs.sparkSession.read.parquet(args.model) if args.model else learn(docs, args)
 
 
@@ -91,11 +92,25 @@ def _drop_poor(docs: DataFrame, args: Args) -> DataFrame:
     return drop_poor(docs, QualityModel.from_table(_stored_or_learnt(_learn_quality, docs, args)), args.threshold)
 
 
-@_command("resample", ResamplingSettings, target={"required": True, "help": "a table of texts to resemble"})
+@_command("explain-quality", QualitySettings, labels=LABELS, metadata=METADATA, model=MODEL)
+def _explain_quality(docs: DataFrame, args: Args) -> DataFrame:
+    """List what its words, its metadata and each structure statistic add to every document's log-odds of quality."""
+    model = QualityModel.from_table(_stored_or_learnt(_learn_quality, docs, args))
+    return docs.select("doc_id", model.explain(docs).alias("causes")).select("doc_id", "causes.*")
+
+
+@_command("learn-importance", ResamplingSettings, target={**TARGET, "required": True})
+def _learn_importance(docs: DataFrame, args: Args) -> DataFrame:
+    """Learn how a target corpus differs from the documents, and write the model."""
+    target = docs.sparkSession.read.parquet(args.target)
+    return fit_importance(docs, target, _settings(ResamplingSettings, args)).to_table(docs.sparkSession)
+
+
+@_command("resample", ResamplingSettings, target=TARGET, model=MODEL)
 def _resample(docs: DataFrame, args: Args) -> DataFrame:
     """Draw the documents that resemble a target corpus."""
-    target = docs.sparkSession.read.parquet(args.target)
-    return resample_documents(docs, fit_importance(docs, target, _settings(ResamplingSettings, args)))
+    stored = _stored_or_learnt(_learn_importance, docs, args, "target")
+    return resample_documents(docs, ImportanceModel.from_table(stored, _settings(ResamplingSettings, args)))
 
 
 @_command("learn-languages", LanguageSettings)
@@ -184,6 +199,13 @@ def _learn_codebooks(vectors: DataFrame, args: Args) -> DataFrame:
     return fit_codebooks(vectors, _settings(QuantizerSettings, args)).to_table(vectors.sparkSession)
 
 
+@_command("refine-codebooks", codebooks=CODEBOOKS, rounds={"type": int, "default": QuantizerSettings.rounds})
+def _refine_codebooks(vectors: DataFrame, args: Args) -> DataFrame:
+    """Give stored codebooks more rounds, on the same embeddings or on newer ones."""
+    books = Codebooks.from_table(vectors.sparkSession.read.parquet(args.codebooks))
+    return refine_codebooks(vectors, books, args.rounds).to_table(vectors.sparkSession)
+
+
 @_command("compress", codebooks=CODEBOOKS, group={"help": "a column by which to sum the errors"})
 def _compress(vectors: DataFrame, args: Args) -> DataFrame:
     """Replace every embedding by one byte per part."""

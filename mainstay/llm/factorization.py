@@ -93,6 +93,12 @@ class FactorizationMachine:
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         return _sigmoid(self._forward(rows)[0])
 
+    def contributions(self, rows: SparseRows) -> np.ndarray:
+        """Each entry's Shapley value: its own term and half of each of its pairs. With the bias, they are the log-odds."""
+        terms = self.parameters.take(rows.columns, axis=1) * rows.values
+        others = np.repeat(rows.sums(terms[1:]), rows.sizes, axis=1) - terms[1:]
+        return terms[0] + np.einsum("ke,ke->e", terms[1:], others) / 2
+
     def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Of the summed log loss, for the bias and for the parameters."""
         log_odds, factor_sums = self._forward(rows)

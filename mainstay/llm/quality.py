@@ -127,6 +127,26 @@ class QualityModel:
         probabilities = self.features.probabilities
         return _from_features(lambda rows: pa.array(probabilities(rows)), "double", docs, self.metadata, inputs)
 
+    def explain(self, docs: DataFrame) -> Column:
+        """A struct of what the `bias`, the `vocabulary`, the `metadata` and each statistic add to the log-odds.
+
+        These are exact Shapley values, so they sum to the log-odds of `score`, and they take linear time like it.
+        Rows are read as by `score`.
+        """
+        names, features = ["bias", "vocabulary", "metadata", *structure_statistics(pa.array([""]))], self.features
+
+        def by_cause(rows: SparseRows) -> pa.Array:
+            field, place = np.divmod(rows.columns.astype(np.int64), 1 << _HASH_BITS)
+            causes = 1 + field + (rows.columns >= _FIRST_STATISTIC) * (place // _KNOTS)
+            sums = np.zeros((len(names), len(rows.sizes)))
+            np.add.at(sums, (causes, np.repeat(np.arange(len(rows.sizes)), rows.sizes)), features.contributions(rows))
+            sums[0] = features.machine.bias
+            return pa.StructArray.from_arrays(list(sums), names)
+
+        inputs = F.struct(*map(identifier, _input_columns(docs, self.metadata)))
+        kind = ", ".join(f"{name} double" for name in names)
+        return _from_features(by_cause, kind, docs, self.metadata, inputs)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         names = F.array(*map(F.lit, self.metadata)).cast("array<string>")
         return self.features.to_table(spark).withColumn("metadata", names)

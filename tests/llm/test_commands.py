@@ -7,6 +7,7 @@ from mainstay.llm.cli import main
 from mainstay.llm.language import fit_languages
 from mainstay.llm.neighbours import IndexSettings, build_index
 from mainstay.llm.quality import QualitySettings, drop_poor, fit_quality
+from mainstay.llm.resampling import fit_importance, resample_documents
 from mainstay.llm.toxicity import drop_toxic, fit_toxicity
 from mainstay.sources.tables import table_path
 from tests.llm.support import tuples
@@ -23,6 +24,10 @@ def without_poor(known, docs):
     return drop_poor(docs, fit_quality(known, labels, QualitySettings(metadata=["lang"])))
 
 
+def resampled(known, docs):
+    return resample_documents(docs, fit_importance(known, docs))
+
+
 def with_languages(known, docs):
     return docs.withColumn("predicted", fit_languages(known).predict(docs.text))
 
@@ -36,6 +41,7 @@ def neighbours(known, queries):
     [
         ("drop-toxic --labels {data}/labels.parquet", "documents", "count(*) BETWEEN 160 AND 195"),
         ("resample --target {data}/benchmark.parquet --min-words 0 --percent 25", "documents", "count(text) = 50"),
+        ("explain-quality --labels {data}/labels.parquet --metadata lang", "documents", "count(metadata) = 200"),
         ("tag-languages --landmarks 40", "documents", "avg(int(predicted.lang = lang)) > 0.97"),
         ("drop-near-duplicates --threshold 0.7", "documents", "count(*) = count(DISTINCT text) AND count(*) > 150"),
         ("join-similar", "documents", "count(*) = 200 AND sum(n_links) > 0 AND sum(n_links) % 2 = 0"),
@@ -67,6 +73,7 @@ def test_a_command_writes_its_result_and_never_replaces_one(spark, tmp_path, com
             "drop-poor --input {table} --model {stored}",
             without_poor,
         ),
+        ("documents", "learn-importance --target {table}", "resample --input {table} --model {stored}", resampled),
         ("documents", "learn-languages", "tag-languages --input {table} --model {stored}", with_languages),
         ("embeddings", "build-index --seed 7", "search-index --input {stored} --queries {table}", neighbours),
     ],
@@ -85,6 +92,7 @@ def test_embeddings_are_compressed_and_restored_under_stored_codebooks(spark, tm
     source, books = table_path(data_dir("sf0.001"), "embeddings"), f"{tmp_path}/books"
     for command in (
         f"learn-codebooks --input {source} --output {books} --parts 16 --rounds 1",
+        f"refine-codebooks --input {source} --codebooks {books} --output {books}-refined --rounds 1",
         f"compress --input {source} --codebooks {books} --output {tmp_path}/codes",
         f"decompress --input {tmp_path}/codes --codebooks {books} --output {tmp_path}/restored",
     ):
@@ -92,3 +100,4 @@ def test_embeddings_are_compressed_and_restored_under_stored_codebooks(spark, tm
     tables = (spark.read.parquet(path).orderBy("vec_id").collect() for path in (source, f"{tmp_path}/restored"))
     original, restored = (np.array([row.embedding for row in rows]) for rows in tables)
     assert np.sum((original - restored) ** 2) < 0.1 * np.sum(original**2)
+    assert tuples(spark.read.parquet(f"{books}-refined")) != tuples(spark.read.parquet(books))

@@ -124,3 +124,22 @@ def test_held_out_junk_is_told_from_prose(spark):
     assert list(rows.held_out) == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in rows.doc_id]
     unseen = rows[rows.held_out & rows.quality.notna()]
     assert roc_auc(unseen.score, unseen.quality) > 0.99 and (unseen.predicted == unseen.quality).mean() > 0.98
+
+
+def test_causes_get_their_own_terms_and_half_of_every_pair_and_add_up_to_the_score(spark):
+    texts = [None, "", "BUY!! BUY!! now", prose(1, 40), prose(1, 20) + "\n1. two\n1. two"]
+    rows = quality_features(pa.array(texts), pa.array([[]] * len(texts), pa.list_(pa.int64())))
+    known = np.unique(rows.columns)[::2]
+    machine = FactorizationMachine(0.5, np.random.default_rng(0).normal(0, 0.1, (4, len(known))))
+    model, docs = QualityModel(HashedMachine(known.astype(np.uint64), machine)), documents(spark, enumerate(texts))
+    causes = [own for _, own in sorted(docs.select("doc_id", model.explain(docs)).collect())]
+    assert 1 / (1 + np.exp(-np.sum(causes, axis=1))) == pytest.approx(scores(model, docs))
+    for number, found in enumerate(causes):
+        row = rows.take(np.array([number]))
+        features, amounts = (part[np.isin(row.columns, known)] for part in (row.columns, row.values))
+        terms = machine.parameters[:, np.searchsorted(known, features)] * amounts
+        pairs = np.triu(terms[1:].T @ terms[1:], 1)
+        shares = terms[0] + (pairs.sum(axis=0) + pairs.sum(axis=1)) / 2
+        statistics = [shares[(features.astype(int) - 2**23) // 24 == place].sum() for place in range(13)]
+        assert list(found) == pytest.approx([0.5, shares[features < 2**22].sum(), 0, *statistics])
+        assert list(found.asDict())[3:] == list(plain_statistics(""))
