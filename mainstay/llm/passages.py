@@ -7,39 +7,35 @@ each window of a stretch is verified by its exact Jaccard similarity.
 
 A window can resemble the first occurrence in every band too little, and still be repeated elsewhere. Such windows
 are matched with each other by exact fingerprint, so no verbatim repeat is ever missed. Those that could still add a
-word to a repeat are then verified against the other variants of their signature: the distinct windows that have it
-and differ from its first occurrence. So a chain of edited copies is followed however far it drifts. A lone window at
-similarity 0.8 shares a signature with probability 0.98 under four bands, and a longer passage has many chances.
+word to a repeat are then verified against the other variants of their signature (see `passage_variants`). So a chain
+of edited copies is followed however far it drifts. A lone window at similarity 0.8 shares a signature with probability
+0.98 under four bands, and a longer passage has many chances.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstay.errors import InputError
 from mainstay.llm.arrays import (
     bytes_of,
     list_cells,
-    offsets_of,
     ranges,
     run_offsets,
     scramble,
     sliced_cells,
     text_chunks,
     true_runs,
-    whole,
-    whole_groups,
 )
 from mainstay.llm.blocks import BLOCK_BYTES, TextBlocks
-from mainstay.llm.compact_windows import band_signatures, distinct_per_window, window_jaccard
+from mainstay.llm.compact_windows import band_signatures
 from mainstay.llm.corpus import with_new_text
 from mainstay.llm.expressions import let
+from mainstay.llm.passage_variants import matches_among
+from mainstay.llm.passage_windows import Comparison, PassageSettings, group_numbers, portions, united, window_sums
 from mainstay.llm.words import split_words
 from mainstay.operators.frames import aggregate, derive
 from mainstay.operators.joins import lookup, salted_join
@@ -55,35 +51,8 @@ _MATCHES = (
     "doc_id long, text_hash long, source_id long, source_hash long, start_word long, "
     "n_words long, source_start_word long, similarity double, fingerprint long, text binary"
 )
-_PIECES = "signature long, doc_id long, text_hash long, start_word long, center long, text binary, covered binary"
-_NEAR_MATCHES = (
-    "doc_id long, text_hash long, start_word long, source_id long, source_hash long, source_start_word long, "
-    "n_words long, similarity double"
-)
-_VERIFIED_AT_ONCE = 1 << 19
-
-
-@dataclass(frozen=True)
-class PassageSettings:
-    """Two windows of `min_words` words match when their sets of shingles have at least this `similarity`."""
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    bands: int = 4
-    block_bytes: int = BLOCK_BYTES
-    slice_pieces: int = 2_048
-
-    def __post_init__(self):
-        if not (0 < self.similarity <= 1 and 0 < self.shingle_words <= self.min_words and self.bands > 0):
-            raise InputError("the similarity must lie in (0, 1], a window must hold a shingle, and a band is needed")
-        if self.slice_pieces < 1:
-            raise InputError("a slice must hold a piece")
-
-    @property
-    def width(self) -> int:
-        """The shingles in a window."""
-        return self.min_words - self.shingle_words + 1
+# A longer run of windows becomes several variants, so that each row's text is short.
+_VARIANT_WINDOWS = 1 << 10
 
 
 def _firsts(keys: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,21 +76,6 @@ def _merged(first: np.ndarray, end: np.ndarray, group: np.ndarray) -> tuple[np.n
     return offsets, reached[offsets[1:] - 1] & 0xFFFFFFFF
 
 
-def _group_numbers(*keys: np.ndarray) -> np.ndarray:
-    sizes = np.diff(run_offsets(*keys))
-    return np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _window_sums(flags: np.ndarray, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
-    before = offsets_of(flags)
-    return before[starts + width] - before[starts]
-
-
-def _portions(work: np.ndarray) -> Iterator[slice]:
-    """Consecutive items, so many at a time that the shingles they compare stay within a bound."""
-    return (slice(*ends) for ends in pairwise(run_offsets(offsets_of(work)[:-1] // _VERIFIED_AT_ONCE)))
-
-
 class _SignedBlock:
     """A block's intervals of windows, and the first occurrence within the block of each of their signatures."""
 
@@ -145,7 +99,7 @@ class _SignedBlock:
         shift = (leader["place"] - self.own["place"]) * (leader["doc_id"] != self.own["doc_id"])
         found = np.stack([self.row, leader["doc_id"], shift, self.first, self.end])[:, leader != self.own]
         found = found[:, np.lexsort(found[3::-1])]
-        offsets, ends = _merged(found[3], found[4], _group_numbers(*found[:3]))
+        offsets, ends = _merged(found[3], found[4], group_numbers(*found[:3]))
         return np.vstack([found[:4, offsets[:-1]], ends])
 
     def excerpts(self, answers: np.ndarray) -> pa.Table:
@@ -153,7 +107,7 @@ class _SignedBlock:
         leader = np.where(answers["place"] > 0, answers, self.firsts)[self.signature_of]
         stretches = self._stretches(leader)
         row, source, shift, first, end = stretches[:, np.lexsort(stretches[[3, 1, 0]])]
-        offsets, end_word = _merged(first, end + self.settings.min_words - 1, _group_numbers(row, source))
+        offsets, end_word = _merged(first, end + self.settings.min_words - 1, group_numbers(row, source))
         row, source, start_word = row[offsets[:-1]], source[offsets[:-1]], first[offsets[:-1]]
         begin, stop = self.words.offsets[row] + start_word, self.words.offsets[row] + end_word
         in_excerpt, contested = first - np.repeat(start_word, np.diff(offsets)), self._contested(leader != self.own)
@@ -187,35 +141,6 @@ def _conclude(settings: PassageSettings, block: pa.Table, answers: np.ndarray) -
     return _SignedBlock(settings, block).excerpts(answers)
 
 
-class _Comparison:
-    """Holds stretches of windows against equally long ones. A stretch is its start, its source's start and a length."""
-
-    def __init__(self, settings: PassageSettings, tokens: np.ndarray, source_tokens: np.ndarray, stretches: np.ndarray):
-        (first, source_first, windows), width = stretches, settings.width
-        self.settings = settings
-        self.here, self.there = ranges(first, windows + width - 1), ranges(source_first, windows + width - 1)
-        self.own, self.theirs = tokens[self.here], source_tokens[self.there]
-        self.similarity = window_jaccard(self.own, self.theirs, width)
-        self.starts = ranges(offsets_of(windows + width - 1)[:-1], windows)
-        self.matches = np.zeros(len(self.own), bool)
-        self.matches[self.starts] = self.similarity[self.starts] >= settings.similarity
-
-    def _steps_to_shared(self, window: np.ndarray) -> np.ndarray:
-        return (self.own[window][:, :, None] == self.theirs[window][:, None, :]).any(axis=2).argmax(axis=1)
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Start, words, source's start and least similarity of each run of matching windows.
-
-        A run is cut back at both ends to shingles that the source has too.
-        """
-        width, (begin, end) = self.settings.width, true_runs(self.matches)
-        lowest = np.minimum.reduceat(np.where(self.matches, self.similarity, 1.0), begin)
-        last = end + width - 2
-        last -= self._steps_to_shared(last[:, None] - np.arange(width))
-        begin = begin + self._steps_to_shared(begin[:, None] + np.arange(width))
-        return self.here[begin], last - begin + self.settings.shingle_words, self.there[begin], lowest
-
-
 class _Verification:
     """Holds some excerpts against their sources."""
 
@@ -241,15 +166,18 @@ class _Verification:
         return pa.record_batch(dict(zip(known.column_names, known.columns)) | found | extra)
 
     def _verified(self, stretches: np.ndarray) -> pa.RecordBatch:
-        width, compared = self.settings.width, _Comparison(self.settings, self.tokens, self.source_tokens, stretches)
+        width, compared = self.settings.width, Comparison(self.settings, self.tokens, self.source_tokens, stretches)
         # A window whose own ends differ may be cut back, so it stays open to a verbatim match elsewhere.
         same = compared.own == compared.theirs
         self.unresolved[compared.here[compared.matches & same & np.roll(same, 1 - width)]] = False
-        self.differing[compared.here[compared.starts[_window_sums(same, compared.starts, width) == width]]] = False
+        self.differing[compared.here[compared.starts[window_sums(same, compared.starts, width) == width]]] = False
         return self._rows(*compared.runs())
 
     def _variants(self) -> pa.RecordBatch:
         begin, end = true_runs(self.differing)
+        parts = -((begin - end) // _VARIANT_WINDOWS)
+        begin = np.repeat(begin, parts) + _VARIANT_WINDOWS * ranges(np.zeros_like(parts), parts)
+        end = np.minimum(np.repeat(end, parts), begin + _VARIANT_WINDOWS)
         row, n_words = np.searchsorted(self.offsets, begin, "right") - 1, end - begin + self.settings.min_words - 1
         word = begin - self.offsets[row] + self.words.offsets[row]
         text = sliced_cells(self.words.data, self.words.starts[word], self.words.ends[word + n_words - 1])
@@ -274,7 +202,7 @@ class _Verification:
         skipped = np.maximum(self.source_start[row] - source_first, 0)
         windows = np.minimum(windows, self.source_end[row] - self.settings.width + 1 - source_first) - skipped
         inside = np.stack([first + skipped, source_first + skipped, windows])[:, windows > 0]
-        for some in _portions(inside[2] + self.settings.width):
+        for some in portions(inside[2] + self.settings.width):
             yield self._verified(inside[:, some])
         yield self._fingerprinted()
         yield self._variants()
@@ -285,187 +213,6 @@ def _verify(settings: PassageSettings, batches: Iterable[pa.RecordBatch]) -> Ite
         yield from _Verification(settings, excerpts).results()
 
 
-class _Fragments:
-    """Parts of documents, none shorter than a window. `starts` are the shingles at which a window begins."""
-
-    def __init__(self, settings: PassageSettings, rows: pa.Table | pa.RecordBatch):
-        self.settings, self.rows, self.words = settings, rows, split_words(rows["text"])
-        self.doc_id, self.start_word = rows["doc_id"].to_numpy(), rows["start_word"].to_numpy()
-        self.tokens, self.offsets = self.words.shingles(settings.shingle_words)
-        self.windows = np.diff(self.offsets) - settings.width + 1
-        self.starts = ranges(self.offsets[:-1], self.windows)
-        self.row = np.repeat(np.arange(len(rows)), np.diff(self.offsets))
-
-    def word_of(self, shingle: np.ndarray) -> np.ndarray:
-        return shingle + self.row[shingle] * (self.settings.shingle_words - 1)
-
-    def located(self, shingle: np.ndarray, text_hash: str = "text_hash") -> list[np.ndarray]:
-        """The document, its text's hash and the word in it at which each of some shingles begins."""
-        row = self.row[shingle]
-        word = self.start_word[row] + shingle - self.offsets[row]
-        return [self.doc_id[row], self.rows[text_hash].to_numpy()[row], word]
-
-    def first_holders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _firsts(self.tokens, _occurrences(self.doc_id[self.row], np.ones(len(self.row), "i4")))
-
-    def sizes(self) -> np.ndarray:
-        """The distinct shingles of the window that begins at each shingle."""
-        return distinct_per_window(self.tokens[:, None], self.settings.width)
-
-    def prospects(self, known: np.ndarray, sizes: np.ndarray, partner_size: int | np.ndarray = 0) -> np.ndarray:
-        """The windows with enough `known` shingles to match, and the first word and the words that a match could span.
-
-        No partner has other shingles of the window than the known ones, or fewer in all than `partner_size`.
-        """
-        width, places = self.settings.width, np.flatnonzero(known)
-        shared = _window_sums(known, self.starts, width)
-        union = sizes[self.starts] + np.maximum(partner_size - shared, 0)
-        starts = self.starts[shared / union >= self.settings.similarity]
-        first, last = places[np.searchsorted(places, starts)], places[np.searchsorted(places, starts + width) - 1]
-        return np.stack([starts, self.word_of(first), last - first + self.settings.shingle_words])
-
-    def pieces(self, starts: np.ndarray, covered: np.ndarray | None = None) -> pa.Table:
-        """A row per interval of one signature, narrowed to the span of these windows in it."""
-        settings = self.settings
-        signatures, (first, end, center) = band_signatures(self.tokens, self.offsets, settings.width, settings.bands)
-        low, high = np.searchsorted(starts, first), np.searchsorted(starts, end)
-        held = low < high
-        first, last = starts[low[held]], starts[high[held] - 1]
-        begin, stop = self.word_of(first), self.word_of(last) + settings.min_words
-        return pa.table(
-            {
-                "signature": signatures[held].view(np.int64),
-                **dict(zip(["doc_id", "text_hash", "start_word"], self.located(first, "holder_hash"))),
-                "center": center[held] - first,
-                "text": sliced_cells(self.words.data, self.words.starts[begin], self.words.ends[stop - 1]),
-                "covered": pa.nulls(len(first), pa.binary()) if covered is None else sliced_cells(covered, begin, stop),
-            }
-        )
-
-
-def _ask_shingles(settings: PassageSettings, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _Fragments(settings, block).first_holders()[:2]
-
-
-def _seekers(settings: PassageSettings, block: pa.Table, answers: np.ndarray) -> pa.Table:
-    """The pieces whose shingles earlier variants hold enough of, and whose match could add a word to the repeats."""
-    variants, repeats = _Fragments(settings, block), whole(block["repeats"])
-    _, firsts, places = variants.first_holders()
-    known = np.where(answers["place"] > 0, answers, firsts)["doc_id"][places] < variants.doc_id[variants.row]
-    begin, end = (field.to_numpy() for field in repeats.flatten().flatten())
-    covered = np.zeros(len(variants.words.starts), bool)
-    covered[ranges(np.repeat(variants.words.offsets[:-1], repeats.value_lengths()) + begin, end - begin)] = True
-    starts, word, n_words = variants.prospects(known, variants.sizes())
-    return variants.pieces(starts[_window_sums(covered, word, n_words) < n_words], covered)
-
-
-def _members(settings: PassageSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 1 << 18, 10_000):
-        variants = _Fragments(settings, chunk)
-        yield from variants.pieces(variants.starts).to_batches()
-
-
-class _Meeting(_Fragments):
-    """Cells of pieces that share a signature. Each lists its members by ascending id, and then its seekers."""
-
-    def __init__(self, settings: PassageSettings, rows: pa.Table):
-        super().__init__(settings, rows)
-        self.cell, self.center = _group_numbers(rows["cell"].to_numpy()), rows["center"].to_numpy()
-        self.cell_start, self.seeks = run_offsets(self.cell)[self.cell], rows["seeks"].to_numpy()
-        self.covered = np.ones(len(self.words.starts), bool)
-        self.covered[np.repeat(self.seeks, np.diff(self.words.offsets))] = bytes_of(rows["covered"])[0]
-
-    def _prospects_in_cell(self) -> np.ndarray:
-        cell, doc_id, seeks, sizes = self.cell[self.row], self.doc_id[self.row], self.seeks[self.row], self.sizes()
-        holders = _occurrences(np.where(seeks, np.iinfo("i8").max, doc_id), np.ones(len(cell), "i4"))
-        _, firsts, places = _firsts(self.tokens + cell.view(np.uint64), holders)
-        smallest, offered = np.full(len(self.cell), self.settings.width), self.starts[~seeks[self.starts]]
-        np.minimum.at(smallest, cell[offered], sizes[offered])
-        return self.prospects(seeks & (firsts["doc_id"][places] < doc_id), sizes, smallest[cell[self.starts]])
-
-    def _verified(self, seeker: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
-        shift = self.center[member] - self.center[seeker]
-        first = np.maximum(-shift, 0)
-        windows = np.minimum(self.windows[seeker], self.windows[member] - shift) - first
-        stretches = np.stack([self.offsets[seeker] + first, self.offsets[member] + first + shift, windows])
-        stretches = stretches[:, (windows > 0) & (self.doc_id[member] < self.doc_id[seeker])]
-        start, n_words, source_start, lowest = _Comparison(self.settings, self.tokens, self.tokens, stretches).runs()
-        self.covered[ranges(self.word_of(start), n_words)] = True
-        names = [column.split()[0] for column in _NEAR_MATCHES.split(",")]
-        return pa.record_batch([*self.located(start), *self.located(source_start), n_words, lowest], names)
-
-    def results(self) -> Iterator[pa.RecordBatch]:
-        """A seeker meets ever more members at a time, until it has met all or has no word left to gain."""
-        prospects, met = self._prospects_in_cell(), 0
-        members = np.bincount(self.cell[~self.seeks], minlength=len(self.cell))[self.cell]
-        while prospects.size:
-            starts, word, n_words = prospects
-            gaining = _window_sums(self.covered, word, n_words) < n_words
-            prospects = prospects[:, gaining & (members[self.row[starts]] > met)]
-            seekers = np.unique(self.row[prospects[0]])
-            counts = np.minimum(members[seekers] - met, met + 1)
-            for some in _portions(counts * (self.windows[seekers] + self.settings.width)):
-                partners = ranges(self.cell_start[seekers[some]] + met, counts[some])
-                yield self._verified(np.repeat(seekers[some], counts[some]), partners)
-            met += met + 1
-
-
-def _meet(settings: PassageSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cells in whole_groups(text_chunks(batches, 1 << 20, 10_000), "cell"):
-        yield from _Meeting(settings, cells).results()
-
-
-def _united(spans: DataFrame, text: list[str], **summary: str) -> DataFrame:
-    """The spans of `n_words` from `start_word`, with those of one text that touch merged. They get an `end_word`."""
-    spans = aggregate(spans, [*text, "start_word"], end_word="max(start_word + n_words)", **summary)
-    in_order = f"PARTITION BY {', '.join(text)} ORDER BY start_word"
-    reached = f"max(end_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = derive(derive(spans, opens=f"start_word > {reached}"), passage=f"count_if(opens) OVER ({in_order})")
-    return aggregate(numbered, [*text, "passage"], start_word="min(start_word)", end_word="max(end_word)", **summary)
-
-
-def _open_pieces(variants: DataFrame, found: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The pieces of variants that could add to the matches `found`. Both bounds used are exact, and lose no word."""
-    text = ["doc_id", "text_hash"]
-    repeats = aggregate(_united(found, text), text, repeats="sort_array(collect_list(struct(start_word, end_word)))")
-    inside = """transform(
-        filter(repeats, span -> span.end_word > start_word AND span.start_word < start_word + n_words),
-        span -> struct(greatest(span.start_word - start_word, 0), least(span.end_word - start_word, n_words)))"""
-    marked = derive(lookup(variants, repeats, text, "left", "start_word"), repeats="coalesce(repeats, array())")
-    blocks = TextBlocks(derive(marked, repeats=inside), settings.block_bytes, ["holder_hash", "start_word", "repeats"])
-    ask, conclude = partial(_ask_shingles, settings), partial(_seekers, settings)
-    return scratch_table(blocks.consult(ask, _answer, conclude, _OCCURRENCE, _PIECES), "seekers")
-
-
-def _matches_among(variants: DataFrame, found: DataFrame, settings: PassageSettings) -> DataFrame:
-    """What variants repeat of earlier variants with one of their signatures, beyond the matches `found`.
-
-    A signature's seekers and its distinct members are each dealt into slices, and every two slices meet in a cell.
-    """
-    variants = derive(variants, holder_hash="text_hash")
-    seekers = _open_pieces(variants, found, settings)
-    sought = aggregate(seekers, ["signature"], last_id="max(doc_id)", n_seekers="count(*)")
-    pieces = lookup(variants.mapInArrow(partial(_members, settings), _PIECES), sought, ["signature"], "inner", "doc_id")
-    content, origin = ["signature", "n_seekers", "center", "text"], "min(struct(doc_id, text_hash, start_word))"
-    folded = aggregate(pieces.where("doc_id < last_id"), content, origin=origin)
-    members = scratch_table(folded.select(*content, "origin.*"), "members")
-    grids = aggregate(
-        members,
-        ["signature"],
-        first_id="min(doc_id)",
-        across=f"ceil(count(*) / {settings.slice_pieces})",
-        down=f"ceil(max(n_seekers) / {settings.slice_pieces})",
-    )
-    seekers, members = (lookup(side, grids, ["signature"], "inner", "doc_id") for side in (seekers, members))
-    one_of, all_of = "pmod(xxhash64(doc_id, start_word), {})".format, "explode(sequence(0L, {} - 1))".format
-    seekers = derive(seekers.where("doc_id > first_id"), x=all_of("across"), y=one_of("down"), seeks="true")
-    members = derive(members, x=one_of("across"), y=all_of("down"), seeks="false")
-    cells = derive(seekers.unionByName(members, allowMissingColumns=True), cell="xxhash64(signature, x, y)")
-    order = ["cell", "seeks", "doc_id", "text_hash", "start_word", "center", "text"]
-    ordered = cells.select(*order, "covered").repartition("cell").sortWithinPartitions(order)
-    return ordered.mapInArrow(partial(_meet, settings), _NEAR_MATCHES)
-
-
 def _matches(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Spans of words with the span of an earlier document that they repeat. They may overlap."""
     docs = docs.where("doc_id IS NOT NULL")
@@ -488,7 +235,7 @@ def _matches(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     verbatim = lookup(unresolved, origins, ["fingerprint"], "inner", "doc_id").where("source_id < doc_id")
     found = checked.where("fingerprint IS NULL AND text IS NULL").drop("text").unionByName(verbatim).drop("fingerprint")
     variants = checked.where("text IS NOT NULL").select("doc_id", "text_hash", "start_word", "n_words", "text")
-    return found.unionByName(_matches_among(variants, found, settings))
+    return found.unionByName(matches_among(variants, found, settings))
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -501,7 +248,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. Null texts, texts shorter than
     a window and rows without an id take no part. A document never repeats itself, and rows that share an id are
-    one document, whose texts `text_hash` tells apart. Other columns are ignored, and no rows give no rows.
+    one document, whose texts `text_hash` tells apart. A long text is searched whole, by one task. Other columns are
+    ignored, and no rows give no rows.
     """
     sides = _matches(docs, settings).selectExpr(
         "source_id",
@@ -511,7 +259,7 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
            AS (doc_id, text_hash, is_repeat, start_word)""",
     )
     text = ["doc_id", "text_hash", "is_repeat"]
-    merged = _united(sides, text, source_id="min(source_id)", similarity="min(similarity)")
+    merged = united(sides, text, source_id="min(source_id)", similarity="min(similarity)")
     repeated_to = "max(IF(is_repeat, end_word, 0)) OVER (PARTITION BY doc_id, text_hash ORDER BY start_word)"
     listed = derive(merged, repeated_to=repeated_to).where("is_repeat OR end_word > repeated_to")
     return listed.select("doc_id", "start_word", "end_word", "is_repeat", "source_id", "similarity", "text_hash")

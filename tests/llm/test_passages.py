@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mainstay.llm import passage_variants
 from mainstay.llm.arrays import offsets_of
 from mainstay.llm.compact_windows import band_signatures, compact_windows, window_jaccard
 from mainstay.llm.passages import PassageSettings, remove_repeated_passages, repeated_passages
 from mainstay.llm.queries import shared_passages
 from mainstay.llm.words import split_words
+from mainstay.sources.storage import scratch_table
 from tests.llm.support import documents, prose, shingles, split, tuples, words
 from tests.support import data_dir
 
@@ -125,6 +127,70 @@ def test_chains_of_edited_copies_are_found_as_by_comparing_all_pairs(spark, requ
     assert signed <= found <= repeated and len(signed) > 0.98 * len(repeated)
 
 
+@pytest.fixture
+def buckets(monkeypatch) -> list:
+    """How each bucket was laid out, through all steps of a search."""
+    seen = []
+
+    def recorded(rows, purpose):
+        stored = scratch_table(rows, purpose)
+        if purpose == "buckets":
+            seen.extend(stored.collect())
+        return stored
+
+    monkeypatch.setattr(passage_variants, "scratch_table", recorded)
+    return seen
+
+
+def filled_forms(count: int, values: int, blanks=(2, 14, 26, 38, 57)) -> list[list[str]]:
+    """Copies of one text of 60 words, each with two blanks filled from a pool of values."""
+    draw, texts = random.Random(2), [words("form", 60) for _ in range(count)]
+    for text in texts:
+        for blank in draw.sample(blanks, 2):
+            text[blank] = f"value{draw.randrange(values)}"
+    return texts
+
+
+def test_a_crowd_split_by_leaders_and_anchors_loses_no_word(spark, buckets):
+    texts = filled_forms(150, 12)
+    few = PassageSettings(leaders=6, slice_pieces=16)
+    found = reported_repeats(repeated_passages(documents(spark, enumerate(map(" ".join, texts))), few).collect())
+    repeated, signed = near_repeats(texts)
+    assert signed <= found <= repeated and len(signed) > 0.98 * len(repeated)
+    assert any(bucket.crowded for bucket in buckets) and any(bucket.exhaustive for bucket in buckets)
+
+
+def test_a_large_crowd_is_not_compared_pair_by_pair(spark, buckets):
+    docs = documents(spark, enumerate(map(" ".join, filled_forms(3_000, 400))))
+
+    def search(settings: PassageSettings) -> tuple[set, int]:
+        buckets.clear()
+        found = reported_repeats(repeated_passages(docs, settings).collect())
+        return found, sum(bucket.n_seekers * bucket.met for bucket in buckets)
+
+    (found, pairs), (expected, all_pairs) = search(PassageSettings()), search(PassageSettings(leaders=10**6))
+    assert found == expected and pairs < all_pairs / 10
+
+
+def test_leaders_change_no_word_in_repetitive_texts(spark, buckets):
+    draw = random.Random(3)
+    chants = [draw.choice("abcdef") + f" {draw.choice('abc')}" * draw.randrange(9) for _ in range(1_800)]
+    docs = documents(spark, enumerate(map(" ".join, batched(chants, 9))))
+    unsplit, split_up = (
+        reported_repeats(repeated_passages(docs, PassageSettings(20, 3, leaders=leaders)).collect())
+        for leaders in (10**6, 4)
+    )
+    assert split_up == unsplit and any(bucket.crowded for bucket in buckets)
+
+
+def test_an_edited_copy_longer_than_a_variant_is_followed_to_its_end(spark):
+    original = words("long", 3_000)
+    edited = [f"one{at}" if at % 25 == 12 else word for at, word in enumerate(original)]
+    again = [f"two{at}" if at % 100 == 50 else word for at, word in enumerate(edited)]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, [original, edited, again])))).where("is_repeat")
+    assert tuples(found, "doc_id", "start_word", "end_word", "source_id") == [(2, 0, 3_000, 1)]
+
+
 def test_copies_with_insertions_and_deletions_are_found_as_by_comparing_all_shifts(spark):
     draw, texts, repeated = random.Random(1), [], set()
     for chain in range(8):
