@@ -3,6 +3,9 @@
 The blended-spectrum presence kernel counts the distinct byte n-grams, of one to four bytes, that two texts share,
 normalised to 1 for equal texts. By the Nyström method, a text is described by its kernel values against a few
 landmark texts, and one ridge regression per language tells that language from the rest.
+
+A very long text holds nearly every n-gram of every language it quotes, and fills the bins that they are hashed to.
+It is therefore cut into even segments, and its kernel values are the means of theirs.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
-from mainstay.llm.arrays import bytes_of, per_text, row_cells
+from mainstay.llm.arrays import binary_cells, bytes_of, offsets_of, per_text, ranges, row_cells
 from mainstay.operators.frames import aggregate, collect_bounded, literal_table
 from mainstay.sources.storage import scratch_table
 
@@ -25,6 +28,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 _LONGEST_NGRAM = 4
 _HASH_BITS = 15
+_SEGMENT_BYTES = 1 << 14
 _CHUNK = {"max_bytes": 1 << 18, "max_rows": 64}
 
 
@@ -57,11 +61,26 @@ def _unit_rows(present: np.ndarray) -> np.ndarray:
     return present / np.sqrt(present.sum(axis=1, keepdims=True))
 
 
+def segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts, cut between characters into even parts of bounded size, and the number of parts of each."""
+    data, offsets = bytes_of(texts)
+    counts = np.maximum(-(-np.diff(offsets) // _SEGMENT_BYTES), 1)
+    row = np.repeat(np.arange(len(texts)), counts)
+    cuts = offsets[row] + np.diff(offsets)[row] * ranges(np.zeros_like(counts), counts) // counts[row]
+    inner = np.flatnonzero(cuts > offsets[row])
+    while (inner := inner[data[cuts[inner]] >> 6 == 0b10]).size:
+        cuts[inner] -= 1
+    return binary_cells(data, np.append(cuts, len(data))).cast(pa.string()), counts
+
+
 def _projected(texts: pa.Array, directions: np.ndarray) -> np.ndarray:
-    """The texts' unit presence rows times a matrix of small whole numbers, whose sums are exact in any order."""
-    present = ngram_presence(texts)
-    sizes = np.bitwise_count(present.view(np.uint64)).sum(axis=1, keepdims=True)
-    return present.astype(np.float32) @ directions / np.sqrt(sizes)
+    """The texts' mean unit presence rows times a matrix of small whole numbers, whose sums are exact in any order."""
+    (parts, counts), products = segments(texts), []
+    for start in range(0, len(parts), _CHUNK["max_rows"]):
+        present = ngram_presence(parts.slice(start, _CHUNK["max_rows"]))
+        sizes = np.bitwise_count(present.view(np.uint64)).sum(axis=1, keepdims=True)
+        products.append(present.astype(np.float32) @ directions / np.sqrt(sizes))
+    return np.add.reduceat(np.vstack(products), offsets_of(counts)[:-1]) / counts[:, None]
 
 
 @dataclass(frozen=True)
@@ -93,7 +112,7 @@ class LanguageModel:
         """A struct of the best `lang` for a whole text and that language's regression `score`, held within 0 to 1.
 
         A null text or one without a letter is `und` with score 0, as is any text if no language was learnt.
-        Of equal scores, the language that sorts first wins.
+        A long text's scores are the means over all its segments. Of equal scores, the language that sorts first wins.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))

@@ -15,7 +15,7 @@ from mainstay.errors import InputError
 from mainstay.llm.arrays import offsets_of
 from mainstay.llm.classifiers import HashedMachine
 from mainstay.llm.factorization import FactorizationMachine, SparseRows
-from mainstay.llm.language import LanguageModel, LanguageSettings, fit_languages, ngram_presence
+from mainstay.llm.language import LanguageModel, LanguageSettings, fit_languages, ngram_presence, segments
 from mainstay.llm.queries import language_predictions, toxicity_scores
 from mainstay.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit_toxicity, toxicity_examples
 from mainstay.llm.words import split_words
@@ -187,6 +187,23 @@ def test_equal_languages_go_to_the_first_and_malformed_models_are_refused(spark)
         ToxicityModel.from_table(table(spark, [(1, 1.0, [])], "term long, weight double, factors array<double>"))
 
 
+def test_segments_are_even_and_join_to_their_texts():
+    texts = ["", "a" + "語😀é" * 30_000, None, "short", "x" * 16_385, ""]
+    parts, counts = segments(pa.array(texts))
+    joined = ["".join(own) for own in np.split(np.array(parts.to_pylist(), object), np.cumsum(counts)[:-1])]
+    assert joined == [text or "" for text in texts] and counts.tolist() == [1, 17, 1, 1, 2, 1]
+    assert np.ptp([len(part.encode()) for part in parts.to_pylist()[1:18]]) < 8
+
+
+def test_a_text_of_millions_of_characters_scores_as_well_as_a_short_one(spark):
+    model = fit_languages(spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet"))
+    english = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").where("lang = 'en' AND text IS NOT NULL")
+    book = "\n".join(text for _, text in tuples(english, "doc_id", "text"))
+    found = documents(spark, [(0, book[:10_000]), (1, book)]).select("doc_id", model.predict(F.col("text"))).collect()
+    short, long = (best for _, best in sorted(found))
+    assert len(book) > 2_000_000 and short.lang == long.lang == "en" and long.score > max(short.score - 0.05, 0.9)
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = fit_languages(table(spark, [], "lang string, text string"))
     assert tuple(documents(spark, [(1, "text")]).select(model.predict(F.col("text"))).first()[0]) == ("und", 0)
