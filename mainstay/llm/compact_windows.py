@@ -9,10 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from mainstay.llm.arrays import offsets_of, ranges, scramble
+from mainstay.llm.arrays import offsets_of, ranges, run_offsets, scramble
 
 # Trees are built over this many window starts at a time, which bounds their depth on repetitive text.
 _STARTS_PER_TREE = 256
+# Little of ordinary text lies deeper in a tree than this. Equal hashes, though, form a chain of one level each.
+_LEVELS = 6
 
 
 class Intervals(NamedTuple):
@@ -31,23 +33,40 @@ def _range_minima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(values[ranges(bounds[:, 0], lengths)], offsets_of(lengths)[:-1])
 
 
+def _place(keyed: np.ndarray) -> np.ndarray:
+    return (keyed & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
+def _deep_nodes(keyed: np.ndarray, subtrees: np.ndarray, width: int) -> np.ndarray:
+    """All nodes of some subtrees at once: a node is a run of windows with one minimum."""
+    left, lengths = subtrees[:, 0], subtrees[:, 1] - subtrees[:, 0]
+    least, reach, windows = keyed[ranges(left, lengths)], 1, lengths - width + 1
+    while step := min(reach, width - reach):
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    starts, center = ranges(left, windows), _place(least[ranges(offsets_of(lengths)[:-1], windows)])
+    runs = run_offsets(center, np.repeat(left, windows))
+    return np.stack([starts[runs[:-1]], starts[runs[1:] - 1] + 1, center[runs[:-1]]])
+
+
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Intervals:
     """The nodes whose subtrees hold a window, in text order, for the texts between the offsets.
 
-    All trees are descended together, one level per step. Hashes compare by their high 32 bits, then by place.
+    All trees are descended together, one level per step, and their deep parts are finished in a last one. Hashes
+    compare by their high 32 bits, then by place.
     """
     keyed = np.append(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), np.uint64(0))
     trees = np.maximum(np.diff(offsets) - width + _STARTS_PER_TREE, 0) // _STARTS_PER_TREE
     left = np.repeat(offsets[:-1], trees) + _STARTS_PER_TREE * ranges(np.zeros_like(trees), trees)
     right = np.minimum(left + _STARTS_PER_TREE + width - 1, np.repeat(offsets[1:], trees))
-    subtrees, nodes = np.stack([left, right], axis=1), [np.empty((3, 0), np.int64)]
-    while len(subtrees):
+    subtrees, nodes = np.stack([left, right], axis=1), []
+    while len(subtrees) and len(nodes) < _LEVELS:
         left, right = subtrees.T
-        center = (_range_minima(keyed, subtrees) & np.uint64(0xFFFFFFFF)).view(np.int64)
+        center = _place(_range_minima(keyed, subtrees))
         nodes.append(np.stack([np.maximum(left, center - width + 1), np.minimum(center, right - width) + 1, center]))
         children = np.stack([left, center, center + 1, right], axis=1).reshape(-1, 2)
         subtrees = children[children[:, 1] - children[:, 0] >= width]
-    found = np.hstack(nodes)
+    found = np.hstack([*nodes, _deep_nodes(keyed, subtrees, width)])
     return Intervals(*found[:, np.argsort(found[0], kind="stable")])
 
 
