@@ -12,7 +12,7 @@ import pytest
 
 from mainstay.errors import ContractError, InputError
 from mainstay.models import bundle, fitting
-from mainstay.models.boosting import fit_and_refit, fit_boosted
+from mainstay.models.boosting import fit_and_refit, fit_boosted, fit_candidates
 from mainstay.models.calibration import Calibrator, fit_calibrators, with_calibrated_risks
 from mainstay.models.contract import ModelContract, require_valid_panel, validate_panel
 from mainstay.models.encoding import INTERCEPT, Feature, fit_encoding
@@ -294,6 +294,19 @@ def test_the_refit_grows_no_tree_for_the_rounds_of_patience(rows, monkeypatch):
     assert sorted(finished) == [1, 1, 2, *range(2, 13)] and fit.best_round == 1
 
 
+def test_the_leading_candidate_is_refitted_while_the_candidates_still_grow(rows, tmp_path, monkeypatch):
+    train, validation = rows.where("asset_id < '3000'"), rows.where("asset_id >= '3000'")
+    slow = replace(SMALL_FIT, learning_rate=0.1, max_rounds=12, patience=3)
+    candidates = [replace(slow, loss=SurvivalLoss(scale=9)), slow]
+    expected = fit_and_refit(train, validation, rows, INPUTS, slow)
+    loser, winner = fit_candidates(train, validation, rows, INPUTS, candidates, str(tmp_path))
+    assert winner.forest.trees == expected[0].forest.trees and loser.forest.loss.scale == 9
+    finished, finish = [], Grower.finish
+    monkeypatch.setattr(Grower, "finish", lambda grower, tree: finished.append(tree.number) or finish(grower, tree))
+    _, refit = fit_and_refit(train, validation, rows, INPUTS, slow, str(tmp_path))
+    assert refit.forest.trees == expected[1].forest.trees and all(number > slow.patience for number in finished)
+
+
 def test_twenty_thousand_zones_are_encoded_by_a_plan_of_constant_size(spark):
     def encoding(zones):
         levels = (Feature(f"zone={n}", "zone", "category", str(n), "7", spread=0.5) for n in range(zones))
