@@ -15,6 +15,7 @@ from mainstay.operators.frames import (
     map_concurrently,
     union_all,
 )
+from mainstay.operators.joins import is_small
 from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.panel import annual_summary, feature_panel
 from mainstay.plans.network import Network
@@ -88,13 +89,18 @@ def _document(out: Output, tables: dict[str, DataFrame]) -> None:
     out.json("schema", catalogue)
 
 
-def build_dataset(network: Network, output: str) -> Results:
+def build_dataset(network: Network, output: str, gzip_csv: bool | None = None) -> Results:
     """Write `pipes`, `breaks`, `issues` and `feature_panel` as Parquet and CSV, with reports and checksums.
 
     Each source is parsed in full once. Everything after that reads the written tables, but for the
     manifest, which names each source by its rows, its columns and a checksum of its contents.
+
+    As plain text, the four tables take several times the room of all else. So their CSV parts are gzipped unless both
+    sources are small; `gzip_csv` decides it either way. Reports are always plain.
     """
     network, spark = _checked(network), network.raw_assets.sparkSession
+    if gzip_csv is None:
+        gzip_csv = not (is_small(network.raw_assets) and is_small(network.raw_events))
     out = Output(spark, output, "dataset")
     _write_contract(out, network.timeline)
     span = {"first": "min(incident_date)", "last": "max(incident_date)"}
@@ -109,8 +115,8 @@ def build_dataset(network: Network, output: str) -> Results:
         spark,
         lambda: _write_summarized(out, "issues", ledger.issue_ledger(found)),
         lambda: _write_summarized(out, "feature_panel", features, "split"),
-        lambda: out.csv("pipes", pipes),
-        lambda: out.csv("breaks", breaks),
+        lambda: out.csv("pipes", pipes, gzip_csv),
+        lambda: out.csv("breaks", breaks, gzip_csv),
     )
     tables = dict(zip(TABLES, (pipes, breaks, issues, panel)))
     raw = {WATER_MAINS.name: network.raw_assets, WATER_BREAKS.name: network.raw_events}
@@ -118,8 +124,8 @@ def build_dataset(network: Network, output: str) -> Results:
     sources, *_ = concurrently(
         spark,
         lambda: map_concurrently(spark, _source_identity, raw),
-        lambda: out.csv("issues", issues),
-        lambda: out.csv("feature_panel", panel),
+        lambda: out.csv("issues", issues, gzip_csv),
+        lambda: out.csv("feature_panel", panel, gzip_csv),
         lambda: out.json("reconciliation", record_counts(pipes, breaks, panel, issues)),
         *(partial(out.csv, f"reports/{name}", rows) for name, rows in _reports(tables, network.timeline).items()),
     )

@@ -104,8 +104,8 @@ class Output:
         """Write independent tables at the same time."""
         return concurrently(self.spark, *(partial(self.table, name, rows) for name, rows in tables.items()))
 
-    def csv(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, f"{self.folder}/{name}.csv")
+    def csv(self, name: str, rows: DataFrame, gzip: bool = False) -> None:
+        write_csv(rows, f"{self.folder}/{name}.csv", gzip)
 
     def json(self, name: str, document: object) -> None:
         write_json(self.spark, f"{self.folder}/{name}.json", document)

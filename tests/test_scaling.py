@@ -18,12 +18,13 @@ from mainstay.operators.joins import HotKeys, lookup, rare_lookup, rows_with
 from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.ordering import with_rank, with_running_sums
 from mainstay.operators.quantiles import exact_medians, histograms
-from mainstay.plans.dataset import build_dataset
+from mainstay.plans.dataset import TABLES, build_dataset
 from mainstay.plans.network import Network
 from mainstay.plans.pipe_records import pipe_breaks, pipe_profile, pipe_years
 from mainstay.plans.scoring import publish_priorities
 from mainstay.queries import costs, features
 from mainstay.sources.storage import scratch_folder, shared_folder
+from mainstay.sources.tables import read_csv
 from mainstay.timeline import Timeline
 from tests.support import assert_same_rows, data_dir, jobs_started_by, network_of, pipe, report, rows_read_by
 
@@ -221,3 +222,19 @@ def test_each_pipe_passes_through_the_trees_once(spark, as_if_huge, monkeypatch,
 def test_usage_windows_reach_the_scan(spark, capsys):
     plan = plan_of(costs.credits_by_tag(spark, data_dir("sf0.001")), capsys)
     assert "GreaterThanOrEqual(start_time" in plan
+
+
+@pytest.fixture
+def small_network(spark):
+    reports = [report(str(number), str(number % 7), f"20{12 + number % 13}-03-01") for number in range(30)]
+    return network_of(spark, [pipe(str(number), criticality="-1") for number in range(20)], reports)
+
+
+def test_a_large_dataset_is_exported_whole_as_gzipped_csv(spark, small_network, configure, tmp_path):
+    configure({"spark.mainstay.smallInputBytes": "-1"})
+    built = build_dataset(small_network, str(tmp_path))
+    for name in TABLES:
+        table = built.table(name)
+        assert {part.suffix for part in tmp_path.glob(f"{name}.csv/part-*")} == {".gz"}
+        assert_same_rows(read_csv(spark, f"{tmp_path}/{name}.csv", table.schema), table.replace("", None))
+    assert {part.suffix for part in tmp_path.glob("reports/*/part-*")} == {".csv"}
