@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.models import fitting, trees
 from mainstay.operators import joins
+from mainstay.operators.compare import unequal_parts, unshared_rows
 from mainstay.operators.frames import collect_bounded, derive, literal_table
 from mainstay.operators.joins import HotKeys, lookup, rare_lookup, rows_with
 from mainstay.operators.matching import reliable_breaks
@@ -238,3 +239,13 @@ def test_a_large_dataset_is_exported_whole_as_gzipped_csv(spark, small_network,
         assert {part.suffix for part in tmp_path.glob(f"{name}.csv/part-*")} == {".gz"}
         assert_same_rows(read_csv(spark, f"{tmp_path}/{name}.csv", table.schema), table.replace("", None))
     assert {part.suffix for part in tmp_path.glob("reports/*/part-*")} == {".csv"}
+
+
+def test_only_the_unequal_parts_of_two_tables_are_compared_row_by_row(skewed):
+    key = ["source_object_id"]
+    assert [side.count() for side in unequal_parts(skewed, skewed.select(skewed.columns[::-1]), key)] == [0, 0]
+    edited = derive(skewed, key="IF(source_object_id = 3, NULL, key)").where("source_object_id <> 4")
+    edited = edited.unionByName(skewed.where("source_object_id = 7"))
+    assert all(side.count() < 100 for side in unequal_parts(skewed, edited, key))
+    found = unshared_rows(skewed, edited).select(*key, "first_copies", "second_copies").collect()
+    assert sorted(map(tuple, found)) == [(3, 0, 1), (3, 1, 0), (4, 1, 0), (7, 1, 2)]
