@@ -18,13 +18,14 @@ from mainstay.operators.frames import collect_bounded, derive, literal_table
 from mainstay.operators.joins import HotKeys, lookup, rare_lookup, rows_with
 from mainstay.operators.matching import reliable_breaks
 from mainstay.operators.ordering import with_rank, with_running_sums
+from mainstay.operators.panel import feature_panel, require_sound_keys, with_survival_labels
 from mainstay.operators.quantiles import exact_medians, histograms
 from mainstay.plans.dataset import TABLES, build_dataset
 from mainstay.plans.network import Network
 from mainstay.plans.pipe_records import pipe_breaks, pipe_profile, pipe_years
 from mainstay.plans.scoring import publish_priorities
 from mainstay.queries import costs, features
-from mainstay.sources.storage import scratch_folder, shared_folder
+from mainstay.sources.storage import scratch_folder, scratch_table, shared_folder
 from mainstay.sources.tables import read_csv
 from mainstay.timeline import Timeline
 from tests.support import assert_same_rows, data_dir, jobs_started_by, network_of, pipe, report, rows_read_by
@@ -249,3 +250,18 @@ def test_only_the_unequal_parts_of_two_tables_are_compared_row_by_row(skewed):
     assert all(side.count() < 100 for side in unequal_parts(skewed, edited, key))
     found = unshared_rows(skewed, edited).select(*key, "first_copies", "second_copies").collect()
     assert sorted(map(tuple, found)) == [(3, 0, 1), (3, 1, 0), (4, 1, 0), (7, 1, 2)]
+
+
+def test_a_large_panel_is_built_and_labelled_in_more_tasks_than_there_are_partitions(spark, small_network, configure):
+    pipes, breaks = scratch_table(small_network.assets, "pipes"), scratch_table(small_network.breaks, "breaks")
+    panel, tasks = scratch_table(feature_panel(pipes, breaks), "panel"), spark.sparkContext.defaultParallelism + 9
+    labelled = with_survival_labels(panel, breaks, Timeline()).toArrow()
+    for stored, build, expected in (
+        (pipes, lambda: feature_panel(pipes, breaks), panel),
+        (panel, lambda: with_survival_labels(panel, breaks, Timeline()), labelled),
+    ):
+        configure({"spark.mainstay.taskBytes": str(joins._input_bytes(stored) // tasks)})
+        assert build().rdd.getNumPartitions() >= tasks
+        assert_same_rows(build(), expected)
+    with pytest.raises(InputError, match="10 repeated keys"):
+        require_sound_keys(panel.unionByName(panel.where("asset_id = '3'")))
