@@ -263,5 +263,5 @@ def test_a_large_panel_is_built_and_labelled_in_more_tasks_than_there_are_partit
         configure({"spark.mainstay.taskBytes": str(joins._input_bytes(stored) // tasks)})
         assert build().rdd.getNumPartitions() >= tasks
         assert_same_rows(build(), expected)
-    with pytest.raises(InputError, match="10 repeated keys"):
+    with pytest.raises(InputError, match="11 repeated keys"):
         require_sound_keys(panel.unionByName(panel.where("asset_id = '3'")))
