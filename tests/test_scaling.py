@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mainstay.errors import InputError
 from mainstay.models import fitting, trees
 from mainstay.operators import joins
+from mainstay.operators import panel as panels
 from mainstay.operators.compare import unequal_parts, unshared_rows
 from mainstay.operators.frames import collect_bounded, derive, literal_table
 from mainstay.operators.joins import HotKeys, lookup, rare_lookup, rows_with
@@ -265,3 +266,10 @@ def test_a_large_panel_is_built_and_labelled_in_more_tasks_than_there_are_partit
         assert_same_rows(build(), expected)
     with pytest.raises(InputError, match="11 repeated keys"):
         require_sound_keys(panel.unionByName(panel.where("asset_id = '3'")))
+
+
+def test_checking_the_keys_of_a_table_leaves_its_rows_in_their_tasks(skewed):
+    placed = derive(skewed, event_id="string(source_object_id)", task="spark_partition_id()")
+    checked = panels._asserting_unique(placed, "event_id", ["score"], "breaks")
+    counts = derive(checked, now="spark_partition_id()").selectExpr("count(*)", "count_if(task <> now)")
+    assert tuple(counts.first()) == (12_000, 0)
