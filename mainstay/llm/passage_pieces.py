@@ -31,6 +31,8 @@ HOLDERS = np.dtype([("doc_id", "<i8"), ("size", "u1")])
 _NOBODY = np.array((np.iinfo("i8").max, np.iinfo("u1").max), HOLDERS)
 # Per word of a seeker: whether it lies in a repeat, and that `size` for its shingle; 0 if no partner can have it.
 _MARK = np.dtype([("covered", "?"), ("partner_size", "u1")])
+# In a Bloom filter, a key sets one bit of its word for the six bits that it has at each of these places.
+BLOOM_SHIFTS = (40, 46, 52, 58)
 
 
 def _schema(numbers: str) -> pa.Schema:
@@ -218,13 +220,22 @@ def cut_pieces(settings: PassageSettings, block: pa.Table, answers: np.ndarray)
     return pa.Table.from_batches([variants.seekers(answers), variants.members()])
 
 
-def with_sub_buckets(settings: PassageSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members, each with the list of all parts of its bucket that it belongs to."""
+def _may_be_sought(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    words = sought[keys % len(sought)]
+    return np.logical_and.reduce([(words >> ((keys >> shift) & 63)) & 1 for shift in BLOOM_SHIFTS])
+
+
+def with_sub_buckets(
+    settings: PassageSettings, sought: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The members of the sub-buckets that pass the Bloom filter `sought`, each with the list of its own among them."""
     for members in text_chunks(batches, 1 << 20, 10_000):
         tokens, offsets = split_words(members["text"]).shingles(settings.shingle_words)
         tokens, offsets = np.insert(tokens, offsets[:-1], 0), offsets + np.arange(len(offsets))
         keys = _sub_bucket(np.repeat(members["bucket"].to_numpy(), np.diff(offsets)), tokens)
-        yield members.append_column("sub_buckets", list_cells(keys, offsets))
+        passes = _may_be_sought(keys, sought)
+        offsets = offsets_of(passes)[offsets]
+        yield members.append_column("sub_buckets", list_cells(keys[passes], offsets)).filter(np.diff(offsets) > 0)
 
 
 class _Meeting(_Fragments):

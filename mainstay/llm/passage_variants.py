@@ -13,6 +13,7 @@ last bucket, panel by panel. So no partner is lost.
 import math
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,7 +21,7 @@ from mainstay.llm import passage_pieces
 from mainstay.llm.blocks import TextBlocks
 from mainstay.llm.passage_windows import PassageSettings, united
 from mainstay.operators.frames import aggregate, derive
-from mainstay.operators.joins import lookup
+from mainstay.operators.joins import BLOOM_WORDS, lookup
 from mainstay.sources.storage import scratch_table
 
 _SPLITS = 2
@@ -71,13 +72,27 @@ def _first_members(pieces: DataFrame, seekers: DataFrame, variants: DataFrame) -
     return folded.select(*_DEMAND, "center", "text", "origin.*")
 
 
+def _sought(seekers: DataFrame) -> np.ndarray:
+    """A Bloom filter of the seekers' buckets. Its size is bounded; when it fills up, it only lets more through."""
+    bloom = np.zeros(min(seekers.count(), BLOOM_WORDS), np.int64)
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(bucket, {shift}) & 63))" for shift in passage_pieces.BLOOM_SHIFTS)
+    words = aggregate(seekers, [f"pmod(bucket, {len(bloom)}) AS word"], bits=f"bit_or({mask})").toArrow()
+    bloom[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bloom
+
+
 def _next_members(members: DataFrame, seekers: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The members of the sub-buckets that the seekers went on to. Texts are joined only to the wanted ones."""
+    """The members of the sub-buckets that the seekers went on to. Texts are joined only to the wanted ones.
+
+    A member lies in one sub-bucket per shingle, and few of those are sought. It lists only the ones that may be.
+    """
     parents = scratch_table(seekers.selectExpr("parent AS bucket").distinct(), "parents")
     crowds = lookup(members.select("bucket", *_PIECE), parents, ["bucket"], "semi", "doc_id")
     crowds = derive(crowds, member="xxhash64(bucket, center, text)")
     schema = derive(crowds, sub_buckets="CAST(NULL AS ARRAY<BIGINT>)").schema
-    crowds = scratch_table(crowds.mapInArrow(partial(passage_pieces.with_sub_buckets, settings), schema), "crowds")
+    sought = members.sparkSession.sparkContext.broadcast(_sought(seekers))
+    listed = crowds.mapInArrow(lambda batches: passage_pieces.with_sub_buckets(settings, sought.value, batches), schema)
+    crowds = scratch_table(listed, "crowds")
     wanted = _wanted(crowds.selectExpr("doc_id", "member", "explode(array_distinct(sub_buckets)) AS bucket"), seekers)
     return wanted.join(crowds.select("member", *_PIECE), ["doc_id", "member"]).select(*_DEMAND, *_PIECE)
 

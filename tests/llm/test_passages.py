@@ -172,6 +172,21 @@ def test_a_large_crowd_is_not_compared_pair_by_pair(spark, buckets):
     assert found == expected and pairs < all_pairs / 10
 
 
+def test_the_members_of_a_crowd_list_only_the_sub_buckets_that_are_sought(spark, monkeypatch):
+    listed = []
+
+    def recorded(rows, purpose):
+        stored = scratch_table(rows, purpose)
+        if purpose == "crowds":
+            listed.extend(len(member.sub_buckets) for member in stored.collect())
+        return stored
+
+    monkeypatch.setattr(passage_variants, "scratch_table", recorded)
+    few = PassageSettings(leaders=6)
+    repeated_passages(documents(spark, enumerate(map(" ".join, filled_forms(150, 12)))), few).collect()
+    assert listed and np.mean(listed) < few.width / 2
+
+
 def test_leaders_change_no_word_in_repetitive_texts(spark, buckets):
     draw = random.Random(3)
     chants = [draw.choice("abcdef") + f" {draw.choice('abc')}" * draw.randrange(9) for _ in range(1_800)]
