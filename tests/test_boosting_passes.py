@@ -1,5 +1,6 @@
 """The booster's pass over its rows against sums taken row by row, on made-up bins."""
 
+import math
 from itertools import product
 
 import numpy as np
@@ -63,3 +64,32 @@ def test_a_block_stores_shared_labels_once_and_small_inputs_together():
     codes, no = layout.codes(np.zeros((4, size), int)), np.zeros(size, bool)
     block = Block.of(codes, np.arange(size) % 6.0, no, no, np.arange(size), np.zeros(size))
     assert len(block.codes) == 2 and sum(part.nbytes for part in block) < 19 * size
+
+
+@pytest.mark.parametrize("joint_cells", [1, histograms.JOINT_CELLS])
+def test_a_code_that_most_rows_have_is_handled_once_per_chunk_and_changes_no_sum(joint_cells, monkeypatch):
+    monkeypatch.setattr(histograms, "JOINT_CELLS", joint_cells)
+    draw, size = np.random.default_rng(2), 60_000
+    bins = np.stack([draw.integers(0, each, size) for each in SIZES])
+    bins[np.ix_([1, 2, 4, 5], draw.random(size) < 0.7)] = 2
+    (observed, held_out), row_hash = draw.random((2, size)) < 0.2, draw.integers(-(2**63), 2**63, size)
+    labels = np.where(observed, draw.uniform(0, 7, size), 7.0), observed, held_out, row_hash, draw.normal(7, 1, size)
+    recent, growing = [full_tree(draw, 4, 1 / 64)], [full_tree(draw, depth, 1) for depth in (3, 2, 1)]
+    work = Pass(SurvivalLoss(), recent, growing, LAYOUT, draw=12_345, share=0.8)
+
+    grouped = Block.of(LAYOUT.codes(bins), *labels)
+    monkeypatch.setattr(binning, "MIN_GROUP_ROWS", size)
+    plain = Block.of(LAYOUT.codes(bins), *labels)
+    lookups = [sum(len(own) for part in block.chunks() for own in part.varying.values()) for block in (grouped, plain)]
+    assert lookups[0] < 0.7 * lookups[1] and lookups[1] == plain.codes.size
+    (totals, sums), (plain_totals, plain_sums) = (np.split(work(*block), [4]) for block in (grouped, plain))
+    assert totals == pytest.approx(plain_totals, rel=1e-12)
+    assert np.array_equal(sums, plain_sums)
+
+
+def test_the_loss_of_a_censored_row_matches_the_error_function_on_both_sides_of_its_margin():
+    errors = np.linspace(-30, 30, 601)
+    tails = np.array([math.erfc(error / math.sqrt(2)) / 2 for error in errors])
+    loss, gradient, _ = SurvivalLoss()(errors, False, 0.0)
+    np.testing.assert_allclose(np.exp(-loss), tails, rtol=1e-12)
+    np.testing.assert_allclose(-gradient, np.exp(-(errors**2) / 2) / math.sqrt(2 * math.pi) / tails, rtol=1e-12)
