@@ -175,6 +175,16 @@ def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
         assert blocks.total(lambda ids: np.array([len(ids), ids.sum()])).tolist() == [8, 28]
 
 
+def test_blocks_are_dealt_by_hash_into_whole_waves_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    size = 100 * (cores + 1)
+    rows = spark.range(2 * size).selectExpr("xxhash64(id div 2) AS row_hash")
+    with fitting.Blocks(rows, size, lambda batch: [batch["row_hash"].to_numpy()], deal_by="row_hash") as blocks:
+        counts = blocks.total(lambda hashes: np.array([1, len(hashes), len(set(hashes))]))
+    assert counts.tolist() == [2 * cores, 2 * size, size]
+
+
 def test_rewritten_blocks_survive_the_loss_of_everything_cached(spark):
     with fitting.Blocks(spark.range(8), 8, lambda batch: [batch["id"].to_numpy()]) as blocks:
         for _ in range(3):
