@@ -1,5 +1,6 @@
 """The catalog layers, their quality tests and the usage reports. The faulty records are made up."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ import pytest
 from mainstay import cli
 from mainstay.errors import InputError
 from mainstay.operators import assertions, usage
+from mainstay.operators.compare import change_counts
 from mainstay.operators.frames import derive, literal_table
 from mainstay.plans import warehouse
 from mainstay.schemas import TABLE_SCHEMAS
@@ -161,3 +163,17 @@ def test_a_budget_is_judged_at_the_end_of_each_day_and_starts_afresh_each_month(
     no_services = literal_table(spark, [], TABLE_SCHEMAS["service_metering"])
     status = usage.monthly_budget_status(metering(spark, *charges), no_services)
     assert values(status, "credits_used", "exceeded_on", by="month_start") == [(41, date(2026, 7, 31)), (0, None)]
+
+
+def test_versions_are_compared_in_tasks_whose_number_grows_with_them(spark, tmp_path, configure, capsys):
+    configure({"spark.mainstay.taskBytes": str(160_000 // spark.sparkContext.defaultParallelism)})
+    layer, tasks = Layer.open(spark, str(tmp_path), "curated", "bounded_"), []
+    for size in (20_000, 60_000):
+        for first in (0, 10):
+            twice = spark.range(2 * first, 2 * size + first).selectExpr("xxhash64(id div 2) AS n")
+            layer.replace_table("numbers", twice)
+        changes = change_counts(layer.previous("numbers"), layer.table("numbers"))
+        changes.explain()
+        tasks += map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out))
+        assert tuple(changes.first()) == (2 * size, 2 * size - 10, 20, 10)
+    assert len(tasks) == 2 and tasks[1] > 2 * tasks[0]
