@@ -46,6 +46,7 @@ def log_normal_density(z: np.ndarray) -> np.ndarray:
 
 def log_tail_and_hazard(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The logarithm of the upper tail, and the density over that tail. Both are finite where it would underflow."""
+    z = np.asarray(z)
     scaled, exponent = _scaled_tail(z), -0.5 * z * z
     bell = np.exp(exponent)
     below = -bell * scaled
