Join only the pipes that differ in panel_reconciliation

Symptom: panel_reconciliation shuffled about seven times its input, though nearly all pipe-years are equal in both panels.
Evidence: On 0.05 GB, the full outer join of the two whole panels was 264 of the 367 MB shuffled and had the largest task.
Fix: Compare a count and checksum per pipe first, and join only the years of unequal pipes, found with the existing bounded Bloom lookup. Panels that mostly differ are joined whole as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1099 -> 1040 s, shuffle 4.25 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 160 MB; at 6 GB of input CPU 4132 -> 3692 s, shuffle 25.67 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 6.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 974 -> 1046 s, shuffle 4.15 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.00 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 160 MB.

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from mainstay.errors import InputError
 from mainstay.functions.sql import array, first_match, identifier, literal, literals
-from mainstay.operators.frames import aggregate, derive
-from mainstay.operators.joins import in_bounded_tasks
+from mainstay.operators.frames import aggregate, derive, union_all
+from mainstay.operators.joins import HotKeys, in_bounded_tasks, rare_lookup
+from mainstay.sources.storage import checkpoint
 
 DOUBLE_TOLERANCE = 1e-11
 CHECKSUM_PARTS = 1_024
@@ -66,6 +67,27 @@ def unequal_parts(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> t
     return first.where(wanted), second.where(wanted)
 
 
+def unequal_groups(first: DataFrame, second: DataFrame, key: str, row_id: str) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables of the same columns, without the groups of one `key` in which they agree, where that pays.
+
+    Unlike `unequal_parts`, this still narrows tables that differ in thousands of places. Only each group's count and
+    checksum and the rows of unequal groups are shuffled. `row_id` tells the rows of a group apart.
+
+    The tables stay whole if a key is null, since it finds no partner, or if most rows would remain, since a comparison
+    shuffles those a second time.
+    """
+    if dict(first.dtypes) != dict(second.dtypes):
+        return first, second
+    checksum = f"CAST({row_hash(first.columns)} AS DECIMAL(20, 0)) AS _hash"
+    both = union_all(rows.selectExpr(key, checksum, f"{sign} AS _sign") for rows, sign in ((first, 1), (second, -1)))
+    groups = checkpoint(aggregate(both, [key], _rows="count(*)", _unequal="sum(_sign) <> 0 OR sum(_sign * _hash) <> 0"))
+    if groups.selectExpr(f"bool_or({key} IS NULL) OR 2 * sum(IF(_unequal, _rows, 0)) > sum(_rows)").first()[0]:
+        return first, second
+    unequal, hot = groups.where("_unequal").drop("_rows"), HotKeys(first, [[key]], row_id)
+    one, other = (rare_lookup(rows, unequal, [key], hot).where("_unequal") for rows in (first, second))
+    return one.select(first.columns), other.select(second.columns)
+
+
 def unshared_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows that one stored table holds more often than the other, with `first_copies` and `second_copies`."""
     first, second = unequal_parts(first, second, first.columns)
