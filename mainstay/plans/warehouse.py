@@ -5,15 +5,16 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mainstay.errors import InputError
 from mainstay.functions.sql import identifier, literal
 from mainstay.operators import assertions, curated, staging, usage
 from mainstay.operators.compare import change_counts, compare_counts
 from mainstay.operators.frames import concurrently, derive, literal_table, union_all
-from mainstay.operators.matching import disposition_counts, reliable_breaks
-from mainstay.operators.panel import annual_summary, feature_panel
+from mainstay.operators.matching import disposition_counts, disposition_measures, reliable_breaks
+from mainstay.operators.panel import annual_measures, annual_summary, feature_panel
 from mainstay.operators.rule_score import PointScales, rule_score_backtest, rule_scores
 from mainstay.plans.dataset import record_counts
 from mainstay.plans.network import Network
@@ -71,16 +72,31 @@ def build_staging(network: Network, warehouse: Warehouse) -> DataFrame:
     return staging.staging_summary(*warehouse.staging.replace_tables(**traced))
 
 
+def _replace_measured(layer: Layer, table: str, rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, dict]:
+    """Replace a table. Return it as written, and the `measures` that the writing tasks took as the rows passed."""
+    if not measures:
+        return layer.replace_table(table, rows), {}
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
+    return layer.replace_table(table, observed), observation.get
+
+
 def build_curated(warehouse: Warehouse, timeline: Timeline = Timeline()) -> DataFrame:
-    """From the staging tables, replace the dimension, the fact, the feature table and their two summaries."""
+    """From the staging tables, replace the dimension, the fact, the feature table and their two summaries.
+
+    The summaries are counted while the fact and the feature table are written, so neither is read back for them.
+    """
     layer = warehouse.curated
     assets, events = (warehouse.staging.table(source.name) for source in (WATER_MAINS, WATER_BREAKS))
     dimension = layer.replace_table("dim_asset", curated.dim_asset(assets))
-    fact = layer.replace_table("fact_failure", curated.fact_failure(events, dimension))
-    panel = layer.replace_table("feature_panel", feature_panel(dimension, reliable_breaks(fact), timeline))
-    years = annual_summary(panel, timeline).coalesce(1)
+    failures = curated.fact_failure(events, dimension)
+    fact, per_disposition = _replace_measured(layer, "fact_failure", failures, disposition_measures())
+    features = feature_panel(dimension, reliable_breaks(fact), timeline)
+    panel, per_year = _replace_measured(layer, "feature_panel", features, annual_measures(timeline))
+    dispositions = disposition_counts(fact, per_disposition)
+    years = annual_summary(panel, timeline, per_year).coalesce(1)
     # A summary has few rows, and loses one whenever a kind of fault dies out.
-    replace(layer, max_shrink=1.0).replace_tables(disposition_counts=disposition_counts(fact), annual_summary=years)
+    replace(layer, max_shrink=1.0).replace_tables(disposition_counts=dispositions, annual_summary=years)
     return panel
 
 

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mainstay.operators.matching import disposition_counts
 from mainstay.operators.panel import annual_summary
 from mainstay.operators.profiling import completeness_measures, field_completeness
 from mainstay.operators.standardize import parse_cells
 from mainstay.plans.dataset import TABLES, build_dataset, record_counts
 from mainstay.plans.network import Network
+from mainstay.plans.warehouse import Warehouse, refresh_layers
 from mainstay.schemas import WATER_BREAKS, WATER_MAINS
 from mainstay.sources.tables import read_csv, write_parquet
 from mainstay.timeline import Timeline
@@ -60,3 +62,16 @@ def test_counting_blanks_on_the_way_copies_no_rows(spark, tmp_path, capsys):
     measures = map(F.expr, completeness_measures(WATER_BREAKS).values())
     write_parquet(parsed, str(tmp_path)).observe("blanks", *measures).explain()
     assert "Project" not in capsys.readouterr().out
+
+
+def test_a_refresh_of_the_layers_never_reads_its_panel(spark, old_network, tmp_path):
+    (network, panel_rows), layers = old_network, Warehouse(spark, str(tmp_path), "unread_")
+    assert 0 < rows_read_by(spark, lambda: refresh_layers(network, layers)) < panel_rows
+
+
+def test_the_curated_summaries_equal_a_scan_of_their_tables(spark, odd_network, tmp_path):
+    layers = Warehouse(spark, str(tmp_path), "summed_")
+    refresh_layers(odd_network, layers)
+    table = layers.curated.table
+    assert_same_rows(table("disposition_counts"), disposition_counts(table("fact_failure")))
+    assert_same_rows(table("annual_summary"), annual_summary(table("feature_panel"), odd_network.timeline))
